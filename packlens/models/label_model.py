@@ -1,0 +1,111 @@
+"""A classifier over the four component features, together with its own scaling and encoding."""
+
+import json
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from packlens.models.encoders import EMBEDDING, MODEL_ENCODER, TextEncoder
+from packlens.models.scaling import FeatureScaling
+from packlens.schemas import CLEAN_DESCRIPTION
+from packlens.sources import filesystem
+from packlens.sources.versions import VersionedDataset
+
+_MAX_ITERATIONS = 40
+# The weight of the L2 penalty against the summed loss, so that it fades as the training set grows.
+_PENALTY = 0.3
+# Sums over tasks differ in their last bits from run to run; this many decimals are repeatable.
+_CONFIDENCE_DECIMALS = 6
+
+
+def _of_size(size: int) -> dict:
+    """Column metadata that tells MLlib a vector's size, which it would otherwise run a job to find."""
+    return {"ml_attr": {"num_attrs": size}}
+
+
+def _with_inputs(features: DataFrame, scaling: FeatureScaling, encoder: TextEncoder) -> DataFrame:
+    """Add ``_inputs``. The codes enter as indicators, since their order means nothing to a linear model."""
+    scaled = scaling.columns()
+    known = {"unit_code": scaling.unit_groups, "type_code": scaling.type_categories}
+    indicators = [(scaled[name] == code).cast("double") for name in known for code in range(len(known[name]))]
+    extras = array_to_vector(F.array(scaled["scaled_length"], *indicators))
+    embedded = features if EMBEDDING in features.columns else encoder.encode(features, CLEAN_DESCRIPTION)
+    parts = embedded.select(
+        *features.columns,
+        F.col(EMBEDDING).alias("_text", metadata=_of_size(encoder.dimensions)),
+        extras.alias("_extras", metadata=_of_size(len(indicators) + 1)),
+    )
+    assembler = VectorAssembler(inputCols=["_text", "_extras"], outputCol="_inputs")
+    return assembler.transform(parts).drop("_text", "_extras")
+
+
+@dataclass(frozen=True)
+class LabelModel:
+    """Multinomial logistic regression. With fewer than two classes there is nothing to learn and no classifier."""
+
+    classes: list[str]
+    scaling: FeatureScaling
+    encoder: TextEncoder
+    classifier: LogisticRegressionModel | None
+
+    @classmethod
+    def fit(cls, examples: DataFrame, label: str, encoder: TextEncoder = MODEL_ENCODER) -> "LabelModel":
+        """Learn a non-null label column from the features. The examples are read more than once."""
+        sizes = dict(examples.groupBy(label).count().collect())
+        classes, scaling = sorted(sizes), FeatureScaling.fit(examples)
+        if len(classes) < 2:
+            return cls(classes, scaling, encoder, None)
+        regression = LogisticRegression(
+            featuresCol="_inputs",
+            labelCol="_class",
+            probabilityCol="_probabilities",
+            rawPredictionCol="",
+            predictionCol="",
+            family="multinomial",
+            standardization=False,
+            regParam=_PENALTY / sum(sizes.values()),
+            maxIter=_MAX_ITERATIONS,
+        )
+        numbered = examples.withColumn("_class", F.array_position(F.lit(classes), F.col(label)) - 1)
+        return cls(classes, scaling, encoder, regression.fit(_with_inputs(numbered, scaling, encoder)))
+
+    def predict(self, features: DataFrame, output: str = "prediction") -> DataFrame:
+        """Add a record of the most probable ``label`` and its probability as ``confidence``.
+
+        A model that had no examples gives null and 0. An ``embedding`` that the rows already have is reused.
+        """
+        if self.classifier is None:
+            scored, probabilities = features, F.array(F.lit(float(len(self.classes))))
+        else:
+            scored = self.classifier.transform(_with_inputs(features, self.scaling, self.encoder))
+            probabilities = vector_to_array(F.col("_probabilities"))
+        best = F.array_max("_chances")
+        label = F.get(F.lit(self.classes).cast("array<string>"), (F.array_position("_chances", best) - 1).cast("int"))
+        prediction = F.struct(label.alias("label"), F.round(best, _CONFIDENCE_DECIMALS).alias("confidence"))
+        return scored.withColumn("_chances", probabilities).select(*features.columns, prediction.alias(output))
+
+    def save(self, spark: SparkSession, registry: str, name: str) -> None:
+        """Store the model as the next version of ``name``."""
+        folder = VersionedDataset.named(spark, registry, name).next_path()
+        if self.classifier is not None:
+            self.classifier.write().session(spark).save(filesystem.join(folder, "classifier"))
+        self.scaling.save(spark, folder)
+        about = {"classes": self.classes, "encoder": self.encoder.name}
+        filesystem.write_text(spark, filesystem.join(folder, "model.json"), json.dumps(about, indent=2))
+        filesystem.mark_complete(spark, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, registry: str, name: str, encoder: TextEncoder = MODEL_ENCODER) -> "LabelModel":
+        """Load the latest version of ``name``, which must have been trained with this encoder."""
+        folder = VersionedDataset.named(spark, registry, name).path()
+        about = json.loads(filesystem.read_text(spark, filesystem.join(folder, "model.json")))
+        if about["encoder"] != encoder.name:
+            raise ValueError(f"Model {name} was trained with the encoder {about['encoder']}, not {encoder.name}")
+        classifier = None
+        if len(about["classes"]) > 1:
+            classifier = LogisticRegressionModel.read().session(spark).load(filesystem.join(folder, "classifier"))
+        return cls(about["classes"], FeatureScaling.load(spark, folder), encoder, classifier)
