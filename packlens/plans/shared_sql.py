@@ -21,6 +21,11 @@ def file_text(text: str) -> str:
     return rf"regexp_replace(regexp_replace({text}, '^\x{{FEFF}}', ''), '\r\n?', chr(10), 'g')"
 
 
+def lowered(text: str) -> str:
+    """DuckDB's ``lower`` drops the dot of a capital dotted I, which Unicode keeps as a combining mark."""
+    return f"lower(replace({text}, 'İ', 'i' || chr(775)))"
+
+
 def key(text: str) -> str:
     return f"nullif(upper({trimmed(text)}), '')"
 

@@ -80,7 +80,7 @@ def most_missed_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spoken_words_sql(text: str) -> str:
-    bare = rf"regexp_replace(lower({text}), '[^\pL\pM\pN{sql.SPACES}]', '', 'g')"
+    bare = rf"regexp_replace({sql.lowered(text)}, '[^\pL\pM\pN{sql.SPACES}]', '', 'g')"
     return f"unnest(regexp_extract_all({bare}, '[^{sql.SPACES}]+'))"
 
 
