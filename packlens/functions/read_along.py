@@ -31,8 +31,8 @@ def timed_markup(tokens: Column, words: Column) -> Column:
     def marked(token: Column, index: Column) -> Column:
         word = F.get(words, index)
         start, end = ticks_to_seconds_text(word["offset_ticks"]), ticks_to_seconds_text(word["end_ticks"])
-        span = concat_text('<span id="word', index, '" data-start="', start, '" data-end="', end, '">', token, "</span>")
-        return F.coalesce(span, token)
+        tag = concat_text('<span id="word', index, '" data-start="', start, '" data-end="', end, '">')
+        return F.coalesce(concat_text(tag, token, "</span>"), token)
 
     return F.array_join(F.transform(tokens, marked), " ")
 

@@ -40,5 +40,8 @@ def ticks_to_seconds_text(ticks: Column) -> Column:
 
 def round_to_microseconds(nanoseconds: Column) -> Column:
     """Nanoseconds since 1970 as a timestamp without time zone; a half goes to the even microsecond."""
-    micros = _whole(F.bround(nanoseconds.cast("decimal(20,0)"), -3), 1000)
+    # Rounding only the remainder of an even number of microseconds cannot overflow.
+    rest = nanoseconds % 2000
+    steps = F.when(F.abs(rest) <= 500, 0).when(F.abs(rest) < 1500, 1).otherwise(2)
+    micros = _whole(nanoseconds, 2000) * 2 + F.when(rest < 0, -steps).otherwise(steps)
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL '0.000001' SECOND") * micros

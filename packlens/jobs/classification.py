@@ -12,12 +12,21 @@ from packlens.models.scoring import ModelSet
 from packlens.operators.dictionary import map_components
 from packlens.operators.features import with_needed_features
 from packlens.operators.lines import first_lines
-from packlens.operators.predictions import attach_predictions, with_dictionary_labels
+from packlens.operators.predictions import attach_labels, best_predictions, with_dictionary_labels
+from packlens.operators.skew import fits_broadcast
 from packlens.schemas import COMPONENT, LABEL_COLUMNS, LABELLED_LINES, LINE_KEYS, PREDICTIONS
-from packlens.session import side_by_side
+from packlens.session import run_together
 from packlens.sources.csv_files import read_abbreviation_sheet, read_mapping_sheet
 from packlens.sources.filesystem import join
-from packlens.sources.parquet_files import read_output, read_valid_files, write_parquet, write_per_source
+from packlens.sources.parquet_files import (
+    group_by_source,
+    read_deliveries,
+    read_output,
+    read_valid_files,
+    write_parquet,
+    write_per_source,
+)
+from packlens.sources.scratch import materialize
 from packlens.sources.versions import VersionedDataset
 
 log = logging.getLogger(__name__)
@@ -25,7 +34,7 @@ log = logging.getLogger(__name__)
 
 def extract_line_keys(spark: SparkSession, lines: Source, output: str) -> DataFrame:
     """Write the first line of every line key, one output per source file."""
-    return write_per_source(first_lines(load_lines(spark, lines)), output)
+    return write_per_source(group_by_source(first_lines(load_lines(spark, lines))), output)
 
 
 def extract_and_map(
@@ -35,7 +44,7 @@ def extract_and_map(
     rows = load_lines(spark, lines)
     components = map_components(rows, load(spark, mapping, read_mapping_sheet))
     writes = (lambda: write_parquet(components, component_output), lambda: extract_line_keys(spark, rows, key_output))
-    return side_by_side(spark, lambda write: write(), writes)[0]
+    return run_together(spark, *writes)[0]
 
 
 def prepare_features(spark: SparkSession, components: str, abbreviations: Source, output: str) -> DataFrame:
@@ -47,13 +56,14 @@ def prepare_features(spark: SparkSession, components: str, abbreviations: Source
 def score_features(
     spark: SparkSession,
     features: str,
-    models: str,
+    models: str | ModelSet,
     output: str,
     threshold: float = CONFIDENCE_THRESHOLD,
     encoder: TextEncoder = MODEL_ENCODER,
 ) -> DataFrame:
-    """Stage 3: predict the missing labels with the latest stored models."""
-    return write_parquet(ModelSet.load(spark, models, encoder).score(spark.read.parquet(features), threshold), output)
+    """Stage 3: predict the missing labels, with the latest models stored at a location or with the caller's own."""
+    model_set = models if isinstance(models, ModelSet) else ModelSet.load(spark, models, encoder)
+    return write_parquet(model_set.score(spark.read.parquet(features), threshold), output)
 
 
 def merge_labels(spark: SparkSession, predictions: str, keys: str, output: str) -> DataFrame | None:
@@ -65,7 +75,12 @@ def merge_labels(spark: SparkSession, predictions: str, keys: str, output: str)
     if valid is None:
         log.error("No valid prediction file in %s; nothing was written", predictions)
         return None
-    return write_per_source(attach_predictions(read_output(spark, keys, LINE_KEYS), valid), output, "file_name")
+    labels = materialize(best_predictions(valid).select(COMPONENT, *LABEL_COLUMNS))
+    is_small = fits_broadcast(labels)
+    labelled = attach_labels(read_deliveries(spark, keys, LINE_KEYS, may_be_empty=True), labels, is_small)
+    # A broadcast leaves the rows grouped as they are in the key files.
+    grouped = labelled if is_small else group_by_source(labelled)
+    return write_per_source(grouped.select(*LABELLED_LINES.names), output, "file_name")
 
 
 def classify_lines(
@@ -73,7 +88,7 @@ def classify_lines(
     lines: Source,
     mapping: Source,
     abbreviations: Source,
-    models: str,
+    models: str | ModelSet,
     output: str,
     run_date: str | None = None,
     threshold: float = CONFIDENCE_THRESHOLD,

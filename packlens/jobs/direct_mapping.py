@@ -12,7 +12,8 @@ from packlens.operators.lines import business_keys, lines_per_component
 from packlens.operators.rows import conform_columns
 from packlens.schemas import BOM_LINES, BUSINESS_KEY, COMPONENT, LABEL_COLUMNS, LEVELS, LINE_ORDER, pick
 from packlens.sources.csv_files import read_mapping_sheet
-from packlens.sources.parquet_files import read_all_columns, write_parquet
+from packlens.sources.parquet_files import read_all_columns
+from packlens.sources.scratch import materialize
 from packlens.sources.versions import VersionedDataset
 
 log = logging.getLogger(__name__)
@@ -27,23 +28,25 @@ def direct_map(spark: SparkSession, lines: Source, mapping: Source, key_dataset:
     """
     rows = conform_columns(load(spark, lines, read_all_columns), _LABELLING_INPUT, keep_extra=True)
     labelled = label_lines(rows, load(spark, mapping, read_mapping_sheet))
+
+    def check_and_report(stored: DataFrame) -> None:
+        coverage, expected_rows = stored.agg(*coverage_counts()).first(), rows.count()
+        if coverage.total_rows != expected_rows:
+            raise RuntimeError(f"Labelling turned {expected_rows} lines into {coverage.total_rows}")
+        log.info("Labelled the lines for %s: %s", line_dataset, coverage.asDict())
+
+    published = VersionedDataset(spark, line_dataset).publish(labelled, check_and_report)
     if absent := sorted(set(BUSINESS_KEY) - {name.lower() for name in rows.columns}):
         log.warning("No keys are published, because the lines lack %s", ", ".join(absent))
     else:
         VersionedDataset(spark, key_dataset).publish(business_keys(rows))
-    folder = VersionedDataset(spark, line_dataset).next_path()
-    published = write_parquet(labelled, folder)
-    coverage, expected_rows = published.agg(*coverage_counts()).first(), rows.count()
-    if coverage.total_rows != expected_rows:
-        raise RuntimeError(f"{folder} holds {coverage.total_rows} lines instead of {expected_rows}")
-    log.info("Published %s: %s", folder, coverage.asDict())
     return published
 
 
 def store_component_labels(spark: SparkSession, lines: Source, mapping: Source, store: str) -> DataFrame:
     """Publish the dictionary labels of all components as a new version of a component table."""
     components = map_components(load_lines(spark, lines), load(spark, mapping, read_mapping_sheet))
-    return write_parquet(components, VersionedDataset(spark, store).next_path())
+    return VersionedDataset(spark, store).publish(components)
 
 
 def update_component_labels(spark: SparkSession, lines: Source, mapping: Source, store: str) -> DataFrame:
@@ -53,7 +56,7 @@ def update_component_labels(spark: SparkSession, lines: Source, mapping: Source,
     """
     dataset = VersionedDataset(spark, store)
     stored = dataset.read()
-    relabelled = relabel_components(stored, load(spark, mapping, read_mapping_sheet))
+    relabelled = materialize(relabel_components(stored, load(spark, mapping, read_mapping_sheet)))
     changes = relabelled.where("changed")
     if not changes.isEmpty():
         dataset.publish(relabelled.select(*stored.columns))

@@ -3,13 +3,14 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from packlens.jobs.inputs import Source, load_lines
-from packlens.operators.lines import business_keys, unseen_lines
+from packlens.operators.lines import business_keys, key_file_rows, unseen_lines
 from packlens.operators.rows import count_rows
 from packlens.schemas import BOM_LINES, COMPONENT_COLUMNS, KEY_FILE, LINE_KEY
 from packlens.sources.filesystem import join
-from packlens.sources.parquet_files import read_deliveries, read_valid_files, write_parquet, write_per_source
+from packlens.sources.parquet_files import group_by_source, read_valid_files, write_parquet, write_per_source
 from packlens.sources.versions import VersionedDataset
 
 log = logging.getLogger(__name__)
@@ -24,10 +25,14 @@ def load_valid_lines(spark: SparkSession, lines: str, output: str, read_pages: b
 
 
 def write_key_files(spark: SparkSession, lines: str, output: str) -> DataFrame:
-    """Write the distinct rows of each delivered file in the same ten key columns, absent ones as null."""
-    written = write_per_source(read_deliveries(spark, lines, KEY_FILE).distinct(), output)
-    for source, rows in count_rows(written, ["src_file"], "rows").toLocalIterator():
-        log.info("Wrote %d key rows for %s", rows, source)
+    """Write the distinct rows of each delivered file in the same ten key columns, absent ones as null.
+
+    The key files go to ``<output>/keys``, and the number of rows in each to the table ``<output>/report``.
+    """
+    delivered = read_valid_files(spark, lines, StructType([*KEY_FILE, BOM_LINES["src_row"]])).required_rows()
+    written = write_per_source(group_by_source(key_file_rows(delivered)).drop("src_row"), join(output, "keys"))
+    write_parquet(count_rows(written, ["src_file"], "rows_written"), join(output, "report"))
+    log.info("The rows written per file are listed in %s", join(output, "report"))
     return written
 
 
@@ -37,15 +42,14 @@ def register_new_keys(spark: SparkSession, lines: Source, store: str) -> DataFra
     A run appends one version, which counts only once it is complete, so a stopped run adds no key twice.
     """
     dataset = VersionedDataset(spark, store)
-    return write_parquet(unseen_lines(load_lines(spark, lines), dataset.read_all()), dataset.next_path())
+    return dataset.publish(unseen_lines(load_lines(spark, lines), dataset.read_all()))
 
 
-def publish_keys(spark: SparkSession, lines: Source, registry: str, name: str) -> int:
-    """Publish the business keys of the lines as the next version of a named dataset, and return its number."""
+def publish_keys(spark: SparkSession, lines: Source, registry: str, name: str) -> DataFrame:
+    """Publish the business keys of the lines as the next version of a named dataset."""
     return VersionedDataset.named(spark, registry, name).publish(business_keys(load_lines(spark, lines)))
 
 
 def pull_dataset(spark: SparkSession, registry: str, name: str, output: str, version: int | None = None) -> DataFrame:
-    """Copy a version of a named dataset, by default the latest, to ``<output>/pulled`` in place of the last copy."""
-    rows = VersionedDataset.named(spark, registry, name).read(version)
-    return write_parquet(rows, join(output, "pulled"), "overwrite")
+    """Copy a version of a named dataset, by default the latest, to a folder in place of an earlier copy."""
+    return write_parquet(VersionedDataset.named(spark, registry, name).read(version), output)

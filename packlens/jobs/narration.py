@@ -23,6 +23,7 @@ from packlens.operators.timeline import (
     with_cues,
     with_section_times,
 )
+from packlens.session import run_together
 from packlens.sources import section_files
 from packlens.sources.documents import file_name, read_documents, write_documents
 from packlens.sources.filesystem import join
@@ -75,9 +76,12 @@ def build_timeline(spark: SparkSession, html: Source, subtitles: Source, output:
     """Cut leaflets into sections and time those, writing the JSON folders ``sections``, ``cues`` and ``timed``."""
     leaflets, files = _load_html(spark, html), _load_subtitles(spark, subtitles)
     documents = materialize(timed_documents(leaflets, files, with_content=True))
-    section_files.write_sections(documents, join(output, "sections"))
-    _write_cues(documents, join(output, "cues"))
-    section_files.write_timed_sections(documents, join(output, "timed"))
+    run_together(
+        spark,
+        lambda: section_files.write_sections(documents, join(output, "sections")),
+        lambda: _write_cues(documents, join(output, "cues")),
+        lambda: section_files.write_timed_sections(documents, join(output, "timed")),
+    )
     return list_timed_sections(documents)
 
 

@@ -16,6 +16,7 @@ from packlens.jobs.inputs import Source, load_table
 from packlens.jobs.speech import unpack_archives
 from packlens.operators.leaflets import list_paragraphs
 from packlens.operators.restructuring import PASSAGE_CHARACTERS, faithful_answers, list_passages, reassemble
+from packlens.operators.rows import not_in
 from packlens.operators.skew import salted_join
 from packlens.operators.synthesis import job_outcomes, next_attempts, synthesis_requests, with_recording
 from packlens.services.calls import DEFAULT_LIMITS, CallLimits, call_service
@@ -27,10 +28,6 @@ from packlens.sources.versions import VersionedDataset
 log = logging.getLogger(__name__)
 
 
-def _not_in(rows: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
-    return rows if stored is None else rows.join(stored.select(key), key, "left_anti")
-
-
 def _answered(calls: DataFrame, what: str) -> DataFrame:
     """Make the calls, log how many failed, and return the rows that got a reply."""
     made = materialize(calls)
@@ -44,7 +41,7 @@ def _log_polls(poll_log: VersionedDataset, replies: DataFrame) -> DataFrame:
     """Append status replies to the poll log, and return the outcomes that they report."""
     poll_id = F.xxhash64("job_id", F.lit(poll_log.next_version()))
     polls = replies.select(poll_id, "doc_id", F.localtimestamp(), "reply")
-    return job_outcomes(poll_log.read(poll_log.publish(polls.toDF("poll_id", "doc_id", "polled_at", "response_json"))))
+    return job_outcomes(poll_log.publish(polls.toDF("poll_id", "doc_id", "polled_at", "response_json")))
 
 
 def synthesize_audio(
@@ -75,11 +72,11 @@ def synthesize_audio(
         if (running := materialize(running)).isEmpty():
             break
         time.sleep(poll_seconds)
-        news = _log_polls(poll_log, _answered(call_service(running, service.poll, ["job_id"], "string", limits), "polls"))
-        running = _not_in(running, news.where(~is_running), "job_id")
+        polls = _answered(call_service(running, service.poll, ["job_id"], "string", limits), "polls")
+        running = not_in(running, _log_polls(poll_log, polls).where(~is_running), "job_id")
 
     outcomes = materialize(job_outcomes(poll_log.read_all()))
-    wanted = _not_in(outcomes.select("job_id", "doc_id", "result_url").dropna(), archives.read_all(), "job_id")
+    wanted = not_in(outcomes.select("job_id", "doc_id", "result_url").dropna(), archives.read_all(), "job_id")
     downloads = _answered(call_service(wanted, service.download, ["result_url"], "binary", limits), "downloads")
     intact = with_recording(downloads.select("job_id", "doc_id", F.col("reply").alias("zip_bytes")))
     # Unpacking comes first: an archive in the table then always has its files.
@@ -101,7 +98,7 @@ def transcribe_audio(
     ``recognize`` turns audio into recognition JSON with ``DisplayText`` and timed ``NBest`` words.
     """
     results = VersionedDataset(spark, output)
-    pending = _not_in(load_table(spark, archives, "synthesis_archives"), results.read_all(), "job_id")
+    pending = not_in(load_table(spark, archives, "synthesis_archives"), results.read_all(), "job_id")
     recordings = with_recording(pending, audio_member).select("job_id", "doc_id", "audio")
     calls = call_service(recordings, recognize, ["audio"], "string", limits)
     reply = F.col("reply")
@@ -131,7 +128,7 @@ def restructure_text(
     """
     answers = VersionedDataset(spark, output)
     passages = materialize(list_passages(list_paragraphs(load_table(spark, leaflets, "leaflets")), passage_characters))
-    pending = _not_in(passages.select("passage_id", "passage", "prompt").distinct(), answers.read_all(), "passage_id")
+    pending = not_in(passages.select("passage_id", "passage", "prompt").distinct(), answers.read_all(), "passage_id")
     calls = call_service(pending, complete, ["prompt"], "string", limits)
     answers.publish(faithful_answers(_answered(calls.drop("prompt"), "prompts")))
     return reassemble(salted_join(passages, answers.read_all(), ["passage_id"], "left", ["doc_id"]))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from packlens.jobs.inputs import Source, load, load_lines
 from packlens.models.encoders import COMPACT_ENCODER, MODEL_ENCODER, TextEncoder
 from packlens.models.scaling import FeatureScaling, with_feature_array
-from packlens.models.training import ALL_TASKS, Task, evaluate, held_out_accuracy, train
+from packlens.models.training import ALL_TASKS, Task, evaluate, held_out_accuracy, prepare_examples, train
 from packlens.operators.rows import distinct_with_repeats
 from packlens.operators.terms import frequent_terms
 from packlens.operators.training_data import labelled_components, training_table
@@ -24,9 +24,7 @@ log = logging.getLogger(__name__)
 
 def write_training_extract(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Collect the distinct descriptive rows of all readable line files as CSV, unless that output exists."""
-    valid = read_valid_files(spark, lines, pick(BOM_LINES, *TRAINING_COLUMNS), TRAINING_COLUMNS).rows
-    if valid is None:
-        raise FileNotFoundError(f"No valid line file in {lines}")
+    valid = read_valid_files(spark, lines, pick(BOM_LINES, *TRAINING_COLUMNS), TRAINING_COLUMNS).required_rows()
     extract = materialize(distinct_with_repeats(valid))
     log.info("Removed %d repeated rows", extract.agg(F.sum("duplicates_removed")).first()[0] or 0)
     if filesystem.is_complete(spark, output):
@@ -39,9 +37,9 @@ def write_training_extract(spark: SparkSession, lines: str, output: str) -> Data
 def write_training_table(
     spark: SparkSession, extract: Source, targets: Source, output: str, multiline: bool = True
 ) -> DataFrame:
-    """Deduplicate and label a CSV extract as ``<output>/training_table``, in place of the last such table."""
+    """Deduplicate and label a CSV extract and write it as a Parquet table, in place of an earlier one."""
     table = training_table(load(spark, extract, read_csv, multiline), load(spark, targets, read_target_labels))
-    return write_parquet(table, filesystem.join(output, "training_table"), "overwrite")
+    return write_parquet(table, output)
 
 
 def write_frequent_terms(spark: SparkSession, training: Source, output: str, min_count: int = 10) -> DataFrame:
@@ -75,7 +73,7 @@ def fit_models(
 ) -> DataFrame:
     """Train and store models, and return the labelled components, of which each model left a fifth out."""
     sheets = load(spark, abbreviations, read_abbreviation_sheet), load(spark, targets, read_target_labels)
-    examples = materialize(labelled_components(load_lines(spark, lines), *sheets))
+    examples = prepare_examples(labelled_components(load_lines(spark, lines), *sheets), encoder)
     train(examples, tasks, models, encoder)
     return examples
 

@@ -3,10 +3,12 @@
 import json
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packlens.models.encoders import COMPACT_ENCODER, EMBEDDING, TextEncoder, with_embedding_array
+from packlens.models.encoders import COMPACT_ENCODER, EMBEDDING, TextEncoder
+from packlens.operators.rows import named
 from packlens.schemas import CLEAN_DESCRIPTION, DESCRIPTION_LENGTH, TYPE_CATEGORY, UNIT_GROUP
 from packlens.sources import filesystem
 
@@ -46,6 +48,15 @@ class FeatureScaling:
             "type_code": code(TYPE_CATEGORY, self.type_categories),
         }
 
+    def indicators(self) -> list[Column]:
+        """For each known unit group and type category, 1 if the row has it and 0 if not."""
+        known = {UNIT_GROUP: self.unit_groups, TYPE_CATEGORY: self.type_categories}
+        return [(F.col(column) == value).cast("double") for column, values in known.items() for value in values]
+
+    def feature_array(self) -> Column:
+        """A row's ``embedding`` followed by its scaled length, unit code and type code."""
+        return F.concat(vector_to_array(F.col(EMBEDDING), "float32"), F.array(*self.columns().values()))
+
     def save(self, spark: SparkSession, folder: str) -> None:
         filesystem.write_text(spark, filesystem.join(folder, _FILE_NAME), json.dumps(asdict(self), indent=2))
 
@@ -58,7 +69,5 @@ def with_feature_array(
     features: DataFrame, scaling: FeatureScaling, encoder: TextEncoder = COMPACT_ENCODER
 ) -> DataFrame:
     """Add the scaled and coded values, and ``features``: the embedding followed by those three numbers."""
-    scaled = scaling.columns()
-    embedded = with_embedding_array(features.withColumns(scaled), CLEAN_DESCRIPTION, encoder)
-    vector = F.concat(F.col(EMBEDDING).cast("array<double>"), F.array(*scaled))
-    return embedded.withColumn("features", vector).drop(EMBEDDING)
+    added = named({**scaling.columns(), "features": scaling.feature_array()})
+    return encoder.encode(features, CLEAN_DESCRIPTION).select(*features.columns, *added)

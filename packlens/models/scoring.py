@@ -1,6 +1,6 @@
 """Two levels of models: one for the category, and one per routed category for the subcategory."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,12 @@ from packlens.functions.labels import (
     choose,
     fallback_label,
 )
+from packlens.models.classifiers import Classifier, LinearClassifier
 from packlens.models.encoders import MODEL_ENCODER, TextEncoder
-from packlens.models.label_model import LabelModel
+from packlens.operators.rows import named, union_all
 from packlens.schemas import CATEGORY, CLEAN_DESCRIPTION, SUBCATEGORY, Level
 from packlens.session import side_by_side
+from packlens.sources.scratch import materialize
 
 CATEGORY_MODEL = "category_model"
 
@@ -27,28 +29,32 @@ def subcategory_model_name(category: str) -> str:
 
 
 def _decision(model_name: str, threshold: float) -> Label:
-    """The label for the prediction in the column named after its model, which also serves as the reason."""
-    prediction = F.col(model_name)
-    return apply_threshold(Label(prediction["label"], prediction["confidence"], F.lit(model_name)), threshold)
+    """The label for a row's ``prediction``, with the model's name as the reason."""
+    predicted = Label(F.col("prediction.label"), F.col("prediction.confidence"), F.lit(model_name))
+    return apply_threshold(predicted, threshold)
 
 
 def _fill(rows: DataFrame, level: Level, label: Label) -> DataFrame:
+    """Set a level's label in the rows that are flagged as needing one."""
     present = Label(*map(F.col, level.columns))
-    return rows.withColumns(choose(F.col(level.needs_model), label, present).at(level))
+    return rows.withColumns(choose(F.col(level.needs_model), label, present).at(level)).drop("prediction")
 
 
-def with_category(features: DataFrame, model: LabelModel, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
+def with_category(
+    features: DataFrame, encoder: TextEncoder, model: Classifier, threshold: float = CONFIDENCE_THRESHOLD
+) -> DataFrame:
     """Add the ``category``, ``confidence`` and ``reason`` that the category model gives each row."""
     decided = dict(zip(("category", "confidence", "reason"), _decision(CATEGORY_MODEL, threshold)))
-    return model.predict(features, CATEGORY_MODEL).withColumns(decided).drop(CATEGORY_MODEL)
+    return model.predict(encoder.encode(features, CLEAN_DESCRIPTION)).select(*features.columns, *named(decided))
 
 
 @dataclass(frozen=True)
 class ModelSet:
-    """The category model and the subcategory models by category. All share one encoder."""
+    """A text encoder, the category model, and the subcategory models by category."""
 
-    category: LabelModel
-    subcategories: dict[str, LabelModel]
+    encoder: TextEncoder
+    category: Classifier
+    subcategories: Mapping[str, Classifier]
 
     @classmethod
     def load(
@@ -58,23 +64,24 @@ class ModelSet:
         encoder: TextEncoder = MODEL_ENCODER,
         routed: Sequence[str] = ROUTED_CATEGORIES,
     ) -> "ModelSet":
+        """The latest stored version of each model."""
         names = [CATEGORY_MODEL, *map(subcategory_model_name, routed)]
-        category, *others = side_by_side(spark, lambda name: LabelModel.load(spark, registry, name, encoder), names)
-        return cls(category, dict(zip(routed, others)))
+        models = side_by_side(spark, lambda name: LinearClassifier.load(spark, registry, name, encoder), names)
+        return cls(encoder, models[0], dict(zip(routed, models[1:])))
 
     def score(self, features: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
-        """Fill the labels that the dictionary left open, in one pass without a shuffle.
+        """Fill the labels that the dictionary left open, without a shuffle.
 
         A subcategory comes from the model of the final category, or else falls back to that category. Each text
-        is encoded once for all models, and fully labelled components bypass them.
+        is encoded once, a subcategory model sees only its own rows, and labelled components bypass all of it.
         """
-        open_rows = self.category.encoder.encode(features.where("needs_model"), CLEAN_DESCRIPTION)
-        rows = _fill(self.category.predict(open_rows, CATEGORY_MODEL), CATEGORY, _decision(CATEGORY_MODEL, threshold))
-        category = F.col(CATEGORY.label)
-        subcategory = fallback_label(category)
-        for routed, model in self.subcategories.items():
-            name = subcategory_model_name(routed)
-            rows = model.predict(rows, name)
-            subcategory = choose(category == routed, _decision(name, threshold), subcategory)
-        scored = _fill(rows, SUBCATEGORY, subcategory).select(*features.columns)
-        return scored.unionByName(features.where(~F.col("needs_model")))
+        predicted = self.category.predict(self.encoder.encode(features.where("needs_model"), CLEAN_DESCRIPTION))
+        rest = materialize(_fill(predicted, CATEGORY, _decision(CATEGORY_MODEL, threshold)))
+        parts = [features.where(~F.col("needs_model"))]
+        for category, model in self.subcategories.items():
+            is_routed = F.col(SUBCATEGORY.needs_model) & F.col(CATEGORY.label).eqNullSafe(category)
+            decision = _decision(subcategory_model_name(category), threshold)
+            parts.append(_fill(model.predict(rest.where(is_routed)), SUBCATEGORY, decision))
+            rest = rest.where(~is_routed)
+        parts.append(_fill(rest, SUBCATEGORY, fallback_label(F.col(CATEGORY.label))))
+        return union_all(*(part.select(*features.columns) for part in parts))

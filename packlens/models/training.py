@@ -1,6 +1,6 @@
 """Trains the models and measures them on components that they have not seen.
 
-``examples`` are the rows of ``labelled_components``, best materialized, since every model reads them anew.
+``examples`` are labelled components as ``prepare_examples`` returns them.
 """
 
 from collections.abc import Sequence
@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packlens.functions.labels import CONFIDENCE_THRESHOLD, ROUTED_CATEGORIES, UNDECIDED
+from packlens.models.classifiers import LinearClassifier
 from packlens.models.encoders import MODEL_ENCODER, TextEncoder
-from packlens.models.label_model import LabelModel
 from packlens.models.scoring import CATEGORY_MODEL, subcategory_model_name
 from packlens.operators.rows import union_all
-from packlens.schemas import COMPONENT
+from packlens.schemas import CLEAN_DESCRIPTION, COMPONENT
 from packlens.session import side_by_side
+from packlens.sources.scratch import materialize
 
 FOLDS = 5
 
@@ -49,12 +50,17 @@ def _fold() -> Column:
     return F.pmod(F.xxhash64(COMPONENT), FOLDS)
 
 
+def prepare_examples(labelled: DataFrame, encoder: TextEncoder = MODEL_ENCODER) -> DataFrame:
+    """Encode the rows of ``labelled_components`` and store them, since every model reads them anew."""
+    return materialize(encoder.encode(labelled, CLEAN_DESCRIPTION))
+
+
 def train(examples: DataFrame, tasks: Sequence[Task], registry: str, encoder: TextEncoder = MODEL_ENCODER) -> None:
     """Fit each task's model without the held-out fifth and store it under its name."""
     spark = examples.sparkSession
 
     def fit_and_store(task: Task) -> None:
-        model = LabelModel.fit(task.rows(examples).where(_fold() != 0), task.label, encoder)
+        model = LinearClassifier.fit(task.rows(examples).where(_fold() != 0), task.label, encoder)
         model.save(spark, registry, task.model_name)
 
     side_by_side(spark, fit_and_store, tasks)
@@ -67,7 +73,7 @@ def evaluate(
     spark = examples.sparkSession
 
     def predict(task: Task) -> DataFrame:
-        predicted = LabelModel.load(spark, registry, task.model_name, encoder).predict(task.rows(examples))
+        predicted = LinearClassifier.load(spark, registry, task.model_name, encoder).predict(task.rows(examples))
         about = {"model": F.lit(task.model_name), "truth": F.col(task.label), "held_out": _fold() == 0}
         return predicted.withColumns(about)
 
@@ -85,7 +91,7 @@ def cross_validate(examples: DataFrame, encoder: TextEncoder = MODEL_ENCODER) ->
     """Give each example the ``prediction`` of a category model that learned from the other folds only."""
 
     def predict_fold(fold: int) -> DataFrame:
-        model = LabelModel.fit(examples.where(_fold() != fold), CATEGORY_TASK.label, encoder)
+        model = LinearClassifier.fit(examples.where(_fold() != fold), CATEGORY_TASK.label, encoder)
         return model.predict(examples.where(_fold() == fold))
 
     return union_all(*side_by_side(examples.sparkSession, predict_fold, range(FOLDS)))

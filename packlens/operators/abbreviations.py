@@ -4,6 +4,8 @@ Where several abbreviations match at one place, the one listed first wins. Long
 """
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -58,16 +60,25 @@ def _expansion(parts: Column, replacements: Column) -> Column:
     return F.struct(F.array_join(parts, "").alias("expanded_text"), replacements.alias("replacements"))
 
 
+def _pattern(entries: list[Row]) -> str:
+    """A regular expression for all entries. Grouping them by their first character spares most attempts."""
+    groups = defaultdict(lambda: defaultdict(list))
+    for entry in entries:
+        before = f"(?<={_WORD})" if entry.word_before else f"(?<!{_WORD})"
+        after = f"(?={_WORD})" if entry.word_after else f"(?!{_WORD})"
+        groups[before][re.escape(entry.short_form[0])].append(re.escape(entry.short_form[1:]) + after)
+
+    def any_of(alternatives: Iterable[str]) -> str:
+        return f"(?:{'|'.join(alternatives) or _NO_MATCH})"
+
+    return any_of(
+        before + any_of(first + any_of(rests) for first, rests in by_first.items())
+        for before, by_first in groups.items()
+    )
+
+
 def _expand_by_pattern(text: Column, entries: list[Row]) -> Column:
-    def alternatives(word_before: bool) -> str:
-        followed = [
-            re.escape(entry.short_form) + (f"(?={_WORD})" if entry.word_after else f"(?!{_WORD})")
-            for entry in entries
-            if entry.word_before == word_before
-        ]
-        return "|".join(followed) or _NO_MATCH
-
-    pattern = f"(?iu)(?<!{_WORD})(?:{alternatives(False)})|(?<={_WORD})(?:{alternatives(True)})"
+    pattern = f"(?iu:{_pattern(entries)})"
     # Some letters, such as the micro sign, meet their other spellings only in upper case.
     by_lower = string_map({entry.short_form: entry.long_form for entry in entries})
     by_upper = string_map({entry.short_form.upper(): entry.long_form for entry in reversed(entries)})
@@ -77,7 +88,9 @@ def _expand_by_pattern(text: Column, entries: list[Row]) -> Column:
         return F.concat(gap, F.coalesce(*long_forms, match, F.lit("")))
 
     def expand(matches: Column) -> Column:
-        gaps = F.when(F.size(matches) == 0, F.array(text)).otherwise(F.split(text, pattern))
+        # ``split`` would give the same gaps, but it compiles its pattern anew for every row.
+        between = F.regexp_extract_all(text, F.lit(rf"(?s)(.*?)(?:{pattern}|\z)"), 1)
+        gaps = F.when(F.size(matches) == 0, F.array(text)).otherwise(between)
         return _expansion(F.zip_with(gaps, matches, followed_by_long_form), F.array_size(matches))
 
     return bind(find_all(text, pattern), expand)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from packlens.functions.text import trim
 
 EXPECTED_QR_SIZE_MM = 15.621
+SIZE_TOLERANCE_MM = 0.5
 GTIN_DIGITS = 14
 
 # The marks and comments of the report.
@@ -36,7 +37,9 @@ def _mark(passed: Column) -> Column:
     return F.when(passed, PASSED).when(~passed, FAILED).otherwise("")
 
 
-def check_barcodes(scans: DataFrame, expected_mm: float = EXPECTED_QR_SIZE_MM, tolerance_mm: float = 0.5) -> DataFrame:
+def check_barcodes(
+    scans: DataFrame, expected_mm: float = EXPECTED_QR_SIZE_MM, tolerance_mm: float = SIZE_TOLERANCE_MM
+) -> DataFrame:
     """Per scan, whether the QR code has the expected size and the same article number as the linear code.
 
     The report is for reading, so everything is text, and a check that lacks its values stays empty.

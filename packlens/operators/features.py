@@ -23,11 +23,16 @@ def distinct_descriptions(lines: DataFrame) -> DataFrame:
     return count_rows(lines.where(F.isnotnull(DESCRIPTION)), [DESCRIPTION], "line_count")
 
 
+def with_clean_text(rows: DataFrame, abbreviations: DataFrame, column: str, name: str) -> DataFrame:
+    """Add a text column as the models read it, expanded and then cleaned, under the given name."""
+    expanded = with_expansion(rows, abbreviations, column)
+    return expanded.select(*rows.columns, clean_description("expanded_text").alias(name))
+
+
 def distinct_clean_texts(lines: DataFrame, abbreviations: DataFrame) -> DataFrame:
     """Each ``clean_text`` that the models would read, with the ``line_count`` that leads to it."""
-    expanded = with_expansion(distinct_descriptions(lines), abbreviations, DESCRIPTION)
-    by_text = expanded.groupBy(clean_description("expanded_text").alias("clean_text"))
-    return by_text.agg(F.sum("line_count").alias("line_count"))
+    cleaned = with_clean_text(distinct_descriptions(lines), abbreviations, DESCRIPTION, "clean_text")
+    return cleaned.groupBy("clean_text").agg(F.sum("line_count").alias("line_count"))
 
 
 def with_features(components: DataFrame, abbreviations: DataFrame, where: Column | None = None) -> DataFrame:
@@ -36,10 +41,10 @@ def with_features(components: DataFrame, abbreviations: DataFrame, where: Column
     def wanted(value: Column) -> Column:
         return value if where is None else F.when(where, value)
 
-    expanded = with_expansion(components.withColumn("_text", wanted(F.col(DESCRIPTION))), abbreviations, "_text")
-    return expanded.select(
+    texts = components.withColumn("_text", wanted(F.col(DESCRIPTION)))
+    return with_clean_text(texts, abbreviations, "_text", CLEAN_DESCRIPTION).select(
         *components.columns,
-        clean_description("expanded_text").alias(CLEAN_DESCRIPTION),
+        CLEAN_DESCRIPTION,
         F.length("_text").alias(DESCRIPTION_LENGTH),
         wanted(unit_group(UNIT_CODE)).alias(UNIT_GROUP),
         wanted(type_category(TYPE_CODE)).alias(TYPE_CATEGORY),

@@ -5,11 +5,13 @@ intervals near it rather than all of its document's. Popular documents and bucke
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlens.operators.skew import salted_join
+from packlens.sources.scratch import materialize
 
 # Buckets widen by one part in this many as they get further from 0. However wrong an interval's end is, it
 # therefore touches only a few thousand of them.
@@ -24,41 +26,49 @@ def _buckets(first: Column, last: Column, width: int) -> Column:
     return F.when(first <= last, F.sequence(_bucket(first, width), _bucket(last, width)))
 
 
-def _join_nearby(probes: DataFrame, intervals: DataFrame, width: int, identity: Sequence[str]) -> DataFrame:
-    """Add ``matches``: the intervals that touch a probe's ``_bucket``, ordered by their columns."""
-    record = F.struct(*(name for name in intervals.columns if name != "doc_id"))
-    nearby = (
-        intervals.withColumn("_bucket", F.explode(_buckets(F.col("first"), F.col("last"), width)))
-        .groupBy("doc_id", "_bucket")
-        .agg(F.sort_array(F.collect_list(record)).alias("matches"))
-    )
-    joined = salted_join(probes, nearby, ["doc_id", "_bucket"], "left", identity)
-    return joined.withColumn("matches", F.coalesce("matches", F.array()))
+@dataclass(frozen=True)
+class BucketedIntervals:
+    """The intervals of each document, grouped by the buckets that they touch.
 
+    Lookups add ``matches``: records of the intervals' columns, sorted by those. They take the ``identity``
+    columns that tell their rows apart, by which the rows of a popular bucket are spread.
+    """
 
-def covering_intervals(
-    points: DataFrame, position: Column, intervals: DataFrame, width: int, identity: Sequence[str]
-) -> DataFrame:
-    """Add ``matches`` to each point: the intervals of its ``doc_id`` with ``first <= position <= last``.
+    buckets: DataFrame
+    width: int
 
-    Matches are records of the intervals' other columns, and sorted by those. ``width`` is the length of a
-    bucket near 0, best that of a few typical intervals. ``identity`` names columns that tell points apart.
-    """
-    joined = _join_nearby(points.withColumn("_bucket", _bucket(position, width)), intervals, width, identity)
-    covering = F.filter("matches", lambda interval: position.between(interval["first"], interval["last"]))
-    return joined.select(*points.columns, covering.alias("matches"))
+    @classmethod
+    def of(cls, intervals: DataFrame, width: int) -> "BucketedIntervals":
+        """Group rows that have ``doc_id``, ``first`` and ``last``, with both ends included.
+
+        ``width`` is the length of a bucket near 0, best that of a few typical intervals.
+        """
+        record = F.struct(*(name for name in intervals.columns if name != "doc_id"))
+        touching = intervals.withColumn("_bucket", F.explode(_buckets(F.col("first"), F.col("last"), width)))
+        nearby = F.sort_array(F.collect_list(record)).alias("_nearby")
+        return cls(touching.groupBy("doc_id", "_bucket").agg(nearby), width)
+
+    def materialized(self) -> "BucketedIntervals":
+        """The same intervals, grouped once for many lookups."""
+        return BucketedIntervals(materialize(self.buckets), self.width)
+
+    def _with_nearby(self, probes: DataFrame, identity: Sequence[str]) -> DataFrame:
+        joined = salted_join(probes, self.buckets, ["doc_id", "_bucket"], "left", identity)
+        return joined.withColumn("_nearby", F.coalesce("_nearby", F.array()))
 
+    def covering(self, points: DataFrame, position: Column, identity: Sequence[str]) -> DataFrame:
+        """Match each point with the intervals of its document that hold its position."""
+        joined = self._with_nearby(points.withColumn("_bucket", _bucket(position, self.width)), identity)
+        matches = F.filter("_nearby", lambda interval: position.between(interval["first"], interval["last"]))
+        return joined.select(*points.columns, matches.alias("matches"))
 
-def overlapping_intervals(
-    ranges: DataFrame, first: Column, last: Column, intervals: DataFrame, width: int, identity: Sequence[str]
-) -> DataFrame:
-    """Like ``covering_intervals`` for distinct rows that each span ``first`` to ``last``, both included."""
-    probes = ranges.withColumn("_bucket", F.explode_outer(_buckets(first, last, width)))
+    def overlapping(self, ranges: DataFrame, first: Column, last: Column, identity: Sequence[str]) -> DataFrame:
+        """Match distinct rows that each span ``first`` to ``last`` with the intervals that they overlap."""
+        probes = ranges.withColumn("_bucket", F.explode_outer(_buckets(first, last, self.width)))
 
-    def overlap_starts_here(interval: Column) -> Column:
-        start = F.greatest(first, interval["first"])
-        return (start <= F.least(last, interval["last"])) & (_bucket(start, width) == F.col("_bucket"))
+        def overlap_starts_here(interval: Column) -> Column:
+            start = F.greatest(first, interval["first"])
+            return (start <= F.least(last, interval["last"])) & (_bucket(start, self.width) == F.col("_bucket"))
 
-    overlaps = F.flatten(F.collect_list(F.filter("matches", overlap_starts_here)))
-    joined = _join_nearby(probes, intervals, width, identity)
-    return joined.groupBy(*ranges.columns).agg(F.sort_array(overlaps).alias("matches"))
+        matches = F.sort_array(F.flatten(F.collect_list(F.filter("_nearby", overlap_starts_here))))
+        return self._with_nearby(probes, identity).groupBy(*ranges.columns).agg(matches.alias("matches"))

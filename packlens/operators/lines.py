@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from packlens.operators.rows import count_rows, distinct_with_repeats, first_per_key, union_all
+from packlens.operators.rows import count_rows, distinct_with_repeats, first_per_key, not_in, union_all
 from packlens.schemas import (
     BUSINESS_KEY,
     COMPONENT,
     COMPONENT_COLUMNS,
     COMPONENT_DETAILS,
     DESCRIPTION,
+    KEY_FILE,
     LINE_KEY,
     LINE_ORDER,
 )
@@ -40,7 +41,9 @@ def first_lines_per_file(lines: DataFrame) -> DataFrame:
 
 def unique_components(lines: DataFrame) -> DataFrame:
     """One row per component, from its first described line."""
-    return first_per_key(described_lines(lines), [COMPONENT], LINE_ORDER, COMPONENT_DETAILS)
+    # Spark sorts by the first eight bytes of a key, which tell hashes apart but not zero-padded numbers.
+    hashed = described_lines(lines).withColumn("_hash", F.xxhash64(COMPONENT))
+    return first_per_key(hashed, ["_hash", COMPONENT], LINE_ORDER, COMPONENT_DETAILS).drop("_hash")
 
 
 def lines_per_component(lines: DataFrame, name: str = "line_count") -> DataFrame:
@@ -49,8 +52,7 @@ def lines_per_component(lines: DataFrame, name: str = "line_count") -> DataFrame
 
 def unseen_lines(lines: DataFrame, seen_keys: DataFrame | None) -> DataFrame:
     """The first line of each key that is not among the keys seen so far."""
-    first = first_lines(lines)
-    return first if seen_keys is None else first.join(seen_keys.select(LINE_KEY), LINE_KEY, "left_anti")
+    return not_in(first_lines(lines), seen_keys, LINE_KEY)
 
 
 def business_keys(lines: DataFrame) -> DataFrame:
@@ -58,6 +60,11 @@ def business_keys(lines: DataFrame) -> DataFrame:
     return lines.select(*BUSINESS_KEY).distinct()
 
 
+def key_file_rows(lines: DataFrame) -> DataFrame:
+    """The distinct key columns within each file, with the ``src_row`` at which they first appear."""
+    return lines.groupBy(*KEY_FILE.names).agg(F.min("src_row").alias("src_row"))
+
+
 def file_statistics(lines: DataFrame) -> DataFrame:
     """Per file: its rows, repeated rows and keys, and the keys and components that no earlier file has."""
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from packlens.functions.times import TICKS_PER_MILLISECOND, TICKS_PER_SECOND
-from packlens.operators.intervals import covering_intervals
-from packlens.operators.rows import unnest
+from packlens.operators.intervals import BucketedIntervals
+from packlens.operators.rows import named, unnest
 from packlens.operators.skew import salted_join
 from packlens.sources.scratch import materialize
 
@@ -22,24 +22,30 @@ def _between(rows: DataFrame, first: str, last: str, *columns: str) -> DataFrame
     return rows.select("doc_id", *columns, F.col(first).alias("first"), F.col(last).alias("last"))
 
 
-def _with_first_cover(events: DataFrame, intervals: DataFrame, width: int) -> DataFrame:
-    covered = covering_intervals(events, F.col("position_ms"), intervals, width, ["event_id"])
+def _with_first_cover(events: DataFrame, intervals: BucketedIntervals) -> DataFrame:
+    covered = intervals.covering(events, F.col("position_ms"), ["event_id"])
     return covered.select(*events.columns, F.get("matches", 0).alias("cover"))
 
 
-def with_active_cue(events: DataFrame, cues: DataFrame) -> DataFrame:
-    """Add the cue that is being spoken at each event's position: the earlier one if two are, else nulls."""
-    intervals = _between(cues, "start_ms", "end_ms", "cue_no", "cue_text")
-    covered = _with_first_cover(events.distinct(), intervals, _CUE_BUCKET_MS)
-    return covered.select(*events.columns, "cover.cue_no", "cover.cue_text")
+def distinct_positions(events: DataFrame, *extra: str) -> DataFrame:
+    return events.select(*POSITION_COLUMNS, *extra).distinct()
+
+
+def cue_intervals(cues: DataFrame) -> BucketedIntervals:
+    """The time that each cue covers, ready for ``with_active_cue``."""
+    return BucketedIntervals.of(_between(cues, "start_ms", "end_ms", "cue_no", "cue_text"), _CUE_BUCKET_MS)
+
+
+def with_active_cue(positions: DataFrame, cues: BucketedIntervals) -> DataFrame:
+    """Add the cue that is being spoken at each position: the earlier one if two are, else nulls."""
+    return _with_first_cover(positions, cues).select(*positions.columns, "cover.cue_no", "cover.cue_text")
 
 
 def highlighted_words(events: DataFrame, words: DataFrame) -> DataFrame:
     """One row per event and recognised word that covers its position, so two on a shared boundary."""
     ticks = F.try_multiply("position_ms", F.lit(TICKS_PER_MILLISECOND))
-    intervals = _between(words, "offset_ticks", "end_ticks", "word_no", "word")
-    positions = events.select(*POSITION_COLUMNS).dropna().distinct()
-    covered = covering_intervals(positions, ticks, intervals, _WORD_BUCKET_TICKS, ["event_id"])
+    spoken = BucketedIntervals.of(_between(words, "offset_ticks", "end_ticks", "word_no", "word"), _WORD_BUCKET_TICKS)
+    covered = spoken.covering(distinct_positions(events).dropna(), ticks, ["event_id"])
     return unnest(covered, POSITION_COLUMNS, "matches").select("event_id", "word_no", "doc_id", "position_ms", "word")
 
 
@@ -57,7 +63,7 @@ def resume_cues(events: DataFrame, cues: DataFrame) -> DataFrame:
         "doc_id", F.struct("cue_no", "first", "last").alias("opening")
     )
     jumps = events.where(F.col("event_kind") == "seek").select(*POSITION_COLUMNS)
-    ahead = _with_first_cover(jumps.distinct(), answers, _CUE_BUCKET_MS)
+    ahead = _with_first_cover(jumps.distinct(), BucketedIntervals.of(answers, _CUE_BUCKET_MS))
     cue = F.when(F.isnotnull("position_ms"), F.coalesce("cover", "opening"))
     return salted_join(ahead, openings, ["doc_id"], "left", ["event_id"], profile=jumps).select(
         *POSITION_COLUMNS,
@@ -71,15 +77,15 @@ def listening_by_section(events: DataFrame, timeline: DataFrame) -> DataFrame:
     """Count the events, jumps and sessions of each validly timed section. An event counts for one section only."""
     key = ["doc_id", "section_no"]
     valid = materialize(timeline.where("is_valid").select(*key, "title", "start_ms", "end_ms"))
-    positions = events.select(*POSITION_COLUMNS, "session_id", "event_kind").dropna().distinct()
+    sections = BucketedIntervals.of(_between(valid, "start_ms", "end_ms", "section_no"), _SECTION_BUCKET_MS)
     counts = {
         "event_count": F.count("*"),
         "seeks": F.count_if(F.col("event_kind") == "seek"),
         "sessions": F.count_distinct("session_id"),
     }
     heard = (
-        _with_first_cover(positions, _between(valid, "start_ms", "end_ms", "section_no"), _SECTION_BUCKET_MS)
+        _with_first_cover(distinct_positions(events, "session_id", "event_kind").dropna(), sections)
         .groupBy("doc_id", F.col("cover.section_no").alias("section_no"))
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        .agg(*named(counts))
     )
     return valid.select(*key, "title").join(heard, key, "left").fillna(0, list(counts))

@@ -16,17 +16,8 @@ from packlens.functions.labels import (
     given_label,
 )
 from packlens.operators.rows import first_per_key
-from packlens.operators.skew import salted_join
-from packlens.schemas import (
-    CATEGORY,
-    COMPONENT,
-    COMPONENT_COLUMNS,
-    LABEL_COLUMNS,
-    LEVELS,
-    LINE_KEY,
-    LINE_ORDER,
-    SUBCATEGORY,
-)
+from packlens.operators.skew import lookup_join
+from packlens.schemas import CATEGORY, COMPONENT, LABEL_COLUMNS, LEVELS, LINE_ORDER, SUBCATEGORY
 
 
 def best_predictions(predictions: DataFrame) -> DataFrame:
@@ -37,15 +28,15 @@ def best_predictions(predictions: DataFrame) -> DataFrame:
     usable = predictions.where(F.isnotnull(COMPONENT) & (F.isnotnull(CATEGORY.label) | F.isnotnull(SUBCATEGORY.label)))
     cleaned = usable.withColumns({level.confidence: clean_confidence(level.confidence) for level in LEVELS})
     highest_first = [rank for level in LEVELS for rank in (F.isnull(level.confidence), F.negative(level.confidence))]
+    ranked = cleaned.withColumn("_rank", F.struct(*highest_first))
     columns = [*LABEL_COLUMNS, *LINE_ORDER]
-    return first_per_key(cleaned, [COMPONENT], [*highest_first, *LINE_ORDER], columns, predictions=F.count("*"))
+    return first_per_key(ranked, [COMPONENT], ["_rank", *LINE_ORDER], columns, predictions=F.count("*"))
 
 
-def attach_predictions(line_keys: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Give each line key its component's best prediction, or nulls, and the name of its source file."""
-    best = best_predictions(predictions).select(COMPONENT, *LABEL_COLUMNS)
-    labelled = salted_join(line_keys, best, [COMPONENT], "left", [LINE_KEY])
-    return labelled.select(LINE_KEY, *COMPONENT_COLUMNS, *LABEL_COLUMNS, F.col("src_file").alias("file_name"))
+def attach_labels(line_keys: DataFrame, labels: DataFrame, is_small: bool) -> DataFrame:
+    """Give each line key the six label columns of its component, or nulls, and the ``file_name`` of its source."""
+    labelled = lookup_join(line_keys, labels.select(COMPONENT, *LABEL_COLUMNS), COMPONENT, "left", is_small)
+    return labelled.withColumn("file_name", F.col("src_file"))
 
 
 def with_dictionary_labels(labelled: DataFrame) -> DataFrame:

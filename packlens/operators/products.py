@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from packlens.functions.labels import ROUTED_CATEGORIES
 from packlens.functions.text import lookup_key
+from packlens.operators.rows import named
 from packlens.operators.skew import salted_join
-from packlens.operators.structure import material_links
-from packlens.schemas import CATEGORY, COMPONENT, MATERIAL
+from packlens.operators.structure import categorized_links
+from packlens.schemas import MATERIAL
 
 ERP_NUMBER = "erp_material_number"
 
@@ -25,18 +26,14 @@ def with_erp_material_number(products: DataFrame) -> DataFrame:
 
 def category_profile(products: DataFrame, lines: DataFrame, components: DataFrame) -> DataFrame:
     """Count each product's distinct direct components by category."""
-    category = F.col(CATEGORY.label)
+    category = F.col("category")
     counts = {
         "components": F.count("*"),
         **{name.lower(): F.count_if(category == name) for name in ROUTED_CATEGORIES},
         "other_labelled": F.count_if(~category.isin(*ROUTED_CATEGORIES)),
         "unlabelled": F.count_if(category.isNull()),
     }
-    per_material = (
-        salted_join(material_links(lines), components.select(COMPONENT, category), [COMPONENT], "left", [MATERIAL])
-        .groupBy(F.col(MATERIAL).alias(ERP_NUMBER))
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
+    per_material = categorized_links(lines, components).groupBy(F.col(MATERIAL).alias(ERP_NUMBER)).agg(*named(counts))
     numbered = with_erp_material_number(products).select("product_id", ERP_NUMBER).distinct()
     profiled = salted_join(numbered, per_material, [ERP_NUMBER], "left", ["product_id"])
     return profiled.select("product_id", ERP_NUMBER, *counts).fillna(0, list(counts))

@@ -1,36 +1,48 @@
 """Operators on rows of any kind."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, LongType, StructField, StructType, TimestampNTZType
 
+from packlens.functions.times import round_to_microseconds
 from packlens.schemas import COLUMN_ALIASES
 
 
+def named(expressions: Mapping[str, Column]) -> list[Column]:
+    """Each expression under its name, for ``select`` and ``agg``."""
+    return [expression.alias(name) for name, expression in expressions.items()]
+
+
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Sequence[str], **totals: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], **totals: Column
 ) -> DataFrame:
     """Per key, the ``columns`` of its first row in ``order``, followed by any named aggregates.
 
     As an aggregate this reduces each key within every task before the shuffle, however many rows it has,
-    and it works on streams too.
+    and it works on streams too. The columns break ties, so a retried task picks the same row.
     """
-    return _pick_per_key(rows, keys, F.min_by(F.struct(*columns), F.struct(*order)), totals)
+    return _pick_per_key(rows, keys, F.min(_record(*order, *columns)), columns, totals)
 
 
 def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Sequence[str], **totals: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], **totals: Column
 ) -> DataFrame:
     """Like ``first_per_key`` for the last row."""
-    return _pick_per_key(rows, keys, F.max_by(F.struct(*columns), F.struct(*order)), totals)
+    return _pick_per_key(rows, keys, F.max(_record(*order, *columns)), columns, totals)
+
 
+def _record(*columns: str) -> Column:
+    return F.struct(*dict.fromkeys(columns))
 
-def _pick_per_key(rows: DataFrame, keys: Sequence[str], pick: Column, totals: dict[str, Column]) -> DataFrame:
-    aggregates = [total.alias(name) for name, total in totals.items()]
-    return rows.groupBy(*keys).agg(pick.alias("_picked"), *aggregates).select(*keys, "_picked.*", *totals)
+
+def _pick_per_key(
+    rows: DataFrame, keys: Sequence[str], pick: Column, columns: Sequence[str], totals: dict[str, Column]
+) -> DataFrame:
+    picked = rows.groupBy(*keys).agg(pick.alias("_picked"), *named(totals))
+    return picked.select(*keys, *(f"_picked.{name}" for name in columns), *totals)
 
 
 def count_rows(rows: DataFrame, keys: Sequence[Column | str], name: str) -> DataFrame:
@@ -43,6 +55,11 @@ def distinct_with_repeats(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("duplicates_removed"))
 
 
+def not_in(rows: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
+    """The rows whose key a stored table lacks; all of them if nothing is stored yet."""
+    return rows if stored is None else rows.join(stored.select(key), key, "left_anti")
+
+
 def unnest(rows: DataFrame, keep: Sequence[Column | str], records: Column | str) -> DataFrame:
     """One row per element of an array of records, with the kept columns followed by the record's fields.
 
@@ -61,19 +78,30 @@ def where_present(rows: DataFrame, keep: Sequence[Column | str], value: Column,
     return rows.select(*keep, F.explode(F.array_compact(F.array(value))).alias(name))
 
 
+def _column(field: StructField) -> Column:
+    """The column of a field whose name may hold dots or backticks."""
+    return F.col("`" + field.name.replace("`", "``") + "`")
+
+
 def conform_columns(rows: DataFrame, schema: StructType, keep_extra: bool = False) -> DataFrame:
     """Give rows the declared columns and types, matching names in any case or by a known shortened name.
 
-    Absent columns become null. Undeclared ones follow if ``keep_extra`` is set.
+    Absent columns become null. Undeclared ones follow if ``keep_extra`` is set. An integer in the place of a
+    timestamp counts nanoseconds, which is how Spark loads the timestamps that pandas writes.
     """
-    unused = {name.lower(): "`" + name.replace("`", "``") + "`" for name in rows.columns}
+    unused = {field.name.lower(): field for field in rows.schema}
+
+    def converted(found: StructField, wanted: DataType) -> Column:
+        is_nanoseconds = (found.dataType, wanted) == (LongType(), TimestampNTZType())
+        return round_to_microseconds(_column(found)) if is_nanoseconds else _column(found).cast(wanted)
 
     def declared(field: StructField) -> Column:
         spellings = [unused.pop(name) for name in (field.name, COLUMN_ALIASES.get(field.name)) if name in unused]
-        return (F.coalesce(*spellings) if spellings else F.lit(None)).cast(field.dataType).alias(field.name)
+        values = [converted(found, field.dataType) for found in spellings]
+        return F.coalesce(*values, F.lit(None).cast(field.dataType)).alias(field.name)
 
     columns = [declared(field) for field in schema]
-    return rows.select(*columns, *(unused.values() if keep_extra else ()))
+    return rows.select(*columns, *(map(_column, unused.values()) if keep_extra else ()))
 
 
 def union_all(*tables: DataFrame) -> DataFrame:

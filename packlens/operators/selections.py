@@ -4,9 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packlens.functions.text import find_all
-from packlens.operators.intervals import overlapping_intervals
+from packlens.operators.intervals import BucketedIntervals
+from packlens.operators.rows import named
 from packlens.operators.skew import salted_join
 
+SPAN_COLUMNS = ("event_id", "session_id", "doc_id", "span_start", "span_end")
+
 # Text nodes are cut into pieces of at most this length, so a short range never carries a long node along.
 _PIECE_LENGTH = 512
 # A cell of the overlap index has 2^6 slots: one for each bit of a long.
@@ -14,7 +17,8 @@ _SLOT_BITS = 6
 _SLOTS = 1 << _SLOT_BITS
 
 
-def _selections(events: DataFrame) -> DataFrame:
+def selections(events: DataFrame) -> DataFrame:
+    """The events in which a listener marked text."""
     return events.where(F.col("event_kind") == "select")
 
 
@@ -24,7 +28,8 @@ def _is_range() -> Column:
 
 def _overlapping(spans: DataFrame, intervals: DataFrame) -> DataFrame:
     last = F.when(_is_range(), F.col("span_end") - 1)
-    return overlapping_intervals(spans.distinct(), F.col("span_start"), last, intervals, _PIECE_LENGTH, spans.columns)
+    bucketed = BucketedIntervals.of(intervals, _PIECE_LENGTH)
+    return bucketed.overlapping(spans.distinct(), F.col("span_start"), last, spans.columns)
 
 
 def resolve_spans(events: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -52,12 +57,12 @@ def resolve_spans(events: DataFrame, nodes: DataFrame) -> DataFrame:
         "end_offset": end - tail["node_start"],
         "covered_text": F.array_join(F.transform("matches", covered), ""),
     }
-    spans = _selections(events).select("event_id", "doc_id", "span_start", "span_end")
+    spans = selections(events).select("event_id", "doc_id", "span_start", "span_end")
     return _overlapping(spans, pieces).select(
         "event_id",
         "doc_id",
         resolved.alias("resolved"),
-        *(F.when(resolved, value).alias(name) for name, value in details.items()),
+        *named({name: F.when(resolved, value) for name, value in details.items()}),
     )
 
 
@@ -103,15 +108,14 @@ def unclaimed_spans(events: DataFrame) -> DataFrame:
     the other fills. Only an entry that is the first to touch or fill some slot claims anything, so a cell has
     at most 128 claims to check against, however busy the session is.
     """
-    columns = ["event_id", "session_id", "doc_id", "span_start", "span_end"]
     cell = ["session_id", "doc_id", "level", "cell"]
     start, end = F.col("span_start"), F.col("span_end")
-    spans = _selections(events).where(F.isnotnull("doc_id") & _is_range())
+    spans = selections(events).where(F.isnotnull("doc_id") & _is_range())
     longest = spans.agg(F.max(end - start)).first()[0] or 1
     levels = range((longest.bit_length() - 1) // _SLOT_BITS + 1)
     cells = F.concat(*(_end_cells(start, end, level) for level in levels))
-    entries = spans.select(*columns, "event_time").distinct()
-    entries = entries.select(*columns, F.struct("event_time", "event_id").alias("turn"), F.inline(cells))
+    entries = spans.select(*SPAN_COLUMNS, "event_time").distinct()
+    entries = entries.select(*SPAN_COLUMNS, F.struct("event_time", "event_id").alias("turn"), F.inline(cells))
 
     before = Window.partitionBy(*cell).orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
 
@@ -133,8 +137,8 @@ def unclaimed_spans(events: DataFrame) -> DataFrame:
 
     return (
         salted_join(entries, claims, cell, "inner", ["event_id"])
-        .groupBy(*columns)
+        .groupBy(*SPAN_COLUMNS)
         .agg(F.bool_or(F.exists("claims", is_in_the_way)).alias("is_claimed"))
         .where(~F.col("is_claimed"))
-        .select(*columns)
+        .select(*SPAN_COLUMNS)
     )

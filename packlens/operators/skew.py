@@ -16,7 +16,7 @@ _ROW_OVERHEAD_BYTES = 64
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to send to every executor."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES.get(table.sparkSession)
 
 
@@ -57,7 +57,7 @@ def salted_join(
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, is_small: bool) -> DataFrame:
-    """Join to a hand-kept table: by broadcast if ``fits_broadcast`` found it small, else by a salted shuffle."""
+    """Join to a lookup table: by broadcast if ``fits_broadcast`` found it small, else by a salted shuffle."""
     if is_small:
         return facts.join(F.broadcast(lookup), key, how)
     if facts.isStreaming:

@@ -1,9 +1,13 @@
-"""Follows bills of materials through all their levels, loops included."""
+"""Follows bills of materials through all their levels, loops included.
+
+A path leads from a material down to a component in ``depth`` links. It starts ``from_top`` if nothing uses its
+material, and goes ``to_leaf`` if its component has no components of its own.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packlens.operators.skew import salted_join
+from packlens.operators.skew import fits_broadcast, lookup_join, salted_join
 from packlens.schemas import CATEGORY, COMPONENT, MATERIAL
 from packlens.sources.scratch import materialize
 
@@ -13,28 +17,33 @@ def material_links(lines: DataFrame) -> DataFrame:
     return lines.select(MATERIAL, COMPONENT).where(F.isnotnull(MATERIAL) & F.isnotnull(COMPONENT)).distinct()
 
 
-def _flagged_links(lines: DataFrame) -> DataFrame:
-    """Links as paths of ``depth`` 1. Nothing uses the material of one ``from_top``; one ``to_leaf`` ends there."""
-    links = materialize(material_links(lines))
-    materials = links.select(F.col(MATERIAL).alias("number")).distinct()
-    assemblies = materialize(materials.join(links.select(F.col(COMPONENT).alias("number")).distinct(), "number"))
-    flagged = links
+def categorized_links(lines: DataFrame, components: DataFrame) -> DataFrame:
+    """The links with the ``category`` of their component, which is null if it has none or is unknown."""
+    categories = components.select(COMPONENT, F.col(CATEGORY.label).alias("category"))
+    return salted_join(material_links(lines), categories, [COMPONENT], "left", [MATERIAL])
+
+
+def _as_paths(links: DataFrame) -> DataFrame:
+    stored = materialize(links)
+    materials, components = (stored.select(F.col(end).alias("number")).distinct() for end in (MATERIAL, COMPONENT))
+    assemblies = materialize(materials.join(components, "number").withColumn("is_outermost", F.lit(False)))
+    is_small = fits_broadcast(assemblies)
+    paths = stored.withColumn("depth", F.lit(1))
     for end, flag in ((MATERIAL, "from_top"), (COMPONENT, "to_leaf")):
-        inner = assemblies.select(F.col("number").alias(end), F.lit(False).alias(flag))
-        flagged = salted_join(flagged, inner, [end], "left", [MATERIAL, COMPONENT], profile=links)
-    return materialize(flagged.fillna(True).withColumn("depth", F.lit(1)))
+        paths = lookup_join(paths, assemblies.toDF(end, flag), end, "left", is_small).fillna({flag: True})
+    return materialize(paths)
 
 
 def _chain(upper: DataFrame, lower: DataFrame) -> DataFrame:
     """Continue each upper path with every lower path that starts where it ends."""
     above = upper.select(MATERIAL, "from_top", F.col(COMPONENT).alias("via"), F.col("depth").alias("depth_above"))
-    below = lower.select(F.col(MATERIAL).alias("via"), COMPONENT, "to_leaf", "depth")
+    below = lower.drop("from_top").withColumnRenamed(MATERIAL, "via")
     chained = salted_join(above, below, ["via"], "inner", [MATERIAL])
     return chained.withColumn("depth", F.col("depth_above") + F.col("depth")).select(*upper.columns)
 
 
 def _shortest(paths: DataFrame) -> DataFrame:
-    return paths.groupBy(MATERIAL, COMPONENT, "from_top", "to_leaf").agg(F.min("depth").alias("depth"))
+    return paths.groupBy(*paths.drop("depth").columns).agg(F.min("depth").alias("depth"))
 
 
 def _closure(links: DataFrame) -> DataFrame:
@@ -49,30 +58,30 @@ def _closure(links: DataFrame) -> DataFrame:
     return paths
 
 
-def reachable_components(lines: DataFrame, tops_only: bool = False) -> DataFrame:
-    """Every material, or every top product, with each component below it and the fewest links between them.
+def shortest_paths(links: DataFrame, tops_only: bool = False) -> DataFrame:
+    """The shortest path from every material, or every top product, to each component below it.
+
+    Further columns of the links describe their component and are carried along.
 
     Only links between two assemblies can lie in the middle of a path, so the loop runs over that small core.
     Top products and leaves, which make up most of the links, are attached with one join each.
     """
-    links = _flagged_links(lines)
+    steps = _as_paths(links)
     from_top, to_leaf = F.col("from_top"), F.col("to_leaf")
-    core = _closure(links.where(~from_top & ~to_leaf))
-    entries, exits = links.where(from_top & ~to_leaf), links.where(~from_top & to_leaf)
+    core = _closure(steps.where(~from_top & ~to_leaf))
+    entries, exits = steps.where(from_top & ~to_leaf), steps.where(~from_top & to_leaf)
     to_assemblies = _shortest(entries.unionByName(_chain(entries, core)))
     if not tops_only:
         to_assemblies = to_assemblies.unionByName(core)
     to_assemblies = materialize(to_assemblies)
-    direct = links.where(from_top & to_leaf if tops_only else to_leaf)
+    direct = steps.where(from_top & to_leaf if tops_only else to_leaf)
     return to_assemblies.unionByName(_shortest(direct.unionByName(_chain(to_assemblies, exits))))
 
 
 def exploded_categories(lines: DataFrame, components: DataFrame) -> DataFrame:
     """Per top product and category, the components at any depth, the leaves among them and the greatest depth."""
-    reached = materialize(reachable_components(lines, tops_only=True))
-    categories = components.select(COMPONENT, F.col(CATEGORY.label).alias("category"))
     return (
-        salted_join(reached, categories, [COMPONENT], "left", [MATERIAL])
+        shortest_paths(categorized_links(lines, components), tops_only=True)
         .groupBy(MATERIAL, "category")
         .agg(
             F.count("*").alias("components"),
@@ -85,7 +94,7 @@ def exploded_categories(lines: DataFrame, components: DataFrame) -> DataFrame:
 def where_used(lines: DataFrame) -> DataFrame:
     """Per component, the materials that use it directly and at any depth, and whether it uses itself."""
     return (
-        reachable_components(lines)
+        shortest_paths(material_links(lines))
         .groupBy(COMPONENT)
         .agg(
             F.count_if(F.col("depth") == 1).alias("direct_users"),

@@ -1,5 +1,7 @@
 """Attaches the target labels of material groups to descriptive rows and to components."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,14 +15,14 @@ def _distinct_filled(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*(F.nullif(F.col(name), F.lit("")).alias(name) for name in columns)).distinct()
 
 
-def training_table(extract: DataFrame, targets: DataFrame) -> DataFrame:
+def training_table(extract: DataFrame, targets: DataFrame, columns: Sequence[str] = TRAINING_COLUMNS) -> DataFrame:
     """The distinct descriptive rows, once for each ``final_category`` of their material group.
 
     Empty values count as null, and rows without a group take the labels of the null group.
     """
     # Arrays are equal if they hold the same nulls, which makes this a null-safe key for any kind of join.
     group = F.array(MATERIAL_GROUP).alias("_group")
-    rows = _distinct_filled(extract, *TRAINING_COLUMNS).select("*", group)
+    rows = _distinct_filled(extract, *columns).select("*", group)
     labels = _distinct_filled(targets, MATERIAL_GROUP, "final_category").select(group, "final_category")
     return lookup_join(rows, labels, "_group", "left", fits_broadcast(targets)).drop("_group")
 

@@ -50,16 +50,19 @@ def _is_boundary_sql(place: str) -> str:
     return f"{before} <> {after}"
 
 
-EXPAND_ABBREVIATIONS_SQL = f"""
+def expanded_sql(column: str) -> str:
+    return f"""
 WITH RECURSIVE
-texts AS (SELECT DISTINCT cmpnt_matl_desc AS text FROM bom_lines WHERE cmpnt_matl_desc IS NOT NULL),
+texts AS (SELECT DISTINCT {column} AS text FROM bom_lines WHERE {column} IS NOT NULL),
 forms AS (
     SELECT lower(abbreviation_list) AS short_form, min(map_row) AS rank,
         arg_max(abbreviation_expension, map_row) AS long_form
     FROM abbreviations WHERE abbreviation_list <> '' AND abbreviation_expension IS NOT NULL GROUP BY 1),
+places AS (
+    SELECT *, unnest(range(1, length(text) + 1)) AS place FROM texts JOIN forms ON contains(lower(text), short_form)),
 matches AS MATERIALIZED (
     SELECT text, place, place + length(arg_min(short_form, rank)) AS behind, arg_min(long_form, rank) AS long_form
-    FROM (SELECT *, unnest(range(1, length(text) + 1)) AS place FROM texts JOIN forms ON contains(lower(text), short_form))
+    FROM places
     WHERE lower(substr(text, place, length(short_form))) = short_form
         AND {_is_boundary_sql("place")} AND {_is_boundary_sql("place + length(short_form)")}
     GROUP BY text, place),
@@ -69,11 +72,14 @@ scan AS (
     SELECT text, arg_min(behind, place), arg_min(done || substr(text, reached, place - reached) || long_form, place),
         replacements + 1
     FROM scan JOIN matches USING (text) WHERE place >= reached GROUP BY text, replacements)
-SELECT text AS cmpnt_matl_desc, arg_max(done || substr(text, reached), replacements) AS expanded_text,
+SELECT text AS {column}, arg_max(done || substr(text, reached), replacements) AS expanded_text,
     max(replacements) AS replacements
 FROM scan GROUP BY text"""
 
 
+EXPAND_ABBREVIATIONS_SQL = expanded_sql("cmpnt_matl_desc")
+
+
 def group_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit code in use with its unit group and its number of lines."""
     codes = count_rows(read_table(spark, data_dir, "bom_lines"), [UNIT_CODE], "line_count")
@@ -119,6 +125,7 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 APPROX_FREQUENT_TERMS_SQL = r"""
 SELECT src_sys_cd, term, described_lines, count(*) AS estimated_lines
 FROM (
-    SELECT src_sys_cd, described_lines, unnest(list_distinct(regexp_extract_all(lower(cmpnt_matl_desc), '\pL+'))) AS term
+    SELECT src_sys_cd, described_lines,
+        unnest(list_distinct(regexp_extract_all(lower(cmpnt_matl_desc), '\pL+'))) AS term
     FROM (SELECT *, count(cmpnt_matl_desc) OVER (PARTITION BY src_sys_cd) AS described_lines FROM bom_lines))
 GROUP BY ALL HAVING count(*) >= described_lines * 0.015"""

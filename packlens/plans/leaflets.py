@@ -66,5 +66,6 @@ grouped AS (
     SELECT *, sum((above = '' OR line LIKE '•%')::INT) OVER (PARTITION BY doc_id ORDER BY line_no) AS paragraph_no
     FROM kept)
 SELECT doc_id, paragraph_no::INT AS paragraph_no,
-    replace(regexp_replace(string_agg(line, chr(10) ORDER BY line_no), '(\pL)-\n', '\1', 'g'), chr(10), ' ') AS paragraph
+    replace(regexp_replace(string_agg(line, chr(10) ORDER BY line_no), '(\pL)-\n', '\1', 'g'), chr(10), ' ')
+        AS paragraph
 FROM grouped GROUP BY doc_id, paragraph_no"""

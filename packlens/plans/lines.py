@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from packlens.functions.times import round_to_microseconds
 from packlens.jobs.keys import publish_keys, pull_dataset, register_new_keys, write_key_files
 from packlens.operators.lines import estimate_distinct_keys, file_statistics, first_lines_per_file
-from packlens.operators.rows import union_all
 from packlens.plans import shared_sql as sql
 from packlens.schemas import COMPONENT, LINE_KEY, LINE_ORDER
 from packlens.sources.scratch import scratch_folder
@@ -99,15 +98,15 @@ ANTI JOIN (SELECT * FROM bom_lines WHERE created_dttm < '2024-07-01') USING (log
 def publish_key_reference(spark: SparkSession, data_dir: str, cutoff: str = FIRST_RUN_CUTOFF) -> DataFrame:
     """Publish the business keys of the lines before ``cutoff``, then of all lines, and pull both versions back."""
     lines, registry, name = read_table(spark, data_dir, "bom_lines"), scratch_folder(spark, "datasets"), "business_keys"
-    first = publish_keys(spark, lines.where(is_before("created_dttm", cutoff)), registry, name)
+    publish_keys(spark, lines.where(is_before("created_dttm", cutoff)), registry, name)
     publish_keys(spark, lines, registry, name)
-    latest = VersionedDataset.named(spark, registry, name).latest()
-    pulled = {
-        first: pull_dataset(spark, registry, name, scratch_folder(spark, "earlier-keys"), first),
-        latest: pull_dataset(spark, registry, name, scratch_folder(spark, "latest-keys")),
-    }
-    numbered = union_all(*(keys.select(F.lit(version).alias("version"), "*") for version, keys in pulled.items()))
-    return numbered.withColumn("is_latest", F.col("version") == latest)
+    earlier, latest = VersionedDataset.named(spark, registry, name).versions()
+
+    def pull(version: int | None) -> DataFrame:
+        keys = pull_dataset(spark, registry, name, scratch_folder(spark, "pulled-keys"), version)
+        return keys.select(F.lit(version or latest).alias("version"), "*", F.lit(version is None).alias("is_latest"))
+
+    return pull(earlier).unionByName(pull(None))
 
 
 PUBLISH_KEY_REFERENCE_SQL = """

@@ -11,8 +11,9 @@ from packlens.operators.dictionary import map_components
 from packlens.operators.features import distinct_clean_texts, with_needed_features
 from packlens.operators.training_data import labelled_components
 from packlens.schemas import COMPONENT, LABEL_COLUMNS, LEVELS
+from packlens.session import run_together
 from packlens.sources.parquet_files import write_parquet
-from packlens.sources.scratch import materialize, scratch_folder
+from packlens.sources.scratch import scratch_folder
 from packlens.sources.tables import read_tables
 
 TRAINING_INPUTS = ("bom_lines", "abbreviations", "target_labels")
@@ -30,7 +31,8 @@ def _train_and_evaluate(spark: SparkSession, data_dir: str, *tasks: training.Tas
 
 
 def _out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.cross_validate(materialize(labelled_components(*read_tables(spark, data_dir, *TRAINING_INPUTS))))
+    labelled = labelled_components(*read_tables(spark, data_dir, *TRAINING_INPUTS))
+    return training.cross_validate(training.prepare_examples(labelled))
 
 
 def embed_descriptions(spark: SparkSession, data_dir: str, encoder: TextEncoder = COMPACT_ENCODER) -> DataFrame:
@@ -76,7 +78,10 @@ def confidence_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both labels of every component: from the dictionary, else from freshly trained and stored models."""
     features, models = scratch_folder(spark, "features"), scratch_folder(spark, "models")
-    write_parquet(_component_features(spark, data_dir), features)
-    fit_models(spark, *read_tables(spark, data_dir, *TRAINING_INPUTS), models)
+    run_together(
+        spark,
+        lambda: write_parquet(_component_features(spark, data_dir), features),
+        lambda: fit_models(spark, *read_tables(spark, data_dir, *TRAINING_INPUTS), models),
+    )
     scored = score_features(spark, features, models, scratch_folder(spark, "predictions"))
     return scored.select(COMPONENT, *(level.needs_model for level in LEVELS), *LABEL_COLUMNS)

@@ -1,11 +1,13 @@
 """Queries on what listeners did in the narration player."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from packlens.operators import playback
 from packlens.operators.cues import list_cues
+from packlens.operators.highlighting import cue_spans
 from packlens.operators.leaflets import list_text_nodes
-from packlens.operators.selections import resolve_spans, unclaimed_spans
+from packlens.operators.selections import SPAN_COLUMNS, resolve_spans, selections, spans_outside, unclaimed_spans
 from packlens.operators.timeline import list_timed_sections, timed_documents
 from packlens.operators.transcripts import list_recognised_words
 from packlens.plans import shared_sql as sql
@@ -15,7 +17,7 @@ from packlens.sources.tables import read_table, read_tables
 def active_cue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subtitle cue that is being spoken at each logged playback position."""
     events, files = read_tables(spark, data_dir, "playback_events", "subtitle_files")
-    return playback.with_active_cue(events.select(*playback.POSITION_COLUMNS), list_cues(files))
+    return playback.with_active_cue(playback.distinct_positions(events), playback.cue_intervals(list_cues(files)))
 
 
 ACTIVE_CUE_SQL = f"WITH {sql.ACTIVE_CUES} SELECT event_id, doc_id, position_ms, cue_no, cue_text FROM active_cues"
@@ -59,6 +61,13 @@ def resolve_selection_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_spans(events, list_text_nodes(leaflets))
 
 
+def selections_outside_cues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marked ranges that no subtitle cue lights up: text that listeners care about but cannot follow along."""
+    events, leaflets, files = read_tables(spark, data_dir, "playback_events", "leaflets", "subtitle_files")
+    spans = selections(events).where(F.isnotnull("doc_id")).select(*SPAN_COLUMNS)
+    return spans_outside(spans, cue_spans(leaflets, files))
+
+
 def unclaimed_selection_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marked ranges that overlap nothing highlighted earlier in the same session."""
     return unclaimed_spans(read_table(spark, data_dir, "playback_events"))

@@ -2,20 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from packlens.jobs.products import write_numbered_products
 from packlens.operators.barcodes import check_barcodes
 from packlens.operators.dictionary import map_components
-from packlens.operators.products import category_profile, with_erp_material_number
+from packlens.operators.products import category_profile
 from packlens.operators.structure import exploded_categories, where_used
 from packlens.plans import shared_sql as sql
-from packlens.sources.parquet_files import write_parquet
 from packlens.sources.scratch import scratch_folder
-from packlens.sources.tables import read_table, read_tables
+from packlens.sources.tables import read_table, read_tables, table_path
 
 
 def add_erp_material_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the product summary with the material number that is right for each source system."""
-    numbered = with_erp_material_number(read_table(spark, data_dir, "product_summary"))
-    return write_parquet(numbered, scratch_folder(spark, "products"))
+    return write_numbered_products(spark, table_path(data_dir, "product_summary"), scratch_folder(spark, "products"))
 
 
 ADD_ERP_MATERIAL_NUMBER_SQL = f"""

@@ -123,15 +123,20 @@ best_predictions AS (
         ORDER BY ai_final_category_confidence DESC NULLS LAST, ai_final_subcategory_confidence DESC NULLS LAST,
             src_file, src_row) = 1)"""
 
-TRAINING_TABLE = f"""
+
+def training_table(columns: str) -> str:
+    return f"""
 training_table AS (
     SELECT descriptive.*, final_category
-    FROM (SELECT DISTINCT nullif(COLUMNS(*), '') FROM (SELECT matl_shrt_desc, {DETAILS} FROM bom_lines)) descriptive
+    FROM (SELECT DISTINCT nullif(COLUMNS(*), '') FROM (SELECT {columns} FROM bom_lines)) descriptive
     LEFT JOIN (
         SELECT DISTINCT nullif(cmpnt_cat_cd_desc, '') AS material_group, nullif(final_category, '') AS final_category
         FROM target_labels) ON cmpnt_cat_cd_desc IS NOT DISTINCT FROM material_group)"""
 
 
+TRAINING_TABLE = training_table(f"matl_shrt_desc, {DETAILS}")
+
+
 def _milliseconds(timecode: str) -> str:
     return f"""CASE WHEN regexp_full_match({timecode}, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}},[0-9]{{3}}')
         THEN {timecode}[1:2]::BIGINT * 3600000 + {timecode}[4:5]::BIGINT * 60000
@@ -181,5 +186,7 @@ polls AS (
         CASE WHEN status = 'Succeeded' THEN body ->> '$.outputs.result' END AS result_url,
         CASE WHEN status = 'Failed' THEN body ->> '$.properties.error.code' END AS error_code,
         CASE WHEN status = 'Failed' THEN body ->> '$.properties.error.message' END AS error_message
-    FROM (SELECT DISTINCT *, CASE WHEN json_valid(response_json) THEN response_json END AS body FROM synthesis_responses)
+    FROM (
+        SELECT DISTINCT *, CASE WHEN json_valid(response_json) THEN response_json END AS body
+        FROM synthesis_responses)
     WHERE (body ->> 'id') IS NOT NULL)"""

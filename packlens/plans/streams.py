@@ -14,13 +14,13 @@ from packlens.streaming.narration import ended_jobs, live_cues, section_store
 
 def stream_new_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each described component once, as it was first seen among the arriving lines."""
-    return new_components(spark, table_path(data_dir, "bom_lines"), scratch_folder(spark, "stream")).catch_up()
+    return new_components(spark, table_path(data_dir, "bom_lines"), scratch_folder(spark, "stream")).run()
 
 
 def stream_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of the arriving lines that the dictionary labels and of those that need a model."""
     arrivals, sheet = table_path(data_dir, "bom_lines"), read_table(spark, data_dir, "direct_mappings")
-    return coverage_by_day(spark, arrivals, sheet, scratch_folder(spark, "stream")).catch_up()
+    return coverage_by_day(spark, arrivals, sheet, scratch_folder(spark, "stream")).run()
 
 
 STREAM_DAILY_COVERAGE_SQL = f"""
@@ -33,7 +33,7 @@ FROM labelled_lines GROUP BY 1, 2"""
 
 def stream_best_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each component's most confident labels among the arriving predictions."""
-    return best_labels(spark, table_path(data_dir, "bom_lines"), scratch_folder(spark, "stream")).catch_up()
+    return best_labels(spark, table_path(data_dir, "bom_lines"), scratch_folder(spark, "stream")).run()
 
 
 STREAM_BEST_LABELS_SQL = f"WITH {sql.BEST_PREDICTIONS} SELECT * FROM best_predictions"
@@ -44,13 +44,13 @@ def stream_score_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, abbreviations, targets = read_tables(spark, data_dir, *TRAINING_INPUTS)
     models, output = scratch_folder(spark, "models"), scratch_folder(spark, "stream")
     fit_models(spark, lines, abbreviations, targets, models, tasks=[CATEGORY_TASK])
-    return scored_descriptions(spark, table_path(data_dir, "bom_lines"), abbreviations, models, output).catch_up()
+    return scored_descriptions(spark, table_path(data_dir, "bom_lines"), abbreviations, models, output).run()
 
 
 def stream_active_cue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving playback position once, with the subtitle cue that is being spoken there."""
     events, subtitles = table_path(data_dir, "playback_events"), table_path(data_dir, "subtitle_files")
-    return live_cues(spark, events, subtitles, scratch_folder(spark, "stream")).catch_up()
+    return live_cues(spark, events, subtitles, scratch_folder(spark, "stream")).run()
 
 
 STREAM_ACTIVE_CUE_SQL = f"""
@@ -61,7 +61,7 @@ FROM active_cues WHERE event_kind IN ('play', 'tick', 'seek')"""
 
 def stream_job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and how each speech job first ended, according to the arriving polls."""
-    return ended_jobs(spark, table_path(data_dir, "synthesis_responses"), scratch_folder(spark, "stream")).catch_up()
+    return ended_jobs(spark, table_path(data_dir, "synthesis_responses"), scratch_folder(spark, "stream")).run()
 
 
 STREAM_JOB_OUTCOMES_SQL = f"""
@@ -73,4 +73,4 @@ WHERE outcome <> 'running' QUALIFY row_number() OVER (PARTITION BY job_id ORDER
 
 def stream_section_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest text of every section among the arriving leaflet revisions."""
-    return section_store(spark, table_path(data_dir, "leaflets"), scratch_folder(spark, "stream")).catch_up()
+    return section_store(spark, table_path(data_dir, "leaflets"), scratch_folder(spark, "stream")).run()

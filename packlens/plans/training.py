@@ -2,9 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from packlens.functions.codes import unit_group
 from packlens.jobs.training import write_frequent_terms, write_training_extract, write_training_table
+from packlens.operators.features import with_clean_text
+from packlens.operators.terms import frequent_terms
 from packlens.operators.training_data import class_balance, training_table
 from packlens.plans import shared_sql as sql
+from packlens.plans.descriptions import UNIT_GROUP_SQL, cleaned_sql, expanded_sql
+from packlens.schemas import DESCRIPTION, TRAINING_COLUMNS, UNIT_CODE, UNIT_GROUP
 from packlens.sources.scratch import scratch_folder
 from packlens.sources.tables import read_tables, table_path
 
@@ -37,17 +42,54 @@ def frequent_terms_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_frequent_terms(spark, stored, scratch_folder(spark, "terms"))
 
 
-FREQUENT_TERMS_BY_CATEGORY_SQL = rf"""
-WITH {sql.TRAINING_TABLE},
+def _frequent_terms_sql(table: str, by: str) -> str:
+    return rf"""
+WITH {table},
 term_lists AS (
-    SELECT final_category AS category, [
+    SELECT *, final_category AS category, [
         CASE WHEN word IN ('tablets', 'wipes', 'drops') THEN word[:-2] ELSE word END
         FOR word IN regexp_extract_all(lower(cmpnt_matl_desc), '\pL+')
         IF word NOT IN ('a', 'an', 'and', 'for', 'in', 'of', 'on', 'or', 'the', 'to', 'with')] AS terms
     FROM training_table WHERE final_category IS NOT NULL)
-SELECT category, kind, term, count(*) AS term_count
+SELECT {by}, kind, term, count(*) AS term_count
 FROM (
-    SELECT category, 'unigram' AS kind, unnest(list_distinct(terms)) AS term FROM term_lists
+    SELECT {by}, 'unigram' AS kind, unnest(list_distinct(terms)) AS term FROM term_lists
     UNION ALL
-    SELECT category, 'bigram', unnest([terms[i] || ' ' || terms[i + 1] FOR i IN range(1, len(terms))]) FROM term_lists)
+    SELECT {by}, 'bigram', unnest([terms[i] || ' ' || terms[i + 1] FOR i IN range(1, len(terms))]) FROM term_lists)
 GROUP BY ALL HAVING count(*) >= 10"""
+
+
+FREQUENT_TERMS_BY_CATEGORY_SQL = _frequent_terms_sql(sql.TRAINING_TABLE, "category")
+
+
+def frequent_terms_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's frequent words and word pairs within every delivered file, to see the wording drift."""
+    lines, targets = read_tables(spark, data_dir, "bom_lines", "target_labels")
+    labelled = training_table(lines, targets, ("src_file", *TRAINING_COLUMNS)).dropna(subset=["final_category"])
+    return frequent_terms(labelled.withColumnRenamed("final_category", "category"), ["src_file", "category"])
+
+
+FREQUENT_TERMS_PER_FILE_SQL = _frequent_terms_sql(
+    sql.training_table(f"src_file, matl_shrt_desc, {sql.DETAILS}"), "src_file, category"
+)
+
+
+def clean_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table with both of its descriptions expanded and cleaned, and its units grouped."""
+    lines, targets, abbreviations = read_tables(spark, data_dir, "bom_lines", "target_labels", "abbreviations")
+    table = training_table(lines, targets)
+    for column in ("matl_shrt_desc", DESCRIPTION):
+        table = with_clean_text(table, abbreviations, column, f"{column}_clean")
+    return table.withColumn(UNIT_GROUP, unit_group(UNIT_CODE))
+
+
+def _clean_texts_sql(column: str) -> str:
+    return f"(SELECT {column}, {cleaned_sql('expanded_text')} AS {column}_clean FROM ({expanded_sql(column)}))"
+
+
+CLEAN_TRAINING_TABLE_SQL = f"""
+WITH {sql.TRAINING_TABLE}
+SELECT *, {UNIT_GROUP_SQL} AS unit_group
+FROM training_table
+LEFT JOIN {_clean_texts_sql("matl_shrt_desc")} USING (matl_shrt_desc)
+LEFT JOIN {_clean_texts_sql("cmpnt_matl_desc")} USING (cmpnt_matl_desc)"""

@@ -51,9 +51,11 @@ def annotate_text_with_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ANNOTATE_TEXT_WITH_OFFSETS_SQL = rf"""
 WITH {sql.RECOGNISED_WORDS},
-heard AS (SELECT doc_id, lower(word) AS form, arg_max(offset_ticks, word_no) AS ticks FROM recognised_words GROUP BY ALL),
+heard AS (
+    SELECT doc_id, lower(word) AS form, arg_max(offset_ticks, word_no) AS ticks FROM recognised_words GROUP BY ALL),
 text_lines AS (
-    SELECT doc_id, generate_subscripts(lines, 1) AS line_no, regexp_extract_all(unnest(lines), '[^{sql.SPACES}]+') AS found
+    SELECT doc_id, generate_subscripts(lines, 1) AS line_no,
+        regexp_extract_all(unnest(lines), '[^{sql.SPACES}]+') AS found
     FROM (
         SELECT doc_id, string_split(regexp_replace({sql.file_text("plain_text")}, '\n$', ''), chr(10)) AS lines
         FROM leaflets)),
@@ -63,7 +65,8 @@ tokens AS (
 annotated AS (
     SELECT doc_id, line_no, count(token) AS tokens, count(ticks) AS matched,
         coalesce(string_agg(token || coalesce(' (' || ticks || ')', ''), ' ' ORDER BY token_no), '') AS line
-    FROM text_lines LEFT JOIN tokens USING (doc_id, line_no) LEFT JOIN heard USING (doc_id, form) GROUP BY doc_id, line_no)
+    FROM text_lines LEFT JOIN tokens USING (doc_id, line_no) LEFT JOIN heard USING (doc_id, form)
+    GROUP BY doc_id, line_no)
 SELECT doc_id, sum(tokens)::INT AS token_count, sum(matched)::INT AS matched_count,
     string_agg(line, chr(10) ORDER BY line_no) AS aligned_text
 FROM annotated GROUP BY doc_id"""
@@ -86,7 +89,8 @@ def _spoken_words_sql(text: str) -> str:
 
 MOST_MISSED_WORDS_SQL = f"""
 WITH transcripts AS (
-    SELECT doc_id, (CASE WHEN json_valid(result_json) THEN result_json END) ->> 'DisplayText' AS text FROM recognitions),
+    SELECT doc_id, (CASE WHEN json_valid(result_json) THEN result_json END) ->> 'DisplayText' AS text
+    FROM recognitions),
 written AS (
     SELECT *, count(*) AS times_written
     FROM (SELECT doc_id, {_spoken_words_sql("paragraph")} AS word FROM ({CLEAN_LEAFLET_TEXT_SQL})) GROUP BY ALL),

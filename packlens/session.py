@@ -4,14 +4,20 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple, TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SESSION_DEFAULTS = {
+# Settings that must be made before Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Settings that apply unless the cluster or ``spark-submit`` makes them.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Nanosecond Parquet timestamps load as integers, ready for ``round_to_microseconds``.
@@ -21,8 +27,6 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.checkpoint.compress": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -36,16 +40,25 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+# A key with more rows than this is split between tasks.
 ROWS_PER_SALT = Setting("spark.packlens.rowsPerSalt", 100_000)
+# A lookup table up to this measured size is broadcast; a larger one is shuffled.
 MAX_BROADCAST_BYTES = Setting("spark.packlens.maxBroadcastBytes", 64 * 1024 * 1024)
+# Up to this many abbreviations become one regular expression; more are joined.
 MAX_INLINE_ABBREVIATIONS = Setting("spark.packlens.maxInlineAbbreviations", 1_000)
+# A stream works off a backlog in micro-batches of about this size.
 MAX_BYTES_PER_BATCH = Setting("spark.packlens.maxBytesPerBatch", 256 * 1024**3)
 
 
 def build_session(app_name: str = "packlens", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; ``settings`` take precedence over them."""
-    conf = SparkConf().setAppName(app_name).setAll(list({**SESSION_DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if key not in chosen and not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
@@ -53,3 +66,8 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Seq
     with ThreadPoolExecutor(len(items)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in running]
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Like ``side_by_side`` for steps that each do something different."""
+    return side_by_side(spark, lambda step: step(), steps)

@@ -30,8 +30,9 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files with headers."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    """Write a folder of CSV files with headers in place of any earlier output."""
+    with filesystem.replacing(rows.sparkSession, path):
+        rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
 
 
 def _require(rows: DataFrame, path: str, required: list[str]) -> None:

@@ -13,6 +13,8 @@ from packlens.sources.task_files import open_location, write_whole
 
 # File systems allow 255 bytes per name; the rest is left for a suffix.
 _MAX_NAME_LENGTH = 220
+# Spark puts at most 32 files into a split, however small they are, which is too little work for a task.
+_SPLITS_PER_TASK = 16
 
 
 def safe_name(name: Column | str) -> Column:
@@ -37,7 +39,8 @@ def read_binary_files(spark: SparkSession, folder: str, suffix: str, key: str, c
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
     stem = F.regexp_extract("path", rf"([^/]*){re.escape(suffix)}\z", 1)
     decoded = F.try_url_decode(replace_each(stem, {"+": "%2B"}))
-    return files.select(F.coalesce(decoded, stem).alias(key), F.col("content").alias(column))
+    tasks = max(files.rdd.getNumPartitions() // _SPLITS_PER_TASK, spark.sparkContext.defaultParallelism)
+    return files.select(F.coalesce(decoded, stem).alias(key), F.col("content").alias(column)).coalesce(tasks)
 
 
 def read_documents(spark: SparkSession, location: str, suffix: str, column: str) -> DataFrame:

@@ -1,10 +1,20 @@
 """Path handling through the session's Hadoop file systems, so that any location Spark reads will do."""
 
+import logging
 import posixpath
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 SUCCESS_MARKER = "_SUCCESS"
+# Where replaced outputs go. Spark's readers skip folders whose names start with an underscore.
+REPLACED_FOLDER = "_replaced"
+_UNFINISHED_WRITE = "_temporary"
 
 join = posixpath.join
 
@@ -20,6 +30,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def escape_glob(path: str) -> str:
+    """Spell a path so that Spark's readers take characters such as ``[`` and ``*`` literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _resolve(spark, path)
     return filesystem.exists(location)
@@ -57,4 +72,31 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
-    write_text(spark, join(folder, SUCCESS_MARKER), "")
+    """Leave the success marker, which some clusters tell Spark not to write."""
+    if not is_complete(spark, folder):
+        write_text(spark, join(folder, SUCCESS_MARKER), "")
+
+
+def _set_aside(spark: SparkSession, folder: str) -> None:
+    is_output = is_complete(spark, folder) or exists(spark, join(folder, _UNFINISHED_WRITE))
+    if not is_output and child_names(spark, folder):
+        raise FileExistsError(f"{folder} holds something other than the output of a job")
+    filesystem, location = _resolve(spark, folder)
+    name = f"{location.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    _, aside = _resolve(spark, join(location.getParent().toString(), REPLACED_FOLDER, name))
+    if not (filesystem.mkdirs(aside.getParent()) and filesystem.rename(location, aside)):
+        raise OSError(f"Could not move the earlier output in {folder} aside")
+    log.info("The earlier output in %s is now in %s", folder, aside.toString())
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Make room for the output that the block writes to a folder, and mark it complete afterwards.
+
+    An earlier output, finished or not, is kept in a ``_replaced`` folder beside it, because the library never
+    deletes data. Anything else at that path is an error, so a mistyped location does no harm.
+    """
+    if exists(spark, folder):
+        _set_aside(spark, folder)
+    yield
+    mark_complete(spark, folder)

@@ -1,6 +1,8 @@
 """Folders of delivered Parquet files, whose columns drift and some of which are broken."""
 
+import hashlib
 import logging
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -9,10 +11,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from packlens.operators.rows import conform_columns, union_all
 from packlens.schemas import BOM_LINES, COLUMN_ALIASES, LINE_ORDER, pick
+from packlens.session import ROWS_PER_SALT
+from packlens.sources import filesystem
 from packlens.sources.task_files import open_location
 
 log = logging.getLogger(__name__)
@@ -21,6 +26,16 @@ FILE_OPTIONS = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": "true"}
 # Where a row comes from if it does not say so itself.
 _ORIGIN = {"src_file": "file_name", "src_row": "row_index", "src_path": "file_path"}
 _FILES_PER_TASK = 200
+_VERDICT = pa.schema(
+    {
+        "file_name": pa.string(),
+        "uri": pa.string(),
+        "status": pa.string(),
+        "missing_columns": pa.string(),
+        "rows_loaded": pa.int64(),
+        "layout": pa.string(),
+    }
+)
 
 
 def stored_schema(schema: StructType) -> StructType:
@@ -36,27 +51,31 @@ def as_declared(scan: DataFrame, schema: StructType, keep_extra: bool = False) -
     return rows.withColumns(origin)
 
 
-def _scan(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, list[str]]:
-    scan = spark.read.options(**FILE_OPTIONS).schema(stored_schema(schema)).parquet(path)
-    files = scan.inputFiles()
-    if not files:
+def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.options(**FILE_OPTIONS).schema(stored_schema(schema)).parquet(path)
+
+
+def _required_files(scan: DataFrame, path: str) -> list[str]:
+    if not (uris := scan.inputFiles()):
         raise FileNotFoundError(f"No Parquet file in {path}")
-    return scan, files
+    return uris
 
 
-def read_deliveries(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read all Parquet files below a path as one table of the declared columns; there must be at least one.
+def read_deliveries(spark: SparkSession, path: str, schema: StructType, may_be_empty: bool = False) -> DataFrame:
+    """Read all Parquet files below a path as one table of the declared columns; by default there must be one.
 
     Columns match by name in any case and position. Absent ones are null and undeclared ones are dropped.
     """
-    scan, _ = _scan(spark, path, schema)
+    scan = _scan(spark, path, schema)
+    if not may_be_empty:
+        _required_files(scan, path)
     return as_declared(scan, schema)
 
 
 def read_all_columns(spark: SparkSession, path: str) -> DataFrame:
     """Read line files with whatever columns any of them has, which takes a pass over their footers."""
     origin = pick(BOM_LINES, *LINE_ORDER)
-    _scan(spark, path, origin)
+    _required_files(_scan(spark, path, origin), path)
     return as_declared(spark.read.options(**FILE_OPTIONS, mergeSchema=True).parquet(path), origin, keep_extra=True)
 
 
@@ -66,58 +85,58 @@ class CheckedFiles(NamedTuple):
     rows: DataFrame | None
     report: DataFrame
 
+    def required_rows(self) -> DataFrame:
+        if self.rows is None:
+            raise FileNotFoundError("None of the Parquet files is valid; the log says why")
+        return self.rows
+
 
 def _inspect(uri: str, required: Sequence[str], read_pages: bool) -> dict:
+    """One file's verdict. Files with equal column names and types have the same ``layout``."""
+    verdict = {"uri": uri, "file_name": unquote(uri).rpartition("/")[2], "rows_loaded": 0}
+    source, path = open_location(quote(uri, safe="%/:@"))
     try:
-        source, path = open_location(quote(uri, safe="%/:@"))
         with source.open_input_file(path) as stream:
             parquet = pq.ParquetFile(stream)
             rows = sum(map(len, parquet.iter_batches())) if read_pages else parquet.metadata.num_rows
             columns = {field.name.lower(): str(field.type) for field in parquet.schema_arrow}
     except (pa.ArrowException, OSError):
-        return {"uri": uri, "status": "unreadable", "rows_loaded": 0}
+        return {**verdict, "status": "unreadable"}
     if absent := sorted(name for name in required if not columns.keys() & {name, COLUMN_ALIASES.get(name)}):
-        return {"uri": uri, "status": "missing_columns", "missing_columns": ",".join(absent), "rows_loaded": 0}
-    return {"uri": uri, "status": "ok", "rows_loaded": rows, "layout": str(sorted(columns.items()))}
+        return {**verdict, "status": "missing_columns", "missing_columns": ",".join(absent)}
+    layout = hashlib.sha256(str(sorted(columns.items())).encode()).hexdigest()
+    return {**verdict, "status": "ok", "rows_loaded": rows, "layout": layout}
+
+
+def _inspect_all(spark: SparkSession, uris: list[str], required: Sequence[str], read_pages: bool) -> pa.Table:
+    """Inspect files on the executors. One short row per file comes back, like the file list of any scan."""
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            verdicts = [_inspect(uri, required, read_pages) for uri in batch["uri"].to_pylist()]
+            yield pa.RecordBatch.from_pylist(verdicts, _VERDICT)
+
+    files = spark.createDataFrame(pa.table({"uri": uris})).repartition(len(uris) // _FILES_PER_TASK + 1)
+    return files.mapInArrow(inspect, from_arrow_schema(_VERDICT)).toArrow()
 
 
 def read_valid_files(
-    spark: SparkSession, path: str, schema: StructType, required: Sequence[str], read_pages: bool = False
+    spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = (), read_pages: bool = False
 ) -> CheckedFiles:
     """Like ``read_deliveries``, but skip and report files that are unreadable or lack a required column.
 
-    The executors check the footers, which finds cut files; ``read_pages`` also decodes all data. Files are
-    read in groups of equal layout, so that a column may have another type in some of them.
+    Checking the footers finds cut files; ``read_pages`` also decodes all data. Files are read in groups of
+    equal layout, so that a column may have another type in some of them.
     """
-    _, files = _scan(spark, path, schema)
-    text = pa.string()
-    verdict = pa.schema(
-        {"uri": text, "status": text, "missing_columns": text, "rows_loaded": pa.int64(), "layout": text}
-    )
-
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            verdicts = [_inspect(uri, required, read_pages) for uri in batch["uri"].to_pylist()]
-            yield pa.RecordBatch.from_pylist(verdicts, verdict)
-
-    # One short row per file comes back: no more than the file list that Spark holds for any scan.
-    checked = (
-        spark.createDataFrame(pa.table({"uri": files}))
-        .repartition(len(files) // _FILES_PER_TASK + 1)
-        .mapInArrow(inspect, "uri string, status string, missing_columns string, rows_loaded long, layout string")
-        .withColumn("layout", F.md5("layout"))
-        .toArrow()
-    )
-    layouts = {}
-    for file in checked.to_pylist():
+    verdicts = _inspect_all(spark, _required_files(_scan(spark, path, schema), path), required, read_pages)
+    layouts = defaultdict(list)
+    for file in verdicts.to_pylist():
         if file["status"] == "ok":
-            layouts.setdefault(file["layout"], []).append(unquote(file["uri"]))
+            layouts[file["layout"]].append(filesystem.escape_glob(unquote(file["uri"])))
         else:
             log.warning("Skipping %s: %s %s", file["uri"], file["status"], file["missing_columns"] or "")
     groups = [as_declared(spark.read.parquet(*paths), schema) for paths in layouts.values()]
-    names = [unquote(uri).rpartition("/")[2] for uri in checked["uri"].to_pylist()]
-    report = checked.drop_columns("layout").add_column(0, "file_name", pa.array(names))
-    return CheckedFiles(union_all(*groups) if groups else None, spark.createDataFrame(report))
+    return CheckedFiles(union_all(*groups) if groups else None, spark.createDataFrame(verdicts.drop_columns("layout")))
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -129,17 +148,25 @@ def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.options(**FILE_OPTIONS).schema(schema).parquet(path)
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write Snappy-compressed Parquet and return the stored table."""
-    rows.write.parquet(path, mode=mode, compression="snappy")
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Write Snappy-compressed Parquet in place of any earlier output, and return the stored table."""
+    with filesystem.replacing(rows.sparkSession, path):
+        rows.write.parquet(path, compression="snappy")
     return read_output(rows.sparkSession, path, rows.schema)
 
 
+def group_by_source(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each delivered file together, cutting a large file into runs of rows for several tasks."""
+    run = F.floor(F.col("src_row") / ROWS_PER_SALT.get(rows.sparkSession))
+    return rows.withColumn("_run", run).hint("rebalance", "src_file", "_run").drop("_run")
+
+
 def write_per_source(rows: DataFrame, path: str, source: str = "src_file") -> DataFrame:
-    """Write one ``source=<name>`` folder per delivered file and return the stored table.
+    """Like ``write_parquet``, with one ``source=<name>`` folder per delivered file.
 
-    Rebalancing gives a small source one part file and splits a large one between tasks.
+    Rows that a shuffle has mixed should pass through ``group_by_source`` first, or every task writes a small
+    file into every folder.
     """
-    by_source = rows.hint("rebalance", source).withColumn("source", F.col(source))
-    by_source.write.partitionBy("source").parquet(path, compression="snappy")
+    with filesystem.replacing(rows.sparkSession, path):
+        rows.withColumn("source", F.col(source)).write.partitionBy("source").parquet(path, compression="snappy")
     return read_output(rows.sparkSession, path, rows.schema)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from packlens.functions.html_structure import visible_texts
 from packlens.functions.json_text import keyed_by, parse_json, to_json
 from packlens.functions.text import concat_text, drop_byte_order_mark
+from packlens.sources import filesystem
 from packlens.sources.documents import read_documents, write_documents
 
 _STORED_FIELDS = ("section_no", "revision", "doc_id", "section_text", "content", "first_seen")
@@ -59,7 +60,8 @@ def write_section_store(merged: DataFrame, folder: str) -> None:
     page = F.floor((F.col("section_no") - 1) / _SECTIONS_PER_PAGE).alias("page")
     in_order = F.sort_array(F.collect_list(F.struct(*_STORED_FIELDS, "title")))
     titled = keyed_by(in_order, "title", lambda section: section.dropFields("title"))
-    merged.groupBy("leaflet_code", page).agg(titled.alias("sections")).write.json(folder)
+    with filesystem.replacing(merged.sparkSession, folder):
+        merged.groupBy("leaflet_code", page).agg(titled.alias("sections")).write.json(folder)
 
 
 def read_section_store(spark: SparkSession, folder: str) -> DataFrame:

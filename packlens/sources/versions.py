@@ -1,16 +1,19 @@
 """Named datasets that are stored as numbered, unchanging versions."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from packlens.sources import filesystem
 
+_WITHOUT_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class VersionedDataset:
-    """A folder of ``version=N`` folders.
+    """A folder of ``version=N`` folders, with one writer at a time.
 
     A version exists once its write is complete. What a stopped run left behind is ignored and its number
     skipped, so nothing is ever overwritten and a reader never sees half a version.
@@ -57,11 +60,18 @@ class VersionedDataset:
         """The folder to write the next version to."""
         return self.folder(self.next_version())
 
-    def publish(self, rows: DataFrame) -> int:
-        """Store rows as the next Parquet version and return its number."""
-        version = self.next_version()
-        rows.write.parquet(self.folder(version), compression="snappy")
-        return version
+    def publish(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Store rows as the next Parquet version and return the stored table.
+
+        ``check`` sees that table first. If it raises, the version never becomes visible.
+        """
+        folder = self.next_path()
+        rows.write.options(**_WITHOUT_SUCCESS_MARKER).parquet(folder, compression="snappy")
+        stored = self.spark.read.schema(rows.schema).parquet(folder)
+        if check is not None:
+            check(stored)
+        filesystem.mark_complete(self.spark, folder)
+        return stored
 
     def read(self, version: int | None = None) -> DataFrame:
         return self.spark.read.parquet(self.path(version))

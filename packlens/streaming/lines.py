@@ -1,11 +1,11 @@
 """Streams over arriving files of bill-of-materials lines."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.jobs.inputs import Source, load
+from packlens.models.classifiers import LinearClassifier
 from packlens.models.encoders import MODEL_ENCODER, TextEncoder
-from packlens.models.label_model import LabelModel
 from packlens.models.scoring import CATEGORY_MODEL, with_category
 from packlens.operators.dictionary import label_lines
 from packlens.operators.features import with_features
@@ -55,10 +55,12 @@ def scored_descriptions(
     encoder: TextEncoder = MODEL_ENCODER,
 ) -> StoredStream:
     """Append a category for each new combination of description, type and unit, scoring none of them twice."""
-    model = LabelModel.load(spark, models, CATEGORY_MODEL, encoder)
+    model = LinearClassifier.load(spark, models, CATEGORY_MODEL, encoder)
     sheet = load(spark, abbreviations, read_abbreviation_sheet)
     lines = read_arrivals(spark, arrivals, pick(BOM_LINES, DESCRIPTION, TYPE_CODE, UNIT_CODE))
     unseen = first_sightings(lines.where(F.isnotnull(DESCRIPTION)), lines.columns)
-    return StoredStream(
-        unseen, output, enrich=lambda batch: with_category(with_features(batch, sheet), model).drop(*FEATURE_COLUMNS)
-    )
+
+    def score(batch: DataFrame) -> DataFrame:
+        return with_category(with_features(batch, sheet), encoder, model).drop(*FEATURE_COLUMNS)
+
+    return StoredStream(unseen, output, enrich=score)

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from packlens.jobs.inputs import Source, load_table
 from packlens.operators.cues import list_cues
-from packlens.operators.playback import with_active_cue
+from packlens.operators.playback import cue_intervals, with_active_cue
 from packlens.operators.sections import SECTION_KEY, newest_sections
 from packlens.operators.synthesis import first_endings
 from packlens.schemas import LEAFLETS, PLAYBACK_EVENTS, SYNTHESIS_RESPONSES
-from packlens.sources.scratch import materialize
 from packlens.streaming.arrivals import first_sightings, read_arrivals
 from packlens.streaming.stored import StoredStream
 
@@ -19,9 +18,10 @@ PLAYING_EVENTS = ("play", "tick", "seek")
 
 def live_cues(spark: SparkSession, arrivals: str, subtitles: Source, output: str) -> StoredStream:
     """Append each playback position once, with the cue that is being spoken there."""
-    cues = materialize(list_cues(load_table(spark, subtitles, "subtitle_files")).drop("start_time", "end_time"))
+    cues = cue_intervals(list_cues(load_table(spark, subtitles, "subtitle_files"))).materialized()
     playing = read_arrivals(spark, arrivals, PLAYBACK_EVENTS).where(F.col("event_kind").isin(*PLAYING_EVENTS))
-    events = first_sightings(playing.select("event_id", "session_id", "doc_id", "event_time", "position_ms"), ["event_id"])
+    positions = playing.select("event_id", "session_id", "doc_id", "event_time", "position_ms")
+    events = first_sightings(positions, ["event_id"])
     return StoredStream(events, output, enrich=lambda batch: with_active_cue(batch, cues))
 
 

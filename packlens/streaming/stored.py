@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from packlens.operators.rows import last_per_key
 from packlens.sources.filesystem import join
+from packlens.sources.parquet_files import write_parquet
 from packlens.sources.scratch import materialize
 from packlens.sources.versions import VersionedDataset
 
@@ -33,14 +34,15 @@ class StoredStream:
     def _table(self) -> VersionedDataset:
         return VersionedDataset.named(self.updates.sparkSession, self.folder, "table")
 
-    def start(self, **trigger) -> StreamingQuery:
-        """Start or resume the stream with the given trigger, such as ``processingTime="1 minute"``."""
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Start or resume the stream. Without an interval such as ``1 minute`` it ends once it has caught up."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.updates.writeStream.outputMode("update").foreachBatch(self._store)
         return writer.option("checkpointLocation", join(self.folder, "checkpoint")).trigger(**trigger).start()
 
-    def catch_up(self) -> DataFrame:
-        """Process everything that has arrived so far, stop, and return the table."""
-        self.start(availableNow=True).awaitTermination()
+    def run(self, every: str | None = None) -> DataFrame:
+        """Start the stream, wait for it to end, and return the table."""
+        self.start(every).awaitTermination()
         return self.read()
 
     def read(self) -> DataFrame:
@@ -67,4 +69,4 @@ class StoredStream:
         if self.key and number > 0 and number % self.compact_every == 0:
             earlier = self._stored([version for version in self._table.versions() if version < number])
             batch = self._merged(batch.withColumn("version", F.lit(number)).unionByName(earlier))
-        batch.write.parquet(self._table.folder(number), mode="overwrite")
+        write_parquet(batch, self._table.folder(number))
