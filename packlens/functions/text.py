@@ -77,6 +77,11 @@ def escape_xml_attribute(text: Column | str) -> Column:
     return replace_each(escape_xml(text), {'"': "&quot;"})
 
 
+def percent_decode(text: Column | str) -> Column:
+    """Undo the ``%XX`` escapes of a path, in which a plus is a plus. Text with a broken escape stays as it is."""
+    return F.coalesce(F.try_url_decode(replace_each(text, {"+": "%2B"})), text)
+
+
 def concat_text(*parts: Column | str) -> Column:
     """Concatenate columns and literal strings; null if any column is null."""
     return F.concat(*(F.lit(part) for part in parts))

@@ -50,9 +50,12 @@ def read_sheet(spark: SparkSession, location: str, schema: StructType, required:
         names = [name for name in filesystem.child_names(spark, location) if name.lower().endswith(".csv")]
         if not names:
             raise FileNotFoundError(f"No CSV file in {location}")
-        path = filesystem.join(location, names[0])
+        path = filesystem.join(location, filesystem.escape_glob(names[0]))
+    # The multi-line reader cannot find the header itself if the file's name holds a bracket.
+    header = spark.read.options(**_DIALECT).csv(path).schema
     # A multi-line file is a single split, in which the generated ids are the row positions.
-    sheet = _with_plain_names(spark.read.options(**_DIALECT, multiLine=True, nullValue=_NEVER_A_VALUE).csv(path))
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_NEVER_A_VALUE)
+    sheet = _with_plain_names(reader.csv(path, header))
     _require(sheet, path, required)
     if "map_row" not in sheet.columns:
         sheet = sheet.withColumn("map_row", F.monotonically_increasing_id())

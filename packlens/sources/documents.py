@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packlens.functions.text import concat_text, replace_each
+from packlens.functions.text import concat_text, percent_decode, replace_each
 from packlens.sources import filesystem
 from packlens.sources.task_files import open_location, write_whole
 
@@ -38,9 +38,8 @@ def read_binary_files(spark: SparkSession, folder: str, suffix: str, key: str, c
     """One row per non-empty ``<key><suffix>`` file in a folder, with its bytes in ``column``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
     stem = F.regexp_extract("path", rf"([^/]*){re.escape(suffix)}\z", 1)
-    decoded = F.try_url_decode(replace_each(stem, {"+": "%2B"}))
     tasks = max(files.rdd.getNumPartitions() // _SPLITS_PER_TASK, spark.sparkContext.defaultParallelism)
-    return files.select(F.coalesce(decoded, stem).alias(key), F.col("content").alias(column)).coalesce(tasks)
+    return files.select(percent_decode(stem).alias(key), F.col("content").alias(column)).coalesce(tasks)
 
 
 def read_documents(spark: SparkSession, location: str, suffix: str, column: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from packlens.functions.text import percent_decode
 from packlens.operators.rows import conform_columns, union_all
 from packlens.schemas import BOM_LINES, COLUMN_ALIASES, LINE_ORDER, pick
 from packlens.session import ROWS_PER_SALT
@@ -23,8 +24,6 @@ from packlens.sources.task_files import open_location
 log = logging.getLogger(__name__)
 
 FILE_OPTIONS = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": "true"}
-# Where a row comes from if it does not say so itself.
-_ORIGIN = {"src_file": "file_name", "src_row": "row_index", "src_path": "file_path"}
 _FILES_PER_TASK = 200
 _VERDICT = pa.schema(
     {
@@ -45,10 +44,14 @@ def stored_schema(schema: StructType) -> StructType:
 
 
 def as_declared(scan: DataFrame, schema: StructType, keep_extra: bool = False) -> DataFrame:
-    """Conform a file scan to a schema, filling a declared ``src_file``, ``src_row`` or ``src_path``."""
-    rows = conform_columns(scan, schema, keep_extra)
-    origin = {name: F.coalesce(name, f"_metadata.{field}") for name, field in _ORIGIN.items() if name in schema.names}
-    return rows.withColumns(origin)
+    """Conform a file scan to a schema. A row that does not say where it comes from gets its file and position."""
+    origin = {
+        "src_file": percent_decode("_metadata.file_name"),
+        "src_path": percent_decode("_metadata.file_path"),
+        "src_row": F.col("_metadata.row_index"),
+    }
+    filled = {name: F.coalesce(name, value) for name, value in origin.items() if name in schema.names}
+    return conform_columns(scan, schema, keep_extra).withColumns(filled)
 
 
 def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,6 +1,9 @@
 import pytest
 
+from packlens.jobs.training import fit_models
+from packlens.plans.models import TRAINING_INPUTS
 from packlens.session import build_session
+from packlens.sources.tables import read_tables
 from tests.odd_rows import odd_tables
 from tests.support import data_dir, write_tables
 
@@ -32,3 +35,11 @@ def empty_dir(tmp_path_factory):
 def folder(request):
     """Each data folder in turn: the realistic sample, and small tables of deliberately awkward rows."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def model_registry(spark, sample_dir, tmp_path_factory):
+    """A folder with all four models, trained on the sample."""
+    registry = str(tmp_path_factory.mktemp("models"))
+    fit_models(spark, *read_tables(spark, sample_dir, *TRAINING_INPUTS), registry)
+    return registry

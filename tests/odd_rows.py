@@ -8,19 +8,20 @@ from datetime import datetime, timedelta
 from random import Random
 
 NAN = float("nan")
-WORDS = ["dose", "Dose", "do", "risk", "Warning:", "a", "aa", "ça", "İki", "µg", "x²", "💊", "𠀀", "e\u0301", "1/3", "A|B", "_"]
+WORDS = "dose Dose do risk Warning: a aa ça İki µg x² 💊 𠀀 e\u0301 1/3 A|B _".split()
 GAPS = [" ", " ", " ", " ", "  ", "\t", "\xa0", "\u2003", "\u2028", "\x85", "", ", ", ". "]
 DESCRIPTION_PARTS = [
     *"btl BTL. w w/o W/W tb dbl wall sln. sln a&b us crème CRÈME cap Canada ca 5 12 123456 ml g gr spf 30 %".split(),
     *["tablets", "the", "for", "-", "/", '"', ",", "\\", "\n", "\r\n", "\r", "NA", "nan", "𠀀", "²", "_", "#"],
 ]
 LABELS = ["CHM", "CHM", "PKG", "PKG", "FNW", " PKG\xa0", "pkg", "DEV", "Other", "", " ", "nan", "NaN", "NAN", None]
-GROUPS = ["Resin", " resin\t", "Film", "FILM", "Pulp", "Émulsion", "émulsion", "Cap", "Glue", "", " ", "nan", "NA", None]
+GROUPS = ["Resin", " resin\t", *"Film FILM Pulp Émulsion émulsion Cap Glue".split(), "", " ", "nan", "NA", None]
 TYPES = ["ROH", " roh ", "VERP", "halb", "ZZ", "", None]
 UNITS = ["KG", "kg", " KG", "ml", "EA", "Pcs", "??", "", None]
 CONFIDENCES = [0.0, -0.0, 0.59, 0.6, 0.6, 0.9, 1.0, NAN, None]
 FILES = ["a.parquet", "B.parquet", "b c=1.parquet", "é/x%41.parquet", "_hidden", "", "z.parquet"]
 NUMBERS = [*map(str, range(60)), "01", " 1", "", None]
+LINES = ["", "", "ref: 7", " Page 2 OF\t3", "12", "1/3", "See next page", "see next page 2", "• item", "wrap-", "5-"]
 TAGS = ["h2", "h2", "H2", "h3", "p", "p", "div", "ul", "ol", "li", "li", "table", "tr", "td", "th", "b", "span"]
 LOOSE_MARKUP = [
     *["<br>", "<hr/>", "</p>", "</span>", "</h2>", "<p>", "<li>", "<div/>", " <6 ", "&amp;", "&lt;b&gt;", "&nbsp;"],
@@ -44,7 +45,8 @@ def _as_file(random: Random, text: str) -> str | None:
 
 def _damaged(random: Random, text: str) -> str | None:
     cut = text[: random.randrange(len(text))]
-    return random.choice([text] * 14 + [cut, cut, text + " x", text.replace('"', "'"), f"[{text}]", "Bad gateway", None])
+    damaged = [cut, cut, text + " x", text.replace('"', "'"), f"[{text}]", "Bad gateway", None]
+    return random.choice([text] * 14 + damaged)
 
 
 def _some(random: Random, **fields) -> dict:
@@ -198,7 +200,12 @@ def zip_of(*members: tuple[str, str | bytes]) -> bytes:
 def _archive(random: Random, text: str) -> bytes | None:
     def timings(texts: list[str | None]) -> str | bytes:
         entries = [
-            _some(random, Text=piece, AudioOffset=random.choice([n * 900, -1, 4 * 10**8]), Duration=random.randint(-99, 999))
+            _some(
+                random,
+                Text=piece,
+                AudioOffset=random.choice([n * 900, -1, 4 * 10**8]),
+                Duration=random.randint(-99, 999),
+            )
             for n, piece in enumerate(texts)
         ]
         content = _damaged(random, json.dumps(entries)) or ""
@@ -216,12 +223,11 @@ def _archive(random: Random, text: str) -> bytes | None:
 
 def _narration_tables(random: Random) -> dict:
     leaflets, subtitles, recognitions, archives = [], [], [], []
-    furniture = ["", "", "ref: 7", " Page 2 OF\t3", "12", "1/3", "See next page", "see next page 2", "• item", "wrap-", "5-"]
     for doc_id in range(60):
         phrases = [_phrase(random, random.choice([2, 5, 20])) for _ in range(6)]
         body = _markup(random, phrases)
         html = random.choice([body, f"<html><head><title>t</title></head><BODY id=b>{body}</body><p>after</p></html>"])
-        text = "\n".join(random.choice([*phrases, *furniture]) for _ in range(random.randint(0, 25)))
+        text = "\n".join(random.choice([*phrases, *LINES]) for _ in range(random.randint(0, 25)))
         if doc_id % 13:
             leaflets.append(
                 {
@@ -265,7 +271,9 @@ def _narration_tables(random: Random) -> dict:
                 "doc_id": random.choice([1, random.randrange(62), random.randrange(62), random.randrange(62), None]),
                 "event_time": _time(random),
                 "event_kind": random.choice(["play", "tick", "seek", "seek", "select", "select", "select", "Seek"]),
-                "position_ms": random.choice([random.randint(-2, 60) * 5000 + random.choice([0, 0, 1])] * 9 + [2**62, None]),
+                "position_ms": random.choice(
+                    [random.randint(-2, 60) * 5000 + random.choice([0, 0, 1])] * 9 + [2**62, None]
+                ),
                 "span_start": start,
                 "span_end": random.choice([(start or 0) + length] * 150 + [2**31 - 1, None]),
             }

@@ -1,10 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from packlens.schemas import TABLES
+from packlens.schemas import LABEL_COLUMNS, TABLES
 
 
 def data_dir(scale: str) -> str:
@@ -36,6 +37,22 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def numbered(column: str, rows: Iterable[dict]) -> list[dict]:
+    """The rows with their position, from 0, in a column."""
+    return [{column: position, **row} for position, row in enumerate(rows)]
+
+
+def labels(*values) -> dict:
+    """The label columns of a line: category, confidence and reason, then the same for the subcategory."""
+    return dict(zip(LABEL_COLUMNS, values))
+
+
+def files_below(folder: Path) -> dict[str, bytes]:
+    """The content of every file below a folder by its relative path, without Hadoop's checksum files."""
+    paths = (path for path in folder.rglob("*") if path.is_file() and path.suffix != ".crc")
+    return {path.relative_to(folder).as_posix(): path.read_bytes() for path in paths}
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """A data folder with the given rows, in which all other tables are empty."""
     for name in TABLES:
@@ -63,20 +80,28 @@ def settings(spark: SparkSession, values: dict[str, object]):
                 spark.conf.set(key, value)
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _comparable(value):
     if isinstance(value, float):
         return "not a number" if math.isnan(value) else float(f"{value:.12g}")
     return tuple(map(_comparable, value)) if isinstance(value, (list, tuple)) else value
 
 
+def _counted(rows: DataFrame | Iterable[tuple]) -> Counter:
+    return Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows))
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Compare as multisets, floats to twelve digits."""
-    got, wanted = (
-        Counter(map(_comparable, rows.collect() if isinstance(rows, DataFrame) else rows)) for rows in (actual, expected)
-    )
+    got, wanted = _counted(actual), _counted(expected)
     extra, missing = list(got - wanted), list(wanted - got)
     if extra or missing:
-        raise AssertionError(f"{len(extra)} unexpected, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}")
+        raise AssertionError(f"{len(extra)} unexpected, like {extra[:3]}; {len(missing)} missing, like {missing[:3]}")
 
 
 _SPARK_TYPES = {

@@ -6,10 +6,10 @@ import re
 from collections import Counter, defaultdict
 from functools import cache
 
-from packlens.plans import leaflets, narration, playback, speech, streams, transcripts
 from packlens.operators.sections import list_sections
 from packlens.operators.synthesis import list_members, member_manifest
 from packlens.operators.timeline import list_timed_sections, timed_documents
+from packlens.plans import leaflets, narration, playback, speech, streams, transcripts
 from packlens.sources.tables import read_table, read_tables
 from tests import brute_force
 from tests.support import assert_same_rows, records, run_sql
@@ -177,6 +177,20 @@ def test_resolved_selections(spark, folder):
     assert_same_rows(playback.resolve_selection_spans(spark, folder), expected)
 
 
+def test_selections_outside_cues(spark, folder):
+    pages, claimed = by_doc(folder, "leaflets", "html"), {}
+    for doc_id, srt in by_doc(folder, "subtitle_files", "srt").items():
+        claims = brute_force.claims(brute_force.page_text(pages.get(doc_id)), [cue[3] for cue in brute_force.cues(srt)])
+        claimed[doc_id] = [claim for claim in claims if claim[0] is not None]
+    expected = []
+    for event in distinct_events(folder):
+        doc_id, start, end = event["doc_id"], event["span_start"], event["span_end"]
+        is_span = event["event_kind"] == "select" and None not in (doc_id, start, end) and 0 <= start < end
+        if is_span and not any(claim[0] < end and start < claim[1] for claim in claimed.get(doc_id, [])):
+            expected.append((event["event_id"], event["session_id"], doc_id, start, end))
+    assert_same_rows(playback.selections_outside_cues(spark, folder), expected)
+
+
 def test_section_listening(spark, folder):
     valid = {doc_id: [row for row in rows if row[6]] for doc_id, rows in timelines(folder).items()}
     heard = {(doc_id, *row[:2]): [] for doc_id, rows in valid.items() for row in rows}
@@ -208,7 +222,8 @@ def test_quality_report(spark, folder):
         words, edits = sum(score[0] for score in scores), sum(score[2] for score in scores)
         with_cues = sum(bool(brute_force.cues(subtitles.get(doc_id))) for doc_id in documents)
         timing = sum(row[6] for row in rows), sum(row[4] is None for row in rows), sum(row[5] is None for row in rows)
-        expected.append((lang, len(documents), with_cues, len(rows), *timing, len(scores), edits / words if words else None))
+        error_rate = edits / words if words else None
+        expected.append((lang, len(documents), with_cues, len(rows), *timing, len(scores), error_rate))
     assert_same_rows(transcripts.narration_quality_report(spark, folder), expected)
 
 
@@ -283,7 +298,7 @@ def test_subtitles_from_sentences(spark, folder):
 def test_leaflets_to_resubmit(spark, folder):
     ordered = sorted(records(folder, "leaflets"), key=lambda row: (row["revision"], row["doc_id"]))
     archives = records(folder, "synthesis_archives")
-    done = {archive["doc_id"] for archive in archives if "0001.mp3" in (brute_force.members(archive["zip_bytes"]) or {})}
+    done = {row["doc_id"] for row in archives if "0001.mp3" in (brute_force.members(row["zip_bytes"]) or {})}
     outcomes = run_sql(
         folder,
         f"""SELECT doc_id, outcome, result_url, error_code FROM ({speech.SYNTHESIS_JOB_OUTCOMES_SQL})

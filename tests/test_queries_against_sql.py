@@ -1,22 +1,15 @@
 """Every query that has a SQL statement beside it must return what DuckDB makes of that statement."""
 
-import importlib
 import inspect
-import pkgutil
+import re
 
 import pytest
 
-from packlens import plans
+from packlens.plans.catalog import all_queries
 from packlens.session import MAX_BROADCAST_BYTES, MAX_INLINE_ABBREVIATIONS, ROWS_PER_SALT
-from tests.support import assert_matches_sql, settings
-
-MODULES = [importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "packlens.plans.")]
-QUERIES = {
-    name: query
-    for module in MODULES
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and name[0] != "_" and "data_dir" in inspect.signature(query).parameters
-}
+from tests.support import assert_matches_sql, plan_of, settings
+
+QUERIES = all_queries()
 STATEMENTS = {
     name: statement
     for name, query in QUERIES.items()
@@ -44,6 +37,8 @@ def test_salting_and_shuffling_change_no_result(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_only_totals(spark, empty_dir, name):
+def test_empty_tables_give_only_totals_from_a_sound_plan(spark, empty_dir, name):
     totals = {"mapping_coverage": 1, "approx_distinct_keys": 1, "confidence_threshold_sweep": 20}
-    assert len(QUERIES[name](spark, empty_dir).collect()) == totals.get(name, 0)
+    result = QUERIES[name](spark, empty_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert len(result.collect()) == totals.get(name, 0)
