@@ -4,6 +4,7 @@ Which element a tag closes depends on all tags before it, so this one scan runs
 time. It only reports structure; cleaning, rendering and everything across documents is left to Spark.
 """
 
+import json
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -15,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from packlens.functions.arrow import per_document
-from packlens.functions.text import WHITE_SPACE, collapse_spaces, file_text
+from packlens.functions.text import WHITE_SPACE, collapse_spaces, drop_byte_order_mark, file_text
 
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 CELLS = ("th", "td")
@@ -37,6 +38,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/>="']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))""")
 
+_SECTIONS = "array<struct<section_no:int, title:string, section_text:string, content:string>>"
+
 # Kinds of token. END is an end tag as written; CLOSE marks where an element really ends.
 _TEXT, _CODE, _COMMENT, _START, _END, _CLOSE = range(6)
 # Kind, tag name or decoded text, and markup as written.
@@ -95,15 +98,6 @@ def text_nodes(html: Column | str) -> Column:
     return per_document(_text_nodes, nodes, file_text(html))
 
 
-def _visible_texts(fragments: list[str | None] | None) -> list[str]:
-    return ["".join(text for kind, text, _ in _tokens(html or "") if kind == _TEXT) for html in fragments or ()]
-
-
-def visible_texts(fragments: Column) -> Column:
-    """The decoded text of each piece of markup in an array."""
-    return per_document(_visible_texts, "array<string>", fragments)
-
-
 def _sections(html: str | None, heading: str, with_content: bool) -> list[tuple]:
     texts, markup, sections = [], [], []
     starts, current = [], [None]  # per open element: its first token, and the section among its children
@@ -141,8 +135,26 @@ def sections(html: Column | str, heading: str = "h2", with_content: bool = True)
     A repeated title keeps its first position and its last section. ``content`` is the section's markup with
     every element closed; it stays null without ``with_content``, which halves the data to carry.
     """
-    titled = "array<struct<section_no:int, title:string, section_text:string, content:string>>"
-    return per_document(_sections, titled, file_text(html), heading=heading, with_content=with_content)
+    return per_document(_sections, _SECTIONS, file_text(html), heading=heading, with_content=with_content)
+
+
+def _stored_sections(stored: str) -> list[tuple] | None:
+    def section(number: int, title: str, value: str | dict) -> tuple:
+        markup = value if isinstance(value, str) else value["content"]
+        return number, title, "".join(text for kind, text, _ in _tokens(markup) if kind == _TEXT), markup
+
+    try:
+        return [section(number, *titled) for number, titled in enumerate(json.loads(stored).items(), 1)]
+    except (AttributeError, KeyError, TypeError, ValueError):
+        return None
+
+
+def stored_sections(stored: Column | str) -> Column:
+    """Like ``sections`` for a JSON object from title to markup, or to a record with ``content``; else null.
+
+    Spark's own JSON reader would refuse the very long title that an unclosed heading leads to.
+    """
+    return per_document(_stored_sections, _SECTIONS, drop_byte_order_mark(stored))
 
 
 class _Place(NamedTuple):

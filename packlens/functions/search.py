@@ -4,7 +4,8 @@ All phrases of a document go into one Aho-Corasick automaton, so its text is rea
 phrase, and a long recording costs no more per cue than a short one.
 """
 
-from collections import Counter, defaultdict, deque
+import math
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterable
 from itertools import chain
 
@@ -23,18 +24,27 @@ def _finder(phrases: Iterable[str]) -> Callable[[str], Iterable[tuple[int, str]]
     return automaton.iter if len(automaton) else lambda text: ()
 
 
+def _lowest_bit(bits: int) -> int:
+    return (bits & -bits).bit_length()
+
+
 def _match_cues(probes: list[list[str]] | None, cue_texts: list[str] | None, percent: int) -> list[tuple]:
+    """Sets of cues are integers with one bit per cue, so that all cues are judged at once."""
     probes, cue_texts = probes or [], cue_texts or []
-    find, cues_with = _finder(chain.from_iterable(probes)), defaultdict(set)
-    for cue_no, text in enumerate(cue_texts, 1):
-        for _, word in find(text):
-            cues_with[word].add(cue_no)
+    find, cues_with = _finder(chain.from_iterable(probes)), defaultdict(int)
+    for index, text in enumerate(cue_texts):
+        for word in {word for _, word in find(text)}:
+            cues_with[word] |= 1 << index
 
     def matches(words: list[str]) -> tuple:
-        votes = Counter(chain.from_iterable(cues_with[word] for word in words))
-        enough = [cue_no for cue_no, count in votes.items() if count * 100 >= len(words) * percent]
-        hits = sorted(enough) if words else range(1, len(cue_texts) + 1)
-        return list(hits[:2]), len(hits)
+        needed = math.ceil(len(words) * percent / 100)
+        with_at_least = [(1 << len(cue_texts)) - 1] + [0] * needed
+        for word in words:
+            for count in range(needed, 0, -1):
+                with_at_least[count] |= with_at_least[count - 1] & cues_with[word]
+        hits = with_at_least[needed]
+        later_hits = hits & (hits - 1)
+        return [_lowest_bit(cues) for cues in (hits, later_hits) if cues], hits.bit_count()
 
     return [matches(words) for words in probes]
 

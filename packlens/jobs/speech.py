@@ -16,7 +16,7 @@ from packlens.operators.synthesis import (
     synthesis_requests,
     unusable_polls,
 )
-from packlens.sources.documents import read_binary_files, safe_name, safe_path, write_documents, write_files
+from packlens.sources.documents import read_binary_files, safe_name, write_documents, write_files
 from packlens.sources.parquet_files import read_parquet, write_parquet
 from packlens.sources.scratch import materialize
 
@@ -46,9 +46,12 @@ def summarize_polls(spark: SparkSession, responses: Source, rejects: str) -> Dat
 
 
 def unpack_archives(spark: SparkSession, archives: Source, output: str) -> DataFrame:
-    """Store each member of a table of archives as ``<job_id>/<member>``, and return a manifest of them."""
+    """Store each member of a table of archives as ``<job_id>/<member>``, and return a manifest of them.
+
+    A member's whole path becomes one file name, so no archive can write outside its folder or clash with itself.
+    """
     members = list_members(load_table(spark, archives, "synthesis_archives"))
-    path = concat_text(safe_name("job_id"), "/", safe_path("member_name"))
+    path = concat_text(safe_name("job_id"), "/", safe_name("member_name"))
     write_files(members.where("readable"), output, path, F.col("content"))
     manifest = materialize(member_manifest(members))
     if unreadable := manifest.where(~F.col("readable")).count():
@@ -61,9 +64,10 @@ def unpack_downloads(spark: SparkSession, downloads: str, jobs: Source, output:
 
     ``jobs`` lists the ``job_id`` and ``doc_id`` of the expected downloads. One that is missing is unreadable.
     """
-    files = read_binary_files(spark, downloads, ".zip", "job_id", "zip_bytes")
+    files = read_binary_files(spark, downloads, ".zip", "name", "zip_bytes")
     expected = load(spark, jobs, read_parquet).select("job_id", "doc_id")
-    return unpack_archives(spark, expected.join(files, "job_id", "full"), output)
+    matched = expected.join(files, safe_name("job_id") == safe_name("name"), "full")
+    return unpack_archives(spark, matched.withColumn("job_id", F.coalesce("job_id", "name")), output)
 
 
 def write_subtitles(spark: SparkSession, archives: Source, output: str) -> DataFrame:

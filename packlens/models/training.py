@@ -6,7 +6,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlens.functions.labels import CONFIDENCE_THRESHOLD, ROUTED_CATEGORIES, UNDECIDED
@@ -100,13 +100,13 @@ def cross_validate(examples: DataFrame, encoder: TextEncoder = MODEL_ENCODER) ->
 def confusion_matrix(predicted: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
     """Count each pair of true and predicted category after the threshold, pairs that never happen included."""
     decided = F.when(F.col("prediction.confidence") < threshold, UNDECIDED).otherwise(F.col("prediction.label"))
-    pairs = predicted.groupBy("true_category", decided.alias("decided")).count()
-    # From here on there is one row per category.
+    pairs = materialize(predicted.groupBy("true_category", decided.alias("decided")).count())
+    # From here on, nothing is larger than the model's list of classes.
     rows = pairs.groupBy("true_category").agg(
         F.map_from_entries(F.collect_list(F.struct("decided", "count"))).alias("counts"),
         F.sum("count").alias("true_total"),
     )
-    categories = F.array_union(F.collect_set("true_category").over(Window.partitionBy()), F.lit([UNDECIDED]))
+    categories = F.array_union(pairs.agg(F.collect_set("true_category")).scalar(), F.lit([UNDECIDED]))
     cells = rows.withColumn("columns", categories).withColumn("predicted_category", F.explode("columns"))
     components = F.coalesce(F.try_element_at("counts", "predicted_category"), F.lit(0))
     return cells.select("true_category", "predicted_category", components.alias("components"), "true_total")

@@ -1,5 +1,7 @@
 """The four features that the models read: cleaned text, raw length, unit group and type category."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from packlens.functions.codes import type_category, unit_group
 from packlens.functions.descriptions import clean_description
 from packlens.operators.abbreviations import with_expansion
 from packlens.operators.rows import count_rows
+from packlens.operators.skew import fits_broadcast, lookup_join
 from packlens.schemas import (
     CLEAN_DESCRIPTION,
     DESCRIPTION,
@@ -16,6 +19,7 @@ from packlens.schemas import (
     UNIT_CODE,
     UNIT_GROUP,
 )
+from packlens.sources.scratch import materialize
 
 
 def distinct_descriptions(lines: DataFrame) -> DataFrame:
@@ -29,6 +33,17 @@ def with_clean_text(rows: DataFrame, abbreviations: DataFrame, column: str, name
     return expanded.select(*rows.columns, clean_description("expanded_text").alias(name))
 
 
+def with_clean_texts(rows: DataFrame, abbreviations: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_clean`` for columns whose texts repeat a lot, cleaning each distinct text once."""
+    stored = materialize(rows)
+    texts = stored.select(F.explode(F.array(*columns)).alias("text")).dropna().distinct()
+    cleaned = materialize(with_clean_text(texts, abbreviations, "text", "clean_text"))
+    is_small = fits_broadcast(cleaned)
+    for column in columns:
+        stored = lookup_join(stored, cleaned.toDF(column, f"{column}_clean"), column, "left", is_small)
+    return stored.select(*rows.columns, *(f"{column}_clean" for column in columns))
+
+
 def distinct_clean_texts(lines: DataFrame, abbreviations: DataFrame) -> DataFrame:
     """Each ``clean_text`` that the models would read, with the ``line_count`` that leads to it."""
     cleaned = with_clean_text(distinct_descriptions(lines), abbreviations, DESCRIPTION, "clean_text")

@@ -100,12 +100,12 @@ def annotate_with_offsets(leaflets: DataFrame, recognitions: DataFrame) -> DataF
     return (
         _with_text(leaflets)
         .select("doc_id", F.posexplode_outer(tokens).alias("token_no", "token"))
-        .withColumn("form", F.lower(F.btrim(token, F.lit(",.!?"))))
+        .withColumn("form", F.when(token != "\n", F.lower(F.btrim(token, F.lit(",.!?")))))
         .join(last_heard, ["doc_id", "form"], "left")
         .groupBy("doc_id")
         .agg(
-            F.count_if(token != "\n").cast("int").alias("token_count"),
-            F.count_if((token != "\n") & F.isnotnull("ticks")).cast("int").alias("matched_count"),
+            F.count("form").cast("int").alias("token_count"),
+            F.count("ticks").cast("int").alias("matched_count"),
             F.regexp_replace(F.array_join(in_order, " "), " ?\n ?", "\n").alias("aligned_text"),
         )
     )

@@ -7,13 +7,13 @@ from packlens.functions.times import TICKS_PER_MILLISECOND, TICKS_PER_SECOND
 from packlens.operators.intervals import BucketedIntervals
 from packlens.operators.rows import named, unnest
 from packlens.operators.skew import salted_join
+from packlens.operators.timeline import SECTION_BUCKET_MS
 from packlens.sources.scratch import materialize
 
 POSITION_COLUMNS = ("event_id", "doc_id", "position_ms")
 
 # Bucket widths of the interval joins.
 _CUE_BUCKET_MS = 20_000
-_SECTION_BUCKET_MS = 120_000
 _WORD_BUCKET_TICKS = 5 * TICKS_PER_SECOND
 _BEFORE_ANY_POSITION = -(2**63)
 
@@ -77,7 +77,7 @@ def listening_by_section(events: DataFrame, timeline: DataFrame) -> DataFrame:
     """Count the events, jumps and sessions of each validly timed section. An event counts for one section only."""
     key = ["doc_id", "section_no"]
     valid = materialize(timeline.where("is_valid").select(*key, "title", "start_ms", "end_ms"))
-    sections = BucketedIntervals.of(_between(valid, "start_ms", "end_ms", "section_no"), _SECTION_BUCKET_MS)
+    sections = BucketedIntervals.of(_between(valid, "start_ms", "end_ms", "section_no"), SECTION_BUCKET_MS)
     counts = {
         "event_count": F.count("*"),
         "seeks": F.count_if(F.col("event_kind") == "seek"),

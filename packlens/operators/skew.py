@@ -66,6 +66,11 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, is_smal
     return salted_join(facts, lookup, [key], how, hashable)
 
 
+def spread_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread small rows that each lead to much work over all tasks, which adaptive execution would merge."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def rank_within(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
     """Number each non-null group's rows from 1 without sending a whole group to one task.
 

@@ -11,6 +11,7 @@ from packlens.functions.text import letter_terms
 from packlens.operators.rows import count_rows
 from packlens.operators.skew import fits_broadcast, lookup_join
 from packlens.schemas import DESCRIPTION
+from packlens.sources.scratch import materialize
 
 
 def frequent_terms(
@@ -37,17 +38,19 @@ def common_words(lines: DataFrame, min_share: float = 0.015) -> DataFrame:
     Each distinct description is split once and weighted by its lines. That is cheaper than feeding every line
     to a sketch, and it makes ``estimated_lines`` exact.
     """
-    described = lines.where(F.isnotnull(DESCRIPTION))
-    texts = count_rows(described, ["src_sys_cd", DESCRIPTION], "lines")
-    words = (
-        texts.select("src_sys_cd", "lines", F.explode(F.array_distinct(letter_terms(DESCRIPTION))).alias("term"))
+    texts = count_rows(lines.where(F.isnotnull(DESCRIPTION)), ["src_sys_cd", DESCRIPTION], "lines")
+    # Every text also counts for the empty term, which gives each system's total in the same pass.
+    terms = F.array_append(F.array_distinct(letter_terms(DESCRIPTION)), "")
+    counts = materialize(
+        texts.select("src_sys_cd", "lines", F.explode(terms).alias("term"))
         .groupBy("src_sys_cd", "term")
         .agg(F.sum("lines").alias("estimated_lines"))
+        .withColumn("_system", F.array("src_sys_cd"))  # a join key that also matches a null system
     )
-    system = F.array("src_sys_cd").alias("_system")  # also matches a null system
-    totals = count_rows(described, ["src_sys_cd"], "described_lines").select(system, "described_lines")
+    is_total = F.col("term") == ""
+    totals = counts.where(is_total).select("_system", F.col("estimated_lines").alias("described_lines"))
     return (
-        lookup_join(words.select("*", system), totals, "_system", "inner", fits_broadcast(totals))
+        lookup_join(counts.where(~is_total), totals, "_system", "inner", fits_broadcast(totals))
         .where(F.col("estimated_lines") >= F.col("described_lines") * min_share)
         .select("src_sys_cd", "term", "described_lines", "estimated_lines")
     )

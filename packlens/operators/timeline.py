@@ -1,7 +1,7 @@
 """Finds where each section of a leaflet starts and ends in its recording.
 
 A leaflet and its subtitles meet in one join on ``doc_id``, which is unique on both sides. From there on
-``sections`` and ``cues`` are arrays in one row, so nothing is shuffled per section or per cue.
+``sections`` and ``cues`` are arrays in one row, so timing them shuffles no single section or cue.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +12,17 @@ from packlens.functions.html_structure import sections
 from packlens.functions.search import match_cues
 from packlens.functions.subtitles import subtitle_cues
 from packlens.functions.text import SPACE, WORD_CHARACTERS, replace_each, split_words
+from packlens.operators.intervals import BucketedIntervals
 from packlens.operators.rows import unnest
+from packlens.operators.skew import spread_out
+from packlens.sources.scratch import materialize
 
 # A section starts at a cue with this share of its title's first words, and ends at one with its last words.
 MATCH_PERCENT = 60
 TITLE_WORDS = 15
 CLOSING_WORDS = 8
+# The bucket width for interval joins with sections.
+SECTION_BUCKET_MS = 120_000
 
 TIMELINE_COLUMNS = ("doc_id", "section_no", "title", "start_cue_no", "end_cue_no", "start_ms", "end_ms", "is_valid")
 
@@ -84,16 +89,33 @@ def list_timed_sections(documents: DataFrame, *extra: str) -> DataFrame:
     return unnest(documents, ["doc_id"], "sections").select(*TIMELINE_COLUMNS, *extra)
 
 
+def _extent(start: Column, end: Column) -> tuple[Column, Column]:
+    """The first and last millisecond of a section or cue, even one that runs backwards."""
+    return F.least(start, end), F.greatest(start, end)
+
+
 def section_cues(documents: DataFrame) -> DataFrame:
-    """The cues that are heard when a section is played, in file order. A section without an end plays on."""
+    """The cues that are heard when a section is played, in file order. A section without an end plays on.
 
-    def is_heard(cue: Column) -> Column:
-        before_end = (F.coalesce("end_ms", F.lit(0)) == 0) | (cue["start_ms"] < F.col("end_ms"))
-        return cue["start_ms"].isNotNull() & (cue["end_ms"] > F.col("start_ms")) & before_end
+    This can be every cue for every section, so it is an interval join that spreads a long recording over tasks.
+    """
 
-    times = F.transform("cues", lambda cue: cue.dropFields("start_time", "end_time", "cue_text"))
-    timed = unnest(documents.withColumn("cues", times), ["doc_id", "cues"], "sections")
-    return timed.select("doc_id", "section_no", F.posexplode(F.filter("cues", is_heard)).alias("index", "cue")).select(
+    def times(items: str, number: str) -> Column:
+        return F.arrays_zip(*(F.col(items)[name].alias(name) for name in (number, "start_ms", "end_ms"))).alias(items)
+
+    stored = materialize(documents.select("doc_id", times("sections", "section_no"), times("cues", "cue_no")))
+    start, end = F.col("start_ms"), F.col("end_ms")
+    cues = unnest(stored, ["doc_id"], "cues").dropna().withColumns(dict(zip(("first", "last"), _extent(start, end))))
+    after_all_cues = (F.array_max("cues.start_ms") + 1).alias("after_all_cues")
+    played = (
+        unnest(stored, ["doc_id", after_all_cues], "sections")
+        .select("doc_id", "section_no", start, F.coalesce(F.nullifzero(end), "after_all_cues").alias("end_ms"))
+        .dropna()
+        .transform(spread_out, ["doc_id", "section_no"])
+    )
+    nearby = BucketedIntervals.of(cues, SECTION_BUCKET_MS).overlapping(played, *_extent(start, end), ["section_no"])
+    heard = F.filter("matches", lambda cue: (cue["end_ms"] > start) & (cue["start_ms"] < end))
+    return nearby.select("doc_id", "section_no", F.posexplode(heard).alias("index", "cue")).select(
         "doc_id",
         "section_no",
         "cue.cue_no",

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlens.operators.features import with_features
 from packlens.operators.lines import unique_components
+from packlens.operators.rows import named
 from packlens.operators.skew import fits_broadcast, lookup_join
 from packlens.schemas import COMPONENT, FEATURE_COLUMNS, MATERIAL_GROUP, TRAINING_COLUMNS
+from packlens.sources.scratch import materialize
 
 
 def _distinct_filled(rows: DataFrame, *columns: str) -> DataFrame:
@@ -29,11 +31,9 @@ def training_table(extract: DataFrame, targets: DataFrame, columns: Sequence[str
 
 def class_balance(training: DataFrame) -> DataFrame:
     """Rows, material groups and share of all rows per target category, null included."""
-    sizes = training.groupBy("final_category").agg(
-        F.count("*").alias("training_rows"), F.count_distinct(MATERIAL_GROUP).alias("material_groups")
-    )
-    # The window sees one row per category.
-    return sizes.withColumn("share", F.col("training_rows") / F.sum("training_rows").over(Window.partitionBy()))
+    counts = {"training_rows": F.count("*"), "material_groups": F.count_distinct(MATERIAL_GROUP)}
+    sizes = materialize(training.groupBy("final_category").agg(*named(counts)))
+    return sizes.withColumn("share", F.col("training_rows") / sizes.agg(F.sum("training_rows")).scalar())
 
 
 def labelled_components(lines: DataFrame, abbreviations: DataFrame, targets: DataFrame) -> DataFrame:

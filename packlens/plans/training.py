@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packlens.functions.codes import unit_group
 from packlens.jobs.training import write_frequent_terms, write_training_extract, write_training_table
-from packlens.operators.features import with_clean_text
+from packlens.operators.features import with_clean_texts
 from packlens.operators.terms import frequent_terms
 from packlens.operators.training_data import class_balance, training_table
 from packlens.plans import shared_sql as sql
@@ -77,9 +77,7 @@ FREQUENT_TERMS_PER_FILE_SQL = _frequent_terms_sql(
 def clean_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table with both of its descriptions expanded and cleaned, and its units grouped."""
     lines, targets, abbreviations = read_tables(spark, data_dir, "bom_lines", "target_labels", "abbreviations")
-    table = training_table(lines, targets)
-    for column in ("matl_shrt_desc", DESCRIPTION):
-        table = with_clean_text(table, abbreviations, column, f"{column}_clean")
+    table = with_clean_texts(training_table(lines, targets), abbreviations, ("matl_shrt_desc", DESCRIPTION))
     return table.withColumn(UNIT_GROUP, unit_group(UNIT_CODE))
 
 

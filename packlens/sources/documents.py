@@ -13,6 +13,7 @@ from packlens.sources.task_files import open_location, write_whole
 
 # File systems allow 255 bytes per name; the rest is left for a suffix.
 _MAX_NAME_LENGTH = 220
+_EMPTY_NAME = "%"
 # Spark puts at most 32 files into a split, however small they are, which is too little work for a task.
 _SPLITS_PER_TASK = 16
 
@@ -22,12 +23,8 @@ def safe_name(name: Column | str) -> Column:
     text = (F.col(name) if isinstance(name, str) else name).cast("string")
     encoded = replace_each(F.url_encode(text), {"+": "%20", "*": "%2A"})
     visible = F.regexp_replace(F.regexp_replace(encoded, r"\A\.", "%2E"), r"\A_", "%5F")
-    return F.when(text == "", "%").when(F.length(encoded) > _MAX_NAME_LENGTH, F.sha2(text, 256)).otherwise(visible)
-
-
-def safe_path(path: Column | str) -> Column:
-    """Like ``safe_name`` for each step of a relative path."""
-    return F.array_join(F.transform(F.split(path, "/"), lambda step: safe_name(step)), "/")
+    is_too_long = F.length(encoded) > _MAX_NAME_LENGTH
+    return F.when(text == "", _EMPTY_NAME).when(is_too_long, F.sha2(text, 256)).otherwise(visible)
 
 
 def file_name(key: Column | str, suffix: str) -> Column:
@@ -38,8 +35,9 @@ def read_binary_files(spark: SparkSession, folder: str, suffix: str, key: str, c
     """One row per non-empty ``<key><suffix>`` file in a folder, with its bytes in ``column``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
     stem = F.regexp_extract("path", rf"([^/]*){re.escape(suffix)}\z", 1)
+    name = F.when(stem == _EMPTY_NAME, "").otherwise(percent_decode(stem))
     tasks = max(files.rdd.getNumPartitions() // _SPLITS_PER_TASK, spark.sparkContext.defaultParallelism)
-    return files.select(percent_decode(stem).alias(key), F.col("content").alias(column)).coalesce(tasks)
+    return files.select(name.alias(key), F.col("content").alias(column)).coalesce(tasks)
 
 
 def read_documents(spark: SparkSession, location: str, suffix: str, column: str) -> DataFrame:

@@ -3,20 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packlens.functions.html_structure import visible_texts
-from packlens.functions.json_text import keyed_by, parse_json, to_json
-from packlens.functions.text import concat_text, drop_byte_order_mark
+from packlens.functions.html_structure import stored_sections
+from packlens.functions.json_text import keyed_by, to_json
+from packlens.functions.text import concat_text
 from packlens.sources import filesystem
 from packlens.sources.documents import read_documents, write_documents
 
-_STORED_FIELDS = ("section_no", "revision", "doc_id", "section_text", "content", "first_seen")
+_STORED_FIELDS = ("section_no", "title", "revision", "doc_id", "section_text", "content", "first_seen")
 _STORE_SCHEMA = """
     leaflet_code string,
     sections map<string, struct<
-        section_no:int, revision:int, doc_id:bigint, section_text:string, content:string,
+        section_no:int, title:string, revision:int, doc_id:bigint, section_text:string, content:string,
         first_seen:struct<revision:int, doc_id:bigint, section_no:int>>>"""
 # A leaflet gathers titles over all its revisions, so its record in the store continues on further pages.
 _SECTIONS_PER_PAGE = 500
+# Spark cannot read back JSON keys of any length, so a longer title is filed under its checksum.
+_MAX_KEY_LENGTH = 10_000
 
 
 def write_sections(documents: DataFrame, folder: str) -> int:
@@ -36,35 +38,21 @@ def write_timed_sections(documents: DataFrame, folder: str) -> int:
 
 def read_sections(spark: SparkSession, folder: str) -> DataFrame:
     """Read files of either kind back as documents with their ``sections``. A damaged file is an error."""
-    parsed = parse_json(drop_byte_order_mark("json"), "map<string,string>")
-    damaged = F.raise_error(concat_text("The sections of document ", F.col("doc_id"), " are not a JSON object"))
-
-    def markup(value: Column) -> Column:
-        return F.when(value.startswith("{"), F.get_json_object(value, "$.content")).otherwise(value)
-
-    def section(title: Column, index: Column) -> Column:
-        text, content = F.get("texts", index).alias("section_text"), F.get("contents", index).alias("content")
-        return F.struct((index + 1).alias("section_no"), title.alias("title"), text, content)
-
-    return (
-        read_documents(spark, folder, ".json", "json")
-        .withColumn("titled", F.coalesce(parsed, damaged))
-        .withColumn("contents", F.transform(F.map_values("titled"), markup))
-        .withColumn("texts", visible_texts(F.col("contents")))
-        .select("doc_id", F.transform(F.map_keys("titled"), section).alias("sections"))
-    )
+    damaged = F.raise_error(concat_text("The section file of document ", F.col("doc_id"), " is damaged"))
+    files = read_documents(spark, folder, ".json", "json")
+    return files.select("doc_id", F.coalesce(stored_sections("json"), damaged).alias("sections"))
 
 
 def write_section_store(merged: DataFrame, folder: str) -> None:
     """Write merged sections as JSON lines of ``{leaflet_code, page, sections: {title: ...}}``, in section order."""
     page = F.floor((F.col("section_no") - 1) / _SECTIONS_PER_PAGE).alias("page")
-    in_order = F.sort_array(F.collect_list(F.struct(*_STORED_FIELDS, "title")))
-    titled = keyed_by(in_order, "title", lambda section: section.dropFields("title"))
+    key = F.when(F.length("title") > _MAX_KEY_LENGTH, F.sha2("title", 256)).otherwise(F.col("title"))
+    in_order = F.sort_array(F.collect_list(F.struct(*_STORED_FIELDS, key.alias("key"))))
+    titled = keyed_by(in_order, "key", lambda section: section.dropFields("key"))
     with filesystem.replacing(merged.sparkSession, folder):
         merged.groupBy("leaflet_code", page).agg(titled.alias("sections")).write.json(folder)
 
 
 def read_section_store(spark: SparkSession, folder: str) -> DataFrame:
     pages = spark.read.json(folder, _STORE_SCHEMA, mode="FAILFAST")
-    titled = pages.select("leaflet_code", F.explode("sections").alias("title", "section"))
-    return titled.select("leaflet_code", "title", "section.*")
+    return pages.select("leaflet_code", F.inline(F.map_values("sections")))

@@ -47,14 +47,14 @@ class StoredStream:
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        if versions := self._table.versions():
-            return self._merged(self._stored(versions))
+        if (latest := self._table.latest()) is not None:
+            return self._merged(self._stored(latest))
         nothing = self.updates.sparkSession.createDataFrame([], self.updates.schema)
         return self.enrich(nothing) if self.enrich else nothing
 
-    def _stored(self, versions: list[int]) -> DataFrame:
-        oldest = versions[-1] - versions[-1] % self.compact_every if self.key else 0
-        folders = [self._table.folder(version) for version in versions if version >= oldest]
+    def _stored(self, latest: int) -> DataFrame:
+        oldest = latest - latest % self.compact_every if self.key else 0
+        folders = [self._table.folder(version) for version in range(oldest, latest + 1)]
         return self.updates.sparkSession.read.option("basePath", self._table.root).parquet(*folders)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
@@ -67,6 +67,5 @@ class StoredStream:
         if self.enrich:
             batch = self.enrich(materialize(batch))
         if self.key and number > 0 and number % self.compact_every == 0:
-            earlier = self._stored([version for version in self._table.versions() if version < number])
-            batch = self._merged(batch.withColumn("version", F.lit(number)).unionByName(earlier))
+            batch = self._merged(batch.withColumn("version", F.lit(number)).unionByName(self._stored(number - 1)))
         write_parquet(batch, self._table.folder(number))

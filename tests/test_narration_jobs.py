@@ -77,6 +77,15 @@ def test_the_section_store_does_not_depend_on_order_or_repeats(spark, tmp_path):
     assert list(json.loads(record)["sections"]) == ["B", "A", "C"]
 
 
+def test_a_heading_that_is_never_closed_can_be_stored_and_read_back(spark, tmp_path, documents):
+    title = "word" * 20_000
+    leaflets = table(spark, "leaflets", [{"doc_id": 1, "leaflet_code": "L", "revision": 1, "html": f"<h2>{title}"}])
+    assert narration.upsert_sections(spark, leaflets, str(tmp_path / "store")).first().title == title
+    sections, timed = str(tmp_path / "sections"), str(tmp_path / "timed")
+    narration.split_sections(spark, leaflets, sections)
+    assert narration.retime_sections(spark, sections, documents, timed).first().title == title
+
+
 def test_read_along_pages_hold_the_markup_and_the_recording(spark, tmp_path):
     heard = json.dumps({"NBest": [{"Words": [{"Word": "shake", "Offset": 0, "Duration": 12_500_000}]}]})
     leaflets = table(spark, "leaflets", [{"doc_id": 7, "plain_text": "Shake <well>"}])
@@ -113,11 +122,19 @@ def test_downloads_are_unpacked_past_damaged_and_missing_ones(spark, tmp_path, c
     jobs = frame(spark, "job_id string, doc_id long", [("whole", 1), ("cut", 2), ("missing", 3)])
     manifest = speech.unpack_downloads(spark, str(tmp_path), jobs, str(tmp_path / "files"))
     assert_same_rows(manifest.select("doc_id", "size_bytes"), [(1, 2), (1, 3), (2, None), (3, None)])
-    unpacked = {"whole/0001.mp3": b"\x00\xff", "whole/logs/a.txt": b"new", "_SUCCESS": b""}
+    unpacked = {"whole/0001.mp3": b"\x00\xff", "whole/logs%2Fa.txt": b"new", "_SUCCESS": b""}
     assert files_below(tmp_path / "files") == unpacked
     assert "2 archives are unreadable" in caplog.text
 
 
+def test_members_can_neither_leave_their_folder_nor_clash(spark, tmp_path):
+    archive = zip_of(*((name, "") for name in ("../../out", "/top", "a", "a/b")))
+    archives = table(spark, "synthesis_archives", [{"job_id": "..", "zip_bytes": archive}])
+    speech.unpack_archives(spark, archives, str(tmp_path / "deep" / "inside"))
+    names = ("%2E./%2E.%2F..%2Fout", "%2E./%2Ftop", "%2E./a", "%2E./a%2Fb", "_SUCCESS")
+    assert set(files_below(tmp_path)) == {f"deep/inside/{name}" for name in names}
+
+
 def test_subtitles_and_word_ranges_from_an_archive(spark, tmp_path, caplog):
     timings = json.dumps([{"Text": text, "AudioOffset": n * 1000, "Duration": 900} for n, text in enumerate("éx", 1)])
     archive = zip_of(("0001.word.json", timings), ("0001.sentence.json", timings))

@@ -83,7 +83,7 @@ def test_components_are_reduced_before_their_one_shuffle(spark, sample_dir):
     [
         ("group_units", {"cmpnt_uom_cd"}),
         ("embed_descriptions", {"cmpnt_matl_desc"}),
-        ("cues_in_sections", {"doc_id", "html", "srt"}),
+        ("cue_highlight_track", {"doc_id", "html", "srt"}),
         ("narration_error_rate", {"doc_id", "plain_text", "result_json"}),
         ("active_cue", {"event_id", "doc_id", "position_ms", "srt"}),
     ],
@@ -103,7 +103,7 @@ def test_scans_read_only_what_a_query_needs(spark, sample_dir, name, columns):
         ("leaflet_to_markdown", 1),
         ("tag_sections", 1),
         ("synthesis_word_gaps", 1),
-        ("cues_in_sections", 2),
+        ("cue_highlight_track", 2),
     ],
 )
 def test_python_runs_only_where_needed_and_never_twice(spark, sample_dir, name, python_steps):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from packlens.schemas import BOM_LINES, COMPONENT, LINE_ORDER, SUBCATEGORY, pick
 from packlens.sources.csv_files import read_csv, read_mapping_sheet, write_csv
-from packlens.sources.documents import read_documents, safe_path, write_documents, write_files
+from packlens.sources.documents import read_documents, write_documents
 from packlens.sources.parquet_files import read_deliveries, read_valid_files, write_parquet
 from packlens.sources.scratch import materialize, scratch_folder
 from packlens.sources.versions import VersionedDataset
@@ -119,20 +119,13 @@ def test_a_version_that_fails_its_check_never_appears(spark, tmp_path):
 
 
 def test_documents_round_trip_under_any_id(spark, tmp_path):
-    ids = ["1", "a b+c", "../up", "_hidden", ".dot", "é%41", "a*[b]", "c:d"]
+    ids = ["1", "a b+c", "../up", "_hidden", ".dot", "é%41", "a*[b]", "c:d", ""]
     rows = [(doc_id, f"\ufeff{text}") for doc_id, text in zip(ids, reversed(AWKWARD_TEXTS))]
     folder = str(tmp_path / "some documents")
     assert write_documents(frame(spark, "doc_id string, text string", rows), folder, ".txt", F.col("text")) == len(ids)
     assert_same_rows(read_documents(spark, folder, ".txt", "text"), rows)
 
 
-def test_member_paths_cannot_leave_their_folder(spark, tmp_path):
-    rows = frame(spark, "name string", [("../../out",), ("/etc/x",), ("logs/a.txt",)])
-    write_files(rows, str(tmp_path / "deep" / "inside"), safe_path("name"), F.lit(""))
-    names = ("%2E./%2E./out", "%/etc/x", "logs/a.txt", "_SUCCESS")
-    assert set(files_below(tmp_path)) == {f"deep/inside/{name}" for name in names}
-
-
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     scratch, stored = scratch_folder(spark, "test"), materialize(spark.range(3))
     assert scratch.startswith(spark.sparkContext.getCheckpointDir())
