@@ -86,6 +86,7 @@ def _option(parameter: inspect.Parameter) -> dict:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose subcommands, options and help texts come from the functions above."""
     parser = argparse.ArgumentParser("packlens", description="Classify components and align leaflets with narration.")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--show", type=int, metavar="ROWS", help="print the first rows of the result")

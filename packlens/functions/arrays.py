@@ -22,6 +22,7 @@ def string_map(entries: Mapping[str, str]) -> Column:
 
 
 def null_if_empty(items: Column) -> Column:
+    """The array, or null in place of an empty one."""
     return bind(items, lambda bound: F.when(F.size(bound) > 0, bound))
 
 
@@ -65,4 +66,5 @@ def count_at_most(ascending: Column, value: Column, key: Callable[[Column], Colu
 
 
 def count_where(items: Column | str, condition: Callable[[Column], Column]) -> Column:
+    """How many elements meet a condition."""
     return F.size(F.filter(items, condition))

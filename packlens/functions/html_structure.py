@@ -40,7 +40,7 @@ _ATTRIBUTE = re.compile(r"""([^\s/>="']+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)
 
 _SECTIONS = "array<struct<section_no:int, title:string, section_text:string, content:string>>"
 
-# Kinds of token. END is an end tag as written; CLOSE marks where an element really ends.
+# Kinds of token. CODE is a whole script or style. END is an end tag as written; CLOSE is where an element ends.
 _TEXT, _CODE, _COMMENT, _START, _END, _CLOSE = range(6)
 # Kind, tag name or decoded text, and markup as written.
 _Token = tuple[int, str, str]
@@ -86,6 +86,14 @@ def _balanced(tokens: Iterable[_Token]) -> Iterator[_Token]:
     yield from ((_CLOSE, name, f"</{name}>") for name in reversed(stack))
 
 
+def _text_of(tokens: Iterable[_Token]) -> str:
+    return "".join(text for kind, text, _ in tokens if kind == _TEXT)
+
+
+def _markup_of(tokens: Iterable[_Token]) -> str:
+    return "".join(escape(text, quote=False) if kind == _TEXT else source for kind, text, source in tokens)
+
+
 def _text_nodes(html: str | None) -> list[tuple]:
     texts = [text for kind, text, _ in _body_tokens(html or "") if kind in (_TEXT, _CODE) and text]
     ends = accumulate(map(len, texts))
@@ -99,34 +107,35 @@ def text_nodes(html: Column | str) -> Column:
 
 
 def _sections(html: str | None, heading: str, with_content: bool) -> list[tuple]:
-    texts, markup, sections = [], [], []
-    starts, current = [], [None]  # per open element: its first token, and the section among its children
-    for kind, value, source in _balanced(_tokens(html or "")):
-        if kind == _END:
-            continue
-        start = len(texts)
-        texts.append(value if kind == _TEXT else "")
-        markup.append(escape(value, quote=False) if kind == _TEXT and with_content else source)
+    """An element is a slice of the tokens, and a section is a list of sibling elements."""
+    tokens = [token for token in _balanced(_tokens(html or "")) if token[0] != _END]
+    found = []
+    # For each open element: where it starts, and the section that its next child belongs to.
+    starts, open_sections = [], [None]
+    for index, (kind, name, _) in enumerate(tokens):
         if kind == _START:
-            if value == heading:
-                current[-1] = []
-                sections.append(current[-1])
-            starts.append(start)
-            current.append(None)
+            if name == heading:
+                found.append([])
+                open_sections[-1] = found[-1]
+            starts.append(index)
+            open_sections.append(None)
         elif kind == _CLOSE:
-            start = starts.pop()
-            current.pop()
-        if kind in (_CLOSE, _CODE) and current[-1] is not None:
-            current[-1].append(slice(start, len(texts)))
+            element = slice(starts.pop(), index + 1)
+            open_sections.pop()
+            if open_sections[-1] is not None:
+                open_sections[-1].append(element)
+        elif kind == _CODE and open_sections[-1] is not None:
+            open_sections[-1].append(slice(index, index + 1))
+
+    def title(section: list[slice]) -> str:
+        return "".join(text.strip(WHITE_SPACE) for kind, text, _ in tokens[section[0]] if kind == _TEXT)
 
-    def joined(parts: list[str], elements: list[slice]) -> str:
-        return "".join("".join(parts[element]) for element in elements)
+    def text_and_content(section: list[slice]) -> tuple[str, str | None]:
+        inside = [token for element in section for token in tokens[element]]
+        return _text_of(inside), _markup_of(inside) if with_content else None
 
-    titled = {"".join(text.strip(WHITE_SPACE) for text in texts[elements[0]]): elements for elements in sections}
-    return [
-        (number, title, joined(texts, elements), joined(markup, elements) if with_content else None)
-        for number, (title, elements) in enumerate(titled.items(), 1)
-    ]
+    titled = {title(section): section for section in found}
+    return [(number, name, *text_and_content(section)) for number, (name, section) in enumerate(titled.items(), 1)]
 
 
 def sections(html: Column | str, heading: str = "h2", with_content: bool = True) -> Column:
@@ -141,7 +150,7 @@ def sections(html: Column | str, heading: str = "h2", with_content: bool = True)
 def _stored_sections(stored: str) -> list[tuple] | None:
     def section(number: int, title: str, value: str | dict) -> tuple:
         markup = value if isinstance(value, str) else value["content"]
-        return number, title, "".join(text for kind, text, _ in _tokens(markup) if kind == _TEXT), markup
+        return number, title, _text_of(_tokens(markup)), markup
 
     try:
         return [section(number, *titled) for number, titled in enumerate(json.loads(stored).items(), 1)]
@@ -158,7 +167,7 @@ def stored_sections(stored: Column | str) -> Column:
 
 
 class _Place(NamedTuple):
-    """What surrounds a piece of text."""
+    """What surrounds a piece of text: the innermost block, list or table row, table and link."""
 
     kind: str = "p"
     group_no: int | None = None
@@ -167,18 +176,17 @@ class _Place(NamedTuple):
     link_no: int = 0
     href: str | None = None
 
-    def inside(self, name: str, tag: str, seen: Counter) -> "_Place":
-        """The place within an element that starts here. ``seen`` numbers the elements of each sort."""
+    def inside(self, name: str, tag: str, started: Counter) -> "_Place":
+        """The place within an element that starts here. ``started`` counts the start tags so far by name."""
         if name in _BLOCK_KINDS:
-            seen[self.group_no] += name in ITEMS
             return self._replace(kind=name)
         if name in _GROUPS:
-            seen["group"] += 1
-            return self._replace(group_no=seen["group"], group_kind=name)
-        seen[name] += 1
+            return self._replace(group_no=sum(started[group] for group in _GROUPS), group_kind=name)
         if name == "table":
-            return self._replace(table_no=seen[name])
-        return self._replace(link_no=seen[name], href=_attribute(tag, "href")) if name == "a" else self
+            return self._replace(table_no=started[name])
+        if name == "a":
+            return self._replace(link_no=started[name], href=_attribute(tag, "href"))
+        return self
 
 
 def _attribute(tag: str, name: str) -> str | None:
@@ -187,26 +195,34 @@ def _attribute(tag: str, name: str) -> str | None:
 
 
 def _blocks(html: str | None) -> list[tuple]:
-    found, places, seen = [], [_Place()], Counter()
+    found, places = [], [_Place()]
+    started, items_per_group = Counter(), Counter()
 
-    def begin(place: _Place, figure_no: int | None = None) -> list[tuple]:
-        found.append((*place[:4], seen[place.group_no], figure_no, []))
-        return found[-1][-1]
+    def begin_block(kind: str) -> list[tuple]:
+        """Add a block at the current place, and return its list of pieces for the caller to fill."""
+        place, new_pieces = places[-1], []
+        numbers = place.table_no, items_per_group[place.group_no], started["img"]
+        found.append((kind, place.group_no, place.group_kind, *numbers, new_pieces))
+        return new_pieces
 
     pieces = None
     for kind, value, source in _balanced(_body_tokens(html or "")):
         if kind in (_START, _END) and value in _BLOCK_BREAKS:
             pieces = None
         if kind == _START:
-            places.append(places[-1].inside(value, source, seen))
-            if value == "img":
-                begin(places[-1]._replace(kind="img"), seen["img"]).append((_attribute(source, "alt") or "", 0, None))
+            started[value] += 1
+            places.append(places[-1].inside(value, source, started))
+            if value in ITEMS:
+                items_per_group[places[-1].group_no] += 1
+            elif value == "img":
+                begin_block("img").append((_attribute(source, "alt") or "", 0, None))
             elif value == "br":
                 kind, value = _TEXT, " "
         elif kind == _CLOSE:
             places.pop()
+        # A block begins at its first character that is not white space.
         if kind == _TEXT and (pieces or value.strip(WHITE_SPACE)):
-            pieces = pieces or begin(places[-1])
+            pieces = pieces or begin_block(places[-1].kind)
             pieces.append((value, places[-1].link_no, places[-1].href))
     return found
 

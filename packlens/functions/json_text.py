@@ -26,6 +26,7 @@ def parse_json_array(text: Column, element_schema: str) -> Column:
 
 
 def to_json(value: Column | str) -> Column:
+    """JSON text in which null fields are written out."""
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 

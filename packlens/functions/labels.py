@@ -34,10 +34,12 @@ class Label(NamedTuple):
 
     @property
     def is_scored(self) -> Column:
+        """Whether there is a label and a confidence."""
         return self.value.isNotNull() & self.confidence.isNotNull()
 
     @property
     def is_complete(self) -> Column:
+        """Whether there is a reason as well."""
         return self.is_scored & self.reason.isNotNull()
 
 

@@ -15,6 +15,7 @@ WARNING_WORDS = ("warning", "caution", "risk")
 
 
 def is_warning(block: Column, warning_words: Sequence[str] = WARNING_WORDS) -> Column:
+    """Whether a block is a paragraph or list item that opens with one of the words, in any case."""
     if not warning_words:
         return F.lit(False)
     opening = rf"(?iu)\A(?:{'|'.join(map(re.escape, warning_words))})"

@@ -22,6 +22,7 @@ document.querySelector("audio").ontimeupdate = ({ target: { currentTime: now } }
 
 
 def is_timed(word: Column) -> Column:
+    """Whether a recognised word has both of its times."""
     return word["end_ticks"].isNotNull()
 
 

@@ -29,7 +29,7 @@ def _lowest_bit(bits: int) -> int:
 
 
 def _match_cues(probes: list[list[str]] | None, cue_texts: list[str] | None, percent: int) -> list[tuple]:
-    """Sets of cues are integers with one bit per cue, so that all cues are judged at once."""
+    """Sets of cues are integers with one bit per cue, so that all cues are tested at once."""
     probes, cue_texts = probes or [], cue_texts or []
     find, cues_with = _finder(chain.from_iterable(probes)), defaultdict(int)
     for index, text in enumerate(cue_texts):

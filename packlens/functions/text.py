@@ -49,6 +49,7 @@ def spoken_words(text: Column | str) -> Column:
 
 
 def drop_byte_order_mark(text: Column | str) -> Column:
+    """Remove the mark that some editors put at the start of a UTF-8 file."""
     return F.regexp_replace(text, r"\A\ufeff", "")
 
 
@@ -70,10 +71,12 @@ def replace_each(text: Column | str, replacements: dict[str, str]) -> Column:
 
 
 def escape_xml(text: Column | str) -> Column:
+    """Make text safe to stand between tags."""
     return replace_each(text, {"&": "&amp;", "<": "&lt;", ">": "&gt;"})
 
 
 def escape_xml_attribute(text: Column | str) -> Column:
+    """Make text safe to stand in a double-quoted attribute."""
     return replace_each(escape_xml(text), {'"': "&quot;"})
 
 

@@ -66,12 +66,16 @@ def score_features(
     return write_parquet(model_set.score(spark.read.parquet(features), threshold), output)
 
 
-def merge_labels(spark: SparkSession, predictions: str, keys: str, output: str) -> DataFrame | None:
+def _read_predictions(spark: SparkSession, folder: str) -> DataFrame | None:
+    return read_valid_files(spark, folder, PREDICTIONS, [COMPONENT, *LABEL_COLUMNS]).rows
+
+
+def merge_labels(spark: SparkSession, predictions: Source, keys: str, output: str) -> DataFrame | None:
     """Stage 4: attach each component's best prediction to its line keys, one output per source file.
 
     Broken prediction files are skipped and logged. If none is left, nothing is written.
     """
-    valid = read_valid_files(spark, predictions, PREDICTIONS, [COMPONENT, *LABEL_COLUMNS]).rows
+    valid = load(spark, predictions, _read_predictions)
     if valid is None:
         log.error("No valid prediction file in %s; nothing was written", predictions)
         return None
@@ -113,6 +117,7 @@ def classify_lines(
     if not predictions.exists():
         score_features(spark, features.path(), models, predictions.next_path(), threshold, encoder)
     if not labelled.exists():
-        merge_labels(spark, predictions.path(), keys.path(), labelled.next_path())
+        # The run's own predictions are read strictly: skipping a broken file would silently lose labels.
+        merge_labels(spark, read_deliveries(spark, predictions.path(), PREDICTIONS), keys.path(), labelled.next_path())
     log.info("The labelled lines are in %s", labelled.path())
     return with_dictionary_labels(read_output(spark, labelled.path(), LABELLED_LINES))

@@ -17,8 +17,10 @@ def load(spark: SparkSession, source: Source, reader: Callable[..., DataFrame],
 
 
 def load_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """Bill-of-materials lines; a location is a Parquet file or a folder of delivered ones."""
     return load(spark, source, read_deliveries, BOM_LINES)
 
 
 def load_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One of the tables in ``schemas.TABLES``."""
     return load(spark, source, read_table_at, name)

@@ -25,6 +25,7 @@ CATEGORY_MODEL = "category_model"
 
 
 def subcategory_model_name(category: str) -> str:
+    """The name under which a category's own model is stored."""
     return f"subcategory_model_{category}"
 
 

@@ -35,6 +35,7 @@ class Task(NamedTuple):
         return "true_category" if self.category is None else "true_subcategory"
 
     def rows(self, examples: DataFrame) -> DataFrame:
+        """The examples that this model learns from and is measured on."""
         if self.category is None:
             return examples
         return examples.where((F.col("true_category") == self.category) & F.isnotnull(self.label))

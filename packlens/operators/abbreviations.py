@@ -99,6 +99,12 @@ def _expand_by_pattern(text: Column, entries: list[Row]) -> Column:
 def _expand_by_join(texts: DataFrame, column: str, entries: DataFrame) -> DataFrame:
     """Cut texts and abbreviations into words and single other characters, and join them on their first piece."""
     cut = texts.select(column, F.sha2(column, 256).alias("text_id"), find_all(column, _PIECE).alias("pieces"))
+    expansion = _replace_matches(F.col("pieces"), F.coalesce("matches", F.array()))
+    return cut.join(_find_matches(cut, entries), "text_id", "left").select(column, expansion.alias("_expansion"))
+
+
+def _find_matches(cut: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each text's ``matches`` in order: the winning entry at every place, even where two of them overlap."""
     forms = entries.withColumn("form", find_all(F.upper("short_form"), _PIECE))
     longest = forms.agg(F.max(F.size("form"))).first()[0]
     place = F.col("place")
@@ -115,7 +121,7 @@ def _expand_by_join(texts: DataFrame, column: str, entries: DataFrame) -> DataFr
 
     length = F.size("form")
     winner = F.min_by(F.struct("place", (place + length).alias("end"), "long_form"), "rank")
-    matches = (
+    return (
         salted_join(places, forms.withColumn("head", F.get("form", 0)), ["head"], "inner", ["text_id"])
         .where(F.upper(F.array_join(F.slice("ahead", 1, length), "")) == F.upper("short_form"))
         .where(is_word(F.col("before")) == F.col("word_before"))
@@ -126,8 +132,12 @@ def _expand_by_join(texts: DataFrame, column: str, entries: DataFrame) -> DataFr
         .agg(F.sort_array(F.collect_list("match")).alias("matches"))
     )
 
+
+def _replace_matches(pieces: Column, matches: Column) -> Column:
+    """Go through a text's matches from left to right, skipping those that begin inside the last one."""
+
     def between(start: Column, end: Column) -> Column:
-        return F.array_join(F.slice("pieces", start + 1, end - start), "")
+        return F.array_join(F.slice(pieces, start + 1, end - start), "")
 
     def progress(parts: Column, end: Column) -> Column:
         return F.struct(parts.cast("array<string>").alias("parts"), end.alias("end"))
@@ -137,7 +147,6 @@ def _expand_by_join(texts: DataFrame, column: str, entries: DataFrame) -> DataFr
         return F.when(match["place"] >= done["end"], progress(parts, match["end"])).otherwise(done)
 
     def finish(done: Column) -> Column:
-        return _expansion(F.array_append(done["parts"], between(done["end"], F.size("pieces"))), F.size(done["parts"]))
+        return _expansion(F.array_append(done["parts"], between(done["end"], F.size(pieces))), F.size(done["parts"]))
 
-    expansion = F.aggregate(F.coalesce("matches", F.array()), progress(F.array(), F.lit(0)), replace, finish)
-    return cut.join(matches, "text_id", "left").select(column, expansion.alias("_expansion"))
+    return F.aggregate(matches, progress(F.array(), F.lit(0)), replace, finish)

@@ -11,7 +11,7 @@ from packlens.functions.labels import CONFIDENCE_THRESHOLD, given_label
 from packlens.functions.text import lookup_key
 from packlens.operators.dictionary import BY_GROUP_THEN_TYPE, look_up_labels
 from packlens.operators.lines import described_lines, first_lines, lines_per_component
-from packlens.operators.rows import count_rows
+from packlens.operators.rows import count_rows, named
 from packlens.schemas import (
     CATEGORY,
     COMPONENT,
@@ -81,18 +81,18 @@ def rank_unmapped_groups(lines: DataFrame, components: DataFrame, top: int = 50)
 def conflicting_components(lines: DataFrame, sheet: DataFrame) -> DataFrame:
     """Components whose lines disagree in more than case and padding, with the number of variants per field."""
     variants = count_rows(described_lines(lines), COMPONENT_COLUMNS, "lines")
-    compared = {
-        "descriptions": lookup_key(DESCRIPTION),
-        "material_groups": lookup_key(MATERIAL_GROUP),
-        "type_codes": lookup_key(TYPE_CODE),
-        "unit_codes": lookup_key(UNIT_CODE),
-        "categories": F.col(CATEGORY.dictionary_label),
+    counts = {
+        "descriptions": F.count_distinct(lookup_key(DESCRIPTION)),
+        "material_groups": F.count_distinct(lookup_key(MATERIAL_GROUP)),
+        "type_codes": F.count_distinct(lookup_key(TYPE_CODE)),
+        "unit_codes": F.count_distinct(lookup_key(UNIT_CODE)),
+        "categories": F.count_distinct(CATEGORY.dictionary_label),
     }
     return (
         look_up_labels(variants, sheet, BY_GROUP_THEN_TYPE)
         .groupBy(COMPONENT)
-        .agg(F.sum("lines").alias("line_count"), *(F.count_distinct(v).alias(name) for name, v in compared.items()))
-        .where(F.greatest(*compared) > 1)
+        .agg(F.sum("lines").alias("line_count"), *named(counts))
+        .where(F.greatest(*counts) > 1)
     )
 
 

@@ -47,6 +47,7 @@ def unique_components(lines: DataFrame) -> DataFrame:
 
 
 def lines_per_component(lines: DataFrame, name: str = "line_count") -> DataFrame:
+    """How many lines name each component, repeats included."""
     return count_rows(lines, [COMPONENT], name)
 
 

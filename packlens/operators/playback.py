@@ -28,6 +28,7 @@ def _with_first_cover(events: DataFrame, intervals: BucketedIntervals) -> DataFr
 
 
 def distinct_positions(events: DataFrame, *extra: str) -> DataFrame:
+    """Each event once, with its document, its position and the extra columns."""
     return events.select(*POSITION_COLUMNS, *extra).distinct()
 
 

@@ -1,24 +1,19 @@
 """The ranges of page text that listeners mark. Offsets count code points from 0 and exclude the end."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlens.functions.text import find_all
 from packlens.operators.intervals import BucketedIntervals
 from packlens.operators.rows import named
-from packlens.operators.skew import salted_join
 
 SPAN_COLUMNS = ("event_id", "session_id", "doc_id", "span_start", "span_end")
 
 # Text nodes are cut into pieces of at most this length, so a short range never carries a long node along.
 _PIECE_LENGTH = 512
-# A cell of the overlap index has 2^6 slots: one for each bit of a long.
-_SLOT_BITS = 6
-_SLOTS = 1 << _SLOT_BITS
 
 
-def selections(events: DataFrame) -> DataFrame:
-    """The events in which a listener marked text."""
+def _selections(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_kind") == "select")
 
 
@@ -26,6 +21,11 @@ def _is_range() -> Column:
     return (F.col("span_start") >= 0) & (F.col("span_start") < F.col("span_end"))
 
 
+def marked_spans(events: DataFrame, *extra: Column) -> DataFrame:
+    """The events in which a listener marked at least one character of a document."""
+    return _selections(events).where(F.isnotnull("doc_id") & _is_range()).select(*SPAN_COLUMNS, *extra)
+
+
 def _overlapping(spans: DataFrame, intervals: DataFrame) -> DataFrame:
     last = F.when(_is_range(), F.col("span_end") - 1)
     bucketed = BucketedIntervals.of(intervals, _PIECE_LENGTH)
@@ -57,7 +57,7 @@ def resolve_spans(events: DataFrame, nodes: DataFrame) -> DataFrame:
         "end_offset": end - tail["node_start"],
         "covered_text": F.array_join(F.transform("matches", covered), ""),
     }
-    spans = selections(events).select("event_id", "doc_id", "span_start", "span_end")
+    spans = _selections(events).select("event_id", "doc_id", "span_start", "span_end")
     return _overlapping(spans, pieces).select(
         "event_id",
         "doc_id",
@@ -69,76 +69,4 @@ def resolve_spans(events: DataFrame, nodes: DataFrame) -> DataFrame:
 def spans_outside(spans: DataFrame, claimed: DataFrame) -> DataFrame:
     """The distinct spans that overlap none of their document's claimed spans. Touching is not overlapping."""
     intervals = claimed.select("doc_id", F.col("span_start").alias("first"), (F.col("span_end") - 1).alias("last"))
-    return _overlapping(spans.where(_is_range()), intervals.distinct()).where(F.size("matches") == 0).drop("matches")
-
-
-def _slot_mask(first: Column, end: Column) -> Column:
-    """A long whose bits from ``first`` up to, but not including, ``end`` are set."""
-
-    def bits_from(slot: Column) -> Column:
-        shifted = F.call_function("shiftleft", F.lit(-1).cast("long"), F.greatest(slot, F.lit(0)))
-        return F.when(slot < _SLOTS, shifted).otherwise(0)
-
-    return bits_from(first).bitwiseAND(F.bitwise_not(bits_from(end)))
-
-
-def _end_cells(start: Column, end: Column, level: int) -> Column:
-    """The cells that hold a span's two ends, with the slots of 64^level characters that it touches and fills."""
-
-    def slot(position: Column) -> Column:
-        return F.shiftright(position, level * _SLOT_BITS)
-
-    def cell(position: Column) -> Column:
-        base = slot(position).bitwiseAND(-_SLOTS)
-        return F.struct(
-            F.lit(level).alias("level"),
-            base.alias("cell"),
-            _slot_mask(slot(start) - base, slot(end - 1) + 1 - base).alias("touched"),
-            _slot_mask(slot(start - 1) + 1 - base, slot(end) - base).alias("filled"),
-        )
-
-    return F.array_distinct(F.transform(F.array(start, end - 1), cell))
-
-
-def unclaimed_spans(events: DataFrame) -> DataFrame:
-    """The marked ranges that overlap no earlier one of the same session and document.
-
-    Spans are never compared in pairs. Each is entered as bit masks into the cells at its two ends, on levels
-    whose slots are 1, 64, 4096, ... characters wide, and two spans overlap exactly if one touches a slot that
-    the other fills. Only an entry that is the first to touch or fill some slot claims anything, so a cell has
-    at most 128 claims to check against, however busy the session is.
-    """
-    cell = ["session_id", "doc_id", "level", "cell"]
-    start, end = F.col("span_start"), F.col("span_end")
-    spans = selections(events).where(F.isnotnull("doc_id") & _is_range())
-    longest = spans.agg(F.max(end - start)).first()[0] or 1
-    levels = range((longest.bit_length() - 1) // _SLOT_BITS + 1)
-    cells = F.concat(*(_end_cells(start, end, level) for level in levels))
-    entries = spans.select(*SPAN_COLUMNS, "event_time").distinct()
-    entries = entries.select(*SPAN_COLUMNS, F.struct("event_time", "event_id").alias("turn"), F.inline(cells))
-
-    before = Window.partitionBy(*cell).orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
-
-    def adds_slots(mask: str) -> Column:
-        return F.col(mask).bitwiseAND(F.bitwise_not(F.coalesce(F.bit_or(mask).over(before), F.lit(0)))) != 0
-
-    claims = (
-        entries.groupBy(*cell, "touched", "filled")
-        .agg(F.min("turn").alias("turn"))
-        .withColumn("is_claim", adds_slots("touched") | adds_slots("filled"))
-        .where("is_claim")
-        .groupBy(*cell)
-        .agg(F.collect_list(F.struct("turn", "touched", "filled")).alias("claims"))
-    )
-
-    def is_in_the_way(claim: Column) -> Column:
-        shared = claim["filled"].bitwiseAND(F.col("touched")).bitwiseOR(claim["touched"].bitwiseAND(F.col("filled")))
-        return (shared != 0) & (claim["turn"] < F.col("turn"))
-
-    return (
-        salted_join(entries, claims, cell, "inner", ["event_id"])
-        .groupBy(*SPAN_COLUMNS)
-        .agg(F.bool_or(F.exists("claims", is_in_the_way)).alias("is_claimed"))
-        .where(~F.col("is_claimed"))
-        .select(*SPAN_COLUMNS)
-    )
+    return _overlapping(spans, intervals.distinct()).where(F.size("matches") == 0).drop("matches")

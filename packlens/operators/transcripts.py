@@ -9,7 +9,7 @@ from packlens.functions.paragraphs import paragraphs
 from packlens.functions.speech import recognised_words, transcript
 from packlens.functions.text import spoken_words
 from packlens.functions.times import TICKS_PER_SECOND
-from packlens.operators.rows import union_all, unnest, where_present
+from packlens.operators.rows import named, union_all, unnest, where_present
 from packlens.operators.timeline import timed_documents
 
 
@@ -77,7 +77,7 @@ def quality_by_language(leaflets: DataFrame, subtitle_files: DataFrame, recognit
         "missing_start": count_where("sections", lambda section: section["start_ms"].isNull()),
         "missing_end": count_where("sections", lambda section: section["end_ms"].isNull()),
     }
-    timed = timed_documents(leaflets, subtitle_files).select("lang", *(v.alias(name) for name, v in timing.items()))
+    timed = timed_documents(leaflets, subtitle_files).select("lang", *named(timing))
     scored = word_error_rates(leaflets, recognitions).withColumn("scored_leaflets", F.lit(1))
     return (
         union_all(timed, scored)

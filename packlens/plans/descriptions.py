@@ -20,6 +20,7 @@ def clean_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_sql(text: str) -> str:
+    """A SQL expression for a cleaned description."""
     words = rf"""lower({text})
         .regexp_replace('[-/]', ' ', 'g')
         .regexp_replace('[^a-z0-9&% ]', '', 'g')
@@ -51,6 +52,7 @@ def _is_boundary_sql(place: str) -> str:
 
 
 def expanded_sql(column: str) -> str:
+    """A statement that expands the abbreviations in each distinct value of a column of the lines."""
     return f"""
 WITH RECURSIVE
 texts AS (SELECT DISTINCT {column} AS text FROM bom_lines WHERE {column} IS NOT NULL),

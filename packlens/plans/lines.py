@@ -17,6 +17,7 @@ FIRST_RUN_CUTOFF = "2024-07-01"
 
 
 def is_before(time_column: str, cutoff: str) -> Column:
+    """Whether a timestamp without time zone lies before a day or time."""
     return F.col(time_column) < F.lit(cutoff).cast("timestamp_ntz")
 
 

@@ -1,4 +1,4 @@
-"""Queries that embed descriptions, train the models, judge them and score components with them."""
+"""Queries that embed descriptions, train the models, evaluate them and score components with them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

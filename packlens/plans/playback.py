@@ -1,13 +1,13 @@
 """Queries on what listeners did in the narration player."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from packlens.operators import playback
+from packlens.operators.claims import unclaimed_spans
 from packlens.operators.cues import list_cues
 from packlens.operators.highlighting import cue_spans
 from packlens.operators.leaflets import list_text_nodes
-from packlens.operators.selections import SPAN_COLUMNS, resolve_spans, selections, spans_outside, unclaimed_spans
+from packlens.operators.selections import marked_spans, resolve_spans, spans_outside
 from packlens.operators.timeline import list_timed_sections, timed_documents
 from packlens.operators.transcripts import list_recognised_words
 from packlens.plans import shared_sql as sql
@@ -64,8 +64,7 @@ def resolve_selection_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def selections_outside_cues(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marked ranges that no subtitle cue lights up: text that listeners care about but cannot follow along."""
     events, leaflets, files = read_tables(spark, data_dir, "playback_events", "leaflets", "subtitle_files")
-    spans = selections(events).where(F.isnotnull("doc_id")).select(*SPAN_COLUMNS)
-    return spans_outside(spans, cue_spans(leaflets, files))
+    return spans_outside(marked_spans(events), cue_spans(leaflets, files))
 
 
 def unclaimed_selection_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ class UnknownJob(RequestRejected):
 
 
 def send_over_https(request: Request, timeout_seconds: float = 120) -> bytes:
+    """Send a request and return the body. URLs can come from replies, so no other scheme is followed."""
     if request.type != "https":
         raise RequestRejected(f"Refusing a URL with the scheme {request.type}")
     with urlopen(request, timeout=timeout_seconds) as response:

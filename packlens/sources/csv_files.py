@@ -69,6 +69,7 @@ def read_mapping_sheet(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_abbreviation_sheet(spark: SparkSession, location: str) -> DataFrame:
+    """The short forms that occur in descriptions, each with its long form."""
     return read_sheet(spark, location, ABBREVIATIONS, ["abbreviation_list", "abbreviation_expension"])
 
 

@@ -28,6 +28,7 @@ def safe_name(name: Column | str) -> Column:
 
 
 def file_name(key: Column | str, suffix: str) -> Column:
+    """The name of the file that holds the document with this key."""
     return concat_text(safe_name(key), suffix)
 
 

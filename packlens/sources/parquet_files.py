@@ -89,6 +89,7 @@ class CheckedFiles(NamedTuple):
     report: DataFrame
 
     def required_rows(self) -> DataFrame:
+        """The rows, for a job that cannot go on without a valid file."""
         if self.rows is None:
             raise FileNotFoundError("None of the Parquet files is valid; the log says why")
         return self.rows
@@ -143,6 +144,7 @@ def read_valid_files(
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table with the schema that its files have."""
     return spark.read.parquet(path)
 
 

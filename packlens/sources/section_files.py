@@ -54,5 +54,6 @@ def write_section_store(merged: DataFrame, folder: str) -> None:
 
 
 def read_section_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a store back as one row per leaflet and title. A damaged record is an error."""
     pages = spark.read.json(folder, _STORE_SCHEMA, mode="FAILFAST")
     return pages.select("leaflet_code", F.inline(F.map_values("sections")))

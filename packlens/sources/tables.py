@@ -15,6 +15,7 @@ _DOCUMENT_KEYS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies in a folder of tables."""
     return join(data_dir, f"{name}.parquet")
 
 
@@ -37,4 +38,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables of one folder."""
     return [read_table(spark, data_dir, name) for name in names]

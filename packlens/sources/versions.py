@@ -24,6 +24,7 @@ class VersionedDataset:
 
     @classmethod
     def named(cls, spark: SparkSession, registry: str, name: str) -> "VersionedDataset":
+        """The dataset of this name in a folder of datasets."""
         return cls(spark, filesystem.join(registry, name))
 
     def folder(self, version: int) -> str:
@@ -41,6 +42,7 @@ class VersionedDataset:
         return list(filter(self._is_complete, self._started()))
 
     def latest(self) -> int | None:
+        """The highest complete version; None before the first."""
         return next(filter(self._is_complete, reversed(self._started())), None)
 
     def exists(self) -> bool:
@@ -74,6 +76,7 @@ class VersionedDataset:
         return stored
 
     def read(self, version: int | None = None) -> DataFrame:
+        """A complete version, by default the latest."""
         return self.spark.read.parquet(self.path(version))
 
     def read_all(self) -> DataFrame | None:

@@ -10,8 +10,14 @@ from tests.support import data_dir, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    local = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("packlens-tests", {**local, "spark.ui.showConsoleProgress": "false"})
+    local = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("packlens-tests", local)
     session.sparkContext.setLogLevel("OFF")
     return session
 

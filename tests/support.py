@@ -1,17 +1,19 @@
 """Helpers for building small tables and comparing results."""
 
-import io
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -81,9 +83,31 @@ def settings(spark: SparkSession, values: dict[str, object]):
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+class Collected(NamedTuple):
+    """All that the tests need to know about a query's result."""
+
+    dtypes: list[tuple[str, str]]
+    plan: str
+    rows: list[Row]
+
+    @classmethod
+    def of(cls, result: DataFrame) -> "Collected":
+        return cls(result.dtypes, plan_of(result), result.collect())
+
+
+def run_selected(request: pytest.FixtureRequest, query: Callable[[str], DataFrame]) -> Callable[[str], Collected]:
+    """For a fixture: run the query for each ``name`` among the selected tests that use it, several at a time.
+
+    Small queries spend most of their time on one core. A query that fails raises in its own test only.
+    """
+    users = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in users)
+    with ThreadPoolExecutor(6) as threads:
+        running = {name: threads.submit(lambda name: Collected.of(query(name)), name) for name in names}
+    return lambda name: running[name].result()
 
 
 def _comparable(value):
@@ -122,8 +146,9 @@ def run_sql(folder: str, statement: str) -> list[tuple]:
         return connection.sql(statement).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | Collected, folder: str, statement: str) -> None:
     """Compare column names, types and rows with what DuckDB makes of the same tables."""
+    got = Collected.of(result) if isinstance(result, DataFrame) else result
     columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind, *_ in run_sql(folder, f"DESCRIBE {statement}")]
-    assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-    assert_same_rows(result, run_sql(folder, statement))
+    assert got.dtypes == columns, f"{got.dtypes} != {columns}"
+    assert_same_rows(got.rows, run_sql(folder, statement))

@@ -1,4 +1,4 @@
-"""Encoders and models, judged on components that they have not seen."""
+"""Encoders and models, measured on components that they have not seen."""
 
 from collections import Counter, defaultdict
 from itertools import pairwise

@@ -5,9 +5,9 @@ from random import Random
 import pytest
 
 from packlens.operators.abbreviations import with_expansion
+from packlens.operators.claims import unclaimed_spans
 from packlens.operators.dictionary import label_lines, map_components, resolve_dictionary
 from packlens.operators.predictions import best_predictions, enforce_confidence_rules
-from packlens.operators.selections import unclaimed_spans
 from packlens.operators.structure import shortest_paths
 from packlens.operators.terms import frequent_terms
 from packlens.operators.timeline import list_timed_sections, timed_documents

@@ -7,7 +7,7 @@ import pytest
 
 from packlens.plans.catalog import all_queries
 from packlens.session import MAX_BROADCAST_BYTES, MAX_INLINE_ABBREVIATIONS, ROWS_PER_SALT
-from tests.support import assert_matches_sql, plan_of, settings
+from tests.support import assert_matches_sql, assert_same_rows, run_selected, settings
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -15,6 +15,14 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
+# Queries without a statement that also join on frequent keys.
+OTHER_JOINS = (
+    "cues_in_sections",
+    "locate_spoken_words",
+    "resolve_selection_spans",
+    "section_listening",
+    "selections_outside_cues",
+)
 
 # With these, small tables take the paths meant for large ones: nothing is broadcast, and most keys are hot.
 AS_IF_LARGE = {
@@ -25,20 +33,43 @@ AS_IF_LARGE = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    return run_selected(request, lambda name: QUERIES[name](spark, folder))
+
+
+@pytest.fixture(scope="module")
+def salted_results(request, spark, odd_dir):
+    with settings(spark, AS_IF_LARGE):
+        return run_selected(request, lambda name: QUERIES[name](spark, odd_dir))
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_selected(request, lambda name: QUERIES[name](spark, empty_dir))
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+def test_query_matches_its_sql(results, folder, name):
+    assert_matches_sql(results(name), folder, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_salting_and_shuffling_change_no_result(spark, odd_dir, name):
-    with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, STATEMENTS[name])
+def test_salted_and_shuffled_query_matches_its_sql(salted_results, odd_dir, name):
+    assert_matches_sql(salted_results(name), odd_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", OTHER_JOINS)
+def test_salting_and_shuffling_change_no_result(spark, salted_results, odd_dir, name):
+    assert_same_rows(salted_results(name).rows, QUERIES[name](spark, odd_dir))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_only_totals_from_a_sound_plan(spark, empty_dir, name):
+def test_empty_tables_give_only_totals(empty_results, name):
     totals = {"mapping_coverage": 1, "approx_distinct_keys": 1, "confidence_threshold_sweep": 20}
-    result = QUERIES[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert len(result.collect()) == totals.get(name, 0)
+    assert len(empty_results(name).rows) == totals.get(name, 0)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_plan_pairs_all_rows_or_calls_python_row_by_row(empty_results, name):
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", empty_results(name).plan)
