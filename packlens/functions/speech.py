@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from packlens.functions.archives import archive_text
-from packlens.functions.arrays import bind
+from packlens.functions.arrays import bind, count_at_most
 from packlens.functions.json_text import parse_json, parse_json_array
 
 # Members of a synthesis result archive.
@@ -45,6 +45,26 @@ def recognised_words(result_json: Column) -> Column:
     return F.transform(F.get(parse_json(result_json, _RECOGNISED_WORDS)["NBest"], 0)["Words"], timed)
 
 
+def last_heard_offsets(forms: Column, words: Column) -> Column:
+    """For each lower-case form, the offset of the last recognised word that equals it in lower case, or null.
+
+    Looking a key up in a Spark map reads the whole map, so this searches a sorted array instead.
+    """
+
+    def entry(word: Column) -> Column:
+        fields = F.lower(word["word"]).alias("form"), word["word_no"], word["offset_ticks"].alias("ticks")
+        return F.when(word["word"].isNotNull() & word["offset_ticks"].isNotNull(), F.struct(*fields))
+
+    def look_up_all(entries: Column) -> Column:
+        def look_up(form: Column) -> Column:
+            nearest = F.get(entries, count_at_most(entries, form, lambda heard: heard["form"]) - 1)
+            return bind(nearest, lambda heard: F.when(heard["form"] == form, heard["ticks"]))
+
+        return F.transform(forms, look_up)
+
+    return bind(F.sort_array(F.array_compact(F.transform(words, entry))), look_up_all)
+
+
 def synthesis_timings(archive: Column | str, member_name: str) -> Column:
     """The ``(text, start_ms, end_ms)`` of each word or sentence in a timing member of a result archive."""
 

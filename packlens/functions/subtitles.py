@@ -4,27 +4,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from packlens.functions.arrays import bind
-from packlens.functions.text import collapse_spaces, concat_text, file_text, trim
+from packlens.functions.text import collapse_spaces, concat_text, file_text, replace_each, trim
 from packlens.functions.times import ms_to_timecode, timecode_to_ms
 
 ARROW = " --> "
 
 
 def subtitle_blocks(srt: Column | str) -> Column:
-    """A file's blocks, each as an array of its lines; null for a null or blank file."""
+    """A file's blocks, each cut into its first line, its second line and the rest; null for a blank file."""
     text = F.nullif(trim(file_text(srt)), F.lit(""))
-    return F.transform(F.split(text, "\n\n"), lambda block: F.split(block, "\n"))
+    return F.transform(F.split(text, "\n\n"), lambda block: F.split(block, "\n", 3))
 
 
 def _arrow_sides(lines: Column) -> Column:
-    return F.split(F.get(lines, 1), ARROW)
+    # Splitting at anything longer than one character would compile a pattern for every block.
+    return F.split(replace_each(F.get(lines, 1), {ARROW: "\n"}), "\n")
 
 
 def subtitle_cues(srt: Column | str) -> Column:
     """A file's cues in order. A cue is a block of three or more lines with one arrow in its second."""
 
     def parts(lines: Column) -> Column:
-        text = F.when(F.size(lines) >= 3, F.array_join(F.slice(lines, 3, F.size(lines)), " "))
+        text = replace_each(F.get(lines, 2), {"\n": " "})
         return F.struct(_arrow_sides(lines).alias("sides"), text.alias("text"))
 
     def is_cue(block: Column) -> Column:

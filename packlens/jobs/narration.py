@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from packlens.functions.json_text import to_json
 from packlens.functions.read_along import read_along_page
+from packlens.functions.subtitles import subtitle_cues
 from packlens.functions.text import concat_text
 from packlens.jobs.inputs import Source, load, load_table
-from packlens.operators.cues import cues_per_document, faulty_blocks
+from packlens.operators.cues import faulty_blocks
 from packlens.operators.highlighting import read_along_markup, spoken_word_spans
 from packlens.operators.rows import unnest
 from packlens.operators.sections import merge_sections
@@ -64,10 +65,13 @@ def reject_subtitle_blocks(spark: SparkSession, subtitles: Source, output: str)
 
 def extract_cues(spark: SparkSession, subtitles: Source, output: str) -> DataFrame:
     """Write each subtitle file's cues as JSON to ``<output>/cues``, and its faulty blocks to ``<output>/rejects``."""
-    files = _load_subtitles(spark, subtitles)
-    documents = materialize(cues_per_document(files))
-    _write_cues(documents, join(output, "cues"))
-    if faulty := reject_subtitle_blocks(spark, files, join(output, "rejects")).count():
+    documents = materialize(_load_subtitles(spark, subtitles).withColumn("cues", subtitle_cues("srt")))
+    _, faulty = run_together(
+        spark,
+        lambda: _write_cues(documents, join(output, "cues")),
+        lambda: reject_subtitle_blocks(spark, documents, join(output, "rejects")).count(),
+    )
+    if faulty:
         log.warning("%d faulty subtitle blocks are listed in %s", faulty, join(output, "rejects"))
     return unnest(documents, ["doc_id"], "cues")
 

@@ -8,11 +8,6 @@ from packlens.functions.text import concat_text
 from packlens.operators.rows import unnest, where_present
 
 
-def cues_per_document(subtitle_files: DataFrame) -> DataFrame:
-    """One row per document, with its ``cues`` as an array; null for a blank file."""
-    return subtitle_files.select("doc_id", subtitle_cues("srt").alias("cues"))
-
-
 def list_cues(subtitle_files: DataFrame) -> DataFrame:
     """One row per cue, numbered in file order. Malformed blocks are skipped."""
     return unnest(subtitle_files, ["doc_id"], subtitle_cues("srt"))

@@ -7,12 +7,11 @@ from packlens.functions.arrays import count_at_most, count_where
 from packlens.functions.html_structure import text_nodes
 from packlens.functions.read_along import is_timed, timed_markup
 from packlens.functions.search import claim_phrases, follow_words
-from packlens.functions.speech import WORD_MEMBER, recognised_words, synthesis_timings
+from packlens.functions.speech import WORD_MEMBER, last_heard_offsets, recognised_words, synthesis_timings
 from packlens.functions.subtitles import subtitle_cues
 from packlens.functions.text import SPACE, WORD_CHARACTERS, concat_text, file_text, find_all
 from packlens.operators.rows import unnest
 from packlens.operators.skew import salted_join
-from packlens.operators.transcripts import list_recognised_words
 
 
 def _with_claims(leaflets: DataFrame, subtitle_files: DataFrame) -> DataFrame:
@@ -64,19 +63,16 @@ def spoken_word_spans(archives: DataFrame, leaflets: DataFrame) -> DataFrame:
     return pairs.select("job_id", "word_no", "doc_id", word, "pair.words.start_ms", "pair.spans.*")
 
 
-def _with_text(leaflets: DataFrame) -> DataFrame:
-    return leaflets.where(F.isnotnull("plain_text")).select("doc_id", "plain_text")
+def _tokens_and_words(leaflets: DataFrame, recognitions: DataFrame, tokens: Column) -> DataFrame:
+    """Each leaflet that has a text, with its ``tokens`` and the ``words`` that were recognised, if any."""
+    paired = leaflets.where(F.isnotnull("plain_text")).join(recognitions, "doc_id", "left")
+    words = F.coalesce(recognised_words(F.col("result_json")), F.array())
+    return paired.select("doc_id", tokens.alias("tokens"), words.alias("words"))
 
 
 def read_along_markup(leaflets: DataFrame, recognitions: DataFrame) -> DataFrame:
     """Pair the n-th word of each leaflet with the n-th recognised timing, whatever word was heard there."""
-    paired = _with_text(leaflets).join(recognitions, "doc_id", "left")
-    parsed = paired.select(
-        "doc_id",
-        find_all("plain_text", f"[{WORD_CHARACTERS}]+").alias("tokens"),
-        F.coalesce(recognised_words(F.col("result_json")), F.array()).alias("words"),
-    )
-    return parsed.select(
+    return _tokens_and_words(leaflets, recognitions, find_all("plain_text", f"[{WORD_CHARACTERS}]+")).select(
         "doc_id",
         F.size("tokens").alias("token_count"),
         count_where(F.slice("words", 1, F.size("tokens")), is_timed).alias("timed_count"),
@@ -86,26 +82,24 @@ def read_along_markup(leaflets: DataFrame, recognitions: DataFrame) -> DataFrame
 
 def annotate_with_offsets(leaflets: DataFrame, recognitions: DataFrame) -> DataFrame:
     """Rewrite each leaflet's lines with ``(ticks)`` after every word, from the last time that word was heard."""
-    last_heard = (
-        list_recognised_words(recognitions)
-        .dropna(subset=["word", "offset_ticks"])
-        .groupBy("doc_id", F.lower("word").alias("form"))
-        .agg(F.max_by("offset_ticks", "word_no").alias("ticks"))
-    )
-    # Line breaks travel as tokens of their own, so one ordered list per document restores the layout.
+
+    def lookup_form(token: Column) -> Column:
+        return F.when(token != "\n", F.lower(F.btrim(token, F.lit(",.!?"))))
+
+    def annotated(token: Column, ticks: Column) -> Column:
+        return F.coalesce(concat_text(token, " (", ticks, ")"), token)
+
+    # Line breaks are tokens of their own, so that joining the tokens restores the layout.
     tokens = find_all(F.regexp_replace(file_text("plain_text"), r"\n\z", ""), f"\n|[^{SPACE}]+")
-    token = F.col("token")
-    shown = F.coalesce(concat_text(token, " (", F.col("ticks"), ")"), token)
-    in_order = F.sort_array(F.collect_list(F.struct("token_no", shown.alias("text"))))["text"]
+    offsets = last_heard_offsets(F.transform("tokens", lookup_form), F.col("words"))
+    text = F.array_join(F.zip_with("tokens", "offsets", annotated), " ")
     return (
-        _with_text(leaflets)
-        .select("doc_id", F.posexplode_outer(tokens).alias("token_no", "token"))
-        .withColumn("form", F.when(token != "\n", F.lower(F.btrim(token, F.lit(",.!?")))))
-        .join(last_heard, ["doc_id", "form"], "left")
-        .groupBy("doc_id")
-        .agg(
-            F.count("form").cast("int").alias("token_count"),
-            F.count("ticks").cast("int").alias("matched_count"),
-            F.regexp_replace(F.array_join(in_order, " "), " ?\n ?", "\n").alias("aligned_text"),
+        _tokens_and_words(leaflets, recognitions, tokens)
+        .withColumn("offsets", offsets)
+        .select(
+            "doc_id",
+            F.size(F.array_remove("tokens", "\n")).alias("token_count"),
+            F.size(F.array_compact("offsets")).alias("matched_count"),
+            F.regexp_replace(text, " ?\n ?", "\n").alias("aligned_text"),
         )
     )

@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 FILE_OPTIONS = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": "true"}
 _FILES_PER_TASK = 200
+# A source whose name is too long for a folder is filed under its checksum.
+_MAX_SOURCE_BYTES = 200
 _VERDICT = pa.schema(
     {
         "file_name": pa.string(),
@@ -172,6 +174,7 @@ def write_per_source(rows: DataFrame, path: str, source: str = "src_file") -> Da
     Rows that a shuffle has mixed should pass through ``group_by_source`` first, or every task writes a small
     file into every folder.
     """
+    name = F.when(F.octet_length(source) > _MAX_SOURCE_BYTES, F.sha2(source, 256)).otherwise(F.col(source))
     with filesystem.replacing(rows.sparkSession, path):
-        rows.withColumn("source", F.col(source)).write.partitionBy("source").parquet(path, compression="snappy")
+        rows.withColumn("source", name).write.partitionBy("source").parquet(path, compression="snappy")
     return read_output(rows.sparkSession, path, rows.schema)

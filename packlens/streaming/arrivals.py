@@ -20,14 +20,22 @@ def read_arrivals(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return as_declared(reader.option("maxFileAge", "36500d").schema(stored_schema(schema)).parquet(pattern), schema)
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+def first_sightings(
+    stream: DataFrame, keys: Sequence[str], order: Sequence[str] = (), forget_after: str | None = None
+) -> DataFrame:
     """Each key's first row of the micro-batch in which the key first arrives, and nothing after that.
 
     ``dropDuplicates`` would send all rows of a key to one task. An aggregate reduces them before the shuffle,
-    and a key is new exactly if its earliest and latest batch are the same. There is no watermark: a key is
-    remembered for good, so a repeat is recognised however late it is.
+    and a key is new exactly if its earliest and latest batch are the same.
+
+    A key is remembered for good, so a repeat is recognised however late it is. Where keys are many and repeats
+    are few, an interval such as ``30 days`` in ``forget_after`` bounds the state instead. It counts from a key's
+    arrival, so no row is ever too late, but a repeat that comes after the interval passes again.
     """
-    others = [name for name in stream.columns if name not in keys]
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    seen = first_per_key(stamped, keys, ["_batch_time", *order], ["_batch_time", *others], _latest=F.max("_batch_time"))
+    if forget_after:
+        recent = stamped.withWatermark("_batch_time", forget_after)
+        return recent.dropDuplicatesWithinWatermark(list(keys)).select(*stream.columns)
+    others = [name for name in stamped.columns if name not in keys]
+    seen = first_per_key(stamped, keys, ["_batch_time", *order], others, _latest=F.max("_batch_time"))
     return seen.where(F.col("_batch_time") == F.col("_latest")).select(*stream.columns)

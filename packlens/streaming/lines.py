@@ -29,10 +29,14 @@ from packlens.streaming.arrivals import first_sightings, read_arrivals
 from packlens.streaming.stored import StoredStream
 
 
-def new_components(spark: SparkSession, arrivals: str, output: str) -> StoredStream:
-    """Append each described component the first time that it is seen, so that it is labelled only once."""
+def new_components(spark: SparkSession, arrivals: str, output: str, forget_after: str | None = None) -> StoredStream:
+    """Append each described component the first time that it is seen, so that it is labelled only once.
+
+    Components are remembered for good, or for an interval such as ``90 days`` in ``forget_after``.
+    """
     lines = described_lines(read_arrivals(spark, arrivals, pick(BOM_LINES, *LINE_ORDER, *COMPONENT_COLUMNS)))
-    return StoredStream(first_sightings(lines, [COMPONENT], LINE_ORDER).select(*COMPONENT_COLUMNS), output)
+    unseen = first_sightings(lines, [COMPONENT], LINE_ORDER, forget_after)
+    return StoredStream(unseen.select(*COMPONENT_COLUMNS), output)
 
 
 def coverage_by_day(spark: SparkSession, arrivals: str, mapping: Source, output: str) -> StoredStream:

@@ -16,12 +16,17 @@ from packlens.streaming.stored import StoredStream
 PLAYING_EVENTS = ("play", "tick", "seek")
 
 
-def live_cues(spark: SparkSession, arrivals: str, subtitles: Source, output: str) -> StoredStream:
-    """Append each playback position once, with the cue that is being spoken there."""
+def live_cues(
+    spark: SparkSession, arrivals: str, subtitles: Source, output: str, forget_after: str | None = None
+) -> StoredStream:
+    """Append each playback position once, with the cue that is being spoken there.
+
+    Events are remembered for good, or for an interval such as ``30 days`` in ``forget_after``.
+    """
     cues = cue_intervals(list_cues(load_table(spark, subtitles, "subtitle_files"))).materialized()
     playing = read_arrivals(spark, arrivals, PLAYBACK_EVENTS).where(F.col("event_kind").isin(*PLAYING_EVENTS))
     positions = playing.select("event_id", "session_id", "doc_id", "event_time", "position_ms")
-    events = first_sightings(positions, ["event_id"])
+    events = first_sightings(positions, ["event_id"], forget_after=forget_after)
     return StoredStream(events, output, enrich=lambda batch: with_active_cue(batch, cues))
 
 

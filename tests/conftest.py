@@ -11,7 +11,7 @@ from tests.support import data_dir, write_tables
 @pytest.fixture(scope="session")
 def spark():
     local = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",  # a failed task gets a second attempt, as on a cluster
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "2000",

@@ -80,12 +80,21 @@ def test_streamed_scores_equal_scoring_everything_at_once(spark, odd_dir, feed,
         assert (row.category == "Other") == (row.confidence < 0.6)
 
 
-def test_an_event_that_arrives_again_gets_one_cue(spark, odd_dir, feed):
+@pytest.mark.parametrize("forget_after", [None, "1 day"])
+def test_an_event_that_arrives_again_gets_one_cue(spark, odd_dir, feed, forget_after):
     subtitles = table_path(odd_dir, "subtitle_files")
-    stored = feed.run("playback_events", lambda: live_cues(spark, feed.arrivals, subtitles, feed.output))
+    stored = feed.run("playback_events", lambda: live_cues(spark, feed.arrivals, subtitles, feed.output, forget_after))
     assert_matches_sql(stored, odd_dir, streams.STREAM_ACTIVE_CUE_SQL)
 
 
+def test_forgotten_keys_leave_the_state(spark, feed):
+    feed.deliver("bom_lines", 0, 1)
+    query = new_components(spark, feed.arrivals, feed.output, forget_after="0 seconds").start()
+    query.awaitTermination()
+    first, last = (progress.stateOperators[0].numRowsTotal for progress in query.recentProgress)
+    assert first > last == 0
+
+
 def test_a_late_poll_can_move_the_end_of_a_job(spark, odd_dir, feed):
     stored = feed.run("synthesis_responses", lambda: ended_jobs(spark, feed.arrivals, feed.output))
     assert_matches_sql(stored, odd_dir, streams.STREAM_JOB_OUTCOMES_SQL)
