@@ -9,7 +9,13 @@ from packlens.schemas import ABBREVIATIONS, DIRECT_MAPPINGS, LEVELS, MATERIAL_GR
 from packlens.sources import filesystem
 
 # RFC 4180: a quote is doubled, and padding is part of the value.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 # No cell holds this, so naming it as the null value keeps a quoted empty cell apart from an absent one.
 _NEVER_A_VALUE = "\0null\0"
 # A file whose values may hold line breaks is read by one task, so written files are kept short.

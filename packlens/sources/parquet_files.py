@@ -25,8 +25,8 @@ log = logging.getLogger(__name__)
 
 FILE_OPTIONS = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": "true"}
 _FILES_PER_TASK = 200
-# A source whose name is too long for a folder is filed under its checksum.
-_MAX_SOURCE_BYTES = 200
+# Names that any file system takes for a folder and that Spark does not mistake for one of its own.
+_PLAIN_NAME = r"\A[\w .-]{0,200}[A-Za-z0-9]\z"
 _VERDICT = pa.schema(
     {
         "file_name": pa.string(),
@@ -174,7 +174,8 @@ def write_per_source(rows: DataFrame, path: str, source: str = "src_file") -> Da
     Rows that a shuffle has mixed should pass through ``group_by_source`` first, or every task writes a small
     file into every folder.
     """
-    name = F.when(F.octet_length(source) > _MAX_SOURCE_BYTES, F.sha2(source, 256)).otherwise(F.col(source))
+    stand_in = F.concat_ws("-", F.regexp_replace(F.substring(source, 1, 100), r"[^\w .-]", "_"), F.md5(source))
+    name = F.when(F.col(source).rlike(_PLAIN_NAME), F.col(source)).otherwise(stand_in)
     with filesystem.replacing(rows.sparkSession, path):
         rows.withColumn("source", name).write.partitionBy("source").parquet(path, compression="snappy")
     return read_output(rows.sparkSession, path, rows.schema)

@@ -1,6 +1,7 @@
 """Readers and writers: exact round trips, and what they do with drifting, broken and earlier files."""
 
 from datetime import datetime
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from packlens.schemas import BOM_LINES, COMPONENT, LINE_ORDER, SUBCATEGORY, pick
 from packlens.sources.csv_files import read_csv, read_mapping_sheet, write_csv
 from packlens.sources.documents import read_documents, write_documents
-from packlens.sources.parquet_files import read_deliveries, read_valid_files, write_parquet
+from packlens.sources.parquet_files import read_deliveries, read_valid_files, write_parquet, write_per_source
 from packlens.sources.scratch import materialize, scratch_folder
 from packlens.sources.versions import VersionedDataset
 from tests.support import assert_same_rows, files_below, frame
@@ -20,6 +21,7 @@ AWKWARD_TEXTS = [" a ", "NA", "nan", 'say "x", y', '"', "\\", '\\"', "a\nb", "a\
 
 def test_csv_keeps_every_character(spark, tmp_path):
     rows = [(first, second) for first in [*AWKWARD_TEXTS, None] for second in [*AWKWARD_TEXTS, None]]
+    rows += [("".join(characters),) * 2 for characters in product('a ",\\\n\r\0', repeat=3)]
     write_csv(frame(spark, "a string, b string", rows), str(tmp_path))
     assert_same_rows(read_csv(spark, str(tmp_path)), rows)
 
@@ -94,6 +96,14 @@ def test_an_earlier_output_is_replaced_but_not_deleted(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["_replaced", "table"]
 
 
+def test_every_source_gets_a_folder_of_its_own_whatever_its_name(spark, tmp_path):
+    names = ["a.parquet", "é/a", "è/a", "x" * 300, "", "__HIVE_DEFAULT_PARTITION__", "a._COPYING_"]
+    rows = frame(spark, "src_file string", [(name,) for name in names]).coalesce(1)
+    assert_same_rows(write_per_source(rows, str(tmp_path / "output")), rows)
+    assert len(list(tmp_path.glob("output/source=*"))) == len(names)
+    assert (tmp_path / "output" / "source=a.parquet").is_dir()
+
+
 def test_a_folder_that_no_job_wrote_is_never_touched(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("precious")
     with pytest.raises(FileExistsError):
