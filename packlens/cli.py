@@ -70,18 +70,42 @@ STREAMS = {
     "stream-sections": narration_streams.section_store,
 }
 
+# What the parameters that several jobs share mean.
+_ABOUT = {
+    "lines": "a Parquet file or folder of bill-of-materials lines",
+    "mapping": "the dictionary: a CSV file, or a folder whose first CSV file counts",
+    "abbreviations": "the abbreviations: a CSV file, or a folder whose first CSV file counts",
+    "targets": "CSV files with the training labels of each material group",
+    "models": "the folder in which the models are stored by name",
+    "encoder": "the text encoder of the models, if it is not the built-in one",
+    "registry": "the folder in which datasets are stored by name",
+    "store": "the folder that keeps the state between runs",
+    "html": "a folder of <doc_id>.html files, or a .parquet table of them",
+    "subtitles": "a folder of <doc_id>.srt files, or a .parquet table of them",
+    "leaflets": "a Parquet table of leaflets",
+    "archives": "a Parquet table of speech result archives",
+    "arrivals": "the folder in which Parquet files arrive",
+    "limits": "a CallLimits object that suits the service's quota",
+    "output": "the folder to write to",
+}
+
 
 def _option(parameter: inspect.Parameter) -> dict:
     """The ``add_argument`` settings for a parameter. Anything but a plain value is named as ``module:object``."""
-    is_required = parameter.default is parameter.empty
-    settings = {"required": True} if is_required else {"default": parameter.default}
+    settings = {"help": _ABOUT.get(parameter.name)}
+    if parameter.default is parameter.empty:
+        settings["required"] = True
+    else:
+        settings["default"] = parameter.default
+        if isinstance(parameter.default, str | int | float):
+            settings["help"] = "default: %(default)s"
     annotation = parameter.annotation
     accepted = () if get_origin(annotation) is Callable else get_args(annotation) or (annotation,)
     if bool in accepted:
         return {**settings, "action": argparse.BooleanOptionalAction}
     for plain in (str, int, float):
         if plain in accepted:
-            return {**settings, "type": plain, "help": "default: %(default)s" if settings.get("default") else None}
+            return {**settings, "type": plain}
     return {**settings, "type": pkgutil.resolve_name, "metavar": "MODULE:OBJECT"}
 
 

@@ -10,7 +10,7 @@ from packlens.operators.dictionary import BY_TITLE_THEN_DESCRIPTION, label_lines
 from packlens.operators.label_reports import coverage_counts
 from packlens.operators.lines import business_keys, lines_per_component
 from packlens.operators.rows import conform_columns
-from packlens.schemas import BOM_LINES, BUSINESS_KEY, COMPONENT, LABEL_COLUMNS, LEVELS, LINE_ORDER, pick
+from packlens.schemas import BOM_LINES, BUSINESS_KEY, COMPONENT, LABEL_COLUMNS, LEVELS, pick
 from packlens.sources.csv_files import read_mapping_sheet
 from packlens.sources.parquet_files import read_all_columns
 from packlens.sources.scratch import materialize
@@ -18,7 +18,12 @@ from packlens.sources.versions import VersionedDataset
 
 log = logging.getLogger(__name__)
 
-_LABELLING_INPUT = pick(BOM_LINES, *LINE_ORDER, *BY_TITLE_THEN_DESCRIPTION, *LABEL_COLUMNS)
+
+def _ready_for_labelling(lines: DataFrame) -> DataFrame:
+    """Give the known columns their declared names and types, and add those that labelling needs."""
+    wanted = {*(name.lower() for name in lines.columns), *BY_TITLE_THEN_DESCRIPTION, *LABEL_COLUMNS}
+    known = pick(BOM_LINES, *(name for name in BOM_LINES.names if name in wanted))
+    return conform_columns(lines, known, keep_extra=True)
 
 
 def direct_map(spark: SparkSession, lines: Source, mapping: Source, key_dataset: str, line_dataset: str) -> DataFrame:
@@ -26,7 +31,7 @@ def direct_map(spark: SparkSession, lines: Source, mapping: Source, key_dataset:
 
     The lines keep all their columns. The keys are skipped if the lines lack one of the key columns.
     """
-    rows = conform_columns(load(spark, lines, read_all_columns), _LABELLING_INPUT, keep_extra=True)
+    rows = _ready_for_labelling(load(spark, lines, read_all_columns))
     labelled = label_lines(rows, load(spark, mapping, read_mapping_sheet))
 
     def check_and_report(stored: DataFrame) -> None:

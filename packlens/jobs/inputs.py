@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from packlens.schemas import BOM_LINES
+from packlens.sources.documents import read_documents
 from packlens.sources.parquet_files import read_deliveries
 from packlens.sources.tables import read_table_at
 
@@ -24,3 +25,13 @@ def load_lines(spark: SparkSession, source: Source) -> DataFrame:
 def load_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One of the tables in ``schemas.TABLES``."""
     return load(spark, source, read_table_at, name)
+
+
+def load_html(spark: SparkSession, source: Source) -> DataFrame:
+    """``(doc_id, html)``; a location is a folder of ``<doc_id>.html`` files or a Parquet table."""
+    return load(spark, source, read_documents, ".html", "html").select("doc_id", "html")
+
+
+def load_subtitles(spark: SparkSession, source: Source) -> DataFrame:
+    """``(doc_id, srt)``; a location is a folder of ``<doc_id>.srt`` files or a Parquet table."""
+    return load(spark, source, read_documents, ".srt", "srt").select("doc_id", "srt")

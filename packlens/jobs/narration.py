@@ -12,7 +12,7 @@ from packlens.functions.json_text import to_json
 from packlens.functions.read_along import read_along_page
 from packlens.functions.subtitles import subtitle_cues
 from packlens.functions.text import concat_text
-from packlens.jobs.inputs import Source, load, load_table
+from packlens.jobs.inputs import Source, load_html, load_subtitles, load_table
 from packlens.operators.cues import faulty_blocks
 from packlens.operators.highlighting import read_along_markup, spoken_word_spans
 from packlens.operators.rows import unnest
@@ -26,7 +26,7 @@ from packlens.operators.timeline import (
 )
 from packlens.session import run_together
 from packlens.sources import section_files
-from packlens.sources.documents import file_name, read_documents, write_documents
+from packlens.sources.documents import file_name, write_documents
 from packlens.sources.filesystem import join
 from packlens.sources.parquet_files import write_parquet
 from packlens.sources.scratch import materialize
@@ -35,14 +35,6 @@ from packlens.sources.versions import VersionedDataset
 log = logging.getLogger(__name__)
 
 
-def _load_html(spark: SparkSession, html: Source) -> DataFrame:
-    return load(spark, html, read_documents, ".html", "html").select("doc_id", "html")
-
-
-def _load_subtitles(spark: SparkSession, subtitles: Source) -> DataFrame:
-    return load(spark, subtitles, read_documents, ".srt", "srt")
-
-
 def _write_cues(documents: DataFrame, folder: str) -> None:
     def record(cue: Column) -> Column:
         times = (cue[name].alias(name) for name in ("start_time", "end_time"))
@@ -53,19 +45,19 @@ def _write_cues(documents: DataFrame, folder: str) -> None:
 
 def split_sections(spark: SparkSession, html: Source, output: str) -> DataFrame:
     """Cut every leaflet at its second-level headings and write a JSON file of its sections."""
-    documents = materialize(sections_per_document(_load_html(spark, html), with_content=True))
+    documents = materialize(sections_per_document(load_html(spark, html), with_content=True))
     section_files.write_sections(documents, output)
     return unnest(documents, ["doc_id"], "sections")
 
 
 def reject_subtitle_blocks(spark: SparkSession, subtitles: Source, output: str) -> DataFrame:
     """Write every subtitle block that cannot serve as a timed cue to a table, with the reason."""
-    return write_parquet(faulty_blocks(_load_subtitles(spark, subtitles)), output)
+    return write_parquet(faulty_blocks(load_subtitles(spark, subtitles)), output)
 
 
 def extract_cues(spark: SparkSession, subtitles: Source, output: str) -> DataFrame:
     """Write each subtitle file's cues as JSON to ``<output>/cues``, and its faulty blocks to ``<output>/rejects``."""
-    documents = materialize(_load_subtitles(spark, subtitles).withColumn("cues", subtitle_cues("srt")))
+    documents = materialize(load_subtitles(spark, subtitles).withColumn("cues", subtitle_cues("srt")))
     _, faulty = run_together(
         spark,
         lambda: _write_cues(documents, join(output, "cues")),
@@ -78,7 +70,7 @@ def extract_cues(spark: SparkSession, subtitles: Source, output: str) -> DataFra
 
 def build_timeline(spark: SparkSession, html: Source, subtitles: Source, output: str) -> DataFrame:
     """Cut leaflets into sections and time those, writing the JSON folders ``sections``, ``cues`` and ``timed``."""
-    leaflets, files = _load_html(spark, html), _load_subtitles(spark, subtitles)
+    leaflets, files = load_html(spark, html), load_subtitles(spark, subtitles)
     documents = materialize(timed_documents(leaflets, files, with_content=True))
     run_together(
         spark,
@@ -91,7 +83,7 @@ def build_timeline(spark: SparkSession, html: Source, subtitles: Source, output:
 
 def retime_sections(spark: SparkSession, sections: str, subtitles: Source, output: str) -> DataFrame:
     """Time stored sections again, starting each at its title's second mention to skip a table of contents."""
-    stored = with_cues(section_files.read_sections(spark, sections), _load_subtitles(spark, subtitles))
+    stored = with_cues(section_files.read_sections(spark, sections), load_subtitles(spark, subtitles))
     documents = materialize(with_section_times(stored, skip_contents=True))
     section_files.write_timed_sections(documents, output)
     return list_timed_sections(documents, "title_matches")

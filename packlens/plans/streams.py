@@ -49,7 +49,7 @@ def stream_score_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_active_cue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving playback position once, with the subtitle cue that is being spoken there."""
-    events, subtitles = table_path(data_dir, "playback_events"), table_path(data_dir, "subtitle_files")
+    events, subtitles = table_path(data_dir, "playback_events"), read_table(spark, data_dir, "subtitle_files")
     return live_cues(spark, events, subtitles, scratch_folder(spark, "stream")).run()
 
 

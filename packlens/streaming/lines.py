@@ -1,4 +1,4 @@
-"""Streams over arriving files of bill-of-materials lines."""
+"""Streams over arriving files of bill-of-materials lines. Sheets and models stay as they were at the start."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from packlens.jobs.inputs import Source, load
 from packlens.models.classifiers import LinearClassifier
 from packlens.models.encoders import MODEL_ENCODER, TextEncoder
 from packlens.models.scoring import CATEGORY_MODEL, with_category
-from packlens.operators.dictionary import label_lines
+from packlens.operators.dictionary import BY_TITLE_THEN_DESCRIPTION, label_lines
 from packlens.operators.features import with_features
 from packlens.operators.label_reports import daily_coverage
 from packlens.operators.lines import described_lines
@@ -18,6 +18,7 @@ from packlens.schemas import (
     COMPONENT_COLUMNS,
     DESCRIPTION,
     FEATURE_COLUMNS,
+    LABEL_COLUMNS,
     LINE_ORDER,
     PREDICTIONS,
     TYPE_CODE,
@@ -25,9 +26,12 @@ from packlens.schemas import (
     pick,
 )
 from packlens.sources.csv_files import read_abbreviation_sheet, read_mapping_sheet
+from packlens.sources.scratch import materialize
 from packlens.streaming.arrivals import first_sightings, read_arrivals
 from packlens.streaming.stored import StoredStream
 
+_COVERAGE_INPUT = pick(BOM_LINES, "created_dttm", "src_sys_cd", *BY_TITLE_THEN_DESCRIPTION, *LABEL_COLUMNS)
+
 
 def new_components(spark: SparkSession, arrivals: str, output: str, forget_after: str | None = None) -> StoredStream:
     """Append each described component the first time that it is seen, so that it is labelled only once.
@@ -41,7 +45,8 @@ def new_components(spark: SparkSession, arrivals: str, output: str, forget_after
 
 def coverage_by_day(spark: SparkSession, arrivals: str, mapping: Source, output: str) -> StoredStream:
     """Label arriving lines from the dictionary and keep their counts per day, however late a line is."""
-    labelled = label_lines(read_arrivals(spark, arrivals, BOM_LINES), load(spark, mapping, read_mapping_sheet))
+    sheet = materialize(load(spark, mapping, read_mapping_sheet))
+    labelled = label_lines(read_arrivals(spark, arrivals, _COVERAGE_INPUT), sheet)
     return StoredStream(daily_coverage(labelled), output, key=("created_day", "src_sys_cd"))
 
 
@@ -60,7 +65,7 @@ def scored_descriptions(
 ) -> StoredStream:
     """Append a category for each new combination of description, type and unit, scoring none of them twice."""
     model = LinearClassifier.load(spark, models, CATEGORY_MODEL, encoder)
-    sheet = load(spark, abbreviations, read_abbreviation_sheet)
+    sheet = materialize(load(spark, abbreviations, read_abbreviation_sheet))
     lines = read_arrivals(spark, arrivals, pick(BOM_LINES, DESCRIPTION, TYPE_CODE, UNIT_CODE))
     unseen = first_sightings(lines.where(F.isnotnull(DESCRIPTION)), lines.columns)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from packlens.jobs.inputs import Source, load_table
+from packlens.jobs.inputs import Source, load_subtitles
 from packlens.operators.cues import list_cues
 from packlens.operators.playback import cue_intervals, with_active_cue
 from packlens.operators.sections import SECTION_KEY, newest_sections
@@ -23,7 +23,8 @@ def live_cues(
 
     Events are remembered for good, or for an interval such as ``30 days`` in ``forget_after``.
     """
-    cues = cue_intervals(list_cues(load_table(spark, subtitles, "subtitle_files"))).materialized()
+    files = load_subtitles(spark, subtitles).withColumn("doc_id", F.col("doc_id").try_cast("long"))
+    cues = cue_intervals(list_cues(files)).materialized()
     playing = read_arrivals(spark, arrivals, PLAYBACK_EVENTS).where(F.col("event_kind").isin(*PLAYING_EVENTS))
     positions = playing.select("event_id", "session_id", "doc_id", "event_time", "position_ms")
     events = first_sightings(positions, ["event_id"], forget_after=forget_after)

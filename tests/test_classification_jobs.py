@@ -4,6 +4,7 @@ import csv
 import logging
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -59,12 +60,16 @@ def csv_rows(folder: Path) -> list[dict]:
 
 @pytest.fixture
 def lines(tmp_path):
-    """Line files as source systems deliver them: upper-case names, and neither positions nor labels."""
+    """Line files as source systems deliver them: upper-case names, nanoseconds, and neither positions nor labels."""
     folder = tmp_path / "lines"
     folder.mkdir()
     for name, rows in DELIVERIES.items():
         delivery = arrow_table("bom_lines", (dict(zip(COLUMNS, row)) for row in rows))
-        delivery = delivery.drop_columns([*LINE_ORDER, *LABEL_COLUMNS])
+        delivery = (
+            delivery.drop_columns([*LINE_ORDER, *LABEL_COLUMNS, "created_dttm"])
+            .append_column("created_dttm", pa.array([1500] * len(rows), pa.timestamp("ns")))
+            .append_column("note", pa.array(["undeclared"] * len(rows)))
+        )
         pq.write_table(delivery.rename_columns([column.upper() for column in delivery.column_names]), folder / name)
     return str(folder)
 
@@ -138,7 +143,7 @@ def test_direct_mapping_publishes_versions_and_skips_incomplete_keys(spark, tmp_
     keys, labelled = (VersionedDataset(spark, str(tmp_path / name)) for name in ("keys", "labelled"))
     published = direct_map(spark, lines, mapping, keys.root, labelled.root)
     assert dict(published.groupBy(CATEGORY.reason).count().collect()) == {"direct_mapping": 2, "unmapped": 4}
-    assert "EXTRACTED_NS" in published.columns
+    assert {("NOTE", "string"), ("created_dttm", "timestamp_ntz")} <= set(published.dtypes)
     assert "'needs_model': 4" in caplog.text
 
     direct_map(spark, published.drop("plnt_cd"), mapping, keys.root, labelled.root)

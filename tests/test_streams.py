@@ -66,6 +66,13 @@ def test_late_lines_count_for_their_own_day(spark, odd_dir, feed):
     assert_matches_sql(stored, odd_dir, streams.STREAM_DAILY_COVERAGE_SQL)
 
 
+def test_a_stream_takes_its_dictionary_from_a_csv_sheet(spark, feed, tmp_path):
+    (tmp_path / "sheet.csv").write_text("Component_Title,Mapped_File_Category,Mapped_File_Subcategory\nfilm,PKG,FILM\n")
+    pq.write_table(arrow_table("bom_lines", [{"cmpnt_matl_title": "Film"}, {}]), f"{feed.arrivals}/a.parquet")
+    stored = coverage_by_day(spark, feed.arrivals, str(tmp_path / "sheet.csv"), feed.output).run()
+    assert_same_rows(stored, [(None, None, 2, 1, 1, 1)])
+
+
 def test_streamed_scores_equal_scoring_everything_at_once(spark, odd_dir, feed, model_registry):
     lines, sheet = read_tables(spark, odd_dir, "bom_lines", "abbreviations")
     stored = feed.run(
