@@ -1,7 +1,7 @@
 """Array expressions that keep per-document work inside the document's row, where it needs no shuffle."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def string_map(entries: Mapping[str, str]) -> Column:
     return F.from_json(F.lit(json.dumps(dict(entries))), "map<string,string>")
 
 
+def string_array(items: Sequence[str]) -> Column:
+    """Like ``string_map`` for an array, which may be empty."""
+    return F.from_json(F.lit(json.dumps(list(items))), "array<string>")
+
+
 def null_if_empty(items: Column) -> Column:
     """The array, or null in place of an empty one."""
     return bind(items, lambda bound: F.when(F.size(bound) > 0, bound))

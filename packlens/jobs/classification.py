@@ -1,6 +1,7 @@
 """Gives bill-of-materials lines a category and a subcategory: four stages, and the run that chains them."""
 
 import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,14 +38,22 @@ def extract_line_keys(spark: SparkSession, lines: Source, output: str) -> DataFr
     return write_per_source(group_by_source(first_lines(load_lines(spark, lines))), output)
 
 
+def extract_components(spark: SparkSession, lines: Source, mapping: Source, output: str) -> DataFrame:
+    """Write one row per component, labelled from the dictionary and flagged where it still needs a model."""
+    return write_parquet(map_components(load_lines(spark, lines), load(spark, mapping, read_mapping_sheet)), output)
+
+
 def extract_and_map(
     spark: SparkSession, lines: Source, mapping: Source, key_output: str, component_output: str
 ) -> DataFrame:
     """Stage 1: split lines into line keys and components, and label the components from the dictionary."""
-    rows = load_lines(spark, lines)
-    components = map_components(rows, load(spark, mapping, read_mapping_sheet))
-    writes = (lambda: write_parquet(components, component_output), lambda: extract_line_keys(spark, rows, key_output))
-    return run_together(spark, *writes)[0]
+    rows, sheet = load_lines(spark, lines), load(spark, mapping, read_mapping_sheet)
+    _, components = run_together(
+        spark,
+        lambda: extract_line_keys(spark, rows, key_output),
+        lambda: extract_components(spark, rows, sheet, component_output),
+    )
+    return components
 
 
 def prepare_features(spark: SparkSession, components: str, abbreviations: Source, output: str) -> DataFrame:
@@ -107,17 +116,28 @@ def classify_lines(
     mapping_sheet = load(spark, mapping, read_mapping_sheet)
     abbreviation_sheet = load(spark, abbreviations, read_abbreviation_sheet)
     run = join(output, (date.fromisoformat(run_date) if run_date else date.today()).isoformat())
-    keys, mapped, features, predictions, labelled = (
-        VersionedDataset.named(spark, run, stage) for stage in ("keys", "mapped", "features", "predictions", "lines")
-    )
-    if not (keys.exists() and mapped.exists()):
-        extract_and_map(spark, rows, mapping_sheet, keys.next_path(), mapped.next_path())
-    if not features.exists():
-        prepare_features(spark, mapped.path(), abbreviation_sheet, features.next_path())
-    if not predictions.exists():
-        score_features(spark, features.path(), models, predictions.next_path(), threshold, encoder)
-    if not labelled.exists():
+
+    def stage(name: str, write: Callable[[str], object]) -> str:
+        """The folder of a stage's output, which is written first unless an earlier call completed it."""
+        attempts = VersionedDataset.named(spark, run, name)
+        if not attempts.exists():
+            write(attempts.next_path())
+        folder = attempts.path()
+        log.info("Stage output %s is in %s", name, folder)
+        return folder
+
+    def line_keys() -> str:
+        return stage("keys", lambda folder: extract_line_keys(spark, rows, folder))
+
+    def component_labels() -> DataFrame:
+        mapped = stage("mapped", lambda folder: extract_components(spark, rows, mapping_sheet, folder))
+        features = stage("features", lambda folder: prepare_features(spark, mapped, abbreviation_sheet, folder))
+        scored = stage(
+            "predictions", lambda folder: score_features(spark, features, models, folder, threshold, encoder)
+        )
         # The run's own predictions are read strictly: skipping a broken file would silently lose labels.
-        merge_labels(spark, read_deliveries(spark, predictions.path(), PREDICTIONS), keys.path(), labelled.next_path())
-    log.info("The labelled lines are in %s", labelled.path())
-    return with_dictionary_labels(read_output(spark, labelled.path(), LABELLED_LINES))
+        return read_deliveries(spark, scored, PREDICTIONS)
+
+    keys, predictions = run_together(spark, line_keys, component_labels)
+    labelled = stage("lines", lambda folder: merge_labels(spark, predictions, keys, folder))
+    return with_dictionary_labels(read_output(spark, labelled, LABELLED_LINES))

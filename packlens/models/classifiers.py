@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from packlens.functions.arrays import string_array
 from packlens.models.encoders import EMBEDDING, TextEncoder
 from packlens.models.scaling import FeatureScaling
 from packlens.sources import filesystem
@@ -40,7 +41,7 @@ class Classifier(Protocol):
 
 def _with_prediction(rows: DataFrame, keep: list[str], classes: list[str], probabilities: Column) -> DataFrame:
     best = F.array_max("_chances")
-    label = F.get(F.lit(classes).cast("array<string>"), (F.array_position("_chances", best) - 1).cast("int"))
+    label = F.get(string_array(classes), (F.array_position("_chances", best) - 1).cast("int"))
     prediction = F.struct(label.alias("label"), F.round(best, _CONFIDENCE_DECIMALS).alias("confidence"))
     return rows.withColumn("_chances", probabilities).select(*keep, prediction.alias("prediction"))
 
@@ -52,15 +53,16 @@ def _of_size(size: int) -> dict:
 
 def _with_inputs(embedded: DataFrame, scaling: FeatureScaling, encoder: TextEncoder) -> DataFrame:
     """Add ``_inputs``. The codes enter as indicators, since their order means nothing to a linear model."""
-    extras = [scaling.columns()["scaled_length"], *scaling.indicators()]
+    extras = F.array_prepend(scaling.indicators(), scaling.scaled_length())
+    extra_count = 1 + len(scaling.unit_groups) + len(scaling.type_categories)
     parts = embedded.select(
         "*",
         F.col(EMBEDDING).alias("_text", metadata=_of_size(encoder.dimensions)),
-        array_to_vector(F.array(*extras)).alias("_extras", metadata=_of_size(len(extras))),
+        array_to_vector(extras).alias("_extras", metadata=_of_size(extra_count)),
     )
     assembled = VectorAssembler(inputCols=["_text", "_extras"], outputCol="_assembled").transform(parts)
     # The assembler's own metadata names every dimension and would travel with every task.
-    inputs = F.col("_assembled").alias("_inputs", metadata=_of_size(encoder.dimensions + len(extras)))
+    inputs = F.col("_assembled").alias("_inputs", metadata=_of_size(encoder.dimensions + extra_count))
     return assembled.select(*embedded.columns, inputs)
 
 
@@ -93,7 +95,7 @@ class LinearClassifier:
             regParam=_PENALTY / sum(sizes.values()),
             maxIter=max_iterations,
         )
-        numbered = embedded.withColumn("_class", F.array_position(F.lit(classes), F.col(label)) - 1)
+        numbered = embedded.withColumn("_class", F.array_position(string_array(classes), F.col(label)) - 1)
         inputs = materialize(_with_inputs(numbered, scaling, encoder).select("_class", "_inputs"))
         return cls(classes, scaling, encoder, regression.fit(inputs))
 

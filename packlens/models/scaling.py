@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packlens.functions.arrays import string_array
 from packlens.models.encoders import COMPACT_ENCODER, EMBEDDING, TextEncoder
 from packlens.operators.rows import named
 from packlens.schemas import CLEAN_DESCRIPTION, DESCRIPTION_LENGTH, TYPE_CATEGORY, UNIT_GROUP
@@ -35,23 +36,31 @@ class FeatureScaling:
         ).first()
         return cls(mean or 0.0, deviation or 0.0, sorted(unit_groups), sorted(type_categories))
 
+    def scaled_length(self) -> Column:
+        """How many standard deviations a length lies above the mean; 0 if all fitted lengths were equal."""
+        if not self.length_deviation:
+            return F.lit(0.0)
+        return (F.col(DESCRIPTION_LENGTH) - self.length_mean) / self.length_deviation
+
     def columns(self) -> dict[str, Column]:
         """``scaled_length``, ``unit_code`` and ``type_code``. A value that fitting never saw has code -1."""
 
         def code(column: str, known: list[str]) -> Column:
-            return (F.array_position(F.lit(known).cast("array<string>"), F.col(column)) - 1).cast("int")
+            return (F.array_position(string_array(known), F.col(column)) - 1).cast("int")
 
-        scaled = F.try_divide(F.col(DESCRIPTION_LENGTH) - self.length_mean, F.lit(self.length_deviation))
         return {
-            "scaled_length": F.coalesce(scaled, F.lit(0.0)),
+            "scaled_length": self.scaled_length(),
             "unit_code": code(UNIT_GROUP, self.unit_groups),
             "type_code": code(TYPE_CATEGORY, self.type_categories),
         }
 
-    def indicators(self) -> list[Column]:
-        """For each known unit group and type category, 1 if the row has it and 0 if not."""
-        known = {UNIT_GROUP: self.unit_groups, TYPE_CATEGORY: self.type_categories}
-        return [(F.col(column) == value).cast("double") for column, values in known.items() for value in values]
+    def indicators(self) -> Column:
+        """An array with a 1 or a 0 for each known unit group and then for each known type category."""
+
+        def flags(column: str, known: list[str]) -> Column:
+            return F.transform(string_array(known), lambda value: (value == F.col(column)).cast("double"))
+
+        return F.concat(flags(UNIT_GROUP, self.unit_groups), flags(TYPE_CATEGORY, self.type_categories))
 
     def feature_array(self) -> Column:
         """A row's ``embedding`` followed by its scaled length, unit code and type code."""

@@ -45,14 +45,12 @@ def look_up_labels(rows: DataFrame, sheet: DataFrame, cascade: Mapping[str, str]
     """Add ``dictionary_category`` and ``dictionary_subcategory``, each from the first key that has one."""
     is_small = fits_broadcast(sheet)
     both_levels = [F.max(F.when(F.col("level") == level.name, F.col("label"))).alias(level.name) for level in LEVELS]
-    lookups = {
-        key_column: resolve_dictionary(sheet, [key_column]).groupBy("lookup_key").agg(F.struct(*both_levels))
-        for key_column in set(cascade.values())
-    }
+    resolved = resolve_dictionary(sheet, sorted(set(cascade.values())))
+    entries = resolved.groupBy("key_column", "lookup_key").agg(F.struct(*both_levels))
     hits = [f"_hit_{step}" for step in range(len(cascade))]
     for hit, (column, key_column) in zip(hits, cascade.items()):
-        keyed = rows.withColumn("_key", lookup_key(column))
-        rows = lookup_join(keyed, lookups[key_column].toDF("_key", hit), "_key", "left", is_small).drop("_key")
+        lookup = entries.where(F.col("key_column") == key_column).drop("key_column").toDF("_key", hit)
+        rows = lookup_join(rows.withColumn("_key", lookup_key(column)), lookup, "_key", "left", is_small).drop("_key")
     found = {level.dictionary_label: F.coalesce(*(f"{hit}.{level.name}" for hit in hits)) for level in LEVELS}
     return rows.withColumns(found).drop(*hits)
 

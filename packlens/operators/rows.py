@@ -83,6 +83,14 @@ def _column(field: StructField) -> Column:
     return F.col("`" + field.name.replace("`", "``") + "`")
 
 
+def _converted(found: StructField, wanted: DataType) -> Column:
+    if found.dataType == wanted:
+        return _column(found)
+    if (found.dataType, wanted) == (LongType(), TimestampNTZType()):
+        return round_to_microseconds(_column(found))
+    return _column(found).cast(wanted)
+
+
 def conform_columns(rows: DataFrame, schema: StructType, keep_extra: bool = False) -> DataFrame:
     """Give rows the declared columns and types, matching names in any case or by a known shortened name.
 
@@ -91,14 +99,10 @@ def conform_columns(rows: DataFrame, schema: StructType, keep_extra: bool = Fals
     """
     unused = {field.name.lower(): field for field in rows.schema}
 
-    def converted(found: StructField, wanted: DataType) -> Column:
-        is_nanoseconds = (found.dataType, wanted) == (LongType(), TimestampNTZType())
-        return round_to_microseconds(_column(found)) if is_nanoseconds else _column(found).cast(wanted)
-
     def declared(field: StructField) -> Column:
         spellings = [unused.pop(name) for name in (field.name, COLUMN_ALIASES.get(field.name)) if name in unused]
-        values = [converted(found, field.dataType) for found in spellings]
-        return F.coalesce(*values, F.lit(None).cast(field.dataType)).alias(field.name)
+        values = [_converted(found, field.dataType) for found in spellings] or [F.lit(None).cast(field.dataType)]
+        return reduce(F.coalesce, values).alias(field.name)
 
     columns = [declared(field) for field in schema]
     return rows.select(*columns, *(map(_column, unused.values()) if keep_extra else ()))

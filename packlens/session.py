@@ -20,6 +20,9 @@ STARTUP_SETTINGS = {
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Text is costly per byte, so even a small input is worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
     # Nanosecond Parquet timestamps load as integers, ready for ``round_to_microseconds``.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # The streams remember every key that they have seen, which is too much for the heap.

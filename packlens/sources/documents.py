@@ -14,7 +14,7 @@ from packlens.sources.task_files import open_location, write_whole
 # File systems allow 255 bytes per name; the rest is left for a suffix.
 _MAX_NAME_LENGTH = 220
 _EMPTY_NAME = "%"
-# Spark puts at most 32 files into a split, however small they are, which is too little work for a task.
+# Spark puts only a few dozen files into a split, however small they are, which is too little work for a task.
 _SPLITS_PER_TASK = 16
 
 
