@@ -24,15 +24,15 @@ def clean_description(description: Column | str, whole_word_market: bool = False
     """
     market = rf"\b{MARKET}(?: *[0-9]+)?\b" if whole_word_market else f"{MARKET} *[0-9]*"
     rules = (
-        ("[-/]", " "),
-        ("[^a-z0-9&% ]", ""),
+        ("[-/]", " "),  # separators
+        ("[^a-z0-9&% ]", ""),  # all other punctuation, and letters beyond ASCII
         (" *% *", "% "),
         (market, ""),
-        (f"([^0-9])([0-9]+ *{SIZE_UNITS})", "$1 $2 "),
-        (" spf *([0-9])", " spf$1"),
-        (f"([0-9]+) *({SIZE_UNITS})(?: |$)", "$1$2"),
-        ("([^0-9])(spf[0-9]+)", "$1 $2 "),
-        (r"\b[0-9]+\b", ""),
+        (f"([^0-9])([0-9]+ *{SIZE_UNITS})", "$1 $2 "),  # tube50ml -> tube 50ml
+        (" spf *([0-9])", " spf$1"),  # spf 30 -> spf30
+        (f"([0-9]+) *({SIZE_UNITS})(?: |$)", "$1$2"),  # 50 ml -> 50ml
+        ("([^0-9])(spf[0-9]+)", "$1 $2 "),  # lotionspf30 -> lotion spf30
+        (r"\b[0-9]+\b", ""),  # bare numbers
     )
     text = F.lower(description)
     for pattern, replacement in rules:

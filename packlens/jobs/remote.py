@@ -1,10 +1,9 @@
 """Jobs whose core work is done by a remote service that the caller supplies.
 
-Calls cost time and money, so every reply is stored before it is used, and a second run into the same output
-asks only for what is still missing.
+Calls cost time and money, so replies are stored as they come in, and a second run into the same output asks
+only for what is still missing.
 """
 
-import logging
 import time
 from collections.abc import Callable
 
@@ -13,35 +12,41 @@ from pyspark.sql import functions as F
 
 from packlens.functions.speech import AUDIO_MEMBER, recognised_words, transcript
 from packlens.jobs.inputs import Source, load_table
-from packlens.jobs.speech import unpack_archives
 from packlens.operators.leaflets import list_paragraphs
 from packlens.operators.restructuring import PASSAGE_CHARACTERS, faithful_answers, list_passages, reassemble
-from packlens.operators.rows import not_in
+from packlens.operators.rows import named, not_in
 from packlens.operators.skew import salted_join
-from packlens.operators.synthesis import job_outcomes, next_attempts, synthesis_requests, with_recording
-from packlens.services.calls import DEFAULT_LIMITS, CallLimits, call_service
+from packlens.operators.synthesis import job_outcomes, list_members, next_attempts, synthesis_requests, with_recording
+from packlens.services.calls import DEFAULT_LIMITS, CallLimits, replies_in_waves
 from packlens.services.synthesis import SynthesisService
+from packlens.sources.documents import write_members
 from packlens.sources.filesystem import join
 from packlens.sources.scratch import materialize
 from packlens.sources.versions import VersionedDataset
 
-log = logging.getLogger(__name__)
 
-
-def _answered(calls: DataFrame, what: str) -> DataFrame:
-    """Make the calls, log how many failed, and return the rows that got a reply."""
-    made = materialize(calls)
-    failures, example = made.agg(F.count("error"), F.min("error")).first()
-    if failures:
-        log.warning("%d %s failed and are left for later, for example: %s", failures, what, example)
-    return made.where(F.isnull("error"))
-
-
-def _log_polls(poll_log: VersionedDataset, replies: DataFrame) -> DataFrame:
-    """Append status replies to the poll log, and return the outcomes that they report."""
+def _log_polls(poll_log: VersionedDataset, replies: DataFrame) -> None:
+    """Append status replies to the poll log."""
     poll_id = F.xxhash64("job_id", F.lit(poll_log.next_version()))
     polls = replies.select(poll_id, "doc_id", F.localtimestamp(), "reply")
-    return job_outcomes(poll_log.publish(polls.toDF("poll_id", "doc_id", "polled_at", "response_json")))
+    poll_log.publish(polls.toDF("poll_id", "doc_id", "polled_at", "response_json"))
+
+
+def _poll_until_ended(
+    poll_log: VersionedDataset, service: SynthesisService, poll_seconds: float, max_polls: int, limits: CallLimits
+) -> None:
+    """Poll all running jobs once per pass, so that no task ever waits for a job."""
+    is_running = F.col("outcome") == "running"
+    running = materialize(job_outcomes(poll_log.read_all()).where(is_running).select("job_id", "doc_id"))
+    for _ in range(max_polls):
+        if running.isEmpty():
+            return
+        time.sleep(poll_seconds)
+        first_of_pass = poll_log.next_version()
+        for replies in replies_in_waves(running, service.poll, ["job_id"], "string", limits):
+            _log_polls(poll_log, replies)
+        ended = job_outcomes(poll_log.read_all(since=first_of_pass)).where(~is_running)
+        running = materialize(not_in(running, ended, "job_id"))
 
 
 def synthesize_audio(
@@ -63,25 +68,17 @@ def synthesize_audio(
     poll_log, archives = (VersionedDataset.named(spark, output, name) for name in ("responses", "archives"))
     requests = synthesis_requests(load_table(spark, leaflets, "leaflets")).where(F.col("input_kind") == input_kind)
     pending = next_attempts(requests, job_outcomes(poll_log.read_all()) if poll_log.exists() else None)
-    submissions = call_service(pending, service.submit, ["job_id", "request_json"], "string", limits)
-    _log_polls(poll_log, _answered(submissions.drop("request_json"), "submissions"))
-
-    is_running = F.col("outcome") == "running"
-    running = job_outcomes(poll_log.read_all()).where(is_running).select("job_id", "doc_id")
-    for _ in range(max_polls):
-        if (running := materialize(running)).isEmpty():
-            break
-        time.sleep(poll_seconds)
-        polls = _answered(call_service(running, service.poll, ["job_id"], "string", limits), "polls")
-        running = not_in(running, _log_polls(poll_log, polls).where(~is_running), "job_id")
+    for replies in replies_in_waves(pending, service.submit, ["job_id", "request_json"], "string", limits):
+        _log_polls(poll_log, replies)
+    _poll_until_ended(poll_log, service, poll_seconds, max_polls, limits)
 
     outcomes = materialize(job_outcomes(poll_log.read_all()))
     wanted = not_in(outcomes.select("job_id", "doc_id", "result_url").dropna(), archives.read_all(), "job_id")
-    downloads = _answered(call_service(wanted, service.download, ["result_url"], "binary", limits), "downloads")
-    intact = with_recording(downloads.select("job_id", "doc_id", F.col("reply").alias("zip_bytes")))
-    # Unpacking comes first: an archive in the table then always has its files.
-    unpack_archives(spark, intact, join(output, "files"))
-    archives.publish(intact.withColumn("audio_bytes", F.length("audio")).drop("audio"))
+    for downloads in replies_in_waves(wanted, service.download, ["result_url"], "binary", limits):
+        intact = with_recording(downloads.select("job_id", "doc_id", F.col("reply").alias("zip_bytes")))
+        # Unpacking comes first: an archive in the table then always has its files.
+        write_members(list_members(intact), join(output, "files"))
+        archives.publish(intact.withColumn("audio_bytes", F.length("audio")).drop("audio"))
     return outcomes.join(archives.read_all().select("job_id", "audio_bytes"), "job_id", "left")
 
 
@@ -100,16 +97,13 @@ def transcribe_audio(
     results = VersionedDataset(spark, output)
     pending = not_in(load_table(spark, archives, "synthesis_archives"), results.read_all(), "job_id")
     recordings = with_recording(pending, audio_member).select("job_id", "doc_id", "audio")
-    calls = call_service(recordings, recognize, ["audio"], "string", limits)
-    reply = F.col("reply")
-    heard = _answered(calls.drop("audio"), "transcriptions").select(
-        "job_id",
-        "doc_id",
-        transcript(reply).alias("transcript"),
-        F.coalesce(F.array_size(recognised_words(reply)), F.lit(0)).alias("word_count"),
-        reply.alias("result_json"),
-    )
-    results.publish(heard)
+    heard = {
+        "transcript": transcript(F.col("reply")),
+        "word_count": F.coalesce(F.array_size(recognised_words(F.col("reply"))), F.lit(0)),
+        "result_json": F.col("reply"),
+    }
+    for replies in replies_in_waves(recordings, recognize, ["audio"], "string", limits):
+        results.publish(replies.select("job_id", "doc_id", *named(heard)))
     return results.read_all()
 
 
@@ -129,6 +123,6 @@ def restructure_text(
     answers = VersionedDataset(spark, output)
     passages = materialize(list_passages(list_paragraphs(load_table(spark, leaflets, "leaflets")), passage_characters))
     pending = not_in(passages.select("passage_id", "passage", "prompt").distinct(), answers.read_all(), "passage_id")
-    calls = call_service(pending, complete, ["prompt"], "string", limits)
-    answers.publish(faithful_answers(_answered(calls.drop("prompt"), "prompts")))
+    for replies in replies_in_waves(pending, complete, ["prompt"], "string", limits):
+        answers.publish(faithful_answers(replies))
     return reassemble(salted_join(passages, answers.read_all(), ["passage_id"], "left", ["doc_id"]))

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packlens.functions.text import concat_text
 from packlens.jobs.inputs import Source, load, load_table
 from packlens.operators.leaflets import to_ssml
 from packlens.operators.synthesis import (
@@ -16,7 +15,7 @@ from packlens.operators.synthesis import (
     synthesis_requests,
     unusable_polls,
 )
-from packlens.sources.documents import read_binary_files, safe_name, write_documents, write_files
+from packlens.sources.documents import read_binary_files, safe_name, write_documents, write_members
 from packlens.sources.parquet_files import read_parquet, write_parquet
 from packlens.sources.scratch import materialize
 
@@ -46,13 +45,9 @@ def summarize_polls(spark: SparkSession, responses: Source, rejects: str) -> Dat
 
 
 def unpack_archives(spark: SparkSession, archives: Source, output: str) -> DataFrame:
-    """Store each member of a table of archives as ``<job_id>/<member>``, and return a manifest of them.
-
-    A member's whole path becomes one file name, so no archive can write outside its folder or clash with itself.
-    """
+    """Store each member of a table of archives as ``<job_id>/<member>``, and return a manifest of them."""
     members = list_members(load_table(spark, archives, "synthesis_archives"))
-    path = concat_text(safe_name("job_id"), "/", safe_name("member_name"))
-    write_files(members.where("readable"), output, path, F.col("content"))
+    write_members(members, output)
     manifest = materialize(member_manifest(members))
     if unreadable := manifest.where(~F.col("readable")).count():
         log.warning("%d archives are unreadable and were skipped", unreadable)

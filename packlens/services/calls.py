@@ -1,7 +1,12 @@
-"""Calls a remote service once per row, with bounded concurrency and retries."""
+"""Calls a remote service once per row, with bounded concurrency and retries.
 
+A client raises an ``OSError`` for a failure that may pass, and a ``ValueError`` for one that will not.
+"""
+
+import logging
+import math
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
@@ -12,17 +17,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from packlens.sources.scratch import materialize, scratch_folder
+
+log = logging.getLogger(__name__)
+
 
-class RequestRejected(Exception):
-    """Raised by a client when the service refuses a request for good, so that trying again is pointless."""
+class RequestRejected(ValueError):
+    """The service refuses a request for good, so that trying again is pointless."""
 
 
 @dataclass(frozen=True)
 class CallLimits:
-    """At most ``tasks * threads`` calls are under way at once; set them to what the service's quota allows."""
+    """At most ``tasks * threads`` calls are under way at once; set them to what the service's quota allows.
+
+    ``rows_per_task`` is about the most calls that a lost task has to repeat.
+    """
 
     tasks: int = 8
     threads: int = 8
+    rows_per_task: int = 10_000
     attempts: int = 3
     backoff_seconds: float = 1.0
 
@@ -31,13 +44,15 @@ DEFAULT_LIMITS = CallLimits()
 
 
 def _attempt(call: Callable[..., Any], arguments: tuple, attempts: int, backoff_seconds: float) -> tuple:
+    """``(reply, error)``"""
     for attempt in range(1, attempts + 1):
         try:
             return call(*arguments), None
-        except (RequestRejected, OSError) as failure:
+        except (OSError, ValueError) as failure:
             if attempt == attempts or not isinstance(failure, OSError):
                 return None, f"{type(failure).__name__}: {failure}"
         time.sleep(backoff_seconds * 2 ** (attempt - 1))
+    raise ValueError("At least one attempt is needed")
 
 
 def call_service(
@@ -45,8 +60,8 @@ def call_service(
 ) -> DataFrame:
     """Add the ``reply`` of ``call(*arguments)`` to each row, or the ``error`` that it ended in.
 
-    A network failure (``OSError``) is tried again with growing pauses. A row that keeps failing does not stop
-    the others. Store the result before reading it twice, since every evaluation calls the service.
+    A failure that may pass is tried again with growing pauses. A row that keeps failing does not stop the
+    others. Store the result before reading it twice, since every evaluation calls the service.
     """
     outcome_type = DataType.fromDDL(f"reply {reply_type}, error string")
     arrow_type = to_arrow_type(outcome_type)
@@ -59,5 +74,35 @@ def call_service(
 
     # Nondeterministic, so that the optimizer neither repeats nor moves the calls.
     outcome = F.arrow_udf(call_each, outcome_type).asNondeterministic()(*arguments)
-    spread = rows.repartition(limits.tasks, *arguments)
+    spread = rows.repartition(limits.tasks, *rows.columns)
     return spread.withColumn("_outcome", outcome).select(*rows.columns, "_outcome.*")
+
+
+def _waves(rows: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Cut rows into portions of about the given size. There is always one, even if it is empty."""
+    pending = materialize(rows)
+    count = math.ceil(pending.count() / size)
+    if count <= 1:
+        yield pending
+        return
+    folder = scratch_folder(rows.sparkSession, "waves")
+    numbered = pending.withColumn("wave", F.pmod(F.xxhash64(*rows.columns), count))
+    numbered.hint("rebalance", "wave").write.partitionBy("wave").parquet(folder)
+    stored = rows.sparkSession.read.parquet(folder)
+    for wave in range(count):
+        yield stored.where(F.col("wave") == wave).drop("wave")
+
+
+def replies_in_waves(
+    rows: DataFrame, call: Callable[..., Any], arguments: list[str], reply_type: str, limits: CallLimits
+) -> Iterator[DataFrame]:
+    """Call the service for all rows, a wave at a time, and yield the rows of each wave that got a ``reply``.
+
+    A job that stores each wave before it asks for the next loses at most one wave when it is stopped.
+    """
+    for wave in _waves(rows, limits.tasks * limits.rows_per_task):
+        made = materialize(call_service(wave, call, arguments, reply_type, limits))
+        failures, example = made.agg(F.count("error"), F.min("error")).first()
+        if failures:
+            log.warning("%d calls failed and are left for later, for example: %s", failures, example)
+        yield made.where(F.isnull("error"))

@@ -77,3 +77,12 @@ def write_files(rows: DataFrame, folder: str, path: Column, content: Column) ->
 def write_documents(rows: DataFrame, folder: str, suffix: str, content: Column, key: str = "doc_id") -> int:
     """Write one ``<key><suffix>`` file per row, and return their number."""
     return write_files(rows, folder, file_name(key, suffix), content)
+
+
+def write_members(members: DataFrame, folder: str) -> int:
+    """Write the members of readable archives as ``<job_id>/<member_name>``, and return their number.
+
+    A member's whole path becomes one file name, so no archive can write outside its folder or clash with itself.
+    """
+    path = concat_text(safe_name("job_id"), "/", safe_name("member_name"))
+    return write_files(members.where("readable"), folder, path, F.col("content"))

@@ -79,7 +79,7 @@ class VersionedDataset:
         """A complete version, by default the latest."""
         return self.spark.read.parquet(self.path(version))
 
-    def read_all(self) -> DataFrame | None:
-        """All versions as one table, for datasets in which each version adds rows; None before the first."""
-        folders = [self.folder(version) for version in self.versions()]
+    def read_all(self, since: int = 0) -> DataFrame | None:
+        """The versions from ``since`` on as one table, for datasets in which each adds rows; None without any."""
+        folders = [self.folder(version) for version in self.versions() if version >= since]
         return self.spark.read.parquet(*folders) if folders else None

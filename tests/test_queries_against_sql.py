@@ -29,7 +29,7 @@ AS_IF_LARGE = {
     ROWS_PER_SALT.key: 3,
     MAX_BROADCAST_BYTES.key: 0,
     MAX_INLINE_ABBREVIATIONS.key: 2,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": -1,
 }
 
 

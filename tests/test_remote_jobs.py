@@ -4,12 +4,13 @@ import json
 import sys
 import uuid
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.errors import PythonException
 
 from packlens.jobs.remote import restructure_text, synthesize_audio, transcribe_audio
 from packlens.operators.restructuring import PROMPT
@@ -108,6 +109,26 @@ def test_each_recording_is_transcribed_once(spark, tmp_path, calls):
     assert calls.counts() == {"recognize": 2}
 
 
+def test_a_stopped_run_keeps_the_waves_that_it_finished(spark, tmp_path, calls):
+    def recognize(audio):
+        calls.note(audio.decode())
+        return json.dumps({"DisplayText": audio.decode()})
+
+    def recognize_one_wave(audio):
+        if (tmp_path / "output").exists():
+            raise RuntimeError("stopped on purpose")
+        return recognize(audio)
+
+    recordings = [{"job_id": name, "zip_bytes": zip_of(("0001.mp3", name))} for name in "abcdefgh"]
+    archives, output = table(spark, "synthesis_archives", recordings), str(tmp_path / "output")
+    two_waves = replace(LIMITS, rows_per_task=2)
+    with pytest.raises(PythonException, match="stopped on purpose"):
+        transcribe_audio(spark, archives, output, recognize_one_wave, limits=two_waves)
+    assert 0 < len(calls.counts()) < 8
+    assert transcribe_audio(spark, archives, output, recognize, limits=two_waves).count() == 8
+    assert calls.counts() == dict.fromkeys("abcdefgh", 1)
+
+
 def test_an_answer_that_loses_a_number_is_not_used(spark, tmp_path, calls):
     def complete(prompt):
         passage = prompt.removeprefix(PROMPT)

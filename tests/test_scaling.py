@@ -24,7 +24,7 @@ def skewed(spark):
     """Rows of which a third have the ``key`` 0, in a session that neither broadcasts nor merges small tasks."""
     as_if_large = {
         ROWS_PER_SALT.key: 200,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
     with settings(spark, as_if_large):
