@@ -10,7 +10,7 @@ from packlens.functions.search import claim_phrases, follow_words
 from packlens.functions.speech import WORD_MEMBER, last_heard_offsets, recognised_words, synthesis_timings
 from packlens.functions.subtitles import subtitle_cues
 from packlens.functions.text import SPACE, WORD_CHARACTERS, concat_text, file_text, find_all
-from packlens.operators.rows import unnest
+from packlens.operators.rows import unnest, where_present
 from packlens.operators.skew import salted_join
 
 
@@ -55,9 +55,9 @@ def highlight_track(leaflets: DataFrame, subtitle_files: DataFrame) -> DataFrame
 def spoken_word_spans(archives: DataFrame, leaflets: DataFrame) -> DataFrame:
     """The range of each synthesised word in its leaflet's plain text; nulls where it is not found."""
     takes = salted_join(archives, leaflets.select("doc_id", "plain_text"), ["doc_id"], "left", ["job_id"])
-    followed = takes.withColumn("words", synthesis_timings("zip_bytes", WORD_MEMBER)).withColumn(
-        "spans", follow_words(file_text("plain_text"), F.col("words.text"))
-    )
+    words = synthesis_timings("zip_bytes", WORD_MEMBER)
+    timed = where_present(takes, ["job_id", "doc_id", "plain_text"], words, "words")
+    followed = timed.withColumn("spans", follow_words(file_text("plain_text"), F.col("words.text")))
     pairs = followed.select("job_id", "doc_id", F.posexplode(F.arrays_zip("words", "spans")).alias("word_no", "pair"))
     word = F.col("pair.words.text").alias("word")
     return pairs.select("job_id", "word_no", "doc_id", word, "pair.words.start_ms", "pair.spans.*")

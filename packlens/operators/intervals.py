@@ -31,7 +31,8 @@ class BucketedIntervals:
     """The intervals of each document, grouped by the buckets that they touch.
 
     Lookups add ``matches``: records of the intervals' columns, sorted by those. They take the ``identity``
-    columns that tell their rows apart, by which the rows of a popular bucket are spread.
+    columns that tell their rows apart, by which the rows of a popular bucket are spread. ``may_repeat=False``
+    saves a shuffle for rows that are distinct already.
     """
 
     buckets: DataFrame
@@ -52,23 +53,30 @@ class BucketedIntervals:
         """The same intervals, grouped once for many lookups."""
         return BucketedIntervals(materialize(self.buckets), self.width)
 
-    def _with_nearby(self, probes: DataFrame, identity: Sequence[str]) -> DataFrame:
-        joined = salted_join(probes, self.buckets, ["doc_id", "_bucket"], "left", identity)
+    def _with_nearby(self, rows: DataFrame, bucket: Column, identity: Sequence[str], may_repeat: bool) -> DataFrame:
+        # Popular buckets are counted before the rows are made distinct, which needs no second shuffle of them.
+        probes = (rows.distinct() if may_repeat else rows).withColumn("_bucket", bucket)
+        profile = rows.withColumn("_bucket", bucket)
+        joined = salted_join(probes, self.buckets, ["doc_id", "_bucket"], "left", identity, profile)
         return joined.withColumn("_nearby", F.coalesce("_nearby", F.array()))
 
-    def covering(self, points: DataFrame, position: Column, identity: Sequence[str]) -> DataFrame:
-        """Match each point with the intervals of its document that hold its position."""
-        joined = self._with_nearby(points.withColumn("_bucket", _bucket(position, self.width)), identity)
+    def covering(
+        self, points: DataFrame, position: Column, identity: Sequence[str], may_repeat: bool = True
+    ) -> DataFrame:
+        """Match each distinct point with the intervals of its document that hold its position."""
+        joined = self._with_nearby(points, _bucket(position, self.width), identity, may_repeat)
         matches = F.filter("_nearby", lambda interval: position.between(interval["first"], interval["last"]))
         return joined.select(*points.columns, matches.alias("matches"))
 
-    def overlapping(self, ranges: DataFrame, first: Column, last: Column, identity: Sequence[str]) -> DataFrame:
-        """Match distinct rows that each span ``first`` to ``last`` with the intervals that they overlap."""
-        probes = ranges.withColumn("_bucket", F.explode_outer(_buckets(first, last, self.width)))
+    def overlapping(
+        self, ranges: DataFrame, first: Column, last: Column, identity: Sequence[str], may_repeat: bool = True
+    ) -> DataFrame:
+        """Match each distinct row, which spans ``first`` to ``last``, with the intervals that it overlaps."""
 
         def overlap_starts_here(interval: Column) -> Column:
             start = F.greatest(first, interval["first"])
             return (start <= F.least(last, interval["last"])) & (_bucket(start, self.width) == F.col("_bucket"))
 
+        joined = self._with_nearby(ranges, F.explode_outer(_buckets(first, last, self.width)), identity, may_repeat)
         matches = F.sort_array(F.flatten(F.collect_list(F.filter("_nearby", overlap_starts_here))))
-        return self._with_nearby(probes, identity).groupBy(*ranges.columns).agg(matches.alias("matches"))
+        return joined.groupBy(*ranges.columns).agg(matches.alias("matches"))

@@ -22,31 +22,26 @@ def _between(rows: DataFrame, first: str, last: str, *columns: str) -> DataFrame
     return rows.select("doc_id", *columns, F.col(first).alias("first"), F.col(last).alias("last"))
 
 
-def _with_first_cover(events: DataFrame, intervals: BucketedIntervals) -> DataFrame:
-    covered = intervals.covering(events, F.col("position_ms"), ["event_id"])
+def _with_first_cover(events: DataFrame, intervals: BucketedIntervals, may_repeat: bool = True) -> DataFrame:
+    covered = intervals.covering(events, F.col("position_ms"), ["event_id"], may_repeat)
     return covered.select(*events.columns, F.get("matches", 0).alias("cover"))
 
 
-def distinct_positions(events: DataFrame, *extra: str) -> DataFrame:
-    """Each event once, with its document, its position and the extra columns."""
-    return events.select(*POSITION_COLUMNS, *extra).distinct()
-
-
 def cue_intervals(cues: DataFrame) -> BucketedIntervals:
     """The time that each cue covers, ready for ``with_active_cue``."""
     return BucketedIntervals.of(_between(cues, "start_ms", "end_ms", "cue_no", "cue_text"), _CUE_BUCKET_MS)
 
 
-def with_active_cue(positions: DataFrame, cues: BucketedIntervals) -> DataFrame:
-    """Add the cue that is being spoken at each position: the earlier one if two are, else nulls."""
-    return _with_first_cover(positions, cues).select(*positions.columns, "cover.cue_no", "cover.cue_text")
+def with_active_cue(events: DataFrame, cues: BucketedIntervals, may_repeat: bool = True) -> DataFrame:
+    """Add the cue that is being spoken at each event's position: the earlier one if two are, else nulls."""
+    return _with_first_cover(events, cues, may_repeat).select(*events.columns, "cover.cue_no", "cover.cue_text")
 
 
 def highlighted_words(events: DataFrame, words: DataFrame) -> DataFrame:
     """One row per event and recognised word that covers its position, so two on a shared boundary."""
     ticks = F.try_multiply("position_ms", F.lit(TICKS_PER_MILLISECOND))
     spoken = BucketedIntervals.of(_between(words, "offset_ticks", "end_ticks", "word_no", "word"), _WORD_BUCKET_TICKS)
-    covered = spoken.covering(distinct_positions(events).dropna(), ticks, ["event_id"])
+    covered = spoken.covering(events.select(*POSITION_COLUMNS).dropna(), ticks, ["event_id"])
     return unnest(covered, POSITION_COLUMNS, "matches").select("event_id", "word_no", "doc_id", "position_ms", "word")
 
 
@@ -64,7 +59,7 @@ def resume_cues(events: DataFrame, cues: DataFrame) -> DataFrame:
         "doc_id", F.struct("cue_no", "first", "last").alias("opening")
     )
     jumps = events.where(F.col("event_kind") == "seek").select(*POSITION_COLUMNS)
-    ahead = _with_first_cover(jumps.distinct(), BucketedIntervals.of(answers, _CUE_BUCKET_MS))
+    ahead = _with_first_cover(jumps, BucketedIntervals.of(answers, _CUE_BUCKET_MS))
     cue = F.when(F.isnotnull("position_ms"), F.coalesce("cover", "opening"))
     return salted_join(ahead, openings, ["doc_id"], "left", ["event_id"], profile=jumps).select(
         *POSITION_COLUMNS,
@@ -85,7 +80,7 @@ def listening_by_section(events: DataFrame, timeline: DataFrame) -> DataFrame:
         "sessions": F.count_distinct("session_id"),
     }
     heard = (
-        _with_first_cover(distinct_positions(events, "session_id", "event_kind").dropna(), sections)
+        _with_first_cover(events.select(*POSITION_COLUMNS, "session_id", "event_kind").dropna(), sections)
         .groupBy("doc_id", F.col("cover.section_no").alias("section_no"))
         .agg(*named(counts))
     )

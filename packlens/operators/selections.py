@@ -29,7 +29,7 @@ def marked_spans(events: DataFrame, *extra: Column) -> DataFrame:
 def _overlapping(spans: DataFrame, intervals: DataFrame) -> DataFrame:
     last = F.when(_is_range(), F.col("span_end") - 1)
     bucketed = BucketedIntervals.of(intervals, _PIECE_LENGTH)
-    return bucketed.overlapping(spans.distinct(), F.col("span_start"), last, spans.columns)
+    return bucketed.overlapping(spans, F.col("span_start"), last, spans.columns)
 
 
 def resolve_spans(events: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -92,9 +92,8 @@ def first_endings(responses: DataFrame) -> DataFrame:
 
 def list_members(archives: DataFrame) -> DataFrame:
     """One row per file in each readable archive, with its ``content``, and one per unreadable archive."""
-    opened = archives.select("job_id", "doc_id", archive_members("zip_bytes").alias("members"))
-    flagged = opened.withColumn("readable", F.isnotnull("members"))
-    members = flagged.select("job_id", "doc_id", "readable", F.inline_outer("members"))
+    opened = unnest(archives, ["job_id", "doc_id"], F.array(F.struct(archive_members("zip_bytes").alias("members"))))
+    members = opened.select("job_id", "doc_id", F.isnotnull("members").alias("readable"), F.inline_outer("members"))
     return members.where(F.isnotnull("member_name") | ~F.col("readable"))
 
 

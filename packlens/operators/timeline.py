@@ -89,11 +89,6 @@ def list_timed_sections(documents: DataFrame, *extra: str) -> DataFrame:
     return unnest(documents, ["doc_id"], "sections").select(*TIMELINE_COLUMNS, *extra)
 
 
-def _extent(start: Column, end: Column) -> tuple[Column, Column]:
-    """The first and last millisecond of a section or cue, even one that runs backwards."""
-    return F.least(start, end), F.greatest(start, end)
-
-
 def section_cues(documents: DataFrame) -> DataFrame:
     """The cues that are heard when a section is played, in file order. A section without an end plays on.
 
@@ -105,7 +100,9 @@ def section_cues(documents: DataFrame) -> DataFrame:
 
     stored = materialize(documents.select("doc_id", times("sections", "section_no"), times("cues", "cue_no")))
     start, end = F.col("start_ms"), F.col("end_ms")
-    cues = unnest(stored, ["doc_id"], "cues").dropna().withColumns(dict(zip(("first", "last"), _extent(start, end))))
+    # The time that a section or cue covers, even one that runs backwards.
+    first, last = F.least(start, end), F.greatest(start, end)
+    cues = unnest(stored, ["doc_id"], "cues").dropna().withColumns({"first": first, "last": last})
     after_all_cues = (F.array_max("cues.start_ms") + 1).alias("after_all_cues")
     played = (
         unnest(stored, ["doc_id", after_all_cues], "sections")
@@ -113,7 +110,8 @@ def section_cues(documents: DataFrame) -> DataFrame:
         .dropna()
         .transform(spread_out, ["doc_id", "section_no"])
     )
-    nearby = BucketedIntervals.of(cues, SECTION_BUCKET_MS).overlapping(played, *_extent(start, end), ["section_no"])
+    spoken = BucketedIntervals.of(cues, SECTION_BUCKET_MS)
+    nearby = spoken.overlapping(played, first, last, ["section_no"], may_repeat=False)
     heard = F.filter("matches", lambda cue: (cue["end_ms"] > start) & (cue["start_ms"] < end))
     return nearby.select("doc_id", "section_no", F.posexplode(heard).alias("index", "cue")).select(
         "doc_id",

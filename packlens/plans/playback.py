@@ -17,7 +17,7 @@ from packlens.sources.tables import read_table, read_tables
 def active_cue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subtitle cue that is being spoken at each logged playback position."""
     events, files = read_tables(spark, data_dir, "playback_events", "subtitle_files")
-    return playback.with_active_cue(playback.distinct_positions(events), playback.cue_intervals(list_cues(files)))
+    return playback.with_active_cue(events.select(*playback.POSITION_COLUMNS), playback.cue_intervals(list_cues(files)))
 
 
 ACTIVE_CUE_SQL = f"WITH {sql.ACTIVE_CUES} SELECT event_id, doc_id, position_ms, cue_no, cue_text FROM active_cues"

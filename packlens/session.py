@@ -23,6 +23,8 @@ SQL_DEFAULTS = {
     # Estimates are far too low for parsed documents, so Spark may broadcast only what it has measured.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    # Where every partition of a lookup table measures less than this, the lines are joined without sorting them.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Text is costly per byte, so even a small input is worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "1m",

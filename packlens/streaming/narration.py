@@ -28,7 +28,7 @@ def live_cues(
     playing = read_arrivals(spark, arrivals, PLAYBACK_EVENTS).where(F.col("event_kind").isin(*PLAYING_EVENTS))
     positions = playing.select("event_id", "session_id", "doc_id", "event_time", "position_ms")
     events = first_sightings(positions, ["event_id"], forget_after=forget_after)
-    return StoredStream(events, output, enrich=lambda batch: with_active_cue(batch, cues))
+    return StoredStream(events, output, enrich=lambda batch: with_active_cue(batch, cues, may_repeat=False))
 
 
 def ended_jobs(spark: SparkSession, arrivals: str, output: str) -> StoredStream:

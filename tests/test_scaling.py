@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from packlens.operators.highlighting import spoken_word_spans
 from packlens.operators.intervals import BucketedIntervals
 from packlens.operators.lines import unique_components
 from packlens.operators.skew import fits_broadcast, rank_within, salted_join
+from packlens.operators.synthesis import list_members
 from packlens.plans.catalog import all_queries
 from packlens.session import MAX_BROADCAST_BYTES, ROWS_PER_SALT
 from packlens.sources.parquet_files import group_by_source
-from packlens.sources.tables import read_table
+from packlens.sources.tables import read_table, read_tables
 from tests.support import assert_same_rows, frame, plan_of, settings
 
 ROWS = 30_000
@@ -108,3 +110,10 @@ def test_scans_read_only_what_a_query_needs(spark, sample_dir, name, columns):
 )
 def test_python_runs_only_where_needed_and_never_twice(spark, sample_dir, name, python_steps):
     assert plan_of(QUERIES[name](spark, sample_dir)).count("EvalPython") == python_steps
+
+
+def test_an_archive_is_opened_and_parsed_once(spark, sample_dir):
+    archives, leaflets = read_tables(spark, sample_dir, "synthesis_archives", "leaflets")
+    assert plan_of(list_members(archives).where("readable")).count("EvalPython") == 1
+    with settings(spark, {"spark.sql.debug.maxToStringFields": 100}):
+        assert plan_of(spoken_word_spans(archives, leaflets)).count("from_json") == 1

@@ -1,5 +1,6 @@
 """Readers and writers: exact round trips, and what they do with drifting, broken and earlier files."""
 
+import csv
 from datetime import datetime
 from itertools import product
 
@@ -9,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from packlens.schemas import BOM_LINES, COMPONENT, LINE_ORDER, SUBCATEGORY, pick
-from packlens.sources.csv_files import read_csv, read_mapping_sheet, write_csv
+from packlens.sources.csv_files import is_worth_splitting, read_csv, read_csv_in_splits, read_mapping_sheet, write_csv
 from packlens.sources.documents import read_documents, write_documents
 from packlens.sources.parquet_files import read_deliveries, read_valid_files, write_parquet, write_per_source
 from packlens.sources.scratch import materialize, scratch_folder
 from packlens.sources.versions import VersionedDataset
-from tests.support import assert_same_rows, files_below, frame
+from tests.support import assert_same_rows, files_below, frame, settings
 
 AWKWARD_TEXTS = [" a ", "NA", "nan", 'say "x", y', '"', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "#", "é💊", "\t"]
 
@@ -26,6 +27,25 @@ def test_csv_keeps_every_character(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path)), rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_csv_file_is_read_in_splits_that_cut_through_values(spark, tmp_path, line_end):
+    texts = [*AWKWARD_TEXTS, 'a "long"\n\nvalue\r\n' * 40, None]
+    rows = [(first, second) for first in texts for second in texts]
+    for name in ("a.csv", "b.csv"):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("First Name", "b"), *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        assert_same_rows(read_csv_in_splits(spark, str(tmp_path)).select("first_name", "b"), rows * 2)
+
+
+def test_only_a_csv_file_that_would_hold_up_the_cluster_is_split():
+    gigabyte = 1024**3
+    assert is_worth_splitting(100 * gigabyte, 300 * gigabyte, cores=1000)
+    assert not is_worth_splitting(2 * gigabyte, 10_000 * gigabyte, cores=1000)
+    assert not is_worth_splitting(100 * gigabyte, 100 * gigabyte, cores=4)
+    assert not is_worth_splitting(1000, 1000, cores=1000)
+
+
 def test_the_first_sheet_by_name_is_read_in_row_order(spark, tmp_path):
     header = "\ufeff Direct Mapping ,Mapped_File_Category,Mapped_File_Subcategory \r\n"
     (tmp_path / "b.csv").write_text(header + "ignored,X,Y\r\n")
