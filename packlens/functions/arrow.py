@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+# Python objects take many times the memory of Arrow's, so only this many documents are converted at a time.
+_ROWS_AT_ONCE = 64
+
 
 def per_document(helper: Callable[..., Any], return_type: str, *columns: Column | str, **options: Any) -> Column:
     """The column ``helper(*values, **options)``, of the type that the DDL string ``return_type`` names.
@@ -18,9 +21,13 @@ def per_document(helper: Callable[..., Any], return_type: str, *columns: Column
     spark_type = DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(*batch: pa.Array) -> pa.Array:
-        rows = zip(*(values.to_pylist() for values in batch))
+    def apply_to_slice(batch: tuple[pa.Array, ...], start: int) -> pa.Array:
+        rows = zip(*(values.slice(start, _ROWS_AT_ONCE).to_pylist() for values in batch))
         return pa.array([helper(*row, **options) for row in rows], type=arrow_type)
 
+    def apply(*batch: pa.Array) -> pa.Array:
+        starts = range(0, len(batch[0]) or 1, _ROWS_AT_ONCE)
+        return pa.concat_arrays([apply_to_slice(batch, start) for start in starts])
+
     apply.__name__ = helper.__name__.lstrip("_")
     return F.arrow_udf(apply, spark_type)(*columns)

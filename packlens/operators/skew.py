@@ -1,14 +1,16 @@
 """Joins and rankings that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packlens.session import MAX_BROADCAST_BYTES, ROWS_PER_SALT
 from packlens.sources.scratch import materialize
 
-# Only the most frequent keys are split. Any other key holds less than 1/10,000 of the rows and joins whole.
+# Only the most frequent keys are split, which bounds their broadcast. Any other key holds less than 1/10,000 of
+# the rows and joins whole.
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 10_000
 _ROW_OVERHEAD_BYTES = 64
@@ -20,6 +22,39 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES.get(table.sparkSession)
 
 
+@dataclass(frozen=True)
+class _Salt:
+    """An extra join column that cuts the frequent keys of one side into parts."""
+
+    name: str
+    key_hash: Column
+    hot_keys: DataFrame
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int, name: str) -> "_Salt":
+        key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        hot_keys = (
+            rows.groupBy(key_hash.alias("_key_hash"))
+            .agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(_MAX_SALTS)).alias("_salts"))
+            .where(F.col("_salts") > 1)
+            .orderBy(F.desc("_salts"), "_key_hash")
+            .limit(_MAX_HOT_KEYS)
+        )
+        return cls(name, key_hash, hot_keys)
+
+    def _added(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        counted = rows.withColumn("_key_hash", self.key_hash).join(F.broadcast(self.hot_keys), "_key_hash", "left")
+        return counted.select(*rows, salt(F.coalesce("_salts", F.lit(1))).alias(self.name))
+
+    def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Send each row to one part of its key. A hash decides, so a retried task sends it to the same one."""
+        return self._added(rows, lambda salts: F.pmod(F.xxhash64(*by), salts))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Send each row of the other side to all parts of its key."""
+        return self._added(rows, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -30,30 +65,24 @@ def salted_join(
 ) -> DataFrame:
     """An ``inner`` or ``left`` equi-join that spreads the frequent keys of ``facts`` over many tasks.
 
-    A key gets one salt per ``spark.packlens.rowsPerSalt`` rows, and only its lookup rows are copied. The salt
-    is a hash of ``spread_by``, so a retried task sends each row to the same place. Keys are counted in
-    ``profile`` if that is cheaper to compute than ``facts``; the counts never affect the result.
+    A key gets one salt per ``spark.packlens.rowsPerSalt`` rows, and only its lookup rows are copied. Keys are
+    counted in ``profile`` if that is cheaper to compute than ``facts``; the counts never affect the result.
 
     Adaptive execution cannot do this alone: it leaves a join unsplit if one side comes out of an aggregate.
     """
-    rows_per_salt = ROWS_PER_SALT.get(facts.sparkSession)
-    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
-    hot_keys = (
-        (facts if profile is None else profile)
-        .groupBy(key_hash.alias("_key_hash"))
-        .agg(F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(_MAX_SALTS)).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_key_hash")
-        .limit(_MAX_HOT_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def with_salt_count(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-
-    spread = with_salt_count(facts).select(*facts, F.pmod(F.xxhash64(*spread_by), salts).alias("_salt"))
-    copied = with_salt_count(lookup).select(*lookup, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    salt = _Salt.measure(facts if profile is None else profile, keys, ROWS_PER_SALT.get(facts.sparkSession), "_salt")
+    return salt.spread(facts, spread_by).join(salt.copy(lookup), [*keys, salt.name], how).drop(salt.name)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join of distinct rows in which a key may be frequent on either side or on both."""
+    # The parts of both sides multiply, so they are smaller than those of a lookup.
+    rows_per_salt = max(ROWS_PER_SALT.get(left.sparkSession) // 100, 1)
+    by_left = _Salt.measure(left, [key], rows_per_salt, "_left_salt")
+    by_right = _Salt.measure(right, [key], rows_per_salt, "_right_salt")
+    salted_left = by_right.copy(by_left.spread(left, left.columns))
+    salted_right = by_left.copy(by_right.spread(right, right.columns))
+    return salted_left.join(salted_right, [key, by_left.name, by_right.name]).drop(by_left.name, by_right.name)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, is_small: bool) -> DataFrame:

@@ -7,7 +7,7 @@ material, and goes ``to_leaf`` if its component has no components of its own.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packlens.operators.skew import fits_broadcast, lookup_join, salted_join
+from packlens.operators.skew import fits_broadcast, lookup_join, many_to_many_join, salted_join
 from packlens.schemas import CATEGORY, COMPONENT, MATERIAL
 from packlens.sources.scratch import materialize
 
@@ -24,9 +24,11 @@ def categorized_links(lines: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _as_paths(links: DataFrame) -> DataFrame:
+    """Links as paths of depth 1. An assembly is a number that occurs both as a material and as a component."""
     stored = materialize(links)
-    materials, components = (stored.select(F.col(end).alias("number")).distinct() for end in (MATERIAL, COMPONENT))
-    assemblies = materialize(materials.join(components, "number").withColumn("is_outermost", F.lit(False)))
+    ends = stored.select(F.posexplode(F.array(MATERIAL, COMPONENT)).alias("side", "number"))
+    numbers = ends.groupBy("number").agg((F.min("side") == F.max("side")).alias("is_one_sided"))
+    assemblies = materialize(numbers.where(~F.col("is_one_sided")))
     is_small = fits_broadcast(assemblies)
     paths = stored.withColumn("depth", F.lit(1))
     for end, flag in ((MATERIAL, "from_top"), (COMPONENT, "to_leaf")):
@@ -38,7 +40,7 @@ def _chain(upper: DataFrame, lower: DataFrame) -> DataFrame:
     """Continue each upper path with every lower path that starts where it ends."""
     above = upper.select(MATERIAL, "from_top", F.col(COMPONENT).alias("via"), F.col("depth").alias("depth_above"))
     below = lower.drop("from_top").withColumnRenamed(MATERIAL, "via")
-    chained = salted_join(above, below, ["via"], "inner", [MATERIAL])
+    chained = many_to_many_join(above, below, "via")
     return chained.withColumn("depth", F.col("depth_above") + F.col("depth")).select(*upper.columns)
 
 

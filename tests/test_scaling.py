@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from packlens.operators.highlighting import spoken_word_spans
 from packlens.operators.intervals import BucketedIntervals
 from packlens.operators.lines import unique_components
-from packlens.operators.skew import fits_broadcast, rank_within, salted_join
+from packlens.operators.skew import fits_broadcast, many_to_many_join, rank_within, salted_join
 from packlens.operators.synthesis import list_members
 from packlens.plans.catalog import all_queries
 from packlens.session import MAX_BROADCAST_BYTES, ROWS_PER_SALT
@@ -48,6 +48,14 @@ def test_a_hot_key_is_spread_over_tasks_without_changing_the_join(spark, skewed)
         assert_same_rows(salted, skewed.join(lookup.union(lookup), "key", how))
 
 
+def test_a_many_to_many_join_is_balanced_whichever_side_is_hot(spark, skewed):
+    once = spark.range(1000).select(F.col("id").alias("key"), F.col("id").alias("other"))
+    assert_balanced(many_to_many_join(skewed, once, "key"))
+    assert_balanced(many_to_many_join(once, skewed, "key"))
+    left, right = skewed.where("id < 90"), skewed.where("id < 60").withColumnRenamed("id", "other")
+    assert_same_rows(many_to_many_join(left, right, "key"), left.join(right, "key"))
+
+
 def test_a_hot_position_in_a_hot_document_is_spread_over_tasks(spark, skewed):
     intervals = BucketedIntervals.of(frame(spark, "doc_id long, first long, last long", [(0, 0, 10)]), width=100)
     assert_balanced(intervals.covering(skewed.withColumnRenamed("key", "doc_id"), F.lit(5), ["id"]))
