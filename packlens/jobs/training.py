@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.jobs.inputs import Source, load, load_lines
+from packlens.models.classifiers import MAX_ITERATIONS
 from packlens.models.encoders import COMPACT_ENCODER, MODEL_ENCODER, TextEncoder
 from packlens.models.scaling import FeatureScaling, with_feature_array
 from packlens.models.training import ALL_TASKS, Task, evaluate, held_out_accuracy, prepare_examples, train
@@ -70,11 +71,12 @@ def fit_models(
     models: str,
     encoder: TextEncoder = MODEL_ENCODER,
     tasks: Sequence[Task] = ALL_TASKS,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Train and store models, and return the labelled components, of which each model left a fifth out."""
     sheets = load(spark, abbreviations, read_abbreviation_sheet), load(spark, targets, read_target_labels)
     examples = prepare_examples(labelled_components(load_lines(spark, lines), *sheets), encoder)
-    train(examples, tasks, models, encoder)
+    train(examples, tasks, models, encoder, max_iterations)
     return examples
 
 
@@ -85,7 +87,8 @@ def train_models(
     targets: Source,
     models: str,
     encoder: TextEncoder = MODEL_ENCODER,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Train and store the category model and the subcategory models, and return their held-out accuracy."""
-    examples = fit_models(spark, lines, abbreviations, targets, models, encoder)
+    examples = fit_models(spark, lines, abbreviations, targets, models, encoder, max_iterations=max_iterations)
     return held_out_accuracy(evaluate(examples, ALL_TASKS, models, encoder))

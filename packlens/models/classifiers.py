@@ -5,6 +5,7 @@ encoder serves all of them.
 """
 
 import json
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
@@ -26,6 +27,8 @@ from packlens.sources.versions import VersionedDataset
 
 # Each iteration is one pass over the training rows.
 MAX_ITERATIONS = 20
+# Every task returns a whole gradient in every pass, so it should have enough rows to be worth that.
+_MIN_ROWS_PER_TASK = 50_000
 # The weight of the L2 penalty against the summed loss, so that it fades as the training set grows.
 _PENALTY = 0.3
 # Sums over tasks differ in their last bits from run to run; this many decimals are repeatable.
@@ -81,7 +84,7 @@ class LinearClassifier:
     ) -> "LinearClassifier":
         """Learn a non-null label column. The rows are read more than once."""
         sizes = dict(embedded.groupBy(label).count().collect())
-        classes, scaling = sorted(sizes), FeatureScaling.fit(embedded)
+        classes, total, scaling = sorted(sizes), sum(sizes.values()), FeatureScaling.fit(embedded)
         if len(classes) < 2:
             return cls(classes, scaling, encoder, None)
         regression = LogisticRegression(
@@ -92,12 +95,13 @@ class LinearClassifier:
             predictionCol="",
             family="multinomial",
             standardization=False,
-            regParam=_PENALTY / sum(sizes.values()),
+            regParam=_PENALTY / total,
             maxIter=max_iterations,
         )
         numbered = embedded.withColumn("_class", F.array_position(string_array(classes), F.col(label)) - 1)
         inputs = materialize(_with_inputs(numbered, scaling, encoder).select("_class", "_inputs"))
-        return cls(classes, scaling, encoder, regression.fit(inputs))
+        tasks = math.ceil(total / _MIN_ROWS_PER_TASK)
+        return cls(classes, scaling, encoder, regression.fit(inputs.coalesce(tasks)))
 
     def predict(self, embedded: DataFrame) -> DataFrame:
         """A model that had no examples predicts null with confidence 0."""

@@ -56,12 +56,12 @@ def prepare_examples(labelled: DataFrame, encoder: TextEncoder = MODEL_ENCODER)
     return materialize(encoder.encode(labelled, CLEAN_DESCRIPTION))
 
 
-def train(examples: DataFrame, tasks: Sequence[Task], registry: str, encoder: TextEncoder = MODEL_ENCODER) -> None:
+def train(examples: DataFrame, tasks: Sequence[Task], registry: str, encoder: TextEncoder, max_iterations: int) -> None:
     """Fit each task's model without the held-out fifth and store it under its name."""
     spark = examples.sparkSession
 
     def fit_and_store(task: Task) -> None:
-        model = LinearClassifier.fit(task.rows(examples).where(_fold() != 0), task.label, encoder)
+        model = LinearClassifier.fit(task.rows(examples).where(_fold() != 0), task.label, encoder, max_iterations)
         model.save(spark, registry, task.model_name)
 
     side_by_side(spark, fit_and_store, tasks)
