@@ -16,6 +16,14 @@ def named(expressions: Mapping[str, Column]) -> list[Column]:
     return [expression.alias(name) for name, expression in expressions.items()]
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], **totals: Column
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from packlens.operators.rows import unused_name
 from packlens.session import MAX_BROADCAST_BYTES, ROWS_PER_SALT
 from packlens.sources.scratch import materialize
 
@@ -17,9 +18,12 @@ _ROW_OVERHEAD_BYTES = 64
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether a table is small enough to send to every executor."""
+    """Measure whether a table is small enough to send to every executor. A long one is rejected by its count alone."""
+    limit = MAX_BROADCAST_BYTES.get(table.sparkSession)
+    if table.count() * _ROW_OVERHEAD_BYTES > limit:
+        return False
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES.get(table.sparkSession)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 @dataclass(frozen=True)
@@ -43,8 +47,10 @@ class _Salt:
         return cls(name, key_hash, hot_keys)
 
     def _added(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
-        counted = rows.withColumn("_key_hash", self.key_hash).join(F.broadcast(self.hot_keys), "_key_hash", "left")
-        return counted.select(*rows, salt(F.coalesce("_salts", F.lit(1))).alias(self.name))
+        key_hash, salts = (unused_name(rows, name) for name in self.hot_keys.columns)
+        hot_keys = F.broadcast(self.hot_keys.toDF(key_hash, salts))
+        counted = rows.withColumn(key_hash, self.key_hash).join(hot_keys, key_hash, "left")
+        return counted.select(*rows, salt(F.coalesce(salts, F.lit(1))).alias(self.name))
 
     def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Send each row to one part of its key. A hash decides, so a retried task sends it to the same one."""
@@ -70,7 +76,8 @@ def salted_join(
 
     Adaptive execution cannot do this alone: it leaves a join unsplit if one side comes out of an aggregate.
     """
-    salt = _Salt.measure(facts if profile is None else profile, keys, ROWS_PER_SALT.get(facts.sparkSession), "_salt")
+    counted = facts if profile is None else profile
+    salt = _Salt.measure(counted, keys, ROWS_PER_SALT.get(facts.sparkSession), unused_name(facts, "_salt"))
     return salt.spread(facts, spread_by).join(salt.copy(lookup), [*keys, salt.name], how).drop(salt.name)
 
 
