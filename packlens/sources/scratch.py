@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from packlens.sources.filesystem import join
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -26,7 +27,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return join(_shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and cut their lineage, for results that are read several times or built in a loop."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
+    """Compute the rows now and cut their lineage, for results that are read several times or built in a loop.
+
+    Spark frees the shuffle files behind the result at some later garbage collection. ``release_shuffles`` has it do
+    so at once, which lowers the peak disk use of a job whose next step shuffles much again.
+    """
+    spark = rows.sparkSession
+    _shared_folder(spark)
+    if not release_shuffles:
+        return rows.checkpoint()
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        # A plan reads the setting when it is made.
+        return rows.select("*").checkpoint()
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
