@@ -1,13 +1,12 @@
 """CSV extracts and hand-kept sheets, read and written so that every character of a value survives."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from packlens.operators.rows import conform_columns
 from packlens.schemas import ABBREVIATIONS, DIRECT_MAPPINGS, LEVELS, MATERIAL_GROUP, TARGET_LABELS, pick
 from packlens.sources import filesystem
-from packlens.sources.scratch import materialize
 
 # RFC 4180: a quote is doubled, and padding is part of the value.
 _DIALECT = {
@@ -21,9 +20,6 @@ _DIALECT = {
 _NEVER_A_VALUE = "\0null\0"
 # A file whose values may hold line breaks is fastest to read in one task, so written files are kept short.
 _ROWS_PER_FILE = 1_000_000
-_SMALL_FILE_BYTES = 512 * 1024**2
-# Reading such a file in splits takes about this many times the work.
-_SPLITTING_COST = 8
 
 
 def _with_plain_names(rows: DataFrame) -> DataFrame:
@@ -31,61 +27,13 @@ def _with_plain_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*("_".join(name.lower().split()) for name in rows.columns))
 
 
-def is_worth_splitting(largest_bytes: int, total_bytes: int, cores: int) -> bool:
-    """Whether reading the largest file in one task would take longer than reading all files in splits."""
-    return largest_bytes > max(_SMALL_FILE_BYTES, total_bytes * _SPLITTING_COST / cores)
-
-
-def _records(spark: SparkSession, path: str) -> DataFrame:
-    """The text of every ``record`` after the header.
-
-    A line with an odd number of quotes opens or closes a record of several lines. Counting such lines within
-    each split, and adding those of the file's earlier splits, tells every line which record it belongs to.
-    """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        (quotes % 2).alias("toggles"),
-        "value",
-    )
-    in_file = Window.partitionBy("file").orderBy("split")
-    in_split = Window.partitionBy("file", "split").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    per_split = lines.groupBy("file", "split").agg(F.sum("toggles").alias("toggles"))
-    offsets = per_split.select("file", "split", (F.sum("toggles").over(in_file) - F.col("toggles")).alias("offset"))
-    counted = materialize(
-        lines.join(offsets, ["file", "split"])
-        .withColumn("before", F.col("offset") + F.sum("toggles").over(in_split) - F.col("toggles"))
-        .withColumn("is_header", (F.col("split") == 0) & (F.row_number().over(in_split) == 1))
-        .where(~F.col("is_header"))
-    )
-    is_whole = (F.col("before") % 2 == 0) & (F.col("toggles") == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "value")))["value"]
-    by_record = counted.where(~is_whole).groupBy("file", F.floor(F.col("before") / 2))
-    rejoined = by_record.agg(F.array_join(in_order, "\n").alias("value"))
-    record = F.regexp_replace("value", r"\r\z", "").alias("record")
-    return counted.where(is_whole).select(record).union(rejoined.select(record)).where(F.col("record") != "")
-
-
-def read_csv_in_splits(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_csv``, with many tasks per file. Every value that holds a quote must itself be quoted."""
-    columns = spark.read.options(**_DIALECT).csv(path).schema.toDDL()
-    parsed = _records(spark, path).select(F.inline(F.array(F.from_csv("record", columns, _DIALECT))))
-    return _with_plain_names(parsed)
-
-
 def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read CSV files with a header, all columns as text and empty values as null.
 
-    Spark reads a file whose values may hold line breaks in one task. A file that would thus hold up the cluster
-    is cut into records by a shuffle instead. If no value holds a line break, ``multiline=False`` saves that.
+    All files must list the same columns in the same order; one that does not is an error. Spark reads a file whose
+    values may hold line breaks in one task. If none does, ``multiline=False`` lets it split a huge file.
     """
-    if multiline:
-        largest, total = spark.read.format("binaryFile").load(path).agg(F.max("length"), F.sum("length")).first()
-        if is_worth_splitting(largest or 0, total or 0, spark.sparkContext.defaultParallelism):
-            return read_csv_in_splits(spark, path)
-    return _with_plain_names(spark.read.options(**_DIALECT, multiLine=multiline).csv(path))
+    return _with_plain_names(spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
