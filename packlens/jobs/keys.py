@@ -10,15 +10,21 @@ from packlens.operators.lines import business_keys, key_file_rows, unseen_lines
 from packlens.operators.rows import count_rows
 from packlens.schemas import BOM_LINES, COMPONENT_COLUMNS, KEY_FILE, LINE_KEY
 from packlens.sources.filesystem import join
-from packlens.sources.parquet_files import group_by_source, read_valid_files, write_parquet, write_per_source
+from packlens.sources.parquet_files import (
+    group_by_source,
+    read_deliveries,
+    read_valid_files,
+    write_parquet,
+    write_per_source,
+)
 from packlens.sources.versions import VersionedDataset
 
 log = logging.getLogger(__name__)
 
 
-def load_valid_lines(spark: SparkSession, lines: str, output: str, read_pages: bool = False) -> DataFrame:
+def load_valid_lines(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Write the rows of all valid line files as one table, and return a report with one row per file."""
-    rows, report = read_valid_files(spark, lines, BOM_LINES, [LINE_KEY, *COMPONENT_COLUMNS], read_pages)
+    rows, report = read_valid_files(spark, lines, BOM_LINES, [LINE_KEY, *COMPONENT_COLUMNS])
     if rows is not None:
         write_parquet(rows, output)
     return report
@@ -28,8 +34,9 @@ def write_key_files(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Write the distinct rows of each delivered file in the same ten key columns, absent ones as null.
 
     The key files go to ``<output>/keys``, and the number of rows in each to the table ``<output>/report``.
+    An unreadable file is an error.
     """
-    delivered = read_valid_files(spark, lines, StructType([*KEY_FILE, BOM_LINES["src_row"]])).required_rows()
+    delivered = read_deliveries(spark, lines, StructType([*KEY_FILE, BOM_LINES["src_row"]]))
     written = write_per_source(group_by_source(key_file_rows(delivered)).drop("src_row"), join(output, "keys"))
     write_parquet(count_rows(written, ["src_file"], "rows_written"), join(output, "report"))
     log.info("The rows written per file are listed in %s", join(output, "report"))

@@ -1,42 +1,28 @@
 """Folders of delivered Parquet files, whose columns drift and some of which are broken."""
 
-import hashlib
 import logging
+import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from packlens.functions.text import percent_decode
 from packlens.operators.rows import conform_columns, union_all
-from packlens.schemas import BOM_LINES, COLUMN_ALIASES, LINE_ORDER, pick
+from packlens.schemas import BOM_LINES, COLUMN_ALIASES, LINE_ORDER
 from packlens.session import ROWS_PER_SALT
 from packlens.sources import filesystem
-from packlens.sources.task_files import open_location
+from packlens.sources.inspection import OK, inspect_footers, inspect_pages
 
 log = logging.getLogger(__name__)
 
 FILE_OPTIONS = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": "true"}
-_FILES_PER_TASK = 200
 # Names that any file system takes for a folder and that Spark does not mistake for one of its own.
 _PLAIN_NAME = r"\A[\w .-]{0,200}[A-Za-z0-9]\z"
-_VERDICT = pa.schema(
-    {
-        "file_name": pa.string(),
-        "uri": pa.string(),
-        "status": pa.string(),
-        "missing_columns": pa.string(),
-        "rows_loaded": pa.int64(),
-        "layout": pa.string(),
-    }
-)
 
 
 def stored_schema(schema: StructType) -> StructType:
@@ -45,10 +31,19 @@ def stored_schema(schema: StructType) -> StructType:
     return StructType([*schema, *aliases])
 
 
-def as_declared(scan: DataFrame, schema: StructType, keep_extra: bool = False) -> DataFrame:
-    """Conform a file scan to a schema. A row that does not say where it comes from gets its file and position."""
+def _name_below(spark: SparkSession, root: str, uri: str) -> Column:
+    """The path of the file in the column ``uri`` from the folder ``root`` on; its name if it is ``root`` itself."""
+    depth = len(re.findall("[^/]+", filesystem.qualify(spark, root)))
+    return percent_decode(F.regexp_replace(uri, rf"\A(?:[^/]+/+){{1,{depth}}}", ""))
+
+
+def as_declared(scan: DataFrame, root: str, schema: StructType, keep_extra: bool = False) -> DataFrame:
+    """Conform a scan of files below ``root`` to a schema.
+
+    A row that does not say where it comes from gets its file's path below ``root`` and its position there.
+    """
     origin = {
-        "src_file": percent_decode("_metadata.file_name"),
+        "src_file": _name_below(scan.sparkSession, root, "_metadata.file_path"),
         "src_path": percent_decode("_metadata.file_path"),
         "src_row": F.col("_metadata.row_index"),
     }
@@ -56,32 +51,53 @@ def as_declared(scan: DataFrame, schema: StructType, keep_extra: bool = False) -
     return conform_columns(scan, schema, keep_extra).withColumns(filled)
 
 
-def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.options(**FILE_OPTIONS).schema(stored_schema(schema)).parquet(path)
-
-
-def _required_files(scan: DataFrame, path: str) -> list[str]:
-    if not (uris := scan.inputFiles()):
+def _list_files(spark: SparkSession, path: str, may_be_empty: bool = False) -> list[str]:
+    uris = spark.read.format("binaryFile").options(**FILE_OPTIONS).load(path).inputFiles()
+    if not uris and not may_be_empty:
         raise FileNotFoundError(f"No Parquet file in {path}")
     return uris
 
 
+def _scan_by_layout(verdicts: DataFrame) -> list[DataFrame]:
+    """One scan for each layout among the sound files, so that a column may have another type in some of them."""
+    layouts = defaultdict(list)
+    for file in verdicts.where(F.col("status") == OK).select("layout", "uri").toLocalIterator():
+        layouts[file.layout].append(filesystem.escape_glob(unquote(file.uri)))
+    return [verdicts.sparkSession.read.parquet(*layouts[layout]) for layout in sorted(layouts)]
+
+
+def _scan_all(spark: SparkSession, path: str, uris: list[str]) -> list[DataFrame]:
+    """Scans that cover every one of the files. A damaged file is an error, here or when its pages are read."""
+    if len(uris) > 1:
+        footers = inspect_footers(spark, uris)
+        damaged = F.min(F.when(F.col("status") != OK, F.col("uri")))
+        damaged, is_mixed = footers.agg(damaged, F.min("layout") != F.max("layout")).first()
+        if damaged:
+            raise ValueError(f"{unquote(damaged)} is not a readable Parquet file")
+        if is_mixed:
+            return _scan_by_layout(footers)
+    return [spark.read.options(**FILE_OPTIONS).parquet(path)]
+
+
 def read_deliveries(spark: SparkSession, path: str, schema: StructType, may_be_empty: bool = False) -> DataFrame:
     """Read all Parquet files below a path as one table of the declared columns; by default there must be one.
 
-    Columns match by name in any case and position. Absent ones are null and undeclared ones are dropped.
+    Columns match by name in any case and position, and are converted from whatever type each file gives them.
+    Absent ones are null and undeclared ones are dropped. An unreadable file is an error.
     """
-    scan = _scan(spark, path, schema)
-    if not may_be_empty:
-        _required_files(scan, path)
-    return as_declared(scan, schema)
+    if not (uris := _list_files(spark, path, may_be_empty)):
+        return read_output(spark, path, schema)
+    return union_all(*(as_declared(scan, path, schema) for scan in _scan_all(spark, path, uris)))
 
 
 def read_all_columns(spark: SparkSession, path: str) -> DataFrame:
-    """Read line files with whatever columns any of them has, which takes a pass over their footers."""
-    origin = pick(BOM_LINES, *LINE_ORDER)
-    _required_files(_scan(spark, path, origin), path)
-    return as_declared(spark.read.options(**FILE_OPTIONS, mergeSchema=True).parquet(path), origin, keep_extra=True)
+    """Like ``read_deliveries`` for line files, with whatever columns any of them has."""
+
+    def conformed(scan: DataFrame) -> DataFrame:
+        present = {*LINE_ORDER, *map(str.lower, scan.columns)}
+        return as_declared(scan, path, StructType([f for f in BOM_LINES if f.name in present]), keep_extra=True)
+
+    return union_all(*map(conformed, _scan_all(spark, path, _list_files(spark, path))))
 
 
 class CheckedFiles(NamedTuple):
@@ -97,52 +113,19 @@ class CheckedFiles(NamedTuple):
         return self.rows
 
 
-def _inspect(uri: str, required: Sequence[str], read_pages: bool) -> dict:
-    """One file's verdict. Files with equal column names and types have the same ``layout``."""
-    verdict = {"uri": uri, "file_name": unquote(uri).rpartition("/")[2], "rows_loaded": 0}
-    source, path = open_location(quote(uri, safe="%/:@"))
-    try:
-        with source.open_input_file(path) as stream:
-            parquet = pq.ParquetFile(stream)
-            rows = sum(map(len, parquet.iter_batches())) if read_pages else parquet.metadata.num_rows
-            columns = {field.name.lower(): str(field.type) for field in parquet.schema_arrow}
-    except (pa.ArrowException, OSError):
-        return {**verdict, "status": "unreadable"}
-    if absent := sorted(name for name in required if not columns.keys() & {name, COLUMN_ALIASES.get(name)}):
-        return {**verdict, "status": "missing_columns", "missing_columns": ",".join(absent)}
-    layout = hashlib.sha256(str(sorted(columns.items())).encode()).hexdigest()
-    return {**verdict, "status": "ok", "rows_loaded": rows, "layout": layout}
-
-
-def _inspect_all(spark: SparkSession, uris: list[str], required: Sequence[str], read_pages: bool) -> pa.Table:
-    """Inspect files on the executors. One short row per file comes back, like the file list of any scan."""
+def read_valid_files(spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = ()) -> CheckedFiles:
+    """Like ``read_deliveries``, but skip and report files that lack a required column or are unreadable.
 
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            verdicts = [_inspect(uri, required, read_pages) for uri in batch["uri"].to_pylist()]
-            yield pa.RecordBatch.from_pylist(verdicts, _VERDICT)
-
-    files = spark.createDataFrame(pa.table({"uri": uris})).repartition(len(uris) // _FILES_PER_TASK + 1)
-    return files.mapInArrow(inspect, from_arrow_schema(_VERDICT)).toArrow()
-
-
-def read_valid_files(
-    spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = (), read_pages: bool = False
-) -> CheckedFiles:
-    """Like ``read_deliveries``, but skip and report files that are unreadable or lack a required column.
-
-    Checking the footers finds cut files; ``read_pages`` also decodes all data. Files are read in groups of
-    equal layout, so that a column may have another type in some of them.
+    A file is unreadable if its footer or any page of a declared column is damaged.
     """
-    verdicts = _inspect_all(spark, _required_files(_scan(spark, path, schema), path), required, read_pages)
-    layouts = defaultdict(list)
-    for file in verdicts.to_pylist():
-        if file["status"] == "ok":
-            layouts[file["layout"]].append(filesystem.escape_glob(unquote(file["uri"])))
-        else:
-            log.warning("Skipping %s: %s %s", file["uri"], file["status"], file["missing_columns"] or "")
-    groups = [as_declared(spark.read.parquet(*paths), schema) for paths in layouts.values()]
-    return CheckedFiles(union_all(*groups) if groups else None, spark.createDataFrame(verdicts.drop_columns("layout")))
+    verdicts = inspect_pages(inspect_footers(spark, _list_files(spark, path), required), stored_schema(schema).names)
+    is_sound = F.col("status") == OK
+    for file in verdicts.where(~is_sound).toLocalIterator():
+        log.warning("Skipping %s: %s %s", file.uri, file.status, file.missing_columns or "")
+    groups = [as_declared(scan, path, schema) for scan in _scan_by_layout(verdicts)]
+    name, loaded = _name_below(spark, path, "uri"), F.when(is_sound, F.col("rows")).otherwise(0)
+    report = verdicts.select(name.alias("file_name"), "uri", "status", "missing_columns", loaded.alias("rows_loaded"))
+    return CheckedFiles(union_all(*groups) if groups else None, report)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
