@@ -24,6 +24,7 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
+_CHECKED_BYTES_AT_ONCE = 1024 * 1024
 
 
 def _archive_members(archive: bytes | None, only: str | None) -> list[tuple[str, bytes]] | None:
@@ -31,9 +32,11 @@ def _archive_members(archive: bytes | None, only: str | None) -> list[tuple[str,
     try:
         with zipfile.ZipFile(io.BytesIO(archive or b"")) as opened:
             for entry in opened.infolist():
-                content = opened.read(entry)  # also for unwanted members, since reading checks them
-                if only in (None, entry.orig_filename) and not entry.orig_filename.endswith("/"):
-                    members[entry.orig_filename] = content
+                with opened.open(entry) as content:
+                    if only in (None, entry.orig_filename) and not entry.orig_filename.endswith("/"):
+                        members[entry.orig_filename] = content.read()
+                    while content.read(_CHECKED_BYTES_AT_ONCE):  # only reading a member shows that it is intact
+                        pass
     except _DAMAGE:
         return None
     return list(members.items())

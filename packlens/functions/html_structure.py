@@ -167,12 +167,13 @@ def stored_sections(stored: Column | str) -> Column:
 
 
 class _Place(NamedTuple):
-    """What surrounds a piece of text: the innermost block, list or table row, table and link."""
+    """What surrounds a piece of text: the innermost block, list or table row, table, table row and link."""
 
     kind: str = "p"
     group_no: int | None = None
     group_kind: str | None = None
     table_no: int = 0
+    row_no: int = 0
     link_no: int = 0
     href: str | None = None
 
@@ -181,7 +182,8 @@ class _Place(NamedTuple):
         if name in _BLOCK_KINDS:
             return self._replace(kind=name)
         if name in _GROUPS:
-            return self._replace(group_no=sum(started[group] for group in _GROUPS), group_kind=name)
+            row_no = started[name] if name == "tr" else self.row_no
+            return self._replace(group_no=sum(started[group] for group in _GROUPS), group_kind=name, row_no=row_no)
         if name == "table":
             return self._replace(table_no=started[name])
         if name == "a":
@@ -196,13 +198,14 @@ def _attribute(tag: str, name: str) -> str | None:
 
 def _blocks(html: str | None) -> list[tuple]:
     found, places = [], [_Place()]
-    started, items_per_group = Counter(), Counter()
+    started, items_per_group, cells_per_row = Counter(), Counter(), Counter()
 
     def begin_block(kind: str) -> list[tuple]:
         """Add a block at the current place, and return its list of pieces for the caller to fill."""
         place, new_pieces = places[-1], []
-        numbers = place.table_no, items_per_group[place.group_no], started["img"]
-        found.append((kind, place.group_no, place.group_kind, *numbers, new_pieces))
+        in_group = place.group_no, place.group_kind, items_per_group[place.group_no]
+        in_table = place.table_no, place.row_no, cells_per_row[place.row_no]
+        found.append((kind, *in_group, *in_table, started["img"], new_pieces))
         return new_pieces
 
     pieces = None
@@ -214,8 +217,9 @@ def _blocks(html: str | None) -> list[tuple]:
             places.append(places[-1].inside(value, source, started))
             if value in ITEMS:
                 items_per_group[places[-1].group_no] += 1
+                cells_per_row[places[-1].row_no] += value in CELLS
             elif value == "img":
-                begin_block("img").append((_attribute(source, "alt") or "", 0, None))
+                begin_block("img").append((_attribute(source, "alt") or "", places[-1].link_no, places[-1].href))
             elif value == "br":
                 kind, value = _TEXT, " "
         elif kind == _CLOSE:
@@ -231,10 +235,11 @@ def blocks(html: Column | str) -> Column:
     """The body's headings, paragraphs, list items, table cells and images in reading order.
 
     ``group_no`` identifies the list or table row around a block and ``item_no`` its place in there.
+    ``row_no`` and ``cell_no`` give its table row and cell even from inside a list, or are 0.
     ``pieces`` holds its text cut at tags, with the link that each piece belongs to.
     """
     scanned = """array<struct<
-        kind:string, group_no:int, group_kind:string, table_no:int, item_no:int, figure_no:int,
+        kind:string, group_no:int, group_kind:string, item_no:int, table_no:int, row_no:int, cell_no:int, figure_no:int,
         pieces:array<struct<text:string, link_no:int, href:string>>>>"""
 
     def completed(block: Column, index: Column) -> Column:

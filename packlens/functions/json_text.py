@@ -20,9 +20,18 @@ def parse_json(text: Column, schema: str) -> Column:
     return F.from_json(one_value, schema, _STRICT)
 
 
+def parse_each(elements: Column, schema: str) -> Column:
+    """Parse the elements of a list that was read as ``array<string>``. One of another shape has null fields."""
+    return F.transform(elements, lambda element: F.from_json(element, schema, _STRICT))
+
+
 def parse_json_array(text: Column, element_schema: str) -> Column:
-    """Like ``parse_json`` for an array. A lone object, which Spark would wrap in one, gives null."""
-    return parse_json(bind(text, lambda bound: F.when(bound.rlike(r"\A\s*\["), bound)), f"array<{element_schema}>")
+    """Like ``parse_json`` for an array of records. A lone object, which Spark would wrap in one, gives null.
+
+    Each element is parsed by itself, because Spark gives up on a whole list if one element is not a record.
+    """
+    elements = parse_json(bind(text, lambda bound: F.when(bound.rlike(r"\A\s*\["), bound)), "array<string>")
+    return parse_each(elements, element_schema)
 
 
 def to_json(value: Column | str) -> Column:

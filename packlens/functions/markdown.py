@@ -41,14 +41,16 @@ def _inline(block: Column, warning_words: Sequence[str]) -> Column:
     plain = block["block_text"]
     links = split_runs(block["pieces"], lambda previous, piece: previous["link_no"] == piece["link_no"])
     caption = F.when(plain == "", "").otherwise(concat_text(": ", plain))
+    figure = block["pieces"][0].withField("text", concat_text("[Figure ", block["figure_no"], caption, "]"))
+    item_no = F.greatest(block["item_no"], F.lit(1))
     text = (
-        F.when(block["kind"] == "img", concat_text("[Figure ", block["figure_no"], caption, "]"))
+        F.when(block["kind"] == "img", _linked(F.array(figure)))
         .when(F.array_max(block["pieces"]["link_no"]) == 0, plain)
         .otherwise(collapse_spaces(F.array_join(F.transform(links, _linked), "")))
     )
     marker = (
         F.when(block["kind"].isin(*HEADINGS), F.repeat(F.lit("#"), F.substring(block["kind"], 2, 1).cast("int")))
-        .when((block["kind"] == "li") & (block["group_kind"] == "ol"), concat_text(_item_no(block), "."))
+        .when((block["kind"] == "li") & (block["group_kind"] == "ol"), concat_text(item_no, "."))
         .when(block["kind"] == "li", "-")
     )
     bold = F.when(is_warning(block, warning_words), "**").otherwise("")
@@ -56,34 +58,33 @@ def _inline(block: Column, warning_words: Sequence[str]) -> Column:
     return F.concat_ws(" ", marker, F.concat(bold, F.regexp_replace(text, "<(?=[A-Za-z/!?])", r"\\<"), bold))
 
 
-def _item_no(block: Column) -> Column:
-    return F.greatest(block["item_no"], F.lit(1))
+def _cell_no(block: Column) -> Column:
+    return F.greatest(block["cell_no"], F.lit(1))
 
 
 def _is_in_table(block: Column) -> Column:
-    in_row = block["group_kind"].eqNullSafe("tr") & block["kind"].isin("p", "img")
-    return block["kind"].isin(*CELLS) | in_row
+    return block["kind"].isin(*CELLS) | (block["row_no"] > 0)
 
 
 def _table_row(blocks: Column, width: Column) -> Column:
     """One line of cells. Empty cells have no block but keep their place, so values stay under their heading."""
 
     def cell(previous: Column, block: Column) -> Column:
-        borders = _item_no(block) - F.when(previous.isNull(), 0).otherwise(_item_no(previous))
+        borders = _cell_no(block) - F.when(previous.isNull(), 0).otherwise(_cell_no(previous))
         return concat_text(F.repeat(F.lit("| "), borders), replace_each(block["markdown"], {"|": r"\|"}), " ")
 
-    empty_cells = F.repeat(F.lit(" |"), width - _item_no(F.element_at(blocks, -1)))
+    empty_cells = F.repeat(F.lit(" |"), width - _cell_no(F.element_at(blocks, -1)))
     return concat_text(F.array_join(with_previous(blocks, cell), ""), "|", empty_cells)
 
 
 def _table(blocks: Column) -> Column:
-    rows = split_runs(blocks, lambda previous, block: previous["group_no"].eqNullSafe(block["group_no"]))
+    rows = split_runs(blocks, lambda previous, block: previous["row_no"] == block["row_no"])
 
     def lines(width: Column) -> Column:
         rule = concat_text("|", F.repeat(F.lit(" --- |"), width))
         return F.transform(rows, lambda row, index: F.concat_ws("\n", _table_row(row, width), F.when(index == 0, rule)))
 
-    return F.array_join(bind(F.array_max(F.transform(blocks, _item_no)), lines), "\n")
+    return F.array_join(bind(F.array_max(F.transform(blocks, _cell_no)), lines), "\n")
 
 
 def _stay_together(previous: Column, block: Column) -> Column:

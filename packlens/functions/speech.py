@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from packlens.functions.archives import archive_text
 from packlens.functions.arrays import bind, count_at_most
-from packlens.functions.json_text import parse_json, parse_json_array
+from packlens.functions.json_text import parse_each, parse_json, parse_json_array
 
 # Members of a synthesis result archive.
 AUDIO_MEMBER = "0001.mp3"
@@ -17,8 +17,7 @@ PLAIN_TEXT, SSML = "PlainText", "SSML"
 OUTPUT_FORMAT = "audio-24khz-160kbitrate-mono-mp3"
 TIME_TO_LIVE_HOURS = 168
 
-_RECOGNISED_WORDS = """
-    NBest array<struct<Words:array<struct<Word:string, Offset:bigint, OffsetInTicks:bigint, Duration:bigint>>>>"""
+_WORD = "struct<Word:string, Offset:bigint, OffsetInTicks:bigint, Duration:bigint>"
 _BOUNDARY = "struct<Text:string, AudioOffset:bigint, Duration:bigint>"
 _POLL_RESPONSE = """
     id string, status string, outputs struct<result:string>,
@@ -31,7 +30,10 @@ def transcript(result_json: Column) -> Column:
 
 
 def recognised_words(result_json: Column) -> Column:
-    """The words of a recognition result's first hypothesis, with their times in ticks."""
+    """The words of a recognition result's first hypothesis, with their times in ticks.
+
+    An element that is not a record keeps its place as a word of nulls.
+    """
 
     def timed(word: Column, index: Column) -> Column:
         offset = F.coalesce(word["Offset"], word["OffsetInTicks"])
@@ -42,7 +44,13 @@ def recognised_words(result_json: Column) -> Column:
             F.try_add(offset, word["Duration"]).alias("end_ticks"),
         )
 
-    return F.transform(F.get(parse_json(result_json, _RECOGNISED_WORDS)["NBest"], 0)["Words"], timed)
+    def first_hypothesis(schema: str) -> Column:
+        return F.get(parse_json(result_json, f"NBest array<{schema}>")["NBest"], 0)
+
+    # Spark gives up on a whole list if one element has another shape. Only then are the elements parsed one by one.
+    at_once = first_hypothesis(f"struct<Words:array<{_WORD}>>")["Words"]
+    one_by_one = parse_each(parse_json(first_hypothesis("string"), "Words array<string>")["Words"], _WORD)
+    return F.transform(F.coalesce(at_once, one_by_one), timed)
 
 
 def last_heard_offsets(forms: Column, words: Column) -> Column:

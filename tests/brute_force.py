@@ -249,7 +249,8 @@ def timings(archive, name):
         entries = loads((members(archive) or {}).get(name, b"").decode("utf-8-sig"))
     except UnicodeDecodeError:
         return []
-    if not isinstance(entries, list) or not all(isinstance(entry, dict) for entry in entries):
+    if not isinstance(entries, list):
         return []
+    entries = [entry if isinstance(entry, dict) else {} for entry in entries]
     fields = [(entry.get("Text"), entry.get("AudioOffset"), entry.get("Duration")) for entry in entries]
     return [(text, start, None if None in (start, length) else start + length) for text, start, length in fields]

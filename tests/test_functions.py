@@ -12,7 +12,7 @@ from packlens.functions.codes import type_category, unit_group
 from packlens.functions.descriptions import bigrams, clean_description, content_terms
 from packlens.functions.edit_distance import word_edits
 from packlens.functions.html_structure import blocks, sections, text_nodes
-from packlens.functions.json_text import parse_json
+from packlens.functions.json_text import parse_json, parse_json_array
 from packlens.functions.markdown import render_markdown
 from packlens.functions.paragraphs import paragraphs
 from packlens.functions.search import claim_phrases, follow_words, match_cues
@@ -86,6 +86,11 @@ def test_json_must_be_one_whole_value(check):
     check(lambda text: parse_json(text, "a int")["a"], cases)
 
 
+def test_an_element_of_another_shape_spoils_only_itself(check):
+    cases = {'[{"a": 1}, 5, "x", null, [], {"a": 2}]': [1, None, None, None, None, 2], '{"a": 1}': None, "[{": None}
+    check(lambda text: parse_json_array(text, "struct<a:int>")["a"], cases)
+
+
 def test_a_third_line_break_spoils_the_next_subtitle_block(check):
     block = "1\r\n00:00:01,000 --> 00:00:02,000\r\ntwo\r\nlines"
     cases = {f"\ufeff{block}\r\n\r\n{block}": ["two lines"] * 2, f"{block}\n\n\n{block}": ["two lines"], " ": None}
@@ -122,6 +127,15 @@ def test_markdown_layout(check):
     check(lambda value: render_markdown(blocks(value)), {html: "\n".join(lines)})
 
 
+def test_markdown_keeps_a_row_on_one_line_and_an_image_in_its_link(check):
+    row = "<tr><td><h3>Dose</h3></td><td><ul><li>one</li><li>two</li></ul> daily</td><td>end</td></tr>"
+    cases = {
+        f"<table>{row}</table>": "| ### Dose | - one - two daily | end |\n| --- | --- | --- |",
+        '<a href="big.png"><img alt="Cap"></a>': "[[Figure 1: Cap]](big.png)",
+    }
+    check(lambda value: render_markdown(blocks(value)), cases)
+
+
 def test_a_cue_needs_three_fifths_of_the_words(check):
     cue_texts = F.lit(["none", "a b c", "abcd", "A B C", "abc"])
     cases = {"a b c x y": ([2, 3], 3), "a b c d w x y z": ([], 0), "d d x": ([3], 1), "": ([1, 2], 5)}

@@ -124,4 +124,4 @@ def test_an_archive_is_opened_and_parsed_once(spark, sample_dir):
     archives, leaflets = read_tables(spark, sample_dir, "synthesis_archives", "leaflets")
     assert plan_of(list_members(archives).where("readable")).count("EvalPython") == 1
     with settings(spark, {"spark.sql.debug.maxToStringFields": 100}):
-        assert plan_of(spoken_word_spans(archives, leaflets)).count("from_json") == 1
+        assert plan_of(spoken_word_spans(archives, leaflets)).count("from_json(ArrayType") == 1
