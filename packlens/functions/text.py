@@ -11,6 +11,12 @@ WHITE_SPACE = (
 # Regular-expression classes; both can stand inside square brackets.
 SPACE = r"\p{IsWhite_Space}"
 WORD_CHARACTERS = r"\p{L}\p{N}_"
+# Letters such as the micro sign and the final sigma, which meet their other lower-case spelling only in upper case.
+_CASE_VARIANTS = {"İ": "i"} | {
+    letter: letter.upper().lower()
+    for letter in map(chr, range(0x2000))
+    if len(letter.upper()) == 1 and letter.upper().lower() != letter.lower()
+}
 
 
 def trim(text: Column | str) -> Column:
@@ -63,6 +69,12 @@ def lookup_key(text: Column | str) -> Column:
     return F.nullif(F.upper(trim(text)), F.lit(""))
 
 
+def fold_case(text: Column | str) -> Column:
+    """The form in which texts are equal if they differ only in case, character for character, as in ``(?iu)``."""
+    # Lower-casing a capital sigma depends on its neighbours, so it is done here.
+    return F.lower(F.translate(text, "".join([*_CASE_VARIANTS, "Σ"]), "".join([*_CASE_VARIANTS.values(), "σ"])))
+
+
 def replace_each(text: Column | str, replacements: dict[str, str]) -> Column:
     """Apply literal replacements one after the other."""
     for old, new in replacements.items():

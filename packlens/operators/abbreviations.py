@@ -1,35 +1,63 @@
 """Replaces whole-word abbreviations by their long forms, in one pass from left to right.
 
-Where several abbreviations match at one place, the one listed first wins. Long forms are not expanded again.
+Case is ignored character for character, so ``ß`` does not match ``SS``. Where several abbreviations match at one
+place, the one listed first wins. Long forms are not expanded again.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from packlens.functions.arrays import bind, string_map
-from packlens.functions.text import WORD_CHARACTERS, find_all
-from packlens.operators.rows import last_per_key
-from packlens.operators.skew import salted_join
+from packlens.functions.arrays import bind, string_map, with_previous
+from packlens.functions.text import SPACE, WORD_CHARACTERS, find_all, fold_case
+from packlens.operators.rows import last_per_key, named
+from packlens.operators.skew import fits_broadcast, lookup_join, salted_join
 from packlens.session import MAX_INLINE_ABBREVIATIONS
+from packlens.sources.scratch import materialize
 
 # Java looks behind by whole code points only in a pattern that holds a supplementary character, like this letter.
 _WORD = f"[{WORD_CHARACTERS}\U00010000]"
+_WORD_OR_MARK = rf"[{_WORD}\p{{M}}]"
 _PIECE = f"(?s){_WORD}+|."
+_LINK = f"(?<![^{SPACE}])[^{SPACE}]*://[^{SPACE}]*"
 _NO_MATCH = "(?!)"
 
 
+class GlossaryEntry(NamedTuple):
+    """An abbreviation in the texts of one language."""
+
+    lang: str
+    short_form: str
+    long_form: str
+
+
 def resolve_abbreviations(sheet: DataFrame) -> DataFrame:
     """One row per lower-case ``short_form``, with the ``rank`` of its first row and the ``long_form`` of its last."""
     entries = sheet.select(
         "map_row",
         F.nullif(F.lower("abbreviation_list"), F.lit("")).alias("short_form"),
+        F.col("abbreviation_list").alias("spelling"),
         F.col("abbreviation_expension").alias("long_form"),
     )
-    return last_per_key(entries.dropna(), ["short_form"], ["map_row"], ["long_form"], rank=F.min("map_row"))
+    return last_per_key(entries.dropna(), ["short_form"], ["map_row"], ["spelling", "long_form"], rank=F.min("map_row"))
+
+
+def _forms(entries: DataFrame, loose_ends: bool) -> DataFrame:
+    """Each entry's case-folded ``form``, and whether a word character must or must not stand before and after it.
+
+    Lower-casing turns ``İ`` into two characters, so an entry with that letter has two forms.
+    """
+    neighbours = {
+        name: F.lit(False) if loose_ends else ~F.col("form").rlike(edge)
+        for name, edge in (("word_before", rf"\A{_WORD}"), ("word_after", rf"{_WORD}\z"))
+    }
+    forms = F.array_distinct(F.array(fold_case("short_form"), fold_case("spelling")))
+    return entries.withColumn("form", F.explode(forms)).withColumns(neighbours)
 
 
 def with_expansion(rows: DataFrame, sheet: DataFrame, column: str, loose_ends: bool = False) -> DataFrame:
@@ -38,35 +66,70 @@ def with_expansion(rows: DataFrame, sheet: DataFrame, column: str, loose_ends: b
     Both ends of a match must be word boundaries, so ``sln.`` matches only before a letter or digit. With
     ``loose_ends`` an abbreviation instead matches wherever no word character touches it.
 
-    A short list becomes one regular expression. A longer one is joined to the texts and gives the same result.
+    A short list becomes one regular expression, and a longer one is joined to the texts. Both match the same forms.
     """
-    # Whether a word character must (true) or must not (false) stand before and after a match.
-    neighbours = {
-        name: F.lit(False) if loose_ends else ~F.col("short_form").rlike(edge)
-        for name, edge in (("word_before", rf"\A{_WORD}"), ("word_after", rf"{_WORD}\z"))
-    }
-    entries = resolve_abbreviations(sheet).withColumns(neighbours)
+    forms = _forms(resolve_abbreviations(sheet), loose_ends)
     limit = MAX_INLINE_ABBREVIATIONS.get(rows.sparkSession)
-    listed = entries.orderBy("rank").limit(limit + 1).collect()
+    listed = forms.orderBy("rank").limit(limit + 1).collect()
     if len(listed) <= limit:
         expanded = rows.withColumn("_expansion", _expand_by_pattern(F.col(column), listed))
     else:
-        expansions = _expand_by_join(rows.select(column).dropna().distinct(), column, entries)
+        found = _with_occurrences(rows.select(column).dropna().distinct(), column, forms)
+        expansions = found.select(column, _replace(F.col("pieces"), _chosen(F.col("occurrences"))).alias("_expansion"))
         expanded = salted_join(rows, expansions, [column], "left", rows.columns)
     return expanded.select(*rows.columns, "_expansion.*")
 
 
+def with_glossary_terms(rows: DataFrame, glossary: Sequence[GlossaryEntry], column: str) -> DataFrame:
+    """Like ``with_expansion`` with loose ends for running text, using the entries of each row's own ``lang``.
+
+    A combining mark counts as part of its word, and links stay intact.
+    """
+    listed = pa.table([[entry[field] for entry in glossary] for field in range(3)], GlossaryEntry._fields)
+    entries = rows.sparkSession.createDataFrame(listed, "lang string, short_form string, long_form string")
+    usable = entries.dropna().where("short_form != ''").withColumn("spelling", F.col("short_form"))
+    by_language = defaultdict(list)
+    for form in _forms(usable, loose_ends=True).collect():
+        by_language[form.lang].append(form)
+    expansion = _expansion(F.array(column), F.lit(0))
+    for language, forms in by_language.items():
+        in_language = _expand_by_pattern(F.col(column), forms, _WORD_OR_MARK, protected=_LINK)
+        expansion = F.when(F.col("lang") == language, in_language).otherwise(expansion)
+    return rows.withColumn("_expansion", expansion).select(*rows.columns, "_expansion.*")
+
+
+def audit_abbreviations(texts: DataFrame, sheet: DataFrame, column: str, weight: str) -> DataFrame:
+    """For each abbreviation, the weight of the distinct texts in which it is expanded, and of those where it is missed.
+
+    It is missed where no word character touches it and yet it stays, because an earlier entry took its place or
+    because it ends in a full stop.
+    """
+    entries = materialize(resolve_abbreviations(sheet))
+    found = _with_occurrences(texts, column, _forms(entries, loose_ends=False))
+    found = found.withColumn("chosen", _chosen(F.col("occurrences")))
+    missed = F.array_except(F.filter("occurrences", lambda occurrence: occurrence["is_free"]), "chosen")
+    outcomes = {"expanded_lines": F.col("chosen"), "missed_lines": missed}
+    totals = (
+        found.select(weight, F.posexplode(F.array(*outcomes.values())).alias("outcome", "listed"))
+        .select(weight, "outcome", F.explode(F.array_distinct("listed.short_form")).alias("short_form"))
+        .groupBy("short_form")
+        .agg(*(F.sum(F.when(F.col("outcome") == n, F.col(weight))).alias(name) for n, name in enumerate(outcomes)))
+    )
+    audited = entries.join(totals, "short_form", "left").fillna(0, list(outcomes))
+    return audited.select(F.col("short_form").alias("abbreviation"), "long_form", *outcomes)
+
+
 def _expansion(parts: Column, replacements: Column) -> Column:
     return F.struct(F.array_join(parts, "").alias("expanded_text"), replacements.alias("replacements"))
 
 
-def _pattern(entries: list[Row]) -> str:
-    """A regular expression for all entries. Grouping them by their first character spares most attempts."""
+def _pattern(forms: list[Row], word: str) -> str:
+    """A regular expression for all forms. Grouping them by their first character spares most attempts."""
     groups = defaultdict(lambda: defaultdict(list))
-    for entry in entries:
-        before = f"(?<={_WORD})" if entry.word_before else f"(?<!{_WORD})"
-        after = f"(?={_WORD})" if entry.word_after else f"(?!{_WORD})"
-        groups[before][re.escape(entry.short_form[0])].append(re.escape(entry.short_form[1:]) + after)
+    for entry in forms:
+        before = f"(?<={word})" if entry.word_before else f"(?<!{word})"
+        after = f"(?={word})" if entry.word_after else f"(?!{word})"
+        groups[before][_literal(entry.form[0])].append(_literal(entry.form[1:]) + after)
 
     def any_of(alternatives: Iterable[str]) -> str:
         return f"(?:{'|'.join(alternatives) or _NO_MATCH})"
@@ -77,76 +140,85 @@ def _pattern(entries: list[Row]) -> str:
     )
 
 
-def _expand_by_pattern(text: Column, entries: list[Row]) -> Column:
-    pattern = f"(?iu:{_pattern(entries)})"
-    # Some letters, such as the micro sign, meet their other spellings only in upper case.
-    by_lower = string_map({entry.short_form: entry.long_form for entry in entries})
-    by_upper = string_map({entry.short_form.upper(): entry.long_form for entry in reversed(entries)})
+def _literal(text: str) -> str:
+    """Java does not match a lone ``ß`` with its capital, since upper-casing it gives another."""
+    return re.escape(text).replace("ß", "[ßẞ]")
+
+
+def _expand_by_pattern(text: Column, forms: list[Row], word: str = _WORD, protected: str | None = None) -> Column:
+    """``forms`` are in listed order. Nothing is replaced within a match of the pattern ``protected``."""
+    pattern = "|".join(filter(None, [protected, f"(?iu:{_pattern(forms, word)})"]))
+    long_forms = string_map({entry.form: entry.long_form for entry in reversed(forms)})
+
+    def look_up(match: Column) -> Column:
+        return F.struct(match.alias("found"), F.try_element_at(long_forms, fold_case(match)).alias("long_form"))
 
     def followed_by_long_form(gap: Column, match: Column) -> Column:
-        long_forms = F.try_element_at(by_lower, F.lower(match)), F.try_element_at(by_upper, F.upper(match))
-        return F.concat(gap, F.coalesce(*long_forms, match, F.lit("")))
+        return F.concat(gap, F.coalesce(match["long_form"], match["found"], F.lit("")))
 
     def expand(matches: Column) -> Column:
         # ``split`` would give the same gaps, but it compiles its pattern anew for every row.
         between = F.regexp_extract_all(text, F.lit(rf"(?s)(.*?)(?:{pattern}|\z)"), 1)
         gaps = F.when(F.size(matches) == 0, F.array(text)).otherwise(between)
-        return _expansion(F.zip_with(gaps, matches, followed_by_long_form), F.array_size(matches))
+        replacements = F.array_size(F.array_compact(matches["long_form"]))
+        return _expansion(F.zip_with(gaps, matches, followed_by_long_form), replacements)
 
-    return bind(find_all(text, pattern), expand)
+    return bind(F.transform(find_all(text, pattern), look_up), expand)
 
 
-def _expand_by_join(texts: DataFrame, column: str, entries: DataFrame) -> DataFrame:
-    """Cut texts and abbreviations into words and single other characters, and join them on their first piece."""
-    cut = texts.select(column, F.sha2(column, 256).alias("text_id"), find_all(column, _PIECE).alias("pieces"))
-    expansion = _replace_matches(F.col("pieces"), F.coalesce("matches", F.array()))
-    return cut.join(_find_matches(cut, entries), "text_id", "left").select(column, expansion.alias("_expansion"))
+def _with_occurrences(texts: DataFrame, column: str, forms: DataFrame) -> DataFrame:
+    """Add each distinct text's ``pieces``, and all ``occurrences`` of forms among them, by place and then rank.
 
-
-def _find_matches(cut: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each text's ``matches`` in order: the winning entry at every place, even where two of them overlap."""
-    forms = entries.withColumn("form", find_all(F.upper("short_form"), _PIECE))
-    longest = forms.agg(F.max(F.size("form"))).first()[0]
-    place = F.col("place")
+    Texts and forms are cut into words and single other characters, and joined on their first piece. An occurrence
+    ``is_allowed`` if it has the neighbours that its form asks for, and ``is_free`` if neither is a word character.
+    """
+    forms = materialize(forms.withColumn("form_pieces", find_all("form", _PIECE)))
+    longest = forms.agg(F.max(F.size("form_pieces"))).first()[0] or 0
+    cut = texts.withColumns({"text_id": F.sha2(column, 256), "pieces": find_all(column, _PIECE)})
+    place, length = F.col("place"), F.size("form_pieces")
     places = cut.select("text_id", "pieces", F.posexplode("pieces").alias("place", "piece")).select(
         "text_id",
         "place",
-        F.upper("piece").alias("head"),
+        fold_case("piece").alias("head"),
         F.get("pieces", place - 1).alias("before"),
         F.slice("pieces", place + 1, longest + 1).alias("ahead"),
     )
-
-    def is_word(piece: Column) -> Column:
-        return F.coalesce(piece.rlike(_WORD), F.lit(False))
-
-    length = F.size("form")
-    winner = F.min_by(F.struct("place", (place + length).alias("end"), "long_form"), "rank")
-    return (
-        salted_join(places, forms.withColumn("head", F.get("form", 0)), ["head"], "inner", ["text_id"])
-        .where(F.upper(F.array_join(F.slice("ahead", 1, length), "")) == F.upper("short_form"))
-        .where(is_word(F.col("before")) == F.col("word_before"))
-        .where(is_word(F.get("ahead", length)) == F.col("word_after"))
-        .groupBy("text_id", "place")
-        .agg(winner.alias("match"))
+    before, after = (piece.rlike(_WORD).eqNullSafe(True) for piece in (F.col("before"), F.get("ahead", length)))
+    facts = {
+        "end": place + length,
+        "is_allowed": (before == F.col("word_before")) & (after == F.col("word_after")),
+        "is_free": ~before & ~after,
+    }
+    occurrence = F.struct("place", "rank", "short_form", "long_form", *named(facts))
+    found = (
+        lookup_join(places, forms.withColumn("head", F.get("form_pieces", 0)), "head", "inner", fits_broadcast(forms))
+        .where(fold_case(F.array_join(F.slice("ahead", 1, length), "")) == F.col("form"))
         .groupBy("text_id")
-        .agg(F.sort_array(F.collect_list("match")).alias("matches"))
+        .agg(F.sort_array(F.collect_list(occurrence)).alias("occurrences"))
     )
+    return cut.join(found, "text_id", "left").withColumn("occurrences", F.coalesce("occurrences", F.array()))
 
 
-def _replace_matches(pieces: Column, matches: Column) -> Column:
-    """Go through a text's matches from left to right, skipping those that begin inside the last one."""
+def _chosen(occurrences: Column) -> Column:
+    """The allowed occurrences that do not begin inside the one chosen before."""
 
-    def between(start: Column, end: Column) -> Column:
-        return F.array_join(F.slice(pieces, start + 1, end - start), "")
+    def choose(chosen: Column, occurrence: Column) -> Column:
+        is_clear = occurrence["place"] >= F.coalesce(F.try_element_at(chosen, F.lit(-1))["end"], F.lit(0))
+        return F.when(occurrence["is_allowed"] & is_clear, F.array_append(chosen, occurrence)).otherwise(chosen)
 
-    def progress(parts: Column, end: Column) -> Column:
-        return F.struct(parts.cast("array<string>").alias("parts"), end.alias("end"))
+    return F.aggregate(occurrences, F.slice(occurrences, 1, 0), choose)
 
-    def replace(done: Column, match: Column) -> Column:
-        parts = F.concat(done["parts"], F.array(F.concat(between(done["end"], match["place"]), match["long_form"])))
-        return F.when(match["place"] >= done["end"], progress(parts, match["end"])).otherwise(done)
 
-    def finish(done: Column) -> Column:
-        return _expansion(F.array_append(done["parts"], between(done["end"], F.size(pieces))), F.size(done["parts"]))
+def _replace(pieces: Column, chosen: Column) -> Column:
+    def text_after(previous: Column, end: Column) -> Column:
+        start = F.coalesce(previous["end"], F.lit(0))
+        return F.array_join(F.slice(pieces, start + 1, end - start), "")
+
+    def with_gap(previous: Column, match: Column) -> Column:
+        return F.concat(text_after(previous, match["place"]), match["long_form"])
+
+    def expand(matches: Column) -> Column:
+        rest = text_after(F.try_element_at(matches, F.lit(-1)), F.size(pieces))
+        return _expansion(F.array_append(with_previous(matches, with_gap), rest), F.size(matches))
 
-    return F.aggregate(matches, progress(F.array(), F.lit(0)), replace, finish)
+    return bind(chosen, expand)

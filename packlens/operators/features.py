@@ -1,6 +1,7 @@
 """The four features that the models read: cleaned text, raw length, unit group and type category."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +23,32 @@ from packlens.schemas import (
 from packlens.sources.scratch import materialize
 
 
+@dataclass(frozen=True)
+class TextRules:
+    """How descriptions are prepared. A model must score with the rules that it was trained with.
+
+    ``loose_ends`` also expands abbreviations that end in a full stop, as in ``inj. vial``. ``whole_word_market``
+    removes the market marker only where it is a word of its own.
+    """
+
+    loose_ends: bool = False
+    whole_word_market: bool = False
+
+
+STANDARD_RULES = TextRules()
+
+
 def distinct_descriptions(lines: DataFrame) -> DataFrame:
     """Each description once, with its ``line_count``."""
     return count_rows(lines.where(F.isnotnull(DESCRIPTION)), [DESCRIPTION], "line_count")
 
 
-def with_clean_text(rows: DataFrame, abbreviations: DataFrame, column: str, name: str) -> DataFrame:
+def with_clean_text(
+    rows: DataFrame, abbreviations: DataFrame, column: str, name: str, rules: TextRules = STANDARD_RULES
+) -> DataFrame:
     """Add a text column as the models read it, expanded and then cleaned, under the given name."""
-    expanded = with_expansion(rows, abbreviations, column)
-    return expanded.select(*rows.columns, clean_description("expanded_text").alias(name))
+    expanded = with_expansion(rows, abbreviations, column, rules.loose_ends)
+    return expanded.select(*rows.columns, clean_description("expanded_text", rules.whole_word_market).alias(name))
 
 
 def with_clean_texts(rows: DataFrame, abbreviations: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,14 +68,16 @@ def distinct_clean_texts(lines: DataFrame, abbreviations: DataFrame) -> DataFram
     return cleaned.groupBy("clean_text").agg(F.sum("line_count").alias("line_count"))
 
 
-def with_features(components: DataFrame, abbreviations: DataFrame, where: Column | None = None) -> DataFrame:
+def with_features(
+    components: DataFrame, abbreviations: DataFrame, rules: TextRules = STANDARD_RULES, where: Column | None = None
+) -> DataFrame:
     """Add the four features. Rows outside ``where`` skip the text work and get nulls."""
 
     def wanted(value: Column) -> Column:
         return value if where is None else F.when(where, value)
 
     texts = components.withColumn("_text", wanted(F.col(DESCRIPTION)))
-    return with_clean_text(texts, abbreviations, "_text", CLEAN_DESCRIPTION).select(
+    return with_clean_text(texts, abbreviations, "_text", CLEAN_DESCRIPTION, rules).select(
         *components.columns,
         CLEAN_DESCRIPTION,
         F.length("_text").alias(DESCRIPTION_LENGTH),
@@ -66,6 +86,6 @@ def with_features(components: DataFrame, abbreviations: DataFrame, where: Column
     )
 
 
-def with_needed_features(mapped_components: DataFrame, abbreviations: DataFrame) -> DataFrame:
+def with_needed_features(mapped: DataFrame, abbreviations: DataFrame, rules: TextRules = STANDARD_RULES) -> DataFrame:
     """Add the features to the components that the dictionary left unlabelled at either level."""
-    return with_features(mapped_components, abbreviations, F.col("needs_model"))
+    return with_features(mapped, abbreviations, rules, F.col("needs_model"))

@@ -10,8 +10,19 @@ from packlens.functions.html_structure import CELLS, HEADINGS, blocks, text_node
 from packlens.functions.markdown import WARNING_WORDS, is_warning, render_markdown
 from packlens.functions.paragraphs import PAGE_FURNITURE, paragraphs
 from packlens.functions.ssml import render_ssml
+from packlens.operators.abbreviations import GlossaryEntry, with_glossary_terms
 from packlens.operators.rows import unnest, where_present
 
+# Abbreviations that a voice would otherwise spell out or mispronounce.
+GLOSSARY = (
+    GlossaryEntry("en-GB", "TBD", "To Be Determined"),
+    GlossaryEntry("en-GB", "inj.", "injection"),
+    GlossaryEntry("en-GB", "soln.", "solution"),
+    GlossaryEntry("en-GB", "mg", "milligrams"),
+    GlossaryEntry("en-GB", "ml", "millilitres"),
+    GlossaryEntry("en-GB", "cm²", "square centimetres"),
+)
+
 
 def list_text_nodes(leaflets: DataFrame) -> DataFrame:
     """One row per text node of a page body, with its offsets in the page text."""
@@ -23,10 +34,18 @@ def list_blocks(leaflets: DataFrame) -> DataFrame:
     return unnest(leaflets, ["doc_id"], blocks("html")).select("doc_id", "block_no", "kind", "group_no", "block_text")
 
 
-def list_paragraphs(leaflets: DataFrame, furniture: Sequence[str] = PAGE_FURNITURE) -> DataFrame:
+def list_paragraphs(
+    leaflets: DataFrame, furniture: Sequence[str] = PAGE_FURNITURE, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """One row per paragraph of the printed text, without the lines that match a ``furniture`` pattern."""
-    numbered = leaflets.select("doc_id", F.posexplode(paragraphs("plain_text", furniture)))
-    return numbered.select("doc_id", (F.col("pos") + 1).alias("paragraph_no"), F.col("col").alias("paragraph"))
+    numbered = leaflets.select(*keep, F.posexplode(paragraphs("plain_text", furniture)))
+    return numbered.select(*keep, (F.col("pos") + 1).alias("paragraph_no"), F.col("col").alias("paragraph"))
+
+
+def standard_paragraphs(leaflets: DataFrame, glossary: Sequence[GlossaryEntry] = GLOSSARY) -> DataFrame:
+    """Each paragraph as ``standard_text``, with the abbreviations of its leaflet's language spelled out."""
+    expanded = with_glossary_terms(list_paragraphs(leaflets, keep=["doc_id", "lang"]), glossary, "paragraph")
+    return expanded.select("doc_id", "paragraph_no", F.col("expanded_text").alias("standard_text"), "replacements")
 
 
 def to_ssml(leaflets: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packlens.operators.features import with_features
+from packlens.operators.features import STANDARD_RULES, TextRules, with_features
 from packlens.operators.lines import unique_components
 from packlens.operators.rows import named
 from packlens.operators.skew import fits_broadcast, lookup_join
@@ -36,7 +36,9 @@ def class_balance(training: DataFrame) -> DataFrame:
     return sizes.withColumn("share", F.col("training_rows") / sizes.agg(F.sum("training_rows")).scalar())
 
 
-def labelled_components(lines: DataFrame, abbreviations: DataFrame, targets: DataFrame) -> DataFrame:
+def labelled_components(
+    lines: DataFrame, abbreviations: DataFrame, targets: DataFrame, rules: TextRules = STANDARD_RULES
+) -> DataFrame:
     """The features of every component whose material group has exactly one target category.
 
     That is its ``true_category``. ``true_subcategory`` is null unless the group has exactly one of those too.
@@ -51,5 +53,5 @@ def labelled_components(lines: DataFrame, abbreviations: DataFrame, targets: Dat
         .where(F.isnotnull("true_category"))
     )
     labelled = lookup_join(unique_components(lines), truth, MATERIAL_GROUP, "inner", fits_broadcast(targets))
-    features = with_features(labelled, abbreviations)
+    features = with_features(labelled, abbreviations, rules)
     return features.select(COMPONENT, "true_category", "true_subcategory", *FEATURE_COLUMNS)

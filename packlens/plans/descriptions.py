@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packlens.functions.codes import type_category, unit_group
 from packlens.functions.descriptions import clean_description
-from packlens.operators.abbreviations import with_expansion
+from packlens.operators.abbreviations import audit_abbreviations, with_expansion
 from packlens.operators.features import distinct_descriptions
 from packlens.operators.rows import count_rows
 from packlens.operators.terms import common_words
@@ -82,6 +82,12 @@ FROM scan GROUP BY text"""
 EXPAND_ABBREVIATIONS_SQL = expanded_sql("cmpnt_matl_desc")
 
 
+def audit_abbreviation_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many lines each abbreviation is expanded or missed, to find unused, shadowed and defeated entries."""
+    lines, sheet = read_tables(spark, data_dir, "bom_lines", "abbreviations")
+    return audit_abbreviations(distinct_descriptions(lines), sheet, DESCRIPTION, "line_count")
+
+
 def group_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unit code in use with its unit group and its number of lines."""
     codes = count_rows(read_table(spark, data_dir, "bom_lines"), [UNIT_CODE], "line_count")

@@ -1,10 +1,20 @@
 """Queries on the structure and text of leaflets."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from packlens.jobs.narration import upsert_sections
 from packlens.jobs.speech import write_ssml
-from packlens.operators.leaflets import list_blocks, list_paragraphs, list_text_nodes, to_markdown
+from packlens.operators.abbreviations import GlossaryEntry
+from packlens.operators.leaflets import (
+    GLOSSARY,
+    list_blocks,
+    list_paragraphs,
+    list_text_nodes,
+    standard_paragraphs,
+    to_markdown,
+)
 from packlens.operators.sections import SECTION_KEY, list_sections, tag_by_keyword
 from packlens.plans import shared_sql as sql
 from packlens.plans.lines import FIRST_RUN_CUTOFF, is_before
@@ -69,3 +79,10 @@ SELECT doc_id, paragraph_no::INT AS paragraph_no,
     replace(regexp_replace(string_agg(line, chr(10) ORDER BY line_no), '(\pL)-\n', '\1', 'g'), chr(10), ' ')
         AS paragraph
 FROM grouped GROUP BY doc_id, paragraph_no"""
+
+
+def standardize_leaflet_terms(
+    spark: SparkSession, data_dir: str, glossary: Sequence[GlossaryEntry] = GLOSSARY
+) -> DataFrame:
+    """The cleaned paragraphs ready for narration, with abbreviations spelled out from a glossary per language."""
+    return standard_paragraphs(read_table(spark, data_dir, "leaflets"), glossary)

@@ -9,7 +9,7 @@ from functools import cache
 from packlens.operators.sections import list_sections
 from packlens.operators.synthesis import list_members, member_manifest
 from packlens.operators.timeline import list_timed_sections, timed_documents
-from packlens.plans import leaflets, narration, playback, speech, streams, transcripts
+from packlens.plans import descriptions, leaflets, narration, playback, speech, streams, transcripts
 from packlens.sources.tables import read_table, read_tables
 from tests import brute_force
 from tests.support import assert_same_rows, records, run_sql
@@ -128,7 +128,8 @@ def test_markdown_keeps_every_word_in_order(spark, folder):
         headings = sum(kinds[kind] for kind in brute_force.HEADINGS)
         assert row[2:] == (headings, kinds["li"], kinds["th"] + kinds["td"], kinds["img"], warnings)
         assert row.markdown.count("**") == 2 * warnings
-        assert len(re.findall("^#+ ", row.markdown, re.MULTILINE)) == headings
+        in_cells = re.findall(" #+ ", "".join(re.findall(r"^\|.*", row.markdown, re.MULTILINE)))
+        assert len(re.findall("^#+ ", row.markdown, re.MULTILINE)) + len(in_cells) == headings
 
 
 def test_timeline(spark, folder):
@@ -318,3 +319,20 @@ def test_leaflets_to_resubmit(spark, folder):
             action = next(action for action in applies if applies[action])
             expected.append((doc_id, code, action, len(jobs), len(errors), (errors or [None])[-1]))
     assert_same_rows(speech.leaflets_to_resubmit(spark, folder), expected)
+
+
+def test_abbreviation_audit(spark, folder):
+    long_forms = {}
+    for row in sorted(records(folder, "abbreviations"), key=lambda row: row["map_row"]):
+        if row["abbreviation_list"] and row["abbreviation_expension"] is not None:
+            long_forms[row["abbreviation_list"].lower()] = row["abbreviation_expension"]
+    keys, expanded, missed = list(long_forms), Counter(), Counter()
+    any_key = re.compile("|".join(rf"\b({re.escape(key)})\b" for key in keys), re.IGNORECASE)
+    free = {key: re.compile(rf"(?<!\w)(?={re.escape(key)}(?!\w))", re.IGNORECASE) for key in keys}
+    for text, lines in Counter(row["cmpnt_matl_desc"] or "" for row in records(folder, "bom_lines")).items():
+        replaced = {(match.start(), keys[match.lastindex - 1]) for match in any_key.finditer(text)}
+        occurring = {(match.start(), key) for key in keys for match in free[key].finditer(text)}
+        expanded.update({key: lines for _, key in replaced})
+        missed.update({key: lines for _, key in occurring - replaced})
+    expected = [(key, long_forms[key], expanded[key], missed[key]) for key in keys]
+    assert_same_rows(descriptions.audit_abbreviation_sheet(spark, folder), expected)
