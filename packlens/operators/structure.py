@@ -1,12 +1,14 @@
-"""Follows bills of materials through all their levels, loops included.
+"""Follows bills of materials through all their levels, loops included, without listing every reachable pair.
 
-A path leads from a material down to a component in ``depth`` links. It starts ``from_top`` if nothing uses its
-material, and goes ``to_leaf`` if its component has no components of its own.
+A top product is a material that nothing uses, a leaf is a component without components, and everything between
+is an assembly. Top products that are built from the same assemblies reach the same things, and so do components
+that go into the same assemblies. Each such group is followed once, so a widely shared assembly stays cheap.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from packlens.operators.rows import union_all
 from packlens.operators.skew import fits_broadcast, lookup_join, many_to_many_join, salted_join
 from packlens.schemas import CATEGORY, COMPONENT, MATERIAL
 from packlens.sources.scratch import materialize
@@ -23,71 +25,73 @@ def categorized_links(lines: DataFrame, components: DataFrame) -> DataFrame:
     return salted_join(material_links(lines), categories, [COMPONENT], "left", [MATERIAL], profile=lines)
 
 
-def _as_paths(links: DataFrame) -> DataFrame:
-    """Links as paths of depth 1. An assembly is a number that occurs both as a material and as a component."""
+def _with_ends(links: DataFrame) -> DataFrame:
+    """Flag the links that come ``from_top`` and those that go ``to_leaf``."""
     stored = materialize(links)
     ends = stored.select(F.posexplode(F.array(MATERIAL, COMPONENT)).alias("side", "number"))
     numbers = ends.groupBy("number").agg((F.min("side") == F.max("side")).alias("is_one_sided"))
     assemblies = materialize(numbers.where(~F.col("is_one_sided")))
     is_small = fits_broadcast(assemblies)
-    paths = stored.withColumn("depth", F.lit(1))
     for end, flag in ((MATERIAL, "from_top"), (COMPONENT, "to_leaf")):
-        paths = lookup_join(paths, assemblies.toDF(end, flag), end, "left", is_small).fillna({flag: True})
-    return materialize(paths)
+        stored = lookup_join(stored, assemblies.toDF(end, flag), end, "left", is_small).fillna({flag: True})
+    return materialize(stored)
 
 
-def _chain(upper: DataFrame, lower: DataFrame) -> DataFrame:
-    """Continue each upper path with every lower path that starts where it ends."""
-    above = upper.select(MATERIAL, "from_top", F.col(COMPONENT).alias("via"), F.col("depth").alias("depth_above"))
-    below = lower.drop("from_top").withColumnRenamed(MATERIAL, "via")
-    chained = many_to_many_join(above, below, "via")
-    return chained.withColumn("depth", F.col("depth_above") + F.col("depth")).select(*upper.columns)
+def _groups(links: DataFrame, owner: str, member: str, name: str) -> DataFrame:
+    """Give each ``owner`` a group, in the column ``name``, that it shares with all that have the same members.
 
-
-def _shortest(paths: DataFrame) -> DataFrame:
-    return paths.groupBy(*paths.drop("depth").columns).agg(F.min("depth").alias("depth"))
-
-
-def _closure(links: DataFrame) -> DataFrame:
-    """All shortest paths over the links, doubling the known depth in every pass.
-
-    Only paths of exactly the known depth are continued, so each longer path is built in just one way.
+    The group is a 128-bit checksum of the members, which adds up within each task however many there are.
     """
-    paths, known_depth = links, 1
-    while not (longest := paths.where(F.col("depth") == known_depth)).isEmpty():
-        paths = materialize(_shortest(paths.unionByName(_chain(longest, paths))))
-        known_depth *= 2
-    return paths
+    halves = (F.lpad(F.hex(F.bit_xor(F.xxhash64(F.lit(seed), member))), 16, "0") for seed in (1, 2))
+    return materialize(links.groupBy(owner).agg(F.concat(*halves).alias(name)))
+
 
+def _members(links: DataFrame, groups: DataFrame, member: str) -> DataFrame:
+    """The members of each group, from the links of one of its owners, and its number of ``owners``."""
+    owner, name = groups.columns
+    examples = groups.groupBy(name).agg(F.min(owner).alias(owner), F.count("*").alias("owners"))
+    return salted_join(links, examples, [owner], "inner", [member]).drop(owner)
 
-def shortest_paths(links: DataFrame, tops_only: bool = False) -> DataFrame:
-    """The shortest path from every material, or every top product, to each component below it.
 
-    Further columns of the links describe their component and are carried along.
+def follow(seeds: DataFrame, links: DataFrame, source: str, target: str) -> DataFrame:
+    """Every ``target`` that a ``group`` reaches from its seeds, which have ``depth`` 1, at its smallest depth.
 
-    Only links between two assemblies can lie in the middle of a path, so the loop runs over that small core.
-    Top products and leaves, which make up most of the links, are attached with one join each.
+    Seeds have a ``group`` and the columns of the links but ``source``, which all describe the target. Each pass
+    extends and stores only what the pass before it found, until nothing new turns up.
     """
-    steps = _as_paths(links)
-    from_top, to_leaf = F.col("from_top"), F.col("to_leaf")
-    core = _closure(steps.where(~from_top & ~to_leaf))
-    entries, exits = steps.where(from_top & ~to_leaf), steps.where(~from_top & to_leaf)
-    to_assemblies = _shortest(entries.unionByName(_chain(entries, core)))
-    if not tops_only:
-        to_assemblies = to_assemblies.unionByName(core)
-    to_assemblies = materialize(to_assemblies)
-    direct = steps.where(from_top & to_leaf if tops_only else to_leaf)
-    return to_assemblies.unionByName(_shortest(direct.unionByName(_chain(to_assemblies, exits))))
+    steps = links.withColumnRenamed(source, "via")
+    levels = [materialize(seeds.withColumn("depth", F.lit(1)))]
+    while not levels[-1].isEmpty():
+        onward = many_to_many_join(levels[-1].select("group", F.col(target).alias("via")), steps, "via")
+        new = onward.drop("via").distinct().join(union_all(*levels), ["group", target], "left_anti")
+        levels.append(materialize(new.withColumn("depth", F.lit(len(levels) + 1))))
+    return union_all(*levels)
 
 
 def exploded_categories(lines: DataFrame, components: DataFrame) -> DataFrame:
     """Per top product and category, the components at any depth, the leaves among them and the greatest depth."""
+    links = _with_ends(categorized_links(lines, components))
+    entries, own_leaves = links.where("from_top AND NOT to_leaf"), links.where("from_top AND to_leaf")
+    groups = _groups(entries, MATERIAL, COMPONENT, "group")
+    seeds = _members(entries, groups, COMPONENT).drop("owners", "from_top")
+    reached = follow(seeds, links.where("NOT from_top").drop("from_top"), MATERIAL, COMPONENT)
+
+    cell = ["category", "to_leaf", "depth"]
+    shared = salted_join(groups, reached.groupBy("group", *cell).count(), ["group"], "inner", [MATERIAL])
+    # A product's own leaf counts at depth 1, and no longer where its assemblies have it too.
+    deeper = reached.select("group", COMPONENT, F.col("depth").alias("deeper"))
+    moves = F.expr("inline(array(named_struct('depth', 1, 'count', 1), named_struct('depth', deeper, 'count', -1)))")
+    own = salted_join(own_leaves, groups, [MATERIAL], "left", [COMPONENT])
+    own = salted_join(materialize(own), deeper, ["group", COMPONENT], "left", [MATERIAL])
     return (
-        shortest_paths(categorized_links(lines, components), tops_only=True)
+        union_all(shared, own.select(MATERIAL, "category", "to_leaf", moves).dropna(subset="depth"))
+        .groupBy(MATERIAL, *cell)
+        .agg(F.sum("count").alias("count"))
+        .where("count > 0")
         .groupBy(MATERIAL, "category")
         .agg(
-            F.count("*").alias("components"),
-            F.count_if("to_leaf").alias("leaf_components"),
+            F.sum("count").alias("components"),
+            F.sum(F.col("count") * F.col("to_leaf").cast("int")).alias("leaf_components"),
             F.max("depth").alias("max_depth"),
         )
     )
@@ -95,13 +99,34 @@ def exploded_categories(lines: DataFrame, components: DataFrame) -> DataFrame:
 
 def where_used(lines: DataFrame) -> DataFrame:
     """Per component, the materials that use it directly and at any depth, and whether it uses itself."""
-    return (
-        shortest_paths(material_links(lines))
-        .groupBy(COMPONENT)
-        .agg(
-            F.count_if(F.col("depth") == 1).alias("direct_users"),
-            F.count("*").alias("all_users"),
-            F.count_if("from_top").alias("top_products"),
-            F.bool_or(F.col(MATERIAL) == F.col(COMPONENT)).alias("in_loop"),
-        )
+    links = _with_ends(material_links(lines))
+    inner, direct, entries, between_assemblies = (
+        links.where(condition).select(MATERIAL, COMPONENT)
+        for condition in ("NOT from_top", "from_top", "from_top AND NOT to_leaf", "NOT from_top AND NOT to_leaf")
+    )
+    groups, families = _groups(inner, COMPONENT, MATERIAL, "group"), _groups(entries, MATERIAL, COMPONENT, "family")
+    above = follow(_members(inner, groups, MATERIAL).drop("owners"), between_assemblies, COMPONENT, MATERIAL)
+    above = above.select("group", F.col(MATERIAL).alias(COMPONENT))
+    built_from = materialize(_members(entries, families, COMPONENT))
+    tops = materialize(many_to_many_join(above, built_from, COMPONENT).drop(COMPONENT).distinct())
+
+    counts = F.count(COMPONENT).alias("assemblies"), F.sum("owners").alias("tops")
+    users = union_all(above, tops).groupBy("group").agg(*counts)
+    inherited = salted_join(groups, users, ["group"], "inner", [COMPONENT])
+    # A top product that uses a component directly adds to its users unless it also reaches it through an assembly.
+    direct = salted_join(direct, families, [MATERIAL], "left", [COMPONENT]).groupBy(COMPONENT, "family").count()
+    direct = materialize(salted_join(direct, groups, [COMPONENT], "left", ["family"]))
+    only_direct = salted_join(direct, tops, ["group", "family"], "left", [COMPONENT]).where(F.isnull("owners"))
+    figures = union_all(
+        links.select(COMPONENT, F.lit(1).alias("links")),
+        inherited,
+        only_direct.select(COMPONENT, F.col("count").alias("tops")),
+        groups.join(above, ["group", COMPONENT]).select(COMPONENT, F.lit(1).alias("loops")),
+    )
+    total = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("links", "assemblies", "tops", "loops")}
+    return figures.groupBy(COMPONENT).agg(
+        total["links"].alias("direct_users"),
+        (total["assemblies"] + total["tops"]).alias("all_users"),
+        total["tops"].alias("top_products"),
+        (total["loops"] > 0).alias("in_loop"),
     )

@@ -4,15 +4,17 @@ from random import Random
 
 import pytest
 
-from packlens.operators.abbreviations import with_expansion
+from packlens.operators import structure
+from packlens.operators.abbreviations import GlossaryEntry, with_expansion
 from packlens.operators.claims import unclaimed_spans
 from packlens.operators.dictionary import label_lines, map_components, resolve_dictionary
+from packlens.operators.leaflets import GLOSSARY, standard_paragraphs
 from packlens.operators.predictions import best_predictions, enforce_confidence_rules
-from packlens.operators.structure import shortest_paths
 from packlens.operators.terms import frequent_terms
 from packlens.operators.timeline import list_timed_sections, timed_documents
-from packlens.schemas import COMPONENT, FLAG_COLUMNS, LABEL_COLUMNS, MATERIAL
+from packlens.schemas import CATEGORY, COMPONENT, FLAG_COLUMNS, LABEL_COLUMNS, MATERIAL
 from packlens.session import MAX_INLINE_ABBREVIATIONS
+from packlens.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, labels, numbered, settings, table
 
 
@@ -83,11 +85,14 @@ def test_words_count_rows_and_pairs_count_occurrences(spark):
     ("loose_ends", "expected"),
     [
         (False, {"AA x aab bb": "bb x aab two", "sln. sln.x": "sln. solutionx", "w/o\nµG": "with/o\nmicrogram"}),
+        (False, {"WEISS maß": "WEISS maß", "Weiß WEIẞ MASS": "white white weight"}),
+        (False, {"İnj İNJ ΜG": "shot shot microgram"}),
         (True, {"sln. sln.x": "solution sln.x", "éaa aa": "éaa bb"}),
     ],
 )
 def test_abbreviations_expand_once_in_listed_order(spark, inline_limit, loose_ends, expected):
     forms = {"aa": "bb", "bb": "two", "sln.": "solution", "w": "with", "w/o": "without", "µg": "microgram"}
+    forms |= {"weiß": "white", "mass": "weight", "İnj": "shot"}
     entries = ({"abbreviation_list": short, "abbreviation_expension": long} for short, long in forms.items())
     abbreviations = table(spark, "abbreviations", numbered("map_row", entries))
     texts = frame(spark, "text string", [(text,) for text in expected])
@@ -96,6 +101,24 @@ def test_abbreviations_expand_once_in_listed_order(spark, inline_limit, loose_en
         assert dict(expanded.select("text", "expanded_text").collect()) == expected
 
 
+def test_a_glossary_applies_to_its_own_language_and_spares_links(spark):
+    cases = [
+        ("en-GB", "Inj. site: 5 mg/ML", "injection site: 5 milligrams/millilitres", 3),
+        ("en-GB", "5mg, 2 CM²", "5mg, 2 square centimetres", 1),
+        ("en-GB", "inj.x mg\u0301 e\u0301mg mg_ tbd", "inj.x mg\u0301 e\u0301mg mg_ To Be Determined", 1),
+        ("en-GB", "ml (mg,https://a.example/ml) ml", "millilitres (mg,https://a.example/ml) millilitres", 2),
+        ("de-DE", "z. B. 5 mg", "zum mg Beispiel 5 Milligramm", 2),
+        ("fr-FR", "5 mg", "5 mg", 0),
+        (None, "5 mg", "5 mg", 0),
+    ]
+    forms = {"z. B.": "zum mg Beispiel", "z.": "zu", "mg": "Milligramm"}
+    german = [GlossaryEntry("de-DE", *entry) for entry in forms.items()]
+    leaflets = table(spark, "leaflets", numbered("doc_id", ({"lang": row[0], "plain_text": row[1]} for row in cases)))
+    expected = [(doc_id, 1, *row[2:]) for doc_id, row in enumerate(cases)]
+    assert_same_rows(standard_paragraphs(leaflets, [*GLOSSARY, *german]), expected)
+    assert standard_paragraphs(leaflets, []).where("replacements = 0").count() == len(cases)
+
+
 def test_words_glued_across_tags_can_leave_a_section_without_an_end(spark):
     html = "<h2>Maker</h2><p>Built in Northtown.</p><p>Phone desk</p><p>This leaflet was approved 01/02/2020.</p>"
     srt = "1\n00:00:01,000 --> 00:00:02,000\nMaker\n\n"
@@ -107,12 +130,34 @@ def test_words_glued_across_tags_can_leave_a_section_without_an_end(spark):
     assert_same_rows(list_timed_sections(timed), [(1, 1, "Maker", 1, None, 1000, None, False)])
 
 
-def test_paths_reach_any_depth_and_go_round_loops_once(spark):
+def exploded_and_used(spark, pairs):
+    links = frame(spark, f"{MATERIAL} string, {COMPONENT} string", pairs)
+    categories = frame(spark, f"{COMPONENT} string, {CATEGORY.label} string", [("leaf", "CHM")])
+    return structure.exploded_categories(links, categories).collect(), structure.where_used(links).collect()
+
+
+def test_structures_reach_any_depth_and_go_round_loops_once(spark):
     ring = [(str(number), str((number + 1) % 20)) for number in range(20)]
-    links = frame(spark, f"{MATERIAL} string, {COMPONENT} string", [("top", "0"), *ring, ("19", "leaf")])
-    depths = {(row[MATERIAL], row[COMPONENT]): row.depth for row in shortest_paths(links).collect()}
-    assert len(depths) == 21 * 21
-    assert (depths["top", "leaf"], depths["3", "3"], depths["4", "3"]) == (21, 20, 19)
+    exploded, used = exploded_and_used(spark, [("top", "0"), *ring, ("19", "leaf"), ("twin", "0"), ("twin", "leaf")])
+    expected = [("top", None, 20, 0, 20), ("top", "CHM", 1, 1, 21), ("twin", None, 20, 0, 20), ("twin", "CHM", 1, 1, 1)]
+    assert_same_rows(exploded, expected)
+    in_ring = [(str(number), 1 if number else 3, 22, 2, True) for number in range(20)]
+    assert_same_rows(used, [*in_ring, ("leaf", 2, 22, 2, False)])
+
+
+def test_a_widely_shared_assembly_does_not_pair_all_products_with_all_components(spark, monkeypatch):
+    sizes = []
+
+    def measured(rows):
+        sizes.append((stored := materialize(rows)).count())
+        return stored
+
+    monkeypatch.setattr(structure, "materialize", measured)
+    pairs = [pair for n in range(300) for pair in [(f"t{n}", "kit"), ("kit", f"c{n}"), (f"t{n}", f"c{n}")]]
+    exploded, used = exploded_and_used(spark, pairs)
+    assert_same_rows(exploded, [(f"t{n}", None, 301, 300, 2) for n in range(300)])
+    assert_same_rows(used, [("kit", 300, 300, 300, False), *((f"c{n}", 2, 301, 300, False) for n in range(300))])
+    assert max(sizes) <= len(pairs)
 
 
 def test_unclaimed_spans_of_all_sizes_match_a_comparison_of_all_pairs(spark):
