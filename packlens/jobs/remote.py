@@ -1,11 +1,13 @@
 """Jobs whose core work is done by a remote service that the caller supplies.
 
 Calls cost time and money, so replies are stored as they come in, and a second run into the same output asks
-only for what is still missing.
+only for what is still missing. A call that fails for good comes back as a row with its ``error``.
 """
 
+import logging
 import time
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +16,21 @@ from packlens.functions.speech import AUDIO_MEMBER, recognised_words, transcript
 from packlens.jobs.inputs import Source, load_table
 from packlens.operators.leaflets import list_paragraphs
 from packlens.operators.restructuring import PASSAGE_CHARACTERS, faithful_answers, list_passages, reassemble
-from packlens.operators.rows import named, not_in
+from packlens.operators.rows import named, not_in, union_all
 from packlens.operators.skew import salted_join
 from packlens.operators.synthesis import job_outcomes, list_members, next_attempts, synthesis_requests, with_recording
-from packlens.services.calls import DEFAULT_LIMITS, CallLimits, replies_in_waves
+from packlens.services.calls import DEFAULT_LIMITS, CallLimits, calls_in_waves, store_replies
 from packlens.services.synthesis import SynthesisService
-from packlens.sources.documents import write_members
+from packlens.sources.documents import add_members
 from packlens.sources.filesystem import join
 from packlens.sources.scratch import materialize
 from packlens.sources.versions import VersionedDataset
 
+log = logging.getLogger(__name__)
+
+NO_RECORDING = "The archive is unreadable or holds no recording"
+STILL_RUNNING = "The job was still running after the last poll"
+
 
 def _log_polls(poll_log: VersionedDataset, replies: DataFrame) -> None:
     """Append status replies to the poll log."""
@@ -43,10 +50,12 @@ def _poll_until_ended(
             return
         time.sleep(poll_seconds)
         first_of_pass = poll_log.next_version()
-        for replies in replies_in_waves(running, service.poll, ["job_id"], "string", limits):
-            _log_polls(poll_log, replies)
+        polls = calls_in_waves(running, service.poll, ["job_id"], "string", limits)
+        store_replies(polls, partial(_log_polls, poll_log), ["job_id"])
         ended = job_outcomes(poll_log.read_all(since=first_of_pass)).where(~is_running)
         running = materialize(not_in(running, ended, "job_id"))
+    if unfinished := running.count():
+        log.warning("%d jobs are still running after %d polls; run again to pick them up", unfinished, max_polls)
 
 
 def synthesize_audio(
@@ -63,23 +72,31 @@ def synthesize_audio(
 
     No task waits for a job: each pass polls all running jobs once. ``output`` gets the poll log ``responses``,
     the table ``archives`` and the unpacked ``files``. A second run picks up running jobs and gives failed ones
-    another attempt. The result has each job's outcome and its ``audio_bytes``.
+    another attempt. The result has each job's outcome and its ``audio_bytes``, or the ``error`` that kept it from
+    being submitted, awaited or downloaded.
     """
     poll_log, archives = (VersionedDataset.named(spark, output, name) for name in ("responses", "archives"))
     requests = synthesis_requests(load_table(spark, leaflets, "leaflets")).where(F.col("input_kind") == input_kind)
     pending = next_attempts(requests, job_outcomes(poll_log.read_all()) if poll_log.exists() else None)
-    for replies in replies_in_waves(pending, service.submit, ["job_id", "request_json"], "string", limits):
-        _log_polls(poll_log, replies)
+    submissions = calls_in_waves(pending, service.submit, ["job_id", "request_json"], "string", limits)
+    unsubmitted = store_replies(submissions, partial(_log_polls, poll_log), ["job_id", "doc_id"])
     _poll_until_ended(poll_log, service, poll_seconds, max_polls, limits)
 
     outcomes = materialize(job_outcomes(poll_log.read_all()))
     wanted = not_in(outcomes.select("job_id", "doc_id", "result_url").dropna(), archives.read_all(), "job_id")
-    for downloads in replies_in_waves(wanted, service.download, ["result_url"], "binary", limits):
+
+    def unpack_and_store(downloads: DataFrame) -> None:
         intact = with_recording(downloads.select("job_id", "doc_id", F.col("reply").alias("zip_bytes")))
         # Unpacking comes first: an archive in the table then always has its files.
-        write_members(list_members(intact), join(output, "files"))
+        add_members(list_members(intact), join(output, "files"))
         archives.publish(intact.withColumn("audio_bytes", F.length("audio")).drop("audio"))
-    return outcomes.join(archives.read_all().select("job_id", "audio_bytes"), "job_id", "left")
+
+    downloads = calls_in_waves(wanted, service.download, ["result_url"], "binary", limits)
+    jobs = outcomes.join(store_replies(downloads, unpack_and_store, ["job_id"]), "job_id", "left")
+    jobs = jobs.join(archives.read_all().select("job_id", "audio_bytes"), "job_id", "left")
+    is_silent = (F.col("outcome") == "succeeded") & F.isnull("audio_bytes")
+    error = F.coalesce("error", F.when(F.col("outcome") == "running", STILL_RUNNING).when(is_silent, NO_RECORDING))
+    return union_all(jobs.withColumn("error", error), unsubmitted.withColumn("outcome", F.lit("unsubmitted")))
 
 
 def transcribe_audio(
@@ -92,7 +109,8 @@ def transcribe_audio(
 ) -> DataFrame:
     """Transcribe the recording in each result archive, and return all transcripts that ``output`` now holds.
 
-    ``recognize`` turns audio into recognition JSON with ``DisplayText`` and timed ``NBest`` words.
+    ``recognize`` turns audio into recognition JSON with ``DisplayText`` and timed ``NBest`` words. An archive
+    that got no transcript is returned with its ``error``.
     """
     results = VersionedDataset(spark, output)
     pending = not_in(load_table(spark, archives, "synthesis_archives"), results.read_all(), "job_id")
@@ -102,9 +120,12 @@ def transcribe_audio(
         "word_count": F.coalesce(F.array_size(recognised_words(F.col("reply"))), F.lit(0)),
         "result_json": F.col("reply"),
     }
-    for replies in replies_in_waves(recordings, recognize, ["audio"], "string", limits):
-        results.publish(replies.select("job_id", "doc_id", *named(heard)))
-    return results.read_all()
+    calls = calls_in_waves(recordings, recognize, ["audio"], "string", limits)
+    columns = ["job_id", "doc_id", *named(heard)]
+    failed = store_replies(calls, lambda replies: results.publish(replies.select(*columns)), ["job_id"])
+    stored = results.read_all()
+    left_over = not_in(pending.select("job_id", "doc_id"), stored, "job_id").join(failed, "job_id", "left")
+    return union_all(stored, left_over.fillna({"error": NO_RECORDING}))
 
 
 def restructure_text(
@@ -118,11 +139,11 @@ def restructure_text(
     """Have a language model restore headings and lists in each leaflet's text, unify terms and summarise it.
 
     ``complete`` answers a prompt. Each distinct passage is sent once, and ``output`` keeps the answers that
-    proved faithful to their passage.
+    proved faithful to their passage. A passage without such an answer keeps its own text.
     """
     answers = VersionedDataset(spark, output)
     passages = materialize(list_passages(list_paragraphs(load_table(spark, leaflets, "leaflets")), passage_characters))
     pending = not_in(passages.select("passage_id", "passage", "prompt").distinct(), answers.read_all(), "passage_id")
-    for replies in replies_in_waves(pending, complete, ["prompt"], "string", limits):
-        answers.publish(faithful_answers(replies))
+    calls = calls_in_waves(pending, complete, ["prompt"], "string", limits)
+    store_replies(calls, lambda replies: answers.publish(faithful_answers(replies)), ["passage_id"])
     return reassemble(salted_join(passages, answers.read_all(), ["passage_id"], "left", ["doc_id"]))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from packlens.jobs.inputs import Source, load, load_table
 from packlens.operators.leaflets import to_ssml
 from packlens.operators.synthesis import (
+    archive_states,
+    current_recordings,
     job_outcomes,
     list_members,
     member_manifest,
@@ -15,9 +17,11 @@ from packlens.operators.synthesis import (
     synthesis_requests,
     unusable_polls,
 )
-from packlens.sources.documents import read_binary_files, safe_name, write_documents, write_members
+from packlens.sources.documents import add_members, read_binary_files, write_documents
+from packlens.sources.filesystem import replacing
 from packlens.sources.parquet_files import read_parquet, write_parquet
 from packlens.sources.scratch import materialize
+from packlens.sources.versions import VersionedDataset
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +51,8 @@ def summarize_polls(spark: SparkSession, responses: Source, rejects: str) -> Dat
 def unpack_archives(spark: SparkSession, archives: Source, output: str) -> DataFrame:
     """Store each member of a table of archives as ``<job_id>/<member>``, and return a manifest of them."""
     members = list_members(load_table(spark, archives, "synthesis_archives"))
-    write_members(members, output)
+    with replacing(spark, output):
+        add_members(members, output)
     manifest = materialize(member_manifest(members))
     if unreadable := manifest.where(~F.col("readable")).count():
         log.warning("%d archives are unreadable and were skipped", unreadable)
@@ -61,7 +66,7 @@ def unpack_downloads(spark: SparkSession, downloads: str, jobs: Source, output:
     """
     files = read_binary_files(spark, downloads, ".zip", "name", "zip_bytes")
     expected = load(spark, jobs, read_parquet).select("job_id", "doc_id")
-    matched = expected.join(files, safe_name("job_id") == safe_name("name"), "full")
+    matched = expected.join(files, F.col("job_id") == F.col("name"), "full")
     return unpack_archives(spark, matched.withColumn("job_id", F.coalesce("job_id", "name")), output)
 
 
@@ -70,3 +75,26 @@ def write_subtitles(spark: SparkSession, archives: Source, output: str) -> DataF
     files = materialize(sentence_subtitles(load_table(spark, archives, "synthesis_archives")))
     write_documents(files, output, ".srt", F.col("srt"), key="job_id")
     return files
+
+
+def publish_library(
+    spark: SparkSession, leaflets: Source, archives: Source, responses: Source, library: str
+) -> DataFrame:
+    """Publish each leaflet's current recording and subtitles as the next version of a library.
+
+    Unreadable archives are reported and skipped. Readers see the earlier version until the new one is complete.
+    """
+    downloads = load_table(spark, archives, "synthesis_archives")
+    states = materialize(archive_states(downloads))
+    unreadable, example = states.where(~F.col("readable")).agg(F.count("*"), F.min("job_id")).first()
+    if unreadable:
+        log.warning("%d archives are unreadable and were skipped, for example that of job %s", unreadable, example)
+    versions, polls = load_table(spark, leaflets, "leaflets"), load_table(spark, responses, "synthesis_responses")
+    recordings = current_recordings(versions, states.where("has_recording"), polls, downloads)
+    # Sorted files let a search for one code skip nearly all row groups.
+    return VersionedDataset(spark, library).publish(recordings.sortWithinPartitions("leaflet_code"))
+
+
+def fetch_recording(spark: SparkSession, library: str, leaflet_code: str) -> DataFrame:
+    """A leaflet's row in the latest version of a library, with its ``audio`` and ``srt``; none without a recording."""
+    return VersionedDataset(spark, library).read().where(F.col("leaflet_code") == leaflet_code)

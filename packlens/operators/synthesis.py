@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlens.functions.archives import archive_members
-from packlens.functions.arrays import null_if_empty, with_previous
+from packlens.functions.arrays import bind, null_if_empty, with_previous
 from packlens.functions.html_structure import blocks
 from packlens.functions.speech import (
     AUDIO_MEMBER,
@@ -21,6 +21,7 @@ from packlens.functions.subtitles import render_subtitles
 from packlens.functions.text import file_text, is_filled
 from packlens.operators.rows import last_per_key, unnest, where_present
 from packlens.operators.sections import REVISION_ORDER
+from packlens.operators.skew import salted_join
 
 _POLL_ORDER = ("polled_at", "poll_id")
 
@@ -123,14 +124,16 @@ def word_gaps(archives: DataFrame) -> DataFrame:
     return words.select("job_id", "word_no", "doc_id", "timing.*").withColumnRenamed("text", "word")
 
 
-def sentence_subtitles(archives: DataFrame) -> DataFrame:
-    """A subtitle file for each job, from those of its sentences that have a text and sound times."""
-
+def _usable_sentences() -> Column:
     def is_usable(sentence: Column) -> Column:
         return is_filled(sentence["text"]) & sentence["start_ms"].between(0, sentence["end_ms"])
 
-    usable = null_if_empty(F.filter(synthesis_timings("zip_bytes", SENTENCE_MEMBER), is_usable))
-    return where_present(archives, ["job_id", "doc_id"], usable, "sentences").select(
+    return null_if_empty(F.filter(synthesis_timings("zip_bytes", SENTENCE_MEMBER), is_usable))
+
+
+def sentence_subtitles(archives: DataFrame) -> DataFrame:
+    """A subtitle file for each job, from those of its sentences that have a text and sound times."""
+    return where_present(archives, ["job_id", "doc_id"], _usable_sentences(), "sentences").select(
         "job_id", "doc_id", F.size("sentences").alias("cue_count"), render_subtitles("sentences").alias("srt")
     )
 
@@ -158,3 +161,33 @@ def missing_narration(leaflets: DataFrame, responses: DataFrame, archives: DataF
         .select("doc_id", "leaflet_code", "next_action", "jobs", "failed_jobs", "last_error_code")
         .fillna({"next_action": "submit", "jobs": 0, "failed_jobs": 0})
     )
+
+
+def archive_states(archives: DataFrame) -> DataFrame:
+    """Whether each archive is ``readable``, and whether it then ``has_recording``."""
+    recordings = F.array_size(archive_members("zip_bytes", AUDIO_MEMBER))
+    states = recordings.isNotNull().alias("readable"), recordings.eqNullSafe(1).alias("has_recording")
+    return archives.select("job_id", "doc_id", *states)
+
+
+def current_recordings(leaflets: DataFrame, takes: DataFrame, responses: DataFrame, archives: DataFrame) -> DataFrame:
+    """Each leaflet's current take with its ``audio`` and ``srt``; ``outdated`` if a newer version has no take.
+
+    The take of the newest version wins, then the one polled last, then the highest job id. The choice is made on
+    ids alone, so audio is unpacked only for the winners.
+    """
+    versions = leaflets.select("doc_id", "leaflet_code", "revision", "lang", "voice")
+    polled = job_outcomes(responses).select("job_id", "last_polled_at")
+    candidates = salted_join(takes, versions, ["doc_id"], "inner", ["job_id"]).join(polled, "job_id", "left")
+    about = ["doc_id", "revision", "lang", "voice", "job_id"]
+    current = last_per_key(candidates, ["leaflet_code"], [*REVISION_ORDER, "last_polled_at", "job_id"], about)
+    newest = last_per_key(versions, ["leaflet_code"], REVISION_ORDER, ["doc_id"]).toDF("leaflet_code", "newest")
+    chosen = current.join(newest, "leaflet_code").join(archives.select("job_id", "zip_bytes"), "job_id")
+    return with_recording(chosen).select(
+        "leaflet_code",
+        *about,
+        F.sha2("audio", 256).alias("audio_sha256"),
+        bind(_usable_sentences(), render_subtitles).alias("srt"),
+        (F.col("doc_id") != F.col("newest")).alias("outdated"),
+        "audio",
+    )

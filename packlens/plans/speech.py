@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from packlens.jobs.narration import locate_words
-from packlens.jobs.speech import summarize_polls, write_requests, write_subtitles
+from packlens.jobs.speech import publish_library, summarize_polls, write_requests, write_subtitles
 from packlens.operators.synthesis import missing_narration, word_gaps
 from packlens.plans import shared_sql as sql
 from packlens.sources.scratch import scratch_folder
@@ -46,3 +46,9 @@ def locate_spoken_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def subtitles_from_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return a subtitle file for each speech job, from the sentence timings in its result archive."""
     return write_subtitles(spark, table_path(data_dir, "synthesis_archives"), scratch_folder(spark, "subtitles"))
+
+
+def publish_narration_library(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each leaflet's current recording with its subtitles, and list them, marking the outdated ones."""
+    tables = read_tables(spark, data_dir, "leaflets", "synthesis_archives", "synthesis_responses")
+    return publish_library(spark, *tables, scratch_folder(spark, "library")).drop("audio")

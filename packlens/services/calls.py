@@ -6,7 +6,7 @@ A client raises an ``OSError`` for a failure that may pass, and a ``ValueError``
 import logging
 import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
@@ -93,16 +93,26 @@ def _waves(rows: DataFrame, size: int) -> Iterator[DataFrame]:
         yield stored.where(F.col("wave") == wave).drop("wave")
 
 
-def replies_in_waves(
+def calls_in_waves(
     rows: DataFrame, call: Callable[..., Any], arguments: list[str], reply_type: str, limits: CallLimits
 ) -> Iterator[DataFrame]:
-    """Call the service for all rows, a wave at a time, and yield the rows of each wave that got a ``reply``.
+    """Call the service for all rows, a wave at a time, and yield each wave's rows with their ``reply`` or ``error``."""
+    for wave in _waves(rows, limits.tasks * limits.rows_per_task):
+        yield materialize(call_service(wave, call, arguments, reply_type, limits))
+
 
-    A job that stores each wave before it asks for the next loses at most one wave when it is stopped.
+def store_replies(waves: Iterable[DataFrame], store: Callable[[DataFrame], object], keep: list[str]) -> DataFrame:
+    """Hand each wave's answered rows to ``store``, and return the kept columns and the ``error`` of all others.
+
+    A wave is stored before the next is asked for, so a job that is stopped loses at most one.
     """
-    for wave in _waves(rows, limits.tasks * limits.rows_per_task):
-        made = materialize(call_service(wave, call, arguments, reply_type, limits))
-        failures, example = made.agg(F.count("error"), F.min("error")).first()
-        if failures:
-            log.warning("%d calls failed and are left for later, for example: %s", failures, example)
-        yield made.where(F.isnull("error"))
+    folder = None
+    for made in waves:
+        store(made.where(F.isnull("error")))
+        folder = folder or scratch_folder(made.sparkSession, "failed-calls")
+        made.where(F.isnotnull("error")).select(*keep, "error").write.parquet(folder, mode="append")
+    failed = made.sparkSession.read.parquet(folder)
+    failures, example = failed.agg(F.count("error"), F.min("error")).first()
+    if failures:
+        log.warning("%d calls failed and are left for later, for example: %s", failures, example)
+    return failed

@@ -1,30 +1,56 @@
 """Folders that hold one file per document, named by its id."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packlens.functions.text import concat_text, percent_decode, replace_each
+from packlens.functions.arrays import bind
+from packlens.functions.text import concat_text, find_all, percent_decode, replace_each
 from packlens.sources import filesystem
 from packlens.sources.task_files import open_location, write_whole
 
 # File systems allow 255 bytes per name; the rest is left for a suffix.
-_MAX_NAME_LENGTH = 220
+_MAX_NAME_BYTES = 220
 _EMPTY_NAME = "%"
+# No safe name holds a plus, so nothing can be mistaken for a file with this ending.
+_NAME_FILE = "+name"
 # Spark puts only a few dozen files into a split, however small they are, which is too little work for a task.
 _SPLITS_PER_TASK = 16
+# Writing a small file to a remote store is mostly waiting.
+_REMOTE_WRITERS_PER_TASK = 16
+
+
+def _as_text(name: Column | str) -> Column:
+    return (F.col(name) if isinstance(name, str) else name).cast("string")
+
+
+def _escaped(text: Column) -> Column:
+    """Percent-encode the ASCII characters that can mean something in a path. Other scripts stay as they are."""
+
+    def escape(run: Column) -> Column:
+        return F.when(F.ascii(run) < 128, replace_each(F.url_encode(run), {"+": "%20", "*": "%2A"})).otherwise(run)
+
+    encoded = F.array_join(F.transform(find_all(text, r"\p{ASCII}+|\P{ASCII}+"), escape), "")
+    return F.regexp_replace(F.regexp_replace(encoded, r"\A\.", "%2E"), r"\A_", "%5F")
+
+
+def _is_too_long(escaped: Column) -> Column:
+    return F.octet_length(escaped) > _MAX_NAME_BYTES
 
 
 def safe_name(name: Column | str) -> Column:
-    """Percent-encode any text as one visible file name, so that data can never point outside a folder."""
-    text = (F.col(name) if isinstance(name, str) else name).cast("string")
-    encoded = replace_each(F.url_encode(text), {"+": "%20", "*": "%2A"})
-    visible = F.regexp_replace(F.regexp_replace(encoded, r"\A\.", "%2E"), r"\A_", "%5F")
-    is_too_long = F.length(encoded) > _MAX_NAME_LENGTH
-    return F.when(text == "", _EMPTY_NAME).when(is_too_long, F.sha2(text, 256)).otherwise(visible)
+    """Any text as one visible file name, so that data can never point outside a folder.
+
+    A checksum stands in for a name that no file system takes. The writers here then store the whole name in a
+    file ``<checksum>+name``, from which the readers restore it.
+    """
+    text = _as_text(name)
+    fitted = bind(_escaped(text), lambda escaped: F.when(_is_too_long(escaped), F.sha2(text, 256)).otherwise(escaped))
+    return F.when(text == "", _EMPTY_NAME).otherwise(fitted)
 
 
 def file_name(key: Column | str, suffix: str) -> Column:
@@ -32,13 +58,20 @@ def file_name(key: Column | str, suffix: str) -> Column:
     return concat_text(safe_name(key), suffix)
 
 
-def read_binary_files(spark: SparkSession, folder: str, suffix: str, key: str, column: str) -> DataFrame:
-    """One row per non-empty ``<key><suffix>`` file in a folder, with its bytes in ``column``."""
+def _read_by_stem(spark: SparkSession, folder: str, suffix: str, column: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
     stem = F.regexp_extract("path", rf"([^/]*){re.escape(suffix)}\z", 1)
-    name = F.when(stem == _EMPTY_NAME, "").otherwise(percent_decode(stem))
-    tasks = max(files.rdd.getNumPartitions() // _SPLITS_PER_TASK, spark.sparkContext.defaultParallelism)
-    return files.select(name.alias(key), F.col("content").alias(column)).coalesce(tasks)
+    return files.select(stem.alias("stem"), F.col("content").alias(column))
+
+
+def read_binary_files(spark: SparkSession, folder: str, suffix: str, key: str, column: str) -> DataFrame:
+    """One row per non-empty ``<key><suffix>`` file in a folder, with its bytes in ``column``."""
+    files, names = _read_by_stem(spark, folder, suffix, column), _read_by_stem(spark, folder, _NAME_FILE, "long_name")
+    files = files.coalesce(max(files.rdd.getNumPartitions() // _SPLITS_PER_TASK, spark.sparkContext.defaultParallelism))
+    name = F.when(F.col("stem") == _EMPTY_NAME, "").otherwise(percent_decode("stem"))
+    if names.inputFiles():
+        files, name = files.join(names, "stem", "left"), F.coalesce(_as_text("long_name"), name)
+    return files.select(name.alias(key), column)
 
 
 def read_documents(spark: SparkSession, location: str, suffix: str, column: str) -> DataFrame:
@@ -52,37 +85,46 @@ def read_documents(spark: SparkSession, location: str, suffix: str, column: str)
     return files.withColumn(column, F.make_valid_utf8(F.col(column).cast("string")))
 
 
-def write_files(rows: DataFrame, folder: str, path: Column, content: Column) -> int:
-    """Write each row's text or bytes to ``path`` below a folder, and return the number of files.
+def _write_files(rows: DataFrame, folder: str, keys: Sequence[str], suffix: str, content: Column) -> int:
+    """Write each row's text or bytes to ``<key>/.../<key><suffix>`` below a folder, and return the number of rows.
 
     The executors write the files themselves: ``partitionBy`` could not name them, and would commit a folder
     per document one at a time. Writing a file again gives the same file, so retried tasks do no harm.
     """
-    spark = rows.sparkSession
-    uri = filesystem.qualify(spark, folder)
+    uri = filesystem.qualify(rows.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, root = open_location(uri)
-        for batch in batches:
-            for name, data in zip(batch["path"], batch["content"]):
-                write_whole(target, f"{root}/{name.as_py()}", data.as_py())
-            yield pa.record_batch({"files": [batch.num_rows]})
 
-    files = rows.select(path.alias("path"), content.cast("binary").alias("content"))
-    written = files.mapInArrow(write, "files long").agg(F.sum("files")).first()[0]
-    filesystem.mark_complete(spark, folder)
-    return written or 0
+        def write_row(files: pa.ListScalar) -> None:
+            for file in files.as_py():
+                write_whole(target, f"{root}/{file['path']}", file["content"])
+
+        with ThreadPoolExecutor(1 if target.type_name == "local" else _REMOTE_WRITERS_PER_TASK) as writers:
+            for batch in batches:
+                yield pa.record_batch({"rows": [len(list(writers.map(write_row, batch["files"])))]})
+
+    def file(depth: int, ending: str, value: Column) -> Column:
+        path = concat_text(F.concat_ws("/", *map(safe_name, keys[:depth])), ending)
+        return F.struct(path.alias("path"), value.cast("binary").alias("content"))
+
+    name_files = (
+        F.when(_is_too_long(_escaped(name)), file(depth, _NAME_FILE, name))
+        for depth, name in enumerate(map(_as_text, keys), 1)
+    )
+    files = rows.select(F.array_compact(F.array(*name_files, file(len(keys), suffix, content))).alias("files"))
+    return files.mapInArrow(write, "rows long").agg(F.sum("rows")).first()[0] or 0
 
 
 def write_documents(rows: DataFrame, folder: str, suffix: str, content: Column, key: str = "doc_id") -> int:
-    """Write one ``<key><suffix>`` file per row, and return their number."""
-    return write_files(rows, folder, file_name(key, suffix), content)
+    """Write one ``<key><suffix>`` file per row in place of any earlier output, and return their number."""
+    with filesystem.replacing(rows.sparkSession, folder):
+        return _write_files(rows, folder, [key], suffix, content)
 
 
-def write_members(members: DataFrame, folder: str) -> int:
-    """Write the members of readable archives as ``<job_id>/<member_name>``, and return their number.
+def add_members(members: DataFrame, folder: str) -> int:
+    """Add the members of readable archives to a folder as ``<job_id>/<member_name>``, and return their number.
 
     A member's whole path becomes one file name, so no archive can write outside its folder or clash with itself.
     """
-    path = concat_text(safe_name("job_id"), "/", safe_name("member_name"))
-    return write_files(members.where("readable"), folder, path, F.col("content"))
+    return _write_files(members.where("readable"), folder, ["job_id", "member_name"], "", F.col("content"))

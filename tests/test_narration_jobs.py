@@ -1,6 +1,8 @@
 """The narration jobs, from folders of documents to the files that a player loads. All leaflets are made up."""
 
+import hashlib
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -81,6 +83,8 @@ def test_a_heading_that_is_never_closed_can_be_stored_and_read_back(spark, tmp_p
     title = "word" * 20_000
     leaflets = table(spark, "leaflets", [{"doc_id": 1, "leaflet_code": "L", "revision": 1, "html": f"<h2>{title}"}])
     assert narration.upsert_sections(spark, leaflets, str(tmp_path / "store")).first().title == title
+    (record,) = (line for part in tmp_path.glob("store/*/*.json") for line in part.read_text().splitlines())
+    assert list(json.loads(record)["sections"]) == [title]
     sections, timed = str(tmp_path / "sections"), str(tmp_path / "timed")
     narration.split_sections(spark, leaflets, sections)
     assert narration.retime_sections(spark, sections, documents, timed).first().title == title
@@ -146,3 +150,34 @@ def test_subtitles_and_word_ranges_from_an_archive(spark, tmp_path, caplog):
     spans = narration.locate_words(spark, archives, leaflets, str(tmp_path / "spans"))
     assert_same_rows(spans.select("word", "span_start"), [("é", 1), ("x", None)])
     assert "1 spoken words were not found" in caplog.text
+
+
+def test_the_library_holds_each_leaflets_current_take(spark, tmp_path, caplog):
+    versions = [(1, "A", 1), (2, "A", 2), (3, "B", 1), (4, "B", 2), (5, "C", 1)]
+    leaflets = table(spark, "leaflets", (dict(zip(("doc_id", "leaflet_code", "revision"), row)) for row in versions))
+    sentences = ("0001.sentence.json", json.dumps([7, {"Text": "é", "AudioOffset": 1000, "Duration": 900}]))
+    takes = [
+        ("old", 1, zip_of(("0001.mp3", b"old"))),
+        ("late", 2, zip_of(("0001.mp3", b"\x00late"), sentences)),
+        ("soon", 2, zip_of(("0001.mp3", b"soon"))),
+        ("unpolled", 2, zip_of(("0001.mp3", b"unpolled"))),
+        ("b1", 3, zip_of(("0001.mp3", b"b1"))),
+        ("b2", 3, zip_of(("0001.mp3", b""))),
+        ("cut", 4, b"cut on purpose"),
+        ("mute", 5, zip_of(sentences)),
+        ("stray", 9, zip_of(("0001.mp3", b"stray"))),
+    ]
+    archives = table(spark, "synthesis_archives", (dict(zip(("job_id", "doc_id", "zip_bytes"), row)) for row in takes))
+    polls = [(2, '{"id": "late", "status": "Failed"}'), (1, '{"id": "soon", "status": "Succeeded"}')]
+    polls = [{"polled_at": datetime(2024, 1, day), "response_json": body} for day, body in polls]
+    responses = table(spark, "synthesis_responses", polls)
+    expected = [
+        ("A", 2, 2, None, None, "late", hashlib.sha256(b"\x00late").hexdigest(), subtitles("é") + "\n", False),
+        ("B", 3, 1, None, None, "b2", hashlib.sha256(b"").hexdigest(), None, True),
+    ]
+    published = speech.publish_library(spark, leaflets, archives, responses, str(tmp_path))
+    assert_same_rows(published.drop("audio"), expected)
+    assert "1 archives are unreadable" in caplog.text
+    (tmp_path / "version=2" / "_temporary").mkdir(parents=True)
+    assert speech.fetch_recording(spark, str(tmp_path), "A").first().audio == b"\x00late"
+    assert speech.fetch_recording(spark, str(tmp_path), "C").isEmpty()

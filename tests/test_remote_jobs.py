@@ -6,13 +6,14 @@ import uuid
 from collections import Counter
 from dataclasses import dataclass, replace
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
-from packlens.jobs.remote import restructure_text, synthesize_audio, transcribe_audio
+from packlens.jobs.remote import NO_RECORDING, STILL_RUNNING, restructure_text, synthesize_audio, transcribe_audio
 from packlens.operators.restructuring import PROMPT
 from packlens.services.calls import CallLimits, RequestRejected, call_service
 from packlens.services.synthesis import BatchSynthesisClient
@@ -81,17 +82,19 @@ def test_network_failures_are_retried_and_rejections_are_not(spark, calls):
     assert calls.counts() == {"flaky": 2, "down": 3, "refused": 1}
 
 
-def test_synthesis_picks_up_running_jobs_and_retries_failed_ones(spark, tmp_path, calls):
+def test_synthesis_picks_up_running_jobs_and_retries_failed_ones(spark, tmp_path, calls, caplog):
     leaflets = table(spark, "leaflets", numbered("doc_id", [{"lang": "en-GB", "voice": "A", "html": "Hello"}] * 2))
 
     def run(max_polls):
         options = {"poll_seconds": 0, "max_polls": max_polls, "limits": LIMITS}
         jobs = synthesize_audio(spark, leaflets, str(tmp_path / "output"), SlowSynthesis(calls), **options)
-        return jobs.select("doc_id", "outcome", "audio_bytes")
+        return jobs.select("doc_id", "outcome", "audio_bytes", "error")
 
-    assert_same_rows(run(max_polls=1), [(0, "running", None), (1, "running", None)])
-    assert_same_rows(run(max_polls=9), [(0, "succeeded", 5), (1, "failed", None)])
-    assert_same_rows(run(max_polls=9), [(0, "succeeded", 5), (1, "failed", None), (1, "succeeded", 5)])
+    assert_same_rows(run(max_polls=1), [(0, "running", None, STILL_RUNNING), (1, "running", None, STILL_RUNNING)])
+    assert "2 jobs are still running" in caplog.text
+    first_attempts = [(0, "succeeded", 5, None), (1, "failed", None, None)]
+    assert_same_rows(run(max_polls=9), first_attempts)
+    assert_same_rows(run(max_polls=9), [*first_attempts, (1, "succeeded", 5, None)])
     assert [calls.counts()[what] for what in ("submit 0", "submit 1", "download")] == [1, 2, 2]
     assert [path.read_bytes() for path in tmp_path.glob("output/files/*/0001.mp3")] == [b"sound"] * 2
 
@@ -105,10 +108,25 @@ def test_each_recording_is_transcribed_once(spark, tmp_path, calls):
     for delivered in (archives[:2], archives):
         rows = table(spark, "synthesis_archives", delivered)
         transcripts = transcribe_audio(spark, rows, str(tmp_path / "output"), recognize, limits=LIMITS)
-    assert_same_rows(transcripts.select("job_id", "transcript", "word_count"), [("a", "sound", 1), ("c", "sound", 1)])
+    expected = [("a", "sound", 1, None), ("b", None, None, NO_RECORDING), ("c", "sound", 1, None)]
+    assert_same_rows(transcripts.select("job_id", "transcript", "word_count", "error"), expected)
     assert calls.counts() == {"recognize": 2}
 
 
+def test_refused_calls_come_back_as_rows(spark, tmp_path):
+    def refuse(*_):
+        raise RequestRejected("no")
+
+    archives = table(spark, "synthesis_archives", [{"job_id": "a", "doc_id": 1, "zip_bytes": ARCHIVE}])
+    leaflets = table(spark, "leaflets", [{"doc_id": 1, "lang": "en-GB", "voice": "A", "html": "Hello"}])
+    service = SimpleNamespace(submit=refuse, poll=refuse, download=refuse)
+    for result in (
+        transcribe_audio(spark, archives, str(tmp_path / "transcripts"), refuse, limits=LIMITS),
+        synthesize_audio(spark, leaflets, str(tmp_path / "audio"), service, limits=LIMITS),
+    ):
+        assert_same_rows(result.select("doc_id", "error"), [(1, "RequestRejected: no")])
+
+
 def test_a_stopped_run_keeps_the_waves_that_it_finished(spark, tmp_path, calls):
     def recognize(audio):
         calls.note(audio.decode())

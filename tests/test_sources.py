@@ -1,18 +1,26 @@
 """Readers and writers: exact round trips, and what they do with drifting, broken and earlier files."""
 
-import csv
+import io
 from datetime import datetime
 from itertools import product
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from packlens.schemas import BOM_LINES, COMPONENT, LINE_ORDER, SUBCATEGORY, pick
-from packlens.sources.csv_files import is_worth_splitting, read_csv, read_csv_in_splits, read_mapping_sheet, write_csv
+from packlens.schemas import BOM_LINES, COMPONENT, LINE_ORDER, SUBCATEGORY, UNIT_CODE, pick
+from packlens.sources import inspection
+from packlens.sources.csv_files import read_csv, read_mapping_sheet, write_csv
 from packlens.sources.documents import read_documents, write_documents
-from packlens.sources.parquet_files import read_deliveries, read_valid_files, write_parquet, write_per_source
+from packlens.sources.parquet_files import (
+    read_all_columns,
+    read_deliveries,
+    read_valid_files,
+    write_parquet,
+    write_per_source,
+)
 from packlens.sources.scratch import materialize, scratch_folder
 from packlens.sources.versions import VersionedDataset
 from tests.support import assert_same_rows, files_below, frame, settings
@@ -27,23 +35,20 @@ def test_csv_keeps_every_character(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path)), rows)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_csv_file_is_read_in_splits_that_cut_through_values(spark, tmp_path, line_end):
-    texts = [*AWKWARD_TEXTS, 'a "long"\n\nvalue\r\n' * 40, None]
-    rows = [(first, second) for first in texts for second in texts]
-    for name in ("a.csv", "b.csv"):
-        with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
-            csv.writer(file, lineterminator=line_end).writerows([("First Name", "b"), *rows])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
-        assert_same_rows(read_csv_in_splits(spark, str(tmp_path)).select("first_name", "b"), rows * 2)
+@pytest.mark.parametrize("multiline", [True, False])
+def test_unquoted_inch_marks_cost_no_rows(spark, tmp_path, multiline):
+    rows = [(str(number), {50: 'PIPE 12" LONG', 940: 'TUBE 3" WIDE'}.get(number, "CAP")) for number in range(1000)]
+    (tmp_path / "a.csv").write_text("".join(f"{number},{text}\n" for number, text in [("number", "text"), *rows]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        assert_same_rows(read_csv(spark, str(tmp_path), multiline), rows)
 
 
-def test_only_a_csv_file_that_would_hold_up_the_cluster_is_split():
-    gigabyte = 1024**3
-    assert is_worth_splitting(100 * gigabyte, 300 * gigabyte, cores=1000)
-    assert not is_worth_splitting(2 * gigabyte, 10_000 * gigabyte, cores=1000)
-    assert not is_worth_splitting(100 * gigabyte, 100 * gigabyte, cores=4)
-    assert not is_worth_splitting(1000, 1000, cores=1000)
+@pytest.mark.parametrize("multiline", [True, False])
+def test_csv_files_whose_columns_differ_are_refused_rather_than_mixed_up(spark, tmp_path, multiline):
+    (tmp_path / "a.csv").write_text("group,category\nFilm,PKG\n")
+    (tmp_path / "b.csv").write_text("category,group\nCHM,Oil\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), multiline).select("category").collect()
 
 
 def test_the_first_sheet_by_name_is_read_in_row_order(spark, tmp_path):
@@ -79,7 +84,7 @@ def test_broken_files_are_reported_and_left_alone(spark, tmp_path):
     (tmp_path / "cut.parquet").write_bytes((tmp_path / "narrow.parquet").read_bytes()[:100])
     (tmp_path / "empty.parquet").touch()
     before = files_below(tmp_path)
-    rows, report = read_valid_files(spark, str(tmp_path), pick(BOM_LINES, COMPONENT), [COMPONENT], read_pages=True)
+    rows, report = read_valid_files(spark, str(tmp_path), pick(BOM_LINES, COMPONENT), [COMPONENT])
     assert_same_rows(rows, [("7",), (None,), (None,)])
     assert_same_rows(
         report.drop("uri"),
@@ -94,6 +99,41 @@ def test_broken_files_are_reported_and_left_alone(spark, tmp_path):
     assert files_below(tmp_path) == before
 
 
+def test_a_file_with_a_sound_footer_and_bad_pages_is_skipped_unless_they_are_not_needed(spark, tmp_path):
+    delivery = pa.table({name: [str(number) for number in range(300)] for name in (COMPONENT, "other")})
+    for column, name in enumerate(["needed.parquet", "unneeded.parquet"]):
+        pq.write_table(delivery, tmp_path / name, row_group_size=100)
+        # One column of the last row group is overwritten on purpose.
+        with open(tmp_path / name, "r+b") as file:
+            file.seek(pq.read_metadata(tmp_path / name).row_group(2).column(column).dictionary_page_offset)
+            file.write(b"\xff" * 64)
+    rows, report = read_valid_files(spark, str(tmp_path), pick(BOM_LINES, COMPONENT))
+    assert len(rows.collect()) == 300
+    expected = [("needed.parquet", "unreadable", 0), ("unneeded.parquet", "ok", 300)]
+    assert_same_rows(report.select("file_name", "status", "rows_loaded"), expected)
+
+
+def test_a_storage_failure_is_not_mistaken_for_a_damaged_file(monkeypatch):
+    class TimingOut(io.BytesIO):
+        def read(self, size=-1):
+            raise OSError("timed out on purpose")
+
+    storage = SimpleNamespace(open_input_file=lambda path: TimingOut(bytes(100)))
+    monkeypatch.setattr(inspection, "open_location", lambda uri: (storage, uri))
+    with pytest.raises(inspection.StorageError, match="timed out"):
+        inspection._footer("made-up.parquet", [])
+
+
+def test_a_column_may_have_another_type_in_each_file_and_files_may_share_a_name(spark, tmp_path):
+    units = {"jan": pa.array(["KG"]), "feb": pa.nulls(1), "mar é": pa.nulls(1, pa.float64())}
+    for month, values in units.items():
+        (tmp_path / month).mkdir()
+        pq.write_table(pa.table({UNIT_CODE: values}), tmp_path / month / "part-0.parquet")
+    expected = [(f"{month}/part-0.parquet", 0, values[0].as_py()) for month, values in units.items()]
+    assert_same_rows(read_deliveries(spark, str(tmp_path), pick(BOM_LINES, *LINE_ORDER, UNIT_CODE)), expected)
+    assert_same_rows(read_all_columns(spark, str(tmp_path)), expected)
+
+
 def test_nanosecond_timestamps_are_rounded_on_reading(spark, tmp_path):
     pq.write_table(pa.table({"created_dttm": pa.array([2500], pa.timestamp("ns"))}), tmp_path / "nanos.parquet")
     pq.write_table(pa.table({"created_dttm": pa.array([5], pa.timestamp("us"))}), tmp_path / "micros.parquet")
@@ -150,10 +190,19 @@ def test_a_version_that_fails_its_check_never_appears(spark, tmp_path):
 
 def test_documents_round_trip_under_any_id(spark, tmp_path):
     ids = ["1", "a b+c", "../up", "_hidden", ".dot", "é%41", "a*[b]", "c:d", ""]
+    ids += ["инструкция_" * 6, "说明" * 900, "x" * 221]
     rows = [(doc_id, f"\ufeff{text}") for doc_id, text in zip(ids, reversed(AWKWARD_TEXTS))]
     folder = str(tmp_path / "some documents")
     assert write_documents(frame(spark, "doc_id string, text string", rows), folder, ".txt", F.col("text")) == len(ids)
     assert_same_rows(read_documents(spark, folder, ".txt", "text"), rows)
+    assert (tmp_path / "some documents" / f"{'инструкция_' * 6}.txt").is_file()
+
+
+def test_a_folder_of_documents_holds_only_the_latest_run(spark, tmp_path):
+    folder = str(tmp_path / "documents")
+    for rows in ([("a", "old"), ("b", "old")], [("b", "new")]):
+        write_documents(frame(spark, "doc_id string, text string", rows), folder, ".txt", F.col("text"))
+    assert_same_rows(read_documents(spark, folder, ".txt", "text"), [("b", "new")])
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
