@@ -1,16 +1,18 @@
 """Jobs that prepare training data, explore it and train the models."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packlens.functions.descriptions import LEMMAS, STOP_WORDS
 from packlens.jobs.inputs import Source, load, load_lines
 from packlens.models.classifiers import MAX_ITERATIONS
 from packlens.models.encoders import COMPACT_ENCODER, MODEL_ENCODER, TextEncoder
 from packlens.models.scaling import FeatureScaling, with_feature_array
 from packlens.models.training import ALL_TASKS, Task, evaluate, held_out_accuracy, prepare_examples, train
+from packlens.operators.features import STANDARD_RULES, TextRules
 from packlens.operators.rows import distinct_with_repeats
 from packlens.operators.terms import frequent_terms
 from packlens.operators.training_data import labelled_components, training_table
@@ -43,10 +45,17 @@ def write_training_table(
     return write_parquet(table, output)
 
 
-def write_frequent_terms(spark: SparkSession, training: Source, output: str, min_count: int = 10) -> DataFrame:
+def write_frequent_terms(
+    spark: SparkSession,
+    training: Source,
+    output: str,
+    min_count: int = 10,
+    stop_words: Collection[str] = STOP_WORDS,
+    lemmas: Mapping[str, str] = LEMMAS,
+) -> DataFrame:
     """Write each target category's frequent words and word pairs as the CSV outputs ``words`` and ``bigrams``."""
     rows = load(spark, training, read_parquet).select(F.col("final_category").alias("category"), DESCRIPTION)
-    terms = materialize(frequent_terms(rows.dropna(), ["category"], min_count))
+    terms = materialize(frequent_terms(rows.dropna(), ["category"], min_count, stop_words, lemmas))
     for kind, name in (("unigram", "word"), ("bigram", "bigram")):
         listed = terms.where(F.col("kind") == kind).drop("kind").toDF("category", name, "count")
         write_csv(listed, filesystem.join(output, f"{name}s"))
@@ -72,10 +81,11 @@ def fit_models(
     encoder: TextEncoder = MODEL_ENCODER,
     tasks: Sequence[Task] = ALL_TASKS,
     max_iterations: int = MAX_ITERATIONS,
+    text_rules: TextRules = STANDARD_RULES,
 ) -> DataFrame:
     """Train and store models, and return the labelled components, of which each model left a fifth out."""
     sheets = load(spark, abbreviations, read_abbreviation_sheet), load(spark, targets, read_target_labels)
-    examples = prepare_examples(labelled_components(load_lines(spark, lines), *sheets), encoder)
+    examples = prepare_examples(labelled_components(load_lines(spark, lines), *sheets, text_rules), encoder)
     train(examples, tasks, models, encoder, max_iterations)
     return examples
 
@@ -88,7 +98,8 @@ def train_models(
     models: str,
     encoder: TextEncoder = MODEL_ENCODER,
     max_iterations: int = MAX_ITERATIONS,
+    text_rules: TextRules = STANDARD_RULES,
 ) -> DataFrame:
     """Train and store the category model and the subcategory models, and return their held-out accuracy."""
-    examples = fit_models(spark, lines, abbreviations, targets, models, encoder, max_iterations=max_iterations)
+    examples = fit_models(spark, lines, abbreviations, targets, models, encoder, ALL_TASKS, max_iterations, text_rules)
     return held_out_accuracy(evaluate(examples, ALL_TASKS, models, encoder))

@@ -5,12 +5,16 @@ encoder serves all of them.
 """
 
 import json
+import logging
 import math
+import pkgutil
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Self
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
@@ -25,27 +29,65 @@ from packlens.sources import filesystem
 from packlens.sources.scratch import materialize
 from packlens.sources.versions import VersionedDataset
 
-# Each iteration is one pass over the training rows.
-MAX_ITERATIONS = 20
+log = logging.getLogger(__name__)
+
+# Fitting ends when the loss has settled to this relative tolerance.
+_TOLERANCE = 1e-3
+# Only a guard against a fit that never settles. Each iteration is one pass over the training rows.
+MAX_ITERATIONS = 1_000
 # Every task returns a whole gradient in every pass, so it should have enough rows to be worth that.
 _MIN_ROWS_PER_TASK = 50_000
 # The weight of the L2 penalty against the summed loss, so that it fades as the training set grows.
 _PENALTY = 0.3
 # Sums over tasks differ in their last bits from run to run; this many decimals are repeatable.
 _CONFIDENCE_DECIMALS = 6
+_ABOUT_FILE = "model.json"
 
 
-class Classifier(Protocol):
-    """Anything that predicts one level of the classification."""
+class Classifier(ABC):
+    """Predicts one level of the classification. Any importable subclass can be stored and loaded by name."""
 
+    @abstractmethod
     def predict(self, embedded: DataFrame) -> DataFrame:
         """Add ``prediction``: a record of the most probable ``label`` and its probability as ``confidence``."""
 
+    @abstractmethod
+    def write(self, spark: SparkSession, folder: str) -> dict:
+        """Write any files of the model to a folder, and return the JSON values that ``read`` needs besides."""
+
+    @classmethod
+    @abstractmethod
+    def read(cls, spark: SparkSession, folder: str, about: dict, encoder: TextEncoder) -> Self:
+        """Rebuild the model from what ``write`` left."""
+
+    def save(self, spark: SparkSession, registry: str, name: str) -> None:
+        """Store the model as the next version of ``name``."""
+        folder = VersionedDataset.named(spark, registry, name).next_path()
+        about = {"kind": f"{type(self).__module__}:{type(self).__qualname__}", **self.write(spark, folder)}
+        filesystem.write_text(spark, filesystem.join(folder, _ABOUT_FILE), json.dumps(about, indent=2))
+        filesystem.mark_complete(spark, folder)
+
+    @staticmethod
+    def load(spark: SparkSession, registry: str, name: str, encoder: TextEncoder) -> "Classifier":
+        """Load the latest version of ``name``, of whatever kind. If it names an encoder, that must be this one.
+
+        Loading runs the code of the stored kind, so use only registries that you trust.
+        """
+        folder = VersionedDataset.named(spark, registry, name).path()
+        about = json.loads(filesystem.read_text(spark, filesystem.join(folder, _ABOUT_FILE)))
+        if about.get("encoder", encoder.name) != encoder.name:
+            raise ValueError(f"Model {name} was trained with the encoder {about['encoder']}, not {encoder.name}")
+        kind = pkgutil.resolve_name(about["kind"]) if "kind" in about else LinearClassifier
+        return kind.read(spark, folder, about, encoder)
 
-def _with_prediction(rows: DataFrame, keep: list[str], classes: list[str], probabilities: Column) -> DataFrame:
+
+def with_prediction(
+    rows: DataFrame, keep: list[str], classes: list[str], probabilities: Column, decimals: int = _CONFIDENCE_DECIMALS
+) -> DataFrame:
+    """The kept columns and the ``prediction`` that an array with one probability per class stands for."""
     best = F.array_max("_chances")
     label = F.get(string_array(classes), (F.array_position("_chances", best) - 1).cast("int"))
-    prediction = F.struct(label.alias("label"), F.round(best, _CONFIDENCE_DECIMALS).alias("confidence"))
+    prediction = F.struct(label.alias("label"), F.round(best, decimals).alias("confidence"))
     return rows.withColumn("_chances", probabilities).select(*keep, prediction.alias("prediction"))
 
 
@@ -70,7 +112,7 @@ def _with_inputs(embedded: DataFrame, scaling: FeatureScaling, encoder: TextEnco
 
 
 @dataclass(frozen=True)
-class LinearClassifier:
+class LinearClassifier(Classifier):
     """Multinomial logistic regression. With fewer than two classes there is nothing to learn and no regression."""
 
     classes: list[str]
@@ -79,10 +121,8 @@ class LinearClassifier:
     regression: LogisticRegressionModel | None
 
     @classmethod
-    def fit(
-        cls, embedded: DataFrame, label: str, encoder: TextEncoder, max_iterations: int = MAX_ITERATIONS
-    ) -> "LinearClassifier":
-        """Learn a non-null label column. The rows are read more than once."""
+    def fit(cls, embedded: DataFrame, label: str, encoder: TextEncoder, max_iterations: int = MAX_ITERATIONS) -> Self:
+        """Learn a non-null label column until the loss settles. The rows are read more than once."""
         sizes = dict(embedded.groupBy(label).count().collect())
         classes, total, scaling = sorted(sizes), sum(sizes.values()), FeatureScaling.fit(embedded)
         if len(classes) < 2:
@@ -96,12 +136,15 @@ class LinearClassifier:
             family="multinomial",
             standardization=False,
             regParam=_PENALTY / total,
+            tol=_TOLERANCE,
             maxIter=max_iterations,
         )
         numbered = embedded.withColumn("_class", F.array_position(string_array(classes), F.col(label)) - 1)
         inputs = materialize(_with_inputs(numbered, scaling, encoder).select("_class", "_inputs"))
-        tasks = math.ceil(total / _MIN_ROWS_PER_TASK)
-        return cls(classes, scaling, encoder, regression.fit(inputs.coalesce(tasks)))
+        fitted = regression.fit(inputs.coalesce(math.ceil(total / _MIN_ROWS_PER_TASK)))
+        if fitted.summary.totalIterations >= max_iterations:
+            log.warning("The model of %s had not settled when it reached its limit of %d passes", label, max_iterations)
+        return cls(classes, scaling, encoder, fitted)
 
     def predict(self, embedded: DataFrame) -> DataFrame:
         """A model that had no examples predicts null with confidence 0."""
@@ -110,25 +153,16 @@ class LinearClassifier:
         else:
             scored = self.regression.transform(_with_inputs(embedded, self.scaling, self.encoder))
             probabilities = vector_to_array(F.col("_probabilities"))
-        return _with_prediction(scored, embedded.columns, self.classes, probabilities)
+        return with_prediction(scored, embedded.columns, self.classes, probabilities)
 
-    def save(self, spark: SparkSession, registry: str, name: str) -> None:
-        """Store the model as the next version of ``name``."""
-        folder = VersionedDataset.named(spark, registry, name).next_path()
+    def write(self, spark: SparkSession, folder: str) -> dict:
         if self.regression is not None:
             self.regression.write().session(spark).save(filesystem.join(folder, "regression"))
         self.scaling.save(spark, folder)
-        about = {"classes": self.classes, "encoder": self.encoder.name}
-        filesystem.write_text(spark, filesystem.join(folder, "model.json"), json.dumps(about, indent=2))
-        filesystem.mark_complete(spark, folder)
+        return {"classes": self.classes, "encoder": self.encoder.name}
 
     @classmethod
-    def load(cls, spark: SparkSession, registry: str, name: str, encoder: TextEncoder) -> "LinearClassifier":
-        """Load the latest version of ``name``, which must have been trained with this encoder."""
-        folder = VersionedDataset.named(spark, registry, name).path()
-        about = json.loads(filesystem.read_text(spark, filesystem.join(folder, "model.json")))
-        if about["encoder"] != encoder.name:
-            raise ValueError(f"Model {name} was trained with the encoder {about['encoder']}, not {encoder.name}")
+    def read(cls, spark: SparkSession, folder: str, about: dict, encoder: TextEncoder) -> Self:
         regression = None
         if len(about["classes"]) > 1:
             regression = LogisticRegressionModel.read().session(spark).load(filesystem.join(folder, "regression"))
@@ -136,24 +170,34 @@ class LinearClassifier:
 
 
 @dataclass(frozen=True)
-class BatchClassifier:
+class BatchClassifier(Classifier):
     """A caller's own trained model, such as boosted trees, on the vectors of ``FeatureScaling.feature_array``.
 
-    ``load`` runs once in each Python worker and returns a function from a matrix of such vectors to a matrix
-    with one probability per class, like ``predict_proba`` in scikit-learn.
+    ``start`` runs once in each Python worker and returns a function from a matrix of such vectors to a matrix
+    with one probability per class, like ``predict_proba`` in scikit-learn. Storing the model pickles ``start``.
     """
 
     classes: list[str]
     scaling: FeatureScaling
     encoder: TextEncoder
-    load: Callable[[], Callable[[np.ndarray], np.ndarray]]
+    start: Callable[[], Callable[[np.ndarray], np.ndarray]]
     batch_size: int = 4096
 
     def predict(self, embedded: DataFrame) -> DataFrame:
         model = predict_batch_udf(
-            self.load,
+            self.start,
             return_type=ArrayType(DoubleType()),
             batch_size=self.batch_size,
             input_tensor_shapes=[[self.encoder.dimensions + len(self.scaling.columns())]],
         )
-        return _with_prediction(embedded, embedded.columns, self.classes, model(self.scaling.feature_array()))
+        return with_prediction(embedded, embedded.columns, self.classes, model(self.scaling.feature_array()))
+
+    def write(self, spark: SparkSession, folder: str) -> dict:
+        filesystem.write_bytes(spark, filesystem.join(folder, "start.pickle"), cloudpickle.dumps(self.start))
+        self.scaling.save(spark, folder)
+        return {"classes": self.classes, "encoder": self.encoder.name, "batch_size": self.batch_size}
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, about: dict, encoder: TextEncoder) -> Self:
+        start = cloudpickle.loads(filesystem.read_bytes(spark, filesystem.join(folder, "start.pickle")))
+        return cls(about["classes"], FeatureScaling.load(spark, folder), encoder, start, about["batch_size"])

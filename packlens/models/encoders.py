@@ -63,6 +63,17 @@ class BatchEncoder:
         return rows.withColumn(EMBEDDING, array_to_vector(model(F.array_join(_tokens(column), " "))))
 
 
+class NoEncoder:
+    """For a set of models that all read the text itself."""
+
+    name = "none"
+    dimensions = 0
+
+    def encode(self, rows: DataFrame, column: str) -> DataFrame:
+        return rows
+
+
+NO_ENCODER = NoEncoder()
 # Vectors that are handed out as dense arrays should be short. The models keep theirs sparse, so they can
 # afford enough dimensions for words to rarely collide.
 COMPACT_ENCODER = HashingEncoder(64)

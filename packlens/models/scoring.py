@@ -1,6 +1,6 @@
 """Two levels of models: one for the category, and one per routed category for the subcategory."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from packlens.functions.labels import (
     choose,
     fallback_label,
 )
-from packlens.models.classifiers import Classifier, LinearClassifier
+from packlens.models.classifiers import Classifier
 from packlens.models.encoders import MODEL_ENCODER, TextEncoder
 from packlens.operators.rows import named, union_all
 from packlens.schemas import CATEGORY, CLEAN_DESCRIPTION, SUBCATEGORY, Level
@@ -29,6 +29,21 @@ def subcategory_model_name(category: str) -> str:
     return f"subcategory_model_{category}"
 
 
+@dataclass(frozen=True)
+class ModelNames:
+    """The names under which the category model, and the subcategory model of each routed category, are stored."""
+
+    category: str
+    subcategories: Mapping[str, str]
+
+    @property
+    def all(self) -> list[str]:
+        return [self.category, *self.subcategories.values()]
+
+
+STANDARD_NAMES = ModelNames(CATEGORY_MODEL, {name: subcategory_model_name(name) for name in ROUTED_CATEGORIES})
+
+
 def _decision(model_name: str, threshold: float) -> Label:
     """The label for a row's ``prediction``, with the model's name as the reason."""
     predicted = Label(F.col("prediction.label"), F.col("prediction.confidence"), F.lit(model_name))
@@ -42,20 +57,25 @@ def _fill(rows: DataFrame, level: Level, label: Label) -> DataFrame:
 
 
 def with_category(
-    features: DataFrame, encoder: TextEncoder, model: Classifier, threshold: float = CONFIDENCE_THRESHOLD
+    features: DataFrame,
+    encoder: TextEncoder,
+    model: Classifier,
+    threshold: float = CONFIDENCE_THRESHOLD,
+    model_name: str = CATEGORY_MODEL,
 ) -> DataFrame:
     """Add the ``category``, ``confidence`` and ``reason`` that the category model gives each row."""
-    decided = dict(zip(("category", "confidence", "reason"), _decision(CATEGORY_MODEL, threshold)))
+    decided = dict(zip(("category", "confidence", "reason"), _decision(model_name, threshold)))
     return model.predict(encoder.encode(features, CLEAN_DESCRIPTION)).select(*features.columns, *named(decided))
 
 
 @dataclass(frozen=True)
 class ModelSet:
-    """A text encoder, the category model, and the subcategory models by category."""
+    """A text encoder, the category model, and the subcategory models by category. Their names are the reasons."""
 
     encoder: TextEncoder
     category: Classifier
     subcategories: Mapping[str, Classifier]
+    names: ModelNames = STANDARD_NAMES
 
     @classmethod
     def load(
@@ -63,12 +83,11 @@ class ModelSet:
         spark: SparkSession,
         registry: str,
         encoder: TextEncoder = MODEL_ENCODER,
-        routed: Sequence[str] = ROUTED_CATEGORIES,
+        names: ModelNames = STANDARD_NAMES,
     ) -> "ModelSet":
-        """The latest stored version of each model."""
-        names = [CATEGORY_MODEL, *map(subcategory_model_name, routed)]
-        models = side_by_side(spark, lambda name: LinearClassifier.load(spark, registry, name, encoder), names)
-        return cls(encoder, models[0], dict(zip(routed, models[1:])))
+        """The latest stored version of each named model, of whatever kind. A missing one is an error."""
+        models = side_by_side(spark, lambda name: Classifier.load(spark, registry, name, encoder), names.all)
+        return cls(encoder, models[0], dict(zip(names.subcategories, models[1:])), names)
 
     def score(self, features: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
         """Fill the labels that the dictionary left open, without a shuffle.
@@ -77,11 +96,11 @@ class ModelSet:
         is encoded once, a subcategory model sees only its own rows, and labelled components bypass all of it.
         """
         predicted = self.category.predict(self.encoder.encode(features.where("needs_model"), CLEAN_DESCRIPTION))
-        rest = materialize(_fill(predicted, CATEGORY, _decision(CATEGORY_MODEL, threshold)))
+        rest = materialize(_fill(predicted, CATEGORY, _decision(self.names.category, threshold)))
         parts = [features.where(~F.col("needs_model"))]
         for category, model in self.subcategories.items():
             is_routed = F.col(SUBCATEGORY.needs_model) & F.col(CATEGORY.label).eqNullSafe(category)
-            decision = _decision(subcategory_model_name(category), threshold)
+            decision = _decision(self.names.subcategories.get(category, subcategory_model_name(category)), threshold)
             parts.append(_fill(model.predict(rest.where(is_routed)), SUBCATEGORY, decision))
             rest = rest.where(~is_routed)
         parts.append(_fill(rest, SUBCATEGORY, fallback_label(F.col(CATEGORY.label))))

@@ -3,16 +3,16 @@
 ``examples`` are labelled components as ``prepare_examples`` returns them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packlens.functions.labels import CONFIDENCE_THRESHOLD, ROUTED_CATEGORIES, UNDECIDED
-from packlens.models.classifiers import LinearClassifier
+from packlens.models.classifiers import MAX_ITERATIONS, Classifier, LinearClassifier
 from packlens.models.encoders import MODEL_ENCODER, TextEncoder
-from packlens.models.scoring import CATEGORY_MODEL, subcategory_model_name
+from packlens.models.scoring import CATEGORY_MODEL, ModelNames, subcategory_model_name
 from packlens.operators.rows import union_all
 from packlens.schemas import CLEAN_DESCRIPTION, COMPONENT
 from packlens.session import side_by_side
@@ -67,6 +67,19 @@ def train(examples: DataFrame, tasks: Sequence[Task], registry: str, encoder: Te
     side_by_side(spark, fit_and_store, tasks)
 
 
+def train_own(
+    labelled: DataFrame, fit: Callable[[DataFrame, str], Classifier], registry: str, names: ModelNames
+) -> None:
+    """Store under each name what ``fit(rows, label)`` learns from all labelled components of that model."""
+    spark, stored = labelled.sparkSession, materialize(labelled)
+    name_of = dict(zip([CATEGORY_TASK, *map(Task, names.subcategories)], names.all))
+
+    def fit_and_store(task: Task) -> None:
+        fit(task.rows(stored), task.label).save(spark, registry, name_of[task])
+
+    side_by_side(spark, fit_and_store, list(name_of))
+
+
 def evaluate(
     examples: DataFrame, tasks: Sequence[Task], registry: str, encoder: TextEncoder = MODEL_ENCODER
 ) -> DataFrame:
@@ -74,7 +87,7 @@ def evaluate(
     spark = examples.sparkSession
 
     def predict(task: Task) -> DataFrame:
-        predicted = LinearClassifier.load(spark, registry, task.model_name, encoder).predict(task.rows(examples))
+        predicted = Classifier.load(spark, registry, task.model_name, encoder).predict(task.rows(examples))
         about = {"model": F.lit(task.model_name), "truth": F.col(task.label), "held_out": _fold() == 0}
         return predicted.withColumns(about)
 
@@ -88,11 +101,13 @@ def held_out_accuracy(evaluated: DataFrame) -> DataFrame:
     return held_out.groupBy("model").agg(F.count("*").alias("components"), F.avg(correct).alias("accuracy"))
 
 
-def cross_validate(examples: DataFrame, encoder: TextEncoder = MODEL_ENCODER) -> DataFrame:
+def cross_validate(
+    examples: DataFrame, encoder: TextEncoder = MODEL_ENCODER, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Give each example the ``prediction`` of a category model that learned from the other folds only."""
 
     def predict_fold(fold: int) -> DataFrame:
-        model = LinearClassifier.fit(examples.where(_fold() != fold), CATEGORY_TASK.label, encoder)
+        model = LinearClassifier.fit(examples.where(_fold() != fold), CATEGORY_TASK.label, encoder, max_iterations)
         return model.predict(examples.where(_fold() == fold))
 
     return union_all(*side_by_side(examples.sparkSession, predict_fold, range(FOLDS)))

@@ -1,12 +1,18 @@
 """Queries that embed descriptions, train the models, evaluate them and score components with them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packlens.functions.labels import ROUTED_CATEGORIES
 from packlens.jobs.classification import score_features
 from packlens.jobs.training import assemble_features, fit_models
 from packlens.models import training
-from packlens.models.encoders import COMPACT_ENCODER, TextEncoder, with_embedding_array
+from packlens.models.classifiers import Classifier
+from packlens.models.encoders import COMPACT_ENCODER, NO_ENCODER, TextEncoder, with_embedding_array
+from packlens.models.naive_bayes import NaiveBayesClassifier
+from packlens.models.scoring import ModelNames
 from packlens.operators.dictionary import map_components
 from packlens.operators.features import distinct_clean_texts, with_needed_features
 from packlens.operators.training_data import labelled_components
@@ -17,6 +23,7 @@ from packlens.sources.scratch import scratch_folder
 from packlens.sources.tables import read_tables
 
 TRAINING_INPUTS = ("bom_lines", "abbreviations", "target_labels")
+OWN_MODEL_NAMES = ModelNames("own_category", {category: f"own_{category}" for category in ROUTED_CATEGORIES})
 
 
 def _component_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +92,21 @@ def score_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     scored = score_features(spark, features, models, scratch_folder(spark, "predictions"))
     return scored.select(COMPONENT, *(level.needs_model for level in LEVELS), *LABEL_COLUMNS)
+
+
+def score_with_own_models(
+    spark: SparkSession,
+    data_dir: str,
+    fit: Callable[[DataFrame, str], Classifier] = NaiveBayesClassifier.fit,
+    names: ModelNames = OWN_MODEL_NAMES,
+) -> DataFrame:
+    """Both labels of every component, by models of the caller's own kind that are stored and then loaded by name."""
+    features, models, output = (scratch_folder(spark, purpose) for purpose in ("features", "models", "predictions"))
+    labelled = labelled_components(*read_tables(spark, data_dir, *TRAINING_INPUTS))
+    run_together(
+        spark,
+        lambda: write_parquet(_component_features(spark, data_dir), features),
+        lambda: training.train_own(labelled, fit, models, names),
+    )
+    scored = score_features(spark, features, models, output, encoder=NO_ENCODER, model_names=names)
+    return scored.select(COMPONENT, *LABEL_COLUMNS)

@@ -1,5 +1,6 @@
 """Encoders and models, measured on components that they have not seen."""
 
+import math
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -8,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from packlens.jobs.training import assemble_features, train_models
-from packlens.models.classifiers import BatchClassifier, LinearClassifier
+from packlens.models.classifiers import MAX_ITERATIONS, BatchClassifier, LinearClassifier
 from packlens.models.encoders import MODEL_ENCODER, BatchEncoder, HashingEncoder, with_embedding_array
 from packlens.models.scaling import FeatureScaling
-from packlens.models.scoring import CATEGORY_MODEL, ModelSet
+from packlens.models.scoring import CATEGORY_MODEL, ModelNames, ModelSet
+from packlens.models.training import prepare_examples
 from packlens.operators.dictionary import map_components, with_routing_flags
 from packlens.operators.features import with_needed_features
+from packlens.operators.training_data import labelled_components
 from packlens.plans import models
 from packlens.schemas import (
     CATEGORY,
@@ -24,7 +27,9 @@ from packlens.schemas import (
     LABEL_COLUMNS,
     LEVELS,
     SUBCATEGORY,
+    TYPE_CATEGORY,
     UNIT_CODE,
+    UNIT_GROUP,
 )
 from packlens.sources.tables import read_tables
 from tests.support import assert_same_rows, frame, labels, records, table
@@ -148,7 +153,7 @@ def test_a_reloaded_model_predicts_the_same_and_knows_its_encoder(spark, tmp_pat
         LinearClassifier.load(spark, str(tmp_path), "kinds", HashingEncoder(32))
 
 
-def test_callers_can_bring_their_own_encoder_and_classifiers(spark):
+def test_callers_can_bring_their_own_encoder_and_classifiers(spark, tmp_path):
     def embed(texts):
         return np.array([["oil" in text, "tube" in text] for text in texts], dtype=np.float32)
 
@@ -171,3 +176,63 @@ def test_callers_can_bring_their_own_encoder_and_classifiers(spark):
             ("Other", 0.5, "Low Confidence", "Other", 0.0, "Fallback"),
         ],
     )
+    category.save(spark, str(tmp_path), "mine")
+    chemicals.save(spark, str(tmp_path), "my_chemicals")
+    reloaded = ModelSet.load(spark, str(tmp_path), encoder, ModelNames("mine", {"CHM": "my_chemicals"}))
+    oil = reloaded.score(features).where(F.col(DESCRIPTION) == "Oil").select(*LABEL_COLUMNS)
+    assert_same_rows(oil, [("CHM", 1.0, "mine", "FLUID", 1.0, "my_chemicals")])
+    with pytest.raises(FileNotFoundError, match="absent"):
+        ModelSet.load(spark, str(tmp_path), encoder, ModelNames("mine", {"CHM": "absent"}))
+
+
+def test_fitting_ends_because_the_loss_settles_and_says_so_otherwise(spark, sample_dir, caplog):
+    examples = prepare_examples(labelled_components(*read_tables(spark, sample_dir, *models.TRAINING_INPUTS)))
+    losses = LinearClassifier.fit(examples, "true_category", MODEL_ENCODER).regression.summary.objectiveHistory
+    assert len(losses) < MAX_ITERATIONS and losses[-1] == pytest.approx(losses[-4], rel=1e-3)
+    assert "limit" not in caplog.text
+    LinearClassifier.fit(examples, "true_category", MODEL_ENCODER, max_iterations=2)
+    assert "limit of 2 passes" in caplog.text
+
+
+def naive_bayes(rows, label):
+    """A function from a component to its most probable class and that probability."""
+
+    def tokens(row):
+        return [*map("".join, pairwise(row[CLEAN_DESCRIPTION])), row[UNIT_GROUP], row[TYPE_CATEGORY]]
+
+    sizes, counts = Counter(row[label] for row in rows), defaultdict(Counter)
+    for row in rows:
+        counts[row[label]].update(tokens(row))
+    known = set().union(*counts.values())
+    totals = {name: counts[name].total() + len(known) for name in sizes}
+
+    def predict(row):
+        seen = [token for token in tokens(row) if token in known]
+        logs = {c: math.log(sizes[c]) + sum(math.log((counts[c][t] + 1) / totals[c]) for t in seen) for c in sizes}
+        best = max(logs, key=logs.get, default=None)
+        return best, 1 / sum(math.exp(value - logs[best]) for value in logs.values()) if logs else 0
+
+    return predict
+
+
+def test_own_models_score_like_naive_bayes_by_the_book(spark, folder):
+    labelled = labelled_components(*read_tables(spark, folder, *models.TRAINING_INPUTS)).collect()
+    predictors = {"own_category": naive_bayes(labelled, "true_category")}
+    for category in ("CHM", "PKG", "FNW"):
+        rows = [row for row in labelled if row.true_category == category and row.true_subcategory is not None]
+        predictors[f"own_{category}"] = naive_bayes(rows, "true_subcategory")
+    lines, sheet, abbreviations = read_tables(spark, folder, "bom_lines", "direct_mappings", "abbreviations")
+    scored = {row[COMPONENT]: row[1:] for row in models.score_with_own_models(spark, folder).collect()}
+    for row in with_needed_features(map_components(lines, sheet), abbreviations).collect():
+        expected = []
+        for level in LEVELS:
+            name = f"own_{expected[0] if expected else 'category'}"
+            if row[level.label] is not None:
+                expected += row[level.label], 1, "direct_mapping"
+            elif name not in predictors:
+                expected += expected[0], 0, "Fallback"
+            else:
+                label, confidence = predictors[name](row)
+                expected += (label, confidence, name) if confidence >= 0.6 else ("Other", confidence, "Low Confidence")
+        assert list(scored.pop(row[COMPONENT])) == pytest.approx(expected, abs=1e-9)
+    assert not scored
