@@ -2,10 +2,13 @@
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from typing import get_args, get_origin
+from dataclasses import is_dataclass
+from types import UnionType
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +57,8 @@ JOBS = {
     "summarize-polls": speech.summarize_polls,
     "unpack": speech.unpack_downloads,
     "subtitles": speech.write_subtitles,
+    "publish-library": speech.publish_library,
+    "fetch-recording": speech.fetch_recording,
     "synthesize": remote.synthesize_audio,
     "transcribe": remote.transcribe_audio,
     "restructure": remote.restructure_text,
@@ -78,6 +83,11 @@ _ABOUT = {
     "targets": "CSV files with the training labels of each material group",
     "models": "the folder in which the models are stored by name",
     "encoder": "the text encoder of the models, if it is not the built-in one",
+    "model_names": 'the models to use, such as {"category": "mine", "subcategories": {"CHM": "my_chemicals"}}',
+    "text_rules": 'how to prepare descriptions, such as {"loose_ends": true, "whole_word_market": true}',
+    "stop_words": 'the words to leave out, such as ["der", "die"]',
+    "lemmas": 'the base form of each inflected word, such as {"tuben": "tube"}',
+    "library": "the folder that holds the versions of the narration library",
     "registry": "the folder in which datasets are stored by name",
     "store": "the folder that keeps the state between runs",
     "html": "a folder of <doc_id>.html files, or a .parquet table of them",
@@ -85,13 +95,24 @@ _ABOUT = {
     "leaflets": "a Parquet table of leaflets",
     "archives": "a Parquet table of speech result archives",
     "arrivals": "the folder in which Parquet files arrive",
-    "limits": "a CallLimits object that suits the service's quota",
+    "limits": 'what the quota of the service allows, such as {"tasks": 4, "threads": 2}',
     "output": "the folder to write to",
 }
 
 
+def _structured(annotation: object) -> Callable[[str], object]:
+    """Reads a list, a mapping or a record of settings from JSON, and anything else by its ``module:object`` name."""
+
+    def json_or_name(text: str) -> object:
+        if not text.startswith(("[", "{")):
+            return pkgutil.resolve_name(text)
+        return annotation(**json.loads(text)) if is_dataclass(annotation) else json.loads(text)
+
+    return json_or_name
+
+
 def _option(parameter: inspect.Parameter) -> dict:
-    """The ``add_argument`` settings for a parameter. Anything but a plain value is named as ``module:object``."""
+    """The ``add_argument`` settings for a parameter."""
     settings = {"help": _ABOUT.get(parameter.name)}
     if parameter.default is parameter.empty:
         settings["required"] = True
@@ -100,13 +121,13 @@ def _option(parameter: inspect.Parameter) -> dict:
         if isinstance(parameter.default, str | int | float):
             settings["help"] = "default: %(default)s"
     annotation = parameter.annotation
-    accepted = () if get_origin(annotation) is Callable else get_args(annotation) or (annotation,)
+    accepted = get_args(annotation) if isinstance(annotation, UnionType) else (annotation,)
     if bool in accepted:
         return {**settings, "action": argparse.BooleanOptionalAction}
     for plain in (str, int, float):
         if plain in accepted:
             return {**settings, "type": plain}
-    return {**settings, "type": pkgutil.resolve_name, "metavar": "MODULE:OBJECT"}
+    return {**settings, "type": _structured(annotation), "metavar": "JSON|MODULE:OBJECT"}
 
 
 def build_parser() -> argparse.ArgumentParser:

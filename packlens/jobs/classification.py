@@ -1,7 +1,8 @@
 """Gives bill-of-materials lines a category and a subcategory: four stages, and the run that chains them."""
 
 import logging
-from collections.abc import Callable
+import uuid
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from packlens.functions.labels import CONFIDENCE_THRESHOLD
 from packlens.jobs.inputs import Source, load, load_lines
 from packlens.models.encoders import MODEL_ENCODER, TextEncoder
-from packlens.models.scoring import ModelSet
+from packlens.models.scoring import STANDARD_NAMES, ModelNames, ModelSet
 from packlens.operators.dictionary import map_components
-from packlens.operators.features import with_needed_features
+from packlens.operators.features import STANDARD_RULES, TextRules, with_needed_features
 from packlens.operators.lines import first_lines
 from packlens.operators.predictions import attach_labels, best_predictions, with_dictionary_labels
 from packlens.operators.skew import fits_broadcast
@@ -28,6 +29,7 @@ from packlens.sources.parquet_files import (
     write_per_source,
 )
 from packlens.sources.scratch import materialize
+from packlens.sources.stages import StagedRun, content_stamp, files_stamp
 from packlens.sources.versions import VersionedDataset
 
 log = logging.getLogger(__name__)
@@ -56,10 +58,12 @@ def extract_and_map(
     return components
 
 
-def prepare_features(spark: SparkSession, components: str, abbreviations: Source, output: str) -> DataFrame:
+def prepare_features(
+    spark: SparkSession, components: str, abbreviations: Source, output: str, text_rules: TextRules = STANDARD_RULES
+) -> DataFrame:
     """Stage 2: add the features to the stored components that need a model."""
     sheet = load(spark, abbreviations, read_abbreviation_sheet)
-    return write_parquet(with_needed_features(spark.read.parquet(components), sheet), output)
+    return write_parquet(with_needed_features(spark.read.parquet(components), sheet, text_rules), output)
 
 
 def score_features(
@@ -69,9 +73,10 @@ def score_features(
     output: str,
     threshold: float = CONFIDENCE_THRESHOLD,
     encoder: TextEncoder = MODEL_ENCODER,
+    model_names: ModelNames = STANDARD_NAMES,
 ) -> DataFrame:
-    """Stage 3: predict the missing labels, with the latest models stored at a location or with the caller's own."""
-    model_set = models if isinstance(models, ModelSet) else ModelSet.load(spark, models, encoder)
+    """Stage 3: predict the missing labels, with the models of these names at a location or with a given set."""
+    model_set = models if isinstance(models, ModelSet) else ModelSet.load(spark, models, encoder, model_names)
     return write_parquet(model_set.score(spark.read.parquet(features), threshold), output)
 
 
@@ -79,7 +84,11 @@ def _read_predictions(spark: SparkSession, folder: str) -> DataFrame | None:
     return read_valid_files(spark, folder, PREDICTIONS, [COMPONENT, *LABEL_COLUMNS]).rows
 
 
-def merge_labels(spark: SparkSession, predictions: Source, keys: str, output: str) -> DataFrame | None:
+def _read_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return read_deliveries(spark, folder, LINE_KEYS, may_be_empty=True)
+
+
+def merge_labels(spark: SparkSession, predictions: Source, keys: Source, output: str) -> DataFrame | None:
     """Stage 4: attach each component's best prediction to its line keys, one output per source file.
 
     Broken prediction files are skipped and logged. If none is left, nothing is written.
@@ -90,12 +99,19 @@ def merge_labels(spark: SparkSession, predictions: Source, keys: str, output: st
         return None
     labels = materialize(best_predictions(valid).select(COMPONENT, *LABEL_COLUMNS))
     is_small = fits_broadcast(labels)
-    labelled = attach_labels(read_deliveries(spark, keys, LINE_KEYS, may_be_empty=True), labels, is_small)
+    labelled = attach_labels(load(spark, keys, _read_keys), labels, is_small)
     # A broadcast leaves the rows grouped as they are in the key files.
     grouped = labelled if is_small else group_by_source(labelled)
     return write_per_source(grouped.select(*LABELLED_LINES.names), output, "file_name")
 
 
+def _models_stamp(spark: SparkSession, models: str | ModelSet, names: ModelNames) -> str:
+    """Models that are not stored cannot be recognised again, so they always count as new."""
+    if isinstance(models, ModelSet):
+        return uuid.uuid4().hex
+    return files_stamp(spark, *(VersionedDataset.named(spark, models, name).path() for name in names.all))
+
+
 def classify_lines(
     spark: SparkSession,
     lines: Source,
@@ -106,38 +122,54 @@ def classify_lines(
     run_date: str | None = None,
     threshold: float = CONFIDENCE_THRESHOLD,
     encoder: TextEncoder = MODEL_ENCODER,
+    model_names: ModelNames = STANDARD_NAMES,
+    text_rules: TextRules = STANDARD_RULES,
 ) -> DataFrame:
     """Run all four stages into ``<output>/<run date>``: dictionary first, models for the rest.
 
-    Each component is labelled once, however many lines name it. A second call for the same date goes on from
-    the stages that are already complete.
+    Each component is labelled once, however many lines name it. A second call for the same date reuses the
+    stages that are complete and whose lines, sheets, models and settings have not changed.
     """
     rows = load_lines(spark, lines)
     mapping_sheet = load(spark, mapping, read_mapping_sheet)
     abbreviation_sheet = load(spark, abbreviations, read_abbreviation_sheet)
-    run = join(output, (date.fromisoformat(run_date) if run_date else date.today()).isoformat())
-
-    def stage(name: str, write: Callable[[str], object]) -> str:
-        """The folder of a stage's output, which is written first unless an earlier call completed it."""
-        attempts = VersionedDataset.named(spark, run, name)
-        if not attempts.exists():
-            write(attempts.next_path())
-        folder = attempts.path()
-        log.info("Stage output %s is in %s", name, folder)
-        return folder
+    run = StagedRun(spark, join(output, (date.fromisoformat(run_date) if run_date else date.today()).isoformat()))
+    lines_stamp, mapping_stamp, abbreviations_stamp = run_together(
+        spark,
+        lambda: files_stamp(spark, lines) if isinstance(lines, str) else content_stamp(rows),
+        lambda: content_stamp(mapping_sheet),
+        lambda: content_stamp(abbreviation_sheet),
+    )
 
     def line_keys() -> str:
-        return stage("keys", lambda folder: extract_line_keys(spark, rows, folder))
-
-    def component_labels() -> DataFrame:
-        mapped = stage("mapped", lambda folder: extract_components(spark, rows, mapping_sheet, folder))
-        features = stage("features", lambda folder: prepare_features(spark, mapped, abbreviation_sheet, folder))
-        scored = stage(
-            "predictions", lambda folder: score_features(spark, features, models, folder, threshold, encoder)
+        return run.stage("keys", lambda folder: extract_line_keys(spark, rows, folder), lines=lines_stamp)
+
+    def component_labels() -> str:
+        mapped = run.stage(
+            "mapped",
+            lambda folder: extract_components(spark, rows, mapping_sheet, folder),
+            lines=lines_stamp,
+            mapping=mapping_stamp,
+        )
+        features = run.stage(
+            "features",
+            lambda folder: prepare_features(spark, mapped, abbreviation_sheet, folder, text_rules),
+            mapped=mapped,
+            abbreviations=abbreviations_stamp,
+            text_rules=asdict(text_rules),
+        )
+        return run.stage(
+            "predictions",
+            lambda folder: score_features(spark, features, models, folder, threshold, encoder, model_names),
+            features=features,
+            models=_models_stamp(spark, models, model_names),
+            model_names=asdict(model_names),
+            encoder=encoder.name,
+            threshold=threshold,
         )
-        # The run's own predictions are read strictly: skipping a broken file would silently lose labels.
-        return read_deliveries(spark, scored, PREDICTIONS)
 
-    keys, predictions = run_together(spark, line_keys, component_labels)
-    labelled = stage("lines", lambda folder: merge_labels(spark, predictions, keys, folder))
+    keys, scored = run_together(spark, line_keys, component_labels)
+    # The run's own predictions are read strictly: skipping a broken file would silently lose labels.
+    stored = read_output(spark, scored, PREDICTIONS), read_output(spark, keys, LINE_KEYS)
+    labelled = run.stage("lines", lambda folder: merge_labels(spark, *stored, folder), keys=keys, predictions=scored)
     return with_dictionary_labels(read_output(spark, labelled, LABELLED_LINES))

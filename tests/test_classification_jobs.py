@@ -8,13 +8,25 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from packlens.jobs.classification import classify_lines, extract_and_map, extract_line_keys, merge_labels
+from packlens.jobs.classification import (
+    classify_lines,
+    extract_and_map,
+    extract_components,
+    extract_line_keys,
+    merge_labels,
+    prepare_features,
+)
 from packlens.jobs.direct_mapping import direct_map, store_component_labels, update_component_labels
 from packlens.jobs.keys import load_valid_lines, publish_keys, pull_dataset, register_new_keys, write_key_files
 from packlens.jobs.products import write_barcode_report
 from packlens.jobs.training import write_frequent_terms, write_training_extract, write_training_table
+from packlens.models.encoders import NO_ENCODER
+from packlens.models.naive_bayes import NaiveBayesClassifier
+from packlens.models.scoring import ModelNames
+from packlens.operators.features import TextRules
 from packlens.schemas import (
     CATEGORY,
+    CLEAN_DESCRIPTION,
     COMPONENT,
     DESCRIPTION,
     LABEL_COLUMNS,
@@ -105,6 +117,41 @@ def test_a_stopped_run_goes_on_from_its_stored_stages(spark, tmp_path, lines, ma
     assert [by_key["k4"][name] for name in LABEL_COLUMNS] == [None] * 6
 
 
+def test_a_second_run_redoes_exactly_the_stages_whose_inputs_changed(spark, tmp_path, lines, mapping, abbreviations):
+    models, run, seen = str(tmp_path / "models"), tmp_path / "runs" / "2024-05-01", set()
+    options = {"run_date": run.name, "encoder": NO_ENCODER, "model_names": ModelNames("mine", {})}
+
+    def classify(**changed):
+        """The stages that were written anew, and the categories of two line keys."""
+        options.update(changed)
+        result = classify_lines(spark, lines, mapping, abbreviations, models, str(run.parent), **options)
+        written = set(run.glob("*/version=*")) - seen
+        seen.update(written)
+        categories = dict(result.select(LINE_KEY, CATEGORY.label).collect())
+        return {path.parent.name for path in written}, categories["k1"], categories["k3"]
+
+    later = {"predictions", "lines"}
+    NaiveBayesClassifier({"CHM": 7, "FNW": 3}, {"zz": {}}).save(spark, models, "mine")
+    assert classify() == ({"keys", "mapped", "features", *later}, "PKG", "CHM")
+    assert classify() == (set(), "PKG", "CHM")
+    assert classify(threshold=0.8) == (later, "PKG", "Other")
+    NaiveBayesClassifier({"FNW": 1}, {"zz": {}}).save(spark, models, "mine")
+    assert classify() == (later, "PKG", "FNW")
+    Path(mapping, "sheet.csv").write_text(MAPPING.replace("PKG,FILM", "AUX,FILM"))
+    assert classify() == ({"mapped", "features", *later}, "AUX", "FNW")
+    pq.write_table(pa.table({LINE_KEY: ["k3"]}), Path(lines, "apr.parquet"))
+    assert classify() == ({"keys", "mapped", "features", *later}, "AUX", None)
+
+
+def test_text_rules_reach_the_features(spark, tmp_path, mapping):
+    sheet = sheet_folder(tmp_path / "sheet", "Abbreviation_list,Abbreviation_Expension\ninj.,injection\n")
+    rows, mapped = table(spark, "bom_lines", [{COMPONENT: "1", DESCRIPTION: "Inj. cap"}]), str(tmp_path / "mapped")
+    extract_components(spark, rows, mapping, mapped)
+    for rules, expected in ((TextRules(), "inj p"), (TextRules(True, True), "injection cap")):
+        features = prepare_features(spark, mapped, sheet, str(tmp_path / "features"), rules)
+        assert features.first()[CLEAN_DESCRIPTION] == expected
+
+
 @pytest.mark.parametrize("missing", ["lines", "mapping", "abbreviations"])
 def test_a_missing_input_fails_before_anything_is_written(spark, tmp_path, lines, mapping, abbreviations, missing):
     (tmp_path / "nothing").mkdir()
@@ -185,6 +232,13 @@ def test_key_files_come_with_a_report(spark, tmp_path, lines):
     assert pq.read_table(tmp_path / "output" / "keys" / "source=jan.parquet")["file_name"].null_count == 2
 
 
+def test_key_files_are_not_written_past_an_unreadable_delivery(spark, tmp_path, lines):
+    Path(lines, "broken.parquet").write_text("made up for the test")
+    with pytest.raises(ValueError, match="broken.parquet"):
+        write_key_files(spark, lines, str(tmp_path / "output"))
+    assert not (tmp_path / "output").exists()
+
+
 def test_valid_lines_are_delivered_as_one_table(spark, tmp_path, lines):
     Path(lines, "broken.parquet").write_text("made up for the test")
     report = load_valid_lines(spark, lines, str(tmp_path / "valid"))
@@ -208,6 +262,8 @@ def test_from_line_files_to_frequent_terms(spark, tmp_path, lines):
     write_frequent_terms(spark, str(training), str(terms), min_count=1)
     assert {row["word"] for row in csv_rows(terms / "words")} == {"btl", "amber", "purified", "water"}
     assert {"category": "PKG", "bigram": "btl amber", "count": "1"} in csv_rows(terms / "bigrams")
+    write_frequent_terms(spark, str(training), str(terms), 1, ["amber", "purified"], {"btl": "bottle"})
+    assert {row["word"] for row in csv_rows(terms / "words")} == {"bottle", "water"}
 
 
 def test_the_barcode_report_takes_a_tolerance(spark, tmp_path, caplog):

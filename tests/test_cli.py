@@ -5,6 +5,8 @@ import pytest
 
 from packlens.cli import JOBS, STREAMS, build_parser, main
 from packlens.models.encoders import COMPACT_ENCODER
+from packlens.models.scoring import ModelNames
+from packlens.operators.features import TextRules
 from packlens.plans.descriptions import GROUP_UNITS_SQL
 from packlens.sources.tables import table_path
 from tests.support import assert_matches_sql
@@ -27,6 +29,12 @@ def test_options_take_the_types_of_their_parameters():
     assert parse("pull --registry a --name b --output c --version 2").version == 2
     assert parse("training-table --extract a --targets b --output c --no-multiline").multiline is False
     assert parse("restructure --leaflets a --output b --complete builtins:ascii").complete is ascii
+    names = parse('score --features a --models b --output c --model-names {"category":"x","subcategories":{}}')
+    assert names.model_names == ModelNames("x", {})
+    rules = parse('prepare-features --components a --abbreviations b --output c --text-rules {"loose_ends":true}')
+    assert rules.text_rules == TextRules(loose_ends=True)
+    terms = parse('frequent-terms --training a --output b --stop-words ["der"] --lemmas {"tuben":"tube"}')
+    assert (terms.stop_words, terms.lemmas) == (["der"], {"tuben": "tube"})
 
 
 def test_a_query_is_written_as_parquet(spark, odd_dir, tmp_path):
