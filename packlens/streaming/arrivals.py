@@ -17,7 +17,21 @@ def read_arrivals(spark: SparkSession, path: str, schema: StructType) -> DataFra
     pattern = f"{path[:-1]}[t]" if path.endswith(".parquet") else path
     reader = spark.readStream.options(**FILE_OPTIONS, maxBytesPerTrigger=MAX_BYTES_PER_BATCH.get(spark))
     # A file counts however old its modification time is when it turns up.
-    return as_declared(reader.option("maxFileAge", "36500d").schema(stored_schema(schema)).parquet(pattern), schema)
+    scan = reader.option("maxFileAge", "36500d").schema(stored_schema(schema)).parquet(pattern)
+    return as_declared(scan, path, schema)
+
+
+def without_copies(stream: DataFrame, keys: Sequence[str], forget_after: str | None = None) -> DataFrame:
+    """One row of each key, for keys that repeat only now and then and as exact copies. The state holds only keys.
+
+    A key is remembered for good, so a repeat is recognised however late it is. An interval such as ``30 days``
+    in ``forget_after`` bounds the state instead. It counts from a key's arrival, so no row is ever too late, but
+    a repeat that comes after the interval passes again.
+    """
+    if not forget_after:
+        return stream.dropDuplicates(list(keys))
+    recent = stream.withColumn("_batch_time", F.current_timestamp()).withWatermark("_batch_time", forget_after)
+    return recent.dropDuplicatesWithinWatermark(list(keys)).select(*stream.columns)
 
 
 def first_sightings(
@@ -25,17 +39,13 @@ def first_sightings(
 ) -> DataFrame:
     """Each key's first row of the micro-batch in which the key first arrives, and nothing after that.
 
-    ``dropDuplicates`` would send all rows of a key to one task. An aggregate reduces them before the shuffle,
-    and a key is new exactly if its earliest and latest batch are the same.
-
-    A key is remembered for good, so a repeat is recognised however late it is. Where keys are many and repeats
-    are few, an interval such as ``30 days`` in ``forget_after`` bounds the state instead. It counts from a key's
-    arrival, so no row is ever too late, but a repeat that comes after the interval passes again.
+    ``without_copies`` would send all rows of a frequent key to one task. An aggregate reduces them before the
+    shuffle, and a key is new exactly if its earliest and latest batch are the same. An aggregate cannot forget, so
+    ``forget_after`` falls back on ``without_copies``.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
     if forget_after:
-        recent = stamped.withWatermark("_batch_time", forget_after)
-        return recent.dropDuplicatesWithinWatermark(list(keys)).select(*stream.columns)
+        return without_copies(stream, keys, forget_after)
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
     others = [name for name in stamped.columns if name not in keys]
     seen = first_per_key(stamped, keys, ["_batch_time", *order], others, _latest=F.max("_batch_time"))
     return seen.where(F.col("_batch_time") == F.col("_latest")).select(*stream.columns)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.jobs.inputs import Source, load
-from packlens.models.classifiers import LinearClassifier
+from packlens.models.classifiers import Classifier
 from packlens.models.encoders import MODEL_ENCODER, TextEncoder
 from packlens.models.scoring import CATEGORY_MODEL, with_category
 from packlens.operators.dictionary import BY_TITLE_THEN_DESCRIPTION, label_lines
-from packlens.operators.features import with_features
+from packlens.operators.features import STANDARD_RULES, TextRules, with_features
 from packlens.operators.label_reports import daily_coverage
 from packlens.operators.lines import described_lines
 from packlens.operators.predictions import best_predictions
@@ -45,7 +45,7 @@ def new_components(spark: SparkSession, arrivals: str, output: str, forget_after
 
 def coverage_by_day(spark: SparkSession, arrivals: str, mapping: Source, output: str) -> StoredStream:
     """Label arriving lines from the dictionary and keep their counts per day, however late a line is."""
-    sheet = materialize(load(spark, mapping, read_mapping_sheet))
+    sheet = load(spark, mapping, read_mapping_sheet)
     labelled = label_lines(read_arrivals(spark, arrivals, _COVERAGE_INPUT), sheet)
     return StoredStream(daily_coverage(labelled), output, key=("created_day", "src_sys_cd"))
 
@@ -62,14 +62,17 @@ def scored_descriptions(
     models: str,
     output: str,
     encoder: TextEncoder = MODEL_ENCODER,
+    model_name: str = CATEGORY_MODEL,
+    text_rules: TextRules = STANDARD_RULES,
 ) -> StoredStream:
     """Append a category for each new combination of description, type and unit, scoring none of them twice."""
-    model = LinearClassifier.load(spark, models, CATEGORY_MODEL, encoder)
+    model = Classifier.load(spark, models, model_name, encoder)
     sheet = materialize(load(spark, abbreviations, read_abbreviation_sheet))
     lines = read_arrivals(spark, arrivals, pick(BOM_LINES, DESCRIPTION, TYPE_CODE, UNIT_CODE))
     unseen = first_sightings(lines.where(F.isnotnull(DESCRIPTION)), lines.columns)
 
     def score(batch: DataFrame) -> DataFrame:
-        return with_category(with_features(batch, sheet), encoder, model).drop(*FEATURE_COLUMNS)
+        features = with_features(batch, sheet, text_rules)
+        return with_category(features, encoder, model, model_name=model_name).drop(*FEATURE_COLUMNS)
 
     return StoredStream(unseen, output, enrich=score)

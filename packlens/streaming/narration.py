@@ -9,7 +9,7 @@ from packlens.operators.playback import cue_intervals, with_active_cue
 from packlens.operators.sections import SECTION_KEY, newest_sections
 from packlens.operators.synthesis import first_endings
 from packlens.schemas import LEAFLETS, PLAYBACK_EVENTS, SYNTHESIS_RESPONSES
-from packlens.streaming.arrivals import first_sightings, read_arrivals
+from packlens.streaming.arrivals import read_arrivals, without_copies
 from packlens.streaming.stored import StoredStream
 
 # The kinds of event during which something is heard.
@@ -27,7 +27,7 @@ def live_cues(
     cues = cue_intervals(list_cues(files)).materialized()
     playing = read_arrivals(spark, arrivals, PLAYBACK_EVENTS).where(F.col("event_kind").isin(*PLAYING_EVENTS))
     positions = playing.select("event_id", "session_id", "doc_id", "event_time", "position_ms")
-    events = first_sightings(positions, ["event_id"], forget_after=forget_after)
+    events = without_copies(positions, ["event_id"], forget_after)
     return StoredStream(events, output, enrich=lambda batch: with_active_cue(batch, cues, may_repeat=False))
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from packlens.models.classifiers import LinearClassifier
 from packlens.models.encoders import MODEL_ENCODER
+from packlens.models.naive_bayes import NaiveBayesClassifier
 from packlens.models.scoring import CATEGORY_MODEL, with_category
 from packlens.operators.features import with_features
 from packlens.operators.sections import newest_sections
@@ -121,3 +122,24 @@ def test_a_backlog_is_worked_off_in_batches_and_compacted(spark, odd_dir, feed):
     stored = stream.run()
     assert_matches_sql(stored, odd_dir, streams.STREAM_BEST_LABELS_SQL)
     assert {path.split("/")[-2] for path in stored.inputFiles()} == {"version=3", "version=4"}
+
+
+def test_appended_batches_are_bundled_and_the_state_holds_only_keys(spark, odd_dir, feed):
+    with settings(spark, {MAX_BYTES_PER_BATCH.key: 1}):
+        stream = live_cues(spark, feed.arrivals, table_path(odd_dir, "subtitle_files"), feed.output)
+    for portion in range(5):
+        feed.deliver("playback_events", portion, 5)
+    stored = replace(stream, compact_every=2).run()
+    assert_matches_sql(stored, odd_dir, streams.STREAM_ACTIVE_CUE_SQL)
+    folders = {"/".join(path.split("/")[-3:-1]) for path in stored.inputFiles()}
+    assert folders == {"bundles/version=3", "table/version=4"}
+    state = spark.read.format("statestore").load(f"{feed.output}/checkpoint").schema.simpleString()
+    assert "event_id" in state and "position_ms" not in state
+
+
+def test_a_stream_scores_with_a_named_model_of_any_kind(spark, odd_dir, feed):
+    models, sheet = str(feed.folder / "models"), read_table(spark, odd_dir, "abbreviations")
+    NaiveBayesClassifier({"CHM": 3, "PKG": 2}, {"zz": {}}).save(spark, models, "mine")
+    feed.deliver("bom_lines", 0, 9)
+    stored = scored_descriptions(spark, feed.arrivals, sheet, models, feed.output, model_name="mine").run()
+    assert_same_rows(stored.select("category", "confidence", "reason").distinct(), [("CHM", 0.6, "mine")])
