@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.jobs.inputs import Source, load, load_lines
@@ -32,13 +32,14 @@ def direct_map(spark: SparkSession, lines: Source, mapping: Source, key_dataset:
     The lines keep all their columns. The keys are skipped if the lines lack one of the key columns.
     """
     rows = _ready_for_labelling(load(spark, lines, read_all_columns))
-    labelled = label_lines(rows, load(spark, mapping, read_mapping_sheet))
-
-    def check_and_report(stored: DataFrame) -> None:
-        coverage, expected_rows = stored.agg(*coverage_counts()).first(), rows.count()
-        if coverage.total_rows != expected_rows:
-            raise RuntimeError(f"Labelling turned {expected_rows} lines into {coverage.total_rows}")
-        log.info("Labelled the lines for %s: %s", line_dataset, coverage.asDict())
+    while_writing = Observation()
+    labelled = label_lines(rows, load(spark, mapping, read_mapping_sheet)).observe(while_writing, *coverage_counts())
+
+    def check_and_report(_: DataFrame) -> None:
+        coverage, expected_rows = while_writing.get, rows.count()  # counting Parquet rows reads only the footers
+        if coverage["total_rows"] != expected_rows:
+            raise RuntimeError(f"Labelling turned {expected_rows} lines into {coverage['total_rows']}")
+        log.info("Labelled the lines for %s: %s", line_dataset, coverage)
 
     published = VersionedDataset(spark, line_dataset).publish(labelled, check_and_report)
     if absent := sorted(set(BUSINESS_KEY) - {name.lower() for name in rows.columns}):

@@ -11,6 +11,7 @@ from packlens.operators.lines import unique_components
 from packlens.operators.rows import last_per_key
 from packlens.operators.skew import fits_broadcast, lookup_join
 from packlens.schemas import CATEGORY, COMPONENT_COLUMNS, DESCRIPTION, LEVELS, MATERIAL_GROUP, SUBCATEGORY, TYPE_CODE
+from packlens.sources.scratch import materialize
 
 KEY_COLUMNS = ("direct_mapping", "component_title", "component_description")
 
@@ -43,10 +44,10 @@ def resolve_dictionary(sheet: DataFrame, key_columns: Sequence[str] = KEY_COLUMN
 
 def look_up_labels(rows: DataFrame, sheet: DataFrame, cascade: Mapping[str, str]) -> DataFrame:
     """Add ``dictionary_category`` and ``dictionary_subcategory``, each from the first key that has one."""
-    is_small = fits_broadcast(sheet)
     both_levels = [F.max(F.when(F.col("level") == level.name, F.col("label"))).alias(level.name) for level in LEVELS]
     resolved = resolve_dictionary(sheet, sorted(set(cascade.values())))
-    entries = resolved.groupBy("key_column", "lookup_key").agg(F.struct(*both_levels))
+    entries = materialize(resolved.groupBy("key_column", "lookup_key").agg(F.struct(*both_levels).alias("labels")))
+    is_small = fits_broadcast(entries)
     hits = [f"_hit_{step}" for step in range(len(cascade))]
     for hit, (column, key_column) in zip(hits, cascade.items()):
         lookup = entries.where(F.col("key_column") == key_column).drop("key_column").toDF("_key", hit)

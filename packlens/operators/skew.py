@@ -14,6 +14,8 @@ from packlens.sources.scratch import materialize
 # the rows and joins whole.
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 10_000
+# Counting this many of the rows that fill one salt is exact enough.
+_SAMPLED_ROWS_PER_SALT = 100
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -35,7 +37,12 @@ class _Salt:
     hot_keys: DataFrame
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int, name: str) -> "_Salt":
+    def measure(
+        cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int, name: str, sample_by: Sequence[str] = ()
+    ) -> "_Salt":
+        """Count the keys of all rows, or of a sample. A hash draws it, so that every evaluation finds the same."""
+        if sample_by and (one_in := rows_per_salt // _SAMPLED_ROWS_PER_SALT) > 1:
+            rows, rows_per_salt = rows.where(F.xxhash64(*keys, *sample_by) % one_in == 0), rows_per_salt // one_in
         key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
         hot_keys = (
             rows.groupBy(key_hash.alias("_key_hash"))
@@ -72,12 +79,12 @@ def salted_join(
     """An ``inner`` or ``left`` equi-join that spreads the frequent keys of ``facts`` over many tasks.
 
     A key gets one salt per ``spark.packlens.rowsPerSalt`` rows, and only its lookup rows are copied. Keys are
-    counted in ``profile`` if that is cheaper to compute than ``facts``; the counts never affect the result.
+    counted in a sample of ``facts``, or in ``profile`` if that is cheaper; the counts never affect the result.
 
     Adaptive execution cannot do this alone: it leaves a join unsplit if one side comes out of an aggregate.
     """
-    counted = facts if profile is None else profile
-    salt = _Salt.measure(counted, keys, ROWS_PER_SALT.get(facts.sparkSession), unused_name(facts, "_salt"))
+    counted, sample_by = (facts, spread_by) if profile is None else (profile, ())
+    salt = _Salt.measure(counted, keys, ROWS_PER_SALT.get(facts.sparkSession), unused_name(facts, "_salt"), sample_by)
     return salt.spread(facts, spread_by).join(salt.copy(lookup), [*keys, salt.name], how).drop(salt.name)
 
 
@@ -99,7 +106,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, is_smal
     if facts.isStreaming:
         return facts.join(lookup, key, how)
     hashable = [f"`{name}`" for name, kind in facts.dtypes if "map<" not in kind]
-    return salted_join(facts, lookup, [key], how, hashable)
+    return salted_join(facts, lookup, [key], how, hashable, profile=facts.select(key))
 
 
 def spread_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
