@@ -15,6 +15,7 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.retainedExecutions": "100000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("packlens-tests", local)

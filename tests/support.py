@@ -86,6 +86,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession):
+    """A list that, after the block, holds the physical plan of everything that ran in it, stored steps included."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions_so_far() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsCount()
+
+    before = executions_so_far()
+    yield plans
+    executions = history.executionsList(before, executions_so_far() - before)
+    plans += [executions.apply(index).physicalPlanDescription() for index in range(executions.size())]
+
+
 class Collected(NamedTuple):
     """All that the tests need to know about a query's result."""
 

@@ -2,14 +2,16 @@
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from packlens.plans.catalog import all_queries
 from packlens.session import MAX_BROADCAST_BYTES, MAX_INLINE_ABBREVIATIONS, ROWS_PER_SALT
-from tests.support import assert_matches_sql, assert_same_rows, run_selected, settings
+from tests.support import assert_matches_sql, assert_same_rows, executed_plans, run_selected, settings
 
 QUERIES = all_queries()
+SLOW_STEPS = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
 STATEMENTS = {
     name: statement
     for name, query in QUERIES.items()
@@ -72,4 +74,12 @@ def test_empty_tables_give_only_totals(empty_results, name):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_plan_pairs_all_rows_or_calls_python_row_by_row(empty_results, name):
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", empty_results(name).plan)
+    assert not re.search(SLOW_STEPS, empty_results(name).plan)
+
+
+def test_no_step_before_a_stored_result_does_so_either(spark, odd_dir):
+    with executed_plans(spark) as plans, settings(spark, AS_IF_LARGE):
+        with ThreadPoolExecutor(6) as threads:
+            list(threads.map(lambda query: query(spark, odd_dir), QUERIES.values()))
+    assert len(plans) > len(QUERIES)
+    assert not [plan for plan in plans if re.search(SLOW_STEPS, plan)]
