@@ -148,7 +148,7 @@ def drop_near_duplicates(
     number, checksum = identity()
     keyed = documents.withColumn(key, F.struct(number.alias("id"), checksum.alias("checksum")))
     grouped = _with_groups(keyed.select(key, simhash(text_of(), shingle_words).alias("fingerprint")), max_distance)
-    kept = keyed.join(grouped.groupBy("group").agg(F.min(key).alias(key)).select(key), key, "left_semi")
-    content = F.xxhash64(F.struct(*documents).cast("string"))
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(content)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    keepers = grouped.groupBy("group").agg(F.min(key).alias(key)).select(key)
+    hashed = keyed.withColumn(copy, F.xxhash64(F.struct("*").cast("string")))
+    numbered = hashed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
+    return numbered.where(F.col(copy) == 1).join(keepers, key).drop(key, copy)

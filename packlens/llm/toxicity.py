@@ -27,7 +27,6 @@ from packlens.llm.batches import (
 from packlens.llm.corpus import labelled_sample, text_of
 from packlens.llm.ftrl import Ftrl, sigmoid
 from packlens.llm.words import Words, as_characters
-from packlens.operators.skew import spread_out
 from packlens.sources.scratch import materialize
 
 # The places of a feature's words: single words, pairs, and pairs that skip one or two words.
@@ -143,7 +142,7 @@ def fit_toxicity(
     smoothed log-likelihood ratio, which lets telling features pass the L1 penalty first. Without any labelled row,
     every text scores 0.5.
     """
-    labelled = spread_out(labelled_sample(documents, labels, label_column, max_training_rows), ["text"])
+    labelled = labelled_sample(documents, labels, label_column, max_training_rows)
     sample = materialize(labelled.groupBy("text").agg((F.avg("label") >= 0.5).alias("is_toxic")))
     totals = np.array(sample.agg(F.count_if(~F.col("is_toxic")), F.count_if("is_toxic")).first())[:, None]
     hashes = _candidates(sample, max_candidates)
