@@ -44,8 +44,9 @@ _SAMPLES_PER_PART = 8
 _MAX_FREQUENT_STRINGS = 200_000
 _SEGMENT_BYTES_AT_ONCE = 2 << 20
 
+_PLACES = "key long, id long, checksum long, place long, is_split boolean"
 # A row without ``content`` reports windows that are repeats.
-_SEGMENTS = "key long, id long, checksum long, place long, is_split boolean, content binary"
+_SEGMENTS = f"{_PLACES}, content binary"
 _DOCUMENT = ["id", "checksum"]
 
 
@@ -94,7 +95,7 @@ def _candidate_places(texts: DataFrame, anchors: PerWorker[Anchors]) -> DataFram
                 keys, is_split = anchors.get().keys(contents, segments, seeds)
                 yield _rows(part, segments.row, keys, _place(*segments[1:]), is_split=is_split)
 
-    segments = spread_out(texts.mapInArrow(cut, _SEGMENTS.removesuffix(", content binary")), ["key"])
+    segments = spread_out(texts.mapInArrow(cut, _PLACES), ["key"])
     counted = segments.withColumn("sharing", F.count("*").over(Window.partitionBy("key")))
     return _places_by_document(counted.where("is_split OR sharing > 1"))
 
@@ -176,26 +177,34 @@ def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, count)
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Sorted segments in portions of bounded size, with flags for those whose key has more segments elsewhere.
+
+    A portion takes in the rest of its last key, unless that alone would fill another.
+    """
+    parts = _bounded(batches)
+    portion, cut_keys = next(parts, None), []
+    while portion is not None:
+        if (following := next(parts, None)) is not None:
+            last_key = portion["key"][-1].as_py()
+            rest = np.count_nonzero(following["key"].to_numpy() == last_key)
+            if rest < len(following):
+                portion, following = pa.concat_batches([portion, following.slice(0, rest)]), following.slice(rest)
+            else:
+                cut_keys = [*cut_keys[-1:], last_key]
+        yield portion, portion["is_split"].to_numpy(zero_copy_only=False) | np.isin(portion["key"].to_numpy(), cut_keys)
+        portion = following
+
+
 def _repeats(segments: DataFrame, min_length: int) -> DataFrame:
     """Sort the segments' suffixes, and then the windows that are left of the keys that were split."""
 
     def first_sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = _bounded(batches)
-        batch, cut_keys = next(parts, None), []
-        while batch is not None:
-            following = next(parts, None)
-            if following is not None:
-                rest = np.count_nonzero(following["key"].to_numpy() == batch["key"][-1].as_py())
-                if rest < len(following):
-                    batch, following = pa.concat_batches([batch, following.slice(0, rest)]), following.slice(rest)
-                else:
-                    cut_keys = [*cut_keys[-1:], batch["key"][-1].as_py()]
-            is_open = batch["is_split"].to_numpy(zero_copy_only=False) | np.isin(batch["key"].to_numpy(), cut_keys)
-            yield from _sort_segments(batch, is_open, min_length)
-            batch = following
+        for portion, is_open in _portions(batches):
+            yield from _sort_segments(portion, is_open, min_length)
 
     def second_sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        earliest = []
+        earliest = []  # the windows of the last key so far, which may go on in the next batch
         for batch in _bounded(batches):
             yield batch.filter(batch["content"].is_null())
             if len(windows := batch.filter(batch["content"].is_valid())):
