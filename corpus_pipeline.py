@@ -4,14 +4,18 @@ Each stage takes the session, what the stage before it kept, and the folder of t
 that folder's labelled documents, so what an earlier stage removes does not change what a later one considers good.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.llm import queries
 from packlens.llm.corpus import read_documents
-from packlens.llm.packing import pack
+from packlens.llm.packing import assemble, pack
 from packlens.llm.repeated_spans import remove_repeated_spans
 from packlens.llm.simhash import drop_near_duplicates
+from packlens.session import build_session
+from packlens.sources.parquet_files import write_parquet
 from packlens.sources.scratch import scratch_folder
 
 
@@ -35,14 +39,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every row stays, even if nothing of its text does. A null text stays null.
     """
-    cut = remove_repeated_spans(docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("others")))
+    cut = remove_repeated_spans(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others")))
     text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
     return cut.select(*(changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place; ``packing.assemble`` joins them.
+    """One row per piece of a document, with its token ids and its place.
 
     A null or empty text is a piece of the end token alone.
     """
@@ -66,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder to write one row per sequence to")
+    options = parser.parse_args()
+    write_parquet(assemble(run(build_session("corpus pipeline"), options.tables)), options.output)
+
+
+if __name__ == "__main__":
+    main()
