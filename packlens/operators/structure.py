@@ -60,9 +60,10 @@ def follow(seeds: DataFrame, links: DataFrame, source: str, target: str) -> Data
     extends and stores only what the pass before it found, until nothing new turns up.
     """
     steps = links.withColumnRenamed(source, "via")
-    levels = [materialize(seeds.withColumn("depth", F.lit(1)))]
+    levels, is_small = [materialize(seeds.withColumn("depth", F.lit(1)))], fits_broadcast(steps)
     while not levels[-1].isEmpty():
-        onward = many_to_many_join(levels[-1].select("group", F.col(target).alias("via")), steps, "via")
+        frontier = levels[-1].select("group", F.col(target).alias("via"))
+        onward = frontier.join(F.broadcast(steps), "via") if is_small else many_to_many_join(frontier, steps, "via")
         new = onward.drop("via").distinct().join(union_all(*levels), ["group", target], "left_anti")
         levels.append(materialize(new.withColumn("depth", F.lit(len(levels) + 1))))
     return union_all(*levels)
