@@ -74,6 +74,27 @@ class Segments(NamedTuple):
     anchor: np.ndarray
 
 
+def join_echoes(texts: Texts, segments: Segments, window: int) -> tuple[Segments, np.ndarray]:
+    """Join each run of segments that are copies of the one just before them, and flag these echoes.
+
+    Text with a short period has a segment per period, or even per byte, which would flood the shuffles.
+    """
+    starts = texts.bounds[segments.row] + segments.start
+    shapes = segments.row, segments.windows, segments.anchor, texts.hashes(starts + segments.anchor)
+    firsts, counts = ragged.runs(ragged.changes(*shapes))
+    firsts, counts = firsts[counts > 1] + 1, counts[counts > 1] - 1
+    periods = segments.windows[firsts]
+    sizes = counts * periods + window - 1
+    places = ragged.ranges(starts[firsts], sizes)
+    is_periodic = ragged.sums(texts.data[places] != texts.data[places - np.repeat(periods, sizes)], sizes) == 0
+    firsts, counts = firsts[is_periodic], counts[is_periodic]
+    windows, is_echo = segments.windows.copy(), np.zeros(len(starts), bool)
+    windows[ragged.ranges(firsts + 1, counts - 1)] = 0
+    windows[firsts] *= counts
+    is_echo[firsts] = True
+    return Segments(*(column[windows > 0] for column in segments._replace(windows=windows))), is_echo[windows > 0]
+
+
 class Anchors:
     """Chooses anchors for windows of a length, given into how many parts to split each frequent string's key."""
 

@@ -16,11 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packlens.llm import ragged
-from packlens.llm.anchors import ANCHOR_BYTES, MAX_WINDOW, Anchors, Segments, Texts, sampled_hashes
+from packlens.llm.anchors import ANCHOR_BYTES, MAX_WINDOW, Anchors, Segments, Texts, join_echoes, sampled_hashes
 from packlens.llm.batches import (
     SLICE_BYTES,
     PerWorker,
@@ -33,7 +33,7 @@ from packlens.llm.batches import (
 )
 from packlens.llm.corpus import identity, text_of, with_fields
 from packlens.llm.suffix_sort import sort_suffixes
-from packlens.operators.rows import unused_name
+from packlens.operators.rows import union_all, unused_name
 from packlens.operators.skew import spread_out
 from packlens.sources.scratch import materialize
 
@@ -48,6 +48,8 @@ _PLACES = "key long, id long, checksum long, place long, is_split boolean"
 # A row without ``content`` reports windows that are repeats.
 _SEGMENTS = f"{_PLACES}, content binary"
 _DOCUMENT = ["id", "checksum"]
+# Stands for the anchor in the place of windows that are known to repeat those just before them.
+_ECHO = 0xFFFF
 
 
 def _place(start: np.ndarray, windows: np.ndarray | int, anchor: np.ndarray | int = 0) -> np.ndarray:
@@ -91,9 +93,11 @@ def _candidate_places(texts: DataFrame, anchors: PerWorker[Anchors]) -> DataFram
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, contents, seeds in _slices(batches):
-            for segments in anchors.get().segments(contents):
+            for block in anchors.get().segments(contents):
+                segments, is_echo = join_echoes(contents, block, anchors.get().window)
                 keys, is_split = anchors.get().keys(contents, segments, seeds)
-                yield _rows(part, segments.row, keys, _place(*segments[1:]), is_split=is_split)
+                places = _place(segments.start, segments.windows, np.where(is_echo, _ECHO, segments.anchor))
+                yield _rows(part, segments.row, keys, places, is_split=is_split | is_echo)
 
     segments = spread_out(texts.mapInArrow(cut, _PLACES), ["key"])
     counted = segments.withColumn("sharing", F.count("*").over(Window.partitionBy("key")))
@@ -192,7 +196,8 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
                 portion, following = pa.concat_batches([portion, following.slice(0, rest)]), following.slice(rest)
             else:
                 cut_keys = [*cut_keys[-1:], last_key]
-        yield portion, portion["is_split"].to_numpy(zero_copy_only=False) | np.isin(portion["key"].to_numpy(), cut_keys)
+        is_cut = np.isin(portion["key"].to_numpy(), cut_keys)
+        yield portion, is_cut | portion["is_split"].to_numpy(zero_copy_only=False)
         portion = following
 
 
@@ -217,6 +222,22 @@ def _repeats(segments: DataFrame, min_length: int) -> DataFrame:
     return _in_key_order(_in_key_order(segments).mapInArrow(first_sort, _SEGMENTS)).mapInArrow(second_sort, _SEGMENTS)
 
 
+def _repeated_places(texts: DataFrame, min_length: int, segments_per_key: int) -> DataFrame:
+    """For each document that has any, the ``places`` of its runs of repeated windows."""
+
+    def is_echo(place: Column) -> Column:
+        return place.bitwiseAND(_ECHO) == _ECHO
+
+    anchors = _choose_anchors(texts, min_length, segments_per_key)
+    candidates = materialize(_candidate_places(texts, anchors), release_shuffles=True)
+    echoes = candidates.select(*_DOCUMENT, F.explode(F.filter("places", is_echo)).alias("place"))
+    undecided = candidates.withColumn("places", F.filter("places", lambda place: ~is_echo(place)))
+    copy = F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy(*_DOCUMENT))
+    listed = spread_out(texts, _DOCUMENT).join(undecided, _DOCUMENT).withColumn("copy", copy).where("copy = 1")
+    repeats = union_all(echoes, _repeats(_with_content(listed, anchors), min_length))
+    return materialize(_places_by_document(repeats), release_shuffles=True)
+
+
 def _cut_out(values: pa.Array, places: pa.Array, min_length: int) -> pa.Array:
     """Merge each text's sorted runs of repeated windows into spans, and remove those."""
     contents = Texts.of(values)
@@ -262,13 +283,7 @@ def remove_repeated_spans(
     number, checksum, places = (unused_name(documents, f"_{name}") for name in (*_DOCUMENT, "places"))
     keyed = documents.withColumns(dict(zip((number, checksum), identity())))
     texts = keyed.select(number, checksum, text_of().cast("binary")).toDF(*_DOCUMENT, "content")
-
-    anchors = _choose_anchors(texts, min_length, segments_per_key)
-    candidates = materialize(_candidate_places(texts, anchors), release_shuffles=True)
-    copy = F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy(*_DOCUMENT))
-    listed = spread_out(texts, _DOCUMENT).join(candidates, _DOCUMENT).withColumn("copy", copy).where("copy = 1")
-    repeats = _places_by_document(_repeats(_with_content(listed, anchors), min_length))
-    repeats = materialize(repeats, release_shuffles=True).toDF(number, checksum, places)
+    repeats = _repeated_places(texts, min_length, segments_per_key).toDF(number, checksum, places)
 
     def cut_out(values: pa.Array, found: pa.Array) -> pa.Array:
         return _cut_out(values, found, min_length)

@@ -57,11 +57,13 @@ class _StateMaps(NamedTuple):
         return _StateMaps(*(column[order] for column in columns))
 
 
-def _run(machine: CountingTransducer, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Read each column of ``symbols`` from its own state."""
+def _run(
+    machine: CountingTransducer, states: np.ndarray, symbols: np.ndarray, chunks: np.ndarray | slice = slice(None)
+) -> tuple[np.ndarray, np.ndarray]:
+    """Read chunks, which are columns of ``symbols``, each from its own state."""
     emitted = np.zeros(len(states), np.int64)
     for row in symbols if len(states) else ():
-        states, counts = machine.step(states, row)
+        states, counts = machine.step(states, row[chunks])
         emitted += counts
     return states, emitted
 
@@ -70,7 +72,7 @@ def _possible_entries(machine: CountingTransducer, symbols: np.ndarray, chunks:
     """Keys for the states that the ends of the preceding chunks can leave behind."""
     lengths = range(1, min(machine.longest_pending, len(symbols)) + 1)
     starts = np.full(len(chunks), START)
-    states = [_run(machine, starts, symbols[-length:, chunks - 1])[0] for length in lengths]
+    states = [_run(machine, starts, symbols[-length:], chunks - 1)[0] for length in lengths]
     return (chunks << _STATE_BITS | np.array([starts, *states])).ravel()
 
 
@@ -91,10 +93,10 @@ def _state_maps(machine: CountingTransducer, symbols: np.ndarray, text: np.ndarr
             chunks = np.flatnonzero(np.isin(text, text[keys >> _STATE_BITS]) & ~is_last) + 1
             keys = np.setdiff1d(np.append(keys, _possible_entries(machine, symbols, chunks)), maps.key)
         chunks = keys >> _STATE_BITS
-        states, counts = _run(machine, keys & _STATE_MASK, head[:, chunks])
+        states, counts = _run(machine, keys & _STATE_MASK, head, chunks)
         exits, rest = exit_state[chunks], tail_count[chunks]
         apart = np.flatnonzero(states != meeting_state[chunks])
-        exits[apart], rest[apart] = _run(machine, states[apart], tail[:, chunks[apart]])
+        exits[apart], rest[apart] = _run(machine, states[apart], tail, chunks[apart])
         maps = maps.plus(_StateMaps(keys, exits, counts + rest))
     return maps
 

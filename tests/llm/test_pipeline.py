@@ -9,7 +9,8 @@ from packlens.llm import queries
 from packlens.llm.corpus import read_documents
 from packlens.sources.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, RUDE_WORDS, labelled_corpus, prose, with_clashing_columns, write_corpus
-from tests.support import run_selected
+from tests.support import assert_same_rows, run_selected
+from tests.test_lost_tasks import dying_once
 
 CLEAN, TOXIC, JUNK, COPY, NEAR_COPY, QUOTING = range(1000, 1006)
 
@@ -52,6 +53,12 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, co
     assert {row.doc_id for row in corpus_pipeline.run(spark, corpus_dir).collect()} == set(kept)
 
 
+@pytest.mark.parametrize("name", ["simhash_near_dedup", "suffix_array_dedup", "packing"])
+def test_lost_tasks_change_no_result(spark, corpus_dir, name):
+    docs, stage = read_documents(spark, corpus_dir).where("doc_id >= 380"), dict(corpus_pipeline.STAGES)[name]
+    assert_same_rows(stage(spark, dying_once(docs), corpus_dir), stage(spark, docs, corpus_dir))
+
+
 QUERIES = {
     query.__name__: query
     for query in (

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from packlens.llm import queries, repeated_spans
-from packlens.llm.anchors import Anchors, Texts
+from packlens.llm.anchors import Anchors, Texts, join_echoes
 from packlens.llm.repeated_spans import remove_repeated_spans
 from packlens.llm.suffix_sort import sort_suffixes
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -58,6 +58,14 @@ def test_key_of_a_frequent_passage_is_spread():
     assert np.unique(keys, return_counts=True)[1].max() < 80
 
 
+def test_huge_periodic_text_has_few_segments_and_keeps_one_period(spark):
+    rows = [(1, "a" * 8_000_000), (2, "word " * 1_000_000)]
+    texts, anchors = Texts.of(pa.array(dict(rows).values())), Anchors(100, np.zeros(0, int), np.zeros(0, int))
+    assert sum(len(join_echoes(texts, block, 100)[1]) for block in anchors.segments(texts)) < 1000
+    cut = remove_repeated_spans(documents(spark, rows))
+    assert_same_rows(cut.select("doc_id", "kept_text"), [(1, "a"), (2, "word ")])
+
+
 @pytest.mark.parametrize(("length", "segments_per_key"), [(100, 2048), (100, 16), (32, 64), (333, 8)])
 def test_spans_match_brute_force_however_keys_are_split(spark, length, segments_per_key):
     rows = shared_passages()
