@@ -7,13 +7,13 @@ files are translated into that alphabet and decoding translates back.
 import base64
 import json
 import string
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import chain, count, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
@@ -27,7 +27,9 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _REPLACEMENT = "�".encode()
 
-_SLICE_BYTES = 4 << 20
+ID_BYTES = 4
+_OFFSETS = "starts array<int>, ends array<int>"
+_SLICE_BYTES = 2 << 20
 _DECODE_SLICE_IDS = 1 << 18
 _WORDS_PER_STRING = 128
 _REMEMBERED_WORDS = 500_000
@@ -187,6 +189,14 @@ class Decoder:
         return binary_array(data, ragged.sums(sizes_of(pieces), sizes_of(id_lists)))
 
 
+def _packed(id_lists: pa.Array) -> pa.Array:
+    return binary_array(id_lists.flatten().to_numpy().astype("<u4"), ID_BYTES * sizes_of(id_lists))
+
+
+def _per_text(compute: Callable[[pa.Array], pa.Array], return_type: str, text_column: str) -> Column:
+    return per_slice(compute, return_type, F.make_valid_utf8(text_of(text_column)), slice_bytes=_SLICE_BYTES)
+
+
 def encode(documents: DataFrame, definition: str, text_column: str = "text", with_offsets: bool = True) -> DataFrame:
     """Add the ``ids`` of each whole text, and for each token its ``starts`` and ``ends`` in code points.
 
@@ -199,9 +209,24 @@ def encode(documents: DataFrame, definition: str, text_column: str = "text", wit
     def encode_texts(texts: pa.Array) -> pa.Array:
         return encoder.get().encode(texts, with_offsets)
 
-    fields = "ids array<int>" + ", starts array<int>, ends array<int>" * with_offsets
-    text = F.make_valid_utf8(text_of(text_column))
-    return with_fields(documents, per_slice(encode_texts, fields, text, slice_bytes=_SLICE_BYTES))
+    fields = "ids array<int>" + f", {_OFFSETS}" * with_offsets
+    return with_fields(documents, _per_text(encode_texts, fields, text_column))
+
+
+def encode_and_decode(documents: DataFrame, definition: str, text_column: str = "text") -> DataFrame:
+    """Like ``encode`` followed by ``decode``, to verify a tokenisation, with one Python worker per task, not two.
+
+    It adds ``packed_ids``, which are the ids as little-endian unsigned 32-bit integers, ``starts``, ``ends`` and
+    ``decoded_bytes``.
+    """
+    encoder, decoder = (PerWorker(documents.sparkSession, kind, definition) for kind in (Encoder, Decoder))
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids, starts, ends = encoder.get().encode(texts, with_offsets=True).flatten()
+        return struct_array(packed_ids=_packed(ids), starts=starts, ends=ends, decoded_bytes=decoder.get().decode(ids))
+
+    fields = f"packed_ids binary, {_OFFSETS}, decoded_bytes binary"
+    return with_fields(documents, _per_text(round_trip, fields, text_column))
 
 
 def decode(rows: DataFrame, definition: str, ids_column: str = "ids") -> DataFrame:

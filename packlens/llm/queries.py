@@ -4,7 +4,6 @@ The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic)
 and ``pages`` (page_id, url). Bulky outputs are reported as digests, so that two runs are cheap to compare.
 """
 
-import hashlib
 import zlib
 from collections.abc import Callable
 from itertools import pairwise
@@ -93,11 +92,10 @@ def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids under the multilingual vocabulary, and of the bytes they decode to."""
     definition = byte_bpe.tokenizer_definition(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
-    encoded = byte_bpe.encode(read_documents(spark, data_dir), definition)
-    return byte_bpe.decode(encoded, definition).select(
+    return byte_bpe.encode_and_decode(read_documents(spark, data_dir), definition).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _ids_digest(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
+        (F.octet_length("packed_ids") / byte_bpe.ID_BYTES).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
     )
 

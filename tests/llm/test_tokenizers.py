@@ -101,6 +101,8 @@ def test_odd_rows_survive_a_round_trip(spark, definition):
     encoded = byte_bpe.encode(with_clashing_columns(documents(spark, rows)), definition)
     decoded = byte_bpe.decode(encoded, definition).select("doc_id", "decoded_text", "_fields")
     assert_same_rows(decoded, [(doc_id, text or "", "mine") for doc_id, text in rows])
+    at_once = byte_bpe.encode_and_decode(with_clashing_columns(documents(spark, rows)), definition)
+    assert_same_rows(at_once.select("doc_id", "decoded_bytes"), [(i, (text or "").encode()) for i, text in rows])
 
 
 def test_bytes_that_are_not_utf8_are_replaced(spark, definition, model_path, pieces):
