@@ -1,12 +1,12 @@
 """Sparse logistic regression by FTRL-proximal (McMahan et al., 2013), trained in parallel shards.
 
-Each coordinate keeps a sum of gradients and a sum of their squares. The squares give it its own learning rate,
-and its weight is exactly zero while the sum stays within the L1 penalty. Both are sums over examples, so the
-shards' progress is merged by adding it up.
+Each coordinate keeps a sum of gradients, a sum of their squares, and the stiffness that those have built up, which
+is the inverse of its own learning rate. Its weight is exactly zero while the first sum stays within the L1 penalty.
+All three are sums over examples, so the shards' progress is merged by adding it up.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from packlens.llm import ragged
 from packlens.llm.batches import sizes_of
 
+_SUMS = ("linear", "stiffness", "squares")
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
@@ -34,13 +36,13 @@ class Ftrl:
     rows_per_step: int = 16
     rows_per_shard: int = 10_000
 
-    def weights(self, linear: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    def weights(self, linear: np.ndarray, stiffness: np.ndarray) -> np.ndarray:
         shrunk = np.clip(linear, -self.l1, self.l1) - linear
-        return shrunk / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
+        return shrunk / (self.beta / self.alpha + stiffness + self.l2)
 
     def learn(self, state: np.ndarray, shard: pa.Table, values: np.ndarray, offset: float) -> np.ndarray:
-        """The two rows of sums after some passes over a shard."""
-        linear, squares = learned = state.copy()
+        """The three rows of sums after some passes over a shard."""
+        linear, stiffness, squares = learned = state.copy()
         shard = shard.sort_by("order")
         active = shard["coordinates"].combine_chunks()
         labels, sizes, flat = shard["label"].to_numpy(), sizes_of(active), active.flatten().to_numpy()
@@ -49,11 +51,12 @@ class Ftrl:
             last = min(first + self.rows_per_step, len(labels))
             touched, which = np.unique(flat[bounds[first] : bounds[last]], return_inverse=True)
             rows = ragged.owners(sizes[first:last])
-            weights = self.weights(linear[touched], squares[touched])
+            weights = self.weights(linear[touched], stiffness[touched])
             margins = offset + np.bincount(rows, (weights * values[touched])[which], last - first)
             gradient = values[touched] * np.bincount(which, (sigmoid(margins) - labels[first:last])[rows])
-            slowdown = (np.sqrt(squares[touched] + gradient**2) - np.sqrt(squares[touched])) / self.alpha
-            linear[touched] += gradient - slowdown * weights
+            stiffening = (np.sqrt(squares[touched] + gradient**2) - np.sqrt(squares[touched])) / self.alpha
+            linear[touched] += gradient - stiffening * weights
+            stiffness[touched] += stiffening
             squares[touched] += gradient**2
         return learned
 
@@ -64,19 +67,22 @@ class Ftrl:
         """
         shards = max(math.ceil(examples.count() / self.rows_per_shard), 1)
         sharded = examples.withColumn("shard", F.pmod("order", F.lit(shards))).repartition(shards, "shard")
-        state = np.zeros((2, len(values)))
+        state = np.zeros((len(_SUMS), len(values)))
+        # Each shard starts from its share of the sums and bears its share of the penalties.
+        share = replace(self, beta=self.beta / shards, l1=self.l1 / shards, l2=self.l2 / shards)
         for _ in range(self.merges):
-            state = state + self._progress(sharded, state, values, offset)
-        return self.weights(*state)
+            state = state + share._progress(sharded, state / shards, values, offset)
+        return self.weights(*state[:2])
 
     def _progress(self, sharded: DataFrame, state: np.ndarray, values: np.ndarray, offset: float) -> np.ndarray:
         def learn_shard(shard: pa.Table) -> pa.Table:
-            linear, squares = self.learn(state, shard, values, offset) - state
-            moved = np.flatnonzero(squares)
-            return pa.table({"coordinate": moved, "linear": linear[moved], "squares": squares[moved]})
+            change = self.learn(state, shard, values, offset) - state
+            moved = np.flatnonzero(change.any(axis=0))
+            return pa.table([moved, *(sums[moved] for sums in change)], ["coordinate", *_SUMS])
 
-        steps = sharded.groupBy("shard").applyInArrow(learn_shard, "coordinate long, linear double, squares double")
-        coordinates, *sums = steps.groupBy("coordinate").sum("linear", "squares").toArrow().columns
+        schema = ", ".join(["coordinate long", *(f"{name} double" for name in _SUMS)])
+        steps = sharded.groupBy("shard").applyInArrow(learn_shard, schema)
+        coordinates, *sums = steps.groupBy("coordinate").sum(*_SUMS).toArrow().columns
         progress = np.zeros_like(state)
         progress[:, coordinates.to_numpy()] = [column.to_numpy() for column in sums]
         return progress
