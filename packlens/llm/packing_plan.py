@@ -28,8 +28,10 @@ _LEAST_AMOUNT = 1e-9
 _ROUND_UP_WITHIN = 0.05
 
 
-def _configuration(counts: Counter) -> Configuration:
-    return tuple(sorted((+counts).items(), reverse=True))
+def _plus(configuration: Configuration, length: int, count: int = 1) -> Configuration:
+    counts = dict(configuration)
+    counts[length] = counts.get(length, 0) + count
+    return tuple(sorted(counts.items(), reverse=True))
 
 
 def _filled(configuration: Configuration) -> int:
@@ -39,14 +41,14 @@ def _filled(configuration: Configuration) -> int:
 def _best_configurations(prices: np.ndarray, lengths: np.ndarray) -> dict[Configuration, float]:
     """For each length, the most valuable configuration that holds it, by dynamic programming over the room left."""
     capacity = len(prices) - 1
-    worth, contents = np.zeros(capacity + 1), [Counter()] * (capacity + 1)
+    worth, contents = np.zeros(capacity + 1), [()] * (capacity + 1)
     for room in range(lengths[0], capacity + 1):
         fitting = lengths[: np.searchsorted(lengths, room, "right")][::-1]
         totals = prices[fitting] + worth[room - fitting]
         best = int(fitting[totals.argmax()])
-        worth[room], contents[room] = totals.max(), contents[room - best] + Counter([best])
+        worth[room], contents[room] = totals.max(), _plus(contents[room - best], best)
     return {
-        _configuration(contents[capacity - length] + Counter([length])): prices[length] + worth[capacity - length]
+        _plus(contents[capacity - length], length): prices[length] + worth[capacity - length]
         for length in lengths.tolist()
     }
 
@@ -102,8 +104,7 @@ def _best_fit(sequences: Counter, demand: np.ndarray) -> Counter:
             used = min(count, left // each)
             if configuration and used < count:
                 by_room[room].append((configuration, count - used))
-            fuller = _configuration(Counter(dict(configuration)) + Counter({length: each}))
-            by_room[room - each * length].append((fuller, used))
+            by_room[room - each * length].append((_plus(configuration, length, each), used))
             left -= used * each
     planned = Counter()
     for configuration, count in chain.from_iterable(by_room.values()):
