@@ -2,6 +2,7 @@
 
 import csv
 import logging
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -38,7 +39,7 @@ from packlens.schemas import (
     UNIT_CODE,
 )
 from packlens.sources.versions import VersionedDataset
-from tests.support import arrow_table, assert_same_rows, files_below, labels, table
+from tests.support import arrow_table, assert_same_rows, executed_plans, files_below, labels, table
 
 COLUMNS = (LINE_KEY, COMPONENT, "cmpnt_matl_title", DESCRIPTION, MATERIAL_GROUP, TYPE_CODE, UNIT_CODE)
 DELIVERIES = {
@@ -188,7 +189,11 @@ def test_merging_skips_broken_prediction_files(spark, tmp_path, lines, caplog):
 def test_direct_mapping_publishes_versions_and_skips_incomplete_keys(spark, tmp_path, lines, mapping, caplog):
     caplog.set_level(logging.INFO, "packlens")
     keys, labelled = (VersionedDataset(spark, str(tmp_path / name)) for name in ("keys", "labelled"))
-    published = direct_map(spark, lines, mapping, keys.root, labelled.root)
+    with executed_plans(spark) as plans:
+        published = direct_map(spark, lines, mapping, keys.root, labelled.root)
+    # One scan labels the lines, one counts them from their footers and one reads their keys.
+    scans = [scan for plan in plans for scan in set(re.findall(r"(?s)\) Scan parquet.*?ReadSchema: (\S*)", plan))]
+    assert [("src_sys_cd" in scan.lower(), LINE_KEY in scan.lower()) for scan in scans] == [(1, 1), (0, 0), (1, 0)]
     assert dict(published.groupBy(CATEGORY.reason).count().collect()) == {"direct_mapping": 2, "unmapped": 4}
     assert {("NOTE", "string"), ("created_dttm", "timestamp_ntz")} <= set(published.dtypes)
     assert "'needs_model': 4" in caplog.text

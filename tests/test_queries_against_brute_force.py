@@ -336,3 +336,16 @@ def test_abbreviation_audit(spark, folder):
         missed.update({key: lines for _, key in occurring - replaced})
     expected = [(key, long_forms[key], expanded[key], missed[key]) for key in keys]
     assert_same_rows(descriptions.audit_abbreviation_sheet(spark, folder), expected)
+
+
+def test_the_library_agrees_with_subtitles_and_with_the_leaflets_to_resubmit(spark, folder):
+    library = speech.publish_narration_library(spark, folder).collect()
+    codes, audio = by_doc(folder, "leaflets", "leaflet_code"), {}
+    for row in records(folder, "synthesis_archives"):
+        if row["doc_id"] in codes and "0001.mp3" in (members := brute_force.members(row["zip_bytes"]) or {}):
+            audio[codes[row["doc_id"]], row["job_id"]] = hashlib.sha256(members["0001.mp3"]).hexdigest()
+    subtitles = dict(speech.subtitles_from_sentences(spark, folder).select("job_id", "srt").collect())
+    lacking = {row.leaflet_code for row in speech.leaflets_to_resubmit(spark, folder).collect()}
+    assert sorted(row.leaflet_code for row in library) == sorted({code for code, _ in audio})
+    for row in library:
+        assert row[-3:] == (audio[row.leaflet_code, row.job_id], subtitles.get(row.job_id), row.leaflet_code in lacking)

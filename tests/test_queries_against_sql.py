@@ -2,7 +2,6 @@
 
 import inspect
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -35,20 +34,28 @@ AS_IF_LARGE = {
 }
 
 
+def run_guarded(request, spark, folder):
+    """Run the selected queries, and check the plan of every step on the way, also of those that only store rows."""
+    with executed_plans(spark) as plans:
+        collected = run_selected(request, lambda name: QUERIES[name](spark, folder))
+    assert plans and not [plan for plan in plans if re.search(SLOW_STEPS, plan)]
+    return collected
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, folder):
-    return run_selected(request, lambda name: QUERIES[name](spark, folder))
+    return run_guarded(request, spark, folder)
 
 
 @pytest.fixture(scope="module")
 def salted_results(request, spark, odd_dir):
     with settings(spark, AS_IF_LARGE):
-        return run_selected(request, lambda name: QUERIES[name](spark, odd_dir))
+        return run_guarded(request, spark, odd_dir)
 
 
 @pytest.fixture(scope="module")
 def empty_results(request, spark, empty_dir):
-    return run_selected(request, lambda name: QUERIES[name](spark, empty_dir))
+    return run_guarded(request, spark, empty_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -75,11 +82,3 @@ def test_empty_tables_give_only_totals(empty_results, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_plan_pairs_all_rows_or_calls_python_row_by_row(empty_results, name):
     assert not re.search(SLOW_STEPS, empty_results(name).plan)
-
-
-def test_no_step_before_a_stored_result_does_so_either(spark, odd_dir):
-    with executed_plans(spark) as plans, settings(spark, AS_IF_LARGE):
-        with ThreadPoolExecutor(6) as threads:
-            list(threads.map(lambda query: query(spark, odd_dir), QUERIES.values()))
-    assert len(plans) > len(QUERIES)
-    assert not [plan for plan in plans if re.search(SLOW_STEPS, plan)]
