@@ -197,7 +197,7 @@ def _per_text(compute: Callable[[pa.Array], pa.Array], return_type: str, text_co
     return per_slice(compute, return_type, F.make_valid_utf8(text_of(text_column)), slice_bytes=_SLICE_BYTES)
 
 
-def encode(documents: DataFrame, definition: str, text_column: str = "text", with_offsets: bool = True) -> DataFrame:
+def encode(documents: DataFrame, definition: str, text_column: str = "text") -> DataFrame:
     """Add the ``ids`` of each whole text, and for each token its ``starts`` and ``ends`` in code points.
 
     Tokens that share the bytes of one character all cover that character. No special token is added, and nothing
@@ -207,17 +207,25 @@ def encode(documents: DataFrame, definition: str, text_column: str = "text", wit
     encoder = PerWorker(documents.sparkSession, Encoder, definition)
 
     def encode_texts(texts: pa.Array) -> pa.Array:
-        return encoder.get().encode(texts, with_offsets)
+        return encoder.get().encode(texts, with_offsets=True)
 
-    fields = "ids array<int>" + f", {_OFFSETS}" * with_offsets
-    return with_fields(documents, _per_text(encode_texts, fields, text_column))
+    return with_fields(documents, _per_text(encode_texts, f"ids array<int>, {_OFFSETS}", text_column))
+
+
+def encode_packed(documents: DataFrame, definition: str, text_column: str = "text") -> DataFrame:
+    """Like ``encode``, but add only ``packed_ids``: little-endian unsigned 32-bit integers, as trainers load them."""
+    encoder = PerWorker(documents.sparkSession, Encoder, definition)
+
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        return _packed(encoder.get().encode(texts, with_offsets=False).field("ids"))
+
+    return documents.withColumn("packed_ids", _per_text(encode_texts, "binary", text_column))
 
 
 def encode_and_decode(documents: DataFrame, definition: str, text_column: str = "text") -> DataFrame:
     """Like ``encode`` followed by ``decode``, to verify a tokenisation, with one Python worker per task, not two.
 
-    It adds ``packed_ids``, which are the ids as little-endian unsigned 32-bit integers, ``starts``, ``ends`` and
-    ``decoded_bytes``.
+    It adds ``packed_ids``, ``starts``, ``ends`` and ``decoded_bytes``.
     """
     encoder, decoder = (PerWorker(documents.sparkSession, kind, definition) for kind in (Encoder, Decoder))
 

@@ -12,33 +12,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packlens.functions.arrays import bind
+from packlens.llm.byte_bpe import ID_BYTES
 from packlens.llm.corpus import shuffle_partitions
 from packlens.llm.packing_plan import plan_sequences
-from packlens.operators.rows import unused_name
+from packlens.operators.rows import named, unnest, unused_name
 from packlens.sources.scratch import materialize
 
 _SLOT_FIELDS = ("length", "first_number", "end_number", "per_sequence", "first_sequence", "first_offset")
 
 
 def cut_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
-    """Cut each document's ``ids``, followed by ``end_id``, into rows of ``doc_id, piece, start, length, ids``.
+    """Cut each document's ``packed_ids``, followed by ``end_id``, into ``doc_id, piece, start, length, packed_ids``.
 
     All pieces but the first are ``capacity`` long. Null ids are empty, so every row gives at least one piece.
     """
 
     def pieces(ids: Column) -> Column:
-        first_length = (F.size(ids) - 1) % capacity + 1
+        count = (F.octet_length(ids) / ID_BYTES).cast("int")
 
         def piece(end: Column, number: Column) -> Column:
             start = F.greatest(end - capacity, F.lit(0))
             fields = {"piece": number, "start": start.cast("long"), "length": (end - start).cast("long")}
-            fields["ids"] = F.slice(ids, start + 1, end - start)
-            return F.struct(*(value.alias(name) for name, value in fields.items()))
+            fields["packed_ids"] = F.substring(ids, ID_BYTES * start + 1, ID_BYTES * (end - start))
+            return F.struct(*named(fields))
 
-        return F.transform(F.sequence(first_length, F.size(ids), F.lit(capacity)), piece)
+        return F.transform(F.sequence((count - 1) % capacity + 1, count, F.lit(capacity)), piece)
 
-    ended = F.concat(F.coalesce("ids", F.array().cast("array<int>")), F.array(F.lit(end_id)))
-    return encoded.select("doc_id", F.inline(bind(ended, pieces)))
+    ended = F.concat(F.coalesce("packed_ids", F.lit(b"")), F.lit(end_id.to_bytes(ID_BYTES, "little")))
+    return unnest(encoded, ["doc_id"], bind(ended, pieces))
 
 
 def _slots(plan: Counter) -> pa.Table:
@@ -93,8 +94,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces, for attention masks."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return packed.groupBy("sequence_id").agg(
-        F.flatten(pieces["ids"]).alias("ids"), pieces["doc_id"].alias("doc_ids"), pieces["offset"].alias("offsets")
-    )
+    """One row per sequence: its ``packed_ids``, and its pieces' ``doc_ids`` and ``offsets``, for attention masks."""
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "packed_ids")))
+    joined = F.aggregate(pieces["packed_ids"], F.lit(b""), lambda before, ids: F.concat(before, ids))
+    columns = {"packed_ids": joined, "doc_ids": pieces["doc_id"], "offsets": pieces["offset"]}
+    return packed.groupBy("sequence_id").agg(*named(columns))

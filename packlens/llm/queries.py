@@ -4,16 +4,10 @@ The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic)
 and ``pages`` (page_id, url). Bulky outputs are reported as digests, so that two runs are cheap to compare.
 """
 
-import zlib
-from collections.abc import Callable
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packlens.llm import byte_bpe, packing, ragged
-from packlens.llm.batches import per_slice, sizes_of
+from packlens.llm import byte_bpe, packing
 from packlens.llm.corpus import fold, read_corpus_table, read_documents, text_of, tokenizer_path
 from packlens.llm.quality import QualityModel, fit_quality, with_quality
 from packlens.llm.repeated_spans import remove_repeated_spans
@@ -41,16 +35,6 @@ def _n_bytes() -> Column:
     return F.octet_length(text_of()).cast("long").alias("n_bytes")
 
 
-def _ids_digest(digest: Callable, return_type: str) -> Column:
-    """A digest of each row's ``ids`` as little-endian unsigned 32-bit integers."""
-
-    def ids_digest(id_lists: pa.Array) -> pa.Array:
-        ids, bounds = id_lists.flatten().to_numpy().astype("<u4"), ragged.offsets_of(sizes_of(id_lists))
-        return pa.array([digest(ids[start:end]) for start, end in pairwise(bounds.tolist())])
-
-    return per_slice(ids_digest, return_type, F.col("ids"))
-
-
 def _score_report(scored: DataFrame, is_held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", is_held_out.alias("held_out"), "score", predicted.alias("predicted"))
@@ -159,11 +143,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(documents: DataFrame) -> DataFrame:
     """The documents as pieces that fit a training sequence, with their token ids and a checksum of those."""
     definition = byte_bpe.tokenizer_definition(tokenizer_path("byte_bpe_50k.json"))
-    encoded = byte_bpe.encode(documents.select("doc_id", "text"), definition, with_offsets=False)
+    encoded = byte_bpe.encode_packed(documents.select("doc_id", "text"), definition)
     pieces = packing.cut_pieces(encoded, SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    return pieces.withColumn("ids_crc32", _ids_digest(zlib.crc32, "long"))
+    return pieces.withColumn("ids_crc32", F.crc32("packed_ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes when all are packed into as few training sequences as possible."""
-    return packing.pack(document_pieces(read_documents(spark, data_dir)).drop("ids"), SEQUENCE_LENGTH)
+    return packing.pack(document_pieces(read_documents(spark, data_dir)).drop("packed_ids"), SEQUENCE_LENGTH)

@@ -56,9 +56,13 @@ def test_plan_places_every_piece_in_nearly_the_fewest_sequences(lengths, copies,
 
 
 def test_only_the_first_piece_is_short(spark):
-    encoded = frame(spark, "doc_id long, ids array<int>", [(1, [5, 6, 7]), (2, [5, 6]), (3, None)])
-    expected = [(1, 0, 0, 1, [5]), (1, 1, 1, 3, [6, 7, 2]), (2, 0, 0, 3, [5, 6, 2]), (3, 0, 0, 1, [2])]
-    assert_same_rows(packing.cut_pieces(with_clashing_columns(encoded), 3, 2), expected)
+    def packed(*ids):
+        return np.array(ids, "<u4").tobytes()
+
+    encoded = frame(spark, "doc_id long, packed_ids binary", [(1, packed(5, 6, 7)), (2, packed(5, 6)), (3, None)])
+    cut = [(1, 0, 0, 1, packed(5)), (1, 1, 1, 3, packed(6, 7, 2))]
+    whole = [(2, 0, 0, 3, packed(5, 6, 2)), (3, 0, 0, 1, packed(2))]
+    assert_same_rows(packing.cut_pieces(with_clashing_columns(encoded), 3, 2), cut + whole)
 
 
 def test_odd_rows_are_packed_and_assembled(spark):
@@ -66,9 +70,9 @@ def test_odd_rows_are_packed_and_assembled(spark):
     pieces = queries.document_pieces(with_clashing_columns(documents(spark, rows)))
     packed = packing.pack(with_clashing_columns(pieces), 1024)
     assert_same_rows(packed.select("doc_id", "piece", "start", "length", "ids_crc32"), expected_pieces(rows))
-    placed, sequences = packed.collect(), {row.sequence_id: row.ids for row in packing.assemble(packed).collect()}
+    placed, sequences = packed.collect(), dict(packing.assemble(packed).select("sequence_id", "packed_ids").collect())
     assert count_valid_sequences(placed, 1024) == len(sequences)
-    assert all(sequences[row.sequence_id][row.offset : row.offset + row.length] == row.ids for row in placed)
+    assert all(sequences[row.sequence_id].startswith(row.packed_ids, 4 * row.offset) for row in placed)
 
 
 def test_piece_that_cannot_fit_is_an_error(spark):
