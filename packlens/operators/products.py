@@ -9,6 +9,7 @@ from packlens.operators.rows import named
 from packlens.operators.skew import salted_join
 from packlens.operators.structure import categorized_links
 from packlens.schemas import MATERIAL
+from packlens.sources.scratch import materialize
 
 ERP_NUMBER = "erp_material_number"
 
@@ -34,6 +35,6 @@ def category_profile(products: DataFrame, lines: DataFrame, components: DataFram
         "unlabelled": F.count_if(category.isNull()),
     }
     per_material = categorized_links(lines, components).groupBy(F.col(MATERIAL).alias(ERP_NUMBER)).agg(*named(counts))
-    numbered = with_erp_material_number(products).select("product_id", ERP_NUMBER).distinct()
+    numbered = materialize(with_erp_material_number(products).select("product_id", ERP_NUMBER).distinct())
     profiled = salted_join(numbered, per_material, [ERP_NUMBER], "left", ["product_id"])
     return profiled.select("product_id", ERP_NUMBER, *counts).fillna(0, list(counts))

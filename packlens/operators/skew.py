@@ -16,6 +16,8 @@ _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 10_000
 # Counting this many of the rows that fill one salt is exact enough.
 _SAMPLED_ROWS_PER_SALT = 100
+# A stream's keys cannot be counted beforehand, so all of them are split this many ways.
+_STREAM_SALTS = 32
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -103,9 +105,12 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, is_smal
     """Join to a lookup table: by broadcast if ``fits_broadcast`` found it small, else by a salted shuffle."""
     if is_small:
         return facts.join(F.broadcast(lookup), key, how)
-    if facts.isStreaming:
-        return facts.join(lookup, key, how)
     hashable = [f"`{name}`" for name, kind in facts.dtypes if "map<" not in kind]
+    if facts.isStreaming:
+        salt = unused_name(facts, "_salt")
+        spread = facts.withColumn(salt, F.pmod(F.hash(*hashable), _STREAM_SALTS))
+        copied = lookup.withColumn(salt, F.explode(F.lit(list(range(_STREAM_SALTS)))))
+        return spread.join(copied, [key, salt], how).drop(salt)
     return salted_join(facts, lookup, [key], how, hashable, profile=facts.select(key))
 
 

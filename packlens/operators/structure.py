@@ -22,7 +22,7 @@ def material_links(lines: DataFrame) -> DataFrame:
 def categorized_links(lines: DataFrame, components: DataFrame) -> DataFrame:
     """The links with the ``category`` of their component, which is null if it has none or is unknown."""
     categories = components.select(COMPONENT, F.col(CATEGORY.label).alias("category"))
-    return salted_join(material_links(lines), categories, [COMPONENT], "left", [MATERIAL], profile=lines)
+    return salted_join(materialize(material_links(lines)), categories, [COMPONENT], "left", [MATERIAL])
 
 
 def _with_ends(links: DataFrame) -> DataFrame:
