@@ -2,6 +2,7 @@
 
 A text has thousands of features, and a single one can make it toxic. So features are hashed widely enough that
 harmless ones do not collide with toxic ones, and a counting pass first screens out those unrelated to the label.
+Words also count by their stems, so that an insult is recognised in a form that no labelled text has.
 """
 
 import math
@@ -31,6 +32,10 @@ from packlens.sources.scratch import materialize
 
 # The places of a feature's words: single words, pairs, and pairs that skip one or two words.
 GRAMS = ((0,), (0, 1), (0, 2), (0, 3))
+# A word's first letters stand in for its stem, which needs no rules for each language.
+STEM_LENGTH = 5
+# A stem's first, second and third use are separate features, as abuse tends to repeat it and a mention does not.
+STEM_USES = 3
 # The 99.9th percentile of the chi-squared distribution with one degree of freedom.
 _MIN_EVIDENCE = 10.83
 _MIN_TOXIC_TEXTS = 2
@@ -44,6 +49,12 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for places in GRAMS:
         hashes, is_whole = words.grams(places)
         yield words.text[: len(hashes)][is_whole], hashes[is_whole].view(np.int64)
+    rows, stems = words.stems(codes, STEM_LENGTH)
+    order = np.argsort(stems ^ rows)
+    firsts, uses = ragged.runs(ragged.changes(rows[order], stems[order]))
+    for earlier_uses in range(STEM_USES):
+        used = order[firsts[uses > earlier_uses]]
+        yield rows[used], stems[used] + earlier_uses
 
 
 def _distinct_features(texts: pa.Array) -> pa.Array:

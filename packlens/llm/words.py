@@ -16,6 +16,7 @@ class Words(NamedTuple):
     """The words of several texts, in reading order."""
 
     text: np.ndarray
+    start: np.ndarray
     length: np.ndarray
     hash: np.ndarray
 
@@ -31,7 +32,16 @@ class Words(NamedTuple):
         weights = ragged.mix(np.arange(1, lengths.max(initial=0) + 1, dtype=np.uint64))
         terms = (weights[ragged.ranges(0, lengths)] * codes[inside]).view(np.int64)
         hashes = ragged.mix((ragged.sums(terms, lengths) + lengths).view(np.uint64))
-        return cls(ragged.owners(np.diff(np.searchsorted(starts, bounds))), lengths, hashes)
+        return cls(ragged.owners(np.diff(np.searchsorted(starts, bounds))), starts, lengths, hashes)
+
+    def stems(self, codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each word of at least ``length`` characters, its text and the hash of its first that many."""
+        is_long = self.length >= length
+        starts = self.start[is_long]
+        hashes = np.zeros(len(starts), np.uint64)
+        for place in range(length):
+            hashes = hashes * ragged.GOLDEN + codes[starts + place]
+        return self.text[is_long], ragged.mix(hashes).view(np.int64)
 
     def grams(self, places: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
         """The hash of the words at these distances from each word, and whether they all lie in its text."""
