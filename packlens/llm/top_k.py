@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from packlens.llm import ragged
 from packlens.llm.batches import sizes_of
+from packlens.llm.corpus import shuffle_partitions
 from packlens.operators.skew import spread_out
 from packlens.sources.scratch import materialize
 
@@ -24,6 +25,8 @@ _SEEDS_PER_RESULT = 8
 # The share of the threshold that non-essential bounds may add up to. Any share below 1 is exact. Dense vectors have
 # a posting for every term, and near 1 about half of them would have to be probed.
 _NON_ESSENTIAL_SHARE = 0.5
+# Fewer queries than this are not worth another copy of the vectors.
+_SMALL_BLOCK = 1024
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -109,6 +112,16 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return materialize(complete.groupBy("id").agg(F.min("vector").alias("vector")))
 
 
+def grid_shape(queries: int, vectors: int, tasks: int, per_block: int, per_shard: int) -> tuple[int, int]:
+    """The numbers of blocks and shards.
+
+    Every vector is shuffled once per block, so blocks are as large as allowed unless that would leave tasks idle.
+    """
+    shards = max(math.ceil(vectors / per_shard), 1)
+    to_fill_tasks = min(tasks / shards, queries / _SMALL_BLOCK)
+    return math.ceil(max(queries / per_block, to_fill_tasks, 1)), shards
+
+
 def _in_grid(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
     """Deal the rows out along one axis of the grid of blocks and shards, and copy them along the other."""
     dealt = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_count)).cast("int"))
@@ -122,7 +135,7 @@ def top_k(
     k: int,
     id_column: str = "vec_id",
     vector_column: str = "vector",
-    queries_per_block: int = 1024,
+    queries_per_block: int = 16_384,
     vectors_per_shard: int = 16_384,
 ) -> DataFrame:
     """For each query, the ``k`` vectors with the highest inner product: ``query_id, rank, vec_id, score``.
@@ -135,8 +148,8 @@ def top_k(
     broadcast, so both sides may be of any size.
     """
     queries, vectors = (_usable(rows, id_column, vector_column) for rows in (queries, vectors))
-    blocks = max(math.ceil(queries.count() / queries_per_block), 1)
-    shards = max(math.ceil(vectors.count() / vectors_per_shard), 1)
+    tasks = shuffle_partitions(vectors.sparkSession)
+    blocks, shards = grid_shape(queries.count(), vectors.count(), tasks, queries_per_block, vectors_per_shard)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_block(block, shard, k)

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from packlens.llm import queries
-from packlens.llm.top_k import top_k
+from packlens.llm.top_k import grid_shape, top_k
 from tests.llm.corpora import with_clashing_columns, write_corpus
 from tests.support import assert_same_rows, frame
 
@@ -37,6 +37,14 @@ def test_blocks_and_shards_give_the_exact_best(spark, low, high):
     assert_same_rows(top_k(*frames, 5, queries_per_block=10, vectors_per_shard=250), brute_force(asked, rows, 5))
 
 
+@pytest.mark.parametrize(
+    ("asked", "vectors", "shape"),
+    [(0, 0, (1, 1)), (2000, 10**5, (2, 10)), (8000, 5 * 10**5, (4, 50)), (200_001, 10**7, (21, 1000))],
+)
+def test_vectors_are_copied_no_more_often_than_block_size_and_idle_tasks_require(asked, vectors, shape):
+    assert grid_shape(asked, vectors, tasks=200, per_block=10_000, per_shard=10_000) == shape
+
+
 def test_fewer_candidates_than_asked_for_and_repeated_rows(spark):
     rows = frame(spark, VECTORS, [(1, [2]), (1, [2]), (2, [-3]), (2, [9]), (None, [5]), (3, None), (4, [None])])
     assert_same_rows(top_k(rows, rows, 5), [(1, 1, 2, -6), (2, 1, 1, -6)])
