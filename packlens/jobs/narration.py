@@ -68,10 +68,18 @@ def extract_cues(spark: SparkSession, subtitles: Source, output: str) -> DataFra
     return unnest(documents, ["doc_id"], "cues")
 
 
-def build_timeline(spark: SparkSession, html: Source, subtitles: Source, output: str) -> DataFrame:
-    """Cut leaflets into sections and time those, writing the JSON folders ``sections``, ``cues`` and ``timed``."""
-    leaflets, files = load_html(spark, html), load_subtitles(spark, subtitles)
-    documents = materialize(timed_documents(leaflets, files, with_content=True))
+def build_timeline(
+    spark: SparkSession, html: Source, subtitles: Source, output: str, as_table: bool = False
+) -> DataFrame:
+    """Cut leaflets into sections and time those, writing the JSON folders ``sections``, ``cues`` and ``timed``.
+
+    Those take three small files per leaflet. ``as_table`` writes one Parquet table instead, in a single pass, with a
+    row for each leaflet that holds its ``cues`` and its timed ``sections``.
+    """
+    timed = timed_documents(load_html(spark, html), load_subtitles(spark, subtitles), with_content=True)
+    if as_table:
+        return list_timed_sections(write_parquet(timed, output))
+    documents = materialize(timed)
     run_together(
         spark,
         lambda: section_files.write_sections(documents, join(output, "sections")),

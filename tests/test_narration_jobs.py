@@ -45,6 +45,18 @@ def test_timeline_files_keep_order_and_non_ascii_text(spark, tmp_path, documents
     assert (files["sections/bare.json"], files["cues/bare.json"]) == (b"{}", b"[]")
 
 
+def test_a_timeline_table_holds_sections_and_cues_without_a_file_per_leaflet(spark, tmp_path, documents):
+    output = tmp_path / "output"
+    timeline = narration.build_timeline(spark, documents, documents, str(output), as_table=True)
+    times = timeline.select("title", "start_ms", "end_ms")
+    assert_same_rows(times, [("Zubehör", 1000, 3900), ("Anwendung", 1000, None)])
+    stored = {row.doc_id: row for row in spark.read.parquet(str(output)).collect()}
+    assert [(section.title, section.content) for section in stored["syrup"].sections] == list(SECTIONS.items())
+    assert [cue.cue_text for cue in stored["syrup"].cues] == CUE_TEXTS
+    assert not stored["bare"].sections and not stored["bare"].cues
+    assert not list(output.rglob("*.json"))
+
+
 def test_retiming_reads_plain_and_timed_section_files(spark, tmp_path, documents):
     plain, once, twice = (str(tmp_path / name) for name in ("plain", "once", "twice"))
     narration.split_sections(spark, documents, plain)
