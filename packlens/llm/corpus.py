@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from packlens.operators.rows import unused_name
 from packlens.sources.filesystem import total_bytes
+from packlens.sources.scratch import scratch_folder
 from packlens.sources.tables import table_path
 
 # Below this size per core, a table is cheap enough to shuffle just to keep all cores busy.
@@ -38,6 +39,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows as a Parquet table in the shared checkpoint folder, for those that are read often or only in part."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def text_of(column: str = "text") -> Column:
     """A text column in which null is empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -1,21 +1,24 @@
 """Each operator applied, with its production settings, to a whole table in a folder of ``<table>.parquet``.
 
-The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id, embedding)
-and ``pages`` (page_id, url). Bulky outputs are reported as digests, so that two runs are cheap to compare.
+The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id, url) and
+``embeddings`` (vec_id, embedding, label). Bulky outputs are reported as digests, so that two runs are cheap to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packlens.llm import byte_bpe, packing
-from packlens.llm.corpus import fold, read_corpus_table, read_documents, text_of, tokenizer_path
+from packlens.llm import byte_bpe, packing, quality_rules
+from packlens.llm.clustering import k_means
+from packlens.llm.corpus import fold, read_corpus_table, read_documents, stored, text_of, tokenizer_path
+from packlens.llm.hard_negatives import mine_hard_negatives
 from packlens.llm.quality import QualityModel, fit_quality, with_quality
 from packlens.llm.repeated_spans import remove_repeated_spans
 from packlens.llm.simhash import near_duplicate_groups
 from packlens.llm.token_counts import with_token_counts
-from packlens.llm.top_k import quantize, top_k
+from packlens.llm.top_k import top_k
 from packlens.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 from packlens.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, with_host_and_path
+from packlens.llm.vectors import HIGHEST, quantize
 from packlens.operators.skew import salted_join
 
 TOKEN_LIMIT = 4096
@@ -151,3 +154,66 @@ def document_pieces(documents: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes when all are packed into as few training sequences as possible."""
     return packing.pack(document_pieces(read_documents(spark, data_dir)).drop("packed_ids"), SEQUENCE_LENGTH)
+
+
+def embedding_triples(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth embedding, its five nearest of the same label, each with up to ten hard negatives."""
+    vectors = embeddings.select("vec_id", "label", quantize(F.col("embedding"), 256).alias("vector"))
+    return mine_hard_negatives(vectors.where(F.col("vec_id") % 100 == 0), vectors)
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether the fixed rules and those learned from four fifths of the labels keep it."""
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    counted = stored(quality_rules.with_counts(documents).drop("text"), "counts")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_is_held_out_for_quality())
+    judged = quality_rules.with_verdicts(counted, quality_rules.learn_rules(counted, labels))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rule", _is_held_out_for_quality().alias("held_out"))
+
+
+def _clustering_round_sql(number: int) -> str:
+    return f"""
+members{number} AS MATERIALIZED (
+    SELECT vec_id, vector, cluster,
+        list_sum(list_transform(list_zip(vector, centroid), lambda x: (x[1] - x[2]) * (x[1] - x[2]))) AS distance
+    FROM usable, centroids{number} QUALIFY row_number() OVER (PARTITION BY place ORDER BY distance, cluster) = 1
+), centroids{number + 1} AS (
+    SELECT cluster, coalesce(mean, centroid) AS centroid FROM centroids{number} LEFT JOIN (
+        SELECT cluster, list(value ORDER BY dimension) AS mean FROM (
+            SELECT cluster, dimension, floor(sum(vector[dimension]) / count(*))::BIGINT AS value
+            FROM members{number}, generate_series(1, 64) AS dimensions(dimension) GROUP BY ALL
+        ) GROUP BY cluster
+    ) USING (cluster)
+)"""
+
+
+EMBEDDING_CLUSTERS_SQL = f"""
+WITH usable AS MATERIALIZED (
+    SELECT row_number() OVER () AS place, vec_id,
+        list_transform(embedding, lambda x: floor(64 * x::DOUBLE)::BIGINT) AS vector
+    FROM embeddings WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+), centroids0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id), vector) - 1)::INTEGER AS cluster, vector AS centroid
+    FROM usable QUALIFY cluster < 16
+), {", ".join(map(_clustering_round_sql, range(4)))}
+SELECT vec_id, cluster, distance::BIGINT AS distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia, (sum(distance) OVER ())::BIGINT AS inertia,
+    sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM members3 JOIN centroids3 USING (cluster)
+"""
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's place among 16 clusters after three rounds of k-means, with their inertia and centroids."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), 64).alias("vector"))
+    members, clusters = k_means(vectors, k=16, dimensions=64, rounds=3)
+    total = min(sum(cluster.inertia for cluster in clusters.select("inertia").collect()), HIGHEST)
+    about = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(total).cast("long").alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    return members.join(F.broadcast(about), "cluster").select(*members.columns, *about.columns[1:])

@@ -4,6 +4,7 @@ import random
 from collections.abc import Iterable
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,8 @@ RUDE_WORDS = ["grobnik", "snarfle", "vexmuck"]
 CLASHING_NAMES = (
     "score n_tokens ids starts ends decoded_bytes sketch fingerprint group component_id key id checksum place places "
     "content copy kept_text kept_bytes others piece start sequence_id offset count rank host path rule verdict "
-    "bad_rate _fields _id _checksum _places _document _copy _shard _before _number _slot _salt _salts _key_hash"
+    "bad_rate _fields _id _checksum _places _document _copy _shard _before _number _slot _salt _salts _key_hash "
+    "windows window cluster distance upper lower previous draw n_words word_chars word_length base_failed kept"
 ).split()
 
 _SCHEMAS = {
@@ -40,7 +42,7 @@ _SCHEMAS = {
         {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
     ),
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
-    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
+    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
 }
 
@@ -73,6 +75,13 @@ def write_corpus(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def over_embeddings(folder: str, statement: str) -> list[tuple]:
+    """What DuckDB makes of a statement over a folder's ``embeddings``."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW embeddings AS SELECT * FROM '{folder}/embeddings.parquet'")
+        return connection.sql(statement).fetchall()
+
+
 def labelled_corpus(seed: int, count: int) -> tuple[list[dict], list[dict]]:
     """Documents and their labels. Every seventh has rude words, and every sixth is junk of some kind."""
     draw = random.Random(seed)

@@ -71,6 +71,8 @@ QUERIES = {
         queries.nearest_embeddings,
         queries.url_verdicts,
         queries.packed_pieces,
+        queries.quality_rule_verdicts,
+        queries.embedding_clusters,
         corpus_pipeline.run,
     )
 }
