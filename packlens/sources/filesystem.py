@@ -1,5 +1,6 @@
 """Path handling through the session's Hadoop file systems, so that any location Spark reads will do."""
 
+import io
 import logging
 import posixpath
 import re
@@ -30,6 +31,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Like ``qualify``, but without escapes, as Spark takes the location of a table."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def escape_glob(path: str) -> str:
     """Spell a path so that Spark's readers take characters such as ``[`` and ``*`` literally."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -54,6 +61,34 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+class InputFile(io.RawIOBase):
+    """An open file from which parts can be read."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._stream = None
+        filesystem, location = _resolve(spark, path)
+        self._size, self._position = filesystem.getFileStatus(location).getLen(), 0
+        # Hadoop would report a damaged local file as a failure of the storage, because of its checksum file.
+        self._stream = (filesystem.getRaw() if filesystem.getUri().getScheme() == "file" else filesystem).open(location)
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}[whence]
+        return self._position
+
+    def read(self, size: int = -1) -> bytes:
+        if not 0 <= self._position < self._size:
+            return b""
+        self._stream.seek(self._position)
+        content = bytes(self._stream.readAllBytes() if size < 0 else self._stream.readNBytes(min(size, self._size)))
+        self._position += len(content)
+        return content
+
+    def close(self) -> None:
+        if self._stream is not None and not self.closed:
+            self._stream.close()
+        super().close()
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     filesystem, location = _resolve(spark, path)
     stream = filesystem.open(location)
@@ -80,6 +115,26 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    filesystem, location = _resolve(spark, folder)
+    filesystem.mkdirs(location)
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    (filesystem, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if not (filesystem.mkdirs(new.getParent()) and filesystem.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder of files. Calling this again finishes a move that a stop left half done on an object store."""
+    if not exists(spark, target):
+        _rename(spark, source, target)
+    for name in child_names(spark, source):
+        if not exists(spark, join(target, name)):
+            _rename(spark, join(source, name), join(target, name))
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the write that made a folder ran to its end."""
     return exists(spark, join(folder, SUCCESS_MARKER))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packlens.sources import filesystem
 
-_WITHOUT_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+WITHOUT_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ class VersionedDataset:
         ``check`` sees that table first. If it raises, the version never becomes visible.
         """
         folder = self.next_path()
-        rows.write.options(**_WITHOUT_SUCCESS_MARKER).parquet(folder, compression="snappy")
+        rows.write.options(**WITHOUT_SUCCESS_MARKER).parquet(folder, compression="snappy")
         stored = self.spark.read.schema(rows.schema).parquet(folder)
         if check is not None:
             check(stored)
