@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packlens.functions.labels import CONFIDENCE_THRESHOLD
 from packlens.jobs.inputs import Source, load, load_lines
-from packlens.models.encoders import MODEL_ENCODER, TextEncoder
+from packlens.models.encoders import TextEncoder
 from packlens.models.scoring import STANDARD_NAMES, ModelNames, ModelSet
 from packlens.operators.dictionary import map_components
 from packlens.operators.features import STANDARD_RULES, TextRules, with_needed_features
@@ -18,13 +18,13 @@ from packlens.operators.predictions import attach_labels, best_predictions, with
 from packlens.operators.skew import fits_broadcast
 from packlens.schemas import COMPONENT, LABEL_COLUMNS, LABELLED_LINES, LINE_KEYS, PREDICTIONS
 from packlens.session import run_together
+from packlens.sources.checked_files import read_valid_files
 from packlens.sources.csv_files import read_abbreviation_sheet, read_mapping_sheet
 from packlens.sources.filesystem import join
 from packlens.sources.parquet_files import (
     group_by_source,
     read_deliveries,
     read_output,
-    read_valid_files,
     write_parquet,
     write_per_source,
 )
@@ -72,32 +72,38 @@ def score_features(
     models: str | ModelSet,
     output: str,
     threshold: float = CONFIDENCE_THRESHOLD,
-    encoder: TextEncoder = MODEL_ENCODER,
+    encoder: TextEncoder | None = None,
     model_names: ModelNames = STANDARD_NAMES,
+    embeddings: str | None = None,
 ) -> DataFrame:
     """Stage 3: predict the missing labels, with the models of these names at a location or with a given set."""
     model_set = models if isinstance(models, ModelSet) else ModelSet.load(spark, models, encoder, model_names)
-    return write_parquet(model_set.score(spark.read.parquet(features), threshold), output)
+    return write_parquet(model_set.score(spark.read.parquet(features), threshold, embeddings), output)
 
 
-def _read_predictions(spark: SparkSession, folder: str) -> DataFrame | None:
-    return read_valid_files(spark, folder, PREDICTIONS, [COMPONENT, *LABEL_COLUMNS]).rows
+def _best_labels(predictions: DataFrame) -> DataFrame:
+    return materialize(best_predictions(predictions).select(COMPONENT, *LABEL_COLUMNS))
 
 
 def _read_keys(spark: SparkSession, folder: str) -> DataFrame:
     return read_deliveries(spark, folder, LINE_KEYS, may_be_empty=True)
 
 
-def merge_labels(spark: SparkSession, predictions: Source, keys: Source, output: str) -> DataFrame | None:
+def merge_labels(
+    spark: SparkSession, predictions: Source, keys: Source, output: str, verdicts: str | None = None
+) -> DataFrame | None:
     """Stage 4: attach each component's best prediction to its line keys, one output per source file.
 
     Broken prediction files are skipped and logged. If none is left, nothing is written.
     """
-    valid = load(spark, predictions, _read_predictions)
-    if valid is None:
+    if isinstance(predictions, str):
+        required = [COMPONENT, *LABEL_COLUMNS]
+        labels = read_valid_files(spark, predictions, PREDICTIONS, required, verdicts, _best_labels).rows
+    else:
+        labels = _best_labels(predictions)
+    if labels is None:
         log.error("No valid prediction file in %s; nothing was written", predictions)
         return None
-    labels = materialize(best_predictions(valid).select(COMPONENT, *LABEL_COLUMNS))
     is_small = fits_broadcast(labels)
     labelled = attach_labels(load(spark, keys, _read_keys), labels, is_small)
     # A broadcast leaves the rows grouped as they are in the key files.
@@ -121,9 +127,10 @@ def classify_lines(
     output: str,
     run_date: str | None = None,
     threshold: float = CONFIDENCE_THRESHOLD,
-    encoder: TextEncoder = MODEL_ENCODER,
+    encoder: TextEncoder | None = None,
     model_names: ModelNames = STANDARD_NAMES,
     text_rules: TextRules = STANDARD_RULES,
+    embeddings: str | None = None,
 ) -> DataFrame:
     """Run all four stages into ``<output>/<run date>``: dictionary first, models for the rest.
 
@@ -160,11 +167,11 @@ def classify_lines(
         )
         return run.stage(
             "predictions",
-            lambda folder: score_features(spark, features, models, folder, threshold, encoder, model_names),
+            lambda folder: score_features(spark, features, models, folder, threshold, encoder, model_names, embeddings),
             features=features,
             models=_models_stamp(spark, models, model_names),
             model_names=asdict(model_names),
-            encoder=encoder.name,
+            encoder=encoder and encoder.name,
             threshold=threshold,
         )
 

@@ -6,25 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from packlens.jobs.inputs import Source, load_lines
-from packlens.operators.lines import business_keys, key_file_rows, unseen_lines
+from packlens.operators.lines import business_keys, first_lines, key_file_rows
 from packlens.operators.rows import count_rows
-from packlens.schemas import BOM_LINES, COMPONENT_COLUMNS, KEY_FILE, LINE_KEY
+from packlens.schemas import BOM_LINES, KEY_FILE, LINE_KEY, REQUIRED_LINE_COLUMNS
+from packlens.sources.checked_files import read_valid_files
 from packlens.sources.filesystem import join
-from packlens.sources.parquet_files import (
-    group_by_source,
-    read_deliveries,
-    read_valid_files,
-    write_parquet,
-    write_per_source,
-)
+from packlens.sources.key_store import KeyStore
+from packlens.sources.parquet_files import group_by_source, read_deliveries, write_parquet, write_per_source
 from packlens.sources.versions import VersionedDataset
 
 log = logging.getLogger(__name__)
 
 
-def load_valid_lines(spark: SparkSession, lines: str, output: str) -> DataFrame:
+def load_valid_lines(spark: SparkSession, lines: str, output: str, verdicts: str | None = None) -> DataFrame:
     """Write the rows of all valid line files as one table, and return a report with one row per file."""
-    rows, report = read_valid_files(spark, lines, BOM_LINES, [LINE_KEY, *COMPONENT_COLUMNS])
+    rows, report = read_valid_files(spark, lines, BOM_LINES, REQUIRED_LINE_COLUMNS, verdicts)
     if rows is not None:
         write_parquet(rows, output)
     return report
@@ -46,10 +42,11 @@ def write_key_files(spark: SparkSession, lines: str, output: str) -> DataFrame:
 def register_new_keys(spark: SparkSession, lines: Source, store: str) -> DataFrame:
     """Add the line keys that a store does not hold yet, and return the first line of each.
 
-    A run appends one version, which counts only once it is complete, so a stopped run adds no key twice.
+    A run appends one version, which counts only once it is complete, so a stopped run adds no key twice. Only the
+    delivered keys are shuffled, never the stored ones.
     """
-    dataset = VersionedDataset(spark, store)
-    return dataset.publish(unseen_lines(load_lines(spark, lines), dataset.read_all()))
+    keys = KeyStore(spark, store, LINE_KEY)
+    return keys.add(keys.unseen(first_lines(load_lines(spark, lines))))
 
 
 def publish_keys(spark: SparkSession, lines: Source, registry: str, name: str) -> DataFrame:

@@ -9,26 +9,32 @@ from pyspark.sql import functions as F
 from packlens.functions.descriptions import LEMMAS, STOP_WORDS
 from packlens.jobs.inputs import Source, load, load_lines
 from packlens.models.classifiers import MAX_ITERATIONS
-from packlens.models.encoders import COMPACT_ENCODER, MODEL_ENCODER, TextEncoder
+from packlens.models.embeddings import SparingEncoder, once_per_text
+from packlens.models.encoders import COMPACT_ENCODER, EMBEDDING, MODEL_ENCODER, TextEncoder
 from packlens.models.scaling import FeatureScaling, with_feature_array
 from packlens.models.training import ALL_TASKS, Task, evaluate, held_out_accuracy, prepare_examples, train
-from packlens.operators.features import STANDARD_RULES, TextRules
+from packlens.operators.features import STANDARD_RULES, TextRules, distinct_clean_texts
 from packlens.operators.rows import distinct_with_repeats
 from packlens.operators.terms import frequent_terms
 from packlens.operators.training_data import labelled_components, training_table
 from packlens.schemas import BOM_LINES, COMPONENT, DESCRIPTION, FEATURE_COLUMNS, TRAINING_COLUMNS, pick
 from packlens.sources import filesystem
+from packlens.sources.checked_files import read_valid_files
 from packlens.sources.csv_files import read_abbreviation_sheet, read_csv, read_target_labels, write_csv
-from packlens.sources.parquet_files import read_parquet, read_valid_files, write_parquet
+from packlens.sources.parquet_files import read_parquet, write_parquet
 from packlens.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
-def write_training_extract(spark: SparkSession, lines: str, output: str) -> DataFrame:
+def write_training_extract(spark: SparkSession, lines: str, output: str, verdicts: str | None = None) -> DataFrame:
     """Collect the distinct descriptive rows of all readable line files as CSV, unless that output exists."""
-    valid = read_valid_files(spark, lines, pick(BOM_LINES, *TRAINING_COLUMNS), TRAINING_COLUMNS).required_rows()
-    extract = materialize(distinct_with_repeats(valid))
+
+    def deduplicate(valid: DataFrame) -> DataFrame:
+        return materialize(distinct_with_repeats(valid))
+
+    schema = pick(BOM_LINES, *TRAINING_COLUMNS)
+    extract = read_valid_files(spark, lines, schema, TRAINING_COLUMNS, verdicts, deduplicate).required_rows()
     log.info("Removed %d repeated rows", extract.agg(F.sum("duplicates_removed")).first()[0] or 0)
     if filesystem.is_complete(spark, output):
         log.info("Leaving the existing extract in %s as it is", output)
@@ -62,6 +68,16 @@ def write_frequent_terms(
     return terms
 
 
+def embed_lines(
+    spark: SparkSession, lines: Source, abbreviations: Source, embeddings: str, encoder: TextEncoder = COMPACT_ENCODER
+) -> DataFrame:
+    """Give every distinct cleaned description its vector, encoding only those that the store does not hold yet."""
+    sheet = load(spark, abbreviations, read_abbreviation_sheet)
+    texts = materialize(distinct_clean_texts(load_lines(spark, lines), sheet))
+    vectors = SparingEncoder(encoder, embeddings).vectors(texts, "clean_text")
+    return texts.join(vectors, "clean_text").withColumn(EMBEDDING, F.col(EMBEDDING).cast("array<float>"))
+
+
 def assemble_features(
     spark: SparkSession, features: Source, scaling_output: str, encoder: TextEncoder = COMPACT_ENCODER
 ) -> DataFrame:
@@ -69,7 +85,7 @@ def assemble_features(
     rows = materialize(load(spark, features, read_parquet).where("needs_model").select(COMPONENT, *FEATURE_COLUMNS))
     scaling = FeatureScaling.fit(rows)
     scaling.save(spark, scaling_output)
-    return with_feature_array(rows, scaling, encoder).drop(*FEATURE_COLUMNS)
+    return with_feature_array(rows, scaling, once_per_text(encoder)).drop(*FEATURE_COLUMNS)
 
 
 def fit_models(
@@ -82,10 +98,12 @@ def fit_models(
     tasks: Sequence[Task] = ALL_TASKS,
     max_iterations: int = MAX_ITERATIONS,
     text_rules: TextRules = STANDARD_RULES,
+    embeddings: str | None = None,
 ) -> DataFrame:
     """Train and store models, and return the labelled components, of which each model left a fifth out."""
     sheets = load(spark, abbreviations, read_abbreviation_sheet), load(spark, targets, read_target_labels)
-    examples = prepare_examples(labelled_components(load_lines(spark, lines), *sheets, text_rules), encoder)
+    labelled = labelled_components(load_lines(spark, lines), *sheets, text_rules)
+    examples = prepare_examples(labelled, once_per_text(encoder, embeddings))
     train(examples, tasks, models, encoder, max_iterations)
     return examples
 
@@ -99,7 +117,9 @@ def train_models(
     encoder: TextEncoder = MODEL_ENCODER,
     max_iterations: int = MAX_ITERATIONS,
     text_rules: TextRules = STANDARD_RULES,
+    embeddings: str | None = None,
 ) -> DataFrame:
     """Train and store the category model and the subcategory models, and return their held-out accuracy."""
-    examples = fit_models(spark, lines, abbreviations, targets, models, encoder, ALL_TASKS, max_iterations, text_rules)
+    inputs = lines, abbreviations, targets
+    examples = fit_models(spark, *inputs, models, encoder, ALL_TASKS, max_iterations, text_rules, embeddings)
     return held_out_accuracy(evaluate(examples, ALL_TASKS, models, encoder))

@@ -7,14 +7,16 @@ encoder serves all of them.
 import json
 import logging
 import math
+import pickle
 import pkgutil
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 from pyspark import cloudpickle
+from pyspark.errors import PySparkException
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from packlens.functions.arrays import string_array
-from packlens.models.encoders import EMBEDDING, TextEncoder
+from packlens.models.encoders import EMBEDDING, MODEL_ENCODER, NO_ENCODER, TextEncoder, encoder_bytes, encoder_from
 from packlens.models.scaling import FeatureScaling
 from packlens.sources import filesystem
 from packlens.sources.scratch import materialize
@@ -41,7 +43,7 @@ _MIN_ROWS_PER_TASK = 50_000
 _PENALTY = 0.3
 # Sums over tasks differ in their last bits from run to run; this many decimals are repeatable.
 _CONFIDENCE_DECIMALS = 6
-_ABOUT_FILE = "model.json"
+_ABOUT_FILE, _ENCODER_FILE = "model.json", "encoder.pickle"
 
 
 class Classifier(ABC):
@@ -60,27 +62,48 @@ class Classifier(ABC):
     def read(cls, spark: SparkSession, folder: str, about: dict, encoder: TextEncoder) -> Self:
         """Rebuild the model from what ``write`` left."""
 
-    def save(self, spark: SparkSession, registry: str, name: str) -> None:
-        """Store the model as the next version of ``name``."""
+    def save(self, spark: SparkSession, registry: str, name: str, encoder: TextEncoder | None = None) -> None:
+        """Store the model as the next version of ``name``, together with its ``encoder`` or the given one."""
         folder = VersionedDataset.named(spark, registry, name).next_path()
         about = {"kind": f"{type(self).__module__}:{type(self).__qualname__}", **self.write(spark, folder)}
+        if encoder := encoder or getattr(self, "encoder", None):
+            about["encoder"] = encoder.name
+            try:
+                filesystem.write_bytes(spark, filesystem.join(folder, _ENCODER_FILE), encoder_bytes(encoder))
+            except (pickle.PicklingError, PySparkException, TypeError) as obstacle:
+                log.warning("The encoder of %s cannot be stored and must be given on loading: %s", name, obstacle)
         filesystem.write_text(spark, filesystem.join(folder, _ABOUT_FILE), json.dumps(about, indent=2))
         filesystem.mark_complete(spark, folder)
 
     @staticmethod
-    def load(spark: SparkSession, registry: str, name: str, encoder: TextEncoder) -> "Classifier":
-        """Load the latest version of ``name``, of whatever kind. If it names an encoder, that must be this one.
+    def load(spark: SparkSession, registry: str, name: str, encoder: TextEncoder | None = None) -> "Classifier":
+        """Load the latest version of ``name``, of whatever kind, with its stored encoder or one of the same name.
 
         Loading runs the code of the stored kind, so use only registries that you trust.
         """
-        folder = VersionedDataset.named(spark, registry, name).path()
-        about = json.loads(filesystem.read_text(spark, filesystem.join(folder, _ABOUT_FILE)))
-        if about.get("encoder", encoder.name) != encoder.name:
+        folder, about = _stored(spark, registry, name)
+        encoder = encoder or stored_encoder(spark, registry, [name])
+        if about.get("encoder") not in (None, NO_ENCODER.name, encoder.name):
             raise ValueError(f"Model {name} was trained with the encoder {about['encoder']}, not {encoder.name}")
         kind = pkgutil.resolve_name(about["kind"]) if "kind" in about else LinearClassifier
         return kind.read(spark, folder, about, encoder)
 
 
+def _stored(spark: SparkSession, registry: str, name: str) -> tuple[str, dict]:
+    folder = VersionedDataset.named(spark, registry, name).path()
+    return folder, json.loads(filesystem.read_text(spark, filesystem.join(folder, _ABOUT_FILE)))
+
+
+def stored_encoder(spark: SparkSession, registry: str, names: Sequence[str]) -> TextEncoder:
+    """The encoder stored with the first of some models that has one. Models that do not say get the built-in one."""
+    models = (_stored(spark, registry, name) for name in names)
+    folders = [folder for folder, about in models if about.get("encoder") != NO_ENCODER.name]
+    for path in (filesystem.join(folder, _ENCODER_FILE) for folder in folders):
+        if filesystem.exists(spark, path):
+            return encoder_from(filesystem.read_bytes(spark, path))
+    return MODEL_ENCODER if folders else NO_ENCODER
+
+
 def with_prediction(
     rows: DataFrame, keep: list[str], classes: list[str], probabilities: Column, decimals: int = _CONFIDENCE_DECIMALS
 ) -> DataFrame:
@@ -159,7 +182,7 @@ class LinearClassifier(Classifier):
         if self.regression is not None:
             self.regression.write().session(spark).save(filesystem.join(folder, "regression"))
         self.scaling.save(spark, folder)
-        return {"classes": self.classes, "encoder": self.encoder.name}
+        return {"classes": self.classes}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, about: dict, encoder: TextEncoder) -> Self:
@@ -195,7 +218,7 @@ class BatchClassifier(Classifier):
     def write(self, spark: SparkSession, folder: str) -> dict:
         filesystem.write_bytes(spark, filesystem.join(folder, "start.pickle"), cloudpickle.dumps(self.start))
         self.scaling.save(spark, folder)
-        return {"classes": self.classes, "encoder": self.encoder.name, "batch_size": self.batch_size}
+        return {"classes": self.classes, "batch_size": self.batch_size}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, about: dict, encoder: TextEncoder) -> Self:

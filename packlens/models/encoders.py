@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -78,6 +79,19 @@ NO_ENCODER = NoEncoder()
 # afford enough dimensions for words to rarely collide.
 COMPACT_ENCODER = HashingEncoder(64)
 MODEL_ENCODER = HashingEncoder(8192)
+_OWN_KINDS = {kind.__name__: kind for kind in (HashingEncoder, BatchEncoder, NoEncoder)}
+
+
+def encoder_bytes(encoder: TextEncoder) -> bytes:
+    """An encoder in a form to store. Of the library's own kinds that is only the settings, not the code."""
+    kind = type(encoder).__name__
+    return cloudpickle.dumps((kind, vars(encoder)) if type(encoder) is _OWN_KINDS.get(kind) else (None, encoder))
+
+
+def encoder_from(content: bytes) -> TextEncoder:
+    """Undo ``encoder_bytes``, which runs the code in them."""
+    kind, stored = cloudpickle.loads(content)
+    return _OWN_KINDS[kind](**stored) if kind else stored
 
 
 def with_embedding_array(rows: DataFrame, column: str, encoder: TextEncoder = COMPACT_ENCODER) -> DataFrame:

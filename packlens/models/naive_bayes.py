@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.models.classifiers import Classifier, with_prediction
-from packlens.models.encoders import TextEncoder
+from packlens.models.encoders import NO_ENCODER, TextEncoder
 from packlens.schemas import CLEAN_DESCRIPTION, TYPE_CATEGORY, UNIT_GROUP
 
 # Enough to hide the rounding of logarithms, which could push a probability of exactly 0.6 below that threshold.
@@ -34,6 +34,7 @@ class NaiveBayesClassifier(Classifier):
 
     class_sizes: dict[str, int]
     token_counts: dict[str, dict[str, int]]
+    encoder = NO_ENCODER
 
     @classmethod
     def fit(cls, features: DataFrame, label: str) -> Self:

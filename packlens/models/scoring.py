@@ -14,8 +14,9 @@ from packlens.functions.labels import (
     choose,
     fallback_label,
 )
-from packlens.models.classifiers import Classifier
-from packlens.models.encoders import MODEL_ENCODER, TextEncoder
+from packlens.models.classifiers import Classifier, stored_encoder
+from packlens.models.embeddings import once_per_text
+from packlens.models.encoders import TextEncoder
 from packlens.operators.rows import named, union_all
 from packlens.schemas import CATEGORY, CLEAN_DESCRIPTION, SUBCATEGORY, Level
 from packlens.session import side_by_side
@@ -82,20 +83,28 @@ class ModelSet:
         cls,
         spark: SparkSession,
         registry: str,
-        encoder: TextEncoder = MODEL_ENCODER,
+        encoder: TextEncoder | None = None,
         names: ModelNames = STANDARD_NAMES,
     ) -> "ModelSet":
-        """The latest stored version of each named model, of whatever kind. A missing one is an error."""
+        """The latest stored version of each named model, of whatever kind. A missing one is an error.
+
+        The encoder is the one that was stored with them, unless one is given.
+        """
+        encoder = encoder or stored_encoder(spark, registry, names.all)
         models = side_by_side(spark, lambda name: Classifier.load(spark, registry, name, encoder), names.all)
         return cls(encoder, models[0], dict(zip(names.subcategories, models[1:])), names)
 
-    def score(self, features: DataFrame, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
-        """Fill the labels that the dictionary left open, without a shuffle.
+    def score(
+        self, features: DataFrame, threshold: float = CONFIDENCE_THRESHOLD, embeddings: str | None = None
+    ) -> DataFrame:
+        """Fill the labels that the dictionary left open.
 
-        A subcategory comes from the model of the final category, or else falls back to that category. Each text
-        is encoded once, a subcategory model sees only its own rows, and labelled components bypass all of it.
+        A subcategory comes from the model of the final category, or else falls back to that category. A subcategory
+        model sees only its own rows, and labelled components bypass all of it. A costly encoder sees each distinct
+        text once, and none whose vector is in the folder ``embeddings``. With a cheap one nothing is shuffled.
         """
-        predicted = self.category.predict(self.encoder.encode(features.where("needs_model"), CLEAN_DESCRIPTION))
+        embedded = once_per_text(self.encoder, embeddings).encode(features.where("needs_model"), CLEAN_DESCRIPTION)
+        predicted = self.category.predict(embedded)
         rest = materialize(_fill(predicted, CATEGORY, _decision(self.names.category, threshold)))
         parts = [features.where(~F.col("needs_model"))]
         for category, model in self.subcategories.items():

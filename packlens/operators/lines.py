@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from packlens.operators.rows import count_rows, distinct_with_repeats, first_per_key, not_in, union_all
+from packlens.operators.rows import count_rows, distinct_with_repeats, first_per_key, union_all
 from packlens.schemas import (
     BUSINESS_KEY,
     COMPONENT,
@@ -39,11 +39,11 @@ def first_lines_per_file(lines: DataFrame) -> DataFrame:
     return per_file.withColumn("is_first_overall", F.col("src_file") == first_file)
 
 
-def unique_components(lines: DataFrame) -> DataFrame:
+def unique_components(lines: DataFrame, columns: tuple[str, ...] = COMPONENT_DETAILS) -> DataFrame:
     """One row per component, from its first described line."""
     # Spark sorts by the first eight bytes of a key, which tell hashes apart but not zero-padded numbers.
     hashed = described_lines(lines).withColumn("_hash", F.xxhash64(COMPONENT))
-    return first_per_key(hashed, ["_hash", COMPONENT], LINE_ORDER, COMPONENT_DETAILS).drop("_hash")
+    return first_per_key(hashed, ["_hash", COMPONENT], LINE_ORDER, columns).drop("_hash")
 
 
 def lines_per_component(lines: DataFrame, name: str = "line_count") -> DataFrame:
@@ -51,11 +51,6 @@ def lines_per_component(lines: DataFrame, name: str = "line_count") -> DataFrame
     return count_rows(lines, [COMPONENT], name)
 
 
-def unseen_lines(lines: DataFrame, seen_keys: DataFrame | None) -> DataFrame:
-    """The first line of each key that is not among the keys seen so far."""
-    return not_in(first_lines(lines), seen_keys, LINE_KEY)
-
-
 def business_keys(lines: DataFrame) -> DataFrame:
     """The distinct combinations of source system, material, plant and component."""
     return lines.select(*BUSINESS_KEY).distinct()

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql.types import DataType, LongType, StructField, StructType, Times
 from packlens.functions.times import round_to_microseconds
 from packlens.schemas import COLUMN_ALIASES
 
+_NANOSECONDS = (LongType(), TimestampNTZType())
+
 
 def named(expressions: Mapping[str, Column]) -> list[Column]:
     """Each expression under its name, for ``select`` and ``agg``."""
@@ -86,19 +89,30 @@ def where_present(rows: DataFrame, keep: Sequence[Column | str], value: Column,
     return rows.select(*keep, F.explode(F.array_compact(F.array(value))).alias(name))
 
 
+def quoted(name: str) -> str:
+    """Spell a column's name so that dots and backticks are part of it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _column(field: StructField) -> Column:
-    """The column of a field whose name may hold dots or backticks."""
-    return F.col("`" + field.name.replace("`", "``") + "`")
+    return F.col(quoted(field.name))
 
 
 def _converted(found: StructField, wanted: DataType) -> Column:
     if found.dataType == wanted:
         return _column(found)
-    if (found.dataType, wanted) == (LongType(), TimestampNTZType()):
+    if (found.dataType, wanted) == _NANOSECONDS:
         return round_to_microseconds(_column(found))
     return _column(found).cast(wanted)
 
 
+def can_conform(rows: DataFrame, schema: StructType) -> Column:
+    """Whether a row's values, whose columns are all declared in a schema, can be converted to their types there."""
+    kinds = ((_column(field), field.dataType, schema[field.name].dataType) for field in rows.schema)
+    cast = ((value, wanted) for value, found, wanted in kinds if found != wanted and (found, wanted) != _NANOSECONDS)
+    return reduce(and_, (value.isNull() | value.try_cast(wanted).isNotNull() for value, wanted in cast), F.lit(True))
+
+
 def conform_columns(rows: DataFrame, schema: StructType, keep_extra: bool = False) -> DataFrame:
     """Give rows the declared columns and types, matching names in any case or by a known shortened name.
 

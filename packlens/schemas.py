@@ -68,6 +68,8 @@ COMPONENT_COLUMNS = (COMPONENT, *COMPONENT_DETAILS)
 LABEL_COLUMNS = (*CATEGORY.columns, *SUBCATEGORY.columns)
 FLAG_COLUMNS = (CATEGORY.needs_model, SUBCATEGORY.needs_model, "needs_model")
 BUSINESS_KEY = ("src_sys_cd", MATERIAL, "plnt_cd", COMPONENT)
+# A line file that lacks one of these is of no use.
+REQUIRED_LINE_COLUMNS = (LINE_KEY, *COMPONENT_COLUMNS)
 TRAINING_COLUMNS = ("matl_shrt_desc", *COMPONENT_DETAILS)
 
 CLEAN_DESCRIPTION = "cmpnt_matl_desc_clean"

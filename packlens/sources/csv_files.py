@@ -1,12 +1,18 @@
 """CSV extracts and hand-kept sheets, read and written so that every character of a value survives."""
 
+import hashlib
+import re
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from packlens.operators.rows import conform_columns
+from packlens.operators.rows import conform_columns, union_all
 from packlens.schemas import ABBREVIATIONS, DIRECT_MAPPINGS, LEVELS, MATERIAL_GROUP, TARGET_LABELS, pick
 from packlens.sources import filesystem
+from packlens.sources.file_headers import WatchedStream, as_path, describe_files
 
 # RFC 4180: a quote is doubled, and padding is part of the value.
 _DIALECT = {
@@ -20,6 +26,10 @@ _DIALECT = {
 _NEVER_A_VALUE = "\0null\0"
 # A file whose values may hold line breaks is fastest to read in one task, so written files are kept short.
 _ROWS_PER_FILE = 1_000_000
+# Files are grouped by this many bytes of their header. Spark then checks the whole of it.
+_HEADER_BYTES = 1 << 16
+# The endings of compressed files, with Arrow's codec where it can read Hadoop's form of it.
+_CODECS = {"gz": "gzip", "gzip": "gzip", "bz2": "bz2", "zst": "zstd", "deflate": None, "lz4": None, "snappy": None}
 
 
 def _with_plain_names(rows: DataFrame) -> DataFrame:
@@ -27,13 +37,36 @@ def _with_plain_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*("_".join(name.lower().split()) for name in rows.columns))
 
 
+def _header(stream: WatchedStream) -> dict:
+    """A checksum of a file's first line that is not empty; null if it has none."""
+    if (ending := stream.name.rpartition(".")[2]) in _CODECS:
+        if not _CODECS[ending]:
+            return {"header": ending}
+        stream = pa.CompressedInputStream(stream, _CODECS[ending])
+    line = re.search(rb"[^\r\n]+", stream.read(_HEADER_BYTES))
+    return {"header": line and hashlib.sha256(line[0]).hexdigest()}
+
+
 def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read CSV files with a header, all columns as text and empty values as null.
+    """Read CSV files with a header as one table, all columns as text and empty values as null.
 
-    All files must list the same columns in the same order; one that does not is an error. Spark reads a file whose
-    values may hold line breaks in one task. If none does, ``multiline=False`` lets it split a huge file.
+    Files with the same header share a scan. Their columns match by name, in any case and position, and those that a
+    file lacks are null. Spark reads a file whose values may hold line breaks in one task. If none does,
+    ``multiline=False`` lets it split a huge file.
     """
-    return _with_plain_names(spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path))
+    reader, groups = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False), defaultdict(list)
+    for uri, about in describe_files(spark, spark.read.text(path).inputFiles(), _header, "header string"):
+        if about["header"]:
+            groups[about["header"]].append(as_path(uri))
+    if len(groups) <= 1:
+        return _with_plain_names(reader.csv(path))
+    scans = (reader.csv(paths, _columns_of(spark, paths[0])) for paths in sorted(map(sorted, groups.values())))
+    return union_all(*map(_with_plain_names, scans))
+
+
+def _columns_of(spark: SparkSession, file: str) -> StructType:
+    """The multi-line reader cannot find the header itself if the file's name holds a bracket."""
+    return spark.read.options(**_DIALECT).csv(file).schema
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -58,11 +91,9 @@ def read_sheet(spark: SparkSession, location: str, schema: StructType, required:
         if not names:
             raise FileNotFoundError(f"No CSV file in {location}")
         path = filesystem.join(location, filesystem.escape_glob(names[0]))
-    # The multi-line reader cannot find the header itself if the file's name holds a bracket.
-    header = spark.read.options(**_DIALECT).csv(path).schema
     # A multi-line file is a single split, in which the generated ids are the row positions.
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_NEVER_A_VALUE)
-    sheet = _with_plain_names(reader.csv(path, header))
+    sheet = _with_plain_names(reader.csv(path, _columns_of(spark, path)))
     _require(sheet, path, required)
     if "map_row" not in sheet.columns:
         sheet = sheet.withColumn("map_row", F.monotonically_increasing_id())

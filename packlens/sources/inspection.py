@@ -1,108 +1,121 @@
-"""Checks delivered Parquet files on the executors: first their footers, then, if asked, their data pages."""
+"""Judges delivered Parquet files by their footers, and says how Spark has to read each."""
 
 import hashlib
-import io
-import math
-from collections.abc import Callable, Sequence
-from typing import TypeVar
-from urllib.parse import quote
+import json
+import sys
+from collections.abc import Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
-from packlens.functions.arrow import per_document
-from packlens.operators.rows import unnest
 from packlens.schemas import COLUMN_ALIASES
-from packlens.sources.scratch import materialize
-from packlens.sources.task_files import open_location
-
-Result = TypeVar("Result")
+from packlens.sources.file_headers import WatchedStream, describe_files
 
 OK, MISSING_COLUMNS, UNREADABLE = "ok", "missing_columns", "unreadable"
-_FOOTERS_PER_TASK = 200
-_DECODED_BYTES_PER_TASK = 256 * 1024**2
-_FOOTER = "struct<status:string, missing_columns:string, rows:long, layout:string, row_groups:array<int>, bytes:long>"
-
-
-class StorageError(RuntimeError):
-    """The storage did not deliver a file's bytes, which says nothing about the file."""
-
-
-class _WatchedStream(io.RawIOBase):
-    """Tells failures of the storage from damaged content, both of which Arrow reports as an ``OSError``."""
-
-    def __init__(self, stream: pa.NativeFile):
-        self._stream = stream
-
-    def readable(self) -> bool:
-        return True
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        return self._stream.seek(offset, whence)
-
-    def read(self, size: int = -1) -> bytes:
-        try:
-            return self._stream.read(size if size >= 0 else None)
-        except OSError as failure:
-            raise StorageError(str(failure)) from failure
-
-
-def _unless_damaged(uri: str, read: Callable[[pq.ParquetFile], Result]) -> Result | None:
-    """What ``read`` finds in a file, or None if that is damaged. A storage failure fails the task, to be retried."""
-    source, path = open_location(quote(uri, safe="%/:@"))
-    with source.open_input_file(path) as stream:
-        try:
-            return read(pq.ParquetFile(_WatchedStream(stream), page_checksum_verification=True))
-        except (pa.ArrowInvalid, OSError):
-            return None
-
-
-def _footer(uri: str, required: Sequence[str]) -> dict:
-    def describe(parquet: pq.ParquetFile) -> dict:
-        columns = {field.name.lower(): str(field.type) for field in parquet.schema_arrow}
-        if absent := sorted(name for name in required if not columns.keys() & {name, COLUMN_ALIASES.get(name)}):
-            return {"status": MISSING_COLUMNS, "missing_columns": ",".join(absent)}
-        stored_as = sorted((column.path.lower(), column.physical_type) for column in parquet.schema)
-        groups = range(parquet.num_row_groups)
-        return {
-            "status": OK,
-            "rows": parquet.metadata.num_rows,
-            "layout": hashlib.sha256(str([sorted(columns.items()), stored_as]).encode()).hexdigest(),
-            "row_groups": list(groups),
-            "bytes": sum(parquet.metadata.row_group(group).total_byte_size for group in groups),
-        }
-
-    return _unless_damaged(uri, describe) or {"status": UNREADABLE}
-
-
-def _decodes(uri: str, row_group: int, wanted: Sequence[str]) -> bool:
-    def decode(parquet: pq.ParquetFile) -> bool:
-        columns = [name for name in parquet.schema_arrow.names if name.lower() in wanted]
-        batches = parquet.iter_batches(row_groups=[row_group], columns=columns, use_threads=False)
-        return sum(map(len, batches)) == parquet.metadata.row_group(row_group).num_rows
-
-    return bool(_unless_damaged(uri, decode))
-
-
-def inspect_footers(spark: SparkSession, uris: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
-    """Each file's ``status`` and ``rows``. Files with equal column names and types have the same ``layout``."""
-    files = spark.createDataFrame(pa.table({"uri": uris})).repartition(math.ceil(len(uris) / _FOOTERS_PER_TASK))
-    return materialize(unnest(files, ["uri"], F.array(per_document(_footer, _FOOTER, "uri", required=required))))
-
-
-def inspect_pages(footers: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Also mark as unreadable the files in which one of these columns cannot be decoded.
-
-    Row groups are dealt out to tasks by their bytes, so even a single huge file is checked in parallel.
+VERDICT_FIELDS = "status string, missing_columns string, reason string, rows long, layout string"
+_BUFFER_BYTES = 1 << 20
+# The types in which Spark reads Parquet's physical types, its simple logical types, and its integers by sign and width.
+_PHYSICAL_TYPES = {
+    "BOOLEAN": "boolean",
+    "INT32": "int",
+    "INT64": "bigint",
+    "INT96": "timestamp",
+    "FLOAT": "float",
+    "DOUBLE": "double",
+    "BYTE_ARRAY": "binary",
+    "FIXED_LEN_BYTE_ARRAY": "binary",
+}
+_LOGICAL_TYPES = {"String": "string", "Enum": "string", "JSON": "string", "Date": "date"}
+_INTEGER_TYPES = {
+    True: {8: "tinyint", 16: "smallint", 32: "int", 64: "bigint"},
+    False: {8: "smallint", 16: "int", 32: "bigint", 64: "decimal(20,0)"},
+}
+
+
+class Verdict(NamedTuple):
+    """What is known about a file. One scan can read all files of a ``layout``; one without any cannot be read."""
+
+    uri: str
+    status: str
+    missing_columns: str | None = None
+    reason: str | None = None
+    rows: int | None = None
+    layout: str | None = None
+
+    def rejected(self, reason: str) -> "Verdict":
+        return Verdict(self.uri, UNREADABLE, reason=reason)
+
+
+def _spark_type(column: pq.ColumnSchema) -> str | None:
+    match json.loads(column.logical_type.to_json()):
+        case {"Type": "None"}:
+            return _PHYSICAL_TYPES[column.physical_type]
+        case {"Type": "Int", "isSigned": is_signed, "bitWidth": bits}:
+            return _INTEGER_TYPES[is_signed][bits]
+        case {"Type": "Decimal", "precision": precision, "scale": scale} if precision <= 38:
+            return f"decimal({precision},{scale})"
+        case {"Type": "Timestamp", "timeUnit": "nanoseconds"}:
+            return "bigint"
+        case {"Type": "Timestamp", "isAdjustedToUTC": is_instant}:
+            return "timestamp" if is_instant else "timestamp_ntz"
+        case other:
+            return _LOGICAL_TYPES.get(other["Type"])
+
+
+def _is_all_null(parquet: pq.ParquetFile, name: str) -> bool:
+    """This stops at the first value, and a column without any takes hardly any bytes."""
+    batches = parquet.iter_batches(columns=[name], use_threads=False)
+    return all(batch.column(0).null_count == len(batch) for batch in batches)
+
+
+def _declared_layout(parquet: pq.ParquetFile, declared: Mapping[str, str]) -> str:
+    """The declared columns as this file stores them, in DDL. One of another type that holds only nulls is left out."""
+    flat = {column.path: column for column in parquet.schema if not column.max_repetition_level}
+    types = {}
+    for name in parquet.schema_arrow.names:
+        stored_as = _spark_type(flat[name]) if name in flat else None
+        if name.lower() not in declared or stored_as != declared[name.lower()] and _is_all_null(parquet, name):
+            continue
+        if stored_as is None:
+            raise ValueError(f"Column {name} has the type {parquet.schema_arrow.field(name).type}")
+        types[name.lower()] = stored_as
+    if len([name for name in parquet.schema_arrow.names if name.lower() in types]) > len(types):
+        raise ValueError("Two columns have the same name")
+    return ", ".join(f"`{name}` {types[name]}" for name in sorted(types))
+
+
+def _whole_layout(parquet: pq.ParquetFile) -> str:
+    columns = sorted((field.name.lower(), str(field.type)) for field in parquet.schema_arrow)
+    stored_as = sorted((column.path.lower(), column.physical_type) for column in parquet.schema)
+    return hashlib.sha256(str([columns, stored_as]).encode()).hexdigest()
+
+
+def _footer(stream: WatchedStream, declared: Mapping[str, str] | None, required: Sequence[str]) -> dict:
+    try:
+        parquet = pq.ParquetFile(stream, buffer_size=_BUFFER_BYTES)
+        layout = _whole_layout(parquet) if declared is None else _declared_layout(parquet, declared)
+    except (ValueError, NotImplementedError, OSError) as damage:
+        return {"status": UNREADABLE, "reason": str(damage).strip()}
+    names = {name.lower() for name in parquet.schema_arrow.names}
+    found = {"status": OK, "rows": parquet.metadata.num_rows, "layout": layout}
+    if absent := ",".join(sorted(name for name in required if not names & {name, COLUMN_ALIASES.get(name)})):
+        return {**found, "status": MISSING_COLUMNS, "missing_columns": absent, "reason": f"It lacks {absent}"}
+    return found
+
+
+def inspect_footers(
+    spark: SparkSession, uris: Sequence[str], schema: StructType | None = None, required: Sequence[str] = ()
+) -> list[Verdict]:
+    """A verdict on each file, which is as much as Spark's own index of the files keeps on the driver.
+
+    With a schema, the ``layout`` is the schema to read the file with, and undeclared columns do not matter. Without
+    one, it is a checksum of all names and types.
     """
-    size, groups = footers.agg(F.sum("bytes"), F.sum(F.array_size("row_groups"))).first()
-    if not groups:
-        return footers
-    tasks = max(math.ceil(size / _DECODED_BYTES_PER_TASK), footers.sparkSession.sparkContext.defaultParallelism)
-    parts = footers.select("uri", F.explode("row_groups").alias("row_group")).repartition(min(tasks, groups))
-    decoded = parts.withColumn("is_intact", per_document(_decodes, "boolean", "uri", "row_group", wanted=columns))
-    verdicts = footers.join(decoded.groupBy("uri").agg(F.every("is_intact").alias("is_intact")), "uri", "left")
-    status = F.when(~F.col("is_intact"), UNREADABLE).otherwise(F.col("status"))
-    return materialize(verdicts.withColumn("status", status))
+    declared = None if schema is None else {field.name: field.dataType.simpleString() for field in schema}
+    footers = describe_files(spark, uris, partial(_footer, declared=declared, required=required), VERDICT_FIELDS)
+    verdicts = (Verdict(uri, **footer) for uri, footer in footers)
+    return [verdict._replace(layout=verdict.layout and sys.intern(verdict.layout)) for verdict in verdicts]

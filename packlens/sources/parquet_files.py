@@ -1,10 +1,7 @@
-"""Folders of delivered Parquet files, whose columns drift and some of which are broken."""
+"""Folders of delivered Parquet files, whose columns drift from file to file."""
 
-import logging
 import re
 from collections import defaultdict
-from collections.abc import Sequence
-from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +13,8 @@ from packlens.operators.rows import conform_columns, union_all
 from packlens.schemas import BOM_LINES, COLUMN_ALIASES, LINE_ORDER
 from packlens.session import ROWS_PER_SALT
 from packlens.sources import filesystem
-from packlens.sources.inspection import OK, inspect_footers, inspect_pages
-
-log = logging.getLogger(__name__)
+from packlens.sources.file_headers import as_path
+from packlens.sources.inspection import OK, inspect_footers
 
 FILE_OPTIONS = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": "true"}
 # Names that any file system takes for a folder and that Spark does not mistake for one of its own.
@@ -31,7 +27,7 @@ def stored_schema(schema: StructType) -> StructType:
     return StructType([*schema, *aliases])
 
 
-def _name_below(spark: SparkSession, root: str, uri: str) -> Column:
+def name_below(spark: SparkSession, root: str, uri: str) -> Column:
     """The path of the file in the column ``uri`` from the folder ``root`` on; its name if it is ``root`` itself."""
     depth = len(re.findall("[^/]+", filesystem.qualify(spark, root)))
     return percent_decode(F.regexp_replace(uri, rf"\A(?:[^/]+/+){{1,{depth}}}", ""))
@@ -43,7 +39,7 @@ def as_declared(scan: DataFrame, root: str, schema: StructType, keep_extra: bool
     A row that does not say where it comes from gets its file's path below ``root`` and its position there.
     """
     origin = {
-        "src_file": _name_below(scan.sparkSession, root, "_metadata.file_path"),
+        "src_file": name_below(scan.sparkSession, root, "_metadata.file_path"),
         "src_path": percent_decode("_metadata.file_path"),
         "src_row": F.col("_metadata.row_index"),
     }
@@ -58,24 +54,15 @@ def _list_files(spark: SparkSession, path: str, may_be_empty: bool = False) -> l
     return uris
 
 
-def _scan_by_layout(verdicts: DataFrame) -> list[DataFrame]:
-    """One scan for each layout among the sound files, so that a column may have another type in some of them."""
-    layouts = defaultdict(list)
-    for file in verdicts.where(F.col("status") == OK).select("layout", "uri").toLocalIterator():
-        layouts[file.layout].append(filesystem.escape_glob(unquote(file.uri)))
-    return [verdicts.sparkSession.read.parquet(*layouts[layout]) for layout in sorted(layouts)]
-
-
 def _scan_all(spark: SparkSession, path: str, uris: list[str]) -> list[DataFrame]:
-    """Scans that cover every one of the files. A damaged file is an error, here or when its pages are read."""
-    if len(uris) > 1:
-        footers = inspect_footers(spark, uris)
-        damaged = F.min(F.when(F.col("status") != OK, F.col("uri")))
-        damaged, is_mixed = footers.agg(damaged, F.min("layout") != F.max("layout")).first()
-        if damaged:
-            raise ValueError(f"{unquote(damaged)} is not a readable Parquet file")
-        if is_mixed:
-            return _scan_by_layout(footers)
+    """One scan for each layout among the files. A damaged file is an error, here or when its pages are read."""
+    layouts = defaultdict(list)
+    for file in inspect_footers(spark, uris) if len(uris) > 1 else ():
+        if file.status != OK:
+            raise ValueError(f"{unquote(file.uri)} is not a readable Parquet file")
+        layouts[file.layout].append(as_path(file.uri))
+    if len(layouts) > 1:
+        return [spark.read.parquet(*layouts[layout]) for layout in sorted(layouts)]
     return [spark.read.options(**FILE_OPTIONS).parquet(path)]
 
 
@@ -100,34 +87,6 @@ def read_all_columns(spark: SparkSession, path: str) -> DataFrame:
     return union_all(*map(conformed, _scan_all(spark, path, _list_files(spark, path))))
 
 
-class CheckedFiles(NamedTuple):
-    """The rows of the valid files, or None if no file is valid, and a report with one row per file."""
-
-    rows: DataFrame | None
-    report: DataFrame
-
-    def required_rows(self) -> DataFrame:
-        """The rows, for a job that cannot go on without a valid file."""
-        if self.rows is None:
-            raise FileNotFoundError("None of the Parquet files is valid; the log says why")
-        return self.rows
-
-
-def read_valid_files(spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = ()) -> CheckedFiles:
-    """Like ``read_deliveries``, but skip and report files that lack a required column or are unreadable.
-
-    A file is unreadable if its footer or any page of a declared column is damaged.
-    """
-    verdicts = inspect_pages(inspect_footers(spark, _list_files(spark, path), required), stored_schema(schema).names)
-    is_sound = F.col("status") == OK
-    for file in verdicts.where(~is_sound).toLocalIterator():
-        log.warning("Skipping %s: %s %s", file.uri, file.status, file.missing_columns or "")
-    groups = [as_declared(scan, path, schema) for scan in _scan_by_layout(verdicts)]
-    name, loaded = _name_below(spark, path, "uri"), F.when(is_sound, F.col("rows")).otherwise(0)
-    report = verdicts.select(name.alias("file_name"), "uri", "status", "missing_columns", loaded.alias("rows_loaded"))
-    return CheckedFiles(union_all(*groups) if groups else None, report)
-
-
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a table with the schema that its files have."""
     return spark.read.parquet(path)
@@ -151,14 +110,19 @@ def group_by_source(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_run", run).hint("rebalance", "src_file", "_run").drop("_run")
 
 
+def source_folder(source: str) -> Column:
+    """The name under which ``write_per_source`` files the rows of a delivered file."""
+    stand_in = F.concat_ws("-", F.regexp_replace(F.substring(source, 1, 100), r"[^\w .-]", "_"), F.md5(source))
+    return F.when(F.col(source).rlike(_PLAIN_NAME), F.col(source)).otherwise(stand_in)
+
+
 def write_per_source(rows: DataFrame, path: str, source: str = "src_file") -> DataFrame:
     """Like ``write_parquet``, with one ``source=<name>`` folder per delivered file.
 
     Rows that a shuffle has mixed should pass through ``group_by_source`` first, or every task writes a small
     file into every folder.
     """
-    stand_in = F.concat_ws("-", F.regexp_replace(F.substring(source, 1, 100), r"[^\w .-]", "_"), F.md5(source))
-    name = F.when(F.col(source).rlike(_PLAIN_NAME), F.col(source)).otherwise(stand_in)
+    name = source_folder(source)
     with filesystem.replacing(rows.sparkSession, path):
         rows.withColumn("source", name).write.partitionBy("source").parquet(path, compression="snappy")
     return read_output(rows.sparkSession, path, rows.schema)

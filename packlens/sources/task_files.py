@@ -5,6 +5,13 @@ import uuid
 
 from pyarrow import fs
 
+# The schemes of Hadoop for which Arrow has a file system.
+_SCHEMES = ("file", "hdfs", "s3", "s3a", "s3n", "gs", "abfs", "abfss")
+
+
+def can_open(uri: str) -> bool:
+    return uri.partition(":")[0] in _SCHEMES
+
 
 def open_location(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a URI as Hadoop spells it."""

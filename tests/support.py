@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -55,6 +56,15 @@ def files_below(folder: Path) -> dict[str, bytes]:
     return {path.relative_to(folder).as_posix(): path.read_bytes() for path in paths}
 
 
+def damage_page(path: Path, column: str) -> None:
+    """Overwrite, on purpose, the start of a column's last chunk in a Parquet file. Its footer stays sound."""
+    footer = pq.read_metadata(path)
+    chunk = footer.row_group(footer.num_row_groups - 1).column(footer.schema.names.index(column))
+    with open(path, "r+b") as file:
+        file.seek(chunk.dictionary_page_offset or chunk.data_page_offset)
+        file.write(b"\xff" * 16)
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """A data folder with the given rows, in which all other tables are empty."""
     for name in TABLES:
@@ -101,6 +111,11 @@ def executed_plans(spark: SparkSession):
     plans += [executions.apply(index).physicalPlanDescription() for index in range(executions.size())]
 
 
+def scans_of(plans: Iterable[str], column: str) -> int:
+    """How many of the executed plans read a column from Parquet files."""
+    return sum(bool(re.search(rf"ReadSchema: \S*\b{column}:", plan)) for plan in plans)
+
+
 class Collected(NamedTuple):
     """All that the tests need to know about a query's result."""
 

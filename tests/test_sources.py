@@ -1,5 +1,6 @@
 """Readers and writers: exact round trips, and what they do with drifting, broken and earlier files."""
 
+import gzip
 import io
 from datetime import datetime
 from itertools import product
@@ -11,19 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from packlens.schemas import BOM_LINES, COMPONENT, LINE_ORDER, SUBCATEGORY, UNIT_CODE, pick
-from packlens.sources import inspection
+from packlens.sources import file_headers, inspection
+from packlens.sources.checked_files import read_valid_files
 from packlens.sources.csv_files import read_csv, read_mapping_sheet, write_csv
 from packlens.sources.documents import read_documents, write_documents
-from packlens.sources.parquet_files import (
-    read_all_columns,
-    read_deliveries,
-    read_valid_files,
-    write_parquet,
-    write_per_source,
-)
+from packlens.sources.parquet_files import read_all_columns, read_deliveries, write_parquet, write_per_source
 from packlens.sources.scratch import materialize, scratch_folder
 from packlens.sources.versions import VersionedDataset
-from tests.support import assert_same_rows, files_below, frame, settings
+from tests.support import assert_same_rows, files_below, frame, plan_of, settings
 
 AWKWARD_TEXTS = [" a ", "NA", "nan", 'say "x", y', '"', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "#", "é💊", "\t"]
 
@@ -44,11 +40,17 @@ def test_unquoted_inch_marks_cost_no_rows(spark, tmp_path, multiline):
 
 
 @pytest.mark.parametrize("multiline", [True, False])
-def test_csv_files_whose_columns_differ_are_refused_rather_than_mixed_up(spark, tmp_path, multiline):
-    (tmp_path / "a.csv").write_text("group,category\nFilm,PKG\n")
-    (tmp_path / "b.csv").write_text("category,group\nCHM,Oil\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path), multiline).select("category").collect()
+def test_csv_files_whose_columns_differ_are_matched_by_name_rather_than_mixed_up(spark, tmp_path, multiline):
+    for number in range(9):
+        (tmp_path / f"a{number}.csv").write_text("group,category\nFilm,PKG\n")
+    (tmp_path / "b [new] 100%.csv").write_text("\ufeff Category ,GROUP\r\nCHM,Oil\r\n")
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b'note,group\n"a, b",Wax\n'))
+    (tmp_path / "header only.csv").write_text("category")
+    (tmp_path / "empty.csv").touch()
+    rows = read_csv(spark, str(tmp_path), multiline)
+    expected = [("Film", "PKG", None)] * 9 + [("Oil", "CHM", None), ("Wax", None, "a, b")]
+    assert_same_rows(rows.select("group", "category", "note"), expected)
+    assert plan_of(rows).count("FileScan") == 4
 
 
 def test_the_first_sheet_by_name_is_read_in_row_order(spark, tmp_path):
@@ -87,7 +89,7 @@ def test_broken_files_are_reported_and_left_alone(spark, tmp_path):
     rows, report = read_valid_files(spark, str(tmp_path), pick(BOM_LINES, COMPONENT), [COMPONENT])
     assert_same_rows(rows, [("7",), (None,), (None,)])
     assert_same_rows(
-        report.drop("uri"),
+        report.drop("uri", "reason"),
         [
             ("numbers [1] 100%.parquet", "ok", None, 1),
             ("nulls é.parquet", "ok", None, 2),
@@ -119,9 +121,9 @@ def test_a_storage_failure_is_not_mistaken_for_a_damaged_file(monkeypatch):
             raise OSError("timed out on purpose")
 
     storage = SimpleNamespace(open_input_file=lambda path: TimingOut(bytes(100)))
-    monkeypatch.setattr(inspection, "open_location", lambda uri: (storage, uri))
-    with pytest.raises(inspection.StorageError, match="timed out"):
-        inspection._footer("made-up.parquet", [])
+    monkeypatch.setattr(file_headers, "open_location", lambda uri: (storage, uri))
+    with pytest.raises(file_headers.StorageError, match="timed out"):
+        file_headers._look_into("made-up.parquet", lambda stream: inspection._footer(stream, None, []))
 
 
 def test_a_column_may_have_another_type_in_each_file_and_files_may_share_a_name(spark, tmp_path):
