@@ -30,7 +30,7 @@ from packlens.sources.documents import file_name, write_documents
 from packlens.sources.filesystem import join
 from packlens.sources.parquet_files import write_parquet
 from packlens.sources.scratch import materialize
-from packlens.sources.versions import VersionedDataset
+from packlens.sources.section_store import SectionStore
 
 log = logging.getLogger(__name__)
 
@@ -98,12 +98,18 @@ def retime_sections(spark: SparkSession, sections: str, subtitles: Source, outpu
 
 
 def upsert_sections(spark: SparkSession, leaflets: Source, store: str) -> DataFrame:
-    """Merge the sections of leaflet revisions into a JSON store, as its next version, and return that."""
-    dataset = VersionedDataset(spark, store)
-    stored = section_files.read_section_store(spark, dataset.path()) if dataset.exists() else None
-    merged = merge_sections(stored, load_table(spark, leaflets, "leaflets"))
-    section_files.write_section_store(merged, dataset.next_path())
-    return section_files.read_section_store(spark, dataset.path())
+    """Merge the sections of leaflet revisions into a JSON store, as its next version, and return that.
+
+    Only the partitions that hold these leaflets are read and written.
+    """
+    revisions, sections = load_table(spark, leaflets, "leaflets"), SectionStore(spark, store)
+    sections.update(revisions, lambda stored: merge_sections(stored, revisions))
+    return sections.read()
+
+
+def fetch_sections(spark: SparkSession, store: str, leaflet_code: str) -> DataFrame:
+    """A leaflet's merged sections in the latest version of a store; none if it has no such leaflet."""
+    return SectionStore(spark, store).read_leaflet(leaflet_code)
 
 
 def write_read_along_pages(

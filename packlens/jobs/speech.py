@@ -12,7 +12,7 @@ from packlens.operators.synthesis import (
     current_recordings,
     job_outcomes,
     list_members,
-    member_manifest,
+    manifest_columns,
     sentence_subtitles,
     synthesis_requests,
     unusable_polls,
@@ -52,8 +52,7 @@ def unpack_archives(spark: SparkSession, archives: Source, output: str) -> DataF
     """Store each member of a table of archives as ``<job_id>/<member>``, and return a manifest of them."""
     members = list_members(load_table(spark, archives, "synthesis_archives"))
     with replacing(spark, output):
-        add_members(members, output)
-    manifest = materialize(member_manifest(members))
+        manifest = add_members(members, output, manifest_columns())
     if unreadable := manifest.where(~F.col("readable")).count():
         log.warning("%d archives are unreadable and were skipped", unreadable)
     return manifest

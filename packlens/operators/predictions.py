@@ -20,17 +20,19 @@ from packlens.operators.skew import lookup_join
 from packlens.schemas import CATEGORY, COMPONENT, LABEL_COLUMNS, LEVELS, LINE_ORDER, SUBCATEGORY
 
 
-def best_predictions(predictions: DataFrame) -> DataFrame:
+def best_predictions(predictions: DataFrame, are_counted: bool = False) -> DataFrame:
     """Each component's most confident prediction, where it came from, and how many it has.
 
-    Category confidence decides first, then subcategory confidence, then file order. Works on streams too.
+    Category confidence decides first, then subcategory confidence, then file order. Works on streams too, and
+    with ``are_counted`` on several of its own results.
     """
     usable = predictions.where(F.isnotnull(COMPONENT) & (F.isnotnull(CATEGORY.label) | F.isnotnull(SUBCATEGORY.label)))
     cleaned = usable.withColumns({level.confidence: clean_confidence(level.confidence) for level in LEVELS})
     highest_first = [rank for level in LEVELS for rank in (F.isnull(level.confidence), F.negative(level.confidence))]
     ranked = cleaned.withColumn("_rank", F.struct(*highest_first))
     columns = [*LABEL_COLUMNS, *LINE_ORDER]
-    return first_per_key(ranked, [COMPONENT], ["_rank", *LINE_ORDER], columns, predictions=F.count("*"))
+    total = F.sum("predictions") if are_counted else F.count("*")
+    return first_per_key(ranked, [COMPONENT], ["_rank", *LINE_ORDER], columns, predictions=total)
 
 
 def attach_labels(line_keys: DataFrame, labels: DataFrame, is_small: bool) -> DataFrame:

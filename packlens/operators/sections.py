@@ -48,9 +48,15 @@ def tag_by_keyword(section_rows: DataFrame, keywords: Mapping[str, Sequence[str]
 
 
 def newest_sections(leaflets: DataFrame) -> DataFrame:
-    """Each leaflet's newest text per title, and how many ``versions`` have that title. Works on streams too."""
-    versions = list_sections(leaflets, ("leaflet_code", *REVISION_ORDER), with_content=False)
-    return last_per_key(versions, SECTION_KEY, REVISION_ORDER, [*REVISION_ORDER, "section_text"], versions=F.count("*"))
+    """Each leaflet's newest text per title, and how many ``versions`` have that title."""
+    listed = list_sections(leaflets, ("leaflet_code", *REVISION_ORDER), with_content=False)
+    return newest_of(listed.withColumn("versions", F.lit(1)))
+
+
+def newest_of(candidates: DataFrame) -> DataFrame:
+    """Merge several results of ``newest_sections``. Works on streams too."""
+    columns = [*REVISION_ORDER, "section_text"]
+    return last_per_key(candidates, SECTION_KEY, REVISION_ORDER, columns, versions=F.sum("versions"))
 
 
 def merge_sections(stored: DataFrame | None, leaflets: DataFrame) -> DataFrame:

@@ -76,16 +76,20 @@ def job_outcomes(responses: DataFrame) -> DataFrame:
     return latest.withColumnRenamed("polled_at", "last_polled_at")
 
 
-def first_endings(responses: DataFrame) -> DataFrame:
-    """When and how each job that has ended first did so. Works on streams too, whatever the order of arrival."""
+def poll_summaries(responses: DataFrame) -> DataFrame:
+    """When each job was first polled, and as ``ending`` the first poll, if any, that found it ended."""
     has_ended = F.col("outcome") != "running"
     ending = F.min(F.when(has_ended, F.struct(*_POLL_ORDER, "doc_id", "outcome", "result_url")))
+    by_job = _polls(responses).where(F.isnotnull("job_id")).groupBy("job_id")
+    return by_job.agg(ending.alias("ending"), F.min("polled_at").alias("first_polled_at"))
+
+
+def first_endings(summaries: DataFrame) -> DataFrame:
+    """When and how each job that has ended first did so, from ``poll_summaries`` in any order. Works on streams too."""
     ended_at = F.col("ending.polled_at").alias("ended_at")
     return (
-        _polls(responses)
-        .where(F.isnotnull("job_id"))
-        .groupBy("job_id")
-        .agg(ending.alias("ending"), F.min("polled_at").alias("first_polled_at"))
+        summaries.groupBy("job_id")
+        .agg(F.min("ending").alias("ending"), F.min("first_polled_at").alias("first_polled_at"))
         .where(F.isnotnull("ending"))
         .select("job_id", "ending.doc_id", "ending.outcome", "ending.result_url", "first_polled_at", ended_at)
     )
@@ -98,12 +102,15 @@ def list_members(archives: DataFrame) -> DataFrame:
     return members.where(F.isnotnull("member_name") | ~F.col("readable"))
 
 
-def member_manifest(members: DataFrame) -> DataFrame:
-    """Describe archive members by size and checksum."""
+def manifest_columns() -> list[Column | str]:
+    """What describes an archive member: among other things its size and checksum."""
     size, checksum = F.length("content").cast("long"), F.sha2("content", 256)
-    return members.select(
-        "job_id", "member_name", "doc_id", "readable", size.alias("size_bytes"), checksum.alias("sha256")
-    )
+    return ["job_id", "member_name", "doc_id", "readable", size.alias("size_bytes"), checksum.alias("sha256")]
+
+
+def member_manifest(members: DataFrame) -> DataFrame:
+    """Describe archive members without unpacking them."""
+    return members.select(*manifest_columns())
 
 
 def with_recording(archives: DataFrame, audio_member: str = AUDIO_MEMBER) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from packlens.functions.arrays import bind
 from packlens.functions.text import concat_text, find_all, percent_decode, replace_each
 from packlens.sources import filesystem
+from packlens.sources.scratch import materialize
 from packlens.sources.task_files import open_location, write_whole
 
 # File systems allow 255 bytes per name; the rest is left for a suffix.
@@ -22,6 +23,7 @@ _NAME_FILE = "+name"
 _SPLITS_PER_TASK = 16
 # Writing a small file to a remote store is mostly waiting.
 _REMOTE_WRITERS_PER_TASK = 16
+_FILES = "_files"
 
 
 def _as_text(name: Column | str) -> Column:
@@ -85,8 +87,10 @@ def read_documents(spark: SparkSession, location: str, suffix: str, column: str)
     return files.withColumn(column, F.make_valid_utf8(F.col(column).cast("string")))
 
 
-def _write_files(rows: DataFrame, folder: str, keys: Sequence[str], suffix: str, content: Column) -> int:
-    """Write each row's text or bytes to ``<key>/.../<key><suffix>`` below a folder, and return the number of rows.
+def _writing_files(
+    rows: DataFrame, folder: str, keys: Sequence[str], suffix: str, content: Column, keep: Sequence[Column | str]
+) -> DataFrame:
+    """The kept columns of the rows. Computing them writes each row's content, if any, to ``<key>/.../<key><suffix>``.
 
     The executors write the files themselves: ``partitionBy`` could not name them, and would commit a folder
     per document one at a time. Writing a file again gives the same file, so retried tasks do no harm.
@@ -102,7 +106,8 @@ def _write_files(rows: DataFrame, folder: str, keys: Sequence[str], suffix: str,
 
         with ThreadPoolExecutor(1 if target.type_name == "local" else _REMOTE_WRITERS_PER_TASK) as writers:
             for batch in batches:
-                yield pa.record_batch({"rows": [len(list(writers.map(write_row, batch["files"])))]})
+                list(writers.map(write_row, batch[_FILES].drop_null()))
+                yield batch.drop_columns(_FILES)
 
     def file(depth: int, ending: str, value: Column) -> Column:
         path = concat_text(F.concat_ws("/", *map(safe_name, keys[:depth])), ending)
@@ -112,19 +117,21 @@ def _write_files(rows: DataFrame, folder: str, keys: Sequence[str], suffix: str,
         F.when(_is_too_long(_escaped(name)), file(depth, _NAME_FILE, name))
         for depth, name in enumerate(map(_as_text, keys), 1)
     )
-    files = rows.select(F.array_compact(F.array(*name_files, file(len(keys), suffix, content))).alias("files"))
-    return files.mapInArrow(write, "rows long").agg(F.sum("rows")).first()[0] or 0
+    files = F.array_compact(F.array(*name_files, file(len(keys), suffix, F.col(_FILES))))
+    listed = rows.withColumn(_FILES, content).select(*keep, F.when(F.isnotnull(_FILES), files).alias(_FILES))
+    return listed.mapInArrow(write, listed.drop(_FILES).schema)
 
 
 def write_documents(rows: DataFrame, folder: str, suffix: str, content: Column, key: str = "doc_id") -> int:
     """Write one ``<key><suffix>`` file per row in place of any earlier output, and return their number."""
     with filesystem.replacing(rows.sparkSession, folder):
-        return _write_files(rows, folder, [key], suffix, content)
+        return _writing_files(rows, folder, [key], suffix, content, [key]).count()
 
 
-def add_members(members: DataFrame, folder: str) -> int:
-    """Add the members of readable archives to a folder as ``<job_id>/<member_name>``, and return their number.
+def add_members(members: DataFrame, folder: str, keep: Sequence[Column | str] = ("job_id",)) -> DataFrame:
+    """Add the members of readable archives to a folder as ``<job_id>/<member_name>``, and return the kept columns.
 
-    A member's whole path becomes one file name, so no archive can write outside its folder or clash with itself.
+    Both come from one pass, so no archive is read or inflated twice. A member's whole path becomes one file name,
+    so no archive can write outside its folder or clash with itself.
     """
-    return _write_files(members.where("readable"), folder, ["job_id", "member_name"], "", F.col("content"))
+    return materialize(_writing_files(members, folder, ["job_id", "member_name"], "", F.col("content"), keep))

@@ -1,25 +1,13 @@
 """Leaflet sections as JSON objects that are keyed by title."""
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packlens.functions.arrow import per_document
 from packlens.functions.html_structure import stored_sections
 from packlens.functions.json_text import keyed_by, to_json
 from packlens.functions.text import concat_text
-from packlens.operators.rows import unnest
-from packlens.sources import filesystem
 from packlens.sources.documents import read_documents, write_documents
 
-_STORED_FIELDS = ("section_no", "title", "revision", "doc_id", "section_text", "content", "first_seen")
-_STORED_SECTIONS = """array<struct<
-    leaflet_code:string, section_no:int, title:string, revision:int, doc_id:bigint, section_text:string,
-    content:string, first_seen:struct<revision:int, doc_id:bigint, section_no:int>>>"""
-# A leaflet gathers titles over all its revisions, so its record in the store continues on further pages.
-_SECTIONS_PER_PAGE = 500
-
 
 def write_sections(documents: DataFrame, folder: str) -> int:
     """Write a ``{title: markup}`` file per document."""
@@ -41,25 +29,3 @@ def read_sections(spark: SparkSession, folder: str) -> DataFrame:
     damaged = F.raise_error(concat_text("The section file of document ", F.col("doc_id"), " is damaged"))
     files = read_documents(spark, folder, ".json", "json")
     return files.select("doc_id", F.coalesce(stored_sections("json"), damaged).alias("sections"))
-
-
-def write_section_store(merged: DataFrame, folder: str) -> None:
-    """Write merged sections as JSON lines of ``{leaflet_code, page, sections: {title: ...}}``, in section order."""
-    page = F.floor((F.col("section_no") - 1) / _SECTIONS_PER_PAGE).alias("page")
-    in_order = F.sort_array(F.collect_list(F.struct(*_STORED_FIELDS)))
-    titled = keyed_by(in_order, "title", lambda section: section)
-    with filesystem.replacing(merged.sparkSession, folder):
-        merged.groupBy("leaflet_code", page).agg(titled.alias("sections")).write.json(folder)
-
-
-def _page_sections(line: str) -> list[dict]:
-    page = json.loads(line)
-    return [{"leaflet_code": page.get("leaflet_code"), **section} for section in page["sections"].values()]
-
-
-def read_section_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a store back as one row per leaflet and title. A damaged record is an error.
-
-    Spark's own JSON reader would refuse the very long title that an unclosed heading leads to.
-    """
-    return unnest(spark.read.text(folder), [], per_document(_page_sections, _STORED_SECTIONS, "value"))

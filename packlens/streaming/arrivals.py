@@ -1,24 +1,29 @@
 """Reads arriving files as a stream, and tells first sightings from repeats."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from packlens.operators.rows import first_per_key
-from packlens.session import MAX_BYTES_PER_BATCH
-from packlens.sources.parquet_files import FILE_OPTIONS, as_declared, stored_schema
-
-
-def read_arrivals(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet files that are or will be below a path, conformed to a schema like batch deliveries."""
-    # Spark takes a plain path for a folder, but lets a pattern match a single file too.
-    pattern = f"{path[:-1]}[t]" if path.endswith(".parquet") else path
-    reader = spark.readStream.options(**FILE_OPTIONS, maxBytesPerTrigger=MAX_BYTES_PER_BATCH.get(spark))
-    # A file counts however old its modification time is when it turns up.
-    scan = reader.option("maxFileAge", "36500d").schema(stored_schema(schema)).parquet(pattern)
-    return as_declared(scan, path, schema)
+from packlens.sources.checked_files import FileCheck
+from packlens.sources.filesystem import exists, join
+from packlens.streaming.intake import Intake
+
+
+def take_in(
+    spark: SparkSession, arrivals: str, schema: StructType, output: str, reduce: Callable[[DataFrame], DataFrame]
+) -> Intake:
+    """The first step of a stream that keeps a table in ``output``. Rejected files are listed in ``<output>/rejects``.
+
+    Only what ``reduce`` leaves of each micro-batch is stored for the stateful step to follow.
+    """
+    if exists(spark, join(output, "checkpoint")) and not exists(spark, join(output, "intake")):
+        raise FileNotFoundError(f"{output} lacks the record of the files taken in; going on would repeat their rows")
+    folder, rejects = join(output, "intake"), join(output, "rejects")
+    # The stateful step reads each batch once, so there is no use in bundling them.
+    return Intake(FileCheck(spark, arrivals, schema), folder, rejects, reduce, compact_every=1)
 
 
 def without_copies(stream: DataFrame, keys: Sequence[str], forget_after: str | None = None) -> DataFrame:

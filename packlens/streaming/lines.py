@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.jobs.inputs import Source, load
-from packlens.models.classifiers import Classifier
-from packlens.models.encoders import MODEL_ENCODER, TextEncoder
+from packlens.models.classifiers import Classifier, stored_encoder
+from packlens.models.embeddings import once_per_text
+from packlens.models.encoders import TextEncoder
 from packlens.models.scoring import CATEGORY_MODEL, with_category
 from packlens.operators.dictionary import BY_TITLE_THEN_DESCRIPTION, label_lines
 from packlens.operators.features import STANDARD_RULES, TextRules, with_features
 from packlens.operators.label_reports import daily_coverage
-from packlens.operators.lines import described_lines
+from packlens.operators.lines import unique_components
 from packlens.operators.predictions import best_predictions
 from packlens.schemas import (
     BOM_LINES,
@@ -21,38 +22,52 @@ from packlens.schemas import (
     LABEL_COLUMNS,
     LINE_ORDER,
     PREDICTIONS,
+    REQUIRED_LINE_COLUMNS,
     TYPE_CODE,
     UNIT_CODE,
     pick,
 )
+from packlens.sources.checked_files import FileCheck
 from packlens.sources.csv_files import read_abbreviation_sheet, read_mapping_sheet
 from packlens.sources.scratch import materialize
-from packlens.streaming.arrivals import first_sightings, read_arrivals
+from packlens.streaming.arrivals import first_sightings, take_in
+from packlens.streaming.intake import Intake
 from packlens.streaming.stored import StoredStream
 
 _COVERAGE_INPUT = pick(BOM_LINES, "created_dttm", "src_sys_cd", *BY_TITLE_THEN_DESCRIPTION, *LABEL_COLUMNS)
 
 
+def line_intake(spark: SparkSession, arrivals: str, output: str, rejects: str) -> Intake:
+    """Append the lines of arriving files of any layout to one table with the declared columns.
+
+    A file that is damaged or lacks a required column is listed in ``rejects`` with the reason, and holds up no other.
+    """
+    return Intake(FileCheck(spark, arrivals, BOM_LINES, REQUIRED_LINE_COLUMNS), output, rejects)
+
+
 def new_components(spark: SparkSession, arrivals: str, output: str, forget_after: str | None = None) -> StoredStream:
     """Append each described component the first time that it is seen, so that it is labelled only once.
 
     Components are remembered for good, or for an interval such as ``90 days`` in ``forget_after``.
     """
-    lines = described_lines(read_arrivals(spark, arrivals, pick(BOM_LINES, *LINE_ORDER, *COMPONENT_COLUMNS)))
-    unseen = first_sightings(lines, [COMPONENT], LINE_ORDER, forget_after)
-    return StoredStream(unseen.select(*COMPONENT_COLUMNS), output)
+    intake = take_in(spark, arrivals, pick(BOM_LINES, *LINE_ORDER, *COMPONENT_COLUMNS), output, unique_components)
+    unseen = first_sightings(intake.follow(numbered="arrival"), [COMPONENT], ["arrival"], forget_after)
+    return StoredStream(intake, unseen.select(*COMPONENT_COLUMNS), output)
 
 
 def coverage_by_day(spark: SparkSession, arrivals: str, mapping: Source, output: str) -> StoredStream:
     """Label arriving lines from the dictionary and keep their counts per day, however late a line is."""
-    sheet = load(spark, mapping, read_mapping_sheet)
-    labelled = label_lines(read_arrivals(spark, arrivals, _COVERAGE_INPUT), sheet)
-    return StoredStream(daily_coverage(labelled), output, key=("created_day", "src_sys_cd"))
+    sheet, key = materialize(load(spark, mapping, read_mapping_sheet)), ("created_day", "src_sys_cd")
+    intake = take_in(spark, arrivals, _COVERAGE_INPUT, output, lambda lines: daily_coverage(label_lines(lines, sheet)))
+    counts = intake.follow()
+    totals = counts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in key))
+    return StoredStream(intake, totals, output, key)
 
 
 def best_labels(spark: SparkSession, arrivals: str, output: str) -> StoredStream:
     """Keep each component's most confident prediction up to date."""
-    return StoredStream(best_predictions(read_arrivals(spark, arrivals, PREDICTIONS)), output, key=(COMPONENT,))
+    intake = take_in(spark, arrivals, PREDICTIONS, output, best_predictions)
+    return StoredStream(intake, best_predictions(intake.follow(), are_counted=True), output, key=(COMPONENT,))
 
 
 def scored_descriptions(
@@ -61,18 +76,20 @@ def scored_descriptions(
     abbreviations: Source,
     models: str,
     output: str,
-    encoder: TextEncoder = MODEL_ENCODER,
+    encoder: TextEncoder | None = None,
     model_name: str = CATEGORY_MODEL,
     text_rules: TextRules = STANDARD_RULES,
+    embeddings: str | None = None,
 ) -> StoredStream:
     """Append a category for each new combination of description, type and unit, scoring none of them twice."""
-    model = Classifier.load(spark, models, model_name, encoder)
+    encoder = encoder or stored_encoder(spark, models, [model_name])
+    model, sparing = Classifier.load(spark, models, model_name, encoder), once_per_text(encoder, embeddings)
     sheet = materialize(load(spark, abbreviations, read_abbreviation_sheet))
-    lines = read_arrivals(spark, arrivals, pick(BOM_LINES, DESCRIPTION, TYPE_CODE, UNIT_CODE))
-    unseen = first_sightings(lines.where(F.isnotnull(DESCRIPTION)), lines.columns)
+    schema = pick(BOM_LINES, DESCRIPTION, TYPE_CODE, UNIT_CODE)
+    intake = take_in(spark, arrivals, schema, output, lambda lines: lines.where(F.isnotnull(DESCRIPTION)).distinct())
 
     def score(batch: DataFrame) -> DataFrame:
         features = with_features(batch, sheet, text_rules)
-        return with_category(features, encoder, model, model_name=model_name).drop(*FEATURE_COLUMNS)
+        return with_category(features, sparing, model, model_name=model_name).drop(*FEATURE_COLUMNS)
 
-    return StoredStream(unseen, output, enrich=score)
+    return StoredStream(intake, first_sightings(intake.follow(), schema.names), output, enrich=score)

@@ -1,15 +1,15 @@
 """Streams over arriving leaflets, speech job polls and playback events."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.jobs.inputs import Source, load_subtitles
 from packlens.operators.cues import list_cues
 from packlens.operators.playback import cue_intervals, with_active_cue
-from packlens.operators.sections import SECTION_KEY, newest_sections
-from packlens.operators.synthesis import first_endings
-from packlens.schemas import LEAFLETS, PLAYBACK_EVENTS, SYNTHESIS_RESPONSES
-from packlens.streaming.arrivals import read_arrivals, without_copies
+from packlens.operators.sections import SECTION_KEY, newest_of, newest_sections
+from packlens.operators.synthesis import first_endings, poll_summaries
+from packlens.schemas import LEAFLETS, PLAYBACK_EVENTS, SYNTHESIS_RESPONSES, pick
+from packlens.streaming.arrivals import take_in, without_copies
 from packlens.streaming.stored import StoredStream
 
 # The kinds of event during which something is heard.
@@ -25,17 +25,24 @@ def live_cues(
     """
     files = load_subtitles(spark, subtitles).withColumn("doc_id", F.col("doc_id").try_cast("long"))
     cues = cue_intervals(list_cues(files)).materialized()
-    playing = read_arrivals(spark, arrivals, PLAYBACK_EVENTS).where(F.col("event_kind").isin(*PLAYING_EVENTS))
-    positions = playing.select("event_id", "session_id", "doc_id", "event_time", "position_ms")
-    events = without_copies(positions, ["event_id"], forget_after)
-    return StoredStream(events, output, enrich=lambda batch: with_active_cue(batch, cues, may_repeat=False))
+    schema = pick(PLAYBACK_EVENTS, "event_id", "session_id", "doc_id", "event_time", "position_ms", "event_kind")
+
+    def positions(events: DataFrame) -> DataFrame:
+        return events.where(F.col("event_kind").isin(*PLAYING_EVENTS)).drop("event_kind")
+
+    intake = take_in(spark, arrivals, schema, output, positions)
+    unseen = without_copies(intake.follow(), ["event_id"], forget_after)
+    return StoredStream(intake, unseen, output, enrich=lambda batch: with_active_cue(batch, cues, may_repeat=False))
 
 
 def ended_jobs(spark: SparkSession, arrivals: str, output: str) -> StoredStream:
     """Keep a table of when and how each speech job first ended."""
-    return StoredStream(first_endings(read_arrivals(spark, arrivals, SYNTHESIS_RESPONSES)), output, key=("job_id",))
+    intake = take_in(spark, arrivals, SYNTHESIS_RESPONSES, output, poll_summaries)
+    return StoredStream(intake, first_endings(intake.follow()), output, key=("job_id",))
 
 
 def section_store(spark: SparkSession, arrivals: str, output: str) -> StoredStream:
     """Keep the newest text of every leaflet section, even when revisions arrive out of order."""
-    return StoredStream(newest_sections(read_arrivals(spark, arrivals, LEAFLETS)), output, key=SECTION_KEY)
+    schema = pick(LEAFLETS, "doc_id", "leaflet_code", "revision", "html")
+    intake = take_in(spark, arrivals, schema, output, newest_sections)
+    return StoredStream(intake, newest_of(intake.follow()), output, key=SECTION_KEY)

@@ -1,96 +1,86 @@
-"""A stream together with the table that it keeps."""
+"""A stream over arriving files together with the table that it keeps."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from packlens.operators.rows import last_per_key
-from packlens.sources.filesystem import is_complete, join
-from packlens.sources.parquet_files import write_parquet
 from packlens.sources.scratch import materialize
-from packlens.sources.versions import VersionedDataset
+from packlens.streaming.batch_table import COMPACT_EVERY, BatchTable
+from packlens.streaming.intake import Intake, start_batches
+
+_WATCH_SECONDS = 1
+
+
+class RunningStream(NamedTuple):
+    """The query that takes files in, and the one that keeps the table."""
+
+    intake: StreamingQuery
+    updates: StreamingQuery
+
+    def wait(self) -> None:
+        """Return when the stream has ended. If either query fails, the other is stopped and the failure raised."""
+        try:
+            while not self.updates.awaitTermination(_WATCH_SECONDS):
+                if failure := self.intake.exception():
+                    raise failure
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self:
+            query.stop()
 
 
 @dataclass(frozen=True)
 class StoredStream:
-    """Writes a stream to ``<folder>/table`` and its progress to ``<folder>/checkpoint``.
-
-    Micro-batch N becomes version N of the table, so a batch that is repeated after a stop takes the place of
-    its own first attempt. ``enrich`` is a batch operator to apply to each micro-batch.
+    """Writes ``updates``, which follow an ``intake``, to a ``BatchTable`` in ``folder``.
 
-    With a ``key`` the versions are upserts: a batch writes only the keys that it changed, and every
-    ``compact_every`` batches the whole table, so that a reader never has to merge more versions than that.
-    Without one they are appended rows. That many batches are then bundled in ``<folder>/bundles``, that many
-    bundles into a larger one, and so on, so the folders to read grow only with the logarithm of the batches.
+    ``enrich`` is a batch operator to apply to each micro-batch.
     """
 
+    intake: Intake
     updates: DataFrame
     folder: str
     key: Sequence[str] = ()
     enrich: Callable[[DataFrame], DataFrame] | None = None
-    compact_every: int = 32
+    compact_every: int = COMPACT_EVERY
 
     @property
-    def _table(self) -> VersionedDataset:
-        return VersionedDataset.named(self.updates.sparkSession, self.folder, "table")
-
-    @property
-    def _bundles(self) -> VersionedDataset:
-        return VersionedDataset.named(self.updates.sparkSession, self.folder, "bundles")
-
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume the stream. Without an interval such as ``1 minute`` it ends once it has caught up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.updates.writeStream.outputMode("update").foreachBatch(self._store)
-        return writer.option("checkpointLocation", join(self.folder, "checkpoint")).trigger(**trigger).start()
+    def _table(self) -> BatchTable:
+        return BatchTable(self.updates.sparkSession, self.folder, self.key, self.compact_every)
+
+    def start(self, every: str | None = None) -> RunningStream:
+        """Start or resume the stream.
+
+        Without an interval such as ``1 minute``, the waiting files are taken in first, and it ends after those.
+        """
+        intake = self.intake.start(every)
+        try:
+            if not every:
+                intake.awaitTermination()
+            return RunningStream(intake, start_batches(self.updates, self._store, self.folder, every))
+        except BaseException:
+            intake.stop()
+            raise
 
     def run(self, every: str | None = None) -> DataFrame:
         """Start the stream, wait for it to end, and return the table."""
-        self.start(every).awaitTermination()
+        self.start(every).wait()
         return self.read()
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        if (latest := self._table.latest()) is not None:
-            return self._merged(self._upserts(latest)) if self.key else self._appended(0, latest)
+        if (rows := self._table.read()) is not None:
+            return rows
         nothing = self.updates.sparkSession.createDataFrame([], self.updates.schema)
         return self.enrich(nothing) if self.enrich else nothing
 
-    def _upserts(self, latest: int) -> DataFrame:
-        folders = [self._table.folder(version) for version in range(latest - latest % self.compact_every, latest + 1)]
-        return self.updates.sparkSession.read.option("basePath", self._table.root).parquet(*folders)
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        columns = rows.drop("version").columns
-        others = [name for name in columns if name not in self.key]
-        return last_per_key(rows, self.key, ["version"], others).select(*columns)
-
-    def _bundle_size(self, last: int) -> int:
-        """How many batches the largest bundle holds that ends with this one."""
-        size = 1
-        while self.compact_every > 1 and (last + 1) % (size * self.compact_every) == 0:
-            size *= self.compact_every
-        return size
-
-    def _appended(self, first: int, last: int) -> DataFrame:
-        """The rows of a range of batches, from complete bundles wherever there are any."""
-        spark, folders = self.updates.sparkSession, []
-        while last >= first:
-            size = self._bundle_size(last)
-            is_bundled = size > 1 and is_complete(spark, self._bundles.folder(last))
-            folders.append((self._bundles if is_bundled else self._table).folder(last))
-            last -= size if is_bundled else 1
-        return spark.read.parquet(*folders)
+    def rejected(self) -> DataFrame:
+        """The arriving files that could not be read, each with the reason."""
+        return self.intake.rejected()
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        if self.enrich:
-            batch = self.enrich(materialize(batch))
-        if self.key and number > 0 and number % self.compact_every == 0:
-            batch = self._merged(batch.withColumn("version", F.lit(number)).unionByName(self._upserts(number - 1)))
-        stored = write_parquet(batch, self._table.folder(number))
-        if not self.key and (size := self._bundle_size(number)) > 1:
-            bundle = stored.unionByName(self._appended(number - size + 1, number - 1))
-            write_parquet(bundle.hint("rebalance"), self._bundles.folder(number))
+        self._table.write(self.enrich(materialize(batch)) if self.enrich else batch, number)

@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 
 from packlens.jobs import narration, speech
 from tests.odd_rows import zip_of
-from tests.support import assert_same_rows, files_below, frame, numbered, table
+from tests.support import assert_same_rows, executed_plans, files_below, frame, numbered, table
 
 SECTIONS = {"Zubehör": "<h2>Zubehör</h2><p>x Ein Löffel liegt bei</p>", "Anwendung": "<h2>Anwendung</h2><p>Nie</p>"}
 CUE_TEXTS = ["Inhalt: Zubehör, Anwendung", "Zubehör", "Ein Löffel liegt bei"]
@@ -87,7 +87,7 @@ def test_the_section_store_does_not_depend_on_order_or_repeats(spark, tmp_path):
     for leaflets in (revision(2, "C", "B"), revision(1, "B", "A"), revision(1, "B", "A")):
         store = narration.upsert_sections(spark, leaflets, str(tmp_path))
     assert_same_rows(store.select("section_no", "section_text"), [(1, "B2"), (2, "A1"), (3, "C2")])
-    (record,) = (line for part in tmp_path.glob("version=3/*.json") for line in part.read_text().splitlines())
+    (record,) = (line for part in tmp_path.glob("version=3/*/*.json") for line in part.read_text().splitlines())
     assert list(json.loads(record)["sections"]) == ["B", "A", "C"]
 
 
@@ -95,7 +95,7 @@ def test_a_heading_that_is_never_closed_can_be_stored_and_read_back(spark, tmp_p
     title = "word" * 20_000
     leaflets = table(spark, "leaflets", [{"doc_id": 1, "leaflet_code": "L", "revision": 1, "html": f"<h2>{title}"}])
     assert narration.upsert_sections(spark, leaflets, str(tmp_path / "store")).first().title == title
-    (record,) = (line for part in tmp_path.glob("store/*/*.json") for line in part.read_text().splitlines())
+    (record,) = (line for part in tmp_path.glob("store/*/*/*.json") for line in part.read_text().splitlines())
     assert list(json.loads(record)["sections"]) == [title]
     sections, timed = str(tmp_path / "sections"), str(tmp_path / "timed")
     narration.split_sections(spark, leaflets, sections)
@@ -136,8 +136,10 @@ def test_downloads_are_unpacked_past_damaged_and_missing_ones(spark, tmp_path, c
     (tmp_path / "whole.zip").write_bytes(archive)
     (tmp_path / "cut.zip").write_bytes(archive[:-9])
     jobs = frame(spark, "job_id string, doc_id long", [("whole", 1), ("cut", 2), ("missing", 3)])
-    manifest = speech.unpack_downloads(spark, str(tmp_path), jobs, str(tmp_path / "files"))
-    assert_same_rows(manifest.select("doc_id", "size_bytes"), [(1, 2), (1, 3), (2, None), (3, None)])
+    with executed_plans(spark) as plans:
+        manifest = speech.unpack_downloads(spark, str(tmp_path), jobs, str(tmp_path / "files"))
+        assert_same_rows(manifest.select("doc_id", "size_bytes"), [(1, 2), (1, 3), (2, None), (3, None)])
+    assert [sum(step in plan for plan in plans) for step in ("Scan binaryFile", "archive_members")] == [1, 1]
     unpacked = {"whole/0001.mp3": b"\x00\xff", "whole/logs%2Fa.txt": b"new", "_SUCCESS": b""}
     assert files_below(tmp_path / "files") == unpacked
     assert "2 archives are unreadable" in caplog.text

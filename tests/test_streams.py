@@ -1,7 +1,9 @@
 """Streams that get their rows in several arrivals, with a stop and restart between any two."""
 
 from dataclasses import replace
+from itertools import product
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -34,16 +36,28 @@ class Feed:
 
     def forget_commit(self, batch):
         """Leave things as if the stream had died after storing a batch but before recording that."""
-        for name in (str(batch), f".{batch}.crc"):
-            (self.folder / "output" / "checkpoint" / "commits" / name).unlink()
+        for step, name in product(("output", "output/intake"), (str(batch), f".{batch}.crc")):
+            (self.folder / step / "checkpoint" / "commits" / name).unlink()
 
     def run(self, name, make_stream):
-        """Deliver half of the rows, die just before that batch is recorded, deliver the rest and go on."""
+        """Deliver half of the rows, die just before that batch is recorded, deliver the rest and go on.
+
+        A file that is cut on purpose comes with the first half, and the second has another layout.
+        """
         self.deliver(name, 0, 2)
+        (self.folder / "arrivals" / "cut.parquet").write_bytes(b"PAR1 and no more")
         make_stream().run()
         self.forget_commit(0)
-        self.deliver(name, 1, 2)
-        return make_stream().run()
+        rest = arrow_table(name, records(self.data_dir, name)[1::2])
+        drifted = {column.upper(): _in_another_type(rest[column]) for column in reversed(rest.column_names)}
+        pq.write_table(pa.table({"extra": pa.nulls(len(rest)), **drifted}), f"{self.arrivals}/1.parquet")
+        stored = (stream := make_stream()).run()
+        assert_same_rows(stream.rejected().select("file_name", "status"), [("cut.parquet", "unreadable")])
+        return stored
+
+
+def _in_another_type(values):
+    return values.cast({pa.int64(): pa.string(), pa.int32(): pa.float64()}.get(values.type, values.type))
 
 
 @pytest.fixture
@@ -97,7 +111,7 @@ def test_an_event_that_arrives_again_gets_one_cue(spark, odd_dir, feed, forget_a
 
 def test_forgotten_keys_leave_the_state(spark, feed):
     feed.deliver("bom_lines", 0, 1)
-    query = new_components(spark, feed.arrivals, feed.output, forget_after="0 seconds").start()
+    query = new_components(spark, feed.arrivals, feed.output, forget_after="0 seconds").start().updates
     query.awaitTermination()
     first, last = (progress.stateOperators[0].numRowsTotal for progress in query.recentProgress)
     assert first > last == 0
