@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from packlens.functions.arrays import bind, string_map, with_previous
-from packlens.functions.text import SPACE, WORD_CHARACTERS, find_all, fold_case
+from packlens.functions.text import SPACE, WHITE_SPACE, WORD_CHARACTERS, find_all, fold_case
 from packlens.operators.rows import last_per_key, named
 from packlens.operators.skew import fits_broadcast, lookup_join, salted_join
 from packlens.session import MAX_INLINE_ABBREVIATIONS
@@ -25,6 +25,7 @@ _WORD = f"[{WORD_CHARACTERS}\U00010000]"
 _WORD_OR_MARK = rf"[{_WORD}\p{{M}}]"
 _PIECE = f"(?s){_WORD}+|."
 _LINK = f"(?<![^{SPACE}])[^{SPACE}]*://[^{SPACE}]*"
+_AFTER_SPACE = re.compile(f"(?<=[{WHITE_SPACE}])(?=.)", re.DOTALL)
 _NO_MATCH = "(?!)"
 
 
@@ -83,7 +84,8 @@ def with_expansion(rows: DataFrame, sheet: DataFrame, column: str, loose_ends: b
 def with_glossary_terms(rows: DataFrame, glossary: Sequence[GlossaryEntry], column: str) -> DataFrame:
     """Like ``with_expansion`` with loose ends for running text, using the entries of each row's own ``lang``.
 
-    A combining mark counts as part of its word, and links stay intact.
+    A combining mark counts as part of its word. No match overlaps a link, which is a run of characters other than
+    white space that holds ``://``. A key of several words that would run into one leaves its place to later entries.
     """
     listed = pa.table([[entry[field] for entry in glossary] for field in range(3)], GlossaryEntry._fields)
     entries = rows.sparkSession.createDataFrame(listed, "lang string, short_form string, long_form string")
@@ -93,7 +95,7 @@ def with_glossary_terms(rows: DataFrame, glossary: Sequence[GlossaryEntry], colu
         by_language[form.lang].append(form)
     expansion = _expansion(F.array(column), F.lit(0))
     for language, forms in by_language.items():
-        in_language = _expand_by_pattern(F.col(column), forms, _WORD_OR_MARK, protected=_LINK)
+        in_language = _expand_by_pattern(F.col(column), forms, _WORD_OR_MARK, spare_links=True)
         expansion = F.when(F.col("lang") == language, in_language).otherwise(expansion)
     return rows.withColumn("_expansion", expansion).select(*rows.columns, "_expansion.*")
 
@@ -123,13 +125,15 @@ def _expansion(parts: Column, replacements: Column) -> Column:
     return F.struct(F.array_join(parts, "").alias("expanded_text"), replacements.alias("replacements"))
 
 
-def _pattern(forms: list[Row], word: str) -> str:
+def _pattern(forms: list[Row], word: str, after_space: str) -> str:
     """A regular expression for all forms. Grouping them by their first character spares most attempts."""
     groups = defaultdict(lambda: defaultdict(list))
     for entry in forms:
         before = f"(?<={word})" if entry.word_before else f"(?<!{word})"
         after = f"(?={word})" if entry.word_after else f"(?!{word})"
-        groups[before][_literal(entry.form[0])].append(_literal(entry.form[1:]) + after)
+        first_word, *further_words = _AFTER_SPACE.split(entry.form)
+        rest = after_space.join(map(_literal, [first_word[1:], *further_words]))
+        groups[before][_literal(first_word[0])].append(rest + after)
 
     def any_of(alternatives: Iterable[str]) -> str:
         return f"(?:{'|'.join(alternatives) or _NO_MATCH})"
@@ -145,9 +149,14 @@ def _literal(text: str) -> str:
     return re.escape(text).replace("ß", "[ßẞ]")
 
 
-def _expand_by_pattern(text: Column, forms: list[Row], word: str = _WORD, protected: str | None = None) -> Column:
-    """``forms`` are in listed order. Nothing is replaced within a match of the pattern ``protected``."""
-    pattern = "|".join(filter(None, [protected, f"(?iu:{_pattern(forms, word)})"]))
+def _expand_by_pattern(text: Column, forms: list[Row], word: str = _WORD, spare_links: bool = False) -> Column:
+    """``forms`` are in listed order.
+
+    To ``spare_links``, one is looked for before any form wherever it can begin, also in the middle of a form, and is
+    passed over whole. Cutting the text at links instead would hide the neighbours of a form that touches one.
+    """
+    any_form = f"(?iu:{_pattern(forms, word, f'(?!{_LINK})' if spare_links else '')})"
+    pattern = f"{_LINK}|{any_form}" if spare_links else any_form
     long_forms = string_map({entry.form: entry.long_form for entry in reversed(forms)})
 
     def look_up(match: Column) -> Column:

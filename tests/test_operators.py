@@ -116,6 +116,20 @@ def test_a_glossary_applies_to_its_own_language_and_spares_links(spark):
     leaflets = table(spark, "leaflets", numbered("doc_id", ({"lang": row[0], "plain_text": row[1]} for row in cases)))
     expected = [(doc_id, 1, *row[2:]) for doc_id, row in enumerate(cases)]
     assert_same_rows(standard_paragraphs(leaflets, [*GLOSSARY, *german]), expected)
+
+
+def test_a_key_of_several_words_never_runs_into_a_link(spark):
+    cases = [
+        ("see web://x", "view web://x", 1),
+        ("see web, (web://x) see web", "LONG, (web://x) LONG", 2),
+        ("see web (a://b)", "LONG (a://b)", 1),
+        ("go to a://b now, a://see web", "go to a://b now, a://see web", 0),
+        ("at x://y at (x://y)", "at x://y AT(x://y)", 1),
+    ]
+    forms = {"see web": "LONG", "see": "view", "go to a://b now": "never", "at ": "AT"}
+    glossary = [GlossaryEntry("xx", *entry) for entry in forms.items()]
+    leaflets = table(spark, "leaflets", numbered("doc_id", ({"lang": "xx", "plain_text": row[0]} for row in cases)))
+    assert_same_rows(standard_paragraphs(leaflets, glossary), [(n, 1, *row[1:]) for n, row in enumerate(cases)])
     assert standard_paragraphs(leaflets, []).where("replacements = 0").count() == len(cases)
 
 
