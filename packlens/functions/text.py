@@ -11,6 +11,7 @@ WHITE_SPACE = (
 # Regular-expression classes; both can stand inside square brackets.
 SPACE = r"\p{IsWhite_Space}"
 WORD_CHARACTERS = r"\p{L}\p{N}_"
+_SPOKEN = r"\p{L}\p{M}\p{N}"
 # Letters such as the micro sign and the final sigma, which meet their other lower-case spelling only in upper case.
 _CASE_VARIANTS = {"İ": "i"} | {
     letter: letter.upper().lower()
@@ -51,7 +52,12 @@ def letter_terms(text: Column | str) -> Column:
 
 def spoken_words(text: Column | str) -> Column:
     """A text's words without what cannot be heard: case and punctuation."""
-    return split_words(F.regexp_replace(F.lower(text), rf"[^\p{{L}}\p{{M}}\p{{N}}{SPACE}]+", ""))
+    return split_words(F.regexp_replace(F.lower(text), f"[^{_SPOKEN}{SPACE}]+", ""))
+
+
+def spoken_form(word: Column | str) -> Column:
+    """Like ``spoken_words`` for a single word, which also loses any white space."""
+    return F.regexp_replace(F.lower(word), f"[^{_SPOKEN}]+", "")
 
 
 def drop_byte_order_mark(text: Column | str) -> Column:

@@ -3,21 +3,23 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from packlens.functions.arrays import count_where
+from packlens.functions.alignment import partners
+from packlens.functions.arrays import count_where, null_if_empty
 from packlens.functions.edit_distance import word_edits
 from packlens.functions.paragraphs import paragraphs
 from packlens.functions.speech import recognised_words, transcript
-from packlens.functions.text import spoken_words
+from packlens.functions.text import spoken_form, spoken_words
 from packlens.functions.times import TICKS_PER_SECOND
 from packlens.operators.rows import named, union_all, unnest, where_present
 from packlens.operators.timeline import timed_documents
 
+_TIMES = {"start_seconds": "offset_ticks", "end_seconds": "end_ticks"}
+
 
 def list_recognised_words(recognitions: DataFrame) -> DataFrame:
     """One row per word of a recording's first hypothesis, with its times in ticks and in seconds."""
     words = unnest(recognitions, ["doc_id"], recognised_words(F.col("result_json")))
-    ticks = {"start_seconds": "offset_ticks", "end_seconds": "end_ticks"}
-    return words.withColumns({name: F.col(source) / TICKS_PER_SECOND for name, source in ticks.items()})
+    return words.withColumns({name: F.col(ticks) / TICKS_PER_SECOND for name, ticks in _TIMES.items()})
 
 
 def _word_pairs(leaflets: DataFrame, recognitions: DataFrame, original_text: Column) -> DataFrame:
@@ -44,6 +46,53 @@ def word_error_rates(leaflets: DataFrame, recognitions: DataFrame) -> DataFrame:
     )
 
 
+def align_words(leaflets: DataFrame, recognitions: DataFrame) -> DataFrame:
+    """Each word of a leaflet's cleaned text with the number and times of the heard word that it is paired with.
+
+    Equal words pair up in order, as many as can over the whole texts, so lost and added words shift nothing. A word
+    that was not heard has nulls. ``paired_words`` counts the leaflet's pairs. Leaflets without text or without a
+    recognised word give no rows. The work stays within a leaflet's row, so no word is shuffled.
+    """
+    recorded = leaflets.where(F.isnotnull("plain_text")).join(recognitions, "doc_id")
+    timed_words = null_if_empty(recognised_words(F.col("result_json")))
+    sides = {
+        "written": spoken_words(F.array_join(paragraphs("plain_text"), " ")),
+        "heard": F.transform("timed", lambda word: spoken_form(word["word"])),
+    }
+    narrated = where_present(recorded, ["doc_id", "plain_text"], timed_words, "timed")
+    compared = unnest(narrated, ["doc_id", "timed"], F.array(F.struct(*named(sides))))
+    aligned = compared.withColumn("partners", partners("written", "heard"))
+
+    def record(word: Column, number: Column) -> Column:
+        partner = F.get("timed", F.get("partners", number))
+        fields = {"word_no": number, "word": word, "heard_no": partner["word_no"]}
+        return F.struct(*named(fields | {name: partner[ticks] / TICKS_PER_SECOND for name, ticks in _TIMES.items()}))
+
+    counted = aligned.withColumn("paired_words", F.size(F.array_compact("partners")))
+    words = unnest(counted, ["doc_id", "paired_words"], F.transform("written", record))
+    return words.select(*words.drop("paired_words").columns, "paired_words")
+
+
+def find_unheard_passages(aligned: DataFrame, min_words: int = 3) -> DataFrame:
+    """The runs of at least ``min_words`` unpaired words among the rows of ``align_words``, and where to listen.
+
+    That is from the end of the word before the passage to the start of the word after it. A time is null at either
+    end of the leaflet, and where the recogniser gave none.
+    """
+    in_order = Window.partitionBy("doc_id").orderBy("word_no")
+    neighbours = {"before": F.lag("end_seconds").over(in_order), "after": F.lead("start_seconds").over(in_order)}
+    placed = aligned.withColumns({**neighbours, "pairs_before": F.count("heard_no").over(in_order)})
+    passage = {
+        "first_word_no": F.min("word_no"),
+        "words": F.count("*"),
+        "passage": F.array_join(F.sort_array(F.collect_list(F.struct("word_no", "word")))["word"], " "),
+        "listen_from_seconds": F.min_by("before", "word_no"),
+        "listen_to_seconds": F.max_by("after", "word_no"),
+    }
+    runs = placed.where(F.isnull("heard_no")).groupBy("doc_id", "pairs_before").agg(*named(passage))
+    return runs.where(F.col("words") >= min_words).drop("pairs_before")
+
+
 def rank_missed_words(leaflets: DataFrame, recognitions: DataFrame, top: int = 20) -> DataFrame:
     """Per language, the words that transcripts most often have fewer of than the cleaned leaflet text."""
     pairs = _word_pairs(leaflets, recognitions, F.array_join(paragraphs("plain_text"), " "))

@@ -107,3 +107,13 @@ WHERE text IS NOT NULL GROUP BY lang, word HAVING missed > 0 QUALIFY word_rank <
 def narration_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language, how many sections could be timed and how well transcripts match their leaflets."""
     return transcripts.quality_by_language(*read_tables(spark, data_dir, "leaflets", "subtitle_files", "recognitions"))
+
+
+def match_narration_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each leaflet word with the word of its recording that it lines up with, despite lost and added words."""
+    return transcripts.align_words(*read_tables(spark, data_dir, "leaflets", "recognitions"))
+
+
+def unheard_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of three or more words that a recording lacks, with the stretch in which a checker should listen."""
+    return transcripts.find_unheard_passages(match_narration_to_text(spark, data_dir))
