@@ -12,7 +12,17 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from packlens.jobs import classification, direct_mapping, keys, narration, products, remote, speech, training
+from packlens.jobs import (
+    classification,
+    deliveries,
+    direct_mapping,
+    keys,
+    narration,
+    products,
+    remote,
+    speech,
+    training,
+)
 from packlens.plans.catalog import all_queries
 from packlens.session import build_session
 from packlens.sources.parquet_files import write_parquet
@@ -31,6 +41,8 @@ JOBS = {
     "prepare-features": classification.prepare_features,
     "score": classification.score_features,
     "merge-labels": classification.merge_labels,
+    "classify-delivery": deliveries.classify_delivery,
+    "labelled-lines": deliveries.labelled_lines,
     "direct-map": direct_mapping.direct_map,
     "store-labels": direct_mapping.store_component_labels,
     "update-labels": direct_mapping.update_component_labels,
@@ -42,6 +54,7 @@ JOBS = {
     "training-extract": training.write_training_extract,
     "training-table": training.write_training_table,
     "frequent-terms": training.write_frequent_terms,
+    "embed": training.embed_lines,
     "train": training.train_models,
     "number-products": products.write_numbered_products,
     "check-barcodes": products.write_barcode_report,
@@ -50,6 +63,7 @@ JOBS = {
     "extract-cues": narration.extract_cues,
     "retime-sections": narration.retime_sections,
     "upsert-sections": narration.upsert_sections,
+    "fetch-sections": narration.fetch_sections,
     "read-along": narration.write_read_along_pages,
     "locate-words": narration.locate_words,
     "ssml": speech.write_ssml,
@@ -66,6 +80,7 @@ JOBS = {
 }
 
 STREAMS = {
+    "stream-intake": line_streams.line_intake,
     "stream-components": line_streams.new_components,
     "stream-coverage": line_streams.coverage_by_day,
     "stream-labels": line_streams.best_labels,
@@ -82,7 +97,10 @@ _ABOUT = {
     "abbreviations": "the abbreviations: a CSV file, or a folder whose first CSV file counts",
     "targets": "CSV files with the training labels of each material group",
     "models": "the folder in which the models are stored by name",
-    "encoder": "the text encoder of the models, if it is not the built-in one",
+    "encoder": "the text encoder, if it is neither the built-in one nor stored with the models",
+    "embeddings": "the folder that keeps the vectors of a costly encoder between runs",
+    "verdicts": "the folder that remembers which files are sound, so that each is checked only once",
+    "rejects": "the folder for the table of what was rejected",
     "model_names": 'the models to use, such as {"category": "mine", "subcategories": {"CHM": "my_chemicals"}}',
     "text_rules": 'how to prepare descriptions, such as {"loose_ends": true, "whole_word_market": true}',
     "stop_words": 'the words to leave out, such as ["der", "die"]',

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from packlens.functions.labels import ROUTED_CATEGORIES
 from packlens.jobs.classification import score_features
-from packlens.jobs.training import assemble_features, fit_models
+from packlens.jobs.deliveries import classify_delivery, labelled_lines
+from packlens.jobs.training import assemble_features, embed_lines, fit_models
 from packlens.models import training
 from packlens.models.classifiers import Classifier
 from packlens.models.encoders import COMPACT_ENCODER, NO_ENCODER, TextEncoder, with_embedding_array
@@ -16,7 +17,8 @@ from packlens.models.scoring import ModelNames
 from packlens.operators.dictionary import map_components
 from packlens.operators.features import distinct_clean_texts, with_needed_features
 from packlens.operators.training_data import labelled_components
-from packlens.schemas import COMPONENT, LABEL_COLUMNS, LEVELS
+from packlens.plans.lines import FIRST_RUN_CUTOFF, is_before
+from packlens.schemas import COMPONENT, LABEL_COLUMNS, LEVELS, LINE_KEY
 from packlens.session import run_together
 from packlens.sources.parquet_files import write_parquet
 from packlens.sources.scratch import scratch_folder
@@ -48,6 +50,16 @@ def embed_descriptions(spark: SparkSession, data_dir: str, encoder: TextEncoder
     return with_embedding_array(texts, "clean_text", encoder)
 
 
+def embed_new_descriptions(
+    spark: SparkSession, data_dir: str, encoder: TextEncoder = COMPACT_ENCODER, cutoff: str = FIRST_RUN_CUTOFF
+) -> DataFrame:
+    """The same vectors from a store that was filled from the lines before ``cutoff``, marking those that it lacked."""
+    lines, abbreviations = read_tables(spark, data_dir, "bom_lines", "abbreviations")
+    store = scratch_folder(spark, "embeddings")
+    embed_lines(spark, lines.where(is_before("created_dttm", cutoff)), abbreviations, store, encoder)
+    return embed_lines(spark, lines, abbreviations, store, encoder)
+
+
 def assemble_model_features(spark: SparkSession, data_dir: str, encoder: TextEncoder = COMPACT_ENCODER) -> DataFrame:
     """The numeric feature vector of each component that needs a model; scaling and codes are fitted and stored."""
     return assemble_features(spark, _component_features(spark, data_dir), scratch_folder(spark, "scaling"), encoder)
@@ -110,3 +122,16 @@ def score_with_own_models(
     )
     scored = score_features(spark, features, models, output, encoder=NO_ENCODER, model_names=names)
     return scored.select(COMPONENT, *LABEL_COLUMNS)
+
+
+def classify_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled line keys after three runs on one store: for the backlog, and for each of the last two files."""
+    lines, sheet, abbreviations = read_tables(spark, data_dir, "bom_lines", "direct_mappings", "abbreviations")
+    models, store = scratch_folder(spark, "models"), scratch_folder(spark, "store")
+    fit_models(spark, *read_tables(spark, data_dir, *TRAINING_INPUTS), models)
+    file = F.col("src_file")
+    latest = [row.src_file for row in lines.select(file).distinct().orderBy(file.desc()).take(2)]
+    for run, is_delivered in enumerate([~file.isin(latest), file.isin(latest[1:]), file.isin(latest[:1])], 1):
+        classify_delivery(spark, lines.where(is_delivered), sheet, abbreviations, models, store, run)
+    labels = [*LABEL_COLUMNS, *(level.dictionary_label for level in LEVELS)]
+    return labelled_lines(spark, store).select(LINE_KEY, COMPONENT, "file_name", "key_run", "label_run", *labels)
