@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from packlens.operators.rows import unused_name
+from packlens.operators.rows import quoted, unused_name
 from packlens.session import MAX_BROADCAST_BYTES, ROWS_PER_SALT
 from packlens.sources.scratch import materialize
 
@@ -59,7 +59,7 @@ class _Salt:
         key_hash, salts = (unused_name(rows, name) for name in self.hot_keys.columns)
         hot_keys = F.broadcast(self.hot_keys.toDF(key_hash, salts))
         counted = rows.withColumn(key_hash, self.key_hash).join(hot_keys, key_hash, "left")
-        return counted.select(*rows, salt(F.coalesce(salts, F.lit(1))).alias(self.name))
+        return counted.select(*map(quoted, rows.columns), salt(F.coalesce(salts, F.lit(1))).alias(self.name))
 
     def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Send each row to one part of its key. A hash decides, so a retried task sends it to the same one."""
@@ -105,7 +105,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str, is_smal
     """Join to a lookup table: by broadcast if ``fits_broadcast`` found it small, else by a salted shuffle."""
     if is_small:
         return facts.join(F.broadcast(lookup), key, how)
-    hashable = [f"`{name}`" for name, kind in facts.dtypes if "map<" not in kind]
+    hashable = [quoted(name) for name, kind in facts.dtypes if "map<" not in kind]
     if facts.isStreaming:
         salt = unused_name(facts, "_salt")
         spread = facts.withColumn(salt, F.pmod(F.hash(*hashable), _STREAM_SALTS))
