@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from packlens.operators.rows import first_per_key
+from packlens.session import MAX_BYTES_PER_BATCH
 from packlens.sources.checked_files import FileCheck
 from packlens.sources.filesystem import exists, join
 from packlens.streaming.intake import Intake
@@ -21,9 +22,9 @@ def take_in(
     """
     if exists(spark, join(output, "checkpoint")) and not exists(spark, join(output, "intake")):
         raise FileNotFoundError(f"{output} lacks the record of the files taken in; going on would repeat their rows")
-    folder, rejects = join(output, "intake"), join(output, "rejects")
+    check, folder, rejects = FileCheck(spark, arrivals, schema), join(output, "intake"), join(output, "rejects")
     # The stateful step reads each batch once, so there is no use in bundling them.
-    return Intake(FileCheck(spark, arrivals, schema), folder, rejects, reduce, compact_every=1)
+    return Intake(check, folder, rejects, MAX_BYTES_PER_BATCH.get(spark), reduce, compact_every=1)
 
 
 def without_copies(stream: DataFrame, keys: Sequence[str], forget_after: str | None = None) -> DataFrame:

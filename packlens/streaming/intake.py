@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from packlens.operators.rows import conform_columns
-from packlens.session import MAX_BYTES_PER_BATCH
 from packlens.sources import filesystem
 from packlens.sources.checked_files import FileCheck
 from packlens.sources.file_headers import plain_uri
@@ -50,6 +49,7 @@ class Intake:
     check: FileCheck
     folder: str
     rejects: str
+    batch_bytes: int
     reduce: Callable[[DataFrame], DataFrame] | None = None
     compact_every: int = COMPACT_EVERY
 
@@ -65,10 +65,9 @@ class Intake:
         return self.reduce(rows) if self.reduce else rows
 
     def _reader(self) -> DataStreamReader:
-        spark = self.check.spark
         # A file counts however old its modification time is when it turns up.
-        limits = {"maxFileAge": "36500d", "maxBytesPerTrigger": MAX_BYTES_PER_BATCH.get(spark)}
-        return spark.readStream.options(**FILE_OPTIONS, **limits)
+        limits = {"maxFileAge": "36500d", "maxBytesPerTrigger": self.batch_bytes}
+        return self.check.spark.readStream.options(**FILE_OPTIONS, **limits)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream. Without an interval such as ``1 minute`` it ends once it has caught up."""

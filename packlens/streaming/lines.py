@@ -27,6 +27,7 @@ from packlens.schemas import (
     UNIT_CODE,
     pick,
 )
+from packlens.session import MAX_BYTES_PER_BATCH
 from packlens.sources.checked_files import FileCheck
 from packlens.sources.csv_files import read_abbreviation_sheet, read_mapping_sheet
 from packlens.sources.scratch import materialize
@@ -42,7 +43,8 @@ def line_intake(spark: SparkSession, arrivals: str, output: str, rejects: str) -
 
     A file that is damaged or lacks a required column is listed in ``rejects`` with the reason, and holds up no other.
     """
-    return Intake(FileCheck(spark, arrivals, BOM_LINES, REQUIRED_LINE_COLUMNS), output, rejects)
+    check = FileCheck(spark, arrivals, BOM_LINES, REQUIRED_LINE_COLUMNS)
+    return Intake(check, output, rejects, MAX_BYTES_PER_BATCH.get(spark))
 
 
 def new_components(spark: SparkSession, arrivals: str, output: str, forget_after: str | None = None) -> StoredStream:
