@@ -1,4 +1,8 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 The rest of the library does not depend on this package. ``queries`` applies each operator to a folder of tables.
+
+For every operator an empty table gives an empty result. No operator has a limit on the length of a text, but a text
+is one row and must fit in its task. Allow about 30 bytes of memory for each character of prose, and 80 for each
+character of an unbroken run.
 """

@@ -1,18 +1,20 @@
 """Reads a corpus, tells its documents apart and draws labelled training rows from it."""
 
 import os
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from packlens.operators.rows import unused_name
+from packlens.operators.skew import rank_within
 from packlens.sources.filesystem import total_bytes
-from packlens.sources.scratch import scratch_folder
+from packlens.sources.scratch import materialize, scratch_folder
 from packlens.sources.tables import table_path
 
 # Below this size per core, a table is cheap enough to shuffle just to keep all cores busy.
 _SMALL_BYTES_PER_CORE = 16 << 20
-_LAST_ID = 2**63 - 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,12 +53,28 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def identity(id_column: str = "doc_id", text_column: str = "text") -> tuple[Column, Column]:
-    """Two values, never null, that identify and order documents even if ids are missing or repeat.
+class Numbered(NamedTuple):
+    """Documents with their numbers, and whether any rows share one."""
 
-    They are the id, with null last, and a checksum of the text. Rows that agree in both are one document.
+    rows: DataFrame
+    has_copies: bool
+
+
+def with_numbers(documents: DataFrame, name: str) -> Numbered:
+    """Add a long that identifies and orders the documents, whatever the type of ``doc_id``.
+
+    They are ordered by id, with null last, and then by the SHA-256 of the text. Rows that agree in both are copies
+    of one document and share its number. Distinct whole ids serve as they are, which takes no look at any text.
     """
-    return F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)), F.crc32(text_of(text_column))
+    rows, ids = documents.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids and isinstance(documents.schema["doc_id"].dataType, IntegralType):
+        return Numbered(documents.withColumn(name, F.col("doc_id").cast("long")), False)
+    key = unused_name(documents, "_identity")
+    identity = F.struct(F.isnull("doc_id").alias("is_last"), "doc_id", F.unhex(F.sha2(text_of(), 256)).alias("digest"))
+    keyed = documents.withColumn(key, identity)
+    distinct = materialize(keyed.select(key, F.lit(0).alias("all")).distinct())
+    numbers = materialize(rank_within(distinct, "all", [key], name).drop("all"))
+    return Numbered(materialize(keyed.join(numbers, key).drop(key)), numbers.count() < rows)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -6,7 +6,8 @@ A window is the first ``min_length`` bytes of a suffix, and it is a repeat if an
    without the text. A segment whose key is unique cannot hold a repeat, and most of a corpus ends there.
 2. The bytes of the other segments are shuffled by key, and each task sorts their suffixes (see ``suffix_sort``).
    Equal windows are neighbours in that suffix array, and all but the earliest are repeats.
-3. A frequent key is split between tasks. The windows that are the earliest of their part meet in a second sort.
+3. Every frequent key is split between tasks, by its exact count. The windows that are the earliest of their part
+   meet in a second sort.
 
 Hashes only decide where bytes meet. Whether they are equal is always decided by comparing them.
 """
@@ -31,7 +32,7 @@ from packlens.llm.batches import (
     slice_bounds,
     struct_array,
 )
-from packlens.llm.corpus import identity, text_of, with_fields
+from packlens.llm.corpus import shuffle_partitions, text_of, with_fields, with_numbers
 from packlens.llm.suffix_sort import sort_suffixes
 from packlens.operators.rows import union_all, unused_name
 from packlens.operators.skew import spread_out
@@ -40,14 +41,15 @@ from packlens.sources.scratch import materialize
 MIN_LENGTH = 100
 SEGMENTS_PER_KEY = 2048
 _SAMPLES_PER_PART = 8
-# Bounds the broadcast of frequent strings. A key that is not among them is split in the task that receives it.
+_MIN_SEGMENTS_PER_KEY = 128
+# The most frequent strings are spread even while keys are counted. Any other is rarer than all of these, so it sends
+# no more than about 1/5,000 of the keys, without their bytes, to the task that counts it.
 _MAX_FREQUENT_STRINGS = 200_000
 _SEGMENT_BYTES_AT_ONCE = 2 << 20
 
-_PLACES = "key long, id long, checksum long, place long, is_split boolean"
+_PLACES = "key long, id long, place long, is_split boolean"
 # A row without ``content`` reports windows that are repeats.
 _SEGMENTS = f"{_PLACES}, content binary"
-_DOCUMENT = ["id", "checksum"]
 # Stands for the anchor in the place of windows that are known to repeat those just before them.
 _ECHO = 0xFFFF
 
@@ -66,12 +68,11 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
     for batch in batches:
         for start, count in slice_bounds(sizes_of(batch["content"]), 4 * SLICE_BYTES):
             part = batch.slice(start, count)
-            yield part, Texts.of(part["content"]), part["id"].to_numpy() ^ part["checksum"].to_numpy() << 31
+            yield part, Texts.of(part["content"]), part["id"].to_numpy()
 
 
 def _rows(source: pa.RecordBatch, rows: np.ndarray, keys: np.ndarray, places: np.ndarray, **more) -> pa.RecordBatch:
-    documents = {name: source[name].take(rows) for name in _DOCUMENT}
-    return pa.record_batch({"key": keys, **documents, "place": places, **more})
+    return pa.record_batch({"key": keys, "id": source["id"].take(rows), "place": places, **more})
 
 
 def _choose_anchors(texts: DataFrame, min_length: int, segments_per_key: int) -> PerWorker[Anchors]:
@@ -89,7 +90,7 @@ def _choose_anchors(texts: DataFrame, min_length: int, segments_per_key: int) ->
 
 
 def _candidate_places(texts: DataFrame, anchors: PerWorker[Anchors]) -> DataFrame:
-    """For each document, the ``places`` of the segments that may share a window with another segment."""
+    """Each document's ``places`` of segments that may share a window, and how many are ``sharing`` each key."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, contents, seeds in _slices(batches):
@@ -101,27 +102,40 @@ def _candidate_places(texts: DataFrame, anchors: PerWorker[Anchors]) -> DataFram
 
     segments = spread_out(texts.mapInArrow(cut, _PLACES), ["key"])
     counted = segments.withColumn("sharing", F.count("*").over(Window.partitionBy("key")))
-    return _places_by_document(counted.where("is_split OR sharing > 1"))
+    listed = _by_document(counted.where("is_split OR sharing > 1"), F.struct("place", "sharing"))
+    return listed.select("id", F.col("places.place").alias("places"), "places.sharing")
 
 
-def _places_by_document(segments: DataFrame) -> DataFrame:
-    by_document = spread_out(segments.select(*_DOCUMENT, "place"), _DOCUMENT)
-    return by_document.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("place")).alias("places"))
+def _by_document(segments: DataFrame, place: Column) -> DataFrame:
+    by_document = spread_out(segments.select("id", place.alias("place")), ["id"])
+    return by_document.groupBy("id").agg(F.sort_array(F.collect_list("place")).alias("places"))
 
 
-def _with_content(texts: DataFrame, anchors: PerWorker[Anchors]) -> DataFrame:
-    """A row with the key and the bytes of each segment that a document's ``places`` list."""
+def _part_size(candidates: DataFrame, segments_per_key: int) -> int:
+    """How many segments of a key may meet: no more than asked for, nor than a quarter of what a task sorts."""
+    segments = candidates.agg(F.sum(F.size("places"))).first()[0] or 0
+    per_task = segments // shuffle_partitions(candidates.sparkSession)
+    return min(segments_per_key, max(per_task // 4, _MIN_SEGMENTS_PER_KEY))
+
+
+def _with_content(texts: DataFrame, anchors: PerWorker[Anchors], part_size: int) -> DataFrame:
+    """A row with the key and the bytes of each segment that a document's ``places`` list. Frequent keys are salted."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, contents, seeds in _slices(batches):
             listed = _unpack(ragged.owners(sizes_of(part["places"])), part["places"].flatten().to_numpy())
             all_sizes = listed.windows + anchors.get().window - 1
+            sharing = part["sharing"].flatten().to_numpy()
+            # With more parts than the root, the second sort would get more of a key than the first.
+            all_parts = np.ceil(np.minimum(sharing / part_size, np.sqrt(sharing))).astype(np.int64)
             for first, count in slice_bounds(all_sizes, _SEGMENT_BYTES_AT_ONCE):
                 segments = Segments(*(column[first : first + count] for column in listed))
                 sizes = all_sizes[first : first + count]
                 data = contents.data[ragged.ranges(contents.bounds[segments.row] + segments.start, sizes)]
                 keys, is_split = anchors.get().keys(contents, segments, seeds)
-                places = _place(*segments[1:])
+                places, parts = _place(*segments[1:]), all_parts[first : first + count]
+                draws = ragged.mix(ragged.mix(seeds.view(np.uint64))[segments.row] ^ places.view(np.uint64))
+                keys, is_split = keys + (draws.view(np.int64) % parts << 32), is_split | (parts > 1)
                 yield _rows(part, segments.row, keys, places, is_split=is_split, content=binary_array(data, sizes))
 
     return texts.mapInArrow(cut, _SEGMENTS)
@@ -172,7 +186,7 @@ def _window_rows(batch: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, wi
 
 
 def _in_key_order(segments: DataFrame) -> DataFrame:
-    return spread_out(segments, ["key"]).sortWithinPartitions("key", *_DOCUMENT, "place")
+    return spread_out(segments, ["key"]).sortWithinPartitions("key", "id", "place")
 
 
 def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,20 +236,27 @@ def _repeats(segments: DataFrame, min_length: int) -> DataFrame:
     return _in_key_order(_in_key_order(segments).mapInArrow(first_sort, _SEGMENTS)).mapInArrow(second_sort, _SEGMENTS)
 
 
-def _repeated_places(texts: DataFrame, min_length: int, segments_per_key: int) -> DataFrame:
-    """For each document that has any, the ``places`` of its runs of repeated windows."""
+def _candidate_segments(texts: DataFrame, min_length: int, segments_per_key: int) -> tuple[DataFrame, DataFrame]:
+    """The segments that have to be sorted, and the ``place`` of each echo, which is a repeat in any case."""
 
     def is_echo(place: Column) -> Column:
         return place.bitwiseAND(_ECHO) == _ECHO
 
+    def undecided(values: str) -> Column:
+        return F.filter(values, lambda _, number: ~is_echo(F.get("places", number))).alias(values)
+
     anchors = _choose_anchors(texts, min_length, segments_per_key)
     candidates = materialize(_candidate_places(texts, anchors), release_shuffles=True)
-    echoes = candidates.select(*_DOCUMENT, F.explode(F.filter("places", is_echo)).alias("place"))
-    undecided = candidates.withColumn("places", F.filter("places", lambda place: ~is_echo(place)))
-    copy = F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy(*_DOCUMENT))
-    listed = spread_out(texts, _DOCUMENT).join(undecided, _DOCUMENT).withColumn("copy", copy).where("copy = 1")
-    repeats = union_all(echoes, _repeats(_with_content(listed, anchors), min_length))
-    return materialize(_places_by_document(repeats), release_shuffles=True)
+    echoes = candidates.select("id", F.explode(F.filter("places", is_echo)).alias("place"))
+    listed = spread_out(texts, ["id"]).join(candidates.select("id", undecided("places"), undecided("sharing")), "id")
+    return _with_content(listed, anchors, _part_size(candidates, segments_per_key)), echoes
+
+
+def _repeated_places(texts: DataFrame, min_length: int, segments_per_key: int) -> DataFrame:
+    """For each document that has any, the ``places`` of its runs of repeated windows."""
+    segments, echoes = _candidate_segments(texts, min_length, segments_per_key)
+    repeats = union_all(echoes, _repeats(segments, min_length))
+    return materialize(_by_document(repeats, F.col("place")), release_shuffles=True)
 
 
 def _cut_out(values: pa.Array, places: pa.Array, min_length: int) -> pa.Array:
@@ -275,20 +296,22 @@ def remove_repeated_spans(
     - ``kept_bytes``: all other bytes;
     - ``kept_text``: those as a string, without the characters of which a span took some bytes.
 
-    A null text is empty and a null id comes last. Rows with the same id and text are one document and get the same
-    result; different texts under one id are ordered by their checksums. ``segments_per_key`` only balances the work.
+    A null text is empty, a text counts whole however long it is, and an empty table gives no rows. Ids may be of any
+    type, null or repeated; ``with_numbers`` gives their order. Rows with the same id and text are one document and
+    get the same result. ``segments_per_key`` only balances the work.
     """
     if not ANCHOR_BYTES <= min_length <= MAX_WINDOW:
         raise ValueError(f"min_length must be from {ANCHOR_BYTES} to {MAX_WINDOW}")
-    number, checksum, places = (unused_name(documents, f"_{name}") for name in (*_DOCUMENT, "places"))
-    keyed = documents.withColumns(dict(zip((number, checksum), identity())))
-    texts = keyed.select(number, checksum, text_of().cast("binary")).toDF(*_DOCUMENT, "content")
-    repeats = _repeated_places(texts, min_length, segments_per_key).toDF(number, checksum, places)
+    number, places = unused_name(documents, "_id"), unused_name(documents, "_places")
+    keyed, has_copies = with_numbers(documents, number)
+    texts = keyed.select(number, text_of().cast("binary")).toDF("id", "content")
+    distinct = materialize(texts.distinct()) if has_copies else texts
+    repeats = _repeated_places(distinct, min_length, segments_per_key).toDF(number, places)
 
     def cut_out(values: pa.Array, found: pa.Array) -> pa.Array:
         return _cut_out(values, found, min_length)
 
     fields = "removed_spans array<struct<start long, end long>>, kept_bytes binary, kept_text string"
-    joined = spread_out(keyed, [number, checksum]).join(repeats, [number, checksum], "left")
+    joined = spread_out(keyed, [number]).join(repeats, number, "left")
     cut = per_slice(cut_out, fields, text_of().cast("binary"), F.col(places))
-    return with_fields(joined, cut).drop(number, checksum, places)
+    return with_fields(joined, cut).drop(number, places)

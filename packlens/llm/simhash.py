@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from packlens.llm import ragged
 from packlens.llm.batches import byte_strings, per_slice
 from packlens.llm.components import LINKS, contract, smallest_reachable
-from packlens.llm.corpus import identity, shuffle_partitions, text_of
+from packlens.llm.corpus import shuffle_partitions, text_of, with_numbers
 from packlens.operators.rows import unused_name
-from packlens.operators.skew import salted_join, spread_out
+from packlens.operators.skew import fits_broadcast, salted_join, spread_out
 from packlens.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -112,7 +112,7 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
         return pa.table(_collisions(owners, variants, max_distance))
 
     each_move = F.explode(F.from_json(F.lit(str(moves.tolist())), "array<long>"))
-    routed = fingerprints.select("fingerprint").distinct().withColumn("move", each_move)
+    routed = spread_out(fingerprints.select("fingerprint").distinct(), ["fingerprint"]).withColumn("move", each_move)
     bucket = _fold_column(F.col("fingerprint"), bits).bitwiseXOR(F.col("move"))
     by_bucket = spread_out(routed.select(bucket.alias("bucket"), "fingerprint"), ["bucket"])
     return by_bucket.groupBy("bucket").applyInArrow(meet, LINKS).distinct()
@@ -132,7 +132,8 @@ def near_duplicate_groups(
     """For each row, ``doc_id``, ``fingerprint`` and ``component_id``: the smallest id that a chain of links reaches.
 
     Null and blank texts have fingerprint 0 and link like any other. A repeated row comes out as often as it went
-    in. A row without an id takes part but never names a component; one of only such rows has a null id.
+    in. A row without an id takes part but never names a component; one of only such rows has a null id. Other
+    columns go, and an empty table gives no rows. A text counts whole, however long it is.
     """
     fingerprinted = documents.select("doc_id", simhash(text_of(), shingle_words).alias("fingerprint"))
     grouped = _with_groups(fingerprinted, max_distance)
@@ -143,12 +144,24 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep exactly one row of each group of near duplicates, with all its columns: that with the smallest id."""
+    """Keep exactly one row of each group of near duplicates, with all its columns: that with the smallest id.
+
+    Ids may be of any type, null or repeated; ``with_numbers`` gives their order. Null and blank texts are one group,
+    a text counts whole, and an empty table gives no rows. The decisions are made without the texts. Those are
+    shuffled only if the list of the rows to drop is too large to broadcast, and only copies of a row are ranked.
+    """
     key, copy = unused_name(documents, "_document"), unused_name(documents, "_copy")
-    number, checksum = identity()
-    keyed = documents.withColumn(key, F.struct(number.alias("id"), checksum.alias("checksum")))
-    grouped = _with_groups(keyed.select(key, simhash(text_of(), shingle_words).alias("fingerprint")), max_distance)
+    numbered, has_copies = with_numbers(documents, key)
+    grouped = _with_groups(numbered.select(key, simhash(text_of(), shingle_words).alias("fingerprint")), max_distance)
     keepers = grouped.groupBy("group").agg(F.min(key).alias(key)).select(key)
-    hashed = keyed.withColumn(copy, F.xxhash64(F.struct("*").cast("string")))
-    numbered = hashed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
-    return numbered.where(F.col(copy) == 1).join(keepers, key).drop(key, copy)
+    set_aside = grouped.select(key).subtract(keepers)
+    if has_copies:
+        copied = materialize(grouped.groupBy(key).count().where("count > 1").join(keepers, key).select(key))
+        set_aside = set_aside.union(copied)
+    listed = materialize(set_aside)
+    kept = numbered.join(F.broadcast(listed) if fits_broadcast(listed) else listed, key, "left_anti").drop(key)
+    if not has_copies:
+        return kept
+    hashed = numbered.join(copied, key, "left_semi").withColumn(copy, F.xxhash64(F.struct("*").cast("string")))
+    ranked = hashed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
+    return kept.union(ranked.where(F.col(copy) == 1).drop(key, copy))

@@ -28,13 +28,16 @@ ODD_TEXTS = [
     "ab" * 1500,
     "-=" * 200 + "=" * 777,
 ]
+# Two texts with the same CRC-32.
+COLLIDING_TEXTS = ["plumless", "buckeroo"]
 RUDE_WORDS = ["grobnik", "snarfle", "vexmuck"]
 # Names that the operators use for results or for their own work.
 CLASHING_NAMES = (
     "score n_tokens ids starts ends decoded_bytes sketch fingerprint group component_id key id checksum place places "
     "content copy kept_text kept_bytes others piece start sequence_id offset count rank host path rule verdict "
     "bad_rate _fields _id _checksum _places _document _copy _shard _before _number _slot _salt _salts _key_hash "
-    "windows window cluster distance upper lower previous draw n_words word_chars word_length base_failed kept"
+    "windows window cluster distance upper lower previous draw n_words word_chars word_length base_failed kept "
+    "number _identity all meta.lang"
 ).split()
 
 _SCHEMAS = {

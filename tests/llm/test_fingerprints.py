@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from packlens.llm import fingerprints
+from packlens.llm.versions import compare_versions, with_next_document
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, plan_of
 
@@ -70,3 +71,17 @@ def test_odd_rows_are_sketched_without_python(spark):
     assert dict(prints)[0] == dict(prints)[3] == "" and len(dict(prints)[4]) == 16
     assert dict(prints)[4] == dict(prints)[None]
     assert fingerprints.merge_parts(fingerprints.with_sketch(rows.limit(0)), ["doc_id"]).count() == 0
+
+
+def test_copies_of_a_row_get_the_same_successor(spark):
+    rows = [(1, "a"), (1, "a"), (2, None), (None, "d"), (5, "c"), (5, "c")]
+    paired = with_next_document(with_clashing_columns(documents(spark, rows)))
+    assert_same_rows(paired.select("doc_id", "next_text"), [(1, ""), (1, ""), (2, "c"), (5, "d"), (5, "d"), (None, "a")])
+    assert with_next_document(documents(spark, [])).isEmpty()
+
+
+def test_versions_of_a_very_long_and_of_an_empty_text(spark):
+    paired = with_next_document(documents(spark, [(1, prose(random.Random(20), 200_000)), (2, None)]))
+    halved = paired.withColumn("edited", F.expr("right(text, length(text) div 2)"))
+    long, empty = sorted(compare_versions(halved).collect())
+    assert (long.near_edited, long.near_next, empty.near_edited) == (pytest.approx(0.5, abs=0.2), 0, 1)

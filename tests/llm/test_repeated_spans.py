@@ -12,8 +12,8 @@ from packlens.llm import queries, repeated_spans
 from packlens.llm.anchors import Anchors, Texts, join_echoes
 from packlens.llm.repeated_spans import remove_repeated_spans
 from packlens.llm.suffix_sort import sort_suffixes
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows, records
+from tests.llm.corpora import COLLIDING_TEXTS, ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.support import assert_same_rows, frame, records
 
 
 def brute_force(rows, length=100):
@@ -88,6 +88,27 @@ def test_repeated_rows_missing_ids_and_clashing_columns(spark):
     assert_same_rows(cut, [(*row, "mine") for row in kept])
 
 
+@pytest.mark.parametrize(("kind", "ids"), [("long", [3, None, None]), ("string", ["u-10", "u-9", "u-9"])])
+def test_texts_with_one_id_and_one_checksum_are_two_documents(spark, kind, ids):
+    shared = " ".join(map(str, range(60)))
+    rows = zip(ids, ["first", *(shared + text for text in COLLIDING_TEXTS)])
+    kept = [row.kept_text for row in remove_repeated_spans(frame(spark, f"doc_id {kind}, text string", rows)).collect()]
+    assert sorted(text.removeprefix(shared) for text in kept) == ["buckeroo", "first", "plumless"]
+    assert "".join(kept).count(shared) == 1
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "_MAX_FREQUENT_STRINGS", 50)
+    draw = random.Random(8)
+    pages = [prose(draw, 40) for _ in range(12)]
+    rows = [(doc_id, prose(draw, 2) + pages[doc_id % 12]) for doc_id in range(12 * 400)]
+    texts = documents(spark, rows).selectExpr("doc_id AS id", "CAST(text AS binary) AS content")
+    segments, _ = repeated_spans._candidate_segments(texts, 100, 32)
+    assert segments.groupBy("key").count().agg({"count": "max"}).first()[0] < 64
+    cut = remove_repeated_spans(documents(spark, rows), segments_per_key=32)
+    assert_same_rows(cut.select("doc_id", "removed_spans", "kept_bytes"), brute_force(rows))
+
+
 def test_kept_text_drops_characters_that_a_span_divides(spark):
     passage = "".join(f"{number:04}" for number in range(30))
     cut = remove_repeated_spans(documents(spark, [(1, f"{passage}é"), (2, f"<{passage}è>")])).where("doc_id = 2")

@@ -11,7 +11,7 @@ from packlens.llm import queries
 from packlens.llm.components import LINKS, smallest_reachable
 from packlens.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
 from packlens.session import ROWS_PER_SALT
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpora import COLLIDING_TEXTS, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, records, settings
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", ROWS_PER_SALT.key: 50}
@@ -78,6 +78,12 @@ def test_one_row_of_each_group_stays(spark):
         assert_same_rows(kept.select("doc_id", "text"), [copies[0], (None, other), (2, None)])
 
 
+@pytest.mark.parametrize(("kind", "ids"), [("long", [None, None, 7, 3]), ("string", ["u-1", "u-1", "u-9", "u-10"])])
+def test_texts_with_one_id_and_one_checksum_both_stay(spark, kind, ids):
+    rows = list(zip(ids, [*COLLIDING_TEXTS, "the same words", "The same words"]))
+    assert_same_rows(drop_near_duplicates(frame(spark, f"doc_id {kind}, text string", rows)), [*rows[:2], rows[3]])
+
+
 def test_components_of_the_sample(spark, sample_dir):
     prints = {row["doc_id"]: fingerprint(row["text"]) for row in records(sample_dir, "documents")}
     expected = [(doc_id, f"{prints[doc_id]:016x}", root) for doc_id, root in components(prints, 4).items()]
