@@ -4,6 +4,7 @@ Features are binned. Boosting visits the terms in turn, fits a shallow tree to e
 adds a fraction of its leaves to that term's lookup table. A prediction adds one entry of every table.
 """
 
+import json
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -58,6 +59,15 @@ class AdditiveModel:
         bins = _binned(features, self.edges)
         return sigmoid(self.intercept + sum(table[_cells(bins, term)] for term, table in self.tables.items()))
 
+    def to_json(self) -> str:
+        return json.dumps({**vars(self), "tables": list(self.tables.items())}, default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> "AdditiveModel":
+        stored = json.loads(text)
+        tables = {tuple(term): np.array(table) for term, table in stored["tables"]}
+        return cls(list(map(np.array, stored["edges"])), stored["intercept"], tables)
+
 
 @dataclass(frozen=True)
 class CyclicBoosting:

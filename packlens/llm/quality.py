@@ -92,6 +92,13 @@ class QualityModel:
 
         return per_slice(quality, "double", text_of(text_column))
 
+    def to_json(self) -> str:
+        return self.additive.to_json()
+
+    @classmethod
+    def from_json(cls, text: str) -> "QualityModel":
+        return cls(AdditiveModel.from_json(text))
+
 
 def fit_quality(
     documents: DataFrame,
@@ -115,5 +122,8 @@ def fit_quality(
 
 
 def with_quality(documents: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
-    """Add ``score``, from 0 to 1, replacing a column of that name. Every row stays, and nothing is shuffled."""
+    """Add ``score``, from 0 to 1, replacing a column of that name. Every row stays, and nothing is shuffled.
+
+    A null text is scored as an empty one, a long one whole, and equal texts alike. An empty table gives no rows.
+    """
     return documents.withColumn("score", model.score(text_column))

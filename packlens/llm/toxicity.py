@@ -1,10 +1,11 @@
 """Scores toxicity with a sparse logistic regression over hashed word n-grams and skip-grams.
 
 A text has thousands of features, and a single one can make it toxic. So features are hashed widely enough that
-harmless ones do not collide with toxic ones, and a counting pass first screens out those unrelated to the label.
+harmless ones do not collide with toxic ones, and Spark first counts them all to drop those unrelated to the label.
 Words also count by their stems, so that an insult is recognised in a form that no labelled text has.
 """
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from packlens.llm.batches import (
     slice_bounds,
     strings,
 )
-from packlens.llm.corpus import labelled_sample, text_of
+from packlens.llm.corpus import labelled_sample, stored, text_of
 from packlens.llm.ftrl import Ftrl, sigmoid
 from packlens.llm.words import Words, as_characters
 from packlens.sources.scratch import materialize
@@ -40,6 +41,8 @@ STEM_USES = 3
 _MIN_EVIDENCE = 10.83
 _MIN_TOXIC_TEXTS = 2
 _FILTER_BITS = 23
+# Clean texts are counted only for features that pass a filter of this many bits. A fuller one passes more, never less.
+_SCREEN_BITS = 24
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -57,11 +60,16 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows[used], stems[used] + earlier_uses
 
 
-def _distinct_features(texts: pa.Array) -> pa.Array:
+def _occurrences(texts: pa.Array, screen: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's number and a feature whose bit in ``screen`` is set, ordered by feature."""
     rows, hashes = map(np.concatenate, zip(*_features(texts)))
-    order = np.lexsort((hashes, rows))
+    if screen is not None:
+        bits = hashes.view(np.uint64) >> np.uint64(64 - _SCREEN_BITS)
+        passed = np.flatnonzero(screen[bits >> np.uint64(6)] >> (bits & np.uint64(63)) & np.uint64(1))
+        rows, hashes = rows[passed], hashes[passed]
+    order = np.lexsort((rows, hashes))
     distinct = order[ragged.changes(rows[order], hashes[order])]
-    return list_array(hashes[distinct], np.bincount(rows[distinct], minlength=len(texts)))
+    return rows[distinct], hashes[distinct]
 
 
 class _FeatureIndex:
@@ -103,40 +111,67 @@ class ToxicityModel:
 
         return per_slice(toxicity, "double", text_of(text_column))
 
+    def to_json(self) -> str:
+        return json.dumps(vars(self), default=np.ndarray.tolist)
 
-def _candidates(sample: DataFrame, limit: int) -> np.ndarray:
-    """The features that occur in the most toxic texts."""
-    features = F.explode(per_slice(_distinct_features, "array<long>", F.col("text")))
-    counts = sample.where("is_toxic").select(features.alias("hash")).groupBy("hash").count()
-    frequent = counts.where(F.col("count") >= _MIN_TOXIC_TEXTS).orderBy(F.desc("count"), "hash").limit(limit)
-    return np.sort(frequent.select("hash").toArrow()["hash"].to_numpy())
+    @classmethod
+    def from_json(cls, text: str) -> "ToxicityModel":
+        fields = json.loads(text)
+        return cls(np.array(fields["hashes"], np.int64), np.array(fields["weights"]), fields["bias"])
 
 
-def _text_counts(sample: DataFrame, hashes: np.ndarray) -> np.ndarray:
-    """In how many clean texts, and in the second row how many toxic texts, each feature occurs."""
-    index, size = PerWorker(sample.sparkSession, _FeatureIndex, hashes), len(hashes)
+def _distinct_texts(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """Each ``text`` once, and whether most of its labels say that it ``is_toxic``. Only digests are grouped."""
+    spread = labelled.hint("rebalance")
+    numbers = {"row": F.monotonically_increasing_id(), "digest": F.unhex(F.sha2("text", 256))}
+    rows = stored(spread.withColumns(numbers), "sample")
+    verdicts = rows.groupBy("digest").agg(F.min("row").alias("row"), (F.avg("label") >= 0.5).alias("is_toxic"))
+    chosen = materialize(verdicts.orderBy("digest").limit(max_rows).drop("digest"))
+    return rows.join(F.broadcast(chosen), "row").select("text", "is_toxic")
+
+
+def _text_counts(sample: DataFrame, screen: np.ndarray | None = None) -> DataFrame:
+    """In how many ``clean`` and ``toxic`` texts each feature ``hash`` occurs."""
+    shared = sample.sparkSession.sparkContext.broadcast(screen)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * size, np.int64)
         for batch in batches:
             is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)
             for start, length in slice_bounds(sizes_of(batch["text"]), SLICE_BYTES):
-                rows, features = index.get().find(batch["text"].slice(start, length))
-                np.add.at(counts, is_toxic[start + rows] * size + features, 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "texts": counts[cells]})
+                rows, hashes = _occurrences(batch["text"].slice(start, length), shared.value)
+                firsts, texts = ragged.runs(ragged.changes(hashes))
+                toxic = ragged.sums(is_toxic[start + rows], texts)
+                yield pa.record_batch({"hash": hashes[firsts], "clean": texts - toxic, "toxic": toxic})
+
+    partial = sample.mapInArrow(count, "hash long, clean long, toxic long")
+    return partial.groupBy("hash").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+
+
+def _screen_of(features: DataFrame) -> np.ndarray:
+    """A filter of fixed size in which the bit of each feature is set."""
+    bit = F.shiftrightunsigned("hash", 64 - _SCREEN_BITS).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    places, words = features.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(mask)).toArrow().columns
+    screen = np.zeros(1 << (_SCREEN_BITS - 6), np.int64)
+    screen[places.to_numpy()] = words.to_numpy()
+    return screen.view(np.uint64)
+
 
-    partial = sample.select("text", "is_toxic").mapInArrow(count, "cell long, texts long")
-    cells, texts = partial.groupBy("cell").sum("texts").toArrow().columns
-    return np.bincount(cells.to_numpy(), texts.to_numpy(), 2 * size).reshape(2, size)
+def _evidence(totals: dict[str, int]) -> Column:
+    """The G statistic of a feature's two-by-two table against the label, given the ``totals`` of both kinds of text."""
+    texts, having, terms = max(sum(totals.values()), 1), F.col("clean") + F.col("toxic"), []
+    for kind, total in totals.items():
+        for observed, among in ((F.col(kind), having), (total - F.col(kind), texts - having)):
+            terms.append(F.when(observed > 0, observed * F.log(observed / (among * (total / texts)))).otherwise(0.0))
+    return 2 * sum(terms)
 
 
-def _evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The G statistic of each feature's two-by-two table against the label."""
-    observed = np.stack([counts, totals - counts])
-    expected = observed.sum(axis=1, keepdims=True) * totals / max(totals.sum(), 1)
-    ratios = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
-    return 2 * (observed * np.log(ratios)).sum(axis=(0, 1))
+def _telling_features(sample: DataFrame, totals: dict[str, int]) -> pa.Table:
+    """The text counts of every feature that several toxic texts have and that is related to the label, by hash."""
+    is_repeated = F.col("toxic") >= _MIN_TOXIC_TEXTS
+    screen = _screen_of(_text_counts(sample.where("is_toxic")).where(is_repeated))
+    telling = _text_counts(sample, screen).where(is_repeated & (_evidence(totals) >= _MIN_EVIDENCE))
+    return telling.toArrow().sort_by("hash")
 
 
 def fit_toxicity(
@@ -144,24 +179,20 @@ def fit_toxicity(
     labels: DataFrame,
     label_column: str = "toxic",
     max_training_rows: int = 50_000,
-    max_candidates: int = 200_000,
     learner: Ftrl = Ftrl(),
 ) -> ToxicityModel:
     """Train on the whole texts of at most ``max_training_rows`` labelled documents, each distinct text once.
 
-    The model has at most ``max_candidates`` weights, whatever the size of the corpus. A feature's value is its
-    smoothed log-likelihood ratio, which lets telling features pass the L1 penalty first. Without any labelled row,
-    every text scores 0.5.
+    Each feature is judged by its own counts alone, however many others there are. Its value is its smoothed
+    log-likelihood ratio, which lets telling features pass the L1 penalty first. Without any labelled row, every
+    text scores 0.5.
     """
-    labelled = labelled_sample(documents, labels, label_column, max_training_rows)
-    sample = materialize(labelled.groupBy("text").agg((F.avg("label") >= 0.5).alias("is_toxic")))
-    totals = np.array(sample.agg(F.count_if(~F.col("is_toxic")), F.count_if("is_toxic")).first())[:, None]
-    hashes = _candidates(sample, max_candidates)
-    counts = _text_counts(sample, hashes)
-    is_telling = _evidence(counts, totals) >= _MIN_EVIDENCE
-    shares = (totals + 1) / (totals.sum() + 2)
-    clean_rate, toxic_rate = (counts[:, is_telling] + shares) / shares
-    hashes, values = hashes[is_telling], np.log(toxic_rate / clean_rate)
+    sample = _distinct_texts(labelled_sample(documents, labels, label_column, max_training_rows), max_training_rows)
+    totals = sample.agg(F.count_if(~F.col("is_toxic")).alias("clean"), F.count_if("is_toxic").alias("toxic")).first()
+    hashes, *counts = (column.to_numpy() for column in _telling_features(sample, totals.asDict()).columns)
+    shares = (np.array(totals)[:, None] + 1) / (sum(totals) + 2)
+    clean_rate, toxic_rate = (counts + shares) / shares
+    values = np.log(toxic_rate / clean_rate)
     index = PerWorker(sample.sparkSession, _FeatureIndex, hashes)
 
     def coordinates(texts: pa.Array) -> pa.Array:
