@@ -15,7 +15,7 @@ from packlens.functions.arrays import bind
 from packlens.llm.byte_bpe import ID_BYTES
 from packlens.llm.corpus import shuffle_partitions
 from packlens.llm.packing_plan import plan_sequences
-from packlens.operators.rows import named, unnest, unused_name
+from packlens.operators.rows import named, quoted, unnest, unused_name
 from packlens.sources.scratch import materialize
 
 _SLOT_FIELDS = ("length", "first_number", "end_number", "per_sequence", "first_sequence", "first_offset")
@@ -58,12 +58,13 @@ def _slots(plan: Counter) -> pa.Table:
 def _numbered(pieces: DataFrame, name: str) -> DataFrame:
     """Number the pieces of each length from 0. Full pieces may be most of all, so each length is split in shards."""
     shard, before = unused_name(pieces, "_shard"), unused_name(pieces, "_before")
-    content = F.xxhash64(*(pieces[column] for column, kind in pieces.dtypes if "map<" not in kind))
+    content = F.xxhash64(*(quoted(column) for column, kind in pieces.dtypes if "map<" not in kind))
     sharded = pieces.withColumn(shard, F.pmod(content, F.lit(shuffle_partitions(pieces.sparkSession))))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy(shard)) - F.col("count")
     offsets = sharded.groupBy("length", shard).count().select("length", shard, earlier.alias(before))
     place = F.row_number().over(Window.partitionBy("length", shard).orderBy(content)) - 1
-    return sharded.join(offsets, ["length", shard]).select(*pieces.columns, (F.col(before) + place).alias(name))
+    number = (F.col(before) + place).alias(name)
+    return sharded.join(offsets, ["length", shard]).select(*map(quoted, pieces.columns), number)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -71,6 +72,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Every row gets a place of its own, also a repeated one or one without an id. All other columns are carried
     along, and existing ones of the two names are replaced. The broadcast plan's size depends only on ``capacity``.
+    An empty table gives no rows.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     demand = np.zeros(capacity + 1, np.int64)

@@ -3,20 +3,33 @@
 A configuration is a multiset of lengths that fits one sequence. The configuration linear program asks for the fewest
 sequences, in fractions of configurations, that cover the histogram. Multiplicative weights solve it: lengths that
 are short of room get dearer, configurations worth more than one sequence get more use, and a knapsack finds new ones
-at the current prices. The solution is rounded down, and best fit places the few pieces that remain.
+at the current prices. The solution is rounded down, and best fit places the few pieces that remain. The
+prices also prove how many sequences are needed at least, and the search ends once a plan is that good.
 """
 
+import logging
+import math
 from collections import Counter, defaultdict
-from itertools import chain, compress
+from collections.abc import Iterator
+from itertools import chain, compress, islice
 
 import numpy as np
 
 from packlens.llm import ragged
 
+log = logging.getLogger(__name__)
+
 # Pairs of a length and how many pieces have it, longest first.
 Configuration = tuple[tuple[int, int], ...]
 
-_PRICINGS = 60
+# A plan is good enough if it exceeds the lower bound by no more than this share and one sequence.
+_GAP = 1e-5
+_PRICINGS_PER_PLAN = 20
+# The search also ends after this many plans without a better one, if the gap is within this share or within the
+# sequence per length that rounding can cost.
+_PATIENCE, _SETTLED_GAP = 5, 1e-3
+# Only a guard against a search that never settles.
+MAX_PLANS = 150
 _UPDATES_PER_PRICING = 40
 # Good configurations differ in worth by thousandths, so usage moves in large steps and prices in small ones.
 _USAGE_STEP, _PRICE_STEP = 300.0, 1 / 3000
@@ -75,18 +88,35 @@ def _reweigh(usage: dict[Configuration, float], prices: np.ndarray, demand: np.n
     return dict(compress(zip(usage, amounts.tolist()), is_used))
 
 
-def solve_fractionally(demand: np.ndarray) -> dict[Configuration, float]:
-    """How many sequences, in fractions, to give each configuration. ``demand[length]`` pieces have each length."""
-    lengths = np.flatnonzero(demand)
+def _bound_by_size(demand: np.ndarray) -> float:
+    """The lower bound of Martello and Toth (1990), which counts the room that only the shortest pieces can use."""
+    capacity = len(demand) - 1
+    pieces, tokens = ragged.offsets_of(demand), ragged.offsets_of(demand * np.arange(capacity + 1))
+    shortest = np.arange(capacity // 2 + 1)
+    alone_from = capacity - shortest + 1
+    by_room = pieces[-1] - pieces[alone_from] + (tokens[alone_from] - tokens[shortest]) / capacity
+    by_halves = pieces[-1] - (pieces[capacity // 2 + 1] + pieces[(capacity + 1) // 2]) / 2
+    return max(by_room.max(), by_halves)
+
+
+def fractional_solutions(demand: np.ndarray) -> Iterator[tuple[dict[Configuration, float], float]]:
+    """Ever better numbers of sequences, in fractions, for each configuration, each with a lower bound on their sum.
+
+    Prices at which no configuration is worth more than one sequence solve the dual program, which gives the bound.
+    """
+    lengths, bound = np.flatnonzero(demand), _bound_by_size(demand)
     prices = np.arange(len(demand)) / (len(demand) - 1)
     usage: dict[Configuration, float] = {}
-    for pricing in range(_PRICINGS if lengths.size else 0):
-        for configuration, worth in _best_configurations(prices, lengths).items():
-            if worth >= 1 - _TOLERANCE or not pricing:
+    while True:
+        best, is_first = _best_configurations(prices, lengths), not usage
+        bound = max(bound, demand @ prices / max(best.values()))
+        unplaced = set(lengths.tolist()).difference(length for configuration in usage for length, _ in configuration)
+        for configuration, worth in best.items():
+            if worth >= 1 - _TOLERANCE or any(length in unplaced for length, _ in configuration):
                 most = min(demand[length] / count for length, count in configuration)
-                usage.setdefault(configuration, most * (_FIRST_SHARE if pricing else 0.5))
+                usage.setdefault(configuration, most * (0.5 if is_first else _FIRST_SHARE))
         usage = _reweigh(usage, prices, demand)
-    return usage
+        yield usage, bound
 
 
 def _best_fit(sequences: Counter, demand: np.ndarray) -> Counter:
@@ -112,12 +142,7 @@ def _best_fit(sequences: Counter, demand: np.ndarray) -> Counter:
     return planned
 
 
-def plan_sequences(demand: np.ndarray) -> Counter:
-    """How many sequences get each configuration, so that every piece has exactly one place.
-
-    ``demand[length]`` pieces have each length, from 1 to the capacity, which is the last index.
-    """
-    usage = solve_fractionally(demand)
+def _rounded(usage: dict[Configuration, float], demand: np.ndarray) -> Counter:
     left, sequences = demand.copy(), Counter()
     for configuration in sorted(usage, key=_filled, reverse=True):
         available = min(int(left[length]) // count for length, count in configuration)
@@ -125,3 +150,24 @@ def plan_sequences(demand: np.ndarray) -> Counter:
         for length, count in configuration:
             left[length] -= count * sequences[configuration]
     return _best_fit(+sequences, left)
+
+
+def plan_sequences(demand: np.ndarray, max_plans: int = MAX_PLANS) -> Counter:
+    """How many sequences get each configuration, so that every piece has exactly one place.
+
+    ``demand[length]`` pieces have each length, from 1 to the capacity, which is the last index. If ``max_plans``
+    have not closed the gap to the lower bound, the best of them is used and a warning says how large the gap is.
+    """
+    if not demand.any():
+        return Counter()
+    solutions = islice(fractional_solutions(demand), _PRICINGS_PER_PLAN - 1, None, _PRICINGS_PER_PLAN)
+    best, found_at = _best_fit(Counter(), demand), 0
+    for number, (usage, bound) in enumerate(islice(solutions, max_plans)):
+        if (plan := _rounded(usage, demand)).total() < best.total():
+            best, found_at = plan, number
+        gap = best.total() - math.ceil(bound * (1 - 1e-12))
+        has_settled = number - found_at >= _PATIENCE and gap <= max(_SETTLED_GAP * bound, np.count_nonzero(demand))
+        if gap <= _GAP * bound + 1 or has_settled:
+            return best
+    log.warning("The packing plan has %d sequences, which may be up to %d too many", best.total(), gap)
+    return best

@@ -3,6 +3,8 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
+from itertools import product
 
 import numpy as np
 import pytest
@@ -55,6 +57,28 @@ def test_plan_places_every_piece_in_nearly_the_fewest_sequences(lengths, copies,
     assert plan.total() <= slack * math.ceil(demand @ np.arange(1025) / 1024)
 
 
+def test_the_solver_goes_on_until_the_gap_is_closed_or_warns(caplog):
+    demand = np.bincount(np.random.default_rng(25).integers(200, 500, 50_000), minlength=1025) * 1000
+    assert plan_sequences(demand).total() <= 17_105_000 and not caplog.text
+    assert plan_sequences(demand, max_plans=1).total() > 17_110_000 and "too many" in caplog.text
+
+
+@pytest.mark.filterwarnings("error")
+@pytest.mark.parametrize("seed", range(12))
+def test_small_plans_are_within_a_sequence_of_trying_everything(seed):
+    draw = np.random.default_rng(seed)
+    lengths, counts = draw.choice(np.arange(8, 40), 4, replace=False), draw.integers(1, 9, 4)
+    fitting = [chosen for chosen in product(range(7), repeat=4) if 0 < lengths @ chosen <= 50]
+
+    @cache
+    def fewest(left):
+        rests = {tuple(max(have - taken, 0) for have, taken in zip(left, chosen)) for chosen in fitting} - {left}
+        return 1 + min(map(fewest, rests)) if any(left) else 0
+
+    demand = np.bincount(lengths, counts, 51).astype(int)
+    assert 0 <= plan_sequences(demand).total() - fewest(tuple(counts.tolist())) <= 1
+
+
 def test_only_the_first_piece_is_short(spark):
     def packed(*ids):
         return np.array(ids, "<u4").tobytes()
