@@ -5,52 +5,24 @@ posting bound what a term can add to a score, for query weights of either sign.
 reach the best scores so far are non-essential: they are only looked up for vectors that the others make competitive.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packlens.llm import ragged
-from packlens.llm.batches import sizes_of
-from packlens.llm.corpus import shuffle_partitions
-from packlens.operators.skew import spread_out
-from packlens.sources.scratch import materialize
+from packlens.llm.block_search import BlockSearch, Leaders, score_window, searchable
+from packlens.llm.vectors import as_longs, multipliable
 
-_LONG = np.iinfo(np.int64)
 # The first threshold comes from fully scoring the vectors that do best on this many of the strongest terms.
 _SEED_TERMS = 12
 _SEEDS_PER_RESULT = 8
 # The share of the threshold that non-essential bounds may add up to. Any share below 1 is exact. Dense vectors have
 # a posting for every term, and near 1 about half of them would have to be probed.
 _NON_ESSENTIAL_SHARE = 0.5
-# Fewer queries than this are not worth another copy of the vectors.
-_SMALL_BLOCK = 1024
-
-
-def quantize(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` for each component, within the range of a long. Null if any is null or not finite."""
-    doubles = vector.cast("array<double>")
-    is_usable = F.forall(doubles, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    return F.when(is_usable, F.transform(doubles, lambda x: F.floor(x * scale)))
-
-
-def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    sizes = sizes_of(vectors)
-    matrix = np.zeros((len(vectors), dimensions), np.int64)
-    matrix[ragged.owners(sizes), ragged.ranges(0, sizes)] = vectors.flatten().to_numpy()
-    return matrix
-
-
-def _exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
-    """The fastest type in which no sum of products is rounded or overflows."""
-    bound = queries.shape[1] * math.prod(np.abs(side, dtype=float).max(initial=1) for side in (queries, vectors))
-    return np.float32 if bound < 2**23 else np.float64 if bound < 2**52 else object
 
 
 class _Shard:
-    """The postings of some vectors, which are sorted by id, and each term's extremes."""
+    """The postings of some vectors, and each term's extremes."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids = ids
@@ -63,18 +35,18 @@ class _Shard:
         promising = others[np.argpartition(partial[others], -seeds)[-seeds:]]
         return np.sort(query @ self.postings[:, promising])[-min(k, seeds)]
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k`` vectors other than the query's own."""
+    def search(self, query_id: int, query: np.ndarray, leaders: Leaders) -> None:
+        """Offer the leaders all vectors that can get in, other than the query's own."""
         others = np.flatnonzero(self.ids != query_id)
         if not others.size:
-            return others, others
+            return
         bounds = np.maximum(np.maximum(query * self.highest, query * self.lowest), 0)
         terms = np.argsort(bounds)
         # What the terms before each one can add at most.
         headroom = np.cumsum(np.insert(bounds[terms], 0, 0))
         seeded = max(len(terms) - _SEED_TERMS, 0)
         scores = query[terms[seeded:]] @ self.postings[terms[seeded:]]
-        threshold = self._threshold(query, scores, others, k)
+        threshold = leaders.bar if len(leaders.ids) == leaders.k else self._threshold(query, scores, others, leaders.k)
         non_essential = min(np.searchsorted(headroom[1:], threshold * _NON_ESSENTIAL_SHARE), seeded)
         essential = terms[non_essential:seeded]
         if essential.size:
@@ -85,48 +57,14 @@ class _Shard:
             alive, scores = alive[is_competitive], scores[is_competitive]
             if place:
                 scores += query[terms[place - 1]] * self.postings[terms[place - 1]][alive]
-        best = np.argsort(-scores, kind="stable")[:k]
-        return self.ids[alive[best]], scores[best]
-
-
-def _search_block(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
-    found = {"query_id": [], "vec_id": [], "score": []}
-    if len(queries) and len(vectors):
-        vectors = vectors.sort_by("id")
-        lists = [table["vector"].combine_chunks() for table in (queries, vectors)]
-        dimensions = max(sizes_of(side).max(initial=1) for side in lists)
-        weights, values = (_matrix(side, dimensions) for side in lists)
-        kind = _exact_type(weights, values)
-        shard = _Shard(vectors["id"].to_numpy(), values.astype(kind))
-        for query_id, query in zip(queries["id"].to_pylist(), weights.astype(kind)):
-            ids, scores = shard.search(query_id, query, k)
-            found["query_id"] += [query_id] * len(ids)
-            found["vec_id"] += ids.tolist()
-            found["score"] += [min(max(int(score), _LONG.min), _LONG.max) for score in scores]
-    return pa.table({name: pa.array(column, pa.int64()) for name, column in found.items()})
+        leaders.offer(self.ids[alive], as_longs(scores))
 
 
-def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    named = rows.select(F.col(id_column).cast("long"), F.col(vector_column).cast("array<long>")).toDF("id", "vector")
-    complete = named.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    return materialize(complete.groupBy("id").agg(F.min("vector").alias("vector")))
-
-
-def grid_shape(queries: int, vectors: int, tasks: int, per_block: int, per_shard: int) -> tuple[int, int]:
-    """The numbers of blocks and shards.
-
-    Every vector is shuffled once per block, so blocks are as large as allowed unless that would leave tasks idle.
-    """
-    shards = max(math.ceil(vectors / per_shard), 1)
-    to_fill_tasks = min(tasks / shards, queries / _SMALL_BLOCK)
-    return math.ceil(max(queries / per_block, to_fill_tasks, 1)), shards
-
-
-def _in_grid(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-    """Deal the rows out along one axis of the grid of blocks and shards, and copy them along the other."""
-    dealt = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_count)).cast("int"))
-    copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-    return spread_out(copied, ["block", "shard"]).groupBy("block", "shard")
+def _search_shard(queries: pa.RecordBatch, vectors: pa.RecordBatch, leaders: list[list[Leaders]]) -> None:
+    weights, values = multipliable(queries["vector"], vectors["vector"])
+    shard = _Shard(vectors["id"].to_numpy(), values)
+    for query_id, query, (own,) in zip(queries["id"].to_pylist(), weights, leaders):
+        shard.search(query_id, query, own)
 
 
 def top_k(
@@ -142,20 +80,13 @@ def top_k(
 
     Ties go to the smaller id, and a query never finds the vector with its own id. Rows with a null id, vector or
     component take no part. A repeated id counts once, with its smallest vector. Shorter vectors are padded with
-    zeros, and a score beyond the range of a long is reported as the nearest long.
+    zeros, and a score beyond the range of a long counts as the nearest long. Other columns are ignored, and an empty
+    side gives no rows.
 
-    Each block of queries meets each shard in a task of bounded size, and the shards' best are merged. Nothing is
-    broadcast, so both sides may be of any size.
+    Each vector is shuffled once. Blocks of queries then pass over the stored shards (see ``block_search``), so both
+    sides may be of any size.
     """
-    queries, vectors = (_usable(rows, id_column, vector_column) for rows in (queries, vectors))
-    tasks = shuffle_partitions(vectors.sparkSession)
-    blocks, shards = grid_shape(queries.count(), vectors.count(), tasks, queries_per_block, vectors_per_shard)
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_block(block, shard, k)
-
-    by_block = _in_grid(queries, "block", blocks, "shard", shards)
-    by_shard = _in_grid(vectors, "shard", shards, "block", blocks)
-    found = by_block.cogroup(by_shard).applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    queries, vectors = (searchable(rows, id_column, vector_column) for rows in (queries, vectors))
+    asked = queries.withColumn("windows", F.array(score_window()))
+    found = BlockSearch(queries_per_block, vectors_per_shard).best(asked, vectors, k, _search_shard)
+    return found.select("query_id", "rank", "vec_id", "score")

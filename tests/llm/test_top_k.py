@@ -2,14 +2,14 @@
 
 import math
 import random
+import re
 
-import duckdb
 import pytest
 
 from packlens.llm import queries
-from packlens.llm.top_k import grid_shape, top_k
-from tests.llm.corpora import with_clashing_columns, write_corpus
-from tests.support import assert_same_rows, frame
+from packlens.llm.top_k import top_k
+from tests.llm.corpora import over_embeddings, with_clashing_columns, write_corpus
+from tests.support import assert_same_rows, executed_plans, frame
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -20,12 +20,6 @@ def brute_force(asked, rows, k):
         yield from ((query_id, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:k], 1))
 
 
-def by_sql(folder):
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW embeddings AS SELECT * FROM '{folder}/embeddings.parquet'")
-        return connection.sql(queries.NEAREST_EMBEDDINGS_SQL).fetchall()
-
-
 @pytest.mark.parametrize(("low", "high"), [(-100, 100), (-1, 1), (0, 3), (-(10**5), 10**5), (-(10**8), 10**8)])
 def test_blocks_and_shards_give_the_exact_best(spark, low, high):
     draw = random.Random(21)
@@ -37,12 +31,12 @@ def test_blocks_and_shards_give_the_exact_best(spark, low, high):
     assert_same_rows(top_k(*frames, 5, queries_per_block=10, vectors_per_shard=250), brute_force(asked, rows, 5))
 
 
-@pytest.mark.parametrize(
-    ("asked", "vectors", "shape"),
-    [(0, 0, (1, 1)), (2000, 10**5, (2, 10)), (8000, 5 * 10**5, (4, 50)), (200_001, 10**7, (21, 1000))],
-)
-def test_vectors_are_copied_no_more_often_than_block_size_and_idle_tasks_require(asked, vectors, shape):
-    assert grid_shape(asked, vectors, tasks=200, per_block=10_000, per_shard=10_000) == shape
+def test_each_side_is_shuffled_once_however_many_blocks_there_are(spark):
+    rows = frame(spark, VECTORS, [(i, [i, -i]) for i in range(30)])
+    with executed_plans(spark) as plans:
+        assert top_k(rows, rows, 2, queries_per_block=10, vectors_per_shard=4).count() == 60
+    assert sum(bool(re.search(r"\) Exchange\nInput \[\d+\]: \[id#", plan)) for plan in plans) == 2
+    assert sum("MapInArrow" in plan for plan in plans) == 3
 
 
 def test_fewer_candidates_than_asked_for_and_repeated_rows(spark):
@@ -57,4 +51,5 @@ def test_unusable_embeddings_take_no_part_and_huge_ones_saturate(spark, tmp_path
 
 
 def test_neighbours_in_the_sample(spark, sample_dir):
-    assert_same_rows(queries.nearest_embeddings(spark, sample_dir), by_sql(sample_dir))
+    expected = over_embeddings(sample_dir, queries.NEAREST_EMBEDDINGS_SQL)
+    assert_same_rows(queries.nearest_embeddings(spark, sample_dir), expected)
