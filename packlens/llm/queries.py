@@ -4,6 +4,8 @@ The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic)
 ``embeddings`` (vec_id, embedding, label). Bulky outputs are reported as digests, so that two runs are cheap to compare.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from packlens.llm.corpus import fold, read_corpus_table, read_documents, stored,
 from packlens.llm.hard_negatives import mine_hard_negatives
 from packlens.llm.quality import QualityModel, fit_quality, with_quality
 from packlens.llm.repeated_spans import remove_repeated_spans
+from packlens.llm.reputation import COMPOUND_SUFFIXES
 from packlens.llm.simhash import near_duplicate_groups
 from packlens.llm.token_counts import with_token_counts
 from packlens.llm.top_k import top_k
@@ -129,17 +132,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: str, compound_suffixes: Sequence[str] = COMPOUND_SUFFIXES) -> DataFrame:
     """Whether to keep each page, by the rules or else by its host's record of toxic and poor pages.
 
-    A page counts as labelled if the last part of its path is the id of a labelled document.
+    A page counts as labelled if the last part of its path is the id of a labelled document. For a real crawl, pass
+    all public suffixes of more than one label as ``compound_suffixes``.
     """
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     shown = F.regexp_extract("path", r"/(\d+)(\.\w+|/)?\z", 1).try_cast("long")
     visits = with_host_and_path(pages).groupBy("host", shown.alias("doc_id")).agg(F.min("url").alias("url"))
     is_bad = F.max(F.greatest(F.col("toxic") == 1, F.col("quality") == 0))
     outcomes = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(is_bad.alias("is_bad"))
-    judged = judge_urls(pages, salted_join(visits, outcomes, ["doc_id"], "inner", ["host"]), URL_RULES)
+    labelled = salted_join(visits, outcomes, ["doc_id"], "inner", ["host"])
+    judged = judge_urls(pages, labelled, URL_RULES, compound_suffixes=compound_suffixes)
     return judged.select("page_id", "host", "path", "rule", "verdict", "labelled_pages", "bad_rate", "bad_rate_bound")
 
 

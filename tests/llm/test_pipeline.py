@@ -12,7 +12,7 @@ from tests.llm.corpora import ODD_TEXTS, RUDE_WORDS, labelled_corpus, prose, wit
 from tests.support import assert_same_rows, run_selected
 from tests.test_lost_tasks import dying_once
 
-CLEAN, TOXIC, JUNK, COPY, NEAR_COPY, QUOTING = range(1000, 1006)
+CLEAN, TOXIC, JUNK, COPY, NEAR_COPY, QUOTING, VERY_LONG = range(1000, 1007)
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +26,7 @@ def planted():
         COPY: clean,
         NEAR_COPY: f"{clean}\n",
         QUOTING: f"{prose(draw, 90)}x{clean[500:900]}x {prose(draw, 90)}",
+        VERY_LONG: prose(draw, 150_000),
     }
 
 
@@ -59,6 +60,26 @@ def test_lost_tasks_change_no_result(spark, corpus_dir, name):
     assert_same_rows(stage(spark, dying_once(docs), corpus_dir), stage(spark, docs, corpus_dir))
 
 
+def test_a_stopped_run_goes_on_with_its_finished_stages_and_models(spark, corpus_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise ConnectionError("stopped on purpose")
+
+    def versions():
+        return {folder.name: len(list(folder.iterdir())) for folder in tmp_path.iterdir()}
+
+    filters = corpus_pipeline.STAGES[:2]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*filters, ("last", stop)])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*filters, ("last", lambda spark, docs, folder: docs)])
+    assert not corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).isEmpty()
+    once = dict.fromkeys(["toxicity_model", "toxicity", "quality_model", "quality", "last"], 1)
+    assert versions() == once
+    monkeypatch.setattr(queries, "GOOD_FROM", 2)
+    assert corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).isEmpty()
+    assert versions() == once | {"quality": 2, "last": 2}
+
+
 QUERIES = {
     query.__name__: query
     for query in (

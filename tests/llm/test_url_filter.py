@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from packlens.llm import queries
+from packlens.llm import queries, reputation
 from packlens.llm.reputation import beta_lower_bound, host_reputations, with_domains
 from packlens.llm.url_filter import Rule, judge_urls
 from packlens.session import MAX_BROADCAST_BYTES, ROWS_PER_SALT
@@ -69,6 +69,37 @@ def test_shrunken_rates_beat_raw_rates_and_bounds_hold(spark):
     assert 0.9 < np.mean([truth[row.host] >= row.bad_rate_bound for row in learned]) < 0.995
 
 
+def test_posteriors_equal_passing_counts_through_the_tree_by_hand(spark, monkeypatch):
+    monkeypatch.setattr(reputation, "_correlation", lambda *_: 0.2)
+    tallies = {"a.x.com": (9, 7), "b.x.com": (2, 0), "a.y.com": (30, 3), "a.z.org": (5, 5), "new.z.org": (0, 0)}
+    own = {tuple(reversed(host.split("."))): np.array(tally, float) for host, tally in tallies.items()}
+
+    def evidence(name):
+        children = {host[: len(name) + 1] for host in own if host[: len(name)] == name}
+        return own[name] if name in own else sum(map(passed_up, children))
+
+    def passed_up(name):
+        return evidence(name) / (1 + max(evidence(name)[0] - 1, 0) * 0.2)
+
+    def posterior(name):
+        if not name:
+            return evidence(name) + [2, 1]
+        strength, bad = posterior(name[:-1]) - passed_up(name)
+        return np.array([1, bad / strength]) * (1 / (0.2 + 0.8 / (strength + 1)) - 1) + evidence(name)
+
+    pages = [(host, number < bad) for host, (count, bad) in tallies.items() for number in range(count)]
+    found = host_reputations(frame(spark, "host string, is_bad boolean", [*pages, ("new.z.org", None)]))
+    expected = {host: posterior(name)[1] / posterior(name)[0] for host, name in zip(tallies, own)}
+    assert dict(found.select("host", "bad_rate").collect()) == pytest.approx(expected)
+
+
+def test_a_very_long_url_is_judged_whole(spark):
+    host, path = "a." * 100_000 + "example.net", "/x" * 500_000
+    pages = frame(spark, "url string, is_bad boolean", [(f"https://{host}{path}?q", False)])
+    judged = judge_urls(pages, pages, [Rule("block", "net", "/")])
+    assert_same_rows(judged.select("host", "path", "verdict"), [(host, path, "block")])
+
+
 def test_lower_bound_is_close_to_the_simulated_quantile(spark):
     shapes = [(0.01, 3.0), (0.5, 0.5), (1.0, 1.0), (2.0, 9.0), (8.0, 1.0), (30.0, 5.0), (4000.0, 9000.0)]
     bounds = frame(spark, "a double, b double", shapes).select(beta_lower_bound(F.col("a"), F.col("b"), 0.95))
