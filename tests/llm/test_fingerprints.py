@@ -76,7 +76,8 @@ def test_odd_rows_are_sketched_without_python(spark):
 def test_copies_of_a_row_get_the_same_successor(spark):
     rows = [(1, "a"), (1, "a"), (2, None), (None, "d"), (5, "c"), (5, "c")]
     paired = with_next_document(with_clashing_columns(documents(spark, rows)))
-    assert_same_rows(paired.select("doc_id", "next_text"), [(1, ""), (1, ""), (2, "c"), (5, "d"), (5, "d"), (None, "a")])
+    successors = [(1, ""), (1, ""), (2, "c"), (5, "d"), (5, "d"), (None, "a")]
+    assert_same_rows(paired.select("doc_id", "next_text"), successors)
     assert with_next_document(documents(spark, [])).isEmpty()
 
 
