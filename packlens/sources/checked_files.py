@@ -32,6 +32,7 @@ Result = TypeVar("Result")
 
 _VERDICTS = f"uri string, {VERDICT_FIELDS}"
 _FETCHED_BYTES_AT_ONCE = 8 << 20
+_JOB_FAILURES = (Py4JJavaError, PySparkException)
 
 
 def _table(spark: SparkSession, records: Iterable[dict], fields: str) -> DataFrame:
@@ -93,7 +94,12 @@ class FileCheck:
         if not files:
             return []
         decoded = union_all(*map(tally, self._scans(files, is_tolerant=True)))
-        counts = decoded.groupBy("uri").agg(F.count_if("usable"), F.max("sum")).toLocalIterator()
+        try:
+            counts = decoded.groupBy("uri").agg(F.count_if("usable"), F.max("sum")).collect()
+        except _JOB_FAILURES:
+            # Some damage, such as an index beyond a dictionary, fails even a tolerant scan. Halving finds its files.
+            half = len(files) // 2
+            return self._falling_short(files[:half]) + self._falling_short(files[half:]) if half else files
         rows = {plain_uri(uri): count for uri, count, _ in counts}
         return [file for file in files if rows.get(file.uri, 0) != file.rows]
 
@@ -135,20 +141,22 @@ class FileCheck:
         refused = self._judge_pages([file for file in footers if file.status != OK])
         try:
             return attempt(promising), promising + refused
-        except (Py4JJavaError, PySparkException):
+        except _JOB_FAILURES:
             if (checked := self._judge_pages(promising)) == promising:
                 raise
         return attempt(checked), checked + refused
 
-    def report(self, files: Sequence[Verdict]) -> DataFrame:
-        """A row on each file. The rejected ones are logged too."""
+    def report(self, checked: Sequence[Verdict], recalled: Sequence[Verdict] = ()) -> DataFrame:
+        """A row on each file, which says whether it ``was_checked`` in this run. The rejected ones are logged too."""
+        files = [*checked, *recalled]
         for file in files:
             if file.status != OK:
                 log.warning("Skipping %s: %s %s", file.uri, file.status, file.missing_columns or f"({file.reason})")
         name = name_below(self.spark, self.root, "uri").alias("file_name")
         loaded = F.when(F.col("status") == OK, F.col("rows")).otherwise(0).alias("rows_loaded")
-        verdicts = _table(self.spark, (file._asdict() for file in files), _VERDICTS)
-        return verdicts.select(name, "uri", "status", "missing_columns", loaded, "reason")
+        records = ({**file._asdict(), "was_checked": place < len(checked)} for place, file in enumerate(files))
+        verdicts = _table(self.spark, records, f"{_VERDICTS}, was_checked boolean")
+        return verdicts.select(name, "uri", "status", "missing_columns", loaded, "reason", "was_checked")
 
 
 class _StoredVerdicts:
@@ -217,4 +225,4 @@ def read_valid_files(
         rows = check.rows(known + judged)
     if store:
         store.remember(judged)
-    return CheckedFiles(rows, check.report(known + judged))
+    return CheckedFiles(rows, check.report(judged, known))

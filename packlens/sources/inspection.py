@@ -98,7 +98,7 @@ def _footer(stream: WatchedStream, declared: Mapping[str, str] | None, required:
     try:
         parquet = pq.ParquetFile(stream, buffer_size=_BUFFER_BYTES)
         layout = _whole_layout(parquet) if declared is None else _declared_layout(parquet, declared)
-    except (ValueError, NotImplementedError, OSError) as damage:
+    except (pa.ArrowException, LookupError, OSError, ValueError) as damage:
         return {"status": UNREADABLE, "reason": str(damage).strip()}
     names = {name.lower() for name in parquet.schema_arrow.names}
     found = {"status": OK, "rows": parquet.metadata.num_rows, "layout": layout}

@@ -100,7 +100,8 @@ class Intake:
         return self._listed([], 0) if stored is None else stored
 
     def _listed(self, rejected: Sequence[Verdict], number: int) -> DataFrame:
-        return self.check.report(rejected).drop("rows_loaded").withColumn("batch", F.lit(number).cast("long"))
+        report = self.check.report(rejected).drop("rows_loaded", "was_checked")
+        return report.withColumn("batch", F.lit(number).cast("long"))
 
     def _announced(self, number: int) -> set[str]:
         """The files of a micro-batch by its checkpoint. Only that names the empty ones, as they give no row."""

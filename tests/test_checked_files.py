@@ -88,8 +88,12 @@ def test_a_failure_that_no_file_explains_is_raised_and_condemns_none(spark, tmp_
 
 
 def test_a_file_that_falls_short_only_once_is_accepted(spark, delivery, monkeypatch):
-    scan, hiccups = FileCheck._falling_short, [True]
-    monkeypatch.setattr(FileCheck, "_falling_short", lambda *call: call[1] if hiccups and hiccups.pop() else scan(*call))
+    scan, hiccups = FileCheck._falling_short, iter([True])
+
+    def with_hiccup(check, files):
+        return files if next(hiccups, False) else scan(check, files)
+
+    monkeypatch.setattr(FileCheck, "_falling_short", with_hiccup)
     assert read_valid_files(spark, str(delivery), SCHEMA).rows.count() == 2
 
 

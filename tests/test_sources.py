@@ -89,7 +89,7 @@ def test_broken_files_are_reported_and_left_alone(spark, tmp_path):
     rows, report = read_valid_files(spark, str(tmp_path), pick(BOM_LINES, COMPONENT), [COMPONENT])
     assert_same_rows(rows, [("7",), (None,), (None,)])
     assert_same_rows(
-        report.drop("uri", "reason"),
+        report.select("file_name", "status", "missing_columns", "rows_loaded"),
         [
             ("numbers [1] 100%.parquet", "ok", None, 1),
             ("nulls é.parquet", "ok", None, 2),
