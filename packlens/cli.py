@@ -64,6 +64,7 @@ JOBS = {
     "retime-sections": narration.retime_sections,
     "upsert-sections": narration.upsert_sections,
     "fetch-sections": narration.fetch_sections,
+    "section-changes": narration.section_changes,
     "read-along": narration.write_read_along_pages,
     "locate-words": narration.locate_words,
     "ssml": speech.write_ssml,

@@ -16,7 +16,7 @@ from packlens.jobs.inputs import Source, load_html, load_subtitles, load_table
 from packlens.operators.cues import faulty_blocks
 from packlens.operators.highlighting import read_along_markup, spoken_word_spans
 from packlens.operators.rows import unnest
-from packlens.operators.sections import merge_sections
+from packlens.operators.sections import changed_sections, merge_sections
 from packlens.operators.timeline import (
     list_timed_sections,
     sections_per_document,
@@ -112,6 +112,14 @@ def fetch_sections(spark: SparkSession, store: str, leaflet_code: str) -> DataFr
     return SectionStore(spark, store).read_leaflet(leaflet_code)
 
 
+def section_changes(spark: SparkSession, store: str, since: int | None = None) -> DataFrame:
+    """The sections whose text is new since a version of a store, by default the last but one, and needs narrating.
+
+    Only the partitions that were rewritten in between are read.
+    """
+    return changed_sections(*SectionStore(spark, store).rewritten(since))
+
+
 def write_read_along_pages(
     spark: SparkSession, leaflets: Source, recognitions: Source, output: str, audio_prefix: str = ""
 ) -> DataFrame:

@@ -73,3 +73,11 @@ def merge_sections(stored: DataFrame | None, leaflets: DataFrame) -> DataFrame:
     merged = last_per_key(candidates, SECTION_KEY, REVISION_ORDER, newest, first_seen=F.min("first_seen"))
     numbered = rank_within(merged, "leaflet_code", ["first_seen"], "section_no")
     return numbered.withColumn("section_no", F.col("section_no").cast("int"))
+
+
+def changed_sections(earlier: DataFrame, present: DataFrame) -> DataFrame:
+    """The present sections that were ``added`` or whose text was ``replaced`` by a different one."""
+    before = earlier.select(*SECTION_KEY, F.col("section_text").alias("earlier_text"))
+    compared = present.join(before, list(SECTION_KEY), "left").where("earlier_text IS DISTINCT FROM section_text")
+    change = F.when(F.isnull("earlier_text"), "added").otherwise("replaced").alias("change")
+    return compared.select(*SECTION_KEY, "section_no", "doc_id", change, "earlier_text", "section_text")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from packlens.jobs.narration import upsert_sections
+from packlens.jobs.narration import section_changes, upsert_sections
 from packlens.jobs.speech import write_ssml
 from packlens.operators.abbreviations import GlossaryEntry
 from packlens.operators.leaflets import (
@@ -19,6 +19,7 @@ from packlens.operators.sections import SECTION_KEY, list_sections, tag_by_keywo
 from packlens.plans import shared_sql as sql
 from packlens.plans.lines import FIRST_RUN_CUTOFF, is_before
 from packlens.sources.scratch import scratch_folder
+from packlens.sources.section_store import SectionStore
 from packlens.sources.tables import read_table, table_path
 
 
@@ -48,15 +49,25 @@ def tag_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_by_keyword(sections).select("doc_id", "section_no", "title", "tag", "matched_in")
 
 
-def upsert_leaflet_sections(spark: SparkSession, data_dir: str, cutoff: str = FIRST_RUN_CUTOFF) -> DataFrame:
-    """Fill a section store from the leaflets received before ``cutoff``, merge the rest in, and return it."""
+def _store_after_two_runs(spark: SparkSession, data_dir: str, cutoff: str) -> str:
     leaflets, store = read_table(spark, data_dir, "leaflets"), scratch_folder(spark, "section-store")
     is_early = is_before("received_at", cutoff)
     upsert_sections(spark, leaflets.where(is_early), store)
-    merged = upsert_sections(spark, leaflets.where(~is_early), store)
+    upsert_sections(spark, leaflets.where(~is_early), store)
+    return store
+
+
+def upsert_leaflet_sections(spark: SparkSession, data_dir: str, cutoff: str = FIRST_RUN_CUTOFF) -> DataFrame:
+    """Fill a section store from the leaflets received before ``cutoff``, merge the rest in, and return it."""
+    merged = SectionStore(spark, _store_after_two_runs(spark, data_dir, cutoff)).read()
     return merged.select(*SECTION_KEY, "section_no", "doc_id", "section_text")
 
 
+def changed_leaflet_sections(spark: SparkSession, data_dir: str, cutoff: str = FIRST_RUN_CUTOFF) -> DataFrame:
+    """The sections that the leaflets received from ``cutoff`` on add or reword, which have to be narrated anew."""
+    return section_changes(spark, _store_after_two_runs(spark, data_dir, cutoff))
+
+
 def clean_leaflet_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paragraphs of each leaflet's printed text, without page numbers, footers and doubled lines."""
     return list_paragraphs(read_table(spark, data_dir, "leaflets"))

@@ -22,6 +22,8 @@ _MANIFEST = "_segments.json"
 _FAN_IN = 4
 # Spark allows 100,000 buckets by default.
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 2**16
+# Up to this many keys become a filter, with which Spark opens only their own buckets and pages.
+_FEW_KEYS = 100
 
 
 class Segment(NamedTuple):
@@ -122,8 +124,11 @@ class KeyStore:
         schema, segments = self._contents()
         keys = wanted.select(self.key)
         count, lowest, highest = keys.agg(F.count("*"), F.min(self.key), F.max(self.key)).first()
+        few = [key for (key,) in keys.take(_FEW_KEYS)] if count <= _FEW_KEYS else None
 
         def matching(stored: DataFrame, placed_keys: DataFrame) -> DataFrame:
+            if few is not None:
+                return stored.where(F.col(self.key).isin(few))
             in_range = stored.where(F.col(self.key).between(lowest, highest))
             return in_range.join(placed_keys, self.key, "left_semi").select(*schema.names)
 

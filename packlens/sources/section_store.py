@@ -86,6 +86,13 @@ class SectionStore:
         (number,) = self.spark.range(0, 1, 1, 1).select(_partition_of(F.lit(code), partitions)).first()
         return self._sections([parts[number]] if number in parts else []).where(F.col("leaflet_code") == code)
 
+    def rewritten(self, since: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """The sections, then and now, of the partitions written after a version, by default the last but one."""
+        earlier = self._versions.versions()[-2:-1] if since is None else [since]
+        then = {part for version in earlier for part in self._manifest(version).parts.values()}
+        now = set(self._manifest().parts.values())
+        return self._sections(then - now), self._sections(now - then)
+
     def _write(self, sections: DataFrame, partitions: int, folder: str) -> dict[int, _Part]:
         page = F.floor((F.col("section_no") - 1) / _SECTIONS_PER_PAGE).alias("page")
         titled = keyed_by(F.sort_array(F.collect_list(F.struct(*_STORED_FIELDS))), "title", lambda section: section)

@@ -62,14 +62,16 @@ def test_every_leaflet_gets_a_largest_pairing(spark, folder):
 def narrated(spark, text, words):
     """A made-up recording in which word N takes the first half of second N."""
     timed = [{"Word": word, "Offset": n * 10**7, "Duration": 5 * 10**6} for n, word in enumerate(words)]
-    recognitions = table(spark, "recognitions", [{"doc_id": 1, "result_json": json.dumps({"NBest": [{"Words": timed}]})}])
+    result = json.dumps({"NBest": [{"Words": timed}]})
+    recognitions = table(spark, "recognitions", [{"doc_id": 1, "result_json": result}])
     return align_words(table(spark, "leaflets", [{"doc_id": 1, "plain_text": text}]), recognitions)
 
 
 def test_unheard_passages_say_where_to_listen(spark):
     text = "Read this first. Shake well, keep out of reach; use it once. Do not freeze"
     aligned = narrated(spark, text, ["Shake", "um", "well.", None, "USE", "once"])
-    expected = [(0, 3, "read this first", None, 0), (5, 4, "keep out of reach", 2.5, 4), (12, 3, "do not freeze", 5.5, None)]
+    expected = [(0, 3, "read this first", None, 0), (5, 4, "keep out of reach", 2.5, 4)]
+    expected += [(12, 3, "do not freeze", 5.5, None)]
     assert_same_rows(find_unheard_passages(aligned).drop("doc_id"), expected)
     assert plan_of(aligned).count("EvalPython") == 1
 

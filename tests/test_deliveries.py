@@ -81,7 +81,8 @@ def test_runs_label_only_new_components_and_survive_a_stop(spark, tmp_path, cost
     stored = files_below(store)
     assert run("feb").isEmpty() and run("nothing").isEmpty() and files_below(store) == stored
     assert shown() == {"oil": 1, "lid": 1}
-    expected = [("k1", 1, 1, "CHM"), ("k2", 1, 2, "PKG"), ("k3", 1, None, None), ("k4", 2, 1, "CHM"), ("k5", 2, 2, "CHM")]
+    expected = [("k1", 1, 1, "CHM"), ("k2", 1, 2, "PKG"), ("k3", 1, None, None)]
+    expected += [("k4", 2, 1, "CHM"), ("k5", 2, 2, "CHM")]
     lines = labelled_lines(spark, str(store))
     assert_same_rows(lines.select(LINE_KEY, "key_run", "label_run", CATEGORY.label), expected)
 

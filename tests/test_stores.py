@@ -3,14 +3,17 @@
 import math
 import random
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from packlens.jobs.narration import fetch_sections, upsert_sections
-from packlens.operators.sections import merge_sections
+from packlens.jobs.narration import fetch_sections, section_changes, upsert_sections
+from packlens.operators.sections import list_sections, merge_sections
+from packlens.plans.leaflets import changed_leaflet_sections
 from packlens.sources.key_store import KeyStore, Segment, segments_to_merge
 from packlens.sources.section_store import SectionStore
+from packlens.sources.tables import read_table
 from packlens.sources.versions import VersionedDataset
 from tests.support import assert_same_rows, executed_plans, files_below, plan_of, table
 
@@ -49,6 +52,13 @@ def test_stored_keys_are_neither_shuffled_nor_sorted(spark, store):
     assert_same_rows(found, keys(spark, 1450, 1600))
 
 
+def test_a_few_keys_open_only_their_own_buckets_and_very_many_are_still_found(spark, store):
+    store.add(keys(spark, 0, 1500))
+    found = store.find(keys(spark, 7, 8))
+    assert found.rdd.getNumPartitions() == 1 < store.read().rdd.getNumPartitions() and found.first().id == 7
+    assert_same_rows(store.find(keys(spark, 1000, 9000)), keys(spark, 1000, 1500))
+
+
 @pytest.mark.parametrize("sizes", [[1], [1000], [1, 10**6], [3**power for power in range(12)]])
 def test_segments_and_rewrites_grow_with_the_logarithm_of_the_store(sizes):
     draw, segments, total, written = random.Random(51), [], 0, 0
@@ -72,7 +82,7 @@ def test_an_empty_store_and_plain_versions_can_be_built_on(spark, tmp_path, stor
 
 
 def revisions(spark, codes, number):
-    html = f"<h2>Use</h2>{number}<h2>Note {number}</h2>"
+    html = f"<h2>Use</h2><p>{number}</p><h2>Note {number}</h2>"
     rows = ({"doc_id": number, "leaflet_code": f"L{code}", "revision": number, "html": html} for code in codes)
     return table(spark, "leaflets", rows)
 
@@ -88,6 +98,10 @@ def test_a_revision_reads_and_rewrites_only_its_own_partition(spark, tmp_path):
     assert written.items() < files_below(tmp_path).items() and len(folders_of(after)) > 10
     assert_same_rows(after, merge_sections(None, first.union(second)).select(*after.columns))
     assert_same_rows(SectionStore(spark, root).read(1), before)
+    changes = section_changes(spark, root)
+    expected = [("L7", "Use", 1, 2, "replaced", "Use1", "Use2"), ("L7", "Note 2", 3, 2, "added", None, "Note 2")]
+    assert_same_rows(changes, expected)
+    assert len(folders_of(changes)) == 2
     one = fetch_sections(spark, root, "L7")
     assert one.count() == 3 and folders_of(one) == {rewritten.as_uri().replace("%3D", "=")}
 
@@ -101,3 +115,14 @@ def test_a_stopped_upsert_is_ignored_and_a_grown_store_gets_more_partitions(spar
             (tmp_path / "version=2" / "_SUCCESS").unlink()
     assert_same_rows(store.read(), merge_sections(None, few.union(many)).select(*store.read().columns))
     assert len(folders_of(store.read())) > 16 and store.read_leaflet("L0").count() == 2
+
+
+def test_changed_sections_equal_comparing_the_newest_texts_before_and_after(spark, folder):
+    leaflets, before, after = read_table(spark, folder, "leaflets"), {}, {}
+    for row in sorted(list_sections(leaflets, ("revision", "doc_id", "leaflet_code", "received_at")).collect()):
+        after[row.leaflet_code, row.title] = row.section_text
+        if row.received_at < datetime(2024, 7, 1):
+            before[row.leaflet_code, row.title] = row.section_text
+    expected = [(*key, before.get(key), text) for key, text in after.items() if before.get(key) != text]
+    changed = changed_leaflet_sections(spark, folder)
+    assert_same_rows(changed.select("leaflet_code", "title", "earlier_text", "section_text"), expected)
