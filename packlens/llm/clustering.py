@@ -6,7 +6,7 @@ loosened, only for the test, by the norm of the centroid's whole displacement si
 centroids gives and which is never more than its single moves add up to. Groups that fail the test are scanned exactly.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -181,6 +181,17 @@ class Clustering(NamedTuple):
     clusters: DataFrame
 
 
+def centroids_of(clusters: DataFrame) -> list[list[int]]:
+    """The centroids in a table of ``clusters``, in their order, for another run to ``start`` from."""
+    return [centroid for _, centroid in sorted(clusters.select("cluster", "centroid").collect())]
+
+
+def _given_seeds(start: Sequence[Sequence[int]], k: int, dimensions: int) -> np.ndarray:
+    if not 0 < len(start) <= k or any(len(centroid) != dimensions for centroid in start):
+        raise ValueError(f"start must hold 1 to {k} centroids of {dimensions} components")
+    return np.array(start, np.int64)
+
+
 def _summary(spark: SparkSession, members: DataFrame, centroids: np.ndarray) -> DataFrame:
     positions = list_array(centroids.ravel(), np.full(*centroids.shape))
     numbered = {"cluster": np.arange(len(centroids)), "centroid": positions}
@@ -199,23 +210,27 @@ def k_means(
     id_column: str = "vec_id",
     vector_column: str = "vector",
     bounds_per_vector: int = 16,
+    start: Sequence[Sequence[int]] | None = None,
 ) -> Clustering:
     """Cluster integer vectors, with the very result that comparing each with all centroids in every round gives.
 
     The centroids start as the ``k`` vectors with the smallest SHA-256 of ``<seed>:<id>``, or as all if there are
     fewer. A round assigns each vector to the nearest centroid, the first of several, and then moves each centroid to
     the mean of its vectors, rounded down. One without any stays. After the rounds the vectors are assigned once more.
+    Centroids given as ``start`` replace the drawn ones: a run then goes on exactly where an earlier one ended, or with
+    no rounds places new vectors in its clusters.
 
     Vectors that are null, hold a null or have other than ``dimensions`` components take no part, and other columns
     are ignored. Every other row counts and gets a result, also a repeated one. One without an id is drawn last.
-    A distance or inertia beyond the range of a long is reported as the largest long. No vectors give no clusters.
+    A distance or inertia beyond the range of a long is reported as the largest long. No vectors give no clusters,
+    apart from those of ``start``.
 
     No vector is shuffled, so a cluster may be of any size. Only the centroids and their sums reach the driver. More
     ``bounds_per_vector`` save more distances but make the state that each round stores larger.
     """
     spark, vectors = rows.sparkSession, complete_vectors(rows, vector_column, F.col(id_column).alias("id"))
     state = vectors.where(F.size("vector") == dimensions)
-    history = _seeds(state, k, seed, dimensions)[None]
+    history = (_seeds(state, k, seed, dimensions) if start is None else _given_seeds(start, k, dimensions))[None]
     if history.size:
         totals = np.zeros((history.shape[1], dimensions + 1), object)
         for _ in range(rounds):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from packlens.llm import queries
-from packlens.llm.clustering import Bounds, Centroids, k_means
+from packlens.llm.clustering import Bounds, Centroids, centroids_of, k_means
 from tests.llm.corpora import over_embeddings, with_clashing_columns, write_corpus
 from tests.support import assert_same_rows, frame
 from tests.test_lost_tasks import dying_once
@@ -72,6 +72,22 @@ def test_fewer_vectors_than_clusters_string_ids_and_lost_tasks(spark):
     assert_same_rows(k_means(dying_once(table), 16, 1, 3).members, lloyd(rows, 16, 3)[0])
 
 
+def test_a_run_goes_on_from_stored_centroids_and_places_new_vectors_among_them(spark, tmp_path):
+    draw = random.Random(61)
+    rows = [(i, [draw.randint(-99, 99) for _ in range(2)]) for i in range(200)]
+    table, (expected, centroids) = frame(spark, VECTORS, rows), lloyd(rows, 5, 3)
+    k_means(table, 5, 2, rounds=1).clusters.write.parquet(str(tmp_path / "clusters"))
+    members, clusters = k_means(table, 5, 2, 2, start=centroids_of(spark.read.parquet(str(tmp_path / "clusters"))))
+    assert_same_rows(members, expected)
+    assert centroids_of(clusters) == centroids
+
+    nearby = frame(spark, VECTORS, [(number, [x + 1, y]) for number, (x, y) in enumerate(centroids)])
+    assert_same_rows(k_means(nearby, 5, 2, 0, start=centroids).members, [(number, number, 1) for number in range(5)])
+    assert centroids_of(k_means(nearby.limit(0), 5, 2, 1, start=centroids).clusters) == centroids
+    with pytest.raises(ValueError, match="3 components"):
+        k_means(table, 5, 3, 1, start=centroids)
+
+
 def test_odd_embeddings_match_the_sql(spark, tmp_path):
     draw = random.Random(35)
     vectors = [[draw.uniform(-1, 1) for _ in range(64)] for _ in range(60)]
