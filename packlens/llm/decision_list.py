@@ -5,6 +5,7 @@ negative example. The other third decides how many of its conditions stay. The e
 aside, and the next rule is learned from the rest. Spark does all counting, so only histograms reach the driver.
 """
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -53,6 +54,16 @@ def first_match(rules: Sequence[Rule]) -> Column:
     return reduce(lambda earlier, rule: earlier.when(rule.holds(), str(rule)), rules, nothing)
 
 
+def rules_to_json(rules: Sequence[Rule]) -> str:
+    """The rules in a form to store, review and edit, so that later deliveries are judged by the very same ones."""
+    return json.dumps([[condition._asdict() for condition in rule.conditions] for rule in rules], indent=2)
+
+
+def rules_from_json(text: str) -> list[Rule]:
+    """Undo ``rules_to_json``."""
+    return [Rule(tuple(Condition(**condition) for condition in rule)) for rule in json.loads(text)]
+
+
 def _round_number_between(low: float, high: float) -> float:
     """The number with the fewest digits in the middle half of a gap."""
     middle, margin = (low + high) / 2, (high - low) / 4

@@ -97,6 +97,11 @@ def _fails_base_rules() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
+def _mean_labels(labels: DataFrame, label_column: str) -> DataFrame:
+    label = F.col(label_column).cast("double")
+    return labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("label"))
+
+
 def learn_rules(
     counted: DataFrame,
     labels: DataFrame,
@@ -108,8 +113,7 @@ def learn_rules(
     Documents with equal statistics are one example, which is poor if most of their labels say so. Labels other than
     0 and 1, and those of null or absent ids, are ignored. Without both poor and good examples there are no rules.
     """
-    label = F.col(label_column).cast("double")
-    known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("label"))
+    known = _mean_labels(labels, label_column)
     passing = counted.where(~_fails_base_rules()).select("doc_id", *named(_statistics())).distinct()
     examples = passing.join(known, "doc_id").groupBy(*STATISTICS).agg((F.avg("label") < 0.5).alias("is_positive"))
     return learner.fit(stored(examples, "examples"), list(STATISTICS))
@@ -124,3 +128,25 @@ def with_verdicts(counted: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     described = counted.withColumns({**_statistics(), "base_failed": _fails_base_rules()})
     judged = described.withColumn("rule", F.when(~F.col("base_failed"), first_match(rules)))
     return judged.withColumn("kept", ~F.col("base_failed") & F.isnull("rule"))
+
+
+def rule_report(judged: DataFrame, labels: DataFrame, label_column: str = "quality") -> DataFrame:
+    """What each rule costs and how often it is right, for the rows of ``with_verdicts`` and preferably held-out labels.
+
+    There is a row for each ``reason`` that occurs: ``too short``, ``repetitive``, a learned rule, or ``kept``. It has
+    the ``documents`` and ``words`` concerned, how many are ``labelled``, and the share of those whose label is in
+    ``agreement``, which is null without any. Labels count as in ``learn_rules``, and every copy of a row counts.
+    """
+    fixed = F.when(F.col("n_words") < MIN_WORDS, "too short").when(F.col("base_failed"), "repetitive")
+    reason = F.coalesce(fixed, "rule", F.lit("kept")).alias("reason")
+    # Summing per id first keeps a frequent or null id from crowding one task of the join.
+    by_id = judged.groupBy("doc_id", "kept", reason).agg(F.count("*").alias("rows"), F.sum("n_words").alias("words"))
+    agrees = F.col("kept") == (F.col("label") >= 0.5)
+    labelled, agreeing = (F.sum(F.when(which, F.col("rows")).otherwise(0)) for which in (agrees.isNotNull(), agrees))
+    totals = {
+        "documents": F.sum("rows"),
+        "words": F.sum("words"),
+        "labelled": labelled,
+        "agreement": F.try_divide(agreeing, labelled),
+    }
+    return by_id.join(_mean_labels(labels, label_column), "doc_id", "left").groupBy("reason").agg(*named(totals))

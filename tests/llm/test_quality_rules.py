@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from packlens.llm import queries
-from packlens.llm.decision_list import Condition, Rule, SequentialCovering, first_match
-from packlens.llm.quality_rules import learn_rules, with_counts, with_verdicts
+from packlens.llm.decision_list import Condition, Rule, SequentialCovering, first_match, rules_from_json, rules_to_json
+from packlens.llm.quality_rules import learn_rules, rule_report, with_counts, with_verdicts
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -58,6 +58,19 @@ def test_a_filter_on_the_verdict_reads_each_text_once_and_keeps_other_columns(sp
     assert_same_rows(judged.select("`meta.lang`", "kept", "rule"), verdicts)
 
 
+def test_the_report_on_stored_rules_counts_every_row_under_one_reason(spark):
+    rules = [Rule((Condition("capital_share", True, 0.2), Condition("word_length", False, 9.0)))]
+    assert rules_from_json(rules_to_json(rules)) == rules
+    text = " ".join(f"word{number}" for number in range(60))
+    rows = [(1, text), (1, text), (None, text), (2, text.upper()), (3, text.upper()), (4, None), (5, "again " * 70)]
+    judged = with_verdicts(with_counts(with_clashing_columns(documents(spark, rows))), rules)
+    labels = frame(spark, "doc_id long, quality int", [(1, 1), (1, 1), (2, 0), (3, 1), (4, None), (5, 0), (None, 0)])
+    expected = [("kept", 3, 180, 2, 1.0), ("capital_share > 0.2 AND word_length <= 9.0", 2, 120, 2, 0.5)]
+    expected += [("too short", 1, 0, 0, None), ("repetitive", 1, 70, 1, 1.0)]
+    assert_same_rows(rule_report(judged.withColumn("reason", F.lit("own")), labels), expected)
+    assert rule_report(judged.limit(0), labels).isEmpty()
+
+
 def planted_examples(seed, count, wrong_share=0.0):
     draw = random.Random(seed)
     points = [[draw.randrange(10) / 10 for _ in range(2)] + [draw.random()] for _ in range(count)]
