@@ -74,6 +74,7 @@ class KeyStore:
 
     Each addition is a ``version=N`` folder, which counts only once it is complete. It holds the new rows as a bucketed
     table, and a list of the segments that make up the store from then on. Merged ones lie in ``merged/version=N``.
+    No folder is ever changed, so every earlier version can still be read.
     """
 
     spark: SparkSession
@@ -88,13 +89,14 @@ class KeyStore:
     def exists(self) -> bool:
         return self._versions.exists()
 
-    def _contents(self) -> _Contents:
-        manifest = filesystem.join(self._versions.path(), _MANIFEST)
+    def _contents(self, version: int | None = None) -> _Contents:
+        manifest = filesystem.join(self._versions.path(version), _MANIFEST)
         if filesystem.exists(self.spark, manifest):
             listed = json.loads(filesystem.read_text(self.spark, manifest))
             return _Contents(StructType.fromJson(listed["schema"]), [Segment(**own) for own in listed["segments"]])
         # Plain versions, such as imported keys, are taken over as they are and get their buckets when merged.
-        plain = {f"version={version}": self._versions.read(version) for version in self._versions.versions()}
+        numbers = [number for number in self._versions.versions() if version is None or number <= version]
+        plain = {f"version={number}": self._versions.read(number) for number in numbers}
         return _Contents(self._versions.read().schema, [Segment(name, own.count(), 0) for name, own in plain.items()])
 
     def _path(self, segment: Segment) -> str:
@@ -110,9 +112,9 @@ class KeyStore:
             self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {buckets} LOCATION '{location}'")
             return self.spark.table(name)
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._scan(*self._contents())
+    def read(self, version: int | None = None) -> DataFrame:
+        """All rows, now or as of an earlier version."""
+        return self._scan(*self._contents(version))
 
     def find(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that have one of the keys in ``wanted``, which are distinct and are read more than once.
@@ -121,8 +123,9 @@ class KeyStore:
         unsorted. Pages outside the range of the keys are skipped. Only a segment that is too small for its buckets
         to take so many keys is shuffled, which then costs less than the keys do.
         """
-        schema, segments = self._contents()
-        keys = wanted.select(self.key)
+        return self._find(wanted.select(self.key), *self._contents())
+
+    def _find(self, keys: DataFrame, schema: StructType, segments: Sequence[Segment]) -> DataFrame:
         count, lowest, highest = keys.agg(F.count("*"), F.min(self.key), F.max(self.key)).first()
         few = [key for (key,) in keys.take(_FEW_KEYS)] if count <= _FEW_KEYS else None
 
@@ -156,6 +159,11 @@ class KeyStore:
             writer.saveAsTable(name, "parquet", path=self._path(segment), **WITHOUT_SUCCESS_MARKER)
         return segment
 
+    def _publish(self, folder: str, schema: StructType, segments: Sequence[Segment]) -> None:
+        listed = {"schema": schema.jsonValue(), "segments": [own._asdict() for own in segments if own.rows]}
+        filesystem.write_text(self.spark, filesystem.join(self.root, folder, _MANIFEST), json.dumps(listed, indent=2))
+        filesystem.mark_complete(self.spark, filesystem.join(self.root, folder))
+
     def add(self, rows: DataFrame) -> DataFrame:
         """Store rows with ``unseen`` keys, which are read twice, and return them as stored.
 
@@ -169,8 +177,23 @@ class KeyStore:
         added = newest = self._write(rows.to(schema), count, folder)
         if len(merged := segments_to_merge(segments, added)) > 1:
             newest = self._write(self._scan(schema, merged), sum(own.rows for own in merged), f"merged/{folder}")
-        kept = [own._asdict() for own in (*(own for own in segments if own not in merged), newest) if own.rows]
-        manifest = json.dumps({"schema": schema.jsonValue(), "segments": kept}, indent=2)
-        filesystem.write_text(self.spark, filesystem.join(self.root, folder, _MANIFEST), manifest)
-        filesystem.mark_complete(self.spark, filesystem.join(self.root, folder))
+        self._publish(folder, schema, [*(own for own in segments if own not in merged), newest])
         return self._scan(schema, [added])
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Store rows with distinct keys, which are read more than once, in place of any stored ones of those keys.
+
+        Only the segments that hold such a key are written anew, and readers see all changes at once or none.
+        """
+        if not self.exists():
+            self.add(rows)
+        elif count := rows.count():
+            (schema, segments), keys = self._contents(), rows.select(self.key)
+            replaced = {own: found for own in segments if (found := self._find(keys, schema, [own]).count())}
+            total = count + sum(own.rows - found for own, found in replaced.items())
+            folder = f"version={self._versions.next_version()}"
+            _, *due = segments_to_merge([own for own in segments if own not in replaced], Segment(folder, total, 0))
+            rewritten = [*replaced, *due]
+            others = self._scan(schema, rewritten).join(keys, self.key, "left_anti")
+            newest = self._write(union_all(rows.to(schema), others), total + sum(own.rows for own in due), folder)
+            self._publish(folder, schema, [*(own for own in segments if own not in rewritten), newest])

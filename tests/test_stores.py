@@ -59,6 +59,31 @@ def test_a_few_keys_open_only_their_own_buckets_and_very_many_are_still_found(sp
     assert_same_rows(store.find(keys(spark, 1000, 9000)), keys(spark, 1000, 1500))
 
 
+def test_an_upsert_rewrites_only_the_segments_of_its_keys_and_keeps_earlier_versions(spark, store):
+    store.upsert(keys(spark, 0, 1500))
+    untouched = folders_of(store.read())
+    store.upsert(keys(spark, 1500, 1600))
+    changed = keys(spark, 1550, 1700).withColumn("id", -F.col("id"))
+    store.upsert(changed.select("id", "key"))
+    store.upsert(changed.limit(0))
+    assert_same_rows(store.read(), keys(spark, 0, 1550).union(changed))
+    assert_same_rows(store.find(keys(spark, 1540, 1800)), keys(spark, 1540, 1550).union(changed))
+    assert untouched < folders_of(store.read()) and len(folders_of(store.read())) == 2
+    assert_same_rows(store.read(version=2), keys(spark, 0, 1600))
+    assert VersionedDataset(spark, store.root).latest() == 3
+
+
+def test_a_stopped_upsert_changes_nothing_and_can_be_repeated(spark, store, monkeypatch):
+    store.add(keys(spark, 0, 10))
+    changed = keys(spark, 5, 10).withColumn("id", -F.col("id"))
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(KeyStore, "_publish", lambda *_: 1 / 0)
+        store.upsert(changed)
+    assert_same_rows(store.read(), keys(spark, 0, 10))
+    store.upsert(changed)
+    assert_same_rows(store.read(), keys(spark, 0, 5).union(changed))
+
+
 @pytest.mark.parametrize("sizes", [[1], [1000], [1, 10**6], [3**power for power in range(12)]])
 def test_segments_and_rewrites_grow_with_the_logarithm_of_the_store(sizes):
     draw, segments, total, written = random.Random(51), [], 0, 0
