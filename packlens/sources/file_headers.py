@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator, Sequence
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from packlens.functions.arrow import per_document
 from packlens.sources import filesystem
@@ -17,6 +18,7 @@ from packlens.sources.task_files import can_open, open_location
 # Looking into this many files takes less time than starting a job.
 _FEW_FILES = 8
 _FILES_PER_TASK = 200
+_EMPTY_HOST = r"\A([^/]+:)///"
 
 
 class StorageError(RuntimeError):
@@ -44,7 +46,19 @@ class WatchedStream(io.RawIOBase):
 
 def plain_uri(uri: str) -> str:
     """One spelling for the URIs of a file that Spark gives, with and without an empty host."""
-    return re.sub(r"\A([^/]+:)///", r"\1/", uri)
+    return re.sub(_EMPTY_HOST, r"\1/", uri)
+
+
+def file_states(listing: DataFrame) -> DataFrame:
+    """The plain ``uri``, ``size`` and ``modified`` time of each file of a ``binaryFile`` source, none of which is read.
+
+    Spark has no row for an empty file.
+    """
+    return listing.select(
+        F.regexp_replace("_metadata.file_path", _EMPTY_HOST, "$1/").alias("uri"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+    )
 
 
 def as_path(uri: str) -> str:

@@ -2,21 +2,26 @@
 
 Spark's Parquet stream forces one schema on all files and fails for good on the first that does not fit. So this one
 streams only the files' names, and each micro-batch checks its files and reads them layout by layout.
+
+Spark announces a name only once. So each batch also looks for rejected files that have changed since, such as one that
+was caught in the middle of its upload, and a second source lets a batch be asked for when no new file brings one about.
 """
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from packlens.operators.rows import conform_columns
+from packlens.operators.rows import conform_columns, last_per_key, union_all
 from packlens.sources import filesystem
 from packlens.sources.checked_files import FileCheck
-from packlens.sources.file_headers import plain_uri
+from packlens.sources.file_headers import file_states, plain_uri
 from packlens.sources.filesystem import join
 from packlens.sources.inspection import OK, UNREADABLE, Verdict
 from packlens.sources.parquet_files import FILE_OPTIONS, write_parquet
@@ -24,6 +29,7 @@ from packlens.sources.versions import WITHOUT_SUCCESS_MARKER, VersionedDataset
 from packlens.streaming.batch_table import COMPACT_EVERY, BatchTable
 
 _BINARY_FILES = "path string, modificationTime timestamp_ltz, length long, content binary"
+_FILE_STATES = "uri string, size long, modified timestamp_ltz"
 
 
 def start_batches(
@@ -39,8 +45,9 @@ def start_batches(
 class Intake:
     """Appends the rows of the files that ``check`` accepts to a table in ``folder``, and lists the rest in ``rejects``.
 
-    ``reduce`` is applied to the rows of each micro-batch first. A file is judged once, by what it holds when it is
-    first seen, so it must appear whole, and a repaired one needs a new name. Arriving files are only ever read.
+    ``reduce`` is applied to the rows of each micro-batch first. An accepted file counts once, with what it held then.
+    A rejected one is judged again when its size or time has changed, and counts as arriving in that later batch.
+    Arriving files are only ever read.
 
     A batch is written to ``<folder>/attempts`` and moved into place once it is complete. It is never written again
     after that, so another stream can follow the table and sees every row exactly once.
@@ -57,6 +64,14 @@ class Intake:
     def _table(self) -> BatchTable:
         return BatchTable(self.check.spark, self.folder, compact_every=self.compact_every)
 
+    @property
+    def _verdicts(self) -> VersionedDataset:
+        return VersionedDataset(self.check.spark, self.rejects)
+
+    @property
+    def _requests(self) -> str:
+        return join(self.folder, "requests")
+
     @cached_property
     def _no_rows(self) -> DataFrame:
         return self._reduced(conform_columns(self.check.spark.range(0), self.check.schema))
@@ -74,8 +89,18 @@ class Intake:
         arrivals = self.check.root
         # Spark takes a plain path for a folder, but lets a pattern match a single file too.
         pattern = f"{arrivals[:-1]}[t]" if arrivals.endswith(".parquet") else arrivals
-        listed = self._reader().load(pattern, "binaryFile", _BINARY_FILES)
-        return start_batches(listed.select("_metadata.file_path"), self._take, self.folder, every)
+        listed = file_states(self._reader().load(pattern, "binaryFile", _BINARY_FILES))
+        filesystem.make_folder(self.check.spark, self._requests)
+        requests = self.check.spark.readStream.text(self._requests).select(F.lit(None).cast("string").alias("uri"))
+        self.retry()
+        return start_batches(union_all(listed, requests), self._take, self.folder, every)
+
+    def retry(self) -> int:
+        """Count the rejected files that have changed, and ask for a batch if there are any. Every start does this."""
+        changed = self._changed_rejects().count() if self._verdicts.exists() else 0
+        if changed:
+            filesystem.write_text(self.check.spark, join(self._requests, uuid.uuid4().hex), "")
+        return changed
 
     def run(self, every: str | None = None) -> DataFrame:
         """Start the stream, wait for it to end, and return the table."""
@@ -95,21 +120,35 @@ class Intake:
         return rows.withColumn(numbered, batch) if numbered else rows
 
     def rejected(self) -> DataFrame:
-        """One row for each file rejected so far, with its ``status``, the ``reason`` and its ``batch``."""
-        stored = VersionedDataset(self.check.spark, self.rejects).read_all()
-        return self._listed([], 0) if stored is None else stored
-
-    def _listed(self, rejected: Sequence[Verdict], number: int) -> DataFrame:
-        report = self.check.report(rejected).drop("rows_loaded", "was_checked")
-        return report.withColumn("batch", F.lit(number).cast("long"))
+        """One row for each file that is still rejected, with its ``status``, the ``reason`` and its ``batch``."""
+        history = self.history()
+        latest = last_per_key(history, ["uri"], ["batch"], history.drop("uri").columns)
+        return latest.where(F.col("status") != OK).select(*history.columns)
+
+    def history(self) -> DataFrame:
+        """Every verdict on the files that were ever rejected, with the ``size`` and ``modified`` time that they had."""
+        stored = self._verdicts.read_all()
+        return self._listed([], self.check.spark.createDataFrame([], _FILE_STATES), 0) if stored is None else stored
+
+    def _listed(self, files: Sequence[Verdict], states: DataFrame, number: int) -> DataFrame:
+        report = self.check.report(files).drop("rows_loaded", "was_checked")
+        batch = F.lit(number).cast("long").alias("batch")
+        return report.join(states, "uri", "left").select(*report.columns, batch, "size", "modified")
+
+    def _changed_rejects(self) -> DataFrame:
+        """The present state of each rejected file that is no longer as it was judged, unless it is empty or gone."""
+        reader = self.check.spark.read.format("binaryFile").options(**FILE_OPTIONS, ignoreMissingFiles=True)
+        present, state = file_states(reader.load(self.check.root)), F.struct("size", "modified")
+        judged = self.rejected().select("uri", state.alias("judged"))
+        return present.join(judged, "uri").where(state != F.col("judged")).drop("judged")
 
     def _announced(self, number: int) -> set[str]:
         """The files of a micro-batch by its checkpoint. Only that names the empty ones, as they give no row."""
         spark, checkpoint = self.check.spark, join(self.folder, "checkpoint")
 
         def last_entry(batch: int) -> int:
-            offset = filesystem.read_text(spark, join(checkpoint, "offsets", str(batch))).splitlines()[-1]
-            return json.loads(offset)["logOffset"]
+            *_, of_arrivals, _ = filesystem.read_text(spark, join(checkpoint, "offsets", str(batch))).splitlines()
+            return json.loads(of_arrivals)["logOffset"]
 
         uris = set()
         for entry in range(last_entry(number - 1) + 1 if number else 0, last_entry(number) + 1):
@@ -127,15 +166,20 @@ class Intake:
             rows.write.options(**WITHOUT_SUCCESS_MARKER).parquet(join(attempt, "rows"), compression="snappy")
             return attempt
 
-        uris = {plain_uri(uri) for uri in names.toArrow()[0].to_pylist()}
+        # The states are taken before the files are judged, so a file that changes meanwhile gets another try.
+        arrived = names.dropna().toArrow()
+        changed = self._changed_rejects().toArrow() if self._verdicts.exists() else arrived.slice(0, 0)
+        states = pa.concat_tables([arrived, changed.cast(arrived.schema)])
+        uris, retried = set(states["uri"].to_pylist()), set(changed["uri"].to_pylist())
         # The batch has a session of its own, so the caller's keeps its settings.
         check = replace(self.check, spark=names.sparkSession)
         check.spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
         attempt, files = check.judge_while_reading(sorted(uris), lambda rows: write(self._reduced(rows)))
         attempt = attempt or write(self._no_rows)
         files += [Verdict(uri, UNREADABLE, reason="It is empty or gone") for uri in self._announced(number) - uris]
-        if rejected := [file for file in files if file.status != OK]:
-            self._listed(rejected, number).coalesce(1).write.parquet(join(attempt, "rejects"))
+        if noted := [file for file in files if file.status != OK or file.uri in retried]:
+            listed = self._listed(noted, self.check.spark.createDataFrame(states, _FILE_STATES), number)
+            listed.coalesce(1).write.parquet(join(attempt, "rejects"))
         filesystem.mark_complete(check.spark, attempt)
 
     def _take(self, names: DataFrame, number: int) -> None:
@@ -145,7 +189,7 @@ class Intake:
             self._attempt(names, number, attempts)
         rows, rejects = (join(attempts.path(), name) for name in ("rows", "rejects"))
         if filesystem.exists(spark, rejects):
-            write_parquet(spark.read.parquet(rejects), VersionedDataset(spark, self.rejects).folder(number))
+            write_parquet(spark.read.parquet(rejects), self._verdicts.folder(number))
         filesystem.move_files(spark, rows, self._table.batches.folder(number))
         filesystem.mark_complete(spark, self._table.batches.folder(number))
         self._table.bundle(number)
