@@ -42,6 +42,7 @@ JOBS = {
     "score": classification.score_features,
     "merge-labels": classification.merge_labels,
     "classify-delivery": deliveries.classify_delivery,
+    "revise-labels": deliveries.revise_labels,
     "labelled-lines": deliveries.labelled_lines,
     "direct-map": direct_mapping.direct_map,
     "store-labels": direct_mapping.store_component_labels,
@@ -101,6 +102,8 @@ _ABOUT = {
     "encoder": "the text encoder, if it is neither the built-in one nor stored with the models",
     "embeddings": "the folder that keeps the vectors of a costly encoder between runs",
     "verdicts": "the folder that remembers which files are sound, so that each is checked only once",
+    "rescore": "also label again all components that depend on a model",
+    "dry_run": "only report what would change",
     "rejects": "the folder for the table of what was rejected",
     "model_names": 'the models to use, such as {"category": "mine", "subcategories": {"CHM": "my_chemicals"}}',
     "text_rules": 'how to prepare descriptions, such as {"loose_ends": true, "whole_word_market": true}',

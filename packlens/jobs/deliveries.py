@@ -2,7 +2,8 @@
 
 Its ``store`` folder holds the line ``keys``, the component ``labels``, a report on each of the ``runs``, and the
 ``embeddings`` of a costly encoder. Keys and labels are joined only on reading, so a key that was stored before its
-component was ever described gains its labels without being written again.
+component was ever described gains its labels without being written again. Labels are stored with the details that they
+were given for, so they can be revised without any delivery.
 """
 
 import logging
@@ -14,13 +15,13 @@ from pyspark.sql import functions as F
 from packlens.functions.labels import CONFIDENCE_THRESHOLD
 from packlens.jobs.inputs import Source, load
 from packlens.models.scoring import STANDARD_NAMES, ModelNames, ModelSet
-from packlens.operators.dictionary import map_components
+from packlens.operators.dictionary import label_components
 from packlens.operators.features import STANDARD_RULES, TextRules, with_needed_features
 from packlens.operators.lines import first_lines, unique_components
-from packlens.operators.predictions import with_dictionary_labels
-from packlens.operators.rows import count_rows
+from packlens.operators.predictions import outdated_labels, with_dictionary_labels
+from packlens.operators.rows import count_rows, named
 from packlens.operators.skew import fits_broadcast, lookup_join
-from packlens.schemas import BOM_LINES, COMPONENT, COMPONENT_DETAILS, LABEL_COLUMNS, LINE_KEY, LINE_ORDER
+from packlens.schemas import BOM_LINES, COMPONENT, COMPONENT_DETAILS, LABEL_COLUMNS, LEVELS, LINE_KEY, LINE_ORDER
 from packlens.session import run_together
 from packlens.sources.csv_files import read_abbreviation_sheet, read_mapping_sheet
 from packlens.sources.filesystem import join
@@ -49,6 +50,25 @@ class _Stores(NamedTuple):
         return keys.join(labels, "src_file", "full").fillna(0).select(F.lit(run).alias("run"), "*")
 
 
+class _Labeller(NamedTuple):
+    mapping: DataFrame
+    abbreviations: DataFrame
+    models: ModelSet
+    threshold: float
+    text_rules: TextRules
+    embeddings: str
+
+    def label(self, components: DataFrame) -> DataFrame:
+        """Add the six label columns to stored components, by the dictionary and then by the models."""
+        mapped = label_components(components, self.mapping)
+        features = materialize(with_needed_features(mapped, self.abbreviations, self.text_rules))
+        return self.models.score(features, self.threshold, self.embeddings).select(*components.columns, *LABEL_COLUMNS)
+
+
+def _sheets(spark: SparkSession, mapping: Source, abbreviations: Source) -> tuple[DataFrame, DataFrame]:
+    return load(spark, mapping, read_mapping_sheet), load(spark, abbreviations, read_abbreviation_sheet)
+
+
 def classify_delivery(
     spark: SparkSession,
     lines: Source,
@@ -68,9 +88,8 @@ def classify_delivery(
     and a delivery that is empty or was taken before changes nothing. The models bring their own text encoder.
     """
     rows, stores = load(spark, lines, read_deliveries, BOM_LINES, True), _Stores.at(spark, store)
-    mapping_sheet = load(spark, mapping, read_mapping_sheet)
-    abbreviation_sheet = load(spark, abbreviations, read_abbreviation_sheet)
-    model_set = ModelSet.load(spark, models, names=model_names)
+    sheets, model_set = _sheets(spark, mapping, abbreviations), ModelSet.load(spark, models, names=model_names)
+    labeller = _Labeller(*sheets, model_set, threshold, text_rules, join(store, "embeddings"))
     number = (stores.reports.latest() or 0) + 1 if run is None else run
 
     def add_keys() -> DataFrame:
@@ -80,9 +99,7 @@ def classify_delivery(
         unseen = stores.labels.unseen(unique_components(rows, (*LINE_ORDER, *COMPONENT_DETAILS)))
         if stores.labels.exists() and unseen.isEmpty():
             return unseen
-        features = with_needed_features(map_components(unseen, mapping_sheet), abbreviation_sheet, text_rules)
-        scored = model_set.score(materialize(features), threshold, join(store, "embeddings"))
-        labels = scored.select(COMPONENT, *LABEL_COLUMNS).join(unseen.select(COMPONENT, "src_file"), COMPONENT)
+        labels = labeller.label(unseen.drop("src_row"))
         return stores.labels.add(materialize(labels.withColumn("label_run", F.lit(number))))
 
     added = run_together(spark, add_keys, add_labels)
@@ -94,9 +111,47 @@ def classify_delivery(
     return write_parquet(report, stores.reports.folder(number))
 
 
+def revise_labels(
+    spark: SparkSession,
+    mapping: Source,
+    abbreviations: Source,
+    models: str,
+    store: str,
+    rescore: bool = False,
+    dry_run: bool = False,
+    threshold: float = CONFIDENCE_THRESHOLD,
+    model_names: ModelNames = STANDARD_NAMES,
+    text_rules: TextRules = STANDARD_RULES,
+) -> DataFrame:
+    """Bring a store's labels up to date with an edited dictionary; return the components whose labels change.
+
+    Only components that the edit concerns are labelled again. ``rescore`` adds all that the dictionary does not fully
+    label, for new models, abbreviations or thresholds. The store then holds what a fresh run would give. A component
+    is returned with its new labels, the old ones and its number of ``line_keys``, also if only a confidence or a reason
+    differs. ``dry_run`` stores nothing. A stopped revision changes nothing, and a repeated one finds nothing to change.
+    """
+    stores = _Stores.at(spark, store)
+    stored = stores.labels.read()
+    if not set(COMPONENT_DETAILS) <= set(stored.columns):
+        raise ValueError(f"The labels in {store} lack the details of their components; classify into a new store")
+    sheets, model_set = _sheets(spark, mapping, abbreviations), ModelSet.load(spark, models, names=model_names)
+    labeller = _Labeller(*sheets, model_set, threshold, text_rules, join(store, "embeddings"))
+    labels = F.struct(*LABEL_COLUMNS)
+    outdated = outdated_labels(stored, labeller.mapping, rescore).withColumn("old", labels).drop(*LABEL_COLUMNS)
+    changed = materialize(labeller.label(materialize(outdated)).where(labels != F.col("old")))
+    line_keys = count_rows(stores.keys.read(), [COMPONENT], "line_keys")
+    old = named({f"old_{level.name}": F.col("old")[level.label] for level in LEVELS})
+    counted = changed.join(line_keys, COMPONENT, "left").fillna(0, "line_keys")
+    report = materialize(counted.select(COMPONENT, *old, *LABEL_COLUMNS, "line_keys"))
+    if not dry_run:
+        stores.labels.upsert(changed.drop("old"))
+    return report
+
+
 def labelled_lines(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
     """Every line key in a store with its component's present labels, also written to ``output`` if that is given."""
     stores = _Stores.at(spark, store)
-    keys, labels = stores.keys.read().withColumnRenamed("src_file", "file_name"), stores.labels.read().drop("src_file")
+    keys = stores.keys.read().withColumnRenamed("src_file", "file_name")
+    labels = stores.labels.read().select(COMPONENT, *LABEL_COLUMNS, "label_run")
     lines = with_dictionary_labels(lookup_join(keys, labels, COMPONENT, "left", fits_broadcast(labels)))
     return write_parquet(lines, output) if output else lines

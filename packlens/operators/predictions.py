@@ -15,6 +15,7 @@ from packlens.functions.labels import (
     fallback_label,
     given_label,
 )
+from packlens.operators.dictionary import BY_GROUP_THEN_TYPE, look_up_labels
 from packlens.operators.rows import first_per_key
 from packlens.operators.skew import lookup_join
 from packlens.schemas import CATEGORY, COMPONENT, LABEL_COLUMNS, LEVELS, LINE_ORDER, SUBCATEGORY
@@ -51,6 +52,17 @@ def with_dictionary_labels(labelled: DataFrame) -> DataFrame:
     )
 
 
+def outdated_labels(labelled: DataFrame, sheet: DataFrame, has_new_models: bool = False) -> DataFrame:
+    """The labelled components for which the dictionary now gives something else, at either level, than it did.
+
+    With new models, all that have a label from anywhere but the dictionary are outdated too.
+    """
+    looked_up = F.array(*(level.dictionary_label for level in LEVELS))
+    before = with_dictionary_labels(labelled).select(*labelled.columns, looked_up.alias("_before"))
+    is_outdated = (looked_up != F.col("_before")) | (F.exists(looked_up, lambda label: label.isNull()) & has_new_models)
+    return look_up_labels(before, sheet, BY_GROUP_THEN_TYPE).where(is_outdated).select(*labelled.columns)
+
+
 def enforce_confidence_rules(
     scored: DataFrame, threshold: float = CONFIDENCE_THRESHOLD, routed: Sequence[str] = ROUTED_CATEGORIES
 ) -> DataFrame:

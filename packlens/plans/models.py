@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from packlens.functions.labels import ROUTED_CATEGORIES
 from packlens.jobs.classification import score_features
-from packlens.jobs.deliveries import classify_delivery, labelled_lines
+from packlens.jobs.deliveries import classify_delivery, labelled_lines, revise_labels
 from packlens.jobs.training import assemble_features, embed_lines, fit_models
 from packlens.models import training
 from packlens.models.classifiers import Classifier
@@ -135,3 +135,12 @@ def classify_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         classify_delivery(spark, lines.where(is_delivered), sheet, abbreviations, models, store, run)
     labels = [*LABEL_COLUMNS, *(level.dictionary_label for level in LEVELS)]
     return labelled_lines(spark, store).select(LINE_KEY, COMPONENT, "file_name", "key_run", "label_run", *labels)
+
+
+def revise_stored_labels(spark: SparkSession, data_dir: str, cutoff: str = FIRST_RUN_CUTOFF) -> DataFrame:
+    """The final labels that change in a store when the dictionary of ``cutoff`` gives way to the whole one."""
+    lines, sheet, abbreviations = read_tables(spark, data_dir, "bom_lines", "direct_mappings", "abbreviations")
+    models, store = scratch_folder(spark, "models"), scratch_folder(spark, "store")
+    fit_models(spark, *read_tables(spark, data_dir, *TRAINING_INPUTS), models)
+    classify_delivery(spark, lines, sheet.where(is_before("added_at", cutoff)), abbreviations, models, store)
+    return revise_labels(spark, sheet, abbreviations, models, store)

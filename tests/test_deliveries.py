@@ -9,17 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from packlens.jobs.classification import classify_lines
-from packlens.jobs.deliveries import classify_delivery, labelled_lines
+from packlens.jobs.deliveries import classify_delivery, labelled_lines, revise_labels
 from packlens.models.classifiers import BatchClassifier
 from packlens.models.embeddings import SparingEncoder, once_per_text
 from packlens.models.encoders import MODEL_ENCODER, BatchEncoder, with_embedding_array
 from packlens.models.scaling import FeatureScaling
 from packlens.models.scoring import ModelNames, ModelSet
 from packlens.plans import models as queries
-from packlens.schemas import CATEGORY, COMPONENT, DESCRIPTION, LINE_KEY
+from packlens.plans.labels import RELABEL_AFTER_DICTIONARY_UPDATE_SQL
+from packlens.schemas import CATEGORY, COMPONENT, DESCRIPTION, LINE_KEY, MATERIAL_GROUP
 from packlens.session import MAX_BROADCAST_BYTES, ROWS_PER_SALT
 from packlens.sources.tables import read_tables
-from tests.support import arrow_table, assert_same_rows, files_below, frame, records, settings, table
+from tests.support import arrow_table, assert_same_rows, files_below, frame, numbered, records, run_sql, settings, table
 
 
 @pytest.fixture
@@ -103,6 +104,55 @@ def test_three_runs_give_the_labels_of_one_whole_run(spark, odd_dir, tmp_path, m
         assert (row.key_run, row.label_run) == (run_of.get(row.file_name, 1), label_runs.get(row[COMPONENT]))
 
 
+def test_a_revision_labels_only_what_an_edit_or_a_new_model_concerns(spark, tmp_path, costly):
+    (encoder, shown), models, store = costly, str(tmp_path / "models"), tmp_path / "store"
+    shared = {"abbreviations": table(spark, "abbreviations", []), "models": models, "store": str(store)}
+    shared["model_names"] = ModelNames("mine", {})
+
+    def store_model(*classes):
+        scaling = FeatureScaling(0.0, 1.0, [], [])
+        by_oil = BatchClassifier(list(classes), scaling, encoder, lambda: lambda x: np.c_[x[:, 0], 1 - x[:, 0]])
+        by_oil.save(spark, models, "mine")
+
+    def sheet(**categories):
+        entries = ({"direct_mapping": group, CATEGORY.sheet_label: label} for group, label in categories.items())
+        return table(spark, "direct_mappings", numbered("map_row", entries))
+
+    def revise(**options):
+        report = revise_labels(spark, sheet(kept="FNW", edited="CHM", added="PKG"), **shared, **options)
+        return report.select(COMPONENT, "old_category", CATEGORY.label, CATEGORY.reason, "line_keys").collect()
+
+    rows = [("k1", "1", "jar", "kept"), ("k2", "2", "wax", "edited"), ("k3", "2", "wax", "edited")]
+    rows += [("k4", "3", "oil", "removed"), (None, "4", "lid", "added"), ("k5", "5", "cap", None)]
+    lines = (dict(zip((LINE_KEY, COMPONENT, DESCRIPTION, MATERIAL_GROUP), row), src_file="jan") for row in rows)
+    store_model("CHM", "PKG")
+    earlier = sheet(kept="FNW", edited="FNW", removed="FNW")
+    classify_delivery(spark, table(spark, "bom_lines", numbered("src_row", lines)), earlier, **shared)
+
+    before = files_below(store / "labels")
+    edits = [("2", "FNW", "CHM", "direct_mapping", 2), ("3", "FNW", "CHM", "mine", 1)]
+    edits += [("4", "PKG", "PKG", "direct_mapping", 0)]
+    store_model("CHM", "LID")
+    assert_same_rows(revise(dry_run=True), edits)
+    assert files_below(store / "labels") == before
+    assert_same_rows(revise(rescore=True), [*edits, ("5", "PKG", "LID", "mine", 1)])
+    after = files_below(store)
+    assert revise() == [] and files_below(store) == after and set(shown().values()) == {1}
+    expected = [("k1", "FNW"), ("k2", "CHM"), ("k3", "CHM"), ("k4", "CHM"), ("k5", "LID")]
+    assert_same_rows(labelled_lines(spark, str(store)).select(LINE_KEY, CATEGORY.label), expected)
+
+
+def test_a_revised_store_has_the_labels_of_a_fresh_run(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "scratch_folder", lambda _, purpose: str(tmp_path / purpose))
+    revised = queries.revise_stored_labels(spark, sample_dir).select(COMPONENT).collect()
+    assert revised
+    assert_same_rows(revised, run_sql(sample_dir, f"SELECT {COMPONENT} FROM ({RELABEL_AFTER_DICTIONARY_UPDATE_SQL})"))
+    inputs = read_tables(spark, sample_dir, "bom_lines", "direct_mappings", "abbreviations")
+    fresh = classify_lines(spark, *inputs, str(tmp_path / "models"), str(tmp_path / "whole"))
+    stored = labelled_lines(spark, str(tmp_path / "store")).drop("src_row", "key_run", "label_run")
+    assert_same_rows(stored, fresh.select(*stored.columns))
+
+
 def test_stored_vectors_equal_fresh_ones(spark, sample_dir):
     stored = queries.embed_new_descriptions(spark, sample_dir)
     assert_same_rows(stored.drop("is_new"), queries.embed_descriptions(spark, sample_dir))
