@@ -18,8 +18,9 @@ import numpy as np
 from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -134,14 +135,34 @@ def _with_inputs(embedded: DataFrame, scaling: FeatureScaling, encoder: TextEnco
     return assembled.select(*embedded.columns, inputs)
 
 
+def _occurring(inputs: DataFrame) -> list[int] | None:
+    """The places of ``_inputs`` that are not 0 in every row, or None if there is nothing to choose."""
+    counts = inputs.select(Summarizer.numNonZeros(F.col("_inputs"))).first()[0].toArray()
+    return np.flatnonzero(counts).tolist() if counts.any() and not counts.all() else None
+
+
+def _narrowed(inputs: DataFrame, places: list[int] | None) -> DataFrame:
+    """Keep only these places of ``_inputs``."""
+    if places is None:
+        return inputs
+    sliced = VectorSlicer(inputCol="_inputs", outputCol="_sliced", indices=places).transform(inputs)
+    return sliced.drop("_inputs").withColumnRenamed("_sliced", "_inputs")
+
+
 @dataclass(frozen=True)
 class LinearClassifier(Classifier):
-    """Multinomial logistic regression. With fewer than two classes there is nothing to learn and no regression."""
+    """Multinomial logistic regression. With fewer than two classes there is nothing to learn and no regression.
+
+    The regression has weights only for the ``places`` of the input that occurred in training, or for all if that is
+    None. Most places of hashed words never do. Their weights would stay 0, yet travel to and from every task in every
+    pass and fill the solver's history on the driver.
+    """
 
     classes: list[str]
     scaling: FeatureScaling
     encoder: TextEncoder
     regression: LogisticRegressionModel | None
+    places: list[int] | None = None
 
     @classmethod
     def fit(cls, embedded: DataFrame, label: str, encoder: TextEncoder, max_iterations: int = MAX_ITERATIONS) -> Self:
@@ -164,17 +185,19 @@ class LinearClassifier(Classifier):
         )
         numbered = embedded.withColumn("_class", F.array_position(string_array(classes), F.col(label)) - 1)
         inputs = materialize(_with_inputs(numbered, scaling, encoder).select("_class", "_inputs"))
-        fitted = regression.fit(inputs.coalesce(math.ceil(total / _MIN_ROWS_PER_TASK)))
+        places = _occurring(inputs)
+        fitted = regression.fit(_narrowed(inputs, places).coalesce(math.ceil(total / _MIN_ROWS_PER_TASK)))
         if fitted.summary.totalIterations >= max_iterations:
             log.warning("The model of %s had not settled when it reached its limit of %d passes", label, max_iterations)
-        return cls(classes, scaling, encoder, fitted)
+        return cls(classes, scaling, encoder, fitted, places)
 
     def predict(self, embedded: DataFrame) -> DataFrame:
         """A model that had no examples predicts null with confidence 0."""
         if self.regression is None:
             scored, probabilities = embedded, F.array(F.lit(1.0 if self.classes else 0.0))
         else:
-            scored = self.regression.transform(_with_inputs(embedded, self.scaling, self.encoder))
+            inputs = _with_inputs(embedded, self.scaling, self.encoder)
+            scored = self.regression.transform(_narrowed(inputs, self.places))
             probabilities = vector_to_array(F.col("_probabilities"))
         return with_prediction(scored, embedded.columns, self.classes, probabilities)
 
@@ -182,14 +205,14 @@ class LinearClassifier(Classifier):
         if self.regression is not None:
             self.regression.write().session(spark).save(filesystem.join(folder, "regression"))
         self.scaling.save(spark, folder)
-        return {"classes": self.classes}
+        return {"classes": self.classes, "places": self.places}
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, about: dict, encoder: TextEncoder) -> Self:
         regression = None
         if len(about["classes"]) > 1:
             regression = LogisticRegressionModel.read().session(spark).load(filesystem.join(folder, "regression"))
-        return cls(about["classes"], FeatureScaling.load(spark, folder), encoder, regression)
+        return cls(about["classes"], FeatureScaling.load(spark, folder), encoder, regression, about.get("places"))
 
 
 @dataclass(frozen=True)

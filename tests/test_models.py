@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from packlens.jobs.training import assemble_features, train_models
+from packlens.models import classifiers
 from packlens.models.classifiers import MAX_ITERATIONS, BatchClassifier, LinearClassifier
 from packlens.models.encoders import MODEL_ENCODER, BatchEncoder, HashingEncoder, with_embedding_array
 from packlens.models.scaling import FeatureScaling
@@ -141,6 +142,19 @@ def test_models_with_one_class_or_none_still_score(spark, odd_dir, tmp_path):
     assert_same_rows(scored, [("FILM", 1.0, "subcategory_model_PKG"), ("Other", 0.0, "Low Confidence")])
 
 
+def test_leaving_out_inputs_that_never_occur_changes_no_prediction(spark, tmp_path, monkeypatch):
+    texts = ("red oil", "oil", "red tube", "tube 5ml", "blue cap", "cap", "unheard words", "red unheard")
+    rows = MODEL_ENCODER.encode(features_of(spark, *({DESCRIPTION: text} for text in texts)), CLEAN_DESCRIPTION)
+    examples = rows.withColumn("truth", F.regexp_extract(DESCRIPTION, "oil|tube|cap", 0)).where("truth <> ''")
+    narrow = LinearClassifier.fit(examples, "truth", MODEL_ENCODER)
+    monkeypatch.setattr(classifiers, "_occurring", lambda inputs: None)
+    LinearClassifier.fit(examples, "truth", MODEL_ENCODER).save(spark, str(tmp_path), "wide")
+    wide = LinearClassifier.load(spark, str(tmp_path), "wide")
+    assert narrow.regression.numFeatures < 12 and wide.regression.numFeatures > MODEL_ENCODER.dimensions
+    found, expected = (model.predict(rows).orderBy(DESCRIPTION).select("prediction.*") for model in (narrow, wide))
+    assert found.collect() == [(label, pytest.approx(chance, abs=1e-4)) for label, chance in expected.collect()]
+
+
 def test_a_reloaded_model_predicts_the_same_and_knows_its_encoder(spark, tmp_path):
     features = features_of(spark, *({DESCRIPTION: text} for text in ("red oil", "oil", "red tube", "tube 5ml")))
     examples = MODEL_ENCODER.encode(features, CLEAN_DESCRIPTION)
