@@ -12,8 +12,10 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from urllib.parse import unquote
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -21,7 +23,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from packlens.operators.rows import conform_columns, last_per_key, union_all
 from packlens.sources import filesystem
 from packlens.sources.checked_files import FileCheck
-from packlens.sources.file_headers import file_states, plain_uri
+from packlens.sources.file_headers import as_path, file_states, plain_uri
 from packlens.sources.filesystem import join
 from packlens.sources.inspection import OK, UNREADABLE, Verdict
 from packlens.sources.parquet_files import FILE_OPTIONS, write_parquet
@@ -30,6 +32,8 @@ from packlens.streaming.batch_table import COMPACT_EVERY, BatchTable
 
 _BINARY_FILES = "path string, modificationTime timestamp_ltz, length long, content binary"
 _FILE_STATES = "uri string, size long, modified timestamp_ltz"
+# Up to this many rejected files are looked at one by one. For more, all arrivals are listed.
+_FEW_REJECTS = 256
 
 
 def start_batches(
@@ -135,12 +139,28 @@ class Intake:
         batch = F.lit(number).cast("long").alias("batch")
         return report.join(states, "uri", "left").select(*report.columns, batch, "size", "modified")
 
+    def _listing(self, paths: list[str]) -> DataFrame:
+        reader = self.check.spark.read.format("binaryFile").options(**FILE_OPTIONS, ignoreMissingFiles=True)
+        return file_states(reader.load(paths))
+
+    def _states_of(self, files: DataFrame) -> DataFrame:
+        """The present states of at least these files, unless they are empty or gone."""
+        uris = [uri for (uri,) in files.select("uri").take(_FEW_REJECTS + 1)]
+        if len(uris) <= _FEW_REJECTS:
+            paths = [as_path(uri) for uri in uris if filesystem.exists(self.check.spark, unquote(uri))]
+            try:
+                return self._listing(paths)
+            except AnalysisException as failure:
+                # A file went just after it was seen, which only the listing of a folder puts up with.
+                if failure.getCondition() != "PATH_NOT_FOUND":
+                    raise
+        return self._listing([self.check.root])
+
     def _changed_rejects(self) -> DataFrame:
         """The present state of each rejected file that is no longer as it was judged, unless it is empty or gone."""
-        reader = self.check.spark.read.format("binaryFile").options(**FILE_OPTIONS, ignoreMissingFiles=True)
-        present, state = file_states(reader.load(self.check.root)), F.struct("size", "modified")
+        state = F.struct("size", "modified")
         judged = self.rejected().select("uri", state.alias("judged"))
-        return present.join(judged, "uri").where(state != F.col("judged")).drop("judged")
+        return self._states_of(judged).join(judged, "uri").where(state != F.col("judged")).drop("judged")
 
     def _announced(self, number: int) -> set[str]:
         """The files of a micro-batch by its checkpoint. Only that names the empty ones, as they give no row."""
