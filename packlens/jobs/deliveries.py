@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packlens.functions.labels import CONFIDENCE_THRESHOLD
-from packlens.jobs.inputs import Source, load
+from packlens.jobs.inputs import Source, from_sound_lines, load
 from packlens.models.scoring import STANDARD_NAMES, ModelNames, ModelSet
 from packlens.operators.dictionary import label_components
 from packlens.operators.features import STANDARD_RULES, TextRules, with_needed_features
 from packlens.operators.lines import first_lines, unique_components
 from packlens.operators.predictions import outdated_labels, with_dictionary_labels
-from packlens.operators.rows import count_rows, named
+from packlens.operators.rows import conform_columns, count_rows, named
 from packlens.operators.skew import fits_broadcast, lookup_join
 from packlens.schemas import BOM_LINES, COMPONENT, COMPONENT_DETAILS, LABEL_COLUMNS, LEVELS, LINE_KEY, LINE_ORDER
 from packlens.session import run_together
@@ -65,8 +65,82 @@ class _Labeller(NamedTuple):
         return self.models.score(features, self.threshold, self.embeddings).select(*components.columns, *LABEL_COLUMNS)
 
 
-def _sheets(spark: SparkSession, mapping: Source, abbreviations: Source) -> tuple[DataFrame, DataFrame]:
-    return load(spark, mapping, read_mapping_sheet), load(spark, abbreviations, read_abbreviation_sheet)
+class FirstLines(NamedTuple):
+    """The first line of each line key, and the first described line of each component."""
+
+    keys: DataFrame
+    components: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "FirstLines":
+        return cls(first_lines(lines), unique_components(lines, (*LINE_ORDER, *COMPONENT_DETAILS)))
+
+
+def _with_labels(keys: DataFrame, labels: DataFrame) -> DataFrame:
+    keys = keys.withColumnRenamed("src_file", "file_name")
+    labels = labels.select(COMPONENT, *LABEL_COLUMNS, "label_run")
+    return with_dictionary_labels(lookup_join(keys, labels, COMPONENT, "left", fits_broadcast(labels)))
+
+
+class LabelledStore(NamedTuple):
+    """A store together with the sheets and models that label what is added to it."""
+
+    spark: SparkSession
+    stores: _Stores
+    labeller: _Labeller
+
+    @classmethod
+    def open(
+        cls,
+        spark: SparkSession,
+        mapping: Source,
+        abbreviations: Source,
+        models: str,
+        store: str,
+        threshold: float,
+        model_names: ModelNames,
+        text_rules: TextRules,
+    ) -> "LabelledStore":
+        sheets = load(spark, mapping, read_mapping_sheet), load(spark, abbreviations, read_abbreviation_sheet)
+        model_set = ModelSet.load(spark, models, names=model_names)
+        labeller = _Labeller(*sheets, model_set, threshold, text_rules, join(store, "embeddings"))
+        return cls(spark, _Stores.at(spark, store), labeller)
+
+    def unseen(self, delivered: FirstLines) -> FirstLines:
+        """Compute which keys and components are not stored yet. This changes nothing."""
+        keys, labels, _ = self.stores
+        lookups = (lambda: keys.unseen(delivered.keys), lambda: labels.unseen(delivered.components))
+        return FirstLines(*run_together(self.spark, *lookups))
+
+    def add(self, unseen: FirstLines, run: int | None = None) -> DataFrame:
+        """Store ``unseen`` keys, label and store such components, and return what each file added in the run."""
+        keys, labels, reports = self.stores
+        number = (reports.latest() or 0) + 1 if run is None else run
+
+        def add_keys() -> DataFrame:
+            return keys.add(unseen.keys.withColumn("key_run", F.lit(number)))
+
+        def add_labels() -> DataFrame:
+            if labels.exists() and unseen.components.isEmpty():
+                return unseen.components
+            labelled = self.labeller.label(unseen.components.drop("src_row"))
+            return labels.add(materialize(labelled.withColumn("label_run", F.lit(number))))
+
+        added = run_together(self.spark, add_keys, add_labels)
+        if number in reports.versions() and all(new.isEmpty() for new in added):
+            return reports.read(number)
+        if (report := materialize(self.stores.added_by(number))).isEmpty():
+            log.info("The delivery holds nothing new")
+            return report
+        return write_parquet(report, reports.folder(number))
+
+    def lines(self) -> DataFrame:
+        """Like ``labelled_lines``, but without rows instead of an error until the first run has stored its labels."""
+        keys, labels, _ = self.stores
+        if keys.exists() and labels.exists():
+            return _with_labels(keys.read(), labels.read())
+        nothing = conform_columns(self.spark.range(0), BOM_LINES).withColumn("label_run", F.lit(0))
+        return _with_labels(first_lines(nothing).withColumn("key_run", F.lit(0)), nothing)
 
 
 def classify_delivery(
@@ -80,35 +154,25 @@ def classify_delivery(
     threshold: float = CONFIDENCE_THRESHOLD,
     model_names: ModelNames = STANDARD_NAMES,
     text_rules: TextRules = STANDARD_RULES,
+    rejects: str | None = None,
 ) -> DataFrame:
     """Add a delivery's new line keys to a store and label its new components; return what each file added.
 
     The first line of a key and the first described line of a component count for good. ``run`` is stored with both,
     and is by default one more than the last run that added anything and ended. A stopped run can simply be repeated,
     and a delivery that is empty or was taken before changes nothing. The models bring their own text encoder.
+
+    With ``rejects``, a file that is damaged or lacks a required column is listed there and skipped, and counts in the
+    first run that finds it repaired. Without, a damaged file is an error, and nothing of the delivery is stored.
     """
-    rows, stores = load(spark, lines, read_deliveries, BOM_LINES, True), _Stores.at(spark, store)
-    sheets, model_set = _sheets(spark, mapping, abbreviations), ModelSet.load(spark, models, names=model_names)
-    labeller = _Labeller(*sheets, model_set, threshold, text_rules, join(store, "embeddings"))
-    number = (stores.reports.latest() or 0) + 1 if run is None else run
-
-    def add_keys() -> DataFrame:
-        return stores.keys.add(stores.keys.unseen(first_lines(rows)).withColumn("key_run", F.lit(number)))
-
-    def add_labels() -> DataFrame:
-        unseen = stores.labels.unseen(unique_components(rows, (*LINE_ORDER, *COMPONENT_DETAILS)))
-        if stores.labels.exists() and unseen.isEmpty():
-            return unseen
-        labels = labeller.label(unseen.drop("src_row"))
-        return stores.labels.add(materialize(labels.withColumn("label_run", F.lit(number))))
-
-    added = run_together(spark, add_keys, add_labels)
-    if number in stores.reports.versions() and all(new.isEmpty() for new in added):
-        return stores.reports.read(number)
-    if (report := materialize(stores.added_by(number))).isEmpty():
-        log.info("The delivery holds nothing new")
-        return report
-    return write_parquet(report, stores.reports.folder(number))
+    target = LabelledStore.open(spark, mapping, abbreviations, models, store, threshold, model_names, text_rules)
+
+    def unseen(rows: DataFrame) -> FirstLines:
+        return target.unseen(FirstLines.of(rows))
+
+    if rejects:
+        return target.add(from_sound_lines(spark, lines, rejects, unseen), run)
+    return target.add(unseen(load(spark, lines, read_deliveries, BOM_LINES, True)), run)
 
 
 def revise_labels(
@@ -130,12 +194,11 @@ def revise_labels(
     is returned with its new labels, the old ones and its number of ``line_keys``, also if only a confidence or a reason
     differs. ``dry_run`` stores nothing. A stopped revision changes nothing, and a repeated one finds nothing to change.
     """
-    stores = _Stores.at(spark, store)
+    target = LabelledStore.open(spark, mapping, abbreviations, models, store, threshold, model_names, text_rules)
+    stores, labeller = target.stores, target.labeller
     stored = stores.labels.read()
     if not set(COMPONENT_DETAILS) <= set(stored.columns):
         raise ValueError(f"The labels in {store} lack the details of their components; classify into a new store")
-    sheets, model_set = _sheets(spark, mapping, abbreviations), ModelSet.load(spark, models, names=model_names)
-    labeller = _Labeller(*sheets, model_set, threshold, text_rules, join(store, "embeddings"))
     labels = F.struct(*LABEL_COLUMNS)
     outdated = outdated_labels(stored, labeller.mapping, rescore).withColumn("old", labels).drop(*LABEL_COLUMNS)
     changed = materialize(labeller.label(materialize(outdated)).where(labels != F.col("old")))
@@ -151,7 +214,5 @@ def revise_labels(
 def labelled_lines(spark: SparkSession, store: str, output: str | None = None) -> DataFrame:
     """Every line key in a store with its component's present labels, also written to ``output`` if that is given."""
     stores = _Stores.at(spark, store)
-    keys = stores.keys.read().withColumnRenamed("src_file", "file_name")
-    labels = stores.labels.read().select(COMPONENT, *LABEL_COLUMNS, "label_run")
-    lines = with_dictionary_labels(lookup_join(keys, labels, COMPONENT, "left", fits_broadcast(labels)))
+    lines = _with_labels(stores.keys.read(), stores.labels.read())
     return write_parquet(lines, output) if output else lines

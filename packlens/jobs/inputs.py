@@ -1,15 +1,21 @@
 """Lets a job take each input either as a location or as a DataFrame."""
 
 from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from packlens.schemas import BOM_LINES
+from packlens.schemas import BOM_LINES, LINE_ORDER, REQUIRED_LINE_COLUMNS, pick
+from packlens.sources.checked_files import FileCheck, skipping_rejects
 from packlens.sources.documents import read_documents
 from packlens.sources.parquet_files import read_deliveries
 from packlens.sources.tables import read_table_at
 
 Source = str | DataFrame
+Result = TypeVar("Result")
+
+# What the lasting stores keep of a line.
+STORED_LINES = pick(BOM_LINES, *LINE_ORDER, *REQUIRED_LINE_COLUMNS)
 
 
 def load(spark: SparkSession, source: Source, reader: Callable[..., DataFrame], *arguments) -> DataFrame:
@@ -22,6 +28,18 @@ def load_lines(spark: SparkSession, source: Source) -> DataFrame:
     return load(spark, source, read_deliveries, BOM_LINES)
 
 
+def from_sound_lines(
+    spark: SparkSession, lines: Source, rejects: str, first_step: Callable[[DataFrame], Result]
+) -> Result:
+    """Apply a step to a delivery, without the files that are damaged or lack a column, which ``rejects`` lists.
+
+    A DataFrame has no files to skip, and is taken as it is.
+    """
+    if isinstance(lines, DataFrame):
+        return first_step(lines)
+    return skipping_rejects(FileCheck(spark, lines, STORED_LINES, REQUIRED_LINE_COLUMNS), rejects, first_step)
+
+
 def load_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """One of the tables in ``schemas.TABLES``."""
     return load(spark, source, read_table_at, name)

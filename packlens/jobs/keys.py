@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from packlens.jobs.inputs import Source, load_lines
+from packlens.jobs.inputs import Source, from_sound_lines, load_lines
 from packlens.operators.lines import business_keys, first_lines, key_file_rows
 from packlens.operators.rows import count_rows
 from packlens.schemas import BOM_LINES, KEY_FILE, LINE_KEY, REQUIRED_LINE_COLUMNS
@@ -39,14 +39,19 @@ def write_key_files(spark: SparkSession, lines: str, output: str) -> DataFrame:
     return written
 
 
-def register_new_keys(spark: SparkSession, lines: Source, store: str) -> DataFrame:
+def register_new_keys(spark: SparkSession, lines: Source, store: str, rejects: str | None = None) -> DataFrame:
     """Add the line keys that a store does not hold yet, and return the first line of each.
 
     A run appends one version, which counts only once it is complete, so a stopped run adds no key twice. Only the
-    delivered keys are shuffled, never the stored ones.
+    delivered keys are shuffled, never the stored ones. With ``rejects``, a file that is damaged or lacks a required
+    column is listed there and skipped; without, a damaged one is an error.
     """
     keys = KeyStore(spark, store, LINE_KEY)
-    return keys.add(keys.unseen(first_lines(load_lines(spark, lines))))
+
+    def unseen(rows: DataFrame) -> DataFrame:
+        return keys.unseen(first_lines(rows))
+
+    return keys.add(from_sound_lines(spark, lines, rejects, unseen) if rejects else unseen(load_lines(spark, lines)))
 
 
 def publish_keys(spark: SparkSession, lines: Source, registry: str, name: str) -> DataFrame:

@@ -25,6 +25,7 @@ from packlens.sources.file_headers import WatchedStream, as_path, describe_files
 from packlens.sources.inspection import OK, VERDICT_FIELDS, Verdict, inspect_footers
 from packlens.sources.key_store import KeyStore
 from packlens.sources.parquet_files import FILE_OPTIONS, as_declared, name_below, stored_schema
+from packlens.sources.versions import VersionedDataset
 
 log = logging.getLogger(__name__)
 
@@ -226,3 +227,17 @@ def read_valid_files(
     if store:
         store.remember(judged)
     return CheckedFiles(rows, check.report(judged, known))
+
+
+def skipping_rejects(check: FileCheck, rejects: str, first_step: Callable[[DataFrame], Result]) -> Result:
+    """What a recurring job's ``first_step`` makes of the rows of the files that ``check`` accepts, even of none.
+
+    The step reads all columns and changes nothing, as it is repeated if it meets a damaged page. The other files are
+    listed with their reasons in the next version of ``rejects``, so the latest one is empty after a sound delivery.
+    """
+    spark = check.spark
+    uris = spark.read.format("binaryFile").options(**FILE_OPTIONS).load(check.root).inputFiles()
+    result, files = check.judge_while_reading(sorted(map(plain_uri, uris)), first_step)
+    report = check.report([file for file in files if file.status != OK]).drop("rows_loaded", "was_checked")
+    VersionedDataset(spark, rejects).publish(report.coalesce(1))
+    return first_step(conform_columns(spark.range(0), check.schema)) if result is None else result
