@@ -28,6 +28,7 @@ from packlens.session import build_session
 from packlens.sources.parquet_files import write_parquet
 from packlens.streaming import lines as line_streams
 from packlens.streaming import narration as narration_streams
+from packlens.streaming.classification import classified_lines
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFrame:
@@ -83,6 +84,7 @@ JOBS = {
 
 STREAMS = {
     "stream-intake": line_streams.line_intake,
+    "stream-classify": classified_lines,
     "stream-components": line_streams.new_components,
     "stream-coverage": line_streams.coverage_by_day,
     "stream-labels": line_streams.best_labels,

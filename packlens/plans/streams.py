@@ -8,6 +8,7 @@ from packlens.plans import shared_sql as sql
 from packlens.plans.models import TRAINING_INPUTS
 from packlens.sources.scratch import scratch_folder
 from packlens.sources.tables import read_table, read_tables, table_path
+from packlens.streaming.classification import classified_lines
 from packlens.streaming.lines import best_labels, coverage_by_day, new_components, scored_descriptions
 from packlens.streaming.narration import ended_jobs, live_cues, section_store
 
@@ -47,6 +48,14 @@ def stream_score_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_descriptions(spark, table_path(data_dir, "bom_lines"), abbreviations, models, output).run()
 
 
+def stream_labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store the models, then keep every arriving line key with the labels of its component."""
+    models, store = scratch_folder(spark, "models"), scratch_folder(spark, "store")
+    fit_models(spark, *read_tables(spark, data_dir, *TRAINING_INPUTS), models)
+    sheets = read_tables(spark, data_dir, "direct_mappings", "abbreviations")
+    return classified_lines(spark, table_path(data_dir, "bom_lines"), *sheets, models, store).run()
+
+
 def stream_active_cue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving playback position once, with the subtitle cue that is being spoken there."""
     events, subtitles = table_path(data_dir, "playback_events"), read_table(spark, data_dir, "subtitle_files")

@@ -14,7 +14,12 @@ from packlens.streaming.intake import Intake
 
 
 def take_in(
-    spark: SparkSession, arrivals: str, schema: StructType, output: str, reduce: Callable[[DataFrame], DataFrame]
+    spark: SparkSession,
+    arrivals: str,
+    schema: StructType,
+    output: str,
+    reduce: Callable[[DataFrame], DataFrame],
+    required: Sequence[str] = (),
 ) -> Intake:
     """The first step of a stream that keeps a table in ``output``. Rejected files are listed in ``<output>/rejects``.
 
@@ -22,7 +27,8 @@ def take_in(
     """
     if exists(spark, join(output, "checkpoint")) and not exists(spark, join(output, "intake")):
         raise FileNotFoundError(f"{output} lacks the record of the files taken in; going on would repeat their rows")
-    check, folder, rejects = FileCheck(spark, arrivals, schema), join(output, "intake"), join(output, "rejects")
+    check = FileCheck(spark, arrivals, schema, required)
+    folder, rejects = join(output, "intake"), join(output, "rejects")
     # The stateful step reads each batch once, so there is no use in bundling them.
     return Intake(check, folder, rejects, MAX_BYTES_PER_BATCH.get(spark), reduce, compact_every=1)
 

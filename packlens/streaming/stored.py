@@ -1,5 +1,6 @@
 """A stream over arriving files together with the table that it keeps."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -35,22 +36,12 @@ class RunningStream(NamedTuple):
 
 
 @dataclass(frozen=True)
-class StoredStream:
-    """Writes ``updates``, which follow an ``intake``, to a ``BatchTable`` in ``folder``.
-
-    ``enrich`` is a batch operator to apply to each micro-batch.
-    """
+class FollowingStream(ABC):
+    """Stores the micro-batches of ``updates``, which follow an ``intake``. Its progress is kept in ``folder``."""
 
     intake: Intake
     updates: DataFrame
     folder: str
-    key: Sequence[str] = ()
-    enrich: Callable[[DataFrame], DataFrame] | None = None
-    compact_every: int = COMPACT_EVERY
-
-    @property
-    def _table(self) -> BatchTable:
-        return BatchTable(self.updates.sparkSession, self.folder, self.key, self.compact_every)
 
     def start(self, every: str | None = None) -> RunningStream:
         """Start or resume the stream.
@@ -71,6 +62,34 @@ class StoredStream:
         self.start(every).wait()
         return self.read()
 
+    def rejected(self) -> DataFrame:
+        """The arriving files that could not be read, each with the reason."""
+        return self.intake.rejected()
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """What has been stored so far."""
+
+    @abstractmethod
+    def _store(self, batch: DataFrame, number: int) -> None:
+        """Store a micro-batch, which comes again if the stream was stopped meanwhile."""
+
+
+@dataclass(frozen=True)
+class StoredStream(FollowingStream):
+    """Writes ``updates``, which follow an ``intake``, to a ``BatchTable`` in ``folder``.
+
+    ``enrich`` is a batch operator to apply to each micro-batch.
+    """
+
+    key: Sequence[str] = ()
+    enrich: Callable[[DataFrame], DataFrame] | None = None
+    compact_every: int = COMPACT_EVERY
+
+    @property
+    def _table(self) -> BatchTable:
+        return BatchTable(self.updates.sparkSession, self.folder, self.key, self.compact_every)
+
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
         if (rows := self._table.read()) is not None:
@@ -78,9 +97,5 @@ class StoredStream:
         nothing = self.updates.sparkSession.createDataFrame([], self.updates.schema)
         return self.enrich(nothing) if self.enrich else nothing
 
-    def rejected(self) -> DataFrame:
-        """The arriving files that could not be read, each with the reason."""
-        return self.intake.rejected()
-
     def _store(self, batch: DataFrame, number: int) -> None:
         self._table.write(self.enrich(materialize(batch)) if self.enrich else batch, number)
