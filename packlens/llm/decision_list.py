@@ -59,9 +59,20 @@ def rules_to_json(rules: Sequence[Rule]) -> str:
     return json.dumps([[condition._asdict() for condition in rule.conditions] for rule in rules], indent=2)
 
 
+def _checked_condition(fields: dict) -> Condition:
+    match fields:
+        case {"statistic": str(statistic), "is_above": bool(is_above), "threshold": float(threshold), **others}:
+            if math.isfinite(threshold) and not others:
+                return Condition(statistic, is_above, threshold)
+    raise ValueError(f"A condition has a statistic, is_above as true or false, and a finite threshold, not {fields}")
+
+
 def rules_from_json(text: str) -> list[Rule]:
-    """Undo ``rules_to_json``."""
-    return [Rule(tuple(Condition(**condition) for condition in rule)) for rule in json.loads(text)]
+    """Undo ``rules_to_json``, refusing slips of an editor that would silently reject the wrong rows, or all."""
+    rules = [Rule(tuple(map(_checked_condition, rule))) for rule in json.loads(text, parse_int=float)]
+    if Rule() in rules:
+        raise ValueError(f"Rule {rules.index(Rule()) + 1} has no condition, so it would hold for every row")
+    return rules
 
 
 def _round_number_between(low: float, high: float) -> float:

@@ -123,7 +123,7 @@ def with_verdicts(counted: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add or replace the ``STATISTICS``, ``base_failed``, the first learned ``rule`` that rejects, and ``kept``.
 
     The fixed rules fail a text that is short, also a null or empty one, or that mostly repeats itself. The learned
-    ones judge the rest. Every row stays, and equal texts get equal verdicts.
+    ones judge the rest. Every row stays, and equal texts get equal verdicts. An empty table gives no rows.
     """
     described = counted.withColumns({**_statistics(), "base_failed": _fails_base_rules()})
     judged = described.withColumn("rule", F.when(~F.col("base_failed"), first_match(rules)))

@@ -1,5 +1,7 @@
 """Counts against a literal version, and learned rules against planted ones and held-out labels."""
 
+import json
+import math
 import random
 import re
 from collections import Counter
@@ -71,6 +73,17 @@ def test_the_report_on_stored_rules_counts_every_row_under_one_reason(spark):
     assert rule_report(judged.limit(0), labels).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "slip", [{"is_above": "false"}, {"threshold": "0.2"}, {"threshold": None}, {"threshold": math.nan}, {"above": True}]
+)
+def test_slips_in_edited_rules_are_refused(slip):
+    sound = {"statistic": "word_length", "is_above": False, "threshold": 2}
+    assert list(map(str, rules_from_json(json.dumps([[sound]])))) == ["word_length <= 2.0"]
+    for rules in ([[sound | slip]], [[sound], []], [sound]):
+        with pytest.raises(ValueError, match="condition"):
+            rules_from_json(json.dumps(rules))
+
+
 def planted_examples(seed, count, wrong_share=0.0):
     draw = random.Random(seed)
     points = [[draw.randrange(10) / 10 for _ in range(2)] + [draw.random()] for _ in range(count)]
