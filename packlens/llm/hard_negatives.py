@@ -37,6 +37,8 @@ class SortedLists:
         dimensions = np.flatnonzero(anchor) if anchor.any() else np.zeros(1, int)
         lists = dimensions + len(anchor) * (anchor[dimensions] > 0)
         is_unseen, eligible, scored, depth = is_eligible, np.count_nonzero(is_eligible), 0, 0
+        # A window that holds no score never fills, and would keep the search going down to its lower end.
+        windows = [window for window in windows if window.bar <= window.high]
         while windows and scored < eligible:
             entries = self.lists[lists, depth : depth + max(depth // 2, _FIRST_DEPTH)]
             is_met = np.zeros(len(self.ids), bool)
@@ -94,6 +96,8 @@ def mine_hard_negatives(
     a long counts as the nearest long. An empty side gives no rows. Candidates are dealt out by id, so a frequent
     label or vector is spread over all tasks.
     """
+    if min(positives, negatives) < 1 or lowest_percent > highest_percent:
+        raise ValueError("Triples need at least one positive and one negative, and percentages in ascending order")
 
     def stored(rows: DataFrame) -> DataFrame:
         return searchable(rows, id_column, vector_column, label=F.col(label_column))

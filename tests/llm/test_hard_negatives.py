@@ -58,6 +58,18 @@ def test_a_threshold_that_only_equals_the_kth_score_does_not_stop_the_search():
         assert list(window.ids) == [0, 1, 2]
 
 
+def test_the_empty_band_of_a_positive_below_zero_costs_no_scoring():
+    index = SortedLists(np.arange(500), np.random.default_rng(33).integers(-99, 99, (500, 4)).astype(float))
+    assert index.search(np.ones(4), np.ones(500, bool), [Leaders(10, -30, -90)]) == 0
+
+
+@pytest.mark.parametrize("option", [{"positives": 0}, {"negatives": 0}, {"lowest_percent": 95}])
+def test_options_that_allow_no_triple_are_refused(spark, option):
+    rows = frame(spark, LABELLED, [])
+    with pytest.raises(ValueError, match="Triples need"):
+        mine_hard_negatives(rows, rows, **option)
+
+
 def test_both_ends_of_the_band_count_and_odd_rows_do_not(spark):
     rows = [(0, "a", [1]), (1, "a", [100]), *((score, "b", [score]) for score in (29, 30, 90, 91))]
     rows += [rows[3], (30, "c", [50]), (None, "b", [50]), (5, None, [50]), (6, "b", None), (7, "b", [50, None])]
