@@ -15,19 +15,12 @@ from packlens.operators.dictionary import map_components
 from packlens.operators.features import STANDARD_RULES, TextRules, with_needed_features
 from packlens.operators.lines import first_lines
 from packlens.operators.predictions import attach_labels, best_predictions, with_dictionary_labels
-from packlens.operators.skew import fits_broadcast
 from packlens.schemas import COMPONENT, LABEL_COLUMNS, LABELLED_LINES, LINE_KEYS, PREDICTIONS
 from packlens.session import run_together
 from packlens.sources.checked_files import read_valid_files
 from packlens.sources.csv_files import read_abbreviation_sheet, read_mapping_sheet
 from packlens.sources.filesystem import join
-from packlens.sources.parquet_files import (
-    group_by_source,
-    read_deliveries,
-    read_output,
-    write_parquet,
-    write_per_source,
-)
+from packlens.sources.parquet_files import read_deliveries, read_output, write_parquet, write_per_source
 from packlens.sources.scratch import materialize
 from packlens.sources.stages import StagedRun, content_stamp, files_stamp
 from packlens.sources.versions import VersionedDataset
@@ -37,7 +30,7 @@ log = logging.getLogger(__name__)
 
 def extract_line_keys(spark: SparkSession, lines: Source, output: str) -> DataFrame:
     """Write the first line of every line key, one output per source file."""
-    return write_per_source(group_by_source(first_lines(load_lines(spark, lines))), output)
+    return write_per_source(first_lines(load_lines(spark, lines), by_source=True), output)
 
 
 def extract_components(spark: SparkSession, lines: Source, mapping: Source, output: str) -> DataFrame:
@@ -104,11 +97,8 @@ def merge_labels(
     if labels is None:
         log.error("No valid prediction file in %s; nothing was written", predictions)
         return None
-    is_small = fits_broadcast(labels)
-    labelled = attach_labels(load(spark, keys, _read_keys), labels, is_small)
-    # A broadcast leaves the rows grouped as they are in the key files.
-    grouped = labelled if is_small else group_by_source(labelled)
-    return write_per_source(grouped.select(*LABELLED_LINES.names), output, "file_name")
+    labelled = attach_labels(load(spark, keys, _read_keys), labels)
+    return write_per_source(labelled.select(*LABELLED_LINES.names), output, "file_name")
 
 
 def _models_stamp(spark: SparkSession, models: str | ModelSet, names: ModelNames) -> str:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from packlens.operators.by_source import SourceTasks, run_in_file
 from packlens.operators.rows import count_rows, distinct_with_repeats, first_per_key, union_all
 from packlens.schemas import (
     BUSINESS_KEY,
@@ -24,9 +25,25 @@ def described_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.isnotnull(COMPONENT) & F.isnotnull(DESCRIPTION))
 
 
-def first_lines(lines: DataFrame, columns: tuple[str, ...] = (*LINE_ORDER, *COMPONENT_COLUMNS)) -> DataFrame:
-    """The first line of each non-null line key over all files."""
-    return first_per_key(lines.where(F.isnotnull(LINE_KEY)), [LINE_KEY], LINE_ORDER, columns)
+def first_lines(
+    lines: DataFrame, columns: tuple[str, ...] = (*LINE_ORDER, *COMPONENT_COLUMNS), by_source: bool = False
+) -> DataFrame:
+    """The first line of each non-null line key over all files.
+
+    With ``by_source`` they come grouped by delivered file, which shuffles less than grouping them afterwards.
+    """
+    keyed = lines.where(F.isnotnull(LINE_KEY))
+    if not by_source:
+        return first_per_key(keyed, [LINE_KEY], LINE_ORDER, columns)
+    tasks = SourceTasks.measure(lines)
+    dealt, run = keyed.withColumns({"_run": run_in_file(lines), "_task": tasks.number}), ["src_file", "_run", "_task"]
+    # Every run of rows keeps its first line of a key, unless it is told that an earlier run has the key too.
+    runs = dealt.groupBy(LINE_KEY).agg(F.sort_array(F.collect_set(F.struct(*run))).alias("_runs"))
+    repeats = runs.select(LINE_KEY, F.inline(F.slice("_runs", 2, F.size("_runs"))), F.lit(True).alias("_repeat"))
+    met = union_all(dealt, repeats).repartitionById(tasks.count, "_task")
+    others = [name for name in columns if name not in run]
+    firsts = first_per_key(met, [*run, LINE_KEY], ["src_row"], others, _repeats=F.count("_repeat"))
+    return firsts.where(F.col("_repeats") == 0).select(LINE_KEY, *columns)
 
 
 def first_lines_per_file(lines: DataFrame) -> DataFrame:

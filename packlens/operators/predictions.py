@@ -15,9 +15,9 @@ from packlens.functions.labels import (
     fallback_label,
     given_label,
 )
+from packlens.operators.by_source import lookup_by_source
 from packlens.operators.dictionary import BY_GROUP_THEN_TYPE, look_up_labels
 from packlens.operators.rows import first_per_key
-from packlens.operators.skew import lookup_join
 from packlens.schemas import CATEGORY, COMPONENT, LABEL_COLUMNS, LEVELS, LINE_ORDER, SUBCATEGORY
 
 
@@ -36,9 +36,12 @@ def best_predictions(predictions: DataFrame, are_counted: bool = False) -> DataF
     return first_per_key(ranked, [COMPONENT], ["_rank", *LINE_ORDER], columns, predictions=total)
 
 
-def attach_labels(line_keys: DataFrame, labels: DataFrame, is_small: bool) -> DataFrame:
-    """Give each line key the six label columns of its component, or nulls, and the ``file_name`` of its source."""
-    labelled = lookup_join(line_keys, labels.select(COMPONENT, *LABEL_COLUMNS), COMPONENT, "left", is_small)
+def attach_labels(line_keys: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give each line key the six label columns of its component, or nulls, and the ``file_name`` of its source.
+
+    ``labels`` has one row per component. The result is grouped by delivered file.
+    """
+    labelled = lookup_by_source(line_keys, labels.select(COMPONENT, *LABEL_COLUMNS), COMPONENT)
     return labelled.withColumn("file_name", F.col("src_file"))
 
 

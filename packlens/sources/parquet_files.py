@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from packlens.functions.text import percent_decode
+from packlens.operators.by_source import run_in_file
 from packlens.operators.rows import conform_columns, union_all
 from packlens.schemas import BOM_LINES, COLUMN_ALIASES, LINE_ORDER
-from packlens.session import ROWS_PER_SALT
 from packlens.sources import filesystem
 from packlens.sources.file_headers import as_path
 from packlens.sources.inspection import OK, inspect_footers
@@ -106,8 +106,7 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 def group_by_source(rows: DataFrame) -> DataFrame:
     """Bring the rows of each delivered file together, cutting a large file into runs of rows for several tasks."""
-    run = F.floor(F.col("src_row") / ROWS_PER_SALT.get(rows.sparkSession))
-    return rows.withColumn("_run", run).hint("rebalance", "src_file", "_run").drop("_run")
+    return rows.withColumn("_run", run_in_file(rows)).hint("rebalance", "src_file", "_run").drop("_run")
 
 
 def source_folder(source: str) -> Column:
